@@ -1,4 +1,4 @@
-"""Values as people read them in reports. Numbers round half away from zero."""
+"""Values as people read them in reports. Numbers are rounded half away from zero."""
 
 from __future__ import annotations
 

@@ -21,12 +21,13 @@ def parse_integer(text: str) -> Column:
 def parse_money(text: str) -> Column:
     """A decimal number, perhaps with an exponent, rounded into decimal(18,4); else null."""
     amount = f"try_cast({text} AS decimal(18,4))"
-    # Rounding a number like 1e-999999999 digit by digit would stall the task.
-    vanishes = f"abs(try_cast({text} AS double)) < 1e-5"
+    # Spark writes out a number like 1e-999999999 digit by digit, which stalls or fails the task.
+    size = f"abs(try_cast({text} AS double))"
     return F.expr(
         f"""CASE WHEN {_is(text, _DECIMAL)} THEN {amount}
-                 WHEN {_is(text, f"{_DECIMAL}[eE]{_INTEGER}")} THEN if({vanishes}, 0, {amount})
-            END"""
+                 WHEN NOT {_is(text, f"{_DECIMAL}[eE]{_INTEGER}")} THEN NULL
+                 WHEN {size} < 1e-5 THEN 0
+                 WHEN {size} < 1e15 THEN {amount} END"""
     )
 
 
