@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.analytics import baskets, customers, products, sketches
 from starmart.reports.sales import with_doubles
-from starmart.sources.rest import LandedRestSource
+from starmart.sources.landed import landed_responses
 from starmart.storage.folder import read_table, read_tables, sandbox
 from starmart.tables import DIM_CUSTOMER, DIM_PRODUCT, SALES_FACT
 
@@ -39,7 +39,7 @@ def stock_cover(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price history that the product dimension overwrites, from the API's responses."""
-    return products.price_history(LandedRestSource(data_dir).responses(spark))
+    return products.price_history(landed_responses(spark, data_dir))
 
 
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.joins import splittable_join
 from starmart.operators.ordering import number_rows, top_k_per_group
 from starmart.storage.scratch import materialize
 from starmart.storage.warehouse import Warehouse

@@ -23,10 +23,13 @@ from starmart.plans.sales_fact import merge_orders
 from starmart.plans.staging import read_staged, stage_sources
 from starmart.plans.star import load_staged
 from starmart.session import small_frame
-from starmart.sources.base import ARRIVAL, CUSTOMERS, LINES, ORDERS, PRODUCTS, Entity, Source
-from starmart.sources.csv_files import LandedCsvSource
-from starmart.sources.database import LandedDatabaseSource, landed_orders_and_lines
-from starmart.sources.rest import LandedRestSource
+from starmart.sources.base import ARRIVAL, CUSTOMERS, LINES, ORDERS, PRODUCTS, Entity
+from starmart.sources.landed import (
+    LandedDatabaseSource,
+    LandedRestSource,
+    landed_orders_and_lines,
+    landed_sources,
+)
 from starmart.storage.folder import read_table, sandbox
 from starmart.storage.warehouse import Warehouse
 from starmart.tables import (
@@ -52,11 +55,6 @@ _STANDING_STAR = (DIM_PRODUCT, DIM_CUSTOMER, SALES_FACT)
 _OPINION_DIMENSIONS = (DIM_PRODUCT, DIM_CUSTOMER, DIM_CHANNEL)
 
 
-def landed_sources(data_dir: str) -> list[Source]:
-    """The folder's three sources in their order: database and API both beat the CSV exports."""
-    return [LandedCsvSource(data_dir), LandedDatabaseSource(data_dir), LandedRestSource(data_dir)]
-
-
 def etl_multi_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales fact after the main load from all three sources."""
     warehouse = sandbox(spark, data_dir, *_STANDING_STAR)

@@ -9,13 +9,8 @@ from starmart.operators.merge import last_per_key, priority_union, union_all
 from starmart.plans.opinion_fact import opinion_rules
 from starmart.quality import audits, checks
 from starmart.sources.base import ARRIVAL, LINES, ORDERS, Entity, Source
-from starmart.sources.csv_files import LandedCsvSource
-from starmart.sources.database import (
-    DATABASE_TABLES,
-    LandedDatabaseSource,
-    database_names,
-    landed_orders_and_lines,
-)
+from starmart.sources.database import DATABASE_TABLES, database_names
+from starmart.sources.landed import LandedCsvSource, LandedDatabaseSource, landed_orders_and_lines
 from starmart.storage.folder import folder_snapshot, read_table, read_tables
 from starmart.tables import (
     CUSTOMER_CELLS,

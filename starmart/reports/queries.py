@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.operators.constraints import accepted
 from starmart.plans.dimensions import fill_calendar
 from starmart.plans.opinion_fact import check_opinions
-from starmart.plans.queries import TRIAL, landed_sources, load_opinion_feed
+from starmart.plans.queries import TRIAL, load_opinion_feed
 from starmart.plans.staging import stage_sources
 from starmart.reports import opinions, rollups, sales
 from starmart.reports.ad_hoc import run_sql
@@ -15,7 +15,7 @@ from starmart.reports.dashboard import publish_dashboard
 from starmart.reports.load_reports import DIMENSION_REPORTS, FACT_REPORTS, publish_reports
 from starmart.reports.sales import with_doubles
 from starmart.sources.base import PRODUCTS
-from starmart.sources.database import landed_orders_and_lines
+from starmart.sources.landed import landed_orders_and_lines, landed_sources
 from starmart.storage.folder import folder_snapshot, read_table, read_tables, sandbox
 from starmart.tables import DIM_CHANNEL, DIM_CUSTOMER, DIM_PRODUCT, OPINION_FEED, SALES_FACT
 

@@ -24,7 +24,6 @@ from starmart.sources.base import (
     parsed_records,
 )
 from starmart.storage.files import FileSystem
-from starmart.storage.folder import has_table, read_table
 from starmart.storage.scratch import materialize
 from starmart.tables import CUSTOMER_CELLS, LINE_CELLS, ORDER_CELLS, PRODUCT_CELLS
 
@@ -106,21 +105,6 @@ class CsvSource(Source):
         return [title or "" for title in first or ()], n_files > 1
 
 
-@dataclass
-class LandedCsvSource(Source):
-    """Exports whose raw cells already lie in a data folder, one row per record."""
-
-    data_dir: str
-    tag: str = "csv"
-    rereadable = True
-
-    def read(self, spark: SparkSession, entity: Entity) -> DataFrame | None:
-        table = CELL_TABLES[entity]
-        if not has_table(spark, self.data_dir, table):
-            return None
-        return parse_cells(entity, read_table(spark, self.data_dir, table))
-
-
 def parse_cells(entity: Entity, cells: DataFrame) -> DataFrame:
     """Records from raw cells, batch or streaming. Missing text is ''; every number must parse."""
     types = dict(cells.dtypes)

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.sources.base import LINES, ORDERS, Entity, Source, as_records
 from starmart.sources.jdbc import JdbcDatabase
 from starmart.sources.sqlite import SqliteDatabase
-from starmart.storage.folder import has_table, read_table
 from starmart.tables import DB_LINES, DB_ORDERS, Table
 
 DATABASE_TABLES = {ORDERS: DB_ORDERS, LINES: DB_LINES}
@@ -46,27 +45,6 @@ class DatabaseSource(Source):
         return None if rows is None else as_records(entity, staging_names(entity, rows))
 
 
-@dataclass
-class LandedDatabaseSource(Source):
-    """A copy of the database's two tables in a data folder."""
-
-    data_dir: str
-    tag: str = "db"
-    rereadable = True
-
-    def read(self, spark: SparkSession, entity: Entity) -> DataFrame | None:
-        table = DATABASE_TABLES.get(entity)
-        if table is None or not has_table(spark, self.data_dir, table):
-            return None
-        return as_records(entity, staging_names(entity, read_table(spark, self.data_dir, table)))
-
-
-def landed_orders_and_lines(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    """The data folder's copy of both tables, under the staging names."""
-    pairs = DATABASE_TABLES.items()
-    return [staging_names(entity, read_table(spark, data_dir, table)) for entity, table in pairs]
-
-
 def staging_names(entity: Entity, rows: DataFrame) -> DataFrame:
     """A database table under the names of its entity's fields."""
     pairs = zip(DATABASE_TABLES[entity].columns, entity.fields)

@@ -17,10 +17,8 @@ from starmart.functions import json_text
 from starmart.functions.numbers import parse_integer, parse_money
 from starmart.functions.text import full_name
 from starmart.session import small_frame
-from starmart.sources.base import CUSTOMERS, PRODUCTS, Entity, Source, json_of, parsed_records
-from starmart.storage.folder import has_table, read_table
+from starmart.sources.base import PRODUCTS, Entity, Source, json_of, parsed_records
 from starmart.storage.scratch import materialize
-from starmart.tables import API_RESPONSES
 
 DEFAULT_TIMEOUT_SECONDS = 30.0
 
@@ -52,27 +50,6 @@ class RestSource(Source):
         return parse_responses(entity, fetch(requests, self.timeout))
 
 
-@dataclass
-class LandedRestSource(Source):
-    """Responses that were fetched earlier and lie in a data folder."""
-
-    data_dir: str
-    tag: str = "api"
-    tolerates_bad_records = True
-
-    def read(self, spark: SparkSession, entity: Entity) -> DataFrame | None:
-        if entity.name not in ENDPOINTS or not has_table(spark, self.data_dir, API_RESPONSES):
-            return None
-        return parse_responses(entity, self.responses(spark))
-
-    def responses(self, spark: SparkSession) -> DataFrame:
-        """The responses, spread over all cores if they lie in fewer files: JSON is slow to parse."""
-        responses = read_table(spark, self.data_dir, API_RESPONSES)
-        if len(responses.inputFiles()) < spark.sparkContext.defaultParallelism:
-            return responses.repartition("response_id")
-        return responses
-
-
 def fetch(
     requests: DataFrame, timeout: float = DEFAULT_TIMEOUT_SECONDS, connections: int = 4
 ) -> DataFrame:
