@@ -50,14 +50,11 @@ def copurchase_rank(baskets: Baskets, iterations: int = 10, damping: float = 0.8
     )
     even_share = 1 / max(weights.count(), 1)
     scores = weights.withColumn("score", F.lit(even_share))
+    next_score = f"{(1 - damping) * even_share}D + {damping}D * total AS score"
     for _ in range(iterations):
         received = baskets.sum_over_partners(scores.selectExpr("item", "score / weight AS value"))
-        scores = materialize(
-            weights.join(received, "item").selectExpr(
-                "item", "weight", f"{(1 - damping) * even_share}D + {damping}D * total AS score"
-            ),
-            "scores",
-        )
+        updated = weights.join(received, "item").selectExpr("item", "weight", next_score)
+        scores = materialize(updated, "scores")
     return scores.join(baskets.partner_counts(), "item").selectExpr(
         "item AS producto_id", "n_partners AS n_neighbours", "score"
     )

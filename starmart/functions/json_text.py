@@ -54,21 +54,18 @@ def quote_long_numbers(text: str, keys: Sequence[str]) -> Column:
 
 
 def object_members(text: str) -> Column:
-    """A JSON object's top-level members as text, for `has_member` and `member` to look up."""
+    """A JSON object's top-level members as text, for `member` to look up."""
     return F.expr(f"from_json({text}, 'map<string,string>')")
 
 
-def has_member(members: str, key: str) -> str:
-    """SQL that tells whether the key is present, even with a null value."""
-    return f"array_contains(map_keys({members}), '{key}')"
+def member(members: str, keys: Sequence[str], default: Column | None = None) -> Column:
+    """The value of the first of `keys` that is present, even if it is null; else `default`.
 
-
-def member(members: str, *keys: str, default: str = "NULL") -> str:
-    """SQL for the value of the first of `keys` that is present; a repeated key's last value."""
-    names, values = f"reverse(map_keys({members}))", f"map_values({members})"
-    branches = " ".join(
-        f"WHEN {has_member(members, key)} "
-        f"THEN element_at({values}, -int(array_position({names}, '{key}')))"
-        for key in keys
-    )
-    return f"CASE {branches} ELSE {default} END"
+    A plain map lookup would give a repeated key's first value, so this one searches from the end.
+    """
+    places = [f"nullif(array_position(reverse(map_keys({members})), '{key}'), 0)" for key in keys]
+    from_end = f"coalesce({', '.join(places)})"
+    value = F.expr(f"element_at(map_values({members}), -int({from_end}))")
+    if default is None:
+        return value
+    return F.when(F.expr(f"{from_end} IS NULL"), default).otherwise(value)

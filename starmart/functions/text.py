@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 # The sentiments an opinion can have, from the best ratings to the worst.
 SENTIMENTS = ("positivo", "neutro", "negativo")
 
+_COMBINING_ACCENTS = "\u0301\u0303\u0308"
+
 
 def full_name(first: str, last: str, strip: bool = True) -> Column:
     """Both names around one space, a missing one being ''.
@@ -41,6 +43,5 @@ def has_content(text: str) -> Column:
 
 def words(text: str) -> Column:
     """All words of a Spanish text, in lower case and without accents in either Unicode form."""
-    folded = rf"regexp_replace(lower(upper({text})), r'\p{{M}}', '')"
-    plain = f"translate({folded}, 'áéíóúüñ', 'aeiouun')"
+    plain = f"translate(lower(upper({text})), 'áéíóúüñ{_COMBINING_ACCENTS}', 'aeiouun')"
     return F.expr(rf"regexp_extract_all({plain}, r'[\p{{L}}\p{{N}}]+', 0)")

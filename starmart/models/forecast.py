@@ -2,72 +2,81 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import CALENDAR_YEARS, Years, period_label
+from starmart.models.metrics import report_metrics
 from starmart.reports.rollups import category_months
 from starmart.storage.scratch import materialize
-
-log = logging.getLogger(__name__)
+from starmart.storage.warehouse import Warehouse
+from starmart.tables import DIM_PRODUCT, SALES_FACT
 
 # A category needs this many units of history for its own seasons to weigh as much as the shop's.
 _PRIOR_UNITS = 10_000
 
 
 def forecast_demand(
-    sales: DataFrame, products: DataFrame, years: Years = CALENDAR_YEARS, months: int = 6
+    warehouse: Warehouse, years: Years = CALENDAR_YEARS, months: int = 6
 ) -> DataFrame:
     """Forecast the first `months` of the last year from the years before, beside what was sold.
 
-    A straight line through a category's yearly units gives the year's total, which is spread over
-    the months as in its past. The absolute error is logged next to that of a flat baseline, a
+    The absolute error goes to the warehouse's model metrics, next to that of a flat baseline: a
     twelfth of the previous year.
     """
-    year = years.last
-    history = (
-        category_months(sales, products, "units", years)
-        .selectExpr("*", "int(array_min(map_keys(by_month)) div 12) AS first_year")
-        .where(f"first_year < {year}")
-    )
-    past = history.selectExpr(
-        "categoria", "by_month", f"explode(sequence(first_year * 12, {year * 12 - 1})) AS month"
-    ).selectExpr("*", f"month div 12 - {year} AS age", "coalesce(by_month[month], 0) AS units")
-    seasons = ", ".join(f"sum(if(month % 12 = {n}, greatest(units, 0), 0))" for n in range(12))
-    shop_seasons = past.agg(F.expr(f"transform(array({seasons}), units -> units + 1)")).scalar()
-    fitted = past.groupBy("categoria").agg(
-        F.expr("12 * coalesce(regr_intercept(units, age), avg(units)) AS year_units"),
-        F.expr(f"array({seasons}) AS seasons"),
-        F.expr("sum(if(age = -1, units, 0)) / 12 AS baseline"),
-        F.expr(f"array({', '.join(f'max(by_month[{year * 12 + n}])' for n in range(months))}) sold"),
-    )
-
-    def total(array: str) -> str:
-        return f"aggregate({array}, 0L, (a, b) -> a + b)"
-
-    month_share = (
-        f"(seasons[n] + {_PRIOR_UNITS} * shop[n] / {total('shop')})"
-        f" / ({total('seasons')} + {_PRIOR_UNITS})"
-    )
+    star, year = warehouse.snapshot(), years.last
+    history = category_months(star.read(SALES_FACT), star.read(DIM_PRODUCT), "units", years)
     errors = Observation()
     forecast = (
-        fitted.withColumn("shop", shop_seasons)
-        .selectExpr("*", "posexplode(sold) AS (n, units)")
+        _fit(history, year)
+        .selectExpr("*", f"explode(sequence({year * 12}, {year * 12 + months - 1})) AS month")
         .select(
             "categoria",
-            period_label(f"({year * 12} + n)").alias("periodo"),
-            F.expr("coalesce(units, 0) AS actual_units"),
-            F.expr(f"greatest(year_units, 0) * {month_share} AS forecast_units"),
+            period_label("month").alias("periodo"),
+            F.expr("coalesce(by_month[month], 0) AS actual_units"),
+            F.expr("year_units * month_shares[month % 12] AS forecast_units"),
             "baseline",
         )
         .observe(
             errors,
-            F.expr("sum(abs(forecast_units - actual_units)) AS model"),
-            F.expr("sum(abs(baseline - actual_units)) AS baseline"),
+            F.expr("sum(abs(forecast_units - actual_units)) AS absolute_error"),
+            F.expr("sum(abs(baseline - actual_units)) AS baseline_absolute_error"),
         )
     )
     stored = materialize(forecast, "forecast")
-    log.info("Absolute forecast error in units: %s", errors.get)
+    report_metrics(warehouse, "demand", errors.get)
     return stored.drop("baseline")
+
+
+def _fit(history: DataFrame, year: int) -> DataFrame:
+    """Each category's `year_units` and `month_shares` for a year, from the years before it alone.
+
+    A straight line through the yearly units gives the total. It is spread over the months as in
+    the category's own past, which leans on the whole shop's where there is little of it.
+    """
+    past = (
+        history.selectExpr("*", "int(array_min(map_keys(by_month)) div 12) AS first_year")
+        .where(f"first_year < {year}")
+        .selectExpr("*", f"explode(sequence(first_year * 12, {year * 12 - 1})) AS month")
+        .selectExpr("*", f"month div 12 - {year} AS age", "coalesce(by_month[month], 0) AS units")
+    )
+    in_month = [f"sum(if(month % 12 = {n}, greatest(units, 0), 0))" for n in range(12)]
+    in_all = "sum(greatest(units, 0))"
+    shop_shares = ", ".join(f"({units} + 1) / ({in_all} + 12)" for units in in_month)
+    blend = f"(units + {_PRIOR_UNITS} * shop_share) / (all_units + {_PRIOR_UNITS})"
+    return (
+        past.groupBy("categoria")
+        .agg(
+            F.expr("any_value(by_month) AS by_month"),
+            F.expr("coalesce(regr_intercept(units, age), avg(units)) AS mean_month"),
+            F.expr(f"array({', '.join(in_month)}) AS seasons"),
+            F.expr(f"{in_all} AS all_units"),
+            F.expr("sum(if(age = -1, units, 0)) / 12 AS baseline"),
+        )
+        .withColumn("shop_shares", past.agg(F.expr(f"array({shop_shares})")).scalar())
+        .selectExpr(
+            "*",
+            "12 * greatest(mean_month, 0) AS year_units",
+            f"zip_with(seasons, shop_shares, (units, shop_share) -> {blend}) AS month_shares",
+        )
+    )

@@ -27,7 +27,8 @@ TEST_PERIOD_START = datetime(2026, 1, 1)
 def comment_sentiment_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """A predicted sentiment for every comment, next to its rating's where it has one."""
     feed = read_table(spark, data_dir, OPINION_FEED)
-    return classify_feed(feed, TEST_PERIOD_START, scratch_path(spark, "sentiment-model"))
+    model_path = scratch_path(spark, "sentiment-model")
+    return classify_feed(sandbox(spark, data_dir), feed, TEST_PERIOD_START, model_path)
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +47,7 @@ def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast and actual units per category for the first half of 2026."""
-    return forecast_demand(*read_tables(spark, data_dir, SALES_FACT, DIM_PRODUCT))
+    return forecast_demand(sandbox(spark, data_dir, SALES_FACT, DIM_PRODUCT))
 
 
 def complaint_topics(spark: SparkSession, data_dir: str) -> DataFrame:

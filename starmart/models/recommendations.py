@@ -8,7 +8,6 @@ it. Customers who already own nearly all of the shortlist go on down the popular
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,13 +15,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.models.metrics import report_metrics
 from starmart.operators.ordering import number_rows, top_k_per_group
 from starmart.storage.scratch import materialize
 from starmart.storage.warehouse import Warehouse
 from starmart.tables import Table
 
-log = logging.getLogger(__name__)
-
 # Every product's `place` by buyers, from 0. The shortlist also has its `shared_buyers` by place.
 SUGGESTION_MODEL = Table(
     "suggestion_model",
@@ -39,13 +37,13 @@ def recommend_and_test(
 ) -> DataFrame:
     """Learn from sales before the date key `test_from`, store the model, and suggest `k` products.
 
-    Logs how many customers later bought a suggestion, and how many a plain best seller.
+    The model metrics get how many customers later bought a suggestion, and how many a best seller.
     """
     earlier = materialize(purchases(sales.where(f"fecha_id < {test_from}")), "purchases")
     learn_suggestions(warehouse, earlier, shortlist)
     suggestions = materialize(suggest(warehouse, earlier, k), "suggestions")
     hits = count_hits(suggestions, purchases(sales.where(f"fecha_id >= {test_from}")))
-    log.info("Customers who bought a suggested product: %s", hits)
+    report_metrics(warehouse, "suggestions", {f"{method}_hits": n for method, n in hits.items()})
     return suggestions.where("method = 'model'").drop("method")
 
 
@@ -83,17 +81,15 @@ def learn_suggestions(warehouse: Warehouse, bought: DataFrame, shortlist: int =
 def suggest(warehouse: Warehouse, bought: DataFrame, k: int = 10) -> DataFrame:
     """Each customer's `k` best new products by `method`: the 'model', and 'popularity' alone."""
     model = warehouse.read(SUGGESTION_MODEL)
-    shared = _shared_buyers(model)
+    ids, shared = _shortlist(model)
     ranking = model.select("place", "producto_id")
-    customers = materialize(_shortlist_places(bought, ranking, len(shared)), "customers")
-    picks = _from_shortlist(customers, shared, k)
-    sated = customers.selectExpr("cliente_id", f"{len(shared)} - size(places) AS n_picked").where(
-        f"n_picked < {k}"
-    )
-    picks = picks.unionByName(_beyond_shortlist(sated, bought, ranking, len(shared), k))
-    return picks.join(ranking, "place").select(
-        "method", "cliente_id", "posicion", "producto_id", "score"
-    )
+    customers = materialize(_shortlist_places(bought, ranking, len(ids)), "customers")
+    picks = _from_shortlist(customers, ids, shared, k)
+    left = customers.selectExpr("cliente_id", f"{len(ids)} - size(places) AS n_picked")
+    sated = left.where(f"n_picked < {k}")
+    if sated.isEmpty():
+        return picks
+    return picks.unionByName(_beyond_shortlist(sated, bought, ranking, len(ids), k))
 
 
 def count_hits(suggestions: DataFrame, bought_later: DataFrame) -> dict[str, int]:
@@ -116,16 +112,16 @@ def _shortlist_places(bought: DataFrame, ranking: DataFrame, shortlist: int) ->
     )
 
 
-def _shared_buyers(model: DataFrame) -> np.ndarray:
-    """The shortlist's square matrix of shared buyers; its diagonal holds each product's own."""
-    rows = model.where("shared_buyers IS NOT NULL").select("place", "shared_buyers").collect()
+def _shortlist(model: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The shortlist's ids and its matrix of shared buyers, whose diagonal holds their own."""
+    rows = sorted(model.where("shared_buyers IS NOT NULL").collect())
     shared = np.zeros((len(rows), len(rows)))
-    for place, counts in rows:
-        shared[place, list(counts)] = list(counts.values())
-    return shared
+    for row in rows:
+        shared[row.place, list(row.shared_buyers)] = list(row.shared_buyers.values())
+    return np.array([row.producto_id for row in rows], np.int64), shared
 
 
-def _from_shortlist(customers: DataFrame, shared: np.ndarray, k: int) -> DataFrame:
+def _from_shortlist(customers: DataFrame, ids: np.ndarray, shared: np.ndarray, k: int) -> DataFrame:
     popularity = shared.diagonal().copy()
     others = shared - np.diag(popularity)
     follows = others / (popularity[:, None] + _PRIOR_BUYERS)
@@ -146,12 +142,12 @@ def _from_shortlist(customers: DataFrame, shared: np.ndarray, k: int) -> DataFra
                         "method": pa.repeat(method, len(row)),
                         "cliente_id": batch["cliente_id"].take(row),
                         "posicion": (rank + 1).astype(np.int32),
-                        "place": best[row, rank],
+                        "producto_id": ids[best[row, rank]],
                         "score": scores[row, best[row, rank]],
                     }
                 )
 
-    schema = "method string, cliente_id bigint, posicion int, place bigint, score double"
+    schema = "method string, cliente_id bigint, posicion int, producto_id bigint, score double"
     return customers.mapInArrow(pick, schema)
 
 
@@ -176,11 +172,12 @@ def _beyond_shortlist(
     return (
         top_k_per_group(candidates, ["cliente_id"], ["place"], k, "extra")
         .where(f"n_picked + extra <= {k}")
+        .join(ranking, "place")
         .selectExpr(
             "explode(array('model', 'popularity')) AS method",
             "cliente_id",
             "n_picked + extra AS posicion",
-            "place",
+            "producto_id",
             "0D AS score",
         )
     )

@@ -13,30 +13,35 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import utc_literal
 from starmart.functions.text import has_content, sentiment, words
+from starmart.models.metrics import report_metrics
 from starmart.storage.scratch import materialize
+from starmart.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 _N_FEATURES = 1 << 16
 
 
-def classify_feed(feed: DataFrame, train_before: datetime, model_path: str) -> DataFrame:
+def classify_feed(
+    warehouse: Warehouse, feed: DataFrame, train_before: datetime, model_path: str
+) -> DataFrame:
     """Train on the opinions received before a moment, save the model, and score every comment.
 
     Returns opinion_no, its `subset` (train, test or unlabelled), its rating's `sentimiento` and
-    the `predicted` one. The accuracy on the test subset is logged.
+    the `predicted` one. The accuracy on the test subset goes to the warehouse's model metrics.
     """
-    comments = materialize(labelled_comments(feed, train_before), "comments")
+    comments = _with_words(labelled_comments(feed, train_before)).drop("comentario")
+    comments = materialize(comments, "comments")
     model = train(comments.where("subset = 'train'"))
     if model is None:
         log.warning("No rated comments before %s to learn from", train_before)
-        return comments.selectExpr("opinion_no", "subset", "sentimiento", "string(NULL) predicted")
+        return comments.selectExpr("* EXCEPT (words)", "string(NULL) AS predicted")
     model.save(model_path)
     quality = Observation()
-    accuracy = F.expr("avg(if(subset = 'test', int(predicted = sentimiento), NULL)) AS accuracy")
-    scored = predict(model, comments).drop("comentario").observe(quality, accuracy)
+    accuracy = "avg(if(subset = 'test', int(predicted = sentimiento), NULL)) AS test_accuracy"
+    scored = predict(model, comments).drop("words").observe(quality, F.expr(accuracy))
     stored = materialize(scored, "predictions")
-    log.info("Sentiment accuracy on later opinions: %s", quality.get["accuracy"])
+    report_metrics(warehouse, "sentiment", quality.get)
     return stored
 
 
@@ -47,9 +52,10 @@ def labelled_comments(feed: DataFrame, train_before: datetime) -> DataFrame:
         .when(F.col("recibido_en") < utc_literal(train_before), "train")
         .otherwise("test")
     )
+    valid_rating = "if(calificacion BETWEEN 1 AND 5, calificacion, NULL)"
     return (
         feed.where(has_content("comentario"))
-        .withColumn("sentimiento", sentiment("if(calificacion BETWEEN 1 AND 5, calificacion, NULL)"))
+        .withColumn("sentimiento", sentiment(valid_rating))
         .select("opinion_no", subset.alias("subset"), "sentimiento", "comentario")
         .distinct()
     )
@@ -79,9 +85,14 @@ def predict(model: PipelineModel, comments: DataFrame) -> DataFrame:
     return model.transform(_with_terms(comments)).select(*comments.columns, "predicted")
 
 
+def _with_words(comments: DataFrame) -> DataFrame:
+    """Split the comments into `words`, unless that has been done."""
+    if "words" in comments.columns:
+        return comments
+    return comments.withColumn("words", words("coalesce(comentario, '')"))
+
+
 def _with_terms(comments: DataFrame) -> DataFrame:
     """All words and neighbouring pairs of words; the pairs let a negation turn a word around."""
     pairs = "zip_with(words, slice(words, 2, size(words)), (a, b) -> concat_ws(' ', a, b))"
-    return comments.withColumn("words", words("coalesce(comentario, '')")).withColumn(
-        "terms", F.expr(f"concat(words, {pairs})")
-    )
+    return _with_words(comments).selectExpr("*", f"concat(words, {pairs}) AS terms")

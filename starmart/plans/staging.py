@@ -50,8 +50,9 @@ def stage_sources(
             for delivery in deliveries
             for entity in entities
         ]
-        audit = small_frame(warehouse.spark, counts, _COUNTS).coalesce(1)
-        transaction.append(EXTRACTION_AUDIT, audit.withColumn("run_at", utc_literal(options.run_at)))
+        audit = small_frame(warehouse.spark, counts, _COUNTS)
+        stamped = audit.withColumn("run_at", utc_literal(options.run_at))
+        transaction.append(EXTRACTION_AUDIT, stamped)
     return deliveries
 
 

@@ -27,13 +27,17 @@ from starmart.storage.scratch import materialize
 TREND_YEARS = Years(2023, 2026)
 
 
-def totals_by(sales: DataFrame, *keys: str | Column) -> DataFrame:
-    """The keys with `n_lines`, `units` and the exact `revenue` of their lines."""
-    return sales.groupBy(*keys).agg(
+def line_totals() -> list[Column]:
+    """The aggregates `n_lines`, `units` and exact `revenue`."""
+    return [
         F.expr("count(*) AS n_lines"),
         F.expr("sum(cantidad) AS units"),
         F.expr("sum(monto_total) AS revenue"),
-    )
+    ]
+
+
+def totals_by(sales: DataFrame, *keys: str) -> DataFrame:
+    return sales.groupBy(*keys).agg(*line_totals())
 
 
 def on_calendar_days(facts: DataFrame, years: Years = CALENDAR_YEARS) -> DataFrame:

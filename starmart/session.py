@@ -10,16 +10,19 @@ import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.tables import Table
+from starmart.tables import column_types
 
 T = TypeVar("T")
 
-# Joins on a hot product, customer or order count on adaptive execution to split the hot key.
 _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    # Joins on a hot product, customer or order count on adaptive execution to split that key.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A load is many short queries, so the time to build and compile each of them matters.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -47,7 +50,7 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
 
 def empty_frame(spark: SparkSession, ddl: str) -> DataFrame:
     """A DataFrame with these columns and no rows."""
-    nulls = ", ".join(f"NULL::{kind} AS {name}" for name, kind in Table("", ddl).types.items())
+    nulls = ", ".join(f"NULL::{kind} AS {name}" for name, kind in column_types(ddl).items())
     return spark.sql(f"SELECT {nulls} WHERE false")
 
 
@@ -56,4 +59,4 @@ def small_frame(spark: SparkSession, rows: Sequence[Sequence[Any]], ddl: str) ->
     if not rows:
         return empty_frame(spark, ddl)
     columns = [pa.array(values) for values in zip(*rows)]
-    return spark.createDataFrame(pa.table(columns, names=Table("", ddl).columns), ddl)
+    return spark.createDataFrame(pa.table(columns, names=list(column_types(ddl))), ddl).coalesce(1)

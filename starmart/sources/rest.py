@@ -25,6 +25,7 @@ DEFAULT_TIMEOUT_SECONDS = 30.0
 # The usual endpoint of each entity that the API serves.
 ENDPOINTS = {"productos": "/productos", "clientes": "/clientes"}
 
+_PARSERS = {"bigint": parse_integer, "decimal(18,4)": parse_money, "string": F.expr}
 _ANSWERS_IN_MEMORY = 256
 
 
@@ -116,37 +117,35 @@ def parse_responses(entity: Entity, responses: DataFrame) -> DataFrame:
     one. Only a missing or malformed `id` makes a record unusable. `arrival` is the struct
     (response_id, posicion), where posicion counts all of the array's elements from 1.
     """
-
-    def member(*keys: str, default: str = "NULL") -> str:
-        return json_text.member("members", *keys, default=default)
-
+    responses = responses.where(f"endpoint = '{ENDPOINTS[entity.name]}'")
     if entity is PRODUCTS:
-        responses = responses.withColumn(
-            "body", json_text.quote_long_numbers("body", ["precio", "Price"])
+        exact = json_text.quote_long_numbers("body", ["precio", "Price"])
+        texts = json_objects(responses.withColumn("body", exact)).withColumns(
+            {
+                "id": _member("id"),
+                "nombre": _member("nombre", "ProductName", default=F.lit("")),
+                "categoria": _member("categoria", "Category"),
+                "precio": _member("precio", "Price"),
+                "stock": _member("stock", "Stock"),
+            }
         )
-        fields = {
-            "id": parse_integer(member("id")),
-            "nombre": F.expr(member("nombre", "ProductName", default="''")),
-            "categoria": F.expr(member("categoria", "Category")),
-            "precio": parse_money(member("precio", "Price")),
-            "stock": parse_integer(member("stock", "Stock")),
-        }
     else:
-        has_name = F.expr(json_text.has_member("members", "nombre_completo"))
-        from_parts = full_name(member("FirstName"), member("LastName"), strip=False)
-        fields = {
-            "id": parse_integer(member("id")),
-            "nombre_completo": F.when(has_name, F.expr(member("nombre_completo"))).otherwise(
-                from_parts
-            ),
-            "email": F.expr(member("email", "Email")),
-            "telefono": F.expr(member("telefono", "Phone")),
-            "ciudad": F.expr(member("ciudad", "City")),
-            "pais": F.expr(member("pais", "Country")),
-        }
+        names = {"first": _member("FirstName"), "last": _member("LastName")}
+        joined_names = full_name("first", "last", strip=False)
+        objects = json_objects(responses).withColumns(names)
+        texts = objects.withColumns(
+            {
+                "id": _member("id"),
+                "nombre_completo": _member("nombre_completo", default=joined_names),
+                "email": _member("email", "Email"),
+                "telefono": _member("telefono", "Phone"),
+                "ciudad": _member("ciudad", "City"),
+                "pais": _member("pais", "Country"),
+            }
+        )
     return parsed_records(
-        json_objects(responses.where(f"endpoint = '{ENDPOINTS[entity.name]}'")),
-        fields,
+        texts,
+        {name: _PARSERS[kind](name) for name, kind in entity.fields.items()},
         required=["id"],
         arrival="struct(raw.response_id, raw.posicion)",
         record=json_of("struct(raw.response_id, raw.posicion, raw.object)"),
@@ -163,3 +162,7 @@ def json_objects(responses: DataFrame) -> DataFrame:
         .selectExpr("response_id", "place + 1 AS posicion", "object")
         .withColumn("members", json_text.object_members("object"))
     )
+
+
+def _member(*keys: str, default: Column | None = None) -> Column:
+    return json_text.member("members", keys, default)

@@ -7,7 +7,7 @@ import shutil
 import tempfile
 import threading
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from starmart.storage.files import FileSystem, OwnFolder
 
@@ -27,17 +27,18 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
     """Compute `rows` once into scratch Parquet and return the stored copy.
 
-    This cuts the lineage and gives Spark the true size when it decides whether to broadcast.
+    This cuts the lineage, and lets Spark measure the rows before it decides to broadcast them.
+    Leaving out dictionaries keeps that measure close to their size in memory.
     """
     spark = rows.sparkSession
     path = scratch_path(spark, label)
-    write_parquet(rows, path)
+    folder_writer(rows).option("parquet.enable.dictionary", "false").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def write_parquet(rows: DataFrame, path: str) -> None:
-    """Write a new folder. Nobody learns its name before it is whole, so it needs no marker file."""
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+def folder_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer for a folder whose name nobody learns until it is whole, so it needs no marker."""
+    return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
 
 
 def clear_scratch() -> None:

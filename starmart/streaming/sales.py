@@ -20,7 +20,7 @@ from starmart.plans.sales_fact import match_lines
 from starmart.session import run_together
 from starmart.storage.warehouse import Transaction, Warehouse
 from starmart.streaming.sink import UNTIL_CAUGHT_UP, Trigger, cached, write_to_warehouse
-from starmart.tables import QUARANTINE, SALES_FACT, Table
+from starmart.tables import SALES_FACT, Table
 
 # The sales fact without its surrogate id: order and product identify a row.
 LIVE_SALES = Table(
@@ -58,11 +58,12 @@ def match_sales(
         unmatched = absent_from(open_lines, known, ["id_pedido"])
         now = utc_now()
         with cached(match_lines(known, open_lines, transaction, years)) as matched:
+            valid = with_audit_times(accepted(matched), now)
             offenders = verdicts(matched, LIVE_SALES.name)
             run_together(
                 warehouse.spark,
                 [
-                    lambda: transaction.append(LIVE_SALES, with_audit_times(accepted(matched), now)),
+                    lambda: transaction.append(LIVE_SALES, valid),
                     lambda: add_to_quarantine(transaction, offenders, "stream", now),
                     lambda: transaction.append(RECEIVED_ORDERS, new_orders),
                     lambda: transaction.replace(WAITING_LINES, unmatched),
@@ -72,5 +73,4 @@ def match_sales(
     both = union_all(
         [orders.selectExpr("*", "true AS is_order"), lines.selectExpr("*", "false AS is_order")]
     )
-    growing = [LIVE_SALES, RECEIVED_ORDERS, QUARANTINE]
-    return write_to_warehouse(both, warehouse, LIVE_SALES.name, apply_batch, trigger, growing)
+    return write_to_warehouse(both, warehouse, LIVE_SALES, apply_batch, trigger)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from types import MappingProxyType
 from typing import Any
@@ -32,41 +32,39 @@ def arriving_files(
     spark: SparkSession, folder: str, table: Table, files_per_batch: int | None = None
 ) -> DataFrame:
     """A stream of the Parquet files that appear in a folder, with the table's declared schema."""
-    return spark.readStream.schema(table.ddl).load(
-        folder, format="parquet", **({"maxFilesPerTrigger": files_per_batch} if files_per_batch else {})
-    )
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    return spark.readStream.schema(table.ddl).options(**limit).parquet(folder)
 
 
 def write_to_warehouse(
     stream: DataFrame,
     warehouse: Warehouse,
-    name: str,
+    target: Table,
     apply_batch: Callable[[Transaction, DataFrame], None],
     trigger: Trigger,
-    compact: Sequence[Table] = (),
 ) -> StreamingQuery:
-    """Start a query that applies each micro-batch in one transaction.
+    """Start the query that maintains `target`, applying each micro-batch in one transaction.
 
     The batch's number is published with its changes, and Spark's checkpoint lies in the same
     warehouse. A batch that is replayed after a stop is therefore recognised and not applied again.
-    Tables in `compact` have their small parts folded together as the stream goes.
+    Tables that a batch adds to have their small parts folded together as the stream goes.
     """
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
         with warehouse.transaction() as transaction:
-            if batch_id <= transaction.last_batch(name):
+            if batch_id <= transaction.last_batch(target.name):
                 # Stateful operators rebuild their state only if the batch is computed.
                 batch.write.format("noop").mode("append").save()
                 return
             apply_batch(transaction, batch)
-            for table in compact:
+            for table in transaction.changed_tables():
                 transaction.compact(table)
-            transaction.record_batch(name, batch_id)
+            transaction.record_batch(target.name, batch_id)
 
     writer = (
         stream.writeStream.outputMode("update")
         .foreachBatch(apply_once)
-        .option("checkpointLocation", f"{warehouse.location}/checkpoints/{name}")
+        .option("checkpointLocation", f"{warehouse.location}/checkpoints/{target.name}")
         .trigger(**trigger)
     )
     with _defaults(stream.sparkSession, _STATE_SETTINGS):

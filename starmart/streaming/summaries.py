@@ -1,12 +1,10 @@
-"""Running summaries that count each order or opinion once, however many batches it spans.
-
-Streaming state remembers what has been seen. It is kept by an aggregation rather than by
-`dropDuplicates`, because an aggregation collapses a much repeated key before the shuffle.
-"""
+"""Running summaries that count each order or opinion once, however many batches it spans."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,8 +12,9 @@ from starmart.functions.dates import CALENDAR_YEARS, Years, date_from_key, is_ca
 from starmart.functions.numbers import rounded_ratio
 from starmart.operators.merge import union_all
 from starmart.reports.opinions import rated
+from starmart.reports.sales import line_totals
 from starmart.storage.warehouse import Transaction, Warehouse
-from starmart.streaming.sink import UNTIL_CAUGHT_UP, Trigger, write_to_warehouse
+from starmart.streaming.sink import UNTIL_CAUGHT_UP, Trigger, cached, write_to_warehouse
 from starmart.tables import Table
 
 DAILY_KPIS = Table(
@@ -24,6 +23,8 @@ DAILY_KPIS = Table(
     "ticket_promedio decimal(26,2)",
     ("fecha_id",),
 )
+# Bit n of `orders` stands for the order id 64 * block + n.
+COUNTED_ORDERS = Table("daily_kpis_orders", "fecha_id int, block bigint, orders bigint")
 SENTIMENT_WINDOWS = Table(
     "sentiment_windows",
     "fuente_id bigint, window_start date, n_opinions bigint, n_negative bigint, n_late bigint, "
@@ -38,42 +39,36 @@ def track_daily_kpis(
     trigger: Trigger = UNTIL_CAUGHT_UP,
     years: Years = CALENDAR_YEARS,
 ) -> StreamingQuery:
-    """Keep lines, distinct orders, units, revenue and average ticket current for each order day."""
-    touched = (
-        _with_batch_time(sales.where(is_calendar_day("fecha_id", years)))
-        .groupingSets([["fecha_id"], ["fecha_id", "id_pedido"]], "fecha_id", "id_pedido")
-        .agg(
-            _is_new(),
-            F.expr("grouping(id_pedido) = 1 AS is_day"),
-            F.expr("count(*) AS n_lines"),
-            F.expr("sum(cantidad) AS units"),
-            F.expr("sum(monto_total) AS revenue"),
-        )
-    )
+    """Keep lines, distinct orders, units, revenue and average ticket current for each order day.
+
+    There are too many orders to give each an entry in streaming state. A day's orders have nearby
+    ids, so they are remembered as bits of `COUNTED_ORDERS`, of which a batch reads only its days.
+    """
+    block, sums = ["fecha_id", "block"], ("n_lines", "n_orders", "units", "revenue")
 
     def apply_batch(transaction: Transaction, batch: DataFrame) -> None:
-        # A day's row brings its totals so far, which replace older ones; a new order adds one.
-        changes = batch.selectExpr(
-            "fecha_id",
-            "if(is_day, n_lines, NULL) AS n_lines",
-            "bigint(is_new AND NOT is_day) AS n_orders",
-            "units",
-            "revenue",
+        days = [row.fecha_id for row in batch.select("fecha_id").distinct().collect()]
+        counted = (
+            transaction.read(COUNTED_ORDERS)
+            .where(f"fecha_id IN ({', '.join(map(str, days)) or 'NULL'})")
+            .groupBy(*block)
+            .agg(F.expr("bit_or(orders) AS counted"))
         )
-        days = (
-            union_all([transaction.read(DAILY_KPIS), changes])
-            .groupBy("fecha_id")
-            .agg(
-                F.expr("max(n_lines) AS n_lines"),
-                F.expr("sum(n_orders) AS n_orders"),
-                F.expr("max_by(units, n_lines) AS units"),
-                F.expr("max_by(revenue, n_lines) AS revenue"),
-            )
+        additions = (
+            batch.groupBy("fecha_id", F.expr("shiftright(id_pedido, 6) AS block"))
+            .agg(F.expr("bit_or(shiftleft(1L, int(id_pedido & 63))) AS seen"), *line_totals())
+            .join(counted, block, "left")
+            .selectExpr("*", "seen & ~coalesce(counted, 0) AS orders")
+            .selectExpr("*", "bit_count(orders) AS n_orders")
         )
-        ticket = rounded_ratio("revenue", "n_orders", 2)
-        transaction.replace(DAILY_KPIS, days.withColumn("ticket_promedio", ticket))
+        with cached(additions):
+            kpis = _added_up(transaction, DAILY_KPIS, additions, sums)
+            ticket = rounded_ratio("revenue", "n_orders", 2)
+            transaction.replace(DAILY_KPIS, kpis.withColumn("ticket_promedio", ticket))
+            transaction.append(COUNTED_ORDERS, additions.where("orders != 0"))
 
-    return write_to_warehouse(touched, warehouse, DAILY_KPIS.name, apply_batch, trigger)
+    dated = sales.where(is_calendar_day("fecha_id", years))
+    return write_to_warehouse(dated, warehouse, DAILY_KPIS, apply_batch, trigger)
 
 
 def track_sentiment(
@@ -85,13 +80,18 @@ def track_sentiment(
 ) -> StreamingQuery:
     """Keep each channel's ratings current over windows of `days` days, one starting every day.
 
-    An opinion is late for a window if it was received after the window's last day.
+    An opinion is late for a window if it was received after the window's last day. Streaming state
+    remembers the opinions seen. An aggregation keeps it rather than `dropDuplicates`, because it
+    collapses a much redelivered opinion before the shuffle.
     """
-    counted = rated(feed).where("fuente_id IS NOT NULL").where(is_calendar_day("fecha_id", years))
+    # In a stream the current time is the batch's own, and stays the same if the batch is replayed.
     touched = (
-        _with_batch_time(counted)
+        rated(feed)
+        .where("fuente_id IS NOT NULL")
+        .where(is_calendar_day("fecha_id", years))
+        .withColumn("batch_time", F.current_timestamp())
         .groupBy("opinion_no", "fuente_id", "fecha_id", "calificacion", "recibido_en")
-        .agg(_is_new())
+        .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
     )
     sums = ("n_opinions", "n_negative", "n_late", "points")
 
@@ -109,22 +109,16 @@ def track_sentiment(
                 "bigint(calificacion) AS points",
             )
         )
-        windows = (
-            union_all([transaction.read(SENTIMENT_WINDOWS), additions])
-            .groupBy(*SENTIMENT_WINDOWS.key)
-            .agg(*(F.expr(f"sum({name}) AS {name}") for name in sums))
-            .selectExpr("*", "points / n_opinions AS mean_rating")
-        )
-        transaction.replace(SENTIMENT_WINDOWS, windows)
-
-    return write_to_warehouse(touched, warehouse, SENTIMENT_WINDOWS.name, apply_batch, trigger)
-
+        windows = _added_up(transaction, SENTIMENT_WINDOWS, additions, sums)
+        mean_rating = F.expr("points / n_opinions")
+        transaction.replace(SENTIMENT_WINDOWS, windows.withColumn("mean_rating", mean_rating))
 
-def _with_batch_time(stream: DataFrame) -> DataFrame:
-    """In a stream the current time is the batch's own, and stays the same if it is replayed."""
-    return stream.withColumn("batch_time", F.current_timestamp())
+    return write_to_warehouse(touched, warehouse, SENTIMENT_WINDOWS, apply_batch, trigger)
 
 
-def _is_new() -> Column:
-    """Whether a group that this batch touches has no rows from any earlier batch."""
-    return F.expr("min(batch_time) = max(batch_time) AS is_new")
+def _added_up(
+    transaction: Transaction, summary: Table, additions: DataFrame, sums: Sequence[str]
+) -> DataFrame:
+    """A stored summary's key and `sums`, with a batch's additions to them."""
+    both = union_all([transaction.read(summary), additions])
+    return both.groupBy(*summary.key).agg(*(F.expr(f"sum({name}) AS {name}") for name in sums))

@@ -23,7 +23,7 @@ from starmart.sources.csv_files import parse_cells
 from starmart.sources.rest import parse_responses
 from starmart.storage.warehouse import Transaction, Warehouse
 from starmart.streaming.sink import UNTIL_CAUGHT_UP, Trigger, cached, write_to_warehouse
-from starmart.tables import DIM_CUSTOMER, QUARANTINE, STAGED_LINES, Table
+from starmart.tables import DIM_CUSTOMER, STAGED_LINES, Table
 
 # The usual tables, with the version of each row that a stream wrote.
 VERSIONED_LINES = STAGED_LINES.with_columns("line_no bigint")
@@ -113,4 +113,4 @@ def _keep_newest(
                 ],
             )
 
-    return write_to_warehouse(stream, warehouse, table.name, apply_batch, trigger, [table, QUARANTINE])
+    return write_to_warehouse(stream, warehouse, table, apply_batch, trigger)

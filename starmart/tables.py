@@ -9,6 +9,11 @@ import re
 from dataclasses import dataclass, replace
 
 
+def column_types(ddl: str) -> dict[str, str]:
+    """Column name to type, in order, from Spark DDL whose types are written without spaces."""
+    return dict(column.split(" ") for column in re.split(r",\s+", ddl))
+
+
 @dataclass(frozen=True)
 class Table:
     """A table's name, its columns as Spark DDL, and the columns that identify a row."""
@@ -19,8 +24,7 @@ class Table:
 
     @property
     def types(self) -> dict[str, str]:
-        """Column name to type, in order. Types are written without spaces."""
-        return dict(column.split(" ") for column in re.split(r",\s+", self.ddl))
+        return column_types(self.ddl)
 
     @property
     def columns(self) -> list[str]:

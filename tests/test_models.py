@@ -14,12 +14,13 @@ from pyspark.ml import PipelineModel
 from starmart.analytics.sql import BUYING_PROFILES
 from starmart.models import queries, recommendations, sentiment
 from starmart.models.forecast import forecast_demand
+from starmart.models.metrics import MODEL_METRICS
 from starmart.models.segments import assign_segments, learn_segments
 from starmart.models.topics import complaint_themes
 from starmart.session import small_frame
 from starmart.storage.folder import read_table
 from starmart.tables import DIM_PRODUCT, OPINION_FEED, SALES_FACT
-from tests.support import assert_matches_sql, column, duckdb_result, frame, rows
+from tests.support import assert_matches_sql, column, duckdb_result, frame, rows, store
 
 CUT_OFF = datetime(2026, 1, 1)
 
@@ -41,7 +42,7 @@ def test_sentiment_beats_the_commonest_label_on_later_opinions(spark, larger_sho
     assert (test.sentimiento == test.predicted).mean() >= baseline + 0.15
 
 
-def test_a_saved_sentiment_model_reads_whole_comments_in_any_case(spark, tmp_path):
+def test_a_saved_sentiment_model_reads_whole_comments_in_any_case(spark, warehouse, tmp_path):
     feed = feed_of(
         spark,
         (1, 5, "magnífico", 2025),
@@ -50,20 +51,22 @@ def test_a_saved_sentiment_model_reads_whole_comments_in_any_case(spark, tmp_pat
         (1, 9, "REGULAR", 2025),
         (1, 1, " \t\u00a0", 2025),
     )
-    scored = sentiment.classify_feed(feed, CUT_OFF, str(tmp_path / "model"))
+    scored = sentiment.classify_feed(warehouse, feed, CUT_OFF, str(tmp_path / "model"))
     assert rows(scored) == [
         (0, "train", "positivo", "positivo"),
         (1, "train", "neutro", "neutro"),
         (2, "test", "negativo", "positivo"),
         (3, "unlabelled", None, "neutro"),
     ]
+    assert rows(warehouse.read(MODEL_METRICS), "metric", "value") == [("test_accuracy", 0.0)]
     long_comment = small_frame(spark, [("bla " * 5000 + "MAGNIFICO",)], "comentario string")
     saved = PipelineModel.load(str(tmp_path / "model"))
     assert column(sentiment.predict(saved, long_comment), "predicted") == ["positivo"]
 
 
-def test_nothing_is_predicted_without_training_rows(spark, tmp_path):
-    scored = sentiment.classify_feed(feed_of(spark, (1, 5, "bien", 2026)), CUT_OFF, str(tmp_path))
+def test_nothing_is_predicted_without_training_rows(spark, warehouse, tmp_path):
+    feed = feed_of(spark, (1, 5, "bien", 2026))
+    scored = sentiment.classify_feed(warehouse, feed, CUT_OFF, str(tmp_path / "model"))
     assert rows(scored) == [(0, "test", "positivo", None)]
 
 
@@ -150,12 +153,12 @@ def test_the_forecast_beats_a_flat_twelfth_of_last_year(spark, larger_shop):
     )
 
 
-def test_forecasts_are_never_negative_and_never_look_at_the_year_they_forecast(spark):
-    products = frame(spark, DIM_PRODUCT, [(1, "a", None), (2, "b", "fading"), (3, "c", "new")])
+def test_forecasts_are_never_negative_and_never_look_at_the_year_they_forecast(warehouse):
+    store(warehouse, DIM_PRODUCT, [(1, "a", None), (2, "b", "fading"), (3, "c", "new")])
 
     def forecast(*sold):
-        lines = [(0, 0, product, 0, day, units) for product, day, units in sold]
-        return rows(forecast_demand(frame(spark, SALES_FACT, lines), products))
+        store(warehouse, SALES_FACT, [(0, 0, product, 0, day, n) for product, day, n in sold])
+        return rows(forecast_demand(warehouse))
 
     history = [(1, 20250310, 12), (2, 20200105, 900), (2, 20210105, -40)]
     plain, busy = forecast(*history), forecast(*history, (1, 20260210, 500), (3, 20260101, 1))
