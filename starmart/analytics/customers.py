@@ -54,7 +54,8 @@ def rfm_scores(profiles: DataFrame, levels: int = 5) -> DataFrame:
             "value",
             f"total div {len(_SCORED)} AS n_buyers",
             "(bigint(running) - n_equal) % n_buyers AS n_worse",
-            f"{levels} * (n_worse + n_equal) div n_buyers - {levels} * n_worse div n_buyers AS gain",
+            f"{levels} * n_worse div n_buyers AS own_steps",
+            f"{levels} * (n_worse + n_equal) div n_buyers - own_steps AS gain",
         )
         .where("gain > 0")
         .collect()

@@ -66,7 +66,8 @@ def price_history(responses: DataFrame) -> DataFrame:
     observations = last_per_key(priced, ["producto_id", "response_id"], ["posicion"]).join(
         responses.select("response_id", "fetched_at"), "response_id"
     )
-    return value_runs(observations, "producto_id", "response_id", "precio", "fetched_at").selectExpr(
+    runs = value_runs(observations, "producto_id", "response_id", "precio", "fetched_at")
+    return runs.selectExpr(
         "producto_id",
         "int(run_no) AS version_no",
         "precio",

@@ -44,8 +44,8 @@ def store_buyer_sketches(warehouse: Warehouse, years: Years = CALENDAR_YEARS) ->
 
 def buyers_by_period(sketches: DataFrame) -> DataFrame:
     """Estimated distinct orders and buyers per country for each month, each year and 'all'."""
-    spans = sketches.withColumn("periodo", F.expr("explode(array(periodo, left(periodo, 4), 'all'))"))
-    return _merged(spans, "pais", "periodo")
+    spans = F.expr("explode(array(periodo, left(periodo, 4), 'all'))")
+    return _merged(sketches.withColumn("periodo", spans), "pais", "periodo")
 
 
 def buyers_between(sketches: DataFrame, first: str, last: str) -> DataFrame:
@@ -84,10 +84,9 @@ def best_sellers(sales: DataFrame, min_share: float = 0.005) -> DataFrame:
         F.expr(f"approx_top_k_combine(sketch, {_TRACKED_PRODUCTS}) AS sketch"),
         F.expr("sum(n_lines) AS total_lines"),
     )
-    return merged.selectExpr(
-        f"inline(approx_top_k_estimate(sketch, {_TRACKED_PRODUCTS})) AS (producto_id, approx_lines)",
-        "total_lines",
-    ).where(f"approx_lines >= {min_share} * total_lines")
+    estimates = f"inline(approx_top_k_estimate(sketch, {_TRACKED_PRODUCTS}))"
+    products = merged.selectExpr(f"{estimates} AS (producto_id, approx_lines)", "total_lines")
+    return products.where(f"approx_lines >= {min_share} * total_lines")
 
 
 def _merged(sketches: DataFrame, *keys: str) -> DataFrame:

@@ -115,7 +115,8 @@ holdings(id_pedido, chosen) AS (
     UNION ALL
     SELECT id_pedido, list_append(chosen, producto_id) FROM holdings JOIN members USING (id_pedido)
     WHERE producto_id > chosen[-1]
-    QUALIFY count(*) OVER (PARTITION BY chosen, producto_id) >= greatest(5, (FROM all_orders) / 1000))
+    QUALIFY count(*) OVER (PARTITION BY chosen, producto_id)
+            >= greatest(5, (FROM all_orders) / 1000))
 SELECT array_to_string(chosen, ',') AS productos, len(chosen)::INTEGER AS n_products,
        count(*) AS n_orders, count(*) / (FROM all_orders) AS support
 FROM holdings WHERE len(chosen) > 1 GROUP BY chosen

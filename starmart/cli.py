@@ -8,6 +8,7 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.catalog import STREAMS, folder_queries
 from starmart.functions.dates import CALENDAR_YEARS, Years
 from starmart.plans import etl
 from starmart.plans.export import export_orders
@@ -30,6 +31,7 @@ from starmart.sources.rest import DEFAULT_TIMEOUT_SECONDS, RestSource
 from starmart.storage.folder import has_table, table_path
 from starmart.storage.scratch import clear_scratch
 from starmart.storage.warehouse import Warehouse
+from starmart.streaming.sink import UNTIL_CAUGHT_UP, arriving_files
 from starmart.tables import OPINION_FEED, OPINION_STAR, SALES_FACT, SALES_STAR
 
 log = logging.getLogger(__name__)
@@ -100,6 +102,17 @@ def build_parser() -> ArgumentParser:
     sql = add(_sql, _warehouse_option)
     sql.add_argument("query")
     sql.add_argument("--limit", type=int, default=14, help="rows to show (default: 14)")
+    add(_tables, _warehouse_option)
+    stream = add(_stream, _warehouse_option)
+    stream.add_argument("name", choices=STREAMS)
+    stream.add_argument("inbox", help="folder with a subfolder of arriving Parquet per table")
+    stream.add_argument("--every", help="keep running at this interval, such as '1 minute'")
+    stream.add_argument("--files-per-batch", type=int, default=1_000)
+    add(_queries)
+    query = add(_query)
+    query.add_argument("name", choices=folder_queries(), metavar="NAME")
+    query.add_argument("data_dir", help="folder of <table>.parquet")
+    query.add_argument("--output", help="write the whole result to this new Parquet folder")
     return parser
 
 
@@ -191,6 +204,39 @@ def _sql(spark: SparkSession, args: Namespace) -> None:
     answer.show(args.limit, truncate=False)
 
 
+def _tables(spark: SparkSession, args: Namespace) -> None:
+    """List the warehouse's tables with the paths that they are made of at present."""
+    star = Warehouse(spark, args.warehouse).snapshot()
+    for table in star.tables:
+        print(f"{table.name} ({table.ddl})", *star.paths(table), sep="\n  ")
+
+
+def _stream(spark: SparkSession, args: Namespace) -> None:
+    """Apply the files that have arrived since a stream's last run."""
+    job, tables = STREAMS[args.name]
+    inputs = [
+        arriving_files(spark, f"{args.inbox}/{table.name}", table, args.files_per_batch)
+        for table in tables
+    ]
+    trigger = {"processingTime": args.every} if args.every else UNTIL_CAUGHT_UP
+    job(Warehouse(spark, args.warehouse), *inputs, trigger=trigger).awaitTermination()
+
+
+def _queries(spark: SparkSession, args: Namespace) -> None:
+    """List the ready-made queries on a data folder."""
+    for name, query in folder_queries().items():
+        print(f"{name}: {query.__doc__}")
+
+
+def _query(spark: SparkSession, args: Namespace) -> None:
+    """Run a ready-made query on a data folder, which stays unchanged."""
+    result = folder_queries()[args.name](spark, args.data_dir)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(truncate=60)
+
+
 def _warehouse_option(parser: ArgumentParser) -> None:
     parser.add_argument("--warehouse", required=True, help="folder of staging and star")
 

@@ -7,32 +7,34 @@ from sentences: k-means groups them by their complaint words.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.text import has_content, words
-from starmart.operators.joins import look_up, splittable_join
+from starmart.operators.joins import look_up
 from starmart.reports.opinions import delivered_once, rated
 from starmart.session import empty_frame, small_frame
 from starmart.storage.scratch import materialize
 
-_RESULT = "topic int, terms string, categoria string, n_comments bigint, share double"
+_RESULT = (
+    "topic int, terms string, example string, categoria string, n_comments bigint, share double"
+)
 _MIN_COMPLAINTS = 3
 _MIN_LIFT = 2
 _TERMS_PER_LABEL = 5
 
 
 def complaint_themes(
-    feed: DataFrame, products: DataFrame, n_topics: int = 10, vocabulary_size: int = 2_000
+    feed: DataFrame, products: DataFrame, n_topics: int = 12, vocabulary_size: int = 2_000
 ) -> DataFrame:
     """Per theme and category: the complaints that raise it, and their share of the category's.
 
-    `terms` names a theme by its weightiest words. Complaints are the comments rated 1 or 2 about
-    known products; one that has no complaint word raises no theme.
+    `terms` are a theme's weightiest words and `example` a typical sentence. Complaints are the
+    comments rated 1 or 2 about known products; one without a complaint word raises no theme.
     """
-    spark = feed.sparkSession
     comments = delivered_once(
         rated(feed).where(has_content("comentario")),
         "producto_id",
@@ -42,35 +44,32 @@ def complaint_themes(
     comments = materialize(look_up(comments, "producto_id", products, "categoria"), "comments")
     vocabulary = complaint_words(comments, vocabulary_size)
     if not vocabulary:
-        return empty_frame(spark, _RESULT)
+        return empty_frame(feed.sparkSession, _RESULT)
 
     complaints = comments.where("is_complaint")
     sentences = materialize(_sentences(complaints, vocabulary), "sentences")
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "said", "features", binary=True)
-    phrasings = materialize(sentences.groupBy("said").agg(F.expr("count(*) AS uses")), "phrasings")
-    points = vectorizer.transform(phrasings)
-    model = KMeans(k=n_topics, seed=1, distanceMeasure="cosine", weightCol="uses").fit(points)
-    themes = materialize(model.transform(points).select("said", "prediction"), "themes")
-
-    labels = sorted((_label(c, vocabulary), n) for n, c in enumerate(model.clusterCenters()))
-    topics = [(cluster, topic, label) for topic, (label, cluster) in enumerate(labels, start=1)]
-    totals = complaints.groupBy("categoria").agg(F.expr("count(*)")).toDF("category", "n_all")
+    phrasings, topics = _learn_topics(sentences, vocabulary, n_topics)
+    totals = complaints.groupBy("categoria").count().toDF("category", "n_complaints")
     return (
-        splittable_join(sentences, themes, ["said"])
-        .groupBy("prediction", "categoria")
+        sentences.join(phrasings, "said")
+        .groupBy("cluster", "categoria")
         .agg(F.expr("count(DISTINCT opinion_no) AS n_comments"))
-        .join(small_frame(spark, topics, "prediction int, topic int, terms string"), "prediction")
+        .join(topics, "cluster")
         .join(totals, F.expr("categoria <=> category"))
-        .selectExpr("topic", "terms", "categoria", "n_comments", "n_comments / n_all AS share")
+        .withColumn("share", F.expr("n_comments / n_complaints"))
+        .select("topic", "terms", "example", "categoria", "n_comments", "share")
     )
 
 
 def complaint_words(comments: DataFrame, at_most: int) -> list[str]:
-    """The commonest words that are at least twice as likely in a complaint as in another comment."""
-    counts = [F.expr("count_if(is_complaint) AS n_bad"), F.expr("count_if(NOT is_complaint) n_other")]
+    """The commonest words that a complaint is at least twice as likely to use as other comments."""
+    counts = [
+        F.expr("count_if(is_complaint) AS n_bad"),
+        F.expr("count_if(NOT is_complaint) AS n_other"),
+    ]
     n_bad, n_other = comments.agg(*counts).first()
     telling = (
-        comments.select("is_complaint", F.explode(F.array_distinct(words("comentario"))).alias("word"))
+        comments.withColumn("word", F.explode(F.array_distinct(words("comentario"))))
         .where("length(word) > 2")
         .groupBy("word")
         .agg(*counts)
@@ -81,16 +80,38 @@ def complaint_words(comments: DataFrame, at_most: int) -> list[str]:
 
 
 def _sentences(complaints: DataFrame, vocabulary: list[str]) -> DataFrame:
-    """Each sentence that has complaint words, as the sorted set `said` of those words."""
+    """Each sentence that has complaint words, with the sorted set `said` of those words."""
     known = F.split(F.lit(" ".join(vocabulary)), " ")
     return (
         complaints.selectExpr("*", r"explode(split(comentario, r'[.!?;\n]+')) AS sentence")
         .withColumn("said", F.sort_array(F.array_intersect(known, words("sentence"))))
         .where("size(said) > 0")
-        .select("opinion_no", "categoria", "said")
+        .selectExpr("opinion_no", "categoria", "said", "trim(sentence) AS sentence")
     )
 
 
-def _label(centre, vocabulary: list[str]) -> str:
+def _learn_topics(
+    sentences: DataFrame, vocabulary: list[str], n_topics: int
+) -> tuple[DataFrame, DataFrame]:
+    """Cluster the distinct phrasings: (said, cluster), and (cluster, topic, terms, example)."""
+    phrasings = sentences.groupBy("said").agg(
+        F.expr("count(*) AS uses"), F.expr("min(struct(length(sentence), sentence)) AS shortest")
+    )
+    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "said", "features", binary=True)
+    points = vectorizer.transform(materialize(phrasings, "phrasings"))
+    model = KMeans(
+        k=n_topics, seed=1, distanceMeasure="cosine", weightCol="uses", predictionCol="cluster"
+    ).fit(points)
+    clustered = materialize(model.transform(points).drop("features"), "clusters")
+
+    labels = sorted((_label(c, vocabulary), n) for n, c in enumerate(model.clusterCenters()))
+    rows = [(cluster, topic, label) for topic, (label, cluster) in enumerate(labels, start=1)]
+    topics = small_frame(sentences.sparkSession, rows, "cluster int, topic int, terms string")
+    example = F.expr("min(struct(-uses, shortest)).shortest.sentence AS example")
+    examples = clustered.groupBy("cluster").agg(example)
+    return clustered.select("said", "cluster"), topics.join(examples, "cluster")
+
+
+def _label(centre: np.ndarray, vocabulary: list[str]) -> str:
     weightiest = (-centre).argsort(kind="stable")[:_TERMS_PER_LABEL]
     return ", ".join(vocabulary[n] for n in weightiest if centre[n] >= centre.max() / 4)

@@ -55,7 +55,7 @@ class Baskets:
         return self.narrow.count() + n_wide
 
     def top_partners(self, k: int) -> DataFrame:
-        """(item, other, n_together, posicion): the `k` items sharing most baskets with each item."""
+        """(item, other, n_together, posicion): the `k` sharing most baskets with each item."""
         best_first = [F.desc("n_together"), "other"]
         pairs = self._narrow_pairs().selectExpr("item", "other", "n_narrow + n_wide AS n_together")
         if self.wide is not None:

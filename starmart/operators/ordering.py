@@ -51,7 +51,7 @@ def number_rows(rows: DataFrame, order: Order, name: str, after: int = 0) -> Dat
 
 
 def running_sum(rows: DataFrame, order: Order, measure: str) -> DataFrame:
-    """Add `position`, the `running` sum of a whole or money `measure` in `order`, and its `total`."""
+    """Add `position`, the `running` sum of a count or amount in `order`, and its `total`."""
     stored = _sort_and_store(rows, order)
     ranges = _range_totals(stored, f"coalesce(sum({measure}), 0) AS amount")
     before, total = {}, Decimal(0)

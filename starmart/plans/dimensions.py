@@ -89,7 +89,8 @@ def seed_channels(transaction: Transaction, run_at: datetime) -> list[str]:
     )
     missing = [name for name in STANDARD_CHANNELS if name not in present]
     if missing:
-        rows = [(n, name, STANDARD_CHANNELS[name]) for n, name in enumerate(missing, highest_id + 1)]
+        numbered = enumerate(missing, start=highest_id + 1)
+        rows = [(number, name, STANDARD_CHANNELS[name]) for number, name in numbered]
         added = small_frame(transaction.spark, rows, "id bigint, nombre string, descripcion string")
         transaction.append(DIM_CHANNEL, with_audit_times(added, run_at))
     return missing

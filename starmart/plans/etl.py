@@ -42,8 +42,9 @@ class RunReport:
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """One row for each source, one for the load, and one for each table."""
         load, tables = ("aborted", "unchanged") if self.failure else ("committed", "loaded")
+        delivered = {delivery.tag: delivery.n_records for delivery in self.deliveries}
         rows = [
-            *((d.tag, "merged" if d.n_records else "skipped", d.n_records) for d in self.deliveries),
+            *((tag, "merged" if n else "skipped", n) for tag, n in delivered.items()),
             ("load", load, self.offenders),
             *((name, tables, n_rows) for name, n_rows in self.row_counts.items()),
         ]
@@ -105,7 +106,7 @@ def reload_facts(
 
 
 def clear_facts(transaction: Transaction) -> dict[str, int]:
-    """Empty both facts, which restarts their ids. Returns the rows each held; 0 if it was absent."""
+    """Empty both facts, which restarts their ids. Returns the rows each held, 0 if absent."""
     removed = transaction.row_counts(*FACTS)
     transaction.truncate(*FACTS)
     return removed

@@ -169,7 +169,8 @@ FROM (SELECT 'extract api', endpoint[2:], 'id: unreadable' FROM ({API_OBJECTS})
                 FROM ({STAGED_PRODUCTS}) WHERE nombre IS NULL
       UNION ALL SELECT 'load', 'hechos_ventas', concat_ws('; ',
                     if(has_customer, NULL, 'cliente_id: foreign_key'),
-                    if(has_day, NULL, 'fecha_id: ' || if(day_key IS NULL, 'not_null', 'foreign_key')),
+                    if(has_day, NULL,
+                       'fecha_id: ' || if(day_key IS NULL, 'not_null', 'foreign_key')),
                     if(has_product, NULL, 'producto_id: foreign_key'))
                 FROM ({_ALL_SOURCES}) WHERE NOT (has_product AND has_customer AND has_day)
      ) AS entries(step, entity, reason)

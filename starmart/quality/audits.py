@@ -2,36 +2,51 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.functions.text import words
 from starmart.operators.joins import splittable_join
 from starmart.operators.merge import union_all
-from starmart.sources.base import ARRIVAL, Entity
+from starmart.sources.base import ARRIVAL
 
 
-def overridden_values(entity: Entity, from_csv: DataFrame, from_db: DataFrame) -> DataFrame:
-    """One row per key and column in which two versions of a table, keyed alike, differ.
+def overwritten_values(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The key, `columna`, `old_value` and `new_value` wherever a new row differs from the old one.
 
-    The key columns come first in both.
+    The columns of `new` are compared, and shown as text. Keys on one side only give no row.
     """
-    key, compared = from_db.columns[: len(entity.key)], from_db.columns[len(entity.key) :]
+    compared = [column for column in new.columns if column not in key]
 
     def packed(rows: DataFrame, side: str) -> DataFrame:
         return rows.selectExpr(*key, f"struct({', '.join(compared)}) AS {side}")
 
-    cells = ", ".join(f"'{name}', string(csv.{name}), string(db.{name})" for name in compared)
+    cells = ", ".join(f"'{name}', string(old.{name}), string(new.{name})" for name in compared)
     return (
-        packed(from_csv, "csv")
-        .join(packed(from_db, "db"), key)
-        .where("csv != db")
-        .selectExpr(
-            f"'{entity.name}' AS entidad",
-            *(f"{column} AS {name}" for column, name in zip(key, entity.key)),
-            f"stack({len(compared)}, {cells}) AS (columna, csv_value, db_value)",
-        )
-        .where("NOT csv_value <=> db_value")
+        packed(old, "old")
+        .join(packed(new, "new"), list(key))
+        .where("old != new")
+        .selectExpr(*key, f"stack({len(compared)}, {cells}) AS (columna, old_value, new_value)")
+        .where("NOT old_value <=> new_value")
+    )
+
+
+def spelling_variants(rows: DataFrame, column: str) -> DataFrame:
+    """Labels that differ from a commoner one only in case, accents, spacing or punctuation.
+
+    Reports compare labels exactly, so each variant takes `n_rows` rows out of its `usual` group.
+    """
+    labels = (
+        rows.groupBy(F.expr(f"{column} AS label"))
+        .agg(F.expr("count(*) AS n_rows"))
+        .withColumn("words", words("label"))
+        .where("size(words) > 0")
     )
+    usual = labels.groupBy("words").agg(F.expr("min(struct(-n_rows, label)).label AS usual"))
+    variants = splittable_join(labels, usual, ["words"]).where("label != usual")
+    return variants.selectExpr(f"'{column}' AS columna", "label", "usual", "n_rows")
 
 
 def unmatched_orders(orders: DataFrame, lines: DataFrame) -> DataFrame:
@@ -65,7 +80,7 @@ def unmatched_orders(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def repeated_lines(lines: DataFrame) -> DataFrame:
-    """Per product that some order repeats: totals over all its lines, and over each order's last."""
+    """Per product that some order repeats: totals of all its lines, and of each order's last."""
     per_order = lines.groupBy("id_producto", "id_pedido").agg(
         F.expr("count(*) AS n_lines"),
         F.expr("sum(cantidad) AS units"),

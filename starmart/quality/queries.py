@@ -8,9 +8,9 @@ from starmart.operators.constraints import accepted, violations
 from starmart.operators.merge import last_per_key, priority_union, union_all
 from starmart.plans.opinion_fact import opinion_rules
 from starmart.quality import audits, checks
-from starmart.sources.base import ARRIVAL, LINES, ORDERS, Entity, Source
+from starmart.sources.base import ARRIVAL, CUSTOMERS, LINES, ORDERS, PRODUCTS, Entity, Source
 from starmart.sources.database import DATABASE_TABLES, database_names
-from starmart.sources.landed import LandedCsvSource, LandedDatabaseSource, landed_orders_and_lines
+from starmart.sources.landed import LandedCsvSource, landed_orders_and_lines, landed_sources
 from starmart.storage.folder import folder_snapshot, read_table, read_tables
 from starmart.tables import (
     CUSTOMER_CELLS,
@@ -97,17 +97,38 @@ def source_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     for entity in (LINES, ORDERS):
         records = _usable(spark, LandedCsvSource(data_dir), entity)
         exported = database_names(entity, last_per_key(records, entity.key, [ARRIVAL]))
-        stored = read_table(spark, data_dir, DATABASE_TABLES[entity])
-        conflicts.append(audits.overridden_values(entity, exported, stored))
+        table = DATABASE_TABLES[entity]
+        found = audits.overwritten_values(exported, read_table(spark, data_dir, table), table.key)
+        named = found.toDF(*entity.key, "columna", "csv_value", "db_value")
+        conflicts.append(named.selectExpr(f"'{entity.name}' AS entidad", "*"))
     return union_all(conflicts)
 
 
+def dimension_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product and customer values that the next load overwrites, keeping no history."""
+    batches = {
+        DIM_PRODUCT: _winners(spark, data_dir, PRODUCTS).where("nombre IS NOT NULL"),
+        DIM_CUSTOMER: _winners(spark, data_dir, CUSTOMERS),
+    }
+    changes = []
+    for table, batch in batches.items():
+        found = audits.overwritten_values(read_table(spark, data_dir, table), batch, table.key)
+        changes.append(found.selectExpr(f"'{table.name}' AS tabla", "*"))
+    return union_all(changes)
+
+
+def label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Odd spellings of categories, countries and cities, which split the reports' groups."""
+    products, customers = read_tables(spark, data_dir, DIM_PRODUCT, DIM_CUSTOMER)
+    labels = {"categoria": products, "pais": customers, "ciudad": customers}
+    return union_all(audits.spelling_variants(rows, column) for column, rows in labels.items())
+
+
 def unmatched_orders_and_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines without an order and the orders without lines, which a load drops silently."""
-    sources = [LandedCsvSource(data_dir), LandedDatabaseSource(data_dir)]
+    sources = landed_sources(data_dir)
     orders = union_all(_usable(spark, source, ORDERS).select("id_pedido") for source in sources)
-    lines = priority_union([_usable(spark, source, LINES) for source in sources], LINES.key, ARRIVAL)
-    return audits.unmatched_orders(orders, lines)
+    return audits.unmatched_orders(orders, _winners(spark, data_dir, LINES))
 
 
 def repeated_line_impact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,3 +149,9 @@ def fact_source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _usable(spark: SparkSession, source: Source, entity: Entity) -> DataFrame:
     return accepted(source.records(spark, entity)).drop("record")
+
+
+def _winners(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
+    """The rows that staging would hold, without storing them."""
+    deliveries = [_usable(spark, source, entity) for source in landed_sources(data_dir)]
+    return priority_union(deliveries, entity.key, ARRIVAL)

@@ -1,6 +1,13 @@
 """DuckDB SQL that states, independently of the Spark code, what the checks and audits find."""
 
-from starmart.plans.sql import CALENDAR, STAGED_LINES, STAGED_ORDERS, last_readable
+from starmart.plans.sql import (
+    CALENDAR,
+    STAGED_LINES,
+    STAGED_ORDERS,
+    UPSERTED_CUSTOMERS,
+    UPSERTED_PRODUCTS,
+    last_readable,
+)
 from starmart.sources.sql import CSV_LINE_RECORDS, CSV_ORDER_RECORDS, integer
 
 _DAYS = f"SELECT id FROM ({CALENDAR})"
@@ -98,6 +105,32 @@ FROM (SELECT 'detalles' AS entidad, id_pedido, id_producto, 'quantity' AS column
 WHERE csv_value IS DISTINCT FROM db_value
 """
 
+CHANGED_DIMENSION_VALUES = " UNION ALL ".join(
+    f"""SELECT '{table}' AS tabla, id, '{column}' AS columna, was.{column}::VARCHAR AS old_value,
+               loaded.{column}::VARCHAR AS new_value
+        FROM {table} was JOIN ({upserted}) loaded USING (id)
+        WHERE was.{column} IS DISTINCT FROM loaded.{column}"""
+    for table, upserted, columns in [
+        ("dim_producto", UPSERTED_PRODUCTS, "nombre categoria precio stock"),
+        ("dim_cliente", UPSERTED_CUSTOMERS, "nombre_completo email telefono ciudad pais"),
+    ]
+    for column in columns.split()
+)
+
+LABEL_VARIANTS = " UNION ALL ".join(
+    rf"""SELECT '{column}' AS columna, label,
+                first(label) OVER (PARTITION BY plain ORDER BY n_rows DESC, label) AS usual, n_rows
+         FROM (SELECT {column} AS label, count(*) AS n_rows,
+                      regexp_extract_all(strip_accents(lower(label)), '[\pL\pN]+') AS plain
+               FROM {table} GROUP BY label)
+         WHERE len(plain) > 0 QUALIFY label != usual"""
+    for table, column in [
+        ("dim_producto", "categoria"),
+        ("dim_cliente", "pais"),
+        ("dim_cliente", "ciudad"),
+    ]
+)
+
 UNMATCHED_ORDERS = f"""
 WITH heads AS ({STAGED_ORDERS}), lines AS ({STAGED_LINES})
 SELECT id_pedido, 'lines_without_order' AS finding, count(*) AS n_lines,

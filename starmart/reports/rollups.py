@@ -12,8 +12,6 @@ from starmart.operators.merge import union_all
 from starmart.reports.sales import on_calendar_days, totals_by
 from starmart.storage.scratch import materialize
 
-_QUARTER = "int(({key} div 100 % 100 + 2) div 3)"
-
 
 def calendar_rollup(sales: DataFrame, years: Years = CALENDAR_YEARS) -> DataFrame:
     """Sales per day, month, quarter and year, and in total.
@@ -31,7 +29,7 @@ def calendar_rollup(sales: DataFrame, years: Years = CALENDAR_YEARS) -> DataFram
     ).selectExpr(
         "*",
         "int(fecha_id div 10000) AS anio",
-        f"{_QUARTER.format(key='fecha_id')} AS trimestre",
+        f"{_quarter('fecha_id')} AS trimestre",
         "int(fecha_id div 100 % 100) AS mes",
     )
     level = "bit_count(grouping_id())"
@@ -78,8 +76,9 @@ def geography_rollup(sales: DataFrame, customers: DataFrame) -> DataFrame:
     parents = places.where("level > 0").selectExpr(
         "struct(level, pais) AS parent", "revenue AS parent_revenue"
     )
+    parent = "struct(level + 1 AS level, if(level = 0, pais, NULL) AS pais)"
     return (
-        places.selectExpr("*", "struct(level + 1 AS level, if(level = 0, pais, NULL) AS pais) parent")
+        places.selectExpr("*", f"{parent} AS parent")
         .join(parents, "parent", "left")
         .withColumn("parent_share", share("revenue", "parent_revenue"))
         .selectExpr(
@@ -139,16 +138,21 @@ def category_growth(
     )
 
 
+def _quarter(key: str) -> str:
+    return f"int(({key} div 100 % 100 + 2) div 3)"
+
+
 def _first_appearances(sales: DataFrame, column: str, name: str) -> DataFrame:
     """Per day, the ids by `new_up_to`: the coarsest period they are new in, 0 (day) to 4 (ever).
 
     The window sees each id's distinct days, which the calendar bounds.
     """
-    same_quarter = f"{_QUARTER.format(key='previous')} = {_QUARTER.format(key='fecha_id')}"
+    previous = f"lag(fecha_id) OVER (PARTITION BY {column} ORDER BY fecha_id)"
+    same_quarter = f"{_quarter('previous')} = {_quarter('fecha_id')}"
     return (
         sales.select(column, "fecha_id")
         .distinct()
-        .selectExpr("*", f"lag(fecha_id) OVER (PARTITION BY {column} ORDER BY fecha_id) AS previous")
+        .selectExpr("*", f"{previous} AS previous")
         .selectExpr(
             "fecha_id",
             f"""CASE WHEN previous IS NULL THEN 4

@@ -74,20 +74,20 @@ def monthly_units(sales: DataFrame, years: Years = TREND_YEARS, months: int = 18
 
 def top_countries(sales: DataFrame, customers: DataFrame, k: int = 10) -> DataFrame:
     """The `k` customer countries that bought the most units."""
-    units = _sum_by_attribute(sales, "cliente_id", customers, "pais", "sum(units) AS cant")
+    units = _sum_by(sales, "cliente_id", customers, "pais", "sum(units) AS cant")
     return top_k(units, [F.desc("cant"), "pais"], k)
 
 
 def category_revenue(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Every category's revenue, with its position from the largest down."""
-    revenue = _sum_by_attribute(sales, "producto_id", products, "categoria", "sum(revenue) AS total")
+    revenue = _sum_by(sales, "producto_id", products, "categoria", "sum(revenue) AS total")
     ranked = number_rows(revenue, [F.desc("total"), "categoria"], "posicion")
     return ranked.selectExpr("int(posicion) AS posicion", "categoria", "total")
 
 
 def top_product_names(sales: DataFrame, products: DataFrame, k: int = 15) -> DataFrame:
     """The `k` product names with the most units; products that share a name count as one."""
-    units = _sum_by_attribute(sales, "producto_id", products, "nombre", "sum(units) AS cant")
+    units = _sum_by(sales, "producto_id", products, "nombre", "sum(units) AS cant")
     return top_k(units, [F.desc("cant"), "nombre"], k)
 
 
@@ -146,7 +146,7 @@ def with_doubles(report: DataFrame) -> DataFrame:
     )
 
 
-def _sum_by_attribute(
+def _sum_by(
     sales: DataFrame, key: str, dimension: DataFrame, attribute: str, total: str
 ) -> DataFrame:
     labelled = look_up(totals_by(sales, key), key, dimension, attribute)

@@ -160,7 +160,8 @@ RATED_OPINIONS = "SELECT DISTINCT * FROM opiniones WHERE calificacion BETWEEN 1
 
 CHANNEL_MONTHS = f"""
 SELECT nombre AS fuente, strftime(fecha, '%Y-%m') AS periodo,
-       count(*) FILTER (calificacion >= 4) AS positivo, count(*) FILTER (calificacion = 3) AS neutro,
+       count(*) FILTER (calificacion >= 4) AS positivo,
+       count(*) FILTER (calificacion = 3) AS neutro,
        count(*) FILTER (calificacion <= 2) AS negativo, count(*) - count(cliente_id) AS n_anonymous,
        avg(calificacion) AS mean_rating, avg(sign(calificacion - 3)) AS net_sentiment
 FROM ({RATED_OPINIONS}), dim_fuente f, ({CALENDAR}) d WHERE f.id = fuente_id AND d.id = fecha_id
@@ -209,13 +210,14 @@ SELECT panel, posicion::INTEGER AS posicion, etiqueta, amount::DOUBLE AS valor,
 FROM bars
 """
 
+_DAY = "id fecha anio mes trimestre nombre_mes nombre_dia"
 _PRODUCT = "id nombre categoria precio stock"
 _SALE = "id id_pedido producto_id cliente_id fecha_id cantidad monto_total"
 
 DIMENSION_REPORT_CELLS = " UNION ALL ".join(
     [
         _cells("staging_productos", STAGED_PRODUCTS, "id", 12, f"{_PRODUCT} fuente"),
-        _cells("dim_fecha", CALENDAR, "id", 10, "id fecha anio mes trimestre nombre_mes nombre_dia"),
+        _cells("dim_fecha", CALENDAR, "id", 10, _DAY),
         _cells("dim_producto", "FROM dim_producto", "id", 12, _PRODUCT),
         _cells("dim_cliente", "FROM dim_cliente", "id", 12, "id nombre_completo email ciudad pais"),
         _cells("hechos_ventas", "FROM hechos_ventas", "id", 12, _SALE),

@@ -18,6 +18,8 @@ from starmart.plans.dimensions import with_audit_times
 from starmart.plans.quarantine import add_to_quarantine, verdicts
 from starmart.plans.sales_fact import match_lines
 from starmart.session import run_together
+from starmart.sources.base import LINES, ORDERS
+from starmart.sources.database import staging_names
 from starmart.storage.warehouse import Transaction, Warehouse
 from starmart.streaming.sink import UNTIL_CAUGHT_UP, Trigger, cached, write_to_warehouse
 from starmart.tables import SALES_FACT, Table
@@ -44,7 +46,7 @@ def match_sales(
 ) -> StreamingQuery:
     """Append each line to `LIVE_SALES`, or to the quarantine, once it and its order have arrived.
 
-    The streams use the staging names and deliver each order and each line once.
+    The streams have the columns of the order database and deliver each order and each line once.
     """
 
     def apply_batch(transaction: Transaction, batch: DataFrame) -> None:
@@ -71,6 +73,9 @@ def match_sales(
             )
 
     both = union_all(
-        [orders.selectExpr("*", "true AS is_order"), lines.selectExpr("*", "false AS is_order")]
+        [
+            staging_names(ORDERS, orders).selectExpr("*", "true AS is_order"),
+            staging_names(LINES, lines).selectExpr("*", "false AS is_order"),
+        ]
     )
     return write_to_warehouse(both, warehouse, LIVE_SALES, apply_batch, trigger)

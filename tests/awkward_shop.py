@@ -30,8 +30,9 @@ PERSONS = [None, "", "Ana", "\tLuz\u00a0", " Paz  Sol ", "\u2003"]
 EMAILS = [None, "", "nobody", "a@shop.test", " A@SHOP.test ", "é@shop.test", "É@shop.test"]
 PHONES = [None, None, "", "n/a", "+0 555-01", "055501", "55502", "٥٥٥", "55503"]
 INTEGERS = ["1", "2", "3", "-1", "0", " 7", "+7", "0007"] * 3 + [None, "", "7.0", "7 uds", "9" * 20]
-AMOUNTS = ["2.675", "10", "-0.00005", " 1.25e+01 ", ".5", "5.", "1500000"] * 3 + [None, "12,50", "1e15"]
-MONEY = [Decimal(text) for text in ["2.675", "10", "10", "0", "-10", "0.005", "999.5", "1249999.99"]]
+AMOUNTS = ["2.675", "10", "-0.00005", " 1.25e+01 ", ".5", "5.", "1500000"] * 3
+AMOUNTS += [None, "12,50", "1e15"]
+MONEY = [Decimal(text) for text in "2.675 10 10 0 -10 0.005 999.5 1249999.99".split()]
 DAYS = [20200101, 20200229, 20210101, 20230131, 20230401, 20241230, 20251231, 20260630, 20261231]
 DAY_KEYS = DAYS * 3 + [20191231, 20230229, 20241301, 20240100, 20270101, 0, -20240105, 2**31 - 1]
 DATE_TEXTS = ["2024-01-05", "20240105", "2020-02-29", " 2026-12-31 ", "+2023-05-01"] * 4 + [
@@ -133,7 +134,8 @@ def write_awkward_shop(folder, seed=5):
         ],
     )
     write(tables.DIM_CHANNEL, [(2, "Tienda Online", None, None), (9, "app móvil", "x" * 40, None)])
-    write(tables.SALES_FACT, numbered(400, ORDERS, PRODUCTS, CUSTOMERS, DAY_KEYS, quantities, MONEY))
+    sales = numbered(400, ORDERS, PRODUCTS, CUSTOMERS, DAY_KEYS, quantities, MONEY)
+    write(tables.SALES_FACT, sales)
     opinions = numbered(
         200,
         [None, None, "", "a", "A", "b"],

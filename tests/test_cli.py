@@ -3,8 +3,8 @@
 import pytest
 
 from starmart import cli
-from starmart.tables import DIM_PRODUCT, OPINION_FACT, SALES_FACT, STAGED_LINES
-from tests.support import column, rows
+from starmart.tables import DIM_PRODUCT, LINE_CELLS, OPINION_FACT, SALES_FACT, STAGED_LINES
+from tests.support import column, frame, rows
 
 EXPORTS = {
     "items.csv": "ProductID,ProductName,Category,Price,Stock\n1,Mesa,Hogar,10,3\n",
@@ -69,3 +69,17 @@ def test_opinions_are_appended_to_an_adopted_star(starmart, warehouse, awkward_s
     assert starmart(*append)[0] == 1
     code, shown = starmart(*append, "--quarantine")
     assert (code, shown) == (0, f"appended: {warehouse.read(OPINION_FACT).count()}\n")
+
+
+def test_a_listed_query_writes_its_result(spark, starmart, awkward_shop, tmp_path):
+    assert "sales_kpis: Orders, units" in starmart("queries")[1]
+    assert starmart("query", "sales_kpis", awkward_shop, "--output", tmp_path / "kpis")[0] == 0
+    assert spark.read.parquet(str(tmp_path / "kpis")).count() == 1
+
+
+def test_a_stream_takes_the_files_of_its_inbox(spark, starmart, warehouse, tmp_path):
+    target = ("--warehouse", warehouse.location)
+    frame(spark, LINE_CELLS, [(1, 10, 1, "2", "20")]).write.parquet(str(tmp_path / LINE_CELLS.name))
+    assert starmart("stream", "lines", tmp_path, *target)[0] == 0
+    assert column(warehouse.read(STAGED_LINES), "cantidad") == [2]
+    assert warehouse.snapshot().paths(STAGED_LINES)[0] in starmart("tables", *target)[1]

@@ -60,7 +60,7 @@ def test_exactly_the_real_days_are_calendar_days(spark, years):
     keys = spark.range(20_180_000, 20_290_000)
     valid = keys.where(dates.is_calendar_day("id", years))
     assert column(valid, "id") == [int(f"{day:%Y%m%d}") for day in days]
-    assert column(keys.select(dates.date_from_key("id", years).alias("day")).dropna(), "day") == days
+    assert column(keys.withColumn("day", dates.date_from_key("id", years)).dropna(), "day") == days
 
 
 def test_calendar_keeps_the_iso_week_beside_the_calendar_year(spark):
@@ -102,7 +102,8 @@ def test_external_ids_are_padded_but_never_cut(spark):
 
 
 def test_words_ignore_case_accents_and_punctuation(spark):
-    same = dict.fromkeys(["¡El ENVÍO, añejo!", "el envi\u0301o an\u0303ejo"], ["el", "envio", "anejo"])
+    spellings = ["¡El ENVÍO, añejo!", "el envi\u0301o an\u0303ejo"]
+    same = dict.fromkeys(spellings, ["el", "envio", "anejo"])
     check(spark, text.words("x"), "string", same | {"?": []})
 
 
@@ -116,10 +117,8 @@ def test_cells_are_cut_by_code_points(spark):
     [
         (labels.whole_label, {"1234.5": "1,235", "-2.5": "-3", "-0.4": "0"}),
         (labels.money_label, {"1234.505": "$1,234.51", "-1": "$-1.00"}),
-        (
-            labels.compact_label,
-            {"999.99": "999", "34500": "35k", "999999": "1000k", "1250000": "1.3M", "2e9": "2000.0M"},
-        ),
+        (labels.compact_label, {"999.99": "999", "34500": "35k", "999999": "1000k"}),
+        (labels.compact_label, {"1250000": "1.3M", "2e9": "2000.0M"}),
     ],
 )
 def test_number_labels(spark, label, cases):

@@ -56,7 +56,8 @@ def shop(spark, tag="csv", **changes):
 @pytest.fixture
 def standing(warehouse):
     """A warehouse that an earlier load left with two products, a customer and a sale."""
-    store(warehouse, DIM_PRODUCT, [(n, "Viejo", None, None, None, LONG_AGO, LONG_AGO) for n in (1, 2)])
+    products = [(key, "Viejo", None, None, None, LONG_AGO, LONG_AGO) for key in (1, 2)]
+    store(warehouse, DIM_PRODUCT, products)
     store(warehouse, DIM_CUSTOMER, [(1,)])
     store(warehouse, SALES_FACT, [OLD_SALE])
     return warehouse
@@ -217,8 +218,10 @@ def test_sampled_opinions_are_valid_uniform_and_repeatable(spark, configure, sam
         return abs(count - 800 * chance) <= 5 * sqrt(800 * chance * (1 - chance))
 
     assert list(sample.id_externo) == [f"EXT-{n:05d}" for n in range(1, 801)]
-    assert sample.producto_id.isin(products).all() and sample.cliente_id.dropna().isin(customers).all()
-    for values, n_choices in [(sample.calificacion, 5), (sample.fecha_id // 10000, 5), (sample.fuente_id, 7)]:
+    assert sample.producto_id.isin(products).all()
+    assert sample.cliente_id.dropna().isin(customers).all()
+    years = sample.fecha_id // 10000
+    for values, n_choices in [(sample.calificacion, 5), (years, 5), (sample.fuente_id, 7)]:
         counts = values.value_counts()
         assert len(counts) == n_choices and all(is_plausible(n, 1 / n_choices) for n in counts)
     assert is_plausible(sample.cliente_id.isna().sum(), 0.05)

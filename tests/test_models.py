@@ -107,7 +107,7 @@ def most_popular_new_products(owned_by):
 
 
 def suggestion_lists(suggestions, owned_by):
-    """Each customer's products in order, after checking that the lists are whole and well formed."""
+    """Each customer's products in order, after checking that every list is whole and sound."""
     lists = defaultdict(list)
     for customer, *entry in rows(suggestions, "cliente_id", "posicion", "producto_id", "score"):
         lists[customer].append(entry)
@@ -145,7 +145,8 @@ def test_lists_are_filled_up_beyond_the_shortlist(spark, warehouse, awkward_shop
 
 def test_the_forecast_beats_a_flat_twelfth_of_last_year(spark, larger_shop):
     sql = """SELECT categoria, sum(cantidad) / 12 FROM hechos_ventas
-             JOIN dim_producto p ON p.id = producto_id WHERE fecha_id // 10000 = 2025 GROUP BY ALL"""
+             JOIN dim_producto p ON p.id = producto_id
+             WHERE fecha_id // 10000 = 2025 GROUP BY ALL"""
     flat = dict(duckdb_result(sql, larger_shop)[1])
     forecast = rows(queries.category_demand_forecast(spark, larger_shop))
     assert sum(abs(predicted - actual) for _, _, actual, predicted in forecast) < sum(
@@ -180,8 +181,8 @@ def test_complaints_fall_into_their_themes_per_category(spark):
     )
     products = frame(spark, DIM_PRODUCT, [(1, "Vaso", "Cocina"), (2, "Mesa", None)])
     assert rows(complaint_themes(feed, products, n_topics=2)) == [
-        (1, "llego, roto", "Cocina", 5, 1.0),
-        (2, "semanas, tardo", None, 3, 1.0),
-        (2, "semanas, tardo", "Cocina", 1, 0.2),
+        (1, "llego, roto", "Llegó roto", "Cocina", 5, 1.0),
+        (2, "semanas, tardo", "TARDO SEMANAS", None, 3, 1.0),
+        (2, "semanas, tardo", "TARDO SEMANAS", "Cocina", 1, 0.2),
     ]
     assert complaint_themes(feed.where("calificacion = 5"), products).isEmpty()

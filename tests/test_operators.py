@@ -116,7 +116,7 @@ def test_components_follow_long_chains_and_wide_stars(spark):
     edges += [(299, leaf) for leaf in range(200, 299)] + [(7, 7), (-5, -5), (0, 1)]
     groups.append(list(range(200, 300)))
     found = connected_components(small_frame(spark, edges, "node bigint, other bigint"))
-    assert rows(found) == sorted((n, min(group)) for group in groups for n in group if n != min(group))
+    assert rows(found) == sorted((n, min(group)) for group in groups for n in sorted(group)[1:])
 
 
 @pytest.mark.parametrize("narrow_limit", [0, 6, 1000])
@@ -130,9 +130,10 @@ def test_basket_counts_do_not_depend_on_which_baskets_are_wide(spark, narrow_lim
         partners[item].append((item, other, n, len(partners[item]) + 1))
 
     lines = [(number, item) for number, order in enumerate(orders) for item in order]
-    baskets = Baskets.from_lines(small_frame(spark, lines, "basket bigint, item bigint"), narrow_limit)
+    table = small_frame(spark, lines, "basket bigint, item bigint")
+    baskets = Baskets.from_lines(table, narrow_limit)
     assert baskets.count() == len(orders)
-    assert rows(baskets.top_partners(3)) == sorted(p for best in partners.values() for p in best[:3])
+    assert rows(baskets.top_partners(3)) == sorted(p for top in partners.values() for p in top[:3])
     assert rows(baskets.partner_counts()) == sorted((i, len(p)) for i, p in partners.items())
     values = spark.range(100).selectExpr("id AS item", "id + 1 AS value")
     assert rows(baskets.sum_over_partners(values).where("total > 0")) == sorted(

@@ -39,6 +39,8 @@ EXACT_QUERIES = [
     (quality.check_opinion_rules, quality_sql.BROKEN_OPINION_RULES),
     (quality.date_key_audit, quality_sql.DATE_TEXT_VERDICTS),
     (quality.source_conflicts, quality_sql.OVERRIDDEN_CSV_VALUES),
+    (quality.dimension_changes, quality_sql.CHANGED_DIMENSION_VALUES),
+    (quality.label_variants, quality_sql.LABEL_VARIANTS),
     (quality.unmatched_orders_and_lines, quality_sql.UNMATCHED_ORDERS),
     (quality.repeated_line_impact, quality_sql.REPEATED_LINE_TOTALS),
     (quality.amount_price_audit, quality_sql.AMOUNTS_AGAINST_LIST_PRICE),

@@ -79,4 +79,5 @@ def test_the_trend_reads_two_columns_and_pushes_its_years_into_the_scan(
 def test_no_growing_table_is_forced_into_a_broadcast_or_one_partition(
     spark, like_a_cluster, sample_shop, query
 ):
-    assert not re.search("Broadcast|Cartesian|SinglePartition", final_plan(query(spark, sample_shop)))
+    plan = final_plan(query(spark, sample_shop))
+    assert not re.search("Broadcast|Cartesian|SinglePartition", plan)

@@ -51,7 +51,8 @@ def test_quantiles_are_real_tickets_close_to_their_rank(spark, shop):
     assert {row[0]: row[1] for row in estimated} == {k: len(v) for k, v in tickets.items()}
     for country, n_orders, *quantiles in estimated:
         for share, value in zip((0.5, 0.9, 0.99), quantiles):
-            first, last = bisect_left(tickets[country], value) + 1, bisect_right(tickets[country], value)
+            first = bisect_left(tickets[country], value) + 1
+            last = bisect_right(tickets[country], value)
             slack = 0.005 * n_orders + 1
             assert first <= last and first - slack <= share * n_orders <= last + slack
 

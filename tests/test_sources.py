@@ -1,4 +1,4 @@
-"""Real files, databases and addresses. All records, good and corrupted, are made up for the tests."""
+"""Real files, databases and addresses. The records, good and corrupt, are made up for the tests."""
 
 import json
 import sqlite3
@@ -86,7 +86,8 @@ def api_records(spark, entity, body):
 def test_a_present_spanish_key_wins_even_with_null_and_its_last_value_counts(spark):
     body = """[{"id": 1, "categoria": null, "Category": "X", "precio": 99999999999999.9999},
                7, null, [{"id": 8}], {"ProductID": 3}, {"id": 4.0},
-               {"id": 5, "id": "2", "Category": "X", "nombre": [1, true], "Stock": 7.0, "Price": 1e1}]"""
+               {"id": 5, "id": "2", "Category": "X", "nombre": [1, true],
+                "Stock": 7.0, "Price": 1e1}]"""
     records = api_records(spark, PRODUCTS, body)
     assert rows(accepted(records), "arrival.posicion", *PRODUCTS.fields) == [
         (1, 1, "", None, Decimal("99999999999999.9999"), None),
@@ -183,7 +184,8 @@ def test_exporting_replaces_rows_by_key_and_can_be_repeated(spark, database):
 
 
 def test_own_sources_get_defaults_and_type_checks(spark):
-    given = small_frame(spark, [("1", 2, "x"), ("a", 2, "x")], "id_pedido string, c int, fecha string")
+    orders = [("1", 2, "x"), ("a", 2, "x")]
+    given = small_frame(spark, orders, "id_pedido string, c int, fecha string")
     with pytest.raises(MissingFieldError, match="id_cliente"):
         as_records(ORDERS, given)
     records = as_records(ORDERS, given.withColumnRenamed("c", "id_cliente"))
@@ -191,7 +193,8 @@ def test_own_sources_get_defaults_and_type_checks(spark):
         (None, 2, "x", "", "id_pedido: unreadable"),
         (1, 2, "x", "", None),
     ]
-    priced = small_frame(spark, [(1, "a", "free"), (2, "b", None)], "id int, nombre string, precio string")
+    products = [(1, "a", "free"), (2, "b", None)]
+    priced = small_frame(spark, products, "id int, nombre string, precio string")
     assert rows(as_records(PRODUCTS, priced), "id", "stock", "reason") == [
         (1, None, "precio: unreadable"),
         (2, None, None),
