@@ -14,6 +14,7 @@ from starmart.plans.extraction import Delivery, extract_all
 from starmart.plans.options import LoadOptions
 from starmart.session import run_together, small_frame
 from starmart.sources.base import ARRIVAL, ENTITIES, Entity, Source
+from starmart.storage.scratch import shared_folder
 from starmart.storage.warehouse import Snapshot, Transaction, Warehouse
 from starmart.tables import EXTRACTION_AUDIT
 
@@ -33,6 +34,8 @@ def stage_sources(
 
     The counts per source and entity are added to the extraction audit.
     """
+    # Without a shared folder every source would seem to fail, so find out before emptying anything.
+    shared_folder(warehouse.spark)
     reset_staging(warehouse, entities)
     deliveries = extract_all(warehouse, sources, options, entities)
     with warehouse.transaction() as transaction:

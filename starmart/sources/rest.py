@@ -31,11 +31,19 @@ _ANSWERS_IN_MEMORY = 256
 
 @dataclass
 class RestSource(Source):
-    """A live API. `paths` replaces an entity's usual endpoint by one or many, such as its pages."""
+    """A live API.
+
+    Attributes:
+        base_url: What the paths are appended to.
+        paths: By entity name, one or many paths, such as pages, in place of the usual endpoint.
+        timeout: Seconds to wait for an answer.
+        max_tasks: How many tasks may call the API for one entity at the same time.
+    """
 
     base_url: str
     paths: Mapping[str, Sequence[str]] = field(default_factory=dict)
     timeout: float = DEFAULT_TIMEOUT_SECONDS
+    max_tasks: int = 16
     tag: str = "api"
     tolerates_bad_records = True
 
@@ -48,7 +56,8 @@ class RestSource(Source):
             for number, path in enumerate(self.paths.get(entity.name, [endpoint]), start=1)
         ]
         requests = small_frame(spark, rows, "response_id bigint, endpoint string, url string")
-        return parse_responses(entity, fetch(requests, self.timeout))
+        n_tasks = max(min(len(rows), self.max_tasks), 1)
+        return parse_responses(entity, fetch(requests.repartition(n_tasks), self.timeout))
 
 
 def fetch(

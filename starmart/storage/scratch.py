@@ -18,7 +18,7 @@ _lock = threading.Lock()
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path in this run's own folder under `spark.checkpoint.dir`."""
     with _lock:
-        shared = _shared_folder(spark)
+        shared = shared_folder(spark)
         if shared not in _folders:
             _folders[shared] = FileSystem(spark, shared).new_folder(shared, "starmart")
         return _folders[shared].child(label)
@@ -48,7 +48,8 @@ def clear_scratch() -> None:
             _folders.popitem()[1].remove()
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a local session without one gets a temporary folder."""
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:

@@ -15,8 +15,10 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(scratch / "checkpoints"),
         "spark.sql.warehouse.dir": str(scratch / "catalog"),
         "spark.log.level": "ERROR",
+        # Tiny jobs end before the optimising compiler could help them.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m",
     }
-    session = build_session("local[4]", settings)
+    session = build_session("local[4,2]", settings)
     yield session
     session.stop()
 

@@ -6,6 +6,7 @@ from decimal import Decimal
 from math import sqrt
 
 import pytest
+from pyspark import TaskContext
 
 from starmart.functions.dates import Years
 from starmart.operators.constraints import DuplicateKeyError
@@ -115,6 +116,20 @@ def test_failing_and_unreadable_sources_are_skipped_and_the_others_load(spark, w
     assert "disk on fire" in problems["crashing"] and "nombre" in problems["incomplete"]
 
 
+def test_a_task_that_dies_halfway_and_is_retried_changes_no_row_and_no_count(spark, warehouse):
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    lines = spark.range(30_000, numPartitions=2).selectExpr(
+        "id AS id_pedido", "1 AS id_producto", "1 AS cantidad", "1 AS monto_total"
+    )
+    flaky = FrameSource("flaky", {"detalles": lines.mapInArrow(die_once, lines.schema)})
+    [delivery] = stage_sources(warehouse, [flaky], STRICT)
+    assert delivery.n_records == warehouse.read(STAGED_LINES).count() == 30_000
+
+
 def test_a_run_without_records_keeps_the_old_fact_unless_told_otherwise(spark, standing):
     store(standing, STAGED_ORDERS, [(1, 1, "left over", "", "csv")])
     with pytest.raises(RunFailed, match="No source"):

@@ -49,19 +49,26 @@ def test_a_failed_transaction_changes_nothing_and_removes_only_its_own_files(
     assert set(tmp_path.rglob("*.parquet")) == files
 
 
-def test_jobs_on_different_tables_and_plain_appends_do_not_conflict(spark, warehouse):
+def test_reading_appending_and_compacting_do_not_conflict_with_other_jobs(spark, warehouse):
+    store(warehouse, STOCK, [(0, 4)])
     with warehouse.transaction() as slow:
+        slow.read(PRICES)
         slow.append(STOCK, frame(spark, STOCK, [(1, 5)]))
+        slow.compact(STOCK, max_parts=1)
         with warehouse.transaction() as quick:
             quick.append(STOCK, frame(spark, STOCK, [(2, 6)]))
+            quick.compact(STOCK, max_parts=1)
             quick.replace(PRICES, frame(spark, PRICES, [(1, 10)]))
-    assert warehouse.snapshot().row_counts(PRICES, STOCK) == {"prices": 1, "stock": 2}
+    assert column(warehouse.read(STOCK), "id") == [0, 1, 2]
 
 
-def test_a_job_whose_input_changed_meanwhile_is_refused(warehouse):
+def test_a_job_cannot_overwrite_a_change_that_it_has_not_seen(warehouse):
+    store(warehouse, PRICES, [(1, 10)])
     with pytest.raises(ConcurrentChangeError), warehouse.transaction() as slow:
-        slow.replace(STOCK, slow.read(PRICES).toDF("id", "units"))
-        store(warehouse, PRICES, [(1, 10)])
+        slow.replace(PRICES, slow.read(PRICES).selectExpr("id", "price + 1 AS price"))
+        slow.create(STOCK)
+        store(warehouse, PRICES, [(1, 20)])
+    assert rows(warehouse.read(PRICES)) == [(1, 20)]
     assert not warehouse.snapshot().has(STOCK)
 
 
