@@ -23,8 +23,8 @@ Order = Sequence[str | Column]
 
 def top_k(rows: DataFrame, order: Order, k: int, name: str = "posicion") -> DataFrame:
     """The first `k` rows in `order`, led by their position. Only those `k` rows meet in a task."""
-    position = F.row_number().over(Window.orderBy(*order)).alias(name)
-    return rows.orderBy(*order).limit(k).select(position, "*")
+    best = rows.orderBy(*order).limit(k).coalesce(1).sortWithinPartitions(*order)
+    return best.selectExpr(f"int(monotonically_increasing_id()) + 1 AS {name}", "*")
 
 
 def top_k_per_group(

@@ -21,7 +21,8 @@ def sentiment_summary(opinions: DataFrame) -> DataFrame:
         F.expr("sum(calificacion) AS points"),
     )
     ranked = top_k(groups, [F.desc("total_opiniones"), "sentimiento"], len(SENTIMENTS) + 1)
-    return ranked.selectExpr("*", "sum(total_opiniones) OVER () AS n_all").select(
+    summary = ranked.selectExpr("collect_list(struct(*)) AS rows", "sum(total_opiniones) AS n_all")
+    return summary.selectExpr("inline(sort_array(rows))", "n_all").select(
         "posicion",
         "sentimiento",
         "total_opiniones",

@@ -12,6 +12,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from starmart.functions.numbers import parse_integer, parse_money
 from starmart.functions.text import full_name
+from starmart.operators.ordering import running_sum
 from starmart.sources.base import (
     CUSTOMERS,
     EXTERNAL_NAMES,
@@ -84,9 +85,10 @@ class CsvSource(Source):
         if lacking:
             log.warning("%s is missing or has no column %s", path, ", ".join(lacking))
             return None
-        slots = [f"_c{place}" for place in range(len(header))]
-        # Spark can check each part's header against the names of the schema.
-        names = header if in_parts else slots
+        # Spark checks each part's header against the schema, whose names must differ beyond case.
+        names = header
+        if len({title.lower() for title in header}) < len(header):
+            names = [f"_c{place}" for place in range(len(header))]
         schema = StructType([StructField(name, StringType()) for name in names])
         rows = self._reader(spark).csv(path, schema, header=True, enforceSchema=not in_parts)
         column_of = dict(zip(header, names))
@@ -153,18 +155,13 @@ def parse_cells(entity: Entity, cells: DataFrame) -> DataFrame:
 def _numbered_as_read(rows: DataFrame, columns: list[str]) -> DataFrame:
     """Number the records from 1 by file name and place in the file, however Spark splits it.
 
-    The cells are stored once, so the text is parsed once. The window sees one row per split.
+    The cells are stored, so the text is parsed once; each split then learns where it starts.
     """
     split = ["file_path", "file_block_start"]
     places = [f"_metadata.{name}" for name in split] + ["monotonically_increasing_id() AS slot"]
     cells = materialize(rows.selectExpr(*columns, *places), "cells")
-    shifts = (
-        cells.groupBy(*split)
-        .agg(F.expr("count(*) AS n_records"), F.expr("max(slot) AS last_slot"))
-        .selectExpr(
-            *split, f"sum(n_records) OVER (ORDER BY {', '.join(split)}) - last_slot AS shift"
-        )
-    )
+    sizes = cells.groupBy(*split).agg(F.expr("count(*) AS n"), F.expr("max(slot) AS last_slot"))
+    shifts = running_sum(sizes, split, "n").selectExpr(*split, "bigint(running) - last_slot shift")
     return cells.join(shifts, split).selectExpr(
         "slot + shift AS line_no", f"* EXCEPT ({', '.join(split)}, slot, shift)"
     )
