@@ -36,7 +36,7 @@ STREAMS: dict[str, tuple[Callable[..., StreamingQuery], list[Table]]] = {
 def folder_queries() -> dict[str, Query]:
     """The public functions of (spark, data_dir) in the packages' `queries` modules."""
     found = {}
-    for package in ("plans", "quality", "reports", "analytics", "models"):
+    for package in ("sources", "plans", "quality", "reports", "analytics", "models"):
         module = import_module(f"starmart.{package}.queries")
         for name, function in inspect.getmembers(module, inspect.isfunction):
             is_own = function.__module__ == module.__name__ and not name.startswith("_")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from decimal import Decimal, localcontext
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Observation, Row, Window
 from pyspark.sql import functions as F
 
 from starmart.storage.scratch import materialize
@@ -37,7 +37,7 @@ def top_k_per_group(
 
 def sort_into_ranges(rows: DataFrame, order: Order) -> DataFrame:
     """Store the rows with the number of their range: one of Spark's evenly filled partitions."""
-    return _sort_and_store(rows, order).drop(_SLOT)
+    return materialize(_placed(rows, order).drop(_SLOT), "ranges")
 
 
 def number_rows(rows: DataFrame, order: Order, name: str, after: int = 0) -> DataFrame:
@@ -45,15 +45,15 @@ def number_rows(rows: DataFrame, order: Order, name: str, after: int = 0) -> Dat
 
     Rows that are equal in `order` share a range, so let it end in something that tells them apart.
     """
-    stored = _sort_and_store(rows, order)
-    position = _position(_range_totals(stored), after)
+    stored, ranges = _store_and_total(_placed(rows, order))
+    position = _position(ranges, after)
     return stored.selectExpr(f"{position} AS {name}", f"* EXCEPT ({RANGE}, {_SLOT})")
 
 
 def running_sum(rows: DataFrame, order: Order, measure: str) -> DataFrame:
     """Add `position`, the `running` sum of a count or amount in `order`, and its `total`."""
-    stored = _sort_and_store(rows, order)
-    ranges = _range_totals(stored, f"coalesce(sum({measure}), 0) AS amount")
+    amount = f"coalesce(sum({measure}), 0) AS amount"
+    stored, ranges = _store_and_total(_placed(rows, order), amount)
     before, total = {}, Decimal(0)
     with localcontext(prec=38):
         for part in ranges:
@@ -68,17 +68,21 @@ def running_sum(rows: DataFrame, order: Order, measure: str) -> DataFrame:
     )
 
 
-def _sort_and_store(rows: DataFrame, order: Order) -> DataFrame:
-    placed = rows.orderBy(*order).selectExpr(
+def _placed(rows: DataFrame, order: Order) -> DataFrame:
+    return rows.orderBy(*order).selectExpr(
         "*", f"spark_partition_id() AS {RANGE}", f"monotonically_increasing_id() AS {_SLOT}"
     )
-    return materialize(placed, "ranges")
 
 
-def _range_totals(stored: DataFrame, *sums: str) -> list[Row]:
-    """One row per range, in order: as many as the sort had partitions, whatever the data."""
-    totals = ["count(*) AS n_rows", f"min({_SLOT}) AS first_slot", *sums]
-    return sorted(stored.groupBy(RANGE).agg(*map(F.expr, totals)).collect())
+def _store_and_total(placed: DataFrame, *sums: str) -> tuple[DataFrame, list[Row]]:
+    """The stored rows and one row of totals per range: as many as the sort had partitions."""
+    totals = [F.expr(total) for total in ("count(*) n_rows", f"min({_SLOT}) first_slot", *sums)]
+    overall = Observation()
+    last_range = F.expr(f"max({RANGE}) AS {RANGE}")
+    stored = materialize(placed.observe(overall, last_range, *totals), "ranges")
+    if overall.get[RANGE] == 0:
+        return stored, [Row(**overall.get)]
+    return stored, sorted(stored.groupBy(RANGE).agg(*totals).collect())
 
 
 def _position(ranges: Sequence[Row], after: int) -> str:

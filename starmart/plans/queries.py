@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import utc_literal
 from starmart.operators.merge import union_all
 from starmart.plans import dimensions, etl
-from starmart.plans.extraction import extract
 from starmart.plans.opinion_fact import append_opinions
 from starmart.plans.opinion_sample import OpinionSample, append_sample
 from starmart.plans.options import LoadOptions
@@ -23,13 +22,8 @@ from starmart.plans.sales_fact import merge_orders
 from starmart.plans.staging import read_staged, stage_sources
 from starmart.plans.star import load_staged
 from starmart.session import small_frame
-from starmart.sources.base import ARRIVAL, CUSTOMERS, LINES, ORDERS, PRODUCTS, Entity
-from starmart.sources.landed import (
-    LandedDatabaseSource,
-    LandedRestSource,
-    landed_orders_and_lines,
-    landed_sources,
-)
+from starmart.sources.base import CUSTOMERS, LINES, ORDERS, PRODUCTS, Entity
+from starmart.sources.landed import LandedDatabaseSource, landed_orders_and_lines, landed_sources
 from starmart.storage.folder import read_table, sandbox
 from starmart.storage.warehouse import Warehouse
 from starmart.tables import (
@@ -116,16 +110,6 @@ def clear_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_frame(spark, rows, "tabla string, filas_eliminadas bigint, n_rows bigint")
 
 
-def extract_rest_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every usable product object in the API's responses."""
-    return _api_records(spark, data_dir, PRODUCTS)
-
-
-def extract_rest_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every usable customer object in the API's responses."""
-    return _api_records(spark, data_dir, CUSTOMERS)
-
-
 def extraction_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit of one extraction: records taken, rejected and staged per source and entity."""
     warehouse = sandbox(spark, data_dir)
@@ -222,8 +206,3 @@ def load_opinion_feed(warehouse: Warehouse, data_dir: str) -> None:
 def _staged(warehouse: Warehouse, data_dir: str, entity: Entity) -> Warehouse:
     stage_sources(warehouse, landed_sources(data_dir), TRIAL, [entity])
     return warehouse
-
-
-def _api_records(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
-    delivery = extract(sandbox(spark, data_dir), LandedRestSource(data_dir), TRIAL, [entity])
-    return delivery.records[entity].selectExpr(f"{ARRIVAL}.*", *entity.fields)

@@ -14,6 +14,7 @@ from starmart.operators.ordering import top_k
 from starmart.reports.opinions import flat_opinions, sentiment_summary
 from starmart.reports.sales import flat_sales, top_products
 from starmart.session import run_together
+from starmart.storage.scratch import materialize
 from starmart.storage.warehouse import Snapshot, Transaction, Warehouse
 from starmart.tables import (
     DIM_CHANNEL,
@@ -36,14 +37,22 @@ def preview(table: Table, n_rows: int, columns: str) -> Report:
     return lambda star: top_k(star.read(table).selectExpr(*columns.split()), ["id"], n_rows)
 
 
-def _first_flat_sales(star: Snapshot) -> DataFrame:
-    flat = flat_sales(*map(star.read, (SALES_FACT, DIM_PRODUCT, DIM_CUSTOMER)))
-    return top_k(flat, ["id"], 12).drop("id")
+def joined_preview(flatten: Callable[..., DataFrame], n_rows: int, *tables: Table) -> Report:
+    """A report of the lowest ids that `flatten` keeps when it joins a fact to its dimensions.
 
+    Nearly all fact rows find their dimensions, so the lowest ids are tried first. Only if too few
+    of those survive is the whole fact joined.
+    """
+
+    def report(star: Snapshot) -> DataFrame:
+        fact, *dimensions = map(star.read, tables)
+        lowest = fact.orderBy("id").limit(100 * n_rows)
+        joined = materialize(flatten(lowest, *dimensions), "preview")
+        if joined.count() < n_rows:
+            joined = flatten(fact, *dimensions)
+        return top_k(joined, ["id"], n_rows).drop("id")
 
-def _first_flat_opinions(star: Snapshot) -> DataFrame:
-    flat = flat_opinions(*map(star.read, (OPINION_FACT, DIM_PRODUCT, DIM_CHANNEL)))
-    return top_k(flat, ["id"], 12).drop("id")
+    return report
 
 
 def _best_products(star: Snapshot) -> DataFrame:
@@ -62,13 +71,15 @@ DIMENSION_REPORTS: Mapping[str, Report] = {
 
 FACT_REPORTS: Mapping[str, Report] = {
     "hechos_ventas": preview(SALES_FACT, 14, _SALES_COLUMNS),
-    "hechos_ventas_join": _first_flat_sales,
+    "hechos_ventas_join": joined_preview(flat_sales, 12, SALES_FACT, DIM_PRODUCT, DIM_CUSTOMER),
     "hechos_opiniones": preview(
         OPINION_FACT,
         14,
         "id producto_id cliente_id fecha_id fuente_id calificacion sentimiento id_externo",
     ),
-    "hechos_opiniones_join": _first_flat_opinions,
+    "hechos_opiniones_join": joined_preview(
+        flat_opinions, 12, OPINION_FACT, DIM_PRODUCT, DIM_CHANNEL
+    ),
     "dim_fuente": preview(DIM_CHANNEL, 14, "id nombre descripcion"),
     "resumen_sentimientos": lambda star: sentiment_summary(star.read(OPINION_FACT)),
     "resumen_ventas_producto": _best_products,

@@ -48,31 +48,32 @@ def calendar_rollup(sales: DataFrame, years: Years = CALENDAR_YEARS) -> DataFram
 
 
 def geography_rollup(sales: DataFrame, customers: DataFrame) -> DataFrame:
-    """Sales per city and country and in total, each with its share of the level above."""
-    visits = look_up(
-        totals_by(sales, "id_pedido", "cliente_id"), "cliente_id", customers, "pais", "ciudad"
-    )
-    buyers = customers.join(sales.selectExpr("cliente_id AS id").distinct(), "id", "left_semi")
-    level = F.expr("bit_count(grouping_id()) AS level")
-    # A customer lives in one city, so buyers add up. Orders need a distinct count.
-    measures = union_all(
-        [
-            buyers.rollup("pais", "ciudad").agg(level, F.expr("count(*) AS n_customers")),
-            visits.rollup("pais", "ciudad").agg(
-                level,
-                F.expr("count(DISTINCT id_pedido) AS n_orders"),
-                F.expr("sum(units) AS units"),
-                F.expr("sum(revenue) AS revenue"),
-            ),
-        ]
+    """Sales per city and country and in total, each with its share of the level above.
+
+    A customer lives in one city, so totals per customer add up, and so do the orders that are
+    theirs alone. Only the rare order with lines of several customers needs a distinct count.
+    """
+    orders = sales.groupBy("id_pedido").agg(
+        F.expr("min(cliente_id) AS cliente_id"), F.expr("max(cliente_id) AS last_customer")
     )
+    own_orders = orders.where("cliente_id = last_customer").groupBy("cliente_id").count()
+    buyers = totals_by(sales, "cliente_id").join(own_orders, "cliente_id", "left")
+    shared = materialize(orders.where("cliente_id != last_customer"), "orders")
+    sharers = sales.select("id_pedido", "cliente_id").join(shared, "id_pedido", "left_semi")
+
+    def by_place(rows: DataFrame, *totals: str) -> DataFrame:
+        located = look_up(rows, "cliente_id", customers, "pais", "ciudad")
+        level = "bit_count(grouping_id()) AS level"
+        return located.rollup("pais", "ciudad").agg(*map(F.expr, (level, *totals)))
+
     figures = ["n_customers", "n_orders", "units", "revenue"]
-    places = materialize(
-        measures.groupBy("level", "pais", "ciudad").agg(
-            *(F.expr(f"max({name}) AS {name}") for name in figures)
-        ),
-        "places",
-    )
+    sums = [f"sum({name}) AS {name}" for name in figures]
+    parts = [
+        by_place(buyers.selectExpr("*", "1L AS n_customers", "count AS n_orders"), *sums),
+        by_place(sharers, "count(DISTINCT id_pedido) AS n_orders"),
+    ]
+    places = union_all(parts).groupBy("level", "pais", "ciudad").agg(*map(F.expr, sums))
+    places = materialize(places, "places")
     parents = places.where("level > 0").selectExpr(
         "struct(level, pais) AS parent", "revenue AS parent_revenue"
     )

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.storage.files import FileSystem
+from starmart.storage.manifest import Manifest, Stored
 from starmart.storage.scratch import scratch_path
-from starmart.storage.warehouse import Manifest, Snapshot, Stored, Warehouse
+from starmart.storage.warehouse import Snapshot, Warehouse
 from starmart.tables import Table
 
 

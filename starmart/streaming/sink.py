@@ -47,7 +47,6 @@ def write_to_warehouse(
 
     The batch's number is published with its changes, and Spark's checkpoint lies in the same
     warehouse. A batch that is replayed after a stop is therefore recognised and not applied again.
-    Tables that a batch adds to have their small parts folded together as the stream goes.
     """
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
@@ -57,8 +56,6 @@ def write_to_warehouse(
                 batch.write.format("noop").mode("append").save()
                 return
             apply_batch(transaction, batch)
-            for table in transaction.changed_tables():
-                transaction.compact(table)
             transaction.record_batch(target.name, batch_id)
 
     writer = (

@@ -10,6 +10,7 @@ from starmart.quality import queries as quality
 from starmart.quality import sql as quality_sql
 from starmart.reports import queries as reports
 from starmart.reports import sql as report_sql
+from starmart.sources import queries as sources
 from starmart.sources import sql as source_sql
 from tests.support import assert_matches_sql
 
@@ -20,8 +21,8 @@ EXACT_QUERIES = [
     (loads.reload_facts, load_sql.TABLES_AFTER_RELOAD),
     (loads.clear_facts, load_sql.TABLES_AFTER_CLEARING),
     (loads.quarantine_summary, load_sql.QUARANTINE_BY_REASON),
-    (loads.extract_rest_products, source_sql.API_PRODUCT_RECORDS),
-    (loads.extract_rest_customers, source_sql.API_CUSTOMER_RECORDS),
+    (sources.extract_rest_products, source_sql.API_PRODUCT_RECORDS),
+    (sources.extract_rest_customers, source_sql.API_CUSTOMER_RECORDS),
     (loads.extraction_counts, load_sql.RECORDS_PER_SOURCE),
     (loads.stage_products, load_sql.STAGED_PRODUCTS),
     (loads.stage_customers, load_sql.STAGED_CUSTOMERS),

@@ -98,6 +98,14 @@ def test_deleting_rewrites_only_the_files_with_matches(spark, warehouse):
     assert untouched < set(warehouse.read(PRICES).inputFiles())
 
 
+def test_the_highest_id_need_not_be_in_the_newest_part(spark, warehouse):
+    with warehouse.transaction() as transaction:
+        assert transaction.highest_id(PRICES) == 0
+        for key, highest in [(-4, -4), (9, 9), (3, 9)]:
+            transaction.append(PRICES, frame(spark, PRICES, [(key, 0)]))
+            assert transaction.highest_id(PRICES) == highest
+
+
 def test_attached_data_is_never_changed(spark, warehouse, tmp_path):
     outside = str(tmp_path / "outside")
     frame(spark, PRICES, [(1, 10), (2, 20)]).write.parquet(outside)
