@@ -18,8 +18,10 @@ Trigger = Mapping[str, Any]
 # Work through what has arrived, then stop. Pass {"processingTime": "1 minute"} to keep running.
 UNTIL_CAUGHT_UP: Trigger = MappingProxyType({"availableNow": True})
 
-# State is never dropped, so it belongs on the executors' disks rather than on their heaps.
-_STATE_SETTINGS = {
+_STREAM_SETTINGS = {
+    # A small cached batch would otherwise be written as one file per shuffle partition.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # State is never dropped, so it belongs on the executors' disks rather than on their heaps.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -64,7 +66,7 @@ def write_to_warehouse(
         .option("checkpointLocation", f"{warehouse.location}/checkpoints/{target.name}")
         .trigger(**trigger)
     )
-    with _defaults(stream.sparkSession, _STATE_SETTINGS):
+    with _defaults(stream.sparkSession, _STREAM_SETTINGS):
         return writer.start()
 
 
