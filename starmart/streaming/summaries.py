@@ -47,6 +47,7 @@ def track_daily_kpis(
     block, sums = ["fecha_id", "block"], ("n_lines", "n_orders", "units", "revenue")
 
     def apply_batch(transaction: Transaction, batch: DataFrame) -> None:
+        # The calendar bounds this list.
         days = [row.fecha_id for row in batch.select("fecha_id").distinct().collect()]
         counted = (
             transaction.read(COUNTED_ORDERS)

@@ -65,9 +65,9 @@ def assert_matches_sql(result, sql, data_dir):
         return sorted(map(tuple, table), key=lambda row: _nulls_first(row[n] for n in exact))
 
     actual = in_order(result.collect())
-    assert len(actual) == len(expected)
+    assert len(actual) == len(expected), data_dir
     for ours, theirs in zip(actual, in_order(expected)):
-        assert all(map(_same, ours, theirs)), f"{ours} differs from {theirs}"
+        assert all(map(_same, ours, theirs)), f"{data_dir}: {ours} differs from {theirs}"
 
 
 def final_plan(result):

@@ -1,5 +1,7 @@
 """Every exact query against the DuckDB SQL that states its result."""
 
+from functools import partial
+
 import pytest
 
 from starmart.analytics import queries as analytics
@@ -10,6 +12,7 @@ from starmart.quality import queries as quality
 from starmart.quality import sql as quality_sql
 from starmart.reports import queries as reports
 from starmart.reports import sql as report_sql
+from starmart.session import run_together
 from starmart.sources import queries as sources
 from starmart.sources import sql as source_sql
 from tests.support import assert_matches_sql
@@ -79,8 +82,9 @@ EXACT_QUERIES = [
 ]
 
 
-@pytest.mark.parametrize("shop", ["sample_shop", "awkward_shop"])
 @pytest.mark.parametrize("query, sql", EXACT_QUERIES, ids=[q.__name__ for q, _ in EXACT_QUERIES])
-def test_query_matches_its_sql(spark, request, query, sql, shop):
-    data_dir = request.getfixturevalue(shop)
-    assert_matches_sql(query(spark, data_dir), sql, data_dir)
+def test_query_matches_its_sql(spark, sample_shop, awkward_shop, query, sql):
+    def check(data_dir):
+        assert_matches_sql(query(spark, data_dir), sql, data_dir)
+
+    run_together(spark, [partial(check, sample_shop), partial(check, awkward_shop)])
