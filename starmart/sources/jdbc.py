@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.sources.base import EXTERNAL_NAMES
+from starmart.sources.key_ranges import even_ranges
 from starmart.tables import Table
 
 _TEXT = "VARCHAR(4000)"
@@ -31,22 +33,15 @@ class JdbcDatabase:
     connections: int = 16
 
     def read(self, spark: SparkSession, table: Table) -> DataFrame | None:
-        """Read in ranges of the first key column. The outer ranges are open, so no row is lost."""
+        """Read in evenly filled ranges of the first key column."""
         with self._connect(spark) as connection:
             names = _column_names(connection, table)
             if names is None or None in names.values():
                 return None
-            split_column = names[table.key[0]]
-            quoted = _quoted(connection, split_column)
-            bounds = connection.createStatement().executeQuery(
-                f"SELECT MIN({quoted}), MAX({quoted}) FROM {table.name}"
-            )
-            bounds.next()
-            low, high = bounds.getLong(1), bounds.getLong(2)
+            key, first_row = _quoted(connection, names[table.key[0]]), partial(_numbers, connection)
+            ranges = even_ranges(first_row, table.name, key, self.connections // 2)
         properties = {"fetchsize": "10000", **self.properties}
-        rows = spark.read.jdbc(
-            self.url, table.name, split_column, low, high, self.connections, properties=properties
-        )
+        rows = spark.read.jdbc(self.url, table.name, predicates=ranges, properties=properties)
         return rows.selectExpr(
             *(f"try_cast(`{names[c]}` AS {kind}) AS {c}" for c, kind in table.types.items())
         )
@@ -78,11 +73,8 @@ class JdbcDatabase:
         properties = java.util.Properties()
         for name, value in self.properties.items():
             properties.setProperty(name, value)
-        connection = java.sql.DriverManager.getConnection(self.url, properties)
-        try:
+        with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
             yield connection
-        finally:
-            connection.close()
 
 
 @contextmanager
@@ -102,6 +94,13 @@ def _execute(connection: Any, statement: str) -> None:
     connection.createStatement().executeUpdate(statement)
 
 
+def _numbers(connection: Any, query: str) -> list[int]:
+    """The whole numbers in a query's first row."""
+    with closing(connection.createStatement().executeQuery(query)) as result:
+        result.next()
+        return [result.getLong(n + 1) for n in range(result.getMetaData().getColumnCount())]
+
+
 def _quoted(connection: Any, name: str) -> str:
     quote = connection.getMetaData().getIdentifierQuoteString().strip()
     return f"{quote}{name}{quote}"
@@ -111,10 +110,8 @@ def _exists(connection: Any, name: str) -> bool:
     metadata = connection.getMetaData()
     stored_as = name.upper() if metadata.storesUpperCaseIdentifiers() else name
     found = metadata.getTables(connection.getCatalog(), connection.getSchema(), stored_as, None)
-    try:
+    with closing(found):
         return found.next()
-    finally:
-        found.close()
 
 
 def _column_names(connection: Any, table: Table) -> dict[str, str | None] | None:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators.merge import union_all
 from starmart.sources.base import EXTERNAL_NAMES
+from starmart.sources.key_ranges import even_ranges
 from starmart.tables import Table
 
 _FILE_SUFFIXES = (".db", ".sqlite", ".sqlite3")
@@ -49,25 +50,21 @@ class SqliteDatabase:
         files = self._files()
         if not files or not _has_columns(files[0], table):
             return None
-        slices = []
-        for file in files:
-            n_slices = file.stat().st_size // self.bytes_per_task + 1
-            slices += [(_read_only(file), number, n_slices) for number in range(n_slices)]
         # Any SQLite column can hold any type, so values travel as text and Spark types them.
         names = table.columns
         texts = ", ".join(f"CAST({EXTERNAL_NAMES[name]} AS TEXT)" for name in names)
-        query = f"SELECT {texts} FROM {table.name} WHERE rowid BETWEEN ? AND ?"
-        bounds = [f"SELECT coalesce({end}(rowid), 0) FROM {table.name}" for end in ("min", "max")]
+        slices = [
+            (_read_only(file), f"SELECT {texts} FROM {table.name} WHERE {condition}")
+            for file in files
+            for condition in self._row_ranges(file, table)
+        ]
 
-        def read_slice(uri: str, number: int, n_slices: int) -> Iterator[pa.RecordBatch]:
+        def read_slice(uri: str, query: str) -> Iterator[pa.RecordBatch]:
             with closing(sqlite3.connect(uri, uri=True)) as connection:
-                low, high = (connection.execute(bound).fetchone()[0] for bound in bounds)
-                start, end = (low + (high - low + 1) * n // n_slices for n in (number, number + 1))
-                if start < end:
-                    cursor = connection.execute(query, (start, end - 1))
-                    while rows := cursor.fetchmany(_ROWS_PER_BATCH):
-                        columns = [pa.array(values, pa.string()) for values in zip(*rows)]
-                        yield pa.record_batch(columns, names=names)
+                cursor = connection.execute(query)
+                while rows := cursor.fetchmany(_ROWS_PER_BATCH):
+                    columns = [pa.array(values, pa.string()) for values in zip(*rows)]
+                    yield pa.record_batch(columns, names=names)
 
         def read_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -126,6 +123,14 @@ class SqliteDatabase:
             return [self._path] if self._path.exists() else []
         return sorted(file for file in self._path.glob("*") if _SHARD_NAME.fullmatch(file.name))
 
+    def _row_ranges(self, file: Path, table: Table) -> list[str]:
+        def first_row(query: str) -> tuple[int, ...]:
+            with closing(sqlite3.connect(_read_only(file), uri=True)) as connection:
+                return connection.execute(query).fetchone()
+
+        n_tasks = file.stat().st_size // self.bytes_per_task + 1
+        return even_ranges(first_row, table.name, "rowid", n_tasks)
+
     def _targets(self, spark: SparkSession) -> list[Path]:
         """The files to write. A folder keeps its number of shards, or keys would move."""
         if self._is_single_file:

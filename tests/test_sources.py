@@ -7,6 +7,7 @@ from contextlib import closing
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from starmart.operators.constraints import accepted, rejected
 from starmart.plans.export import export_orders
@@ -141,7 +142,7 @@ def test_a_sqlite_file_is_read_in_slices_however_its_ids_are_spread(spark, tmp_p
         connection.execute("CREATE TABLE detalle_pedidos (OrderID, ProductID, Quantity)")
     database = DatabaseSource(SqliteDatabase(str(path), bytes_per_task=4096))
     orders = database.records(spark, ORDERS)
-    assert orders.rdd.getNumPartitions() > 2
+    assert max(column(orders.groupBy(F.spark_partition_id()).count(), "count")) < len(ids) / 3
     assert rows(accepted(orders), *ORDERS.fields) == [(key, 1, "", None) for key in ids]
     assert rows(rejected(orders), "id_pedido", "reason") == [(777, "id_cliente: unreadable")]
     assert database.read(spark, LINES) is None and database.read(spark, PRODUCTS) is None
