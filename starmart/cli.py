@@ -9,8 +9,9 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.catalog import STREAMS, folder_queries
-from starmart.functions.dates import CALENDAR_YEARS, Years
+from starmart.functions.dates import CALENDAR_YEARS, Years, utc_now
 from starmart.plans import etl
+from starmart.plans.dimensions import seed_channels
 from starmart.plans.export import export_orders
 from starmart.plans.extraction import profile_source
 from starmart.plans.opinion_fact import append_opinions
@@ -32,7 +33,7 @@ from starmart.storage.folder import has_table, table_path
 from starmart.storage.scratch import clear_scratch
 from starmart.storage.warehouse import Warehouse
 from starmart.streaming.sink import UNTIL_CAUGHT_UP, arriving_files
-from starmart.tables import OPINION_FEED, OPINION_STAR, SALES_FACT, SALES_STAR
+from starmart.tables import DIM_CHANNEL, OPINION_FEED, OPINION_STAR, SALES_FACT, SALES_STAR
 
 log = logging.getLogger(__name__)
 
@@ -89,6 +90,7 @@ def build_parser() -> ArgumentParser:
     add(_load_direct, _warehouse_option, _csv_options, _load_options)
     add(_reload_facts, *loading, _restart_option, _sample_options)
     add(_merge_orders, *loading)
+    add(_seed_channels, _warehouse_option)
     opinions = add(_append_opinions, _warehouse_option, _load_options)
     opinions.add_argument("feed", help="Parquet file or folder of received opinions")
     add(_clear_facts, _warehouse_option)
@@ -146,6 +148,14 @@ def _merge_orders(spark: SparkSession, args: Namespace) -> None:
     _print_counts(warehouse.snapshot().row_counts(SALES_FACT))
 
 
+def _seed_channels(spark: SparkSession, args: Namespace) -> None:
+    """Add the standard opinion channels that the warehouse lacks."""
+    warehouse = Warehouse(spark, args.warehouse)
+    with warehouse.transaction() as transaction:
+        seed_channels(transaction, utc_now())
+    _show(warehouse.read(DIM_CHANNEL).orderBy("id"))
+
+
 def _append_opinions(spark: SparkSession, args: Namespace) -> None:
     """Validate received opinions and append them to the opinion fact."""
     feed = spark.read.schema(OPINION_FEED.ddl).parquet(args.feed)
@@ -305,6 +315,8 @@ def _sources(args: Namespace) -> list[Source]:
         for entity, path in args.api_path:
             paths.setdefault(entity, []).append(path)
         sources["api"] = RestSource(args.api, paths, args.api_timeout)
+    if not sources and not getattr(args, "skip_extract", False):
+        raise SystemExit("Name a source with --csv, --database, --api or --landed")
     return [sources[tag] for tag in ("csv", "db", "api") if tag in sources]
 
 

@@ -52,6 +52,8 @@ def test_an_aborted_load_exits_with_one_and_can_be_restarted(starmart, exports,
     code, shown = starmart("etl", *target, exports, "--years", 2020, 2023)
     assert code == 1 and "aborted" in shown
     assert warehouse.read(DIM_PRODUCT).isEmpty()
+    with pytest.raises(SystemExit, match="Name a source"):
+        starmart("etl", *target)
     assert starmart("etl", *target, "--skip-extract")[0] == 0
     assert column(warehouse.read(SALES_FACT), "cantidad") == [5]
 
@@ -65,6 +67,7 @@ def test_a_merge_collapses_the_lines_that_a_direct_load_kept(starmart, exports,
 def test_opinions_are_appended_to_an_adopted_star(starmart, warehouse, awkward_shop):
     target = ("--warehouse", warehouse.location)
     assert "hechos_ventas: 400" in starmart("adopt", *target, awkward_shop)[1]
+    assert "Redes Sociales" in starmart("seed-channels", *target)[1]
     append = ("append-opinions", *target, f"{awkward_shop}/opiniones.parquet")
     assert starmart(*append)[0] == 1
     code, shown = starmart(*append, "--quarantine")
