@@ -63,5 +63,8 @@ class OwnFolder:
         """An unused path inside the folder."""
         return f"{self.path}/{label}-{uuid.uuid4().hex[:12]}"
 
+    def subfolder(self, label: str) -> OwnFolder:
+        return OwnFolder(self._files, self.path, label)
+
     def remove(self) -> None:
         self._files._fs.delete(self._files._path(self.path), True)

@@ -6,22 +6,28 @@ import atexit
 import shutil
 import tempfile
 import threading
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from starmart.storage.files import FileSystem, OwnFolder
 
 _folders: dict[str, OwnFolder] = {}
+_copies: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
 _lock = threading.Lock()
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path in this run's own folder under `spark.checkpoint.dir`."""
+    return _run_folder(spark).child(label)
+
+
+def _run_folder(spark: SparkSession) -> OwnFolder:
     with _lock:
         shared = shared_folder(spark)
         if shared not in _folders:
             _folders[shared] = FileSystem(spark, shared).new_folder(shared, "starmart")
-        return _folders[shared].child(label)
+        return _folders[shared]
 
 
 def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
@@ -31,9 +37,20 @@ def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
     Leaving out dictionaries keeps that measure close to their size in memory.
     """
     spark = rows.sparkSession
-    path = scratch_path(spark, label)
-    folder_writer(rows).option("parquet.enable.dictionary", "false").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = _run_folder(spark).subfolder(label)
+    folder_writer(rows).option("parquet.enable.dictionary", "false").parquet(folder.path)
+    copy = spark.read.schema(rows.schema).parquet(folder.path)
+    with _lock:
+        _copies[copy] = folder
+    return copy
+
+
+def release(*copies: DataFrame) -> None:
+    """Remove copies that `materialize` returned, once nothing will read them again."""
+    for copy in copies:
+        with _lock:
+            folder = _copies.pop(copy)
+        folder.remove()
 
 
 def folder_writer(rows: DataFrame) -> DataFrameWriter:
