@@ -1,0 +1,12 @@
+"""The corpus tables of a data folder."""
+
+from starmart.tables import Table
+
+DOCUMENTS = Table(
+    "documents", "doc_id bigint, text string, lang string, source string, n_chars bigint"
+)
+LABELS = Table("labels", "doc_id bigint, quality int, toxic int")
+BENCHMARK = Table("benchmark", "item_id bigint, text string")
+EMBEDDINGS = Table("embeddings", "vec_id bigint, embedding array<float>, label int")
+PAGES = Table("pages", "page_id bigint, url string, html string")
+CONVERSATIONS = Table("conversations", "conv_id bigint, turn bigint, role string, text string")
