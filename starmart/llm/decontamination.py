@@ -1,9 +1,9 @@
 """Finding benchmark items inside documents, with built-in Spark functions only.
 
-Every item gets a window shape from its length: a little shorter than the item, 64 words at most.
-Documents are fingerprinted by SimHash in each shape in use, at a stride so short that one window
-falls inside any quotation, and items at every offset. A verbatim quotation thus always yields an
-equal fingerprint, and a lightly edited one usually a near one.
+Every item gets a window size a little below its length; from 42 words on, any of its 31-word windows
+finds it. Documents are fingerprinted by SimHash in each size in use, at a stride so short that one
+window falls inside any quotation, and items at every offset. A verbatim quotation thus always yields
+an equal fingerprint, and a lightly edited one usually a near one.
 
 Fingerprints within a Hamming radius r differ by at most r // 4 bits in one of their four blocks
 (Norouzi et al., "Fast Search in Hamming Space with Multi-Index Hashing", CVPR 2012). The index lists
@@ -22,7 +22,7 @@ every function here:
 from __future__ import annotations
 
 from dataclasses import dataclass
-from itertools import combinations
+from itertools import chain, combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,12 +32,11 @@ from starmart.operators.joins import splittable_join
 from starmart.session import empty_frame
 from starmart.storage.scratch import materialize, release
 
-_WORD = r"[\p{L}\p{M}\p{N}&&[^぀-鿿]]+|[぀-鿿&&\p{L}]"
+_WORD = r"[\p{L}\p{M}\p{N}&&[^\x{3040}-\x{9FFF}]]+|[\x{3040}-\x{9FFF}&&\p{L}]"
 _N_BLOCKS, _BLOCK_BITS = 4, 16
-_LONGEST_STRIDE, _MOST_STRIDES = 16, 4
-# The 64 bit counters of a SimHash are the bytes of eight numbers, the *lanes*.
-_LANES = range(8)
-_EACH_BYTE = f"{0x0101010101010101}L"
+# The stride for each window size. Sizes are odd, so that no bit of a SimHash is ever tied. The
+# code for longer windows would be too large for the JVM to compile.
+_STRIDES = {1: 1, 3: 1, 5: 2, 9: 4, 15: 6, 21: 8, 31: 10}
 _VERDICT = "text_key binary, matches array<struct<similarity:double,item_id:bigint,first_word:int>>"
 
 
@@ -79,7 +78,7 @@ def drop_contaminated(
 
 
 def hamming_join(windows: DataFrame, indexed: DataFrame, radius: int) -> DataFrame:
-    """Pair rows of equal `shape` whose `fingerprint`s differ in at most `radius` bits.
+    """Pair rows of equal `window_size` whose `fingerprint`s differ in at most `radius` bits.
 
     A pair comes once for each block that finds it. `indexed` is read twice, so it should be stored.
     """
@@ -93,7 +92,7 @@ def hamming_join(windows: DataFrame, indexed: DataFrame, radius: int) -> DataFra
         .withColumn("flip", F.explode(F.lit(flips)))
         .withColumn("block_key", F.expr("block_key ^ flip"))
         .withColumnRenamed("fingerprint", "indexed_fingerprint")
-        .drop("shape", "flip")
+        .drop("window_size", "flip")
     )
     return (
         _with_block_keys(windows)
@@ -105,7 +104,7 @@ def hamming_join(windows: DataFrame, indexed: DataFrame, radius: int) -> DataFra
 
 def _with_block_keys(windows: DataFrame) -> DataFrame:
     keys = ", ".join(
-        f"shiftleft(bigint(shape * {_N_BLOCKS} + {block}), {_BLOCK_BITS})"
+        f"shiftleft(shiftleft(window_size, 2) | {block}L, {_BLOCK_BITS})"
         f" | (shiftright(fingerprint, {block * _BLOCK_BITS}) & {(1 << _BLOCK_BITS) - 1})"
         for block in range(_N_BLOCKS)
     )
@@ -115,11 +114,15 @@ def _with_block_keys(windows: DataFrame) -> DataFrame:
 def _verdicts(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
     """The verified matches of each contaminated text, stored and ready to be joined."""
     items = materialize(_items(benchmark, matching.shingle_words), "items")
-    shapes = sorted(map(tuple, items.select("stride", "n_strides").distinct().collect()))
-    if not shapes:
+    sizes = sorted(size for (size,) in items.select("window_size").distinct().collect())
+    if not sizes:
         return empty_frame(docs.sparkSession, _VERDICT)
-    item_windows = materialize(_item_windows(items, shapes), "item-windows")
-    windows = _fingerprints(docs.select(text_key(), _words("text")), shapes)
+    every_offset = items.selectExpr("item", "n_words", "words", "window_size", "1 AS stride")
+    item_windows = _fingerprints(_hashed(every_offset), sizes[-1])
+    item_windows = materialize(item_windows.withColumnRenamed("position", "offset"), "item-windows")
+    shapes = ", ".join(f"struct({n} AS window_size, {_STRIDES[n]} AS stride)" for n in sizes)
+    hashed = _hashed(docs.select(text_key(), _words("text")))
+    windows = _fingerprints(hashed.selectExpr("*", f"inline(array({shapes}))"), sizes[-1])
     candidate = F.expr("struct(item, n_words, position - offset AS first_word)")
     candidates = (
         hamming_join(windows, item_windows, matching.radius)
@@ -142,13 +145,14 @@ def _shingles(words: str, width: str) -> str:
 
 
 def _items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
-    """The distinct items with their words, weighted shingles and window shapes."""
+    """The distinct items with their words, weighted shingles and window sizes."""
     items = (
         benchmark.select(F.col("item_id").cast("bigint"), _words("text"))
         .where("size(words) > 0")
         .distinct()
         .withColumn("item", F.xxhash64("item_id", "words"))
-        .withColumn("width", F.least(F.size("words"), F.lit(shingle_words)))
+        .withColumn("n_words", F.size("words"))
+        .withColumn("width", F.least("n_words", F.lit(shingle_words)))
     )
     shingles = items.selectExpr("item", f"explode({_shingles('words', 'width')}) AS shingle")
     weights = shingles.groupBy("shingle").agg(F.expr("1 / sqrt(count(*)) AS weight"))
@@ -158,78 +162,48 @@ def _items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
         .agg(F.expr("sort_array(collect_list(struct(shingle, weight))) AS shingles"))
     )
     # A quotation's outer words may be glued to their neighbours, so a window must fit between them.
-    room = "greatest(size(words) - 2, least(size(words), 4))"
-    stride = f"least(shiftleft(1, int(log2(greatest(({room} + 1) div 3, 1)))), {_LONGEST_STRIDE})"
-    n_strides = f"least(int(({room} + 1) div stride - 1), {_MOST_STRIDES})"
-    return (
-        items.join(weighted, "item")
-        .withColumn("stride", F.expr(stride))
-        .withColumn("n_strides", F.expr(n_strides))
-    )
-
+    room = "greatest(n_words - 2, least(n_words, 3))"
+    fitting = (f"if({room} >= {n + stride - 1}, {n}, NULL)" for n, stride in _STRIDES.items())
+    largest = F.expr(f"greatest({', '.join(fitting)})")
+    return items.join(weighted, "item").withColumn("window_size", largest)
 
-def _item_windows(items: DataFrame, shapes: list[tuple[int, int]]) -> DataFrame:
-    """Each item's fingerprints in its own shape, at every word offset."""
-    shifted = items.selectExpr(
-        "item",
-        "size(words) AS n_words",
-        f"stride * {_MOST_STRIDES} + n_strides AS own_shape",
-        "words",
-        "explode(sequence(0, stride - 1)) AS shift",
-    ).withColumn("words", F.expr("slice(words, shift + 1, size(words))"))
-    return (
-        _fingerprints(shifted, shapes)
-        .where("shape = own_shape")
-        .selectExpr("item", "n_words", "shape", "fingerprint", "shift + position AS offset")
-    )
 
+def _hashed(texts: DataFrame) -> DataFrame:
+    return texts.withColumn("hashes", F.expr("transform(words, w -> xxhash64(w))")).drop("words")
 
-def _fingerprints(texts: DataFrame, shapes: list[tuple[int, int]]) -> DataFrame:
-    """Replace `words` by one row per window: its `shape`, `position` and SimHash `fingerprint`.
 
-    A shape is (stride, strides per window). Bits are counted once per stride, a longer stride adds
-    up shorter ones, and a window adds up its strides.
-    """
-    carried = texts.drop("words").columns
-    counted = texts.selectExpr(*carried, "transform(words, word -> xxhash64(word)) AS hashes")
-    shorter = None
-    for stride in sorted({stride for stride, _ in shapes}):
-        lanes = [f"{_lane(lane, stride, shorter)} AS lane{lane}_{stride}" for lane in _LANES]
-        counted, shorter = counted.selectExpr("*", *lanes), stride
-
-    def shaped(stride: int, n_strides: int) -> str:
-        lanes = ", ".join(f"lane{lane}_{stride} AS lane{lane}" for lane in _LANES)
-        # With this head start, a counter reaches 64 exactly when most words have its bit.
-        head_start = f"{63 - stride * n_strides // 2} * {_EACH_BYTE} AS head_start"
-        return f"struct({stride} AS stride, {n_strides} AS n_strides, {head_start}, {lanes})"
-
-    def majorities(lane: int) -> str:
-        counters = f"head_start + get(lane{lane}, i)"
-        for later in range(1, _MOST_STRIDES):
-            counters += f" + if(n_strides > {later}, get(lane{lane}, i + {later}), 0L)"
-        return f"shiftleft(shiftright({counters}, 6) & {_EACH_BYTE}, {lane})"
-
-    starts = "if(size(lane0) >= n_strides, sequence(0, size(lane0) - n_strides), NULL)"
-    return (
-        counted.selectExpr(*carried, f"inline(array({', '.join(shaped(*s) for s in shapes)}))")
-        .selectExpr("*", f"explode({starts}) AS i")
-        .selectExpr(
-            *carried,
-            f"stride * {_MOST_STRIDES} + n_strides AS shape",
-            "i * stride AS position",
-            f"{' | '.join(map(majorities, _LANES))} AS fingerprint",
-        )
+def _fingerprints(texts: DataFrame, longest: int) -> DataFrame:
+    """Cut `hashes` into windows, each with its `position` and its SimHash `fingerprint`."""
+    starts = "if(size(hashes) >= window_size, sequence(0, size(hashes) - window_size, stride), NULL)"
+    windows = (
+        texts.selectExpr("*", f"explode({starts}) AS position")
+        .withColumn("hashes", F.expr("slice(hashes, position + 1, window_size)"))
+        .drop("stride")
     )
+    return simhash(windows, longest)
 
 
-def _lane(lane: int, stride: int, shorter: int | None) -> str:
-    """SQL for one lane's counters in every whole stride, from the words or a shorter stride."""
-    source, step = (f"lane{lane}_{shorter}", stride // shorter) if shorter else ("hashes", stride)
-    terms = [f"get({source}, i | {n})" if n else f"get({source}, i)" for n in range(step)]
-    if not shorter:
-        terms = [f"(shiftright({term}, {lane}) & {_EACH_BYTE})" for term in terms]
-    starts = f"if(size({source}) >= {step}, sequence(0, size({source}) - {step}, {step}), NULL)"
-    return f"transform({starts}, i -> {' + '.join(terms)})"
+def simhash(windows: DataFrame, longest: int) -> DataFrame:
+    """Replace `hashes`, an odd number of at most `longest`, by their bitwise majority `fingerprint`.
+
+    A tree of full adders counts all 64 bit positions at once, in generated code. The inputs are
+    padded to one less than a power of two with pairs that cancel, so its last carry is the majority.
+    """
+    carried = windows.drop("hashes").columns
+    n_inputs = (1 << longest.bit_length()) - 1
+    # Entry k holds the numbers whose bits each count 2 ** k.
+    by_weight = [[f"coalesce(get(hashes, {n}), {-(n % 2)}L)" for n in range(n_inputs)]]
+    by_weight += [[] for _ in range(longest.bit_length() - 1)]
+    while not by_weight[-1]:
+        names = [[f"bits{k}_{n}" for n in range(len(terms))] for k, terms in enumerate(by_weight)]
+        named = map("{} AS {}".format, chain(*by_weight), chain(*names))
+        windows = windows.selectExpr(*carried, *named)
+        by_weight = [waiting[len(waiting) // 3 * 3 :] for waiting in names]
+        for k, waiting in enumerate(names):
+            for a, b, c in zip(waiting[::3], waiting[1::3], waiting[2::3]):
+                by_weight[k].append(f"{a} ^ {b} ^ {c}")
+                by_weight[k + 1].append(f"({a} & {b}) | ({c} & ({a} | {b}))")
+    return windows.selectExpr(*carried, f"{by_weight[-1][0]} AS fingerprint")
 
 
 def _verify(

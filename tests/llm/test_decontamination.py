@@ -4,7 +4,12 @@ import re
 import pytest
 
 from starmart.llm import queries
-from starmart.llm.decontamination import drop_contaminated, find_contamination, hamming_join
+from starmart.llm.decontamination import (
+    drop_contaminated,
+    find_contamination,
+    hamming_join,
+    simhash,
+)
 from starmart.session import small_frame
 from tests.llm.corpus import documents, prose, text
 from tests.support import column, duckdb_result, rows
@@ -12,6 +17,16 @@ from tests.support import column, duckdb_result, rows
 ITEMS = "item_id bigint, text string"
 
 
+@pytest.mark.parametrize("longest", [1, 9, 63])
+def test_fingerprint_is_the_majority_of_each_bit(spark, longest):
+    chance = random.Random(0)
+    given = [[chance.getrandbits(64) - 2**63 for _ in range(n)] for n in range(1, longest + 1, 2)]
+    windows = small_frame(spark, list(enumerate(given)), "n int, hashes array<bigint>")
+    for hashes, (_, fingerprint) in zip(given, rows(simhash(windows, longest)), strict=True):
+        for bit in range(64):
+            assert fingerprint >> bit & 1 == (2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
+
+
 @pytest.mark.parametrize("radius", [3, 7, 9])
 def test_blocks_find_every_fingerprint_within_the_radius(spark, radius):
     chance = random.Random(radius)
@@ -35,7 +50,7 @@ def test_blocks_find_every_fingerprint_within_the_radius(spark, radius):
 
 
 def test_items_of_every_length_are_found_at_every_alignment(spark):
-    items = {n: prose(f"item{n}", n, "pqrstuvwxy") for n in (1, 3, 5, 7, 12, 13, 24, 25, 49, 90, 300)}
+    items = {n: prose(f"item{n}", n, "pqrstuvwxy") for n in (1, 2, 5, 8, 13, 14, 22, 30, 42, 60, 300)}
     given = [
         (1000 * n + shift, text(prose(shift, shift), item, prose(n, shift % 3)))
         for n, item in items.items()
