@@ -30,6 +30,12 @@ def draw(*columns: str | Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*columns), 11) / float(1 << 53)
 
 
+def bounded_sample(rows: DataFrame, max_rows: int, *key: str) -> DataFrame:
+    """At most `max_rows` rows, chosen and ordered by a hash of `key`."""
+    share = max_rows / max(rows.count(), 1)
+    return rows.where(draw(*key) < share).orderBy(draw(*key), *key).limit(max_rows)
+
+
 def broadcast_if_small(stored: DataFrame, variable_bytes: str = "0") -> DataFrame:
     """Measure a stored table, and mark it for broadcast only if it is within `BROADCAST_BYTES`.
 

@@ -32,7 +32,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm import batches
+from starmart.llm import batches, neighbourhoods
 from starmart.llm.count_tree import N_GROUPS, CountTree, count_vector, reaches
 from starmart.llm.frames import arrow_schema, attach, broadcast_if_small, map_groups, text_key
 from starmart.llm.tally import Marks, tally
@@ -71,7 +71,7 @@ def jaccard_components(
     )
     firsts = materialize(firsts, "distinct-texts")
     sets = materialize(_sets(texts, firsts, shingle_words), "sets")
-    links = materialize(_links(sets, exact, page_shingles), "links")
+    links = _links(sets, exact, page_shingles)
     copies = splittable_join(
         linkable.selectExpr("text_key", "doc_id AS node"),
         firsts.selectExpr("text_key", "doc_id AS other"),
@@ -173,80 +173,26 @@ def _sets(texts: DataFrame, firsts: DataFrame, shingle_words: int) -> DataFrame:
 
 
 def _links(sets: DataFrame, threshold: Fraction, page_shingles: int) -> DataFrame:
-    """Verified links (node, other) that connect everything that all links would connect."""
-    members = materialize(_neighbourhoods(sets), "neighbourhoods")
-    placed = _paginate(members, page_shingles)
+    """Stored, verified links (node, other) that connect everything that all links would."""
+    weight = f"n_shingles + {N_GROUPS} AS weight"
+    entries = sets.selectExpr("node", weight, "explode(prefix) AS key")
+    members = materialize(neighbourhoods.gather(entries), "neighbourhoods")
+    placed = materialize(neighbourhoods.paginate(members, page_shingles), "pages")
+    spent, found = [members, placed], []
     crowded = placed.where(F.col("n_pages") > _FEW_PAGES)
-    if crowded.isEmpty():
-        return _search(sets, _visits(placed), threshold)
-
-    # A crowd is mostly one group of near copies. Its sets first try their own page and one more.
-    # What that connects is *settled*: a neighbourhood whose members need not meet again.
-    first_visits = crowded.selectExpr(
-        "node", "hood", "page AS home", "explode(array_distinct(array(page, page div 2))) AS page"
-    ).selectExpr("node", "hood", "page", "page != home AS is_guest")
-    found = connected_components(_search(sets, first_visits, threshold))
-    labelled = splittable_join(members, found, ["node"], "left")
-    heavy = labelled.dropna(subset="component").groupBy("component").sum("weight")
-    heavy = heavy.where(F.col("sum(weight)") > page_shingles)
-    regrouped = splittable_join(
-        labelled, heavy.selectExpr("component", "component AS crowd"), ["component"], "left"
-    ).selectExpr(
-        "node",
-        "weight",
-        "prefix",
-        "struct(coalesce(crowd, hood.leader) AS leader, crowd IS NOT NULL AS settled) AS hood",
-    )
-    rest = _search(sets, _visits(_paginate(regrouped, page_shingles)), threshold)
-    return union_all([found.withColumnRenamed("component", "other"), rest])
-
-
-def _neighbourhoods(sets: DataFrame) -> DataFrame:
-    """Send each set to the lowest node with which it shares a prefix shingle, if there is any."""
-    entries = sets.selectExpr("node", "n_shingles", "explode(prefix) AS shingle")
-    leaders = (
-        entries.groupBy("shingle")
-        .agg(F.min("node").alias("leader"), F.max("node").alias("last"))
-        .where("leader < last")
-    )
-    return (
-        splittable_join(entries, leaders.drop("last"), ["shingle"])
-        .groupBy("node")
-        .agg(
-            F.expr(f"max(n_shingles) + {N_GROUPS} AS weight"),
-            F.collect_set("shingle").alias("prefix"),
-            F.expr("struct(min(leader) AS leader, false AS settled) AS hood"),
-        )
-    )
-
-
-def _paginate(members: DataFrame, page_shingles: int) -> DataFrame:
-    """Add the neighbourhood's `n_pages` and its `rank` by weight, and the member's own `page`."""
-    hoods = members.groupBy("hood").agg(F.sum("weight").alias("total"))
-    placed = (
-        splittable_join(members, hoods, ["hood"])
-        .withColumn("n_pages", F.ceil(F.col("total") / page_shingles))
-        .withColumn("page", F.pmod(F.xxhash64("node"), F.col("n_pages")))
-        .selectExpr("node", "prefix", "hood", "n_pages", "page", "struct(total, hood) AS rank")
-    )
-    return materialize(placed, "pages")
-
-
-def _visits(placed: DataFrame) -> DataFrame:
-    """The pages that each set goes to. Of two possible partners, one visits the other's page."""
-    at_home = placed.selectExpr(
-        "node", "hood", "page AS home", "explode(sequence(if(hood.settled, page, 0), page)) AS page"
-    ).selectExpr("node", "hood", "page", "page != home AS is_guest")
-    entries = placed.selectExpr("node", "rank", "n_pages", "explode(prefix) AS shingle")
-    hosts = entries.selectExpr("shingle", "rank AS host", "n_pages").distinct()
-    away = (
-        splittable_join(entries.drop("n_pages"), hosts, ["shingle"])
-        .where("rank < host")
-        .select("node", "host.hood", "n_pages")
-        .distinct()
-        .selectExpr("node", "hood", "explode(sequence(0, n_pages - 1)) AS page", "true AS is_guest")
-    )
-    return at_home.unionByName(away)
+    if not crowded.isEmpty():
+        # A crowd is mostly one group of near copies. Its sets first try their own page and one
+        # more, and those that this connects need not meet again.
+        nearby = neighbourhoods.home_visits(crowded, "array_distinct(array(page, page div 2))")
+        components = connected_components(_search(sets, nearby, threshold))
+        settled = neighbourhoods.settle(members, components, page_shingles)
+        placed = materialize(neighbourhoods.paginate(settled, page_shingles), "pages")
+        found.append(components.withColumnRenamed("component", "other"))
+        spent.append(placed)
+    found.append(_search(sets, neighbourhoods.visits(placed), threshold))
+    links = materialize(union_all(found), "links")
+    release(*spent)
+    return links
 
 
 def _search(sets: DataFrame, visits: DataFrame, threshold: Fraction) -> DataFrame:

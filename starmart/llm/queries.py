@@ -8,12 +8,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.decontamination import find_contamination
+from starmart.llm.embeddings import near_duplicate_vectors
 from starmart.llm.frames import text_key
+from starmart.llm.html_text import visible_text
 from starmart.llm.jaccard import jaccard_components
 from starmart.llm.language import train_language_model
+from starmart.llm.licenses import notice_examples, scan_licenses, train_license_model
 from starmart.llm.substrings import remove_repeats
-from starmart.llm.tables import BENCHMARK, DOCUMENTS
+from starmart.llm.tables import BENCHMARK, DOCUMENTS, EMBEDDINGS, LABELS, PAGES
 from starmart.llm.tokenization import PieceModel, decode, encode
+from starmart.llm.toxicity import train_toxicity_model
 from starmart.storage.folder import read_table, read_tables
 
 
@@ -42,6 +46,18 @@ def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's likeliest licence family, its evidence, and all the families it names."""
+    model = train_license_model(notice_examples(spark))
+    return scan_licenses(read_table(spark, data_dir, DOCUMENTS), model).selectExpr(
+        "doc_id",
+        "license",
+        "get(notices, 0).probability AS probability",
+        "get(notices, 0).template_match AS template_match",
+        "array_join(sort_array(array_distinct(notices.family)), ',') AS families",
+    )
+
+
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without the 50-word passages that an earlier one has."""
     rewritten = remove_repeats(read_table(spark, data_dir, DOCUMENTS), window=50)
@@ -51,6 +67,15 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return rewritten.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, from trees that never saw the labels of the held-out third."""
+    docs, labels = read_tables(spark, data_dir, DOCUMENTS, LABELS)
+    held_out = _in_fold(1, of=3)
+    model = train_toxicity_model(docs, labels.where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), model.score("text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
 def sentencepiece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's token ids, and whether decoding them gives back its exact text."""
     return tokenize(read_table(spark, data_dir, DOCUMENTS), default_piece_model())
@@ -66,6 +91,18 @@ def tokenize(docs: DataFrame, model: PieceModel) -> DataFrame:
     )
 
 
+def embedding_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's links and group, at a cosine of 0.98 within its label."""
+    return near_duplicate_vectors(read_table(spark, data_dir, EMBEDDINGS), threshold=0.98)
+
+
+def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's visible text."""
+    pages = read_table(spark, data_dir, PAGES)
+    rendered = pages.select("page_id", "url", visible_text("html").alias("text"))
+    return rendered.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
 def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of near duplicates, at 85% similarity of 4-word shingles."""
     docs = read_table(spark, data_dir, DOCUMENTS)
