@@ -25,11 +25,12 @@ class Words(NamedTuple):
     offsets: np.ndarray
 
 
-def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> list[slice]:
-    """Row ranges that each hold at most `max_bytes` of text and one more row."""
-    sizes = pc.binary_length(texts).fill_null(0).to_numpy()
-    cuts = np.flatnonzero(np.diff(offsets_of(sizes)[:-1] // max_bytes)) + 1
-    return [slice(start, stop) for start, stop in pairwise([0, *cuts.tolist(), len(texts)])]
+def slices(values: pa.Array, limit: int = SLICE_BYTES) -> list[slice]:
+    """Row ranges of at most `limit` bytes of texts, or elements of lists, and one more row."""
+    measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
+    sizes = measure(values).fill_null(0).to_numpy()
+    cuts = np.flatnonzero(np.diff(offsets_of(sizes)[:-1] // limit)) + 1
+    return [slice(start, stop) for start, stop in pairwise([0, *cuts.tolist(), len(values)])]
 
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:

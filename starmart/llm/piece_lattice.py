@@ -11,6 +11,7 @@ stretches between cuts are solved apart, and each distinct one only once.
 
 from __future__ import annotations
 
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from itertools import pairwise
@@ -23,7 +24,7 @@ from sentencepiece import sentencepiece_model_pb2
 
 from starmart.llm import batches
 
-_CACHE_ENTRIES = 500_000
+_CACHE_ENTRIES = 400_000
 _STATE_BASE = 1 << 10
 
 # The best score from a state at one boundary to a state at the next; a missing pair has no path.
@@ -61,7 +62,7 @@ class Lattice:
         for pair in {pair for piece in self._scores for pair in pairwise(piece.encode())}:
             self._joined[pair] = True
         self._solved: dict[str, bytes] = {}
-        self._stable: dict[tuple[str, str], bool] = {}
+        self._stable: dict[str, bool] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and the offsets of the texts."""
@@ -71,7 +72,8 @@ class Lattice:
         cuts = np.flatnonzero(is_cut)
         buffers = pa.py_buffer(cuts), pa.py_buffer(data)
         stretches = pa.LargeStringArray.from_buffers(len(cuts) - 1, *buffers).dictionary_encode()
-        solved = [self._solved.get(s) or self._solve(s) for s in stretches.dictionary.tolist()]
+        distinct = stretches.dictionary.to_numpy(zero_copy_only=False)
+        solved = [self._solved.get(stretch) or self._solve(stretch) for stretch in distinct]
         ids, id_bytes = batches.utf8_bytes(pa.array(solved, pa.binary()).take(stretches.indices))
         return ids.view(np.int32), id_bytes[np.searchsorted(cuts, offsets)] // 4
 
@@ -117,12 +119,33 @@ class Lattice:
                 weight = weights.get(piece) if end <= len(text) else None
         return best
 
+    def _only_path(self, text: str) -> dict[int, tuple[float, str]]:
+        """`_forward` between two cuts of a BPE model, where the first finite path is the best."""
+        best, steps, place, previous = {}, [], 0, ""
+        weights, length = self._weights, len(text)
+        while place < length:
+            steps.append((place + 1, previous, text[place]))
+            for end in range(place + 2, length + 1):
+                weight = weights.get(piece := text[place:end])
+                if weight is None:
+                    break
+                if weight == 0:
+                    steps.append((end, previous, piece))
+            place, before, previous = steps.pop()
+            while place in best or not self._fits(before, previous):
+                place, before, previous = steps.pop()
+            best[place] = 0.0, previous
+        return best
+
     def _path(self, text: str, start: int, last: str, stop: int, goal: int) -> list[int]:
-        best, ids = self._forward(text, start, last, stop), []
+        return self._trace(self._forward(text, start, last, stop), start, goal)
+
+    def _trace(self, best: dict[int, tuple[float, str]], start: int, goal: int) -> list[int]:
+        ids = []
         while goal > start:
             piece = best[goal][1]
             goal -= len(piece)
-            if piece in self._scores:
+            if piece in self._ids:
                 ids.append(self._ids[piece])
             elif self._unknown_id is None:
                 ids += [self._ids[f"<0x{byte:02X}>"] for byte in reversed(piece.encode())]
@@ -131,14 +154,17 @@ class Lattice:
         return ids[::-1]
 
     def _solve(self, stretch: str) -> bytes:
-        ids = np.array(self._path(stretch, 0, "", len(stretch), len(stretch)), np.int32).tobytes()
-        return _remember(self._solved, stretch, ids) if len(stretch) <= 64 else ids
+        length = len(stretch)
+        best = self._only_path(stretch) if self._is_bpe else self._forward(stretch, 0, "", length)
+        ids = array("i", self._trace(best, 0, length)).tobytes()
+        return _remember(self._solved, stretch, ids) if length <= 64 else ids
 
     def _fits(self, previous: str, piece: str) -> bool:
         """Whether `piece` may follow `previous`, which is empty at a cut."""
         if not self._is_bpe:
             return True
-        known = self._stable.get((previous, piece))
+        # Normalised text has no plain spaces.
+        known = self._stable.get(pair := f"{previous} {piece}")
         if known is not None:
             return known
         symbols, score_of = list(previous + piece), self._scores.get
@@ -150,7 +176,7 @@ class Lattice:
             for near in range(max(at - 1, 0), min(at + 1, len(scores))):
                 scores[near] = score_of(symbols[near] + symbols[near + 1], -inf)
         expected = [previous, piece] if previous else [piece]
-        return _remember(self._stable, (previous, piece), symbols == expected)
+        return _remember(self._stable, pair, symbols == expected)
 
     def _is_cut(self, data: np.ndarray) -> np.ndarray:
         """For each byte offset, the end included, whether the bytes around it make a cut."""

@@ -9,14 +9,13 @@ from pyspark.sql import functions as F
 
 from starmart.llm.decontamination import find_contamination
 from starmart.llm.embeddings import near_duplicate_vectors
-from starmart.llm.frames import text_key
 from starmart.llm.html_text import visible_text
 from starmart.llm.jaccard import jaccard_components
 from starmart.llm.language import train_language_model
 from starmart.llm.licenses import notice_examples, scan_licenses, train_license_model
 from starmart.llm.substrings import remove_repeats
 from starmart.llm.tables import BENCHMARK, DOCUMENTS, EMBEDDINGS, LABELS, PAGES
-from starmart.llm.tokenization import PieceModel, decode, encode
+from starmart.llm.tokenization import PieceModel, encode
 from starmart.llm.toxicity import train_toxicity_model
 from starmart.storage.folder import read_table, read_tables
 
@@ -86,7 +85,7 @@ def tokenize(docs: DataFrame, model: PieceModel) -> DataFrame:
     return encode(docs, model).select(
         "doc_id",
         F.coalesce(F.array_size("token_ids"), F.lit(0)).cast("bigint").alias("n_tokens"),
-        text_key(decode("token_ids", model)).eqNullSafe(F.col("text_key")).alias("round_trip"),
+        "round_trip",
         "token_ids",
     )
 

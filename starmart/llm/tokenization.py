@@ -14,6 +14,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +28,8 @@ from starmart.storage.scratch import materialize
 
 _SPACE_MARK = "▁"
 _CHUNK_KEY = "text_key binary, chunk int"
+_ENCODED = "token_ids array<int>, round_trip boolean"
+_BYTES_AT_ONCE = 1 << 20
 
 
 class PieceModel:
@@ -84,7 +87,7 @@ class PieceModel:
 
 
 def encode(docs: DataFrame, model: PieceModel, chunk_chars: int = 1 << 15) -> DataFrame:
-    """For each row `doc_id`, the `text_key` of its text, and its `token_ids`.
+    """For each row `doc_id`, its `token_ids`, and as `round_trip` whether they decode to its text.
 
     The ids are those of the SentencePiece library, without markers for beginning and end; only
     between equally likely unigram segmentations may the two choose differently. A null text has
@@ -94,18 +97,22 @@ def encode(docs: DataFrame, model: PieceModel, chunk_chars: int = 1 << 15) -> Da
     if chunk_chars < model.longest_piece:
         raise ValueError("A chunk must be at least as long as the longest piece")
 
-    @F.arrow_udf("array<int>")
-    def encode_whole(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([model.encode(texts[part]) for part in batches.slices(texts)])
+    def encode_whole(partition: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in partition:
+            for part in batches.slices(whole["text"], _BYTES_AT_ONCE):
+                doc_ids, texts = whole[part].columns
+                ids = model.encode(texts)
+                is_same = pc.equal(model.decode(ids), texts).fill_null(True)
+                yield pa.record_batch({"doc_id": doc_ids, "token_ids": ids, "round_trip": is_same})
 
     is_giant = F.coalesce(F.octet_length("text") > chunk_chars, F.lit(False))
-    valid = F.make_valid_utf8("text")
-    ordinary = docs.where(~is_giant).select(
-        "doc_id", text_key(), encode_whole.asNondeterministic()(valid).alias("token_ids")
+    columns = F.col("doc_id").cast("bigint"), F.make_valid_utf8("text").alias("text")
+    ordinary = docs.where(~is_giant).select(*columns)
+    giants = docs.where(is_giant).select(*columns).withColumn("text_key", text_key())
+    scanned = _encode_in_chunks(giants.select("text_key", "text"), model, chunk_chars)
+    encoded = ordinary.mapInArrow(encode_whole, f"doc_id bigint, {_ENCODED}").unionByName(
+        splittable_join(giants.drop("text"), scanned, ["text_key"]).drop("text_key")
     )
-    giants = docs.where(is_giant).select("doc_id", text_key(), valid.alias("text"))
-    scanned = _encode_in_chunks(giants.drop("doc_id"), model, chunk_chars)
-    encoded = ordinary.unionByName(splittable_join(giants.drop("text"), scanned, ["text_key"]))
     if model.has_byte_fallback:
         return encoded
     # A whole run of unknown characters is one token.
@@ -122,14 +129,14 @@ def decode(token_ids: str | Column, model: PieceModel) -> Column:
 
     @F.arrow_udf("string")
     def decode_lists(id_lists: pa.Array) -> pa.Array:
-        starts = range(0, len(id_lists), 1024)
-        return pa.concat_arrays([model.decode(id_lists.slice(start, 1024)) for start in starts])
+        parts = batches.slices(id_lists, _BYTES_AT_ONCE // 4)
+        return pa.concat_arrays([model.decode(id_lists[part]) for part in parts])
 
     return decode_lists(token_ids)
 
 
 def _encode_in_chunks(texts: DataFrame, model: PieceModel, chunk_chars: int) -> DataFrame:
-    """The `token_ids` of each distinct `text_key`."""
+    """The `token_ids` and `round_trip` of each distinct `text_key`."""
 
     def cut(rows: Iterator[tuple]) -> Iterator[tuple]:
         for key, raw in rows:
@@ -150,7 +157,8 @@ def _encode_in_chunks(texts: DataFrame, model: PieceModel, chunk_chars: int) ->
 
     def trace(rows: Iterator[tuple]) -> Iterator[tuple]:
         for key, number, *chunk, entry, leaving in rows:
-            yield key, number, model.lattice.backtrace(Chunk(*chunk), entry, leaving)
+            ids = model.lattice.backtrace(Chunk(*chunk), entry, leaving)
+            yield key, number, np.array(ids, np.int32)
 
     key = ["text_key", "chunk"]
     chunks = map_rows(texts, cut, f"{_CHUNK_KEY}, text string, begin int, end int")
@@ -164,4 +172,5 @@ def _encode_in_chunks(texts: DataFrame, model: PieceModel, chunk_chars: int) ->
         map_rows(chunks.join(ends, key), trace, f"{_CHUNK_KEY}, ids array<int>")
         .groupBy("text_key")
         .agg(F.expr(in_order))
+        .withColumn("round_trip", text_key(decode("token_ids", model)) == F.col("text_key"))
     )
