@@ -8,19 +8,19 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.baskets import NARROW_LIMIT, Baskets
+from starmart.operators.baskets import Baskets, sum_over_baskets
 from starmart.operators.joins import splittable_join
 from starmart.operators.merge import union_all
-from starmart.storage.scratch import materialize
+from starmart.storage.scratch import materialize, release
 
 
-def order_baskets(sales: DataFrame, narrow_limit: int = NARROW_LIMIT) -> Baskets:
-    return Baskets.from_lines(_lines(sales), narrow_limit)
+def order_baskets(sales: DataFrame) -> Baskets:
+    return Baskets.from_lines(sales.selectExpr("id_pedido AS basket", "producto_id AS item"))
 
 
 def bought_together(baskets: Baskets, k: int = 5) -> DataFrame:
     """Each product's `k` most frequent companions, with confidence and lift."""
-    popularity = baskets.members().groupBy("item").agg(F.expr("count(*) AS n_item"))
+    popularity = baskets.members.groupBy("item").agg(F.expr("count(*) AS n_item"))
     return (
         baskets.top_partners(k)
         .join(popularity, "item")
@@ -31,7 +31,7 @@ def bought_together(baskets: Baskets, k: int = 5) -> DataFrame:
             "other AS other_id",
             "n_together",
             "n_together / n_item AS confidence",
-            f"confidence * {baskets.count()} / n_other AS lift",
+            f"confidence * {baskets.n_baskets} / n_other AS lift",
         )
     )
 
@@ -41,20 +41,21 @@ def copurchase_rank(baskets: Baskets, iterations: int = 10, damping: float = 0.8
 
     Scores flow from products to their orders and back, so the links are never listed.
     """
-    weights = materialize(
-        baskets.members()
-        .groupBy("item")
-        .agg(F.expr("sum(basket_size - 1) AS weight"))
-        .where("weight > 0"),
-        "weights",
-    )
+    sizes = baskets.members.groupBy("basket").agg(F.expr("count(*) AS size")).where("size > 1")
+    members = materialize(splittable_join(baskets.members, sizes, ["basket"]), "members")
+    weights = members.groupBy("item").agg(F.expr("sum(size - 1) weight"), F.expr("count(*) n_orders"))
+    weights = materialize(weights, "weights")
     even_share = 1 / max(weights.count(), 1)
-    scores = weights.withColumn("score", F.lit(even_share))
-    next_score = f"{(1 - damping) * even_share}D + {damping}D * total AS score"
+    scores, spent = weights.withColumn("score", F.lit(even_share)), weights
+    from_others = "(total - n_orders * score / weight)"
+    next_score = F.expr(f"{(1 - damping) * even_share}D + {damping}D * {from_others}")
     for _ in range(iterations):
-        received = baskets.sum_over_partners(scores.selectExpr("item", "score / weight AS value"))
-        updated = weights.join(received, "item").selectExpr("item", "weight", next_score)
+        received = sum_over_baskets(members, scores.selectExpr("item", "score / weight AS value"))
+        updated = scores.join(received, "item").withColumn("score", next_score).drop("total")
         scores = materialize(updated, "scores")
+        release(spent)
+        spent = scores
+    release(members)
     return scores.join(baskets.partner_counts(), "item").selectExpr(
         "item AS producto_id", "n_partners AS n_neighbours", "score"
     )
@@ -65,44 +66,46 @@ def frequent_sets(
 ) -> DataFrame:
     """Every set of two or more products found in `min_orders` orders and `min_share` of them.
 
-    Sets grow by one product per pass, and only frequent ones grow. Orders are first cut down to
-    frequent products, of which there are at most the mean order size over `min_share`.
+    Sets grow by one product per pass, and each pass starts from the stored one before. A set is
+    counted only where an order holds two frequent sets that differ in just their last products.
+    An order has no more frequent products than the mean order size over `min_share`.
     """
-    members = materialize(_lines(sales).distinct(), "members")
-    n_orders = members.select("basket").distinct().count()
-    is_frequent = f"n_orders >= {max(min_orders, math.ceil(min_share * n_orders))}"
-    singles = members.groupBy("item").agg(F.expr("count(*) AS n_orders")).where(is_frequent)
-    # Equal orders are handled once. `last` is the place in `items` of the set's highest product.
-    growing = (
-        splittable_join(members, singles, ["item"], "left_semi")
-        .groupBy("basket")
-        .agg(F.expr("sort_array(collect_list(item)) AS items"))
-        .where("size(items) > 1")
-        .groupBy("items")
-        .agg(F.expr("count(*) AS copies"))
-        .transform(materialize, "orders")
-        .selectExpr("items", "copies", "posexplode(items) AS (last, item)")
-        .selectExpr("items", "copies", "last", "array(item) AS chosen")
-    )
-    found = []
+    baskets = order_baskets(sales)
+    is_frequent = f"n_orders >= {max(min_orders, math.ceil(min_share * baskets.n_baskets))}"
+    # Each row says that `copies` orders hold the products `chosen` and the later product `item`.
+    held = baskets.members.selectExpr("*", "array()::array<bigint> AS chosen", "1L AS copies")
+    found, spent = [], baskets.members
     while True:
-        grown = growing.where("last < size(items) - 1").selectExpr(
-            "items", "copies", "chosen", "explode(sequence(last + 1, size(items) - 1)) AS last"
-        )
-        grown = grown.withColumn("chosen", F.expr("array_append(chosen, items[last])"))
-        counts = grown.groupBy("chosen").agg(F.expr("sum(copies) AS n_orders"))
+        counts = held.groupBy("chosen", "item").agg(F.expr("sum(copies) AS n_orders"))
         found.append(materialize(counts.where(is_frequent), "sets"))
         # A set of n + 1 products has n + 1 subsets of n, and all of them must be frequent.
-        if found[-1].count() < len(found) + 2:
+        if found[-1].count() <= len(found):
             break
-        growing = splittable_join(grown, found[-1], ["chosen"], "left_semi")
-    return union_all(found).selectExpr(
-        "array_join(chosen, ',') AS productos",
-        "size(chosen) AS n_products",
-        "n_orders",
-        f"try_divide(n_orders, {n_orders}) AS support",
+        choices = materialize(
+            splittable_join(held, found[-1], ["chosen", "item"], "left_semi")
+            .groupBy("basket", "copies", "chosen")
+            .agg(F.expr("sort_array(collect_list(item)) AS items"))
+            .where("size(items) > 1")
+            .groupBy("chosen", "items")
+            .agg(F.expr("sum(copies) AS copies"), F.expr("min(basket) AS basket")),
+            "choices",
+        )
+        release(spent)
+        spent = choices
+        held = choices.selectExpr("*", "posexplode(items) AS (place, next)").selectExpr(
+            "basket",
+            "copies",
+            "array_append(chosen, next) AS chosen",
+            "explode(slice(items, place + 2, size(items))) AS item",
+        )
+    release(spent)
+    return (
+        union_all(found)
+        .where("size(chosen) > 0")
+        .selectExpr(
+            "array_join(array_append(chosen, item), ',') AS productos",
+            "size(chosen) + 1 AS n_products",
+            "n_orders",
+            f"try_divide(n_orders, {baskets.n_baskets}) AS support",
+        )
     )
-
-
-def _lines(sales: DataFrame) -> DataFrame:
-    return sales.selectExpr("id_pedido AS basket", "producto_id AS item")

@@ -1,15 +1,18 @@
 """Exact counts of what shares a basket with what, for baskets of any size.
 
-Only *narrow* baskets, which have a bounded number of lines, are expanded into pairs of items. In
-*wide* baskets the items that lie in exactly the same wide baskets form one *kind*, and counting
-happens between kinds: a wholesale order of a million products is a single kind, not 10^12 pairs.
+Items are hashed into blocks, which cuts the matrix of pair counts into tiles. A basket sends each
+tile one row, with its items of the tile's two blocks. The tile counts its pairs in memory and keeps
+only what is asked for, so a wide basket's pairs are never shuffled or stored.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,124 +20,87 @@ from starmart.operators.joins import splittable_join
 from starmart.operators.ordering import top_k_per_group
 from starmart.storage.scratch import materialize
 
-NARROW_LIMIT = 512
+PAIRS_PER_TILE = 2_000_000
 
+# From a tile's pairs (item, other, n_together), sorted by item and other, to the columns it keeps.
+Reduction = Callable[[np.ndarray, np.ndarray, np.ndarray], dict[str, np.ndarray]]
 
-@dataclass
+
+@dataclass(frozen=True)
 class Baskets:
-    """Stored baskets: `narrow` as (basket, sorted items); `wide`, if any, as (basket, item)."""
+    """The stored distinct `members` (basket, item), and how many baskets and item blocks there are."""
 
-    narrow: DataFrame
-    wide: DataFrame | None
+    members: DataFrame
+    n_baskets: int
+    n_blocks: int
 
     @classmethod
-    def from_lines(cls, lines: DataFrame, narrow_limit: int = NARROW_LIMIT) -> Baskets:
-        """From rows (basket, item), which may repeat. The limit changes the cost, not results."""
-        sizes = lines.groupBy("basket").agg(F.expr("count(*) AS n_lines"))
-        wide_ids = materialize(sizes.where(f"n_lines > {narrow_limit}").select("basket"), "wide")
-        wide = None
-        if not wide_ids.isEmpty():
-            members = splittable_join(lines, wide_ids, ["basket"], "left_semi").distinct()
-            wide = materialize(members, "wide")
-            lines = splittable_join(lines, wide_ids, ["basket"], "left_anti")
-        narrow = lines.groupBy("basket").agg(F.expr("sort_array(collect_set(item)) AS items"))
-        return cls(materialize(narrow, "narrow"), wide)
-
-    def members(self) -> DataFrame:
-        """(basket, item, basket_size), each item once per basket."""
-        members = self.narrow.selectExpr(
-            "basket", "explode(items) AS item", "bigint(size(items)) AS basket_size"
-        )
-        if self.wide is None:
-            return members
-        sizes = self.wide.groupBy("basket").agg(F.expr("count(*) AS basket_size"))
-        return members.unionByName(splittable_join(self.wide, sizes, ["basket"]))
-
-    def count(self) -> int:
-        n_wide = 0 if self.wide is None else self.wide.select("basket").distinct().count()
-        return self.narrow.count() + n_wide
+    def from_lines(cls, lines: DataFrame, pairs_per_tile: int = PAIRS_PER_TILE) -> Baskets:
+        """From rows (basket, item), which may repeat. The tile size changes the cost, not results."""
+        members = materialize(lines.distinct(), "members")
+        sizes = members.groupBy("basket").agg(F.expr("count(*) AS size"))
+        n_baskets, n_pairs = sizes.selectExpr("count(*)", "coalesce(sum(pow(size, 2)), 0)").first()
+        n_partitions = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        n_tiles = max(n_pairs / pairs_per_tile, n_partitions)
+        return cls(members, n_baskets, math.ceil(math.sqrt(n_tiles)))
 
     def top_partners(self, k: int) -> DataFrame:
         """(item, other, n_together, posicion): the `k` sharing most baskets with each item."""
-        best_first = [F.desc("n_together"), "other"]
-        pairs = self._narrow_pairs().selectExpr("item", "other", "n_narrow + n_wide AS n_together")
-        if self.wide is not None:
-            # Items of one kind tie, so only its lowest ids can place; one spare is the item itself.
-            lowest = top_k_per_group(self._kinds, ["kind"], ["item"], k + 1)
-            offers = self._overlaps.join(
-                lowest.selectExpr("kind AS other_kind", "item AS other"), "other_kind"
-            ).selectExpr("kind", "other", "n_wide AS n_together")
-            best = top_k_per_group(offers, ["kind"], best_first, k + 1)
-            wide_pairs = splittable_join(self._kinds, best, ["kind"]).where("item != other")
-            pairs = (
-                pairs.unionByName(wide_pairs.select("item", "other", "n_together"))
-                .groupBy("item", "other")
-                .agg(F.expr("max(n_together) AS n_together"))
-            )
-        return top_k_per_group(pairs, ["item"], best_first, k)
+
+        def best(item: np.ndarray, other: np.ndarray, n: np.ndarray) -> dict[str, np.ndarray]:
+            place = np.arange(len(item)) - np.searchsorted(item, item)
+            kept = np.lexsort((-n, item))[place < k]
+            return {"item": item[kept], "other": other[kept], "n_together": n[kept]}
+
+        offers = self._reduce_tiles(best, "item bigint, other bigint, n_together bigint")
+        return top_k_per_group(offers, ["item"], [F.desc("n_together"), "other"], k)
 
     def partner_counts(self) -> DataFrame:
         """(item, n_partners): how many different items ever share a basket with each item."""
-        counts = self._narrow_pairs().where("n_wide = 0").selectExpr("item", "1L AS n")
-        if self.wide is not None:
-            sizes = self._kinds.groupBy("kind").agg(F.expr("count(*)")).toDF("other_kind", "size")
-            reach = (
-                self._overlaps.join(sizes, "other_kind")
-                .groupBy("kind")
-                .agg(F.expr("sum(size) - 1 AS n"))
-            )
-            counts = counts.unionByName(splittable_join(self._kinds, reach, ["kind"]).drop("kind"))
-        return counts.groupBy("item").agg(F.expr("sum(n) AS n_partners")).where("n_partners > 0")
-
-    def sum_over_partners(self, values: DataFrame) -> DataFrame:
-        """For rows (item, value): each item's `total` of the other items' values in its baskets.
-
-        That is its baskets' sums less its own value, so no pairs are formed.
-        """
-        shared = self.narrow.where("size(items) > 1").selectExpr("basket", "explode(items) AS item")
-        others = splittable_join(shared, values, ["item"]).selectExpr(
-            "item", "sum(value) OVER (PARTITION BY basket) - value AS others"
-        )
-        if self.wide is not None:
-            valued = splittable_join(self.wide, values, ["item"])
-            sums = valued.groupBy("basket").agg(F.expr("sum(value) AS basket_sum"))
-            in_wide = splittable_join(valued, sums, ["basket"])
-            others = others.unionByName(in_wide.selectExpr("item", "basket_sum - value AS others"))
-        return others.groupBy("item").agg(F.expr("sum(others) AS total"))
-
-    def _narrow_pairs(self) -> DataFrame:
-        """(item, other, n_narrow, n_wide) in both directions, for items sharing a narrow basket."""
-        pairs = (
-            self.narrow.selectExpr("items", "posexplode(items) AS (place, item)")
-            .selectExpr("item", "explode(slice(items, 1, place)) AS other")
-            .groupBy("item", "other")
-            .agg(F.expr("count(*) AS n_narrow"))
-        )
-        if self.wide is None:
-            pairs = pairs.selectExpr("*", "0L AS n_wide")
-        else:
-            pairs = (
-                pairs.join(self._kinds, "item", "left")
-                .join(self._kinds.toDF("other", "other_kind"), "other", "left")
-                .join(self._overlaps, ["kind", "other_kind"], "left")
-            )
-        return pairs.selectExpr(
-            "stack(2, item, other, other, item) AS (item, other)",
-            "n_narrow",
-            "coalesce(n_wide, 0) AS n_wide",
+
+        def count(item: np.ndarray, *_: np.ndarray) -> dict[str, np.ndarray]:
+            return dict(zip(("item", "n"), np.unique(item, return_counts=True)))
+
+        counts = self._reduce_tiles(count, "item bigint, n bigint")
+        return counts.groupBy("item").agg(F.expr("sum(n) AS n_partners"))
+
+    def tile_rows(self) -> DataFrame:
+        """All that is shuffled to the tiles. Equal rows go once, so a hot pair overloads none."""
+        segments = self.members.groupBy(
+            "basket", F.expr(f"pmod(xxhash64(item), {self.n_blocks}) AS block")
+        ).agg(F.expr("sort_array(collect_list(item)) AS items"))
+        return (
+            splittable_join(segments, segments.toDF("basket", "other_block", "others"), ["basket"])
+            .where("block != other_block OR size(items) > 1")
+            .groupBy("block", "other_block", "items", "others")
+            .agg(F.expr("count(*) AS copies"))
         )
 
-    @cached_property
-    def _kinds(self) -> DataFrame:
-        """(item, kind), a kind being a 128-bit digest of the item's set of wide baskets."""
-        halves = ", ".join(f"hex(bit_xor(xxhash64({seed}, basket)))" for seed in (1, 2))
-        kinds = self.wide.groupBy("item").agg(F.expr(f"concat_ws('-', {halves}) AS kind"))
-        return materialize(kinds, "kinds")
-
-    @cached_property
-    def _overlaps(self) -> DataFrame:
-        """(kind, other_kind, n_wide): the wide baskets that hold both, if any."""
-        held = self.wide.join(self._kinds, "item").select("basket", "kind").distinct()
-        together = splittable_join(held, held.toDF("basket", "other_kind"), ["basket"])
-        overlaps = together.groupBy("kind", "other_kind").agg(F.expr("count(*) AS n_wide"))
-        return materialize(overlaps, "overlaps")
+    def _reduce_tiles(self, reduce: Reduction, ddl: str) -> DataFrame:
+        def count_pairs(tile: pa.Table) -> pa.Table:
+            left, right = tile["items"].combine_chunks(), tile["others"].combine_chunks()
+            items, item_codes = np.unique(left.flatten(), return_inverse=True)
+            others, other_codes = np.unique(right.flatten(), return_inverse=True)
+            # Every entry on the left meets the whole right-hand list of its row.
+            rows = left.value_parent_indices()
+            met = pa.ListArray.from_arrays(right.offsets, other_codes).take(rows)
+            entries = met.value_parent_indices().to_numpy()
+            codes = item_codes[entries] * len(others) + met.flatten().to_numpy()
+            pairs, pair_of = np.unique(codes, return_inverse=True)
+            counts = np.bincount(pair_of, tile["copies"].take(rows).to_numpy()[entries])
+            item, other = items[pairs // len(others)], others[pairs % len(others)]
+            differ = item != other
+            return pa.table(reduce(item[differ], other[differ], counts[differ].astype(np.int64)))
+
+        return self.tile_rows().groupBy("block", "other_block").applyInArrow(count_pairs, ddl)
+
+
+def sum_over_baskets(members: DataFrame, values: DataFrame) -> DataFrame:
+    """For rows (item, value): each item's `total` of all values in its baskets, its own included."""
+    sums = (
+        splittable_join(members, values, ["item"])
+        .groupBy("basket")
+        .agg(F.expr("sum(value) AS basket_sum"))
+    )
+    received = splittable_join(members, sums, ["basket"])
+    return received.groupBy("item").agg(F.expr("sum(basket_sum) AS total"))
