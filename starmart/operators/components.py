@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import splittable_join
-from starmart.storage.scratch import materialize
+from starmart.storage.scratch import materialize, release
 
 
 def link_by_shared_value(holders: DataFrame) -> DataFrame:
@@ -26,8 +26,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     oriented = edges.selectExpr("greatest(node, other) AS high", "least(node, other) AS low")
     edges, fingerprint = _store(oriented)
     while fingerprint["n_edges"]:
-        previous = fingerprint
+        spent, previous = edges, fingerprint
         edges, fingerprint = _store(_small_star(_large_star(edges)))
+        release(spent)
         if fingerprint == previous:
             break
     return edges.selectExpr("high AS node", "low AS component")

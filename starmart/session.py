@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any, TypeVar
 
 import pyarrow as pa
@@ -44,7 +45,7 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
     """
     inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor(thread_name_prefix="starmart") as pool:
-        futures = [pool.submit(inherit(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inherit(action)) for action in actions]
     return [future.result() for future in futures]
 
 

@@ -6,6 +6,9 @@ import atexit
 import shutil
 import tempfile
 import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -14,6 +17,7 @@ from starmart.storage.files import FileSystem, OwnFolder
 
 _folders: dict[str, OwnFolder] = {}
 _copies: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
+_scope: ContextVar[list[OwnFolder]] = ContextVar("temporary_copies")
 _lock = threading.Lock()
 
 
@@ -38,6 +42,7 @@ def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
     """
     spark = rows.sparkSession
     folder = _run_folder(spark).subfolder(label)
+    _scope.get([]).append(folder)
     folder_writer(rows).option("parquet.enable.dictionary", "false").parquet(folder.path)
     copy = spark.read.schema(rows.schema).parquet(folder.path)
     with _lock:
@@ -53,6 +58,19 @@ def release(*copies: DataFrame) -> None:
         folder.remove()
 
 
+@contextmanager
+def temporary_copies() -> Iterator[None]:
+    """Remove every copy made in the block when it ends; for jobs that store all their results."""
+    made: list[OwnFolder] = []
+    outer = _scope.set(made)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        for folder in made:
+            folder.remove()
+
+
 def folder_writer(rows: DataFrame) -> DataFrameWriter:
     """A writer for a folder whose name nobody learns until it is whole, so it needs no marker."""
     return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
