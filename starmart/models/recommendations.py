@@ -1,46 +1,45 @@
-"""Suggesting new products to each customer from what similar buyers chose.
+"""Suggesting new products to each customer from what the buyers of their products also chose.
 
-The model knows a shortlist of the most widely bought products and how many buyers each two of
-them share, so its size is fixed and no customer is ever compared with the whole catalogue. A
-product scores its popularity times the square of how much likelier the customer's purchases make
-it. Customers who already own nearly all of the shortlist go on down the popularity ranking.
+Every product learns its most frequent companions, and passes a share of its vote to each. A
+candidate's votes from a customer's purchases are added to its share of all purchases, and divided by
+the root of that share, so that a niche product's companion can beat a best seller.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.models.metrics import report_metrics
+from starmart.operators.joins import splittable_join
+from starmart.operators.merge import union_all
 from starmart.operators.ordering import number_rows, top_k_per_group
-from starmart.storage.scratch import materialize
+from starmart.storage.scratch import materialize, temporary_copies
 from starmart.storage.warehouse import Warehouse
 from starmart.tables import Table
 
-# Every product's `place` by buyers, from 0. The shortlist also has its `shared_buyers` by place.
+# Every product with its `place` by buyers, from 0, its `share` of all purchases and its companions.
 SUGGESTION_MODEL = Table(
     "suggestion_model",
-    "place bigint, producto_id bigint, n_buyers bigint, shared_buyers map<int,bigint>",
-    ("place",),
+    "place bigint, producto_id bigint, share double, "
+    "companions array<struct<other:bigint,vote:double>>",
+    ("producto_id",),
 )
 
-SHORTLIST = 384
-_PRIOR_BUYERS = 10
+_HAND_SIZE = 32
+# Votes are shrunk as if each product had been seen with this many further products.
+_PRIOR_PAIRS = 30
 
 
 def recommend_and_test(
-    warehouse: Warehouse, sales: DataFrame, test_from: int, k: int = 10, shortlist: int = SHORTLIST
+    warehouse: Warehouse, sales: DataFrame, test_from: int, k: int = 10
 ) -> DataFrame:
     """Learn from sales before the date key `test_from`, store the model, and suggest `k` products.
 
     The model metrics get how many customers later bought a suggestion, and how many a best seller.
     """
     earlier = materialize(purchases(sales.where(f"fecha_id < {test_from}")), "purchases")
-    learn_suggestions(warehouse, earlier, shortlist)
+    learn_suggestions(warehouse, earlier, n_companions=2 * k)
     suggestions = materialize(suggest(warehouse, earlier, k), "suggestions")
     hits = count_hits(suggestions, purchases(sales.where(f"fecha_id >= {test_from}")))
     report_metrics(warehouse, "suggestions", {f"{method}_hits": n for method, n in hits.items()})
@@ -52,44 +51,64 @@ def purchases(sales: DataFrame) -> DataFrame:
     return sales.where("cantidad > 0").select("cliente_id", "producto_id").distinct()
 
 
-def learn_suggestions(warehouse: Warehouse, bought: DataFrame, shortlist: int = SHORTLIST) -> None:
-    """Rank the products by buyers, count the shortlist's shared buyers, and store both."""
-
-    def count_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shared = np.zeros((shortlist, shortlist), np.int64)
-        for batch in batches:
-            owned = np.zeros((batch.num_rows, shortlist), np.float32)
-            owned[batch["places"].value_parent_indices(), batch["places"].flatten()] = 1
-            shared += (owned.T @ owned).astype(np.int64)
-        place, other = np.nonzero(shared)
-        yield pa.record_batch({"place": place, "other": other, "n": shared[place, other]})
-
-    buyers = bought.groupBy("producto_id").agg(F.expr("count(*) AS n_buyers"))
-    ranking = number_rows(buyers, [F.desc("n_buyers"), "producto_id"], "place", after=-1)
-    shared_buyers = (
-        _shortlist_places(bought, ranking, shortlist)
-        .mapInArrow(count_shared, "place bigint, other bigint, n bigint")
-        .groupBy("place", "other")
-        .agg(F.expr("sum(n) AS n"))
-        .groupBy("place")
-        .agg(F.expr("map_from_entries(collect_list(struct(int(other), n))) AS shared_buyers"))
+@temporary_copies()
+def learn_suggestions(warehouse: Warehouse, bought: DataFrame, n_companions: int = 20) -> None:
+    """Learn from every purchase, and store a row for every product.
+
+    A customer with very many products, such as the walk-in account, has them dealt into several
+    hands. Products meet within their hand, and count the less the more hands there are, so the work
+    grows only in step with the purchases.
+    """
+    buyers = bought.groupBy("producto_id").agg(F.expr(f"try_divide(count(*), {bought.count()}) share"))
+    ranking = number_rows(buyers, [F.desc("share"), "producto_id"], "place", after=-1)
+    dealt = bought.groupBy("cliente_id").agg(F.expr(f"ceil(count(*) / {_HAND_SIZE}) AS n_hands"))
+    hands = materialize(
+        splittable_join(bought, dealt, ["cliente_id"])
+        .groupBy("cliente_id", "n_hands", F.expr("pmod(xxhash64(cliente_id, producto_id), n_hands)"))
+        .agg(F.expr("collect_list(producto_id) AS products"))
+        .selectExpr("products", "1 / n_hands AS weight"),
+        "hands",
+    )
+    held = hands.selectExpr("*", "explode(products) AS producto_id")
+    pairs = (
+        held.selectExpr("producto_id", "weight", "explode(products) AS other")
+        .where("other != producto_id")
+        .groupBy("producto_id", "other")
+        .agg(F.expr("round(sum(weight), 6) AS weight"))
+    )
+    totals = held.groupBy("producto_id").agg(F.expr("sum(weight * (size(products) - 1)) AS total"))
+    vote = f"struct(other, weight / (total + {_PRIOR_PAIRS}) AS vote)"
+    companions = (
+        top_k_per_group(pairs, ["producto_id"], [F.desc("weight"), "other"], n_companions)
+        .join(totals, "producto_id")
+        .groupBy("producto_id")
+        .agg(F.expr(f"collect_list({vote}) AS companions"))
     )
     with warehouse.transaction() as transaction:
-        transaction.replace(SUGGESTION_MODEL, ranking.join(shared_buyers, "place", "left"))
+        transaction.replace(SUGGESTION_MODEL, ranking.join(companions, "producto_id", "left"))
 
 
 def suggest(warehouse: Warehouse, bought: DataFrame, k: int = 10) -> DataFrame:
     """Each customer's `k` best new products by `method`: the 'model', and 'popularity' alone."""
     model = warehouse.read(SUGGESTION_MODEL)
-    ids, shared = _shortlist(model)
-    ranking = model.select("place", "producto_id")
-    customers = materialize(_shortlist_places(bought, ranking, len(ids)), "customers")
-    picks = _from_shortlist(customers, ids, shared, k)
-    left = customers.selectExpr("cliente_id", f"{len(ids)} - size(places) AS n_picked")
-    sated = left.where(f"n_picked < {k}")
-    if sated.isEmpty():
-        return picks
-    return picks.unionByName(_beyond_shortlist(sated, bought, ranking, len(ids), k))
+    popular = materialize(_most_popular_new(bought, model, k), "best-sellers")
+    votes = (
+        splittable_join(bought, model.select("producto_id", "companions"), ["producto_id"])
+        .selectExpr("cliente_id", "inline(companions) AS (producto_id, vote)")
+    )
+    candidates = (
+        union_all([votes, popular, bought.withColumn("is_owned", F.lit(True))])
+        .groupBy("cliente_id", "producto_id")
+        .agg(F.expr("coalesce(sum(vote), 0) AS votes"), F.expr("any(is_owned) AS is_owned"))
+        .where("is_owned IS NULL")
+    )
+    scored = splittable_join(candidates, model.select("producto_id", "share"), ["producto_id"])
+    scored = scored.withColumn("score", F.expr("round((votes + share) / sqrt(share), 9)"))
+    best = top_k_per_group(scored, ["cliente_id"], [F.desc("score"), "producto_id"], k)
+    return union_all(
+        picks.selectExpr(f"'{method}' AS method", "cliente_id", "posicion", "producto_id", "score")
+        for method, picks in (("model", best), ("popularity", popular))
+    )
 
 
 def count_hits(suggestions: DataFrame, bought_later: DataFrame) -> dict[str, int]:
@@ -102,82 +121,24 @@ def count_hits(suggestions: DataFrame, bought_later: DataFrame) -> dict[str, int
     return {"model": 0, "popularity": 0, **dict(hits.collect())}
 
 
-def _shortlist_places(bought: DataFrame, ranking: DataFrame, shortlist: int) -> DataFrame:
-    """Every customer with the `places` of the shortlisted products that they own."""
-    listed = ranking.where(f"place < {shortlist}").selectExpr("producto_id", "int(place) AS place")
-    return (
-        bought.join(F.broadcast(listed), "producto_id", "left")
-        .groupBy("cliente_id")
-        .agg(F.expr("collect_list(place) AS places"))
-    )
-
+def _most_popular_new(bought: DataFrame, model: DataFrame, k: int) -> DataFrame:
+    """Each customer's `k` most popular products among those that they do not own.
 
-def _shortlist(model: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The shortlist's ids and its matrix of shared buyers, whose diagonal holds their own."""
-    rows = sorted(model.where("shared_buyers IS NOT NULL").collect())
-    shared = np.zeros((len(rows), len(rows)))
-    for row in rows:
-        shared[row.place, list(row.shared_buyers)] = list(row.shared_buyers.values())
-    return np.array([row.producto_id for row in rows], np.int64), shared
-
-
-def _from_shortlist(customers: DataFrame, ids: np.ndarray, shared: np.ndarray, k: int) -> DataFrame:
-    popularity = shared.diagonal().copy()
-    others = shared - np.diag(popularity)
-    follows = others / (popularity[:, None] + _PRIOR_BUYERS)
-    usual = (others.sum(axis=0) + 1) / (others.sum() + len(shared))
-
-    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            owned = np.zeros((batch.num_rows, len(popularity)))
-            owned[batch["places"].value_parent_indices(), batch["places"].flatten()] = 1
-            taste = owned @ follows + usual
-            lift = taste / taste.sum(axis=1, keepdims=True) / usual
-            for method, scores in (("model", popularity * lift**2), ("popularity", popularity)):
-                scores = np.where(owned > 0, -1.0, scores)
-                best = np.argsort(-scores, axis=1, kind="stable")[:, :k]
-                row, rank = np.nonzero(np.take_along_axis(owned, best, axis=1) == 0)
-                yield pa.record_batch(
-                    {
-                        "method": pa.repeat(method, len(row)),
-                        "cliente_id": batch["cliente_id"].take(row),
-                        "posicion": (rank + 1).astype(np.int32),
-                        "producto_id": ids[best[row, rank]],
-                        "score": scores[row, best[row, rank]],
-                    }
-                )
-
-    schema = "method string, cliente_id bigint, posicion int, producto_id bigint, score double"
-    return customers.mapInArrow(pick, schema)
-
-
-def _beyond_shortlist(
-    sated: DataFrame, bought: DataFrame, ranking: DataFrame, shortlist: int, k: int
-) -> DataFrame:
-    """Fill up, with the next most popular new products, customers who got fewer than `k` picks.
-
-    Such a product lies within `k` places after the shortlist or after a product they own.
+    Such a product lies within `k` places of the top or of a product that they own, and no further
+    down than `k` plus the number that they own. No customer is crossed with the catalogue.
     """
+    ranking = model.selectExpr("place", "producto_id", "share AS score")
+    customers = bought.groupBy("cliente_id").agg(F.expr("count(*) AS n_owned"))
     owned = (
-        bought.join(sated, "cliente_id")
-        .join(ranking.where(f"place >= {shortlist}"), "producto_id")
-        .drop("producto_id")
-    )
-    candidates = (
-        owned.unionByName(sated.selectExpr("*", f"{shortlist - 1}L AS place"))
-        .selectExpr("cliente_id", "n_picked", f"explode(sequence(place + 1, place + {k})) AS place")
-        .join(owned, ["cliente_id", "place"], "left_anti")
-        .distinct()
+        splittable_join(bought, ranking, ["producto_id"])
+        .transform(splittable_join, customers, ["cliente_id"])
+        .where(f"place < n_owned + {k}")
     )
-    return (
-        top_k_per_group(candidates, ["cliente_id"], ["place"], k, "extra")
-        .where(f"n_picked + extra <= {k}")
-        .join(ranking, "place")
-        .selectExpr(
-            "explode(array('model', 'popularity')) AS method",
-            "cliente_id",
-            "n_picked + extra AS posicion",
-            "producto_id",
-            "0D AS score",
-        )
+    free = (
+        union_all([owned, customers.selectExpr("*", "-1L AS place")])
+        .selectExpr("cliente_id", f"posexplode(sequence(place, place + {k})) AS (distance, place)")
+        .groupBy("cliente_id", "place")
+        .agg(F.expr("min(distance) AS distance"))
+        .where("distance > 0")
     )
+    return splittable_join(top_k_per_group(free, ["cliente_id"], ["place"], k), ranking, ["place"])

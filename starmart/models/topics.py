@@ -1,39 +1,36 @@
 """The recurring themes of complaints, and the product categories they come up in.
 
-Complaint words are those that badly rated comments use far more than the others do, so no list of
-stop words is needed. One comment often complains about several things, so themes are learned
-from sentences: k-means groups them by their complaint words.
+One comment often complains about several things, so themes are learned from sentences. A sentence's
+*fault* is its most telling phrase among those that badly rated comments use far more than the others
+do. Its *subject* is the noun after its first definite article. Praise names the same subjects, so
+no comparison of frequencies could find them. Every phrase is counted, however rare or short.
 """
 
 from __future__ import annotations
 
-import numpy as np
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.text import has_content, words
-from starmart.operators.joins import look_up
+from starmart.operators.joins import look_up, splittable_join
+from starmart.operators.merge import last_per_key
+from starmart.operators.ordering import top_k_per_group
 from starmart.reports.opinions import delivered_once, rated
-from starmart.session import empty_frame, small_frame
 from starmart.storage.scratch import materialize
 
-_RESULT = (
-    "topic int, terms string, example string, categoria string, n_comments bigint, share double"
-)
+_LONGEST_PHRASE = 3
 _MIN_COMPLAINTS = 3
 _MIN_LIFT = 2
-_TERMS_PER_LABEL = 5
+_RELATED_SHOWN = 5
+_SUBJECT = r"(?:^| )(?:el|la|los|las) ([^ ]+)"
 
 
-def complaint_themes(
-    feed: DataFrame, products: DataFrame, n_topics: int = 12, vocabulary_size: int = 2_000
-) -> DataFrame:
+def complaint_themes(feed: DataFrame, products: DataFrame) -> DataFrame:
     """Per theme and category: the complaints that raise it, and their share of the category's.
 
-    `terms` are a theme's weightiest words and `example` a typical sentence. Complaints are the
-    comments rated 1 or 2 about known products; one without a complaint word raises no theme.
+    `kind` says whether the theme is a 'subject' or a 'fault', `related` lists the commonest themes
+    of the other kind that come with it, and `example` is its commonest sentence. Complaints are the
+    comments rated 1 or 2 about known products; a sentence without a fault raises no theme.
     """
     comments = delivered_once(
         rated(feed).where(has_content("comentario")),
@@ -42,76 +39,80 @@ def complaint_themes(
         "comentario",
     )
     comments = materialize(look_up(comments, "producto_id", products, "categoria"), "comments")
-    vocabulary = complaint_words(comments, vocabulary_size)
-    if not vocabulary:
-        return empty_frame(feed.sparkSession, _RESULT)
-
-    complaints = comments.where("is_complaint")
-    sentences = materialize(_sentences(complaints, vocabulary), "sentences")
-    phrasings, topics = _learn_topics(sentences, vocabulary, n_topics)
+    complaints, theme = comments.where("is_complaint"), ["kind", "theme"]
+    raised = (
+        materialize(_faults_and_subjects(complaints, complaint_phrases(comments)), "sentences")
+        .selectExpr(
+            "*", "stack(2, 'fault', fault, subject, 'subject', subject, fault) AS (kind, theme, other)"
+        )
+        .where("theme IS NOT NULL")
+    )
+    examples = last_per_key(
+        raised.groupBy(*theme, "sentence").count(), theme, ["count", "-length(sentence)", "sentence"]
+    )
+    together = raised.where("other IS NOT NULL").groupBy(*theme, "other").count()
+    related = (
+        top_k_per_group(together, theme, [F.desc("count"), "other"], _RELATED_SHOWN)
+        .groupBy(*theme)
+        .agg(F.expr("sort_array(collect_list(struct(posicion, other))).other AS others"))
+    )
     totals = complaints.groupBy("categoria").count().toDF("category", "n_complaints")
     return (
-        sentences.join(phrasings, "said")
-        .groupBy("cluster", "categoria")
+        raised.groupBy(*theme, "categoria")
         .agg(F.expr("count(DISTINCT opinion_no) AS n_comments"))
-        .join(topics, "cluster")
+        .join(examples.join(related, theme, "left"), theme)
         .join(totals, F.expr("categoria <=> category"))
-        .withColumn("share", F.expr("n_comments / n_complaints"))
-        .select("topic", "terms", "example", "categoria", "n_comments", "share")
+        .selectExpr(
+            *theme,
+            "concat_ws(', ', others) AS related",
+            "sentence AS example",
+            "categoria",
+            "n_comments",
+            "n_comments / n_complaints AS share",
+        )
     )
 
 
-def complaint_words(comments: DataFrame, at_most: int) -> list[str]:
-    """The commonest words that a complaint is at least twice as likely to use as other comments."""
-    counts = [
-        F.expr("count_if(is_complaint) AS n_bad"),
-        F.expr("count_if(NOT is_complaint) AS n_other"),
-    ]
+def complaint_phrases(comments: DataFrame) -> DataFrame:
+    """Each `phrase` that a complaint is at least twice as likely to use as another comment.
+
+    Its `evidence` grows with the complaints that use it, with that lift, and with its length.
+    """
+    counts = [F.expr("count_if(is_complaint) n_bad"), F.expr("count_if(NOT is_complaint) n_other")]
     n_bad, n_other = comments.agg(*counts).first()
-    telling = (
-        comments.withColumn("word", F.explode(F.array_distinct(words("comentario"))))
-        .where("length(word) > 2")
-        .groupBy("word")
+    lift = f"(n_bad / {n_bad + 1}D) / ((n_other + 1) / {n_other + 1}D)"
+    return (
+        comments.select("is_complaint", words("comentario").alias("words"))
+        .selectExpr("is_complaint", f"explode({_phrases('words')}) AS phrase")
+        .groupBy("phrase")
         .agg(*counts)
         .where(f"n_bad >= {_MIN_COMPLAINTS}")
         .where(f"n_bad * {n_other}D >= {_MIN_LIFT} * n_other * {n_bad}D")
+        .selectExpr("phrase", f"n_bad * log1p({lift}) * size(split(phrase, ' ')) AS evidence")
     )
-    return [row.word for row in telling.orderBy(F.desc("n_bad"), "word").limit(at_most).collect()]
 
 
-def _sentences(complaints: DataFrame, vocabulary: list[str]) -> DataFrame:
-    """Each sentence that has complaint words, with the sorted set `said` of those words."""
-    known = F.split(F.lit(" ".join(vocabulary)), " ")
-    return (
+def _faults_and_subjects(complaints: DataFrame, telling: DataFrame) -> DataFrame:
+    """Each sentence that has a telling phrase, with its `fault` and, if it names one, `subject`."""
+    said = (
         complaints.selectExpr("*", r"explode(split(comentario, r'[.!?;\n]+')) AS sentence")
-        .withColumn("said", F.sort_array(F.array_intersect(known, words("sentence"))))
-        .where("size(said) > 0")
-        .selectExpr("opinion_no", "categoria", "said", "trim(sentence) AS sentence")
+        .select("opinion_no", "categoria", F.trim("sentence").alias("sentence"))
+        .withColumns({"words": words("sentence"), "sentence_key": F.md5("sentence")})
     )
-
-
-def _learn_topics(
-    sentences: DataFrame, vocabulary: list[str], n_topics: int
-) -> tuple[DataFrame, DataFrame]:
-    """Cluster the distinct phrasings: (said, cluster), and (cluster, topic, terms, example)."""
-    phrasings = sentences.groupBy("said").agg(
-        F.expr("count(*) AS uses"), F.expr("min(struct(length(sentence), sentence)) AS shortest")
+    sentence = ["opinion_no", "sentence_key"]
+    phrases = said.selectExpr(*sentence, f"explode({_phrases('words')}) AS phrase")
+    faults = (
+        splittable_join(phrases, telling, ["phrase"])
+        .groupBy(*sentence)
+        .agg(F.expr("max(struct(evidence, phrase)).phrase AS fault"))
+    )
+    subject = f"nullif(regexp_extract(concat_ws(' ', words), '{_SUBJECT}'), '') AS subject"
+    return said.join(faults, sentence).selectExpr(
+        "opinion_no", "categoria", "sentence", "fault", subject
     )
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "said", "features", binary=True)
-    points = vectorizer.transform(materialize(phrasings, "phrasings"))
-    model = KMeans(
-        k=n_topics, seed=1, distanceMeasure="cosine", weightCol="uses", predictionCol="cluster"
-    ).fit(points)
-    clustered = materialize(model.transform(points).drop("features"), "clusters")
-
-    labels = sorted((_label(c, vocabulary), n) for n, c in enumerate(model.clusterCenters()))
-    rows = [(cluster, topic, label) for topic, (label, cluster) in enumerate(labels, start=1)]
-    topics = small_frame(sentences.sparkSession, rows, "cluster int, topic int, terms string")
-    example = F.expr("min(struct(-uses, shortest)).shortest.sentence AS example")
-    examples = clustered.groupBy("cluster").agg(example)
-    return clustered.select("said", "cluster"), topics.join(examples, "cluster")
 
 
-def _label(centre: np.ndarray, vocabulary: list[str]) -> str:
-    weightiest = (-centre).argsort(kind="stable")[:_TERMS_PER_LABEL]
-    return ", ".join(vocabulary[n] for n in weightiest if centre[n] >= centre.max() / 4)
+def _phrases(words: str) -> str:
+    """SQL for the distinct runs of up to `_LONGEST_PHRASE` words."""
+    runs = (f"concat_ws(' ', slice({words}, i + 1, {n + 1}))" for n in range(_LONGEST_PHRASE))
+    return f"array_distinct(flatten(transform({words}, (word, i) -> array({', '.join(runs)}))))"

@@ -131,12 +131,21 @@ def test_suggestions_get_more_hits_than_best_sellers(spark, larger_shop):
     assert hits(suggested) > hits(most_popular_new_products(earlier))
 
 
-@pytest.mark.parametrize("shortlist", [3, 12, 100])
-def test_lists_are_filled_up_beyond_the_shortlist(spark, warehouse, awkward_shop, shortlist):
+def test_a_buyer_of_niche_products_is_offered_their_niche_companion(spark, warehouse):
+    mainstream = [(buyer, product) for buyer in range(8) for product in range(600)]
+    niche = [(101, 9001), (101, 9002), (102, 9001), (102, 9002), (103, 9001)]
+    bought = small_frame(spark, mainstream + niche, "cliente_id bigint, producto_id bigint")
+    recommendations.learn_suggestions(warehouse, bought)
+    assert warehouse.read(recommendations.SUGGESTION_MODEL).dropna().count() == 602
+    best = recommendations.suggest(warehouse, bought).where("method = 'model' AND posicion = 1")
+    assert dict(rows(best, "cliente_id", "producto_id"))[103] == 9002
+
+
+def test_lists_are_whole_even_for_customers_who_own_nearly_all(spark, warehouse, awkward_shop):
     earlier, _ = bought_by_period(awkward_shop)
     sales = read_table(spark, awkward_shop, SALES_FACT).where("fecha_id < 20260101")
     bought = recommendations.purchases(sales)
-    recommendations.learn_suggestions(warehouse, bought, shortlist)
+    recommendations.learn_suggestions(warehouse, bought, n_companions=2)
     both = recommendations.suggest(warehouse, bought)
     suggestion_lists(both.where("method = 'model'"), earlier)
     popular = suggestion_lists(both.where("method = 'popularity'"), earlier)
@@ -171,18 +180,31 @@ def test_forecasts_are_never_negative_and_never_look_at_the_year_they_forecast(w
     assert min(row[3] for row in busy) >= 0
 
 
-def test_complaints_fall_into_their_themes_per_category(spark):
+def test_complaints_fall_into_their_subjects_and_faults_per_category(spark):
     feed = feed_of(
         spark,
-        *[(1, 1, "El pedido llegó roto.", 2025)] * 4,
-        *[(2, 2, "El pedido tardó semanas", 2025)] * 3,
-        (1, 1, "TARDO SEMANAS! Y llegó roto. Llegó roto.", 2025),
-        *[(1, 5, "El pedido es perfecto", 2025)] * 5,
+        *[(1, 1, "El montaje no va.", 2025)] * 2,
+        *[(2, 2, "EL REPARTO NO VA", 2025)] * 2,
+        *[(1, 1, "Llegó roto.", 2025)] * 2,
+        (1, 1, "El color es bonito! Y llegó roto. Llegó roto.", 2025),
+        *[(1, 5, "El montaje va bien. El reparto va bien. El color es bonito", 2025)] * 5,
     )
     products = frame(spark, DIM_PRODUCT, [(1, "Vaso", "Cocina"), (2, "Mesa", None)])
-    assert rows(complaint_themes(feed, products, n_topics=2)) == [
-        (1, "llego, roto", "Llegó roto", "Cocina", 5, 1.0),
-        (2, "semanas, tardo", "TARDO SEMANAS", None, 3, 1.0),
-        (2, "semanas, tardo", "TARDO SEMANAS", "Cocina", 1, 0.2),
+    assert rows(complaint_themes(feed, products)) == [
+        ("fault", "llego roto", "", "Llegó roto", "Cocina", 3, 0.6),
+        ("fault", "no va", "montaje, reparto", "El montaje no va", None, 2, 1.0),
+        ("fault", "no va", "montaje, reparto", "El montaje no va", "Cocina", 2, 0.4),
+        ("subject", "montaje", "no va", "El montaje no va", "Cocina", 2, 0.4),
+        ("subject", "reparto", "no va", "EL REPARTO NO VA", None, 2, 1.0),
     ]
     assert complaint_themes(feed.where("calificacion = 5"), products).isEmpty()
+
+
+def test_a_rare_theme_is_found_among_thousands_of_commoner_ones(spark):
+    common = [(1, 1, f"fallo{number}", 2025) for number in range(2_100)] * 4
+    feed = feed_of(spark, *common, *[(1, 1, "La tapa chirría", 2025)] * 3, (1, 5, "La tapa", 2025))
+    themes = complaint_themes(feed, frame(spark, DIM_PRODUCT, [(1, "Vaso")]))
+    assert rows(themes.where("n_comments = 3"), "kind", "theme") == [
+        ("fault", "la tapa chirria"),
+        ("subject", "tapa"),
+    ]
