@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 _STRING_OPENING_WITH_BRACE = r"""r'"(\{|\\u007[bB])'"""
+# Opens a string that stands for a number. It begins with a Unicode noncharacter.
+_NUMBER_MARK = "\ufdd0number:"
 
 
 def _followed_by_digest(text: str, value_type: str) -> str:
@@ -46,11 +48,15 @@ def array_elements(text: str) -> Column:
     )
 
 
-def quote_long_numbers(text: str, keys: Sequence[str]) -> Column:
-    """JSON text in which numbers under these keys that a double would blur have become strings."""
-    member = rf'"(?:{"|".join(keys)})"\s*:\s*'
-    number = r"-?(?=[0-9.]{16})(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
-    return F.expr(f"""regexp_replace({text}, r'({member})({number})', '$1"$2"')""")
+def protect_numbers(text: str) -> Column:
+    """JSON text in which every number that Spark would respell has become a marked string.
+
+    Invalid text stays invalid. `member` gives such numbers back exactly as they were written.
+    """
+    safe = r'"(?:[^"\\]++|\\.)*+"|[^"0-9-]++|(?!-0)-?[0-9]++(?![.eE])'
+    number = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
+    pattern = rf"\G((?:{safe})*+)({number})(?!\s*+:)"
+    return F.regexp_replace(text, pattern, f'$1"{_NUMBER_MARK}$2"')
 
 
 def object_members(text: str) -> Column:
@@ -65,7 +71,8 @@ def member(members: str, keys: Sequence[str], default: Column | None = None) ->
     """
     places = [f"nullif(array_position(reverse(map_keys({members})), '{key}'), 0)" for key in keys]
     from_end = f"coalesce({', '.join(places)})"
-    value = F.expr(f"element_at(map_values({members}), -int({from_end}))")
+    marked = F.expr(f"element_at(map_values({members}), -int({from_end}))")
+    value = F.regexp_replace(marked, f'^{_NUMBER_MARK}|"{_NUMBER_MARK}([^"]*)"', "$1")
     if default is None:
         return value
     return F.when(F.expr(f"{from_end} IS NULL"), default).otherwise(value)

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import urllib.error
 import urllib.request
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -68,15 +68,7 @@ def fetch(
     There is no retry or paging, and a failed request only fills `error`. The answers are stored,
     so using the result again requests nothing again. Each task keeps `connections` requests open.
     """
-
-    def get(url: str) -> tuple[int | None, str | None, str | None]:
-        try:
-            with urllib.request.urlopen(url, timeout=timeout) as answer:
-                return answer.status or 200, answer.read().decode("utf-8"), None
-        except urllib.error.HTTPError as error:
-            return error.code, None, str(error)
-        except Exception as error:
-            return None, None, f"{type(error).__name__}: {error}"
+    get = requester(timeout)
 
     def get_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with ThreadPoolExecutor(connections) as pool:
@@ -96,6 +88,21 @@ def fetch(
     return materialize(requests.mapInArrow(get_all, schema), "responses")
 
 
+def requester(timeout: float) -> Callable[[str], tuple[int | None, str | None, str | None]]:
+    """A function from URL to (status, body, error). It is nested so that tasks can carry it."""
+
+    def get(url: str) -> tuple[int | None, str | None, str | None]:
+        try:
+            with urllib.request.urlopen(url, timeout=timeout) as answer:
+                return answer.status or 200, answer.read().decode("utf-8"), None
+        except urllib.error.HTTPError as error:
+            return error.code, None, str(error)
+        except Exception as error:
+            return None, None, f"{type(error).__name__}: {error}"
+
+    return get
+
+
 def describe_responses(responses: DataFrame) -> DataFrame:
     """What each request brought: 'failed', 'invalid' JSON, an 'array' or some 'other' value."""
     outcome = (
@@ -128,8 +135,7 @@ def parse_responses(entity: Entity, responses: DataFrame) -> DataFrame:
     """
     responses = responses.where(f"endpoint = '{ENDPOINTS[entity.name]}'")
     if entity is PRODUCTS:
-        exact = json_text.quote_long_numbers("body", ["precio", "Price"])
-        texts = json_objects(responses.withColumn("body", exact)).withColumns(
+        texts = json_objects(responses).withColumns(
             {
                 "id": _member("id"),
                 "nombre": _member("nombre", "ProductName", default=F.lit("")),
@@ -166,6 +172,7 @@ def json_objects(responses: DataFrame) -> DataFrame:
     elements = F.posexplode(json_text.array_elements("body")).alias("place", "object")
     return (
         responses.where("http_status BETWEEN 200 AND 299")
+        .select("response_id", json_text.protect_numbers("body").alias("body"))
         .select("response_id", elements)
         .where("startswith(object, '{')")
         .selectExpr("response_id", "place + 1 AS posicion", "object")
