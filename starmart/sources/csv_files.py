@@ -4,15 +4,13 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from starmart.functions.numbers import parse_integer, parse_money
 from starmart.functions.text import full_name
-from starmart.operators.ordering import running_sum
 from starmart.sources.base import (
     CUSTOMERS,
     EXTERNAL_NAMES,
@@ -20,12 +18,13 @@ from starmart.sources.base import (
     ORDERS,
     PRODUCTS,
     Entity,
+    MissingFieldError,
     Source,
     json_of,
     parsed_records,
 )
+from starmart.sources.csv_records import read_header, read_records
 from starmart.storage.files import FileSystem
-from starmart.storage.scratch import materialize
 from starmart.tables import CUSTOMER_CELLS, LINE_CELLS, ORDER_CELLS, PRODUCT_CELLS
 
 log = logging.getLogger(__name__)
@@ -59,14 +58,13 @@ class CsvSource(Source):
             folder of part files with equal headers; the parts arrive in the order of their names.
         position_header: A column that numbers the records, if the exports have one. Otherwise
             records are numbered as they stand in the files.
-        multi_line: Whether quoted cells may hold line breaks. Spark cannot split such a file, so
-            deliver large exports in parts or switch this off.
+        strict_columns: Whether a header that lacks a name is an error instead.
     """
 
     folder: str
     files: Mapping[str, str] = field(default_factory=dict)
     position_header: str | None = None
-    multi_line: bool = True
+    strict_columns: bool = False
     tag: str = "csv"
     rereadable = True
 
@@ -74,37 +72,45 @@ class CsvSource(Source):
         cells = self.cells(spark, entity)
         return None if cells is None else parse_cells(entity, cells)
 
+    def with_strict_columns(self) -> CsvSource:
+        return replace(self, strict_columns=True)
+
+    def lacking_columns(self, spark: SparkSession, entity: Entity) -> list[str] | None:
+        """The names that an export's header lacks, or None if there is no such export."""
+        path = self._existing_path(spark, entity)
+        return self._lacking(entity, path, read_header(spark, path)) if path else None
+
     def cells(self, spark: SparkSession, entity: Entity) -> DataFrame | None:
         """An export's cells as text, with each record's position in `line_no`."""
-        path = f"{self.folder}/{self.files.get(entity.name, FILE_NAMES[entity.name])}"
-        wanted = {name: EXTERNAL_NAMES[name] for name in CELL_TABLES[entity].columns[1:]}
-        if self.position_header:
-            wanted["line_no"] = self.position_header
-        header, in_parts = self._header(spark, path)
-        lacking = [title for title in wanted.values() if title not in header]
-        if lacking:
-            log.warning("%s is missing or has no column %s", path, ", ".join(lacking))
+        if not (path := self._existing_path(spark, entity)):
+            return None
+        header, records = read_records(spark, path, numbered=not self.position_header)
+        if lacking := self._lacking(entity, path, header):
+            if self.strict_columns:
+                raise MissingFieldError(f"{path} lacks {', '.join(lacking)}")
             return None
-        # Spark checks each part's header against the schema, whose names must differ beyond case.
-        names = header
-        if len({title.lower() for title in header}) < len(header):
-            names = [f"_c{place}" for place in range(len(header))]
-        schema = StructType([StructField(name, StringType()) for name in names])
-        rows = self._reader(spark).csv(path, schema, header=True, enforceSchema=not in_parts)
-        column_of = dict(zip(header, names))
-        bound = [f"`{column_of[title]}` AS {name}" for name, title in wanted.items()]
+        place_of = {title: place for place, title in enumerate(header)}
+        bound = [f"get(cells, {place_of[t]}) AS {name}" for name, t in self._titles(entity).items()]
         if self.position_header:
-            return rows.selectExpr(*bound).withColumn("line_no", parse_integer("line_no"))
-        return _numbered_as_read(rows, bound)
+            return records.selectExpr(*bound).withColumn("line_no", parse_integer("line_no"))
+        return records.selectExpr("record_no AS line_no", *bound)
 
-    def _reader(self, spark: SparkSession) -> DataFrameReader:
-        return spark.read.options(escape='"', encoding="UTF-8", multiLine=self.multi_line)
+    def _existing_path(self, spark: SparkSession, entity: Entity) -> str | None:
+        path = f"{self.folder}/{self.files.get(entity.name, FILE_NAMES[entity.name])}"
+        if FileSystem(spark, path).count_data_files(path):
+            return path
+        log.warning("%s is missing", path)
+        return None
 
-    def _header(self, spark: SparkSession, path: str) -> tuple[list[str], bool]:
-        """An export's header, empty if there is none, and whether the export has several files."""
-        n_files = FileSystem(spark, path).count_data_files(path)
-        first = self._reader(spark).csv(path).first() if n_files else None
-        return [title or "" for title in first or ()], n_files > 1
+    def _titles(self, entity: Entity) -> dict[str, str]:
+        titles = {name: EXTERNAL_NAMES[name] for name in CELL_TABLES[entity].columns[1:]}
+        return titles | {"line_no": self.position_header} if self.position_header else titles
+
+    def _lacking(self, entity: Entity, path: str, header: list[str]) -> list[str]:
+        lacking = [title for title in self._titles(entity).values() if title not in header]
+        if lacking:
+            log.warning("%s has no column %s", path, ", ".join(lacking))
+        return lacking
 
 
 def parse_cells(entity: Entity, cells: DataFrame) -> DataFrame:
@@ -150,18 +156,3 @@ def parse_cells(entity: Entity, cells: DataFrame) -> DataFrame:
         }
     numbers = [name for name, kind in entity.fields.items() if kind != "string"]
     return parsed_records(cells, fields, numbers, "raw.line_no", json_of("raw"))
-
-
-def _numbered_as_read(rows: DataFrame, columns: list[str]) -> DataFrame:
-    """Number the records from 1 by file name and place in the file, however Spark splits it.
-
-    The cells are stored, so the text is parsed once; each split then learns where it starts.
-    """
-    split = ["file_path", "file_block_start"]
-    places = [f"_metadata.{name}" for name in split] + ["monotonically_increasing_id() AS slot"]
-    cells = materialize(rows.selectExpr(*columns, *places), "cells")
-    sizes = cells.groupBy(*split).agg(F.expr("count(*) AS n"), F.expr("max(slot) AS last_slot"))
-    shifts = running_sum(sizes, split, "n").selectExpr(*split, "bigint(running) - last_slot shift")
-    return cells.join(shifts, split).selectExpr(
-        "slot + shift AS line_no", f"* EXCEPT ({', '.join(split)}, slot, shift)"
-    )
