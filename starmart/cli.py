@@ -1,4 +1,4 @@
-"""The command line: one command per job. The exit code is 1 if a load aborts."""
+"""The command line: one command per job. The exit code is 1 if a load aborts or is refused."""
 
 from __future__ import annotations
 
@@ -10,21 +10,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.catalog import STREAMS, folder_queries
 from starmart.functions.dates import CALENDAR_YEARS, Years, utc_now
+from starmart.operators.constraints import DuplicateKeyError
 from starmart.plans import etl
-from starmart.plans.dimensions import seed_channels
-from starmart.plans.export import export_orders
+from starmart.plans.dimensions import fill_calendar, seed_channels
+from starmart.plans.export import export_orders, export_star
 from starmart.plans.extraction import profile_source
 from starmart.plans.opinion_fact import append_opinions
 from starmart.plans.opinion_sample import OpinionSample
 from starmart.plans.options import LoadAborted, LoadOptions
-from starmart.plans.sales_fact import merge_orders
-from starmart.plans.staging import read_staged, stage_sources
+from starmart.plans.preflight import preflight
+from starmart.plans.refresh_preview import preview_refresh
+from starmart.plans.replay import replay_quarantine
+from starmart.plans.sales_fact import merge_sources
 from starmart.plans.star import load_direct
 from starmart.reports.ad_hoc import run_sql
 from starmart.reports.dashboard import publish_dashboard
 from starmart.reports.load_reports import DIMENSION_REPORTS, FACT_REPORTS, publish_reports
 from starmart.session import build_session
-from starmart.sources.base import LINES, ORDERS, Source
+from starmart.sources.base import Source
 from starmart.sources.csv_files import CsvSource
 from starmart.sources.database import DatabaseSource, open_database
 from starmart.sources.landed import landed_sources
@@ -38,6 +41,7 @@ from starmart.tables import DIM_CHANNEL, OPINION_FEED, OPINION_STAR, SALES_FACT,
 log = logging.getLogger(__name__)
 
 _ROWS_SHOWN = 1_000
+_DATABASE_HELP = "JDBC URL, SQLite file (*.db, *.sqlite) or folder of Parquet tables"
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -59,7 +63,7 @@ def run(spark: SparkSession, args: Namespace) -> int:
     """Run a parsed command on an existing session and return its exit code."""
     try:
         args.command(spark, args)
-    except LoadAborted as abort:
+    except (LoadAborted, DuplicateKeyError) as abort:
         log.error("Load aborted: %s", abort)
         if isinstance(abort, etl.RunFailed):
             _show(abort.report.to_frame(spark))
@@ -86,17 +90,21 @@ def build_parser() -> ArgumentParser:
         return sub
 
     loading = (_warehouse_option, _source_options, _load_options)
+    add(_preflight, _warehouse_option, _csv_options)
+    add(_preview_refresh, *loading)
     add(_etl, *loading, _restart_option)
     add(_load_direct, _warehouse_option, _csv_options, _load_options)
     add(_reload_facts, *loading, _restart_option, _sample_options)
     add(_merge_orders, *loading)
+    add(_replay, _warehouse_option, _years_option)
     add(_seed_channels, _warehouse_option)
     opinions = add(_append_opinions, _warehouse_option, _load_options)
     opinions.add_argument("feed", help="Parquet file or folder of received opinions")
     add(_clear_facts, _warehouse_option)
     add(_adopt, _warehouse_option).add_argument("data_dir", help="folder of <table>.parquet")
     add(_profile, _source_options)
-    add(_export, _csv_options).add_argument("target", help="JDBC URL, SQLite file or shard folder")
+    add(_export, _csv_options).add_argument("target", help=_DATABASE_HELP)
+    add(_export_star, _warehouse_option).add_argument("target", help=_DATABASE_HELP)
     add(_dashboard, _warehouse_option)
     reports = add(_reports, *loading, _restart_option, _sample_options)
     reports.add_argument("group", choices=["dimensions", "facts"])
@@ -105,7 +113,8 @@ def build_parser() -> ArgumentParser:
     sql.add_argument("query")
     sql.add_argument("--limit", type=int, default=14, help="rows to show (default: 14)")
     add(_tables, _warehouse_option)
-    stream = add(_stream, _warehouse_option)
+    add(_compact, _warehouse_option).add_argument("table")
+    stream = add(_stream, _warehouse_option, _years_option)
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("inbox", help="folder with a subfolder of arriving Parquet per table")
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute'")
@@ -118,6 +127,20 @@ def build_parser() -> ArgumentParser:
     return parser
 
 
+def _preflight(spark: SparkSession, args: Namespace) -> None:
+    """Check the exports' headers and the star's unique keys, without writing anything."""
+    findings = preflight(Warehouse(spark, args.warehouse), _csv_source(args))
+    _show(findings)
+    if refused := [row.subject for row in findings.where("outcome = 'refused'").collect()]:
+        raise LoadAborted(f"Refused: {', '.join(refused)}")
+
+
+def _preview_refresh(spark: SparkSession, args: Namespace) -> None:
+    """Show what the main load would do to each month's revenue, without publishing it."""
+    star = Warehouse(spark, args.warehouse).snapshot()
+    _show(preview_refresh(star, _sources(args), _options(args)).orderBy("periodo"))
+
+
 def _etl(spark: SparkSession, args: Namespace) -> None:
     """Extract all sources, stage them and load the sales star."""
     warehouse = Warehouse(spark, args.warehouse)
@@ -141,13 +164,17 @@ def _reload_facts(spark: SparkSession, args: Namespace) -> None:
 
 def _merge_orders(spark: SparkSession, args: Namespace) -> None:
     """Merge the sources' orders into the sales fact, keeping all other orders."""
-    warehouse, options = Warehouse(spark, args.warehouse), _options(args)
-    stage_sources(warehouse, _sources(args), options, [ORDERS, LINES])
-    staging = warehouse.snapshot()
-    merge_orders(warehouse, read_staged(staging, ORDERS), read_staged(staging, LINES), options)
+    warehouse = Warehouse(spark, args.warehouse)
+    merge_sources(warehouse, _sources(args), _options(args))
     _print_counts(warehouse.snapshot().row_counts(SALES_FACT))
 
 
+def _replay(spark: SparkSession, args: Namespace) -> None:
+    """Release the quarantined sales lines whose products, customers and days are known by now."""
+    report = replay_quarantine(Warehouse(spark, args.warehouse), LoadOptions(years=_years(args)))
+    _print_counts(report._asdict())
+
+
 def _seed_channels(spark: SparkSession, args: Namespace) -> None:
     """Add the standard opinion channels that the warehouse lacks."""
     warehouse = Warehouse(spark, args.warehouse)
@@ -192,6 +219,11 @@ def _export(spark: SparkSession, args: Namespace) -> None:
     export_orders(spark, _csv_source(args), open_database(args.target))
 
 
+def _export_star(spark: SparkSession, args: Namespace) -> None:
+    """Copy dimensions and facts into a relational database, and show control totals of the copy."""
+    _show(export_star(Warehouse(spark, args.warehouse), open_database(args.target)))
+
+
 def _dashboard(spark: SparkSession, args: Namespace) -> None:
     """Store and show the data of the sales dashboard."""
     _show(publish_dashboard(Warehouse(spark, args.warehouse)).orderBy("panel", "posicion"))
@@ -221,6 +253,16 @@ def _tables(spark: SparkSession, args: Namespace) -> None:
         print(f"{table.name} ({table.ddl})", *star.paths(table), sep="\n  ")
 
 
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite a table that many appends have left in small folders as one."""
+    with Warehouse(spark, args.warehouse).transaction() as transaction:
+        tables = {table.name: table for table in transaction.tables}
+        if args.table not in tables:
+            raise SystemExit(f"The warehouse has no table {args.table}")
+        table = tables[args.table]
+        _print_counts({table.name: transaction.replace(table, transaction.read(table))})
+
+
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Apply the files that have arrived since a stream's last run."""
     job, tables = STREAMS[args.name]
@@ -229,7 +271,11 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
         for table in tables
     ]
     trigger = {"processingTime": args.every} if args.every else UNTIL_CAUGHT_UP
-    job(Warehouse(spark, args.warehouse), *inputs, trigger=trigger).awaitTermination()
+    warehouse = Warehouse(spark, args.warehouse)
+    if args.years:
+        with warehouse.transaction() as transaction:
+            fill_calendar(transaction, _years(args))
+    job(warehouse, *inputs, trigger=trigger).awaitTermination()
 
 
 def _queries(spark: SparkSession, args: Namespace) -> None:
@@ -254,14 +300,11 @@ def _warehouse_option(parser: ArgumentParser) -> None:
 def _csv_options(parser: ArgumentParser, required: bool = True) -> None:
     parser.add_argument("--csv", required=required, help="folder of the CSV exports")
     _pairs_option(parser, "--csv-file", "NAME", "an entity's file, if not the usual one")
-    parser.add_argument(
-        "--single-line", action="store_true", help="no cell has a line break, so files can be split"
-    )
 
 
 def _source_options(parser: ArgumentParser) -> None:
     _csv_options(parser, required=False)
-    parser.add_argument("--database", help="JDBC URL, SQLite file or folder of SQLite shards")
+    parser.add_argument("--database", help=_DATABASE_HELP)
     parser.add_argument("--api", help="base URL of the REST API")
     _pairs_option(parser, "--api-path", "PATH", "an entity's endpoint; repeat it for pages")
     parser.add_argument("--api-timeout", type=float, default=DEFAULT_TIMEOUT_SECONDS)
@@ -278,8 +321,12 @@ def _load_options(parser: ArgumentParser) -> None:
     parser.add_argument(
         "--quarantine", action="store_true", help="leave bad rows out instead of aborting"
     )
+    _years_option(parser)
+
+
+def _years_option(parser: ArgumentParser) -> None:
     parser.add_argument(
-        "--years", nargs=2, type=int, metavar=("FIRST", "LAST"), help="the calendar's years"
+        "--years", nargs=2, type=int, metavar=("FIRST", "LAST"), help="years to add to the calendar"
     )
 
 
@@ -295,12 +342,15 @@ def _sample_options(parser: ArgumentParser) -> None:
 
 
 def _options(args: Namespace) -> LoadOptions:
-    years = Years(*args.years) if args.years else CALENDAR_YEARS
-    return LoadOptions(strict=not args.quarantine, years=years)
+    return LoadOptions(strict=not args.quarantine, years=_years(args))
+
+
+def _years(args: Namespace) -> Years:
+    return Years(*args.years) if args.years else CALENDAR_YEARS
 
 
 def _csv_source(args: Namespace) -> CsvSource:
-    return CsvSource(args.csv, dict(args.csv_file), multi_line=not args.single_line)
+    return CsvSource(args.csv, dict(args.csv_file))
 
 
 def _sources(args: Namespace) -> list[Source]:

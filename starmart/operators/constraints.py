@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.dates import CALENDAR_YEARS, Years, calendar_day_condition
 from starmart.operators.joins import look_up
+from starmart.operators.merge import union_all
 
 REASON = "reason"
 
@@ -42,11 +42,6 @@ def foreign_key(column: str, target: DataFrame) -> Rule:
     return Rule(column, "foreign_key", f"{column} IS NOT NULL AND _found_{column} IS NULL", target)
 
 
-def calendar_key(column: str, years: Years = CALENDAR_YEARS) -> Rule:
-    """The value must be a key of the calendar of these years. Null passes."""
-    return Rule(column, "foreign_key", f"NOT {calendar_day_condition(column, years)}")
-
-
 def validate(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Keep every row and name the rules it breaks in `reason`, which is null for a valid row.
 
@@ -82,11 +77,20 @@ def violations(rows: DataFrame, rules: Sequence[Rule], *keep: str) -> DataFrame:
     return offenders.selectExpr(*keep, f"inline(array({findings}))").where("broken").drop("broken")
 
 
-def require_unique(rows: DataFrame, key: Sequence[str], name: str) -> None:
-    """Raise `DuplicateKeyError` if two rows of the table `name` share a key."""
-    repeated = rows.groupBy(*key).agg(F.expr("count(*) AS n_rows")).where("n_rows > 1").first()
-    if repeated:
-        raise DuplicateKeyError(f"{name} repeats a key: {repeated.asDict()}")
+def repeated_values(columns: Mapping[str, DataFrame]) -> DataFrame:
+    """For named one-column tables that repeat a value: `subject`, how many values, and their rows."""
+    values = union_all(
+        rows.toDF("value").selectExpr(f"'{subject}' AS subject", "string(value) AS value")
+        for subject, rows in columns.items()
+    )
+    return (
+        values.where("value IS NOT NULL")
+        .groupBy("subject", "value")
+        .agg(F.expr("count(*) AS copies"))
+        .where("copies > 1")
+        .groupBy("subject")
+        .agg(F.expr("count(*) AS n_faults"), F.expr("sum(copies) AS n_rows"))
+    )
 
 
 def _with_targets(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:

@@ -44,4 +44,4 @@ def absent_from(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFr
 
 def upsert(current: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
     """`batch`, whose keys must be unique, and the current rows that it does not replace."""
-    return absent_from(current, batch, key).unionByName(batch)
+    return union_all([absent_from(current, batch, key), batch])

@@ -20,7 +20,7 @@ from starmart.operators.merge import absent_from, upsert
 from starmart.plans.options import LoadOptions
 from starmart.plans.quarantine import set_aside, verdicts
 from starmart.session import run_together, small_frame
-from starmart.storage.warehouse import Transaction
+from starmart.storage.warehouse import Snapshot, Transaction
 from starmart.tables import DIM_CHANNEL, DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, Table
 
 # The standard opinion channels, in the order in which they get their ids.
@@ -73,6 +73,11 @@ def calendar(spark: SparkSession, years: Years = CALENDAR_YEARS) -> DataFrame:
     )
 
 
+def stored_calendar(star: Snapshot) -> DataFrame:
+    """The warehouse's calendar, or that of the usual years if no load has stored one yet."""
+    return star.read(DIM_DATE) if star.paths(DIM_DATE) else calendar(star.spark)
+
+
 def fill_calendar(transaction: Transaction, years: Years = CALENDAR_YEARS) -> int:
     """Add the days that the calendar lacks and count them; existing rows stay as they are."""
     days = calendar(transaction.spark, years)
@@ -97,5 +102,6 @@ def seed_channels(transaction: Transaction, run_at: datetime) -> list[str]:
 
 
 def _upsert(transaction: Transaction, table: Table, batch: DataFrame, run_at: datetime) -> None:
+    table = transaction.as_stored(table)
     merged = upsert(transaction.read(table), with_audit_times(batch, run_at), table.key)
     transaction.replace(table, merged)

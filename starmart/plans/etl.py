@@ -11,12 +11,22 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.plans.extraction import Delivery
 from starmart.plans.opinion_sample import OpinionSample, append_sample
 from starmart.plans.options import LoadAborted, LoadOptions
+from starmart.plans.preflight import require_unique_keys
 from starmart.plans.staging import stage_sources
 from starmart.plans.star import load_staged
 from starmart.session import small_frame
 from starmart.sources.base import Source
 from starmart.storage.warehouse import Transaction, Warehouse
-from starmart.tables import DIM_CHANNEL, DIM_CUSTOMER, DIM_PRODUCT, FACTS, SALES_FACT, STAGING
+from starmart.tables import (
+    DIM_CHANNEL,
+    DIM_CUSTOMER,
+    DIM_PRODUCT,
+    DIMENSIONS,
+    FACTS,
+    SALES_DIMENSIONS,
+    SALES_FACT,
+    STAGING,
+)
 
 log = logging.getLogger(__name__)
 
@@ -70,6 +80,7 @@ def run_etl(
     Staging is published on its own, so after a stop or an abort `skip_extract` loads from it again
     without touching any source. Raises `RunFailed` if the load aborts.
     """
+    require_unique_keys(warehouse, SALES_DIMENSIONS, options)
     deliveries = [] if skip_extract else stage_sources(warehouse, sources, options)
     tables = (DIM_PRODUCT, DIM_CUSTOMER, SALES_FACT)
     try:
@@ -95,6 +106,7 @@ def reload_facts(
     Clearing and loading are published together, so the old facts stay readable until the new ones
     are valid, and for good if this raises `LoadAborted`.
     """
+    require_unique_keys(warehouse, DIMENSIONS, options)
     deliveries = [] if skip_extract else stage_sources(warehouse, sources, options)
     with warehouse.transaction() as transaction:
         removed = clear_facts(transaction)

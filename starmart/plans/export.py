@@ -1,13 +1,26 @@
-"""Publishing orders and lines from another source into the relational database."""
+"""Publishing to a relational database: another source's orders, or the whole star."""
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from collections.abc import Mapping
 
-from starmart.operators.constraints import accepted
-from starmart.operators.merge import last_per_key
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from starmart.operators.constraints import Rule, accepted, foreign_key, not_null, validate
+from starmart.operators.joins import splittable_join
+from starmart.operators.merge import last_per_key, union_all
+from starmart.plans.options import LoadOptions
+from starmart.plans.preflight import require_unique_keys
+from starmart.plans.quarantine import NOT_EXPORTED, entries, renew, verdicts
 from starmart.sources.base import ARRIVAL, Source
 from starmart.sources.database import DATABASE_TABLES, Database, database_names
+from starmart.storage.warehouse import Warehouse
+from starmart.tables import DIM_CHANNEL, DIMENSIONS, FACTS, QUARANTINE, Table
+
+# The columns whose values, and those whose lengths, make a table's control totals.
+_MEASURES = ("precio", "monto_total", "calificacion")
+_TEXTS = ("nombre", "nombre_completo", "nombre_mes", "comentario")
 
 
 def export_orders(spark: SparkSession, source: Source, target: Database) -> None:
@@ -20,3 +33,53 @@ def export_orders(spark: SparkSession, source: Source, target: Database) -> None
         latest = last_per_key(accepted(source.records(spark, entity)), entity.key, [ARRIVAL])
         batches[table] = database_names(entity, latest)
     target.upsert(batches)
+
+
+def export_star(warehouse: Warehouse, target: Database) -> DataFrame:
+    """Replace the target's copies of all six tables together, and return their control totals.
+
+    A repeated id or day fails the export. A row is left out, and quarantined, if it lacks a
+    mandatory value, refers to a row that is not exported, or is a channel whose name also has a
+    lower id. The totals describe the target as it is read back.
+    """
+    options, tables = LoadOptions(allow_repeated_channels=True), (*DIMENSIONS, *FACTS)
+    require_unique_keys(warehouse, tables, options)
+    exported, findings = {}, []
+    with warehouse.transaction() as transaction:
+        for table in tables:
+            checked = _check(table, transaction.read(table), exported)
+            exported[table.name] = accepted(checked)
+            findings.append(verdicts(checked, table.name))
+        renew(transaction, NOT_EXPORTED, entries(union_all(findings), "export", options.run_at))
+        left_out = transaction.read(QUARANTINE, NOT_EXPORTED).where("step = 'export'")
+        n_rejected = dict(left_out.groupBy("entity").count().collect())
+        target.replace({table: exported[table.name] for table in tables})
+    return union_all(
+        _control_totals(table, target.read(warehouse.spark, table), n_rejected.get(table.name, 0))
+        for table in tables
+    )
+
+
+def _check(table: Table, rows: DataFrame, exported: Mapping[str, DataFrame]) -> DataFrame:
+    rules = [not_null(column) for column in (*table.key, *table.required)]
+    rules += [foreign_key(column, exported[name]) for column, name in table.references.items()]
+    if table == DIM_CHANNEL:
+        firsts = rows.dropna(subset="nombre").groupBy("nombre").agg(F.min("id").alias("first_id"))
+        rows = splittable_join(rows, firsts, ["nombre"], "left")
+        rules.append(Rule("nombre", "unique", "id > first_id"))
+    return validate(rows, rules).select(*table.columns, "reason")
+
+
+def _control_totals(table: Table, rows: DataFrame, n_rejected: int) -> DataFrame:
+    measure = next((column for column in _MEASURES if column in table.columns), "int(NULL)")
+    text = next((column for column in _TEXTS if column in table.columns), "string(NULL)")
+    return rows.selectExpr(
+        f"'{table.name}' AS tabla",
+        "count(*) AS n_rows",
+        f"{n_rejected}L AS n_rejected",
+        "bigint(max(id)) AS max_id",
+        f"min({measure})::decimal(18,4) AS lowest",
+        f"max({measure})::decimal(18,4) AS highest",
+        f"sum({measure})::decimal(38,4) AS total",
+        f"sum(length({text})) AS n_chars",
+    )

@@ -17,7 +17,7 @@ from starmart.plans.options import LoadOptions
 from starmart.plans.quarantine import set_aside, verdicts
 from starmart.session import run_together
 from starmart.sources.base import ARRIVAL, ENTITIES, Entity, Source
-from starmart.storage.scratch import materialize
+from starmart.storage.scratch import materialize, release
 from starmart.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -75,7 +75,10 @@ def extract_all(
     options: LoadOptions,
     entities: Sequence[Entity] = ENTITIES,
 ) -> list[Delivery]:
-    """Extract all sources at the same time. One that fails is skipped and the others go on."""
+    """Extract all sources at the same time. One that cannot be read is skipped.
+
+    A failure to write the quarantine or the scratch folder is not the source's, and is raised.
+    """
     tags = [source.tag for source in sources]
     if len(set(tags)) < len(tags):
         raise ValueError(f"Every source needs its own tag: {', '.join(tags)}")
@@ -85,6 +88,9 @@ def extract_all(
         try:
             delivery = extract(warehouse, source, options, entities)
         except Exception as error:
+            # One Spark job both reads and writes, so only reading again tells which side failed.
+            if _is_readable(warehouse.spark, source, entities):
+                raise
             log.exception("Source %s failed", source.tag)
             summary = str(error).strip().partition("\n")[0]
             delivery = Delivery(source.tag, problem=f"{type(error).__name__}: {summary}")
@@ -136,6 +142,17 @@ def _read(spark: SparkSession, source: Source, entity: Entity) -> DataFrame | No
     return records if records is None or source.rereadable else materialize(records, entity.name)
 
 
+def _is_readable(spark: SparkSession, source: Source, entities: Sequence[Entity]) -> bool:
+    # Sources may use the scratch folder themselves, so it must be known to work.
+    release(materialize(spark.range(1), "probe"))
+    try:
+        for entity in entities:
+            source.records(spark, entity).write.format("noop").mode("append").save()
+    except Exception:
+        return False
+    return True
+
+
 def _screen(
     warehouse: Warehouse, tag: str, records: Mapping[Entity, DataFrame], options: LoadOptions
 ) -> tuple[dict[Entity, int], dict[Entity, int]]:

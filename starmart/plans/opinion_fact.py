@@ -7,29 +7,29 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.dates import CALENDAR_YEARS, Years
 from starmart.functions.text import SENTIMENTS, sentiment
-from starmart.operators.constraints import (
-    Rule,
-    accepted,
-    calendar_key,
-    domain,
-    foreign_key,
-    not_null,
-    validate,
-)
+from starmart.operators.constraints import Rule, accepted, domain, foreign_key, not_null, validate
 from starmart.operators.ordering import number_rows
-from starmart.plans.dimensions import fill_calendar, with_audit_times
+from starmart.plans.dimensions import fill_calendar, stored_calendar, with_audit_times
 from starmart.plans.options import LoadOptions, abort_if_strict
+from starmart.plans.preflight import require_unique_keys
 from starmart.plans.quarantine import set_aside, verdicts
 from starmart.session import run_together
-from starmart.storage.warehouse import Snapshot, Warehouse
-from starmart.tables import DIM_CHANNEL, DIM_CUSTOMER, DIM_PRODUCT, OPINION_FACT, OPINION_STAR
+from starmart.storage.scratch import temporary_copies
+from starmart.storage.warehouse import Snapshot, Transaction, Warehouse
+from starmart.tables import (
+    DIM_CHANNEL,
+    DIM_CUSTOMER,
+    DIM_PRODUCT,
+    DIMENSIONS,
+    OPINION_FACT,
+    OPINION_STAR,
+)
 
 log = logging.getLogger(__name__)
 
 
-def opinion_rules(star: Snapshot, years: Years = CALENDAR_YEARS) -> list[Rule]:
+def opinion_rules(star: Snapshot) -> list[Rule]:
     """What the fact demands of a received opinion. It may be anonymous and it may be unrated."""
     return [
         not_null("producto_id"),
@@ -38,38 +38,50 @@ def opinion_rules(star: Snapshot, years: Years = CALENDAR_YEARS) -> list[Rule]:
         foreign_key("fuente_id", star.read(DIM_CHANNEL)),
         foreign_key("producto_id", star.read(DIM_PRODUCT)),
         foreign_key("cliente_id", star.read(DIM_CUSTOMER)),
-        calendar_key("fecha_id", years),
+        foreign_key("fecha_id", stored_calendar(star)),
         domain("calificacion", "BETWEEN 1 AND 5"),
     ]
 
 
-def check_opinions(feed: DataFrame, star: Snapshot, years: Years = CALENDAR_YEARS) -> DataFrame:
+def check_opinions(feed: DataFrame, star: Snapshot) -> DataFrame:
     """Add `reason`, and the rating's `sentimiento` unless the feed brings its own."""
     if "sentimiento" not in feed.columns:
         feed = feed.withColumn("sentimiento", sentiment("calificacion"))
-    return validate(feed, [*opinion_rules(star, years), domain("sentimiento", f"IN {SENTIMENTS}")])
+    return validate(feed, [*opinion_rules(star), domain("sentimiento", f"IN {SENTIMENTS}")])
+
+
+def open_opinion_star(transaction: Transaction, options: LoadOptions) -> None:
+    """Create missing tables and calendar days, and fail if a dimension repeats a key."""
+    transaction.create(*OPINION_STAR)
+    run_together(
+        transaction.spark,
+        [
+            lambda: require_unique_keys(transaction.warehouse, DIMENSIONS, options),
+            lambda: fill_calendar(transaction, options.years),
+        ],
+    )
 
 
+@temporary_copies()
 def append_opinions(warehouse: Warehouse, feed: DataFrame, options: LoadOptions) -> int:
     """Append the valid opinions of a stored feed and count them. Nothing is deduplicated.
 
     Ids continue after the fact's highest, without gaps, in the order of `opinion_no`.
     """
     with warehouse.transaction() as transaction:
-        transaction.create(*OPINION_STAR)
+        open_opinion_star(transaction, options)
         # Redelivered rows are equal, so their place in the scan lets many of them span ranges.
         copies = feed.selectExpr("*", "monotonically_increasing_id() AS copy_no")
-        checked = check_opinions(copies, transaction, options.years)
+        checked = check_opinions(copies, transaction)
         order = [F.expr("reason IS NOT NULL"), "opinion_no", "copy_no"]
         numbered = number_rows(checked, order, "id", transaction.highest_id(OPINION_FACT))
         valid = with_audit_times(accepted(numbered), options.run_at)
         offenders = verdicts(numbered.drop("id", "copy_no"), OPINION_FACT.name)
-        n_appended, n_offenders, _ = run_together(
+        n_appended, n_offenders = run_together(
             warehouse.spark,
             [
                 lambda: transaction.append(OPINION_FACT, valid),
                 lambda: set_aside(warehouse, offenders, "load", options.run_at),
-                lambda: fill_calendar(transaction, options.years),
             ],
         )
         abort_if_strict(n_offenders, options)

@@ -13,18 +13,13 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import Years
 from starmart.functions.text import SENTIMENTS, external_id, sentiment
 from starmart.operators.ordering import number_rows
-from starmart.plans.dimensions import fill_calendar, seed_channels, with_audit_times
+from starmart.plans.dimensions import seed_channels, with_audit_times
+from starmart.plans.opinion_fact import open_opinion_star
 from starmart.plans.options import LoadOptions
 from starmart.session import run_together
+from starmart.storage.scratch import temporary_copies
 from starmart.storage.warehouse import Snapshot, Transaction
-from starmart.tables import (
-    DIM_CHANNEL,
-    DIM_CUSTOMER,
-    DIM_DATE,
-    DIM_PRODUCT,
-    OPINION_FACT,
-    OPINION_STAR,
-)
+from starmart.tables import DIM_CHANNEL, DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, OPINION_FACT
 
 log = logging.getLogger(__name__)
 
@@ -72,13 +67,13 @@ class OpinionSample:
     comments: Mapping[str, Sequence[str]] = field(default_factory=lambda: SAMPLE_COMMENTS)
 
 
+@temporary_copies()
 def append_sample(transaction: Transaction, sample: OpinionSample, options: LoadOptions) -> int:
     """Append sampled opinions and count them, adding missing channels first.
 
     Without products, or without calendar days in the sample's years, nothing is added at all.
     """
-    transaction.create(*OPINION_STAR)
-    fill_calendar(transaction, options.years)
+    open_opinion_star(transaction, options)
     keys = valid_keys(transaction, sample.years)
     if keys["producto_id"].isEmpty() or keys["fecha_id"].isEmpty():
         return 0

@@ -17,14 +17,16 @@ class LoadOptions:
             aborts the load. If false, only the bad rows are left out. Either way they are written
             to the quarantine.
         run_at: The time stamped on everything that the run writes.
-        years: The years of the calendar; facts on other days are violations.
+        years: The years that the stored calendar must have. Facts on days it lacks are violations.
         allow_empty: Whether a run may empty the sales fact because no source had any record.
+        allow_repeated_channels: Whether opinions may be loaded although two channels share a name.
     """
 
     strict: bool = True
     run_at: datetime = field(default_factory=utc_now)
     years: Years = CALENDAR_YEARS
     allow_empty: bool = False
+    allow_repeated_channels: bool = False
 
 
 class LoadAborted(RuntimeError):

@@ -1,4 +1,8 @@
-"""Keeping the rows that a job turned down, each with its reason."""
+"""Keeping the rows that a job turned down, each with its reason.
+
+Most of the quarantine is a log that only grows. Two of its partitions are kept current instead: the
+sales lines that the published fact is still without, and the rows that the last export left out.
+"""
 
 from __future__ import annotations
 
@@ -10,8 +14,14 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import utc_literal
 from starmart.operators.constraints import REASON, rejected
 from starmart.sources.base import json_of
+from starmart.storage.layout import Layout, Partitions
 from starmart.storage.warehouse import Transaction, Warehouse
-from starmart.tables import QUARANTINE
+from starmart.tables import QUARANTINE, SALES_FACT
+
+IS_HELD_LINE = f"step = 'load' AND entity = '{SALES_FACT.name}'"
+_BY_LIFETIME = Layout(f"CASE WHEN {IS_HELD_LINE} THEN 1 WHEN step = 'export' THEN 2 ELSE 0 END")
+HELD_LINES = Partitions(_BY_LIFETIME, frozenset([1]))
+NOT_EXPORTED = Partitions(_BY_LIFETIME, frozenset([2]))
 
 
 def verdicts(rows: DataFrame, entity: str) -> DataFrame:
@@ -21,12 +31,22 @@ def verdicts(rows: DataFrame, entity: str) -> DataFrame:
     return rows.selectExpr(f"'{entity}' AS entity", REASON, f"{record} AS record")
 
 
+def entries(checked: DataFrame, step: str, run_at: datetime) -> DataFrame:
+    """Those `verdicts` that have a reason, as rows of the quarantine."""
+    return rejected(checked).withColumns({"run_at": utc_literal(run_at), "step": F.lit(step)})
+
+
+def renew(transaction: Transaction, kind: Partitions, current: DataFrame) -> None:
+    """Make these `entries` the quarantine's only `HELD_LINES`, or its only `NOT_EXPORTED` rows."""
+    others = transaction.read(QUARANTINE, kind).where(~F.expr(kind.layout.sql).isin(*kind.numbers))
+    transaction.replace_partitions(QUARANTINE, kind, others.unionByName(current))
+
+
 def add_to_quarantine(
     transaction: Transaction, checked: DataFrame, step: str, run_at: datetime
 ) -> int:
     """Append those `verdicts` that have a reason, and count them."""
-    entries = rejected(checked).withColumns({"run_at": utc_literal(run_at), "step": F.lit(step)})
-    return transaction.append(QUARANTINE, entries)
+    return transaction.append(QUARANTINE, entries(checked, step, run_at), _BY_LIFETIME)
 
 
 def set_aside(warehouse: Warehouse, checked: DataFrame, step: str, run_at: datetime) -> int:

@@ -12,21 +12,34 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.dates import utc_literal
+from starmart.functions.dates import Years, utc_literal
 from starmart.operators.merge import union_all
 from starmart.plans import dimensions, etl
+from starmart.plans.export import export_orders, export_star
 from starmart.plans.opinion_fact import append_opinions
 from starmart.plans.opinion_sample import OpinionSample, append_sample
 from starmart.plans.options import LoadOptions
+from starmart.plans.refresh_preview import preview_refresh
+from starmart.plans.replay import replay_quarantine
 from starmart.plans.sales_fact import merge_orders
 from starmart.plans.staging import read_staged, stage_sources
-from starmart.plans.star import load_staged
+from starmart.plans.star import load_staged, load_star
+from starmart.reports.sales import with_names
 from starmart.session import small_frame
 from starmart.sources.base import CUSTOMERS, LINES, ORDERS, PRODUCTS, Entity
-from starmart.sources.landed import LandedDatabaseSource, landed_orders_and_lines, landed_sources
-from starmart.storage.folder import read_table, sandbox
+from starmart.sources.landed import (
+    LandedCsvSource,
+    LandedDatabaseSource,
+    landed_orders_and_lines,
+    landed_sources,
+)
+from starmart.sources.parquet_database import ParquetDatabase
+from starmart.storage.folder import folder_snapshot, read_table, sandbox
+from starmart.storage.scratch import scratch_path
 from starmart.storage.warehouse import Warehouse
 from starmart.tables import (
+    DB_LINES,
+    DB_ORDERS,
     DIM_CHANNEL,
     DIM_CUSTOMER,
     DIM_DATE,
@@ -39,8 +52,8 @@ from starmart.tables import (
     SALES_FACT,
 )
 
-# A fixed run time makes trial runs repeatable.
-TRIAL = LoadOptions(strict=False, run_at=datetime(2027, 1, 1))
+# A fixed run time makes trial runs repeatable. A data folder may name two channels alike.
+TRIAL = LoadOptions(strict=False, run_at=datetime(2027, 1, 1), allow_repeated_channels=True)
 
 # Opinions received before this moment are the backlog; the others are the current delivery.
 BACKLOG_END = datetime(2026, 1, 1)
@@ -195,6 +208,49 @@ def sales_fact_incremental_merge(spark: SparkSession, data_dir: str) -> DataFram
     return sales.selectExpr("* EXCEPT (creado_en)", f"id > {last_old_id} AS merged")
 
 
+def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The database's sales, with the lines `released` by newer dimensions and a wider calendar."""
+    warehouse = sandbox(spark, data_dir, DIM_PRODUCT, DIM_CUSTOMER)
+    stage_sources(warehouse, [LandedDatabaseSource(data_dir)], TRIAL)
+    with warehouse.transaction() as transaction:
+        load_staged(transaction, TRIAL)
+        last_loaded_id = transaction.highest_id(SALES_FACT)
+    late = [PRODUCTS, CUSTOMERS]
+    stage_sources(warehouse, landed_sources(data_dir), TRIAL, late)
+    with warehouse.transaction() as transaction:
+        load_star(transaction, {entity: read_staged(transaction, entity) for entity in late}, TRIAL)
+    replay_quarantine(warehouse, replace(TRIAL, years=Years(2019, 2030)))
+    tables = map(warehouse.snapshot().read, (SALES_FACT, DIM_PRODUCT, DIM_CUSTOMER, DIM_DATE))
+    return with_names(*tables).selectExpr(
+        "id", *SALES_FACT.required, "producto", "cliente", "fecha", f"id > {last_loaded_id} released"
+    )
+
+
+def refresh_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's revenue before and after a full refresh, and what makes up the difference."""
+    star = folder_snapshot(spark, data_dir, *_STANDING_STAR)
+    return preview_refresh(star, landed_sources(data_dir), TRIAL)
+
+
+def relational_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order database after the CSV orders and lines have replaced or joined its rows."""
+    database = ParquetDatabase(sandbox(spark, data_dir, DB_ORDERS, DB_LINES).location)
+    export_orders(spark, LandedCsvSource(data_dir), database)
+    tables = union_all(
+        database.read(spark, table).selectExpr(f"'{table.name}' AS tabla", "*")
+        for table in (DB_ORDERS, DB_LINES)
+    )
+    columns = "tabla order_id product_id customer_id order_date status quantity total_price"
+    return tables.selectExpr(*columns.split())
+
+
+def warehouse_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Control totals of the whole star, opinions included, as a relational target received it."""
+    warehouse = sandbox(spark, data_dir, *_STANDING_STAR, DIM_CHANNEL)
+    load_opinion_feed(warehouse, data_dir)
+    return export_star(warehouse, ParquetDatabase(scratch_path(spark, "reporting")))
+
+
 def load_opinion_feed(warehouse: Warehouse, data_dir: str) -> None:
     """Append the folder's opinions in two loads, the backlog first."""
     feed = read_table(warehouse.spark, data_dir, OPINION_FEED)

@@ -2,29 +2,57 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.dates import CALENDAR_YEARS, Years, key_from_text
-from starmart.operators.constraints import (
-    accepted,
-    calendar_key,
-    foreign_key,
-    not_null,
-    validate,
-)
+from starmart.functions.dates import key_from_text
+from starmart.operators.constraints import Rule, accepted, foreign_key, not_null, validate
+from starmart.operators.merge import absent_from
 from starmart.operators.ordering import number_rows
-from starmart.plans.dimensions import fill_calendar, with_audit_times
+from starmart.plans.dimensions import fill_calendar, stored_calendar, with_audit_times
+from starmart.plans.extraction import extract_all
 from starmart.plans.options import LoadOptions, abort_if_strict
-from starmart.plans.quarantine import set_aside, verdicts
-from starmart.sources.base import ARRIVAL
+from starmart.plans.preflight import require_unique_keys
+from starmart.plans.quarantine import HELD_LINES, IS_HELD_LINE, entries, renew, set_aside, verdicts
+from starmart.plans.staging import consolidate
+from starmart.session import run_together
+from starmart.sources.base import ARRIVAL, LINES, ORDERS, Source
+from starmart.storage.layout import BY_ORDER, Layout
+from starmart.storage.scratch import temporary_copies
 from starmart.storage.warehouse import Snapshot, Transaction, Warehouse
-from starmart.tables import DIM_CUSTOMER, DIM_PRODUCT, SALES_FACT, SALES_STAR
+from starmart.tables import (
+    DIM_CUSTOMER,
+    DIM_PRODUCT,
+    QUARANTINE,
+    SALES_DIMENSIONS,
+    SALES_FACT,
+    SALES_STAR,
+)
+
+
+def order_rules(star: Snapshot) -> list[Rule]:
+    """What the fact demands of a line's order."""
+    return [
+        not_null("cliente_id"),
+        foreign_key("cliente_id", star.read(DIM_CUSTOMER)),
+        not_null("fecha_id"),
+        foreign_key("fecha_id", stored_calendar(star)),
+    ]
 
 
-def match_lines(
-    orders: DataFrame, lines: DataFrame, star: Snapshot, years: Years = CALENDAR_YEARS
-) -> DataFrame:
+def line_rules(star: Snapshot) -> list[Rule]:
+    """What the fact demands of the line itself."""
+    return [
+        not_null("producto_id"),
+        foreign_key("producto_id", star.read(DIM_PRODUCT)),
+        not_null("cantidad"),
+        not_null("monto_total"),
+    ]
+
+
+def match_lines(orders: DataFrame, lines: DataFrame, star: Snapshot) -> DataFrame:
     """Join lines to their orders and check them against the star's dimensions.
 
     The result has the fact's columns and a `reason` where a line may not be loaded. Lines without
@@ -36,57 +64,106 @@ def match_lines(
         F.expr("id_cliente AS cliente_id"),
         key_from_text("fecha").alias("fecha_id"),
     )
-    order_rules = [
-        not_null("cliente_id"),
-        foreign_key("cliente_id", star.read(DIM_CUSTOMER)),
-        not_null("fecha_id"),
-        calendar_key("fecha_id", years),
-    ]
-    line_rules = [
-        not_null("producto_id"),
-        foreign_key("producto_id", star.read(DIM_PRODUCT)),
-        not_null("cantidad"),
-        not_null("monto_total"),
-    ]
     sold = lines.withColumnRenamed("id_producto", "producto_id")
-    return validate(sold.join(validate(dated, order_rules), "id_pedido"), line_rules)
+    return validate(sold.join(validate(dated, order_rules(star)), "id_pedido"), line_rules(star))
 
 
-def prepare_sales(
+def refresh_sales(
     transaction: Transaction,
     orders: DataFrame,
     lines: DataFrame,
     options: LoadOptions,
-    after_id: int = 0,
-) -> tuple[DataFrame, int]:
-    """The valid lines as fact rows, and the number of lines that went to the quarantine.
+    n_earlier_offenders: int = 0,
+) -> int:
+    """Replace the fact, and the quarantine's held lines, of which it returns the number."""
+    sales, held = _prepare(transaction, orders, lines, options, 0, n_earlier_offenders)
+    steps = [
+        held.count,
+        lambda: renew(transaction, HELD_LINES, held),
+        lambda: transaction.replace(SALES_FACT, sales, BY_ORDER),
+    ]
+    return run_together(transaction.spark, steps)[0]
 
-    Ids follow `after_id` without gaps, by order, product and, for repeated lines, arrival.
-    """
-    checked = match_lines(orders, lines, transaction, options.years)
-    # Offenders sort last, so one stored pass serves the ids and the quarantine.
-    order = [F.expr("reason IS NOT NULL"), "id_pedido", "producto_id"]
-    if ARRIVAL in lines.columns:
-        order.append(ARRIVAL)
-    numbered = number_rows(checked, order, "id", after_id)
-    offenders = verdicts(numbered.drop("id"), SALES_FACT.name)
-    n_offenders = set_aside(transaction.warehouse, offenders, "load", options.run_at)
-    return with_audit_times(accepted(numbered), options.run_at), n_offenders
+
+@temporary_copies()
+def merge_sources(warehouse: Warehouse, sources: Sequence[Source], options: LoadOptions) -> None:
+    """`merge_orders` with what the sources deliver. Staging keeps the last full extraction."""
+    require_unique_keys(warehouse, SALES_DIMENSIONS, options)
+    deliveries = extract_all(warehouse, sources, options, [ORDERS, LINES])
+    suppliers = {e: [d for d in deliveries if d.has_records(e)] for e in (ORDERS, LINES)}
+    if all(suppliers.values()):
+        orders, lines = (consolidate(e, found).drop("fuente") for e, found in suppliers.items())
+        merge_orders(warehouse, orders, lines, options)
 
 
+@temporary_copies()
 def merge_orders(
-    warehouse: Warehouse, orders: DataFrame, lines: DataFrame, options: LoadOptions
+    warehouse: Warehouse,
+    orders: DataFrame,
+    lines: DataFrame,
+    options: LoadOptions,
+    layout: Layout = BY_ORDER,
 ) -> int:
     """Replace the fact's rows of every order that has a valid new line; leave the rest alone.
 
-    Only files that hold such an order are rewritten. Returns the id that the new rows follow.
+    Only those orders' partitions are read and written. Returns the id that the new rows follow.
     """
+    require_unique_keys(warehouse, SALES_DIMENSIONS, options)
     with warehouse.transaction() as transaction:
         transaction.create(*SALES_STAR)
         fill_calendar(transaction, options.years)
         highest_id = transaction.highest_id(SALES_FACT)
-        sales, n_offenders = prepare_sales(transaction, orders, lines, options, highest_id)
-        abort_if_strict(n_offenders, options)
-        transaction.delete(SALES_FACT, sales.select("id_pedido"))
-        transaction.append(SALES_FACT, sales)
+        sales, held = _prepare(transaction, orders, lines, options, highest_id)
+        touched = layout.touched_by(sales)
+        others = absent_from(transaction.read(SALES_FACT, touched), sales, ["id_pedido"])
+        merged = others.unionByName(sales.select(*SALES_FACT.columns))
+        delivered = sales.select("id_pedido").union(with_line_values(held).select("id_pedido"))
+        still_held = absent_from(held_lines(transaction), delivered, ["id_pedido"])
+        held = still_held.select(*QUARANTINE.columns).unionByName(held)
+        run_together(
+            warehouse.spark,
+            [
+                lambda: transaction.replace_partitions(SALES_FACT, touched, merged),
+                lambda: renew(transaction, HELD_LINES, held),
+            ],
+        )
     return highest_id
+
+
+def held_lines(star: Snapshot) -> DataFrame:
+    """The quarantine's entries for lines that the fact is still without, with their values."""
+    return with_line_values(star.read(QUARANTINE, HELD_LINES).where(IS_HELD_LINE))
+
+
+def with_line_values(held: DataFrame) -> DataFrame:
+    """Add the fact's columns from each entry's record; its day key may be far from a real one."""
+    types = {column: SALES_FACT.types[column] for column in SALES_FACT.required}
+    ddl = ", ".join(f"{column} {kind}" for column, kind in (types | {"fecha_id": "bigint"}).items())
+    return held.select("*", F.inline(F.array(F.from_json("record", ddl))))
+
+
+def _prepare(
+    transaction: Transaction,
+    orders: DataFrame,
+    lines: DataFrame,
+    options: LoadOptions,
+    after_id: int,
+    n_earlier_offenders: int = 0,
+) -> tuple[DataFrame, DataFrame]:
+    """The valid lines as fact rows, and the others as entries for the quarantine.
+
+    Ids follow `after_id` without gaps, by order, product and, for repeated lines, arrival. A strict
+    load looks for offenders first, so that it aborts without having sorted anything.
+    """
+    checked = match_lines(orders, lines, transaction)
+    if options.strict:
+        offenders = verdicts(checked, SALES_FACT.name)
+        n_offenders = set_aside(transaction.warehouse, offenders, "aborted load", options.run_at)
+        abort_if_strict(n_earlier_offenders + n_offenders, options)
+    # Offenders sort last, so one stored pass serves the ids and the quarantine.
+    order = [F.expr("reason IS NOT NULL"), "id_pedido", "producto_id"]
+    if ARRIVAL in lines.columns:
+        order.append(ARRIVAL)
+    numbered = number_rows(checked, order, "id", after_id)
+    held = entries(verdicts(numbered.drop("id"), SALES_FACT.name), "load", options.run_at)
+    return with_audit_times(accepted(numbered), options.run_at), held

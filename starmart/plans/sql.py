@@ -226,3 +226,80 @@ UNION ALL SELECT 'dim_producto', 0, count(*) FROM dim_producto
 UNION ALL SELECT 'dim_cliente', 0, count(*) FROM dim_cliente
 UNION ALL SELECT 'dim_fuente', 0, count(*) FROM dim_fuente
 """
+
+_LAST_ORDERS = last_readable(CSV_ORDER_RECORDS, "id_pedido")
+_LAST_LINES = last_readable(CSV_LINE_RECORDS, "id_pedido, id_producto")
+
+DATABASE_AFTER_EXPORT = f"""
+WITH heads(order_id, customer_id, order_date, status) AS ({_LAST_ORDERS}),
+lines(order_id, product_id, quantity, total_price) AS ({_LAST_LINES})
+SELECT tabla, order_id, product_id, customer_id, order_date, status, quantity, total_price
+FROM (SELECT 'pedidos' AS tabla, *
+      FROM (FROM heads UNION ALL FROM pedidos ANTI JOIN heads USING (order_id))
+      UNION ALL BY NAME
+      SELECT 'detalle_pedidos' AS tabla, *
+      FROM (FROM lines UNION ALL FROM detalle_pedidos ANTI JOIN lines USING (order_id, product_id)))
+"""
+
+SALES_AFTER_REPLAY = f"""
+WITH products AS ({UPSERTED_PRODUCTS}), customers AS ({UPSERTED_CUSTOMERS}),
+days AS (SELECT strftime(day, '%Y%m%d')::INTEGER AS fecha_id, day::DATE AS day
+         FROM range(DATE '2019-01-01', DATE '2031-01-01', INTERVAL 1 DAY) AS span(day)),
+lines AS ({matched_lines(DB_ORDER_RECORDS, DB_LINE_RECORDS, "FROM dim_producto", "FROM dim_cliente")})
+SELECT row_number() OVER (ORDER BY released, id_pedido, producto_id) AS id, id_pedido, producto_id,
+       cliente_id, fecha_id, cantidad, monto_total, p.nombre AS producto,
+       c.nombre_completo AS cliente, day AS fecha, released
+FROM (SELECT *, NOT (has_product AND has_customer AND has_day) AS released FROM lines)
+JOIN products p ON p.id = producto_id JOIN customers c ON c.id = cliente_id
+JOIN days ON fecha_id = day_key
+"""
+
+REVENUE_AROUND_A_REFRESH = f"""
+WITH fresh AS MATERIALIZED ({SALES_FROM_ALL_SOURCES}),
+lines AS (SELECT id_pedido, fecha_id, monto_total, -1 AS side,
+                 id_pedido IN (SELECT id_pedido FROM fresh) AS on_both FROM hechos_ventas
+          UNION ALL SELECT id_pedido, fecha_id, monto_total, 1,
+                           id_pedido IN (SELECT id_pedido FROM hechos_ventas) FROM fresh)
+SELECT strftime(fecha, '%Y-%m') AS periodo,
+       sum(if(side < 0, monto_total, 0)) AS revenue_before,
+       sum(if(side > 0, monto_total, 0)) AS revenue_after,
+       count(DISTINCT id_pedido) FILTER (side < 0 AND NOT on_both) AS orders_dropped,
+       sum(if(side < 0 AND NOT on_both, monto_total, 0)) AS revenue_dropped,
+       count(DISTINCT id_pedido) FILTER (side > 0 AND NOT on_both) AS orders_added,
+       sum(if(side > 0 AND NOT on_both, monto_total, 0)) AS revenue_added,
+       sum(if(on_both, if(side > 0, monto_total, -monto_total), 0)) AS revenue_restated
+FROM lines LEFT JOIN ({CALENDAR}) c ON c.id = fecha_id
+GROUP BY periodo
+"""
+
+
+def _exported(name: str, given: str, condition: str, measure: str, text: str) -> str:
+    return f"""
+SELECT '{name}' AS tabla, count(*) AS n_rows,
+       (SELECT count(*) FROM ({given})) - count(*) AS n_rejected, max(id)::BIGINT AS max_id,
+       min({measure})::DECIMAL(18,4) AS lowest, max({measure})::DECIMAL(18,4) AS highest,
+       sum({measure})::DECIMAL(38,4) AS total, sum(length({text}))::BIGINT AS n_chars
+FROM ({given}) WHERE {condition}
+"""
+
+
+_FIRST_CHANNELS = "(SELECT min(id) FROM dim_fuente GROUP BY nombre)"
+_KNOWN_SALE = f"""producto_id IN (SELECT id FROM dim_producto)
+    AND cliente_id IN (SELECT id FROM dim_cliente) AND fecha_id IN (SELECT id FROM ({CALENDAR}))"""
+
+EXPORTED_STAR_TOTALS = " UNION ALL ".join(
+    [
+        _exported("dim_producto", "FROM dim_producto", "true", "precio", "nombre"),
+        _exported("dim_cliente", "FROM dim_cliente", "true", "NULL::INT", "nombre_completo"),
+        _exported("dim_fecha", CALENDAR, "true", "NULL::INT", "nombre_mes"),
+        _exported("dim_fuente", "FROM dim_fuente", f"id IN {_FIRST_CHANNELS}", "NULL::INT", "nombre"),
+        _exported("hechos_ventas", "FROM hechos_ventas", _KNOWN_SALE, "monto_total", "NULL::TEXT"),
+        _exported(
+            "hechos_opiniones",
+            APPENDED_OPINIONS,
+            f"fuente_id IN {_FIRST_CHANNELS}",
+            "calificacion",
+            "comentario",
+        ),
+    ]
+)

@@ -34,7 +34,7 @@ def stage_sources(
 
     The counts per source and entity are added to the extraction audit.
     """
-    # Without a shared folder every source would seem to fail, so find out before emptying anything.
+    # Without a shared folder the run must fail, so find out before emptying anything.
     shared_folder(warehouse.spark)
     reset_staging(warehouse, entities)
     deliveries = extract_all(warehouse, sources, options, entities)
@@ -73,11 +73,12 @@ def merge_delivery(warehouse: Warehouse, delivery: Delivery, replace_source: boo
     """
 
     def merge(transaction: Transaction, entity: Entity) -> None:
-        current = transaction.read(entity.staging)
+        table = transaction.as_stored(entity.staging)
+        current = transaction.read(table)
         if replace_source:
             current = current.where(~F.col("fuente").eqNullSafe(delivery.tag))
         versions = [current.selectExpr("*", f"0 AS {ARRIVAL}"), _tagged(delivery, entity)]
-        transaction.replace(entity.staging, priority_union(versions, entity.key, ARRIVAL))
+        transaction.replace(table, priority_union(versions, entity.key, ARRIVAL))
 
     with warehouse.transaction() as transaction:
         transaction.create(*(entity.staging for entity in ENTITIES))

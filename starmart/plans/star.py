@@ -8,12 +8,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from starmart.operators.constraints import require_unique
 from starmart.operators.merge import last_per_key
 from starmart.plans.dimensions import fill_calendar, upsert_customers, upsert_products
 from starmart.plans.extraction import extract
-from starmart.plans.options import LoadOptions, abort_if_strict
-from starmart.plans.sales_fact import prepare_sales
+from starmart.plans.options import LoadAborted, LoadOptions, abort_if_strict
+from starmart.plans.preflight import require_unique_keys
+from starmart.plans.sales_fact import refresh_sales
 from starmart.plans.staging import read_staged
 from starmart.session import run_together
 from starmart.sources.base import (
@@ -24,12 +24,15 @@ from starmart.sources.base import (
     ORDERS,
     PRODUCTS,
     Entity,
+    MissingFieldError,
     Source,
 )
+from starmart.storage.scratch import temporary_copies
 from starmart.storage.warehouse import Transaction, Warehouse
-from starmart.tables import DIM_CUSTOMER, DIM_PRODUCT, SALES_FACT, SALES_STAR, STAGING
+from starmart.tables import SALES_DIMENSIONS, SALES_STAR, STAGING
 
 
+@temporary_copies()
 def load_star(
     transaction: Transaction, batch: Mapping[Entity, DataFrame], options: LoadOptions
 ) -> int:
@@ -38,15 +41,12 @@ def load_star(
     A dimension that the batch lacks is left alone, and so is the fact unless the batch has both
     orders and lines. Raises `LoadAborted` if the load is strict and any row offends.
     """
+    require_unique_keys(transaction.warehouse, SALES_DIMENSIONS, options)
     transaction.create(*SALES_STAR)
     n_offenders = _load_dimensions(transaction, batch, options)
     if ORDERS in batch and LINES in batch:
-        sales, n_bad_lines = prepare_sales(transaction, batch[ORDERS], batch[LINES], options)
-        n_offenders += n_bad_lines
-        abort_if_strict(n_offenders, options)
-        transaction.replace(SALES_FACT, sales)
-    else:
-        abort_if_strict(n_offenders, options)
+        n_offenders += refresh_sales(transaction, batch[ORDERS], batch[LINES], options, n_offenders)
+    abort_if_strict(n_offenders, options)
     return n_offenders
 
 
@@ -61,12 +61,18 @@ def load_staged(transaction: Transaction, options: LoadOptions) -> int:
     return load_star(transaction, batch, options)
 
 
+@temporary_copies()
 def load_direct(warehouse: Warehouse, source: Source, options: LoadOptions) -> int:
     """`load_star` straight from one source, usually the CSV exports, without staging.
 
-    Unlike staging, this keeps every line of an order that names a product more than once.
+    Unlike staging, this keeps every line of an order that names a product more than once. A file
+    that is there but lacks a column aborts the load in any mode, before anything is written.
     """
-    delivery = extract(warehouse, source, replace(options, strict=False))
+    require_unique_keys(warehouse, SALES_DIMENSIONS, options)
+    try:
+        delivery = extract(warehouse, source.with_strict_columns(), replace(options, strict=False))
+    except MissingFieldError as error:
+        raise LoadAborted(str(error)) from error
     n_unreadable = sum(delivery.n_rejected.values())
     abort_if_strict(n_unreadable, options)
     batch = {
@@ -80,22 +86,11 @@ def load_direct(warehouse: Warehouse, source: Source, options: LoadOptions) -> i
 def _load_dimensions(
     transaction: Transaction, batch: Mapping[Entity, DataFrame], options: LoadOptions
 ) -> int:
-    """Write the three dimensions side by side; returns the products quarantined.
-
-    A repeated id would multiply fact rows in every join, so it fails the load in any mode.
-    """
-
-    def products() -> int:
-        n_offenders = 0
-        if PRODUCTS in batch:
-            n_offenders = upsert_products(transaction, batch[PRODUCTS], options)
-        require_unique(transaction.read(DIM_PRODUCT), DIM_PRODUCT.key, DIM_PRODUCT.name)
-        return n_offenders
-
-    def customers() -> None:
-        if CUSTOMERS in batch:
-            upsert_customers(transaction, batch[CUSTOMERS], options)
-        require_unique(transaction.read(DIM_CUSTOMER), DIM_CUSTOMER.key, DIM_CUSTOMER.name)
-
-    days = partial(fill_calendar, transaction, options.years)
-    return run_together(transaction.spark, [products, customers, days])[0]
+    """Write the three dimensions side by side; returns the products quarantined."""
+    steps = [partial(fill_calendar, transaction, options.years)]
+    if CUSTOMERS in batch:
+        steps.append(partial(upsert_customers, transaction, batch[CUSTOMERS], options))
+    if PRODUCTS in batch:
+        steps.append(partial(upsert_products, transaction, batch[PRODUCTS], options))
+    results = run_together(transaction.spark, steps)
+    return results[-1] if PRODUCTS in batch else 0

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame
 from starmart.functions.labels import money_label, whole_label
 from starmart.operators.merge import union_all
 from starmart.reports import sales as reports
+from starmart.session import run_together
+from starmart.storage.scratch import materialize, temporary_copies
 from starmart.storage.warehouse import Snapshot, Warehouse
 from starmart.tables import DIM_CUSTOMER, DIM_PRODUCT, SALES_FACT, Table
 
@@ -17,6 +19,7 @@ DASHBOARD = Table(
 )
 
 
+@temporary_copies()
 def publish_dashboard(warehouse: Warehouse) -> DataFrame:
     """Store the dashboard, all of it from one state of the warehouse, and return it as stored."""
     panels = dashboard(warehouse.snapshot())
@@ -28,15 +31,23 @@ def publish_dashboard(warehouse: Warehouse) -> DataFrame:
 def dashboard(star: Snapshot) -> DataFrame:
     """One row per card or bar: its panel, place, label, value, and the value as displayed."""
     sales, products, customers = map(star.read, (SALES_FACT, DIM_PRODUCT, DIM_CUSTOMER))
-    return union_all(
-        [
+
+    def product_panels() -> DataFrame:
+        per_product = materialize(reports.product_totals(sales, products), "products")
+        categories = _series("categoria", reports.category_revenue(per_product), "categoria", "total")
+        return categories.union(
+            _series("producto", reports.top_product_names(per_product), "nombre", "cant")
+        )
+
+    def other_panels() -> DataFrame:
+        panels = [
             _cards(reports.exact_kpis(sales)),
             _series("mes", reports.monthly_units(sales), "etiqueta", "cant"),
             _series("pais", reports.top_countries(sales, customers), "pais", "cant"),
-            _series("categoria", reports.category_revenue(sales, products), "categoria", "total"),
-            _series("producto", reports.top_product_names(sales, products), "nombre", "cant"),
         ]
-    )
+        return materialize(union_all(panels), "panels")
+
+    return union_all(run_together(star.spark, [other_panels, product_panels]))
 
 
 def _cards(kpis: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from starmart.functions.labels import cell_text
 from starmart.operators.merge import union_all
 from starmart.operators.ordering import top_k
+from starmart.plans.dimensions import stored_calendar
 from starmart.reports.opinions import flat_opinions, sentiment_summary
 from starmart.reports.sales import flat_sales, top_products
 from starmart.session import run_together
@@ -46,10 +47,11 @@ def joined_preview(flatten: Callable[..., DataFrame], n_rows: int, *tables: Tabl
 
     def report(star: Snapshot) -> DataFrame:
         fact, *dimensions = map(star.read, tables)
+        days = stored_calendar(star)
         lowest = fact.orderBy("id").limit(100 * n_rows)
-        joined = materialize(flatten(lowest, *dimensions), "preview")
+        joined = materialize(flatten(lowest, *dimensions, days=days), "preview")
         if joined.count() < n_rows:
-            joined = flatten(fact, *dimensions)
+            joined = flatten(fact, *dimensions, days=days)
         return top_k(joined, ["id"], n_rows).drop("id")
 
     return report

@@ -10,7 +10,7 @@ from starmart.functions.numbers import rounded_ratio
 from starmart.functions.text import SENTIMENTS, sentiment
 from starmart.operators.joins import as_of_join, look_up
 from starmart.operators.ordering import top_k
-from starmart.reports.sales import on_calendar_days, totals_by
+from starmart.reports.sales import on_calendar_days, totals_by, with_day
 
 
 def sentiment_summary(opinions: DataFrame) -> DataFrame:
@@ -36,14 +36,13 @@ def flat_opinions(
     products: DataFrame,
     channels: DataFrame,
     identifier: str = "id",
-    years: Years = CALENDAR_YEARS,
+    days: DataFrame | Years = CALENDAR_YEARS,
 ) -> DataFrame:
     """Every valid opinion with its product's name, its day and its channel's name.
 
     Customers are not joined, so anonymous opinions stay.
     """
-    dated = on_calendar_days(opinions, years).withColumn("fecha", date_from_key("fecha_id", years))
-    named = look_up(dated, "fuente_id", channels, "nombre AS fuente")
+    named = look_up(with_day(opinions, days), "fuente_id", channels, "nombre AS fuente")
     return look_up(named, "producto_id", products, "nombre AS producto").selectExpr(
         identifier, "producto", "fecha", "fuente", "calificacion", "sentimiento", "comentario"
     )

@@ -48,12 +48,13 @@ def top_countries_by_units(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every product category's revenue and rank."""
     tables = read_tables(spark, data_dir, SALES_FACT, DIM_PRODUCT)
-    return with_doubles(sales.category_revenue(*tables))
+    return with_doubles(sales.category_revenue(sales.product_totals(*tables)))
 
 
 def top_products_by_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fifteen product names that sell the most units."""
-    return sales.top_product_names(*read_tables(spark, data_dir, SALES_FACT, DIM_PRODUCT))
+    tables = read_tables(spark, data_dir, SALES_FACT, DIM_PRODUCT)
+    return sales.top_product_names(sales.product_totals(*tables))
 
 
 def top_products_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

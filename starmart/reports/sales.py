@@ -46,6 +46,14 @@ def on_calendar_days(facts: DataFrame, years: Years = CALENDAR_YEARS) -> DataFra
     return dated.withColumn("month", month_number("fecha_id"))
 
 
+def with_day(facts: DataFrame, days: DataFrame | Years) -> DataFrame:
+    """The fact rows on the days of a stored calendar, or of whole years, with their `fecha`."""
+    if isinstance(days, DataFrame):
+        return look_up(facts, "fecha_id", days, "fecha")
+    dated = facts.where(is_calendar_day("fecha_id", days))
+    return dated.withColumn("fecha", date_from_key("fecha_id", days))
+
+
 def exact_kpis(sales: DataFrame) -> DataFrame:
     """Orders, units, revenue, revenue in millions and revenue per order; money as decimals."""
     totals = sales.agg(
@@ -74,26 +82,32 @@ def monthly_units(sales: DataFrame, years: Years = TREND_YEARS, months: int = 18
 
 def top_countries(sales: DataFrame, customers: DataFrame, k: int = 10) -> DataFrame:
     """The `k` customer countries that bought the most units."""
-    units = _sum_by(sales, "cliente_id", customers, "pais", "sum(units) AS cant")
+    buyers = look_up(totals_by(sales, "cliente_id"), "cliente_id", customers, "pais")
+    units = buyers.groupBy("pais").agg(F.expr("sum(units) AS cant"))
     return top_k(units, [F.desc("cant"), "pais"], k)
 
 
-def category_revenue(sales: DataFrame, products: DataFrame) -> DataFrame:
-    """Every category's revenue, with its position from the largest down."""
-    revenue = _sum_by(sales, "producto_id", products, "categoria", "sum(revenue) AS total")
+def product_totals(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """The `line_totals` of every known product that was sold, with its name and category."""
+    return look_up(totals_by(sales, "producto_id"), "producto_id", products, "nombre", "categoria")
+
+
+def category_revenue(per_product: DataFrame) -> DataFrame:
+    """From `product_totals`, every category's revenue and its position from the largest down."""
+    revenue = per_product.groupBy("categoria").agg(F.expr("sum(revenue) AS total"))
     ranked = number_rows(revenue, [F.desc("total"), "categoria"], "posicion")
     return ranked.selectExpr("int(posicion) AS posicion", "categoria", "total")
 
 
-def top_product_names(sales: DataFrame, products: DataFrame, k: int = 15) -> DataFrame:
-    """The `k` product names with the most units; products that share a name count as one."""
-    units = _sum_by(sales, "producto_id", products, "nombre", "sum(units) AS cant")
+def top_product_names(per_product: DataFrame, k: int = 15) -> DataFrame:
+    """From `product_totals`, the `k` names with the most units; namesakes count as one."""
+    units = per_product.groupBy("nombre").agg(F.expr("sum(units) AS cant"))
     return top_k(units, [F.desc("cant"), "nombre"], k)
 
 
 def top_products(sales: DataFrame, products: DataFrame, k: int = 12) -> DataFrame:
     """The `k` products with the most revenue in cents; products that share a name stay apart."""
-    named = look_up(totals_by(sales, "producto_id"), "producto_id", products, "nombre").selectExpr(
+    named = product_totals(sales, products).selectExpr(
         "producto_id",
         "nombre AS producto",
         "n_lines AS total_lineas",
@@ -114,16 +128,25 @@ def top_products_in_each_country(
 
 
 def flat_sales(
-    sales: DataFrame, products: DataFrame, customers: DataFrame, years: Years = CALENDAR_YEARS
+    sales: DataFrame,
+    products: DataFrame,
+    customers: DataFrame,
+    days: DataFrame | Years = CALENDAR_YEARS,
 ) -> DataFrame:
     """Every line with its product's name, its customer's name and its day."""
-    dated = on_calendar_days(sales, years).withColumn("fecha", date_from_key("fecha_id", years))
-    named = look_up(dated, "cliente_id", customers, "nombre_completo AS cliente")
-    return look_up(named, "producto_id", products, "nombre AS producto").selectExpr(
+    return with_names(sales, products, customers, days).selectExpr(
         "id", "id_pedido", "producto", "cliente", "fecha", "cantidad", "monto_total"
     )
 
 
+def with_names(
+    sales: DataFrame, products: DataFrame, customers: DataFrame, days: DataFrame | Years
+) -> DataFrame:
+    """Add `producto`, `cliente` and `fecha`; lines that lack one of the three are dropped."""
+    named = look_up(with_day(sales, days), "cliente_id", customers, "nombre_completo AS cliente")
+    return look_up(named, "producto_id", products, "nombre AS producto")
+
+
 def status_revenue(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Orders, lines and revenue per order status, which the fact does not keep."""
     per_status = materialize(
@@ -144,10 +167,3 @@ def with_doubles(report: DataFrame) -> DataFrame:
     return report.selectExpr(
         *(f"double({c}) AS {c}" if kind.startswith("decimal") else c for c, kind in report.dtypes)
     )
-
-
-def _sum_by(
-    sales: DataFrame, key: str, dimension: DataFrame, attribute: str, total: str
-) -> DataFrame:
-    labelled = look_up(totals_by(sales, key), key, dimension, attribute)
-    return labelled.groupBy(attribute).agg(F.expr(total))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.sources.base import LINES, ORDERS, Entity, Source, as_records
 from starmart.sources.jdbc import JdbcDatabase
+from starmart.sources.parquet_database import ParquetDatabase
 from starmart.sources.sqlite import SqliteDatabase
 from starmart.tables import DB_LINES, DB_ORDERS, Table
 
@@ -17,18 +18,24 @@ DATABASE_TABLES = {ORDERS: DB_ORDERS, LINES: DB_LINES}
 
 
 class Database(Protocol):
-    """A relational database that Spark can read and write in parallel."""
+    """Relational tables. One write changes all its tables or none, and creates absent ones."""
 
     def read(self, spark: SparkSession, table: Table) -> DataFrame | None:
         """The whole table with its declared columns; None if it or one of them is missing."""
 
     def upsert(self, batches: Mapping[Table, DataFrame]) -> None:
-        """Create absent tables, then add the rows or replace those with the same key."""
+        """Add the rows, replacing those with the same key."""
+
+    def replace(self, batches: Mapping[Table, DataFrame]) -> None:
+        """Make these rows the tables' whole content. Referenced tables must come first."""
 
 
 def open_database(location: str) -> Database:
-    """The database at a JDBC URL, or in a SQLite file or folder of SQLite shards."""
-    return JdbcDatabase(location) if location.startswith("jdbc:") else SqliteDatabase(location)
+    """The database at a JDBC URL, in a SQLite file, or in a folder of Parquet tables."""
+    if location.startswith("jdbc:"):
+        return JdbcDatabase(location)
+    is_sqlite = location.endswith((".db", ".sqlite", ".sqlite3"))
+    return SqliteDatabase(location) if is_sqlite else ParquetDatabase(location)
 
 
 @dataclass

@@ -11,11 +11,14 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.sources.base import EXTERNAL_NAMES
+from starmart.sources.ddl import external_name, table_definition
 from starmart.sources.key_ranges import even_ranges
 from starmart.tables import Table
 
-_TEXT = "VARCHAR(4000)"
+# Unlike Spark's own random functions, this gives other numbers when a task is run again.
+_COPY_NO = "xxhash64(reflect('java.util.UUID', 'randomUUID')) AS copy_no"
+# Many databases cannot index unbounded text. They refuse a longer value, as nothing casts it.
+_UNIQUE_TEXT = "VARCHAR(750)"
 
 
 @dataclass
@@ -47,6 +50,12 @@ class JdbcDatabase:
         )
 
     def upsert(self, batches: Mapping[Table, DataFrame]) -> None:
+        self._write(batches, keep_others=True)
+
+    def replace(self, batches: Mapping[Table, DataFrame]) -> None:
+        self._write(batches, keep_others=False)
+
+    def _write(self, batches: Mapping[Table, DataFrame], keep_others: bool) -> None:
         """Tasks fill one work table per target; one database transaction then moves all rows."""
         spark = next(iter(batches.values())).sparkSession
         work_tables = {table: f"load_{uuid.uuid4().hex[:16]}" for table in batches}
@@ -54,11 +63,14 @@ class JdbcDatabase:
         with self._connect(spark) as connection:
             try:
                 for table, rows in batches.items():
-                    writer = rows.selectExpr(*table.columns).write
+                    typed = (f"{c}::{kind} AS {c}" for c, kind in table.types.items())
+                    writer = rows.selectExpr(*typed, _COPY_NO).write
                     writer.jdbc(self.url, work_tables[table], properties=properties)
                     if not _exists(connection, table.name):
-                        _execute(connection, _create_statement(table))
+                        _execute(connection, self._create_statement(spark, table))
                 with _transaction(connection):
+                    for table in () if keep_others else reversed(work_tables):
+                        _execute(connection, f"DELETE FROM {table.name}")
                     for table, work_table in work_tables.items():
                         _move_rows(connection, work_table, table)
             finally:
@@ -66,6 +78,19 @@ class JdbcDatabase:
                     if _exists(connection, work_table):
                         _execute(connection, f"DROP TABLE {work_table}")
 
+    def _create_statement(self, spark: SparkSession, table: Table) -> str:
+        """Types come from Spark's dialect for this database, whose text type has no bound."""
+        sql = spark.sparkContext._jvm.org.apache.spark.sql
+        dialect = sql.jdbc.JdbcDialects.get(self.url)
+
+        def sql_type(kind: str) -> str:
+            look_up = sql.execution.datasources.jdbc.JdbcUtils.getJdbcType
+            return look_up(sql.types.DataType.fromDDL(kind), dialect).databaseTypeDefinition()
+
+        types = {column: sql_type(kind) for column, kind in table.types.items()}
+        types |= {column: _UNIQUE_TEXT for column in table.unique if table.types[column] == "string"}
+        return f"CREATE TABLE {table_definition(table, types)}"
+
     @contextmanager
     def _connect(self, spark: SparkSession) -> Iterator[Any]:
         """A `java.sql.Connection` for the statements that Spark has no API for."""
@@ -123,28 +148,17 @@ def _column_names(connection: Any, table: Table) -> dict[str, str | None] | None
     spellings = [described.getColumnName(n + 1) for n in range(described.getColumnCount())]
     nothing.close()
     by_lower_case = {spelling.lower(): spelling for spelling in spellings}
-    return {name: by_lower_case.get(EXTERNAL_NAMES[name].lower()) for name in table.columns}
-
-
-def _create_statement(table: Table) -> str:
-    columns = [
-        f"{EXTERNAL_NAMES[name]} {_TEXT if kind == 'string' else kind}"
-        + (" NOT NULL" if name in table.key else "")
-        for name, kind in table.types.items()
-    ]
-    key = ", ".join(EXTERNAL_NAMES[name] for name in table.key)
-    return f"CREATE TABLE {table.name} ({', '.join(columns)}, PRIMARY KEY ({key}))"
+    return {name: by_lower_case.get(external_name(name).lower()) for name in table.columns}
 
 
 def _move_rows(connection: Any, work_table: str, table: Table) -> None:
-    """Replace the target's rows by key. DISTINCT drops what a retried task wrote twice."""
+    """Replace the target's rows by key. Of a row that a retried task wrote twice, one counts."""
     target = {c: _quoted(connection, n) for c, n in _column_names(connection, table).items()}
     source = {column: f"w.{_quoted(connection, column)}" for column in table.columns}
     same_key = " AND ".join(f"{source[c]} = {table.name}.{target[c]}" for c in table.key)
-    values = [
-        f"CAST({source[column]} AS {_TEXT})" if kind == "string" else source[column]
-        for column, kind in table.types.items()
-    ]
+    copy_no, key = _quoted(connection, "copy_no"), [_quoted(connection, c) for c in table.key]
+    firsts = f"SELECT {', '.join(key)}, MIN({copy_no}) AS {copy_no} FROM {work_table}"
+    is_first = " AND ".join(f"w.{column} = f.{column}" for column in (*key, copy_no))
     _execute(
         connection,
         f"DELETE FROM {table.name} WHERE EXISTS (SELECT 1 FROM {work_table} w WHERE {same_key})",
@@ -152,5 +166,6 @@ def _move_rows(connection: Any, work_table: str, table: Table) -> None:
     _execute(
         connection,
         f"INSERT INTO {table.name} ({', '.join(target.values())}) "
-        f"SELECT DISTINCT {', '.join(values)} FROM {work_table} w",
+        f"SELECT {', '.join(source.values())} FROM {work_table} w "
+        f"JOIN ({firsts} GROUP BY {', '.join(key)}) f ON {is_first}",
     )

@@ -4,13 +4,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.plans.extraction import extract
+from starmart.plans.extraction import extract, tagged_records
 from starmart.plans.options import LoadOptions
 from starmart.sources.base import ARRIVAL, CUSTOMERS, PRODUCTS, Entity
+from starmart.sources.database import DatabaseSource
 from starmart.sources.landed import LandedRestSource
+from starmart.sources.parquet_database import ParquetDatabase
 from starmart.storage.folder import sandbox
 
 
+def extract_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every order and order line of the database, unchecked, under the staging names."""
+    records = tagged_records(spark, DatabaseSource(ParquetDatabase(data_dir)))
+    columns = "entidad id_pedido id_producto id_cliente fecha estado cantidad monto_total fuente"
+    return records.selectExpr(*columns.split())
+
+
 def extract_rest_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usable product object in the API's responses; the others are quarantined."""
     return _api_records(spark, data_dir, PRODUCTS)

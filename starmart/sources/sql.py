@@ -62,6 +62,13 @@ SELECT order_id AS id_pedido, product_id AS id_producto, quantity AS cantidad,
 FROM detalle_pedidos
 """
 
+DATABASE_RECORDS = f"""
+SELECT entidad, id_pedido, id_producto, id_cliente, fecha, estado, cantidad, monto_total,
+       'db' AS fuente
+FROM (SELECT 'pedidos' AS entidad, * FROM ({DB_ORDER_RECORDS})
+      UNION ALL BY NAME SELECT 'detalles' AS entidad, * FROM ({DB_LINE_RECORDS}))
+"""
+
 API_OBJECTS = f"""
 SELECT endpoint, response_id, posicion::INTEGER AS posicion, object,
        {integer("(object ->> '$.id')")} AS id

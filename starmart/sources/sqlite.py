@@ -1,6 +1,6 @@
-"""SQLite files on storage that every executor has mounted.
+"""An adapter for one SQLite file, on storage that every executor has mounted.
 
-Spark has no SQLite connector, so tasks open the files themselves. The task functions are nested
+Spark has no SQLite connector, so tasks open the file themselves. The task functions are nested
 and use only standard modules and Arrow, so executors need not have this package installed.
 """
 
@@ -15,51 +15,43 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starmart.operators.merge import union_all
-from starmart.sources.base import EXTERNAL_NAMES
+from starmart.sources.ddl import external_name, table_definition
 from starmart.sources.key_ranges import even_ranges
 from starmart.tables import Table
 
-_FILE_SUFFIXES = (".db", ".sqlite", ".sqlite3")
-_SHARD_NAME = re.compile(r"shard-\d+-of-(\d+)\.db")
 _ROWS_PER_BATCH = 20_000
 _LOCK_WAIT_SECONDS = 600
+_SQL_TYPES = {"string": "TEXT", "timestamp_ntz": "TIMESTAMP"}
 
 
 @dataclass
 class SqliteDatabase:
-    """One SQLite file, or a folder of shard files that split every table by a hash of its key.
+    """One SQLite file. Many tasks can read it, but it admits only one writer at a time.
 
-    A file admits one writer at a time, so only a folder can be written in parallel.
+    SQLite keeps 15 digits of an amount, so writing one that needs more fails.
 
     Attributes:
-        location: The file or folder.
-        shards: How many files a new folder gets; by default one per core of the cluster.
-        bytes_per_task: Files larger than this are read by several tasks, in ranges of row ids.
+        location: The file.
+        bytes_per_task: A larger file is read by several tasks, in ranges of row ids.
     """
 
     location: str
-    shards: int | None = None
     bytes_per_task: int = 64 * 1024 * 1024
 
     def read(self, spark: SparkSession, table: Table) -> DataFrame | None:
-        files = self._files()
-        if not files or not _has_columns(files[0], table):
+        if not self._path.exists() or not self._has_columns(table):
             return None
         # Any SQLite column can hold any type, so values travel as text and Spark types them.
-        names = table.columns
-        texts = ", ".join(f"CAST({EXTERNAL_NAMES[name]} AS TEXT)" for name in names)
-        slices = [
-            (_read_only(file), f"SELECT {texts} FROM {table.name} WHERE {condition}")
-            for file in files
-            for condition in self._row_ranges(file, table)
-        ]
-
-        def read_slice(uri: str, query: str) -> Iterator[pa.RecordBatch]:
+        names, uri = table.columns, self._read_only
+        texts = ", ".join(f"CAST({external_name(name)} AS TEXT)" for name in names)
+        n_tasks = self._path.stat().st_size // self.bytes_per_task + 1
+        ranges = even_ranges(lambda query: self._ask(query)[0], table.name, "rowid", n_tasks)
+        slices = [f"SELECT {texts} FROM {table.name} WHERE {condition}" for condition in ranges]
+
+        def read_slice(query: str) -> Iterator[pa.RecordBatch]:
             with closing(sqlite3.connect(uri, uri=True)) as connection:
                 cursor = connection.execute(query)
                 while rows := cursor.fetchmany(_ROWS_PER_BATCH):
@@ -69,7 +61,7 @@ class SqliteDatabase:
         def read_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for index in batch["id"].to_pylist():
-                    yield from read_slice(*slices[index])
+                    yield from read_slice(slices[index])
 
         return (
             spark.range(len(slices), numPartitions=len(slices))
@@ -78,35 +70,35 @@ class SqliteDatabase:
         )
 
     def upsert(self, batches: Mapping[Table, DataFrame]) -> None:
-        """Each file takes its rows of all tables in one transaction, which is safe to repeat."""
-        spark = next(iter(batches.values())).sparkSession
-        targets = self._targets(spark)
-        plans = [(table.name, table.columns, *_write_statements(table)) for table in batches]
+        self._write(batches, "REPLACE", [])
+
+    def replace(self, batches: Mapping[Table, DataFrame]) -> None:
+        self._write(batches, "INSERT", [f"DELETE FROM {t.name}" for t in reversed(list(batches))])
+
+    def _write(self, batches: Mapping[Table, DataFrame], verb: str, first: list[str]) -> None:
+        """One task streams all tables into one transaction, which is safe to repeat."""
+        target = self._path
+        opening = [*map(_create_statement, batches), *first]
+        inserts = [(_write_statement(verb, table), table.columns) for table in batches]
 
-        def write_shard(arriving: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            target = targets[TaskContext.get().partitionId()]
+        def write(arriving: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             target.parent.mkdir(parents=True, exist_ok=True)
             with closing(sqlite3.connect(target, timeout=_LOCK_WAIT_SECONDS)) as connection:
-                connection.execute("BEGIN IMMEDIATE")
-                for _, _, create, _ in plans:
-                    connection.execute(create)
+                for statement in ("PRAGMA foreign_keys = ON", "BEGIN IMMEDIATE", *opening):
+                    connection.execute(statement)
                 for batch in arriving:
-                    for name, columns, _, insert in plans:
-                        rows = batch.filter(pc.equal(batch["target"], name))
+                    for number, (insert, columns) in enumerate(inserts):
+                        rows = batch.filter(pc.equal(batch["table_no"], number))
                         connection.executemany(insert, zip(*(rows[c].to_pylist() for c in columns)))
                 connection.commit()
             return iter(())
 
-        routed = union_all(_routed(table, rows, len(targets)) for table, rows in batches.items())
-        keys = dict.fromkeys(column for table in batches for column in table.key)
-        (
-            routed.repartitionById(len(targets), F.col("shard"))
-            .sortWithinPartitions("target", *keys)
-            .mapInArrow(write_shard, "shard int")
-            .write.format("noop")
-            .mode("append")
-            .save()
+        texts = union_all(
+            rows.selectExpr(f"{number} AS table_no", *(_as_text(*c) for c in table.types.items()))
+            for number, (table, rows) in enumerate(batches.items())
         )
+        in_order = texts.repartition(1).sortWithinPartitions("table_no")
+        in_order.mapInArrow(write, "table_no int").write.format("noop").mode("append").save()
 
     @property
     def _path(self) -> Path:
@@ -115,59 +107,32 @@ class SqliteDatabase:
         return Path(re.sub(r"^file:(//)?", "", self.location)).absolute()
 
     @property
-    def _is_single_file(self) -> bool:
-        return self._path.is_file() or self._path.suffix in _FILE_SUFFIXES
-
-    def _files(self) -> list[Path]:
-        if self._is_single_file:
-            return [self._path] if self._path.exists() else []
-        return sorted(file for file in self._path.glob("*") if _SHARD_NAME.fullmatch(file.name))
-
-    def _row_ranges(self, file: Path, table: Table) -> list[str]:
-        def first_row(query: str) -> tuple[int, ...]:
-            with closing(sqlite3.connect(_read_only(file), uri=True)) as connection:
-                return connection.execute(query).fetchone()
-
-        n_tasks = file.stat().st_size // self.bytes_per_task + 1
-        return even_ranges(first_row, table.name, "rowid", n_tasks)
-
-    def _targets(self, spark: SparkSession) -> list[Path]:
-        """The files to write. A folder keeps its number of shards, or keys would move."""
-        if self._is_single_file:
-            return [self._path]
-        existing = self._files()
-        if existing:
-            count = int(_SHARD_NAME.fullmatch(existing[0].name)[1])
-        else:
-            count = self.shards or spark.sparkContext.defaultParallelism
-        return [self._path / f"shard-{number:05d}-of-{count:05d}.db" for number in range(count)]
-
-
-def _read_only(file: Path) -> str:
-    return f"{file.as_uri()}?mode=ro"
-
-
-def _has_columns(file: Path, table: Table) -> bool:
-    with closing(sqlite3.connect(_read_only(file), uri=True)) as connection:
-        found = connection.execute("SELECT lower(name) FROM pragma_table_info(?)", (table.name,))
-        present = {name for (name,) in found}
-    return all(EXTERNAL_NAMES[name].lower() in present for name in table.columns)
-
-
-def _routed(table: Table, rows: DataFrame, n_shards: int) -> DataFrame:
-    """Rows as SQLite stores them, with their table and shard. Amounts stay exact as text."""
-    values = [c if kind == "bigint" else f"string({c}) AS {c}" for c, kind in table.types.items()]
-    key = ", ".join(f"{column}::{table.types[column]}" for column in table.key)
-    shard = f"int(pmod(xxhash64({key}), {n_shards})) AS shard"
-    return rows.selectExpr(f"'{table.name}' AS target", shard, *values)
-
-
-def _write_statements(table: Table) -> tuple[str, str]:
-    names = [EXTERNAL_NAMES[column] for column in table.columns]
-    kinds = ["BIGINT" if kind == "bigint" else "TEXT" for kind in table.types.values()]
-    columns = ", ".join(f"{name} {kind}" for name, kind in zip(names, kinds))
-    key = ", ".join(EXTERNAL_NAMES[column] for column in table.key)
-    return (
-        f"CREATE TABLE IF NOT EXISTS {table.name} ({columns}, PRIMARY KEY ({key}))",
-        f"REPLACE INTO {table.name} ({', '.join(names)}) VALUES ({', '.join('?' * len(names))})",
-    )
+    def _read_only(self) -> str:
+        return f"{self._path.as_uri()}?mode=ro"
+
+    def _ask(self, query: str) -> list[tuple]:
+        with closing(sqlite3.connect(self._read_only, uri=True)) as connection:
+            return connection.execute(query).fetchall()
+
+    def _has_columns(self, table: Table) -> bool:
+        present = self._ask(f"SELECT lower(name) FROM pragma_table_info('{table.name}')")
+        return all((external_name(name).lower(),) in present for name in table.columns)
+
+
+def _as_text(column: str, kind: str) -> str:
+    """SQL for a value as text, which SQLite turns into the declared type of its column."""
+    text = f"string({column})"
+    if kind.startswith("decimal"):
+        n_digits = f"length(trim(BOTH '0' FROM translate({text}, '-.', '')))"
+        text = f"if({n_digits} > 15, raise_error('SQLite would round ' || {text}), {text})"
+    return f"{text} AS {column}"
+
+
+def _create_statement(table: Table) -> str:
+    types = {column: _SQL_TYPES.get(kind, kind.upper()) for column, kind in table.types.items()}
+    return f"CREATE TABLE IF NOT EXISTS {table_definition(table, types)}"
+
+
+def _write_statement(verb: str, table: Table) -> str:
+    names = list(map(external_name, table.columns))
+    return f"{verb} INTO {table.name} ({', '.join(names)}) VALUES ({', '.join('?' * len(names))})"

@@ -27,6 +27,9 @@ class FileSystem:
             return 1
         return len(self._fs.globStatus(self._path(f"{path}/[^._]*")) or ())
 
+    def names_in(self, folder: str) -> list[str]:
+        return [entry.getPath().getName() for entry in self._fs.listStatus(self._path(folder))]
+
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
         try:

@@ -31,7 +31,7 @@ def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[Data
 
 def folder_snapshot(spark: SparkSession, data_dir: str, *tables: Table) -> Snapshot:
     """These tables of the folder, readable like a warehouse."""
-    stored = {t.name: Stored(t, {table_path(data_dir, t): None}) for t in tables}
+    stored = {t.name: Stored(t, {table_path(data_dir, t): None}, n_rows=None) for t in tables}
     return Snapshot(spark, Manifest(tables=stored))
 
 
@@ -40,9 +40,14 @@ def sandbox(spark: SparkSession, data_dir: str, *tables: Table) -> Warehouse:
 
     Nothing is copied, and no job run on the sandbox can change the folder.
     """
-    warehouse = Warehouse(spark, scratch_path(spark, "warehouse"))
-    if tables:
+    return trial_copy(folder_snapshot(spark, data_dir, *tables))
+
+
+def trial_copy(star: Snapshot) -> Warehouse:
+    """A new warehouse in scratch space that starts as this state, sharing its files."""
+    warehouse = Warehouse(star.spark, scratch_path(star.spark, "warehouse"))
+    if star.tables:
         with warehouse.transaction() as transaction:
-            for table in tables:
-                transaction.attach(table, table_path(data_dir, table))
+            for table in star.tables:
+                transaction.attach(table, *star.paths(table))
     return warehouse

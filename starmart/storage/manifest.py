@@ -6,6 +6,7 @@ import json
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass, field
 
+from starmart.storage.layout import Partitions
 from starmart.tables import Table
 
 
@@ -13,19 +14,38 @@ from starmart.tables import Table
 class Stored:
     """A table's entry in a manifest.
 
-    `parts` maps Parquet paths, oldest first, to their row counts where known. If `newest_by` is
-    set, parts may repeat a key and the row with the highest value in that column is the true one.
+    `parts` maps each Parquet path to its partition under `layout`, or to None if it may hold rows
+    of any. `n_rows` and `highest_id` are None where only reading the table would tell.
     """
 
     table: Table
     parts: Mapping[str, int | None] = field(default_factory=dict)
-    newest_by: str | None = None
+    layout: str | None = None
+    n_rows: int | None = 0
+    highest_id: int | None = None
 
-    @property
-    def n_rows(self) -> int | None:
-        """The table's size, if it is known without reading it."""
-        sizes = self.parts.values()
-        return None if self.newest_by or None in sizes else sum(sizes)
+    def paths(self, only: Partitions | None = None) -> list[str]:
+        """All parts, or those that may hold rows of these partitions."""
+        if only is None or only.layout.sql != self.layout:
+            return list(self.parts)
+        return [path for path, n in self.parts.items() if n is None or n in only.numbers]
+
+    def plus(self, added: Stored) -> Stored:
+        """The entry with more parts. If they bring a new layout, the old parts lose their numbers."""
+        if not self.parts:
+            return added
+        if not added.parts:
+            return self
+        layout = added.layout or self.layout
+        old_parts = self.parts if layout == self.layout else dict.fromkeys(self.parts)
+        sizes, ids = (self.n_rows, added.n_rows), (self.highest_id, added.highest_id)
+        return Stored(
+            max(self.table, added.table, key=lambda table: len(table.columns)),
+            {**old_parts, **added.parts},
+            layout,
+            None if None in sizes else sum(sizes),
+            None if None in ids else max(ids),
+        )
 
 
 @dataclass
@@ -44,6 +64,6 @@ class Manifest:
         content = json.loads(text)
         tables = {}
         for name, entry in content["tables"].items():
-            table = Table(name, entry["table"]["ddl"], tuple(entry["table"]["key"]))
-            tables[name] = Stored(table, entry["parts"], entry["newest_by"])
+            table = entry.pop("table")
+            tables[name] = Stored(Table(name, table["ddl"], tuple(table["key"])), **entry)
         return cls(content["version"], tables, content["batches"])

@@ -2,16 +2,15 @@
 
 A line may wait for its order without limit. A stream-to-stream join would therefore hold every
 line for ever, and all lines of a large order in one task. Here only the lines that still wait are
-kept, in a table, and each batch is an ordinary join that Spark can balance.
+kept, in a table, and each batch is an ordinary join with the partitions of its own orders.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starmart.functions.dates import CALENDAR_YEARS, Years, utc_now
+from starmart.functions.dates import utc_now
 from starmart.operators.constraints import accepted
 from starmart.operators.merge import absent_from, union_all
 from starmart.plans.dimensions import with_audit_times
@@ -20,6 +19,7 @@ from starmart.plans.sales_fact import match_lines
 from starmart.session import run_together
 from starmart.sources.base import LINES, ORDERS
 from starmart.sources.database import staging_names
+from starmart.storage.layout import BY_ORDER, Layout
 from starmart.storage.warehouse import Transaction, Warehouse
 from starmart.streaming.sink import UNTIL_CAUGHT_UP, Trigger, cached, write_to_warehouse
 from starmart.tables import SALES_FACT, Table
@@ -42,7 +42,7 @@ def match_sales(
     orders: DataFrame,
     lines: DataFrame,
     trigger: Trigger = UNTIL_CAUGHT_UP,
-    years: Years = CALENDAR_YEARS,
+    layout: Layout = BY_ORDER,
 ) -> StreamingQuery:
     """Append each line to `LIVE_SALES`, or to the quarantine, once it and its order have arrived.
 
@@ -52,14 +52,12 @@ def match_sales(
     def apply_batch(transaction: Transaction, batch: DataFrame) -> None:
         new_orders = batch.where("is_order").select(*RECEIVED_ORDERS.columns)
         new_lines = batch.where("NOT is_order").select(*WAITING_LINES.columns)
-        # Order ids grow over time, so this range lets the scan skip most stored orders.
-        lowest, highest = new_lines.selectExpr("min(id_pedido)", "max(id_pedido)").first()
-        in_range = F.col("id_pedido").between(lowest, highest)
-        known = transaction.read(RECEIVED_ORDERS).where(in_range).unionByName(new_orders)
-        open_lines = transaction.read(WAITING_LINES).unionByName(new_lines)
+        touched = layout.touched_by(batch)
+        known = transaction.read(RECEIVED_ORDERS, touched).unionByName(new_orders)
+        open_lines = transaction.read(WAITING_LINES, touched).unionByName(new_lines)
         unmatched = absent_from(open_lines, known, ["id_pedido"])
         now = utc_now()
-        with cached(match_lines(known, open_lines, transaction, years)) as matched:
+        with cached(match_lines(known, open_lines, transaction)) as matched:
             valid = with_audit_times(accepted(matched), now)
             offenders = verdicts(matched, LIVE_SALES.name)
             run_together(
@@ -67,8 +65,8 @@ def match_sales(
                 [
                     lambda: transaction.append(LIVE_SALES, valid),
                     lambda: add_to_quarantine(transaction, offenders, "stream", now),
-                    lambda: transaction.append(RECEIVED_ORDERS, new_orders),
-                    lambda: transaction.replace(WAITING_LINES, unmatched),
+                    lambda: transaction.replace_partitions(RECEIVED_ORDERS, touched, known),
+                    lambda: transaction.replace_partitions(WAITING_LINES, touched, unmatched),
                 ],
             )
 

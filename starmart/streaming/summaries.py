@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starmart.functions.dates import CALENDAR_YEARS, Years, date_from_key, is_calendar_day
 from starmart.functions.numbers import rounded_ratio
 from starmart.operators.merge import union_all
+from starmart.plans.dimensions import stored_calendar
 from starmart.reports.opinions import rated
-from starmart.reports.sales import line_totals
+from starmart.reports.sales import line_totals, with_day
+from starmart.storage.layout import Layout
 from starmart.storage.warehouse import Transaction, Warehouse
 from starmart.streaming.sink import UNTIL_CAUGHT_UP, Trigger, cached, write_to_warehouse
 from starmart.tables import Table
@@ -25,6 +26,7 @@ DAILY_KPIS = Table(
 )
 # Bit n of `orders` stands for the order id 64 * block + n.
 COUNTED_ORDERS = Table("daily_kpis_orders", "fecha_id int, block bigint, orders bigint")
+BY_MONTH = Layout("fecha_id", width=100)
 SENTIMENT_WINDOWS = Table(
     "sentiment_windows",
     "fuente_id bigint, window_start date, n_opinions bigint, n_negative bigint, n_late bigint, "
@@ -34,31 +36,24 @@ SENTIMENT_WINDOWS = Table(
 
 
 def track_daily_kpis(
-    warehouse: Warehouse,
-    sales: DataFrame,
-    trigger: Trigger = UNTIL_CAUGHT_UP,
-    years: Years = CALENDAR_YEARS,
+    warehouse: Warehouse, sales: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
     """Keep lines, distinct orders, units, revenue and average ticket current for each order day.
 
     There are too many orders to give each an entry in streaming state. A day's orders have nearby
-    ids, so they are remembered as bits of `COUNTED_ORDERS`, of which a batch reads only its days.
+    ids, so they are remembered as bits of `COUNTED_ORDERS`, of which a batch touches only its months.
+    Lines on days that the stored calendar lacks are ignored.
     """
     block, sums = ["fecha_id", "block"], ("n_lines", "n_orders", "units", "revenue")
 
     def apply_batch(transaction: Transaction, batch: DataFrame) -> None:
-        # The calendar bounds this list.
-        days = [row.fecha_id for row in batch.select("fecha_id").distinct().collect()]
-        counted = (
-            transaction.read(COUNTED_ORDERS)
-            .where(f"fecha_id IN ({', '.join(map(str, days)) or 'NULL'})")
-            .groupBy(*block)
-            .agg(F.expr("bit_or(orders) AS counted"))
-        )
+        touched = BY_MONTH.touched_by(batch)
+        counted = transaction.read(COUNTED_ORDERS, touched)
         additions = (
-            batch.groupBy("fecha_id", F.expr("shiftright(id_pedido, 6) AS block"))
+            with_day(batch, stored_calendar(transaction))
+            .groupBy("fecha_id", F.expr("shiftright(id_pedido, 6) AS block"))
             .agg(F.expr("bit_or(shiftleft(1L, int(id_pedido & 63))) AS seen"), *line_totals())
-            .join(counted, block, "left")
+            .join(counted.withColumnRenamed("orders", "counted"), block, "left")
             .selectExpr("*", "seen & ~coalesce(counted, 0) AS orders")
             .selectExpr("*", "bit_count(orders) AS n_orders")
         )
@@ -66,18 +61,15 @@ def track_daily_kpis(
             kpis = _added_up(transaction, DAILY_KPIS, additions, sums)
             ticket = rounded_ratio("revenue", "n_orders", 2)
             transaction.replace(DAILY_KPIS, kpis.withColumn("ticket_promedio", ticket))
-            transaction.append(COUNTED_ORDERS, additions.where("orders != 0"))
+            both = union_all([counted, additions]).groupBy(*block)
+            merged = both.agg(F.expr("bit_or(orders) AS orders"))
+            transaction.replace_partitions(COUNTED_ORDERS, touched, merged)
 
-    dated = sales.where(is_calendar_day("fecha_id", years))
-    return write_to_warehouse(dated, warehouse, DAILY_KPIS, apply_batch, trigger)
+    return write_to_warehouse(sales, warehouse, DAILY_KPIS, apply_batch, trigger)
 
 
 def track_sentiment(
-    warehouse: Warehouse,
-    feed: DataFrame,
-    trigger: Trigger = UNTIL_CAUGHT_UP,
-    days: int = 7,
-    years: Years = CALENDAR_YEARS,
+    warehouse: Warehouse, feed: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP, days: int = 7
 ) -> StreamingQuery:
     """Keep each channel's ratings current over windows of `days` days, one starting every day.
 
@@ -89,7 +81,6 @@ def track_sentiment(
     touched = (
         rated(feed)
         .where("fuente_id IS NOT NULL")
-        .where(is_calendar_day("fecha_id", years))
         .withColumn("batch_time", F.current_timestamp())
         .groupBy("opinion_no", "fuente_id", "fecha_id", "calificacion", "recibido_en")
         .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
@@ -98,12 +89,11 @@ def track_sentiment(
 
     def apply_batch(transaction: Transaction, batch: DataFrame) -> None:
         additions = (
-            batch.where("is_new")
-            .withColumn("day", date_from_key("fecha_id", years))
+            with_day(batch.where("is_new"), stored_calendar(transaction))
             .selectExpr("*", f"explode(sequence(0, {days - 1})) AS days_in")
             .selectExpr(
                 "fuente_id",
-                "date_sub(day, days_in) AS window_start",
+                "date_sub(fecha, days_in) AS window_start",
                 "1L AS n_opinions",
                 "bigint(calificacion < 3) AS n_negative",
                 f"bigint(datediff(date(recibido_en), window_start) >= {days}) AS n_late",

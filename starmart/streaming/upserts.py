@@ -1,7 +1,8 @@
 """Streams that keep the newest version of every key.
 
-A batch writes only its own rows, each with its version. The highest version wins in the stored
-table, so an old record that arrives late never overwrites a newer one.
+Every stored row has its version, and the highest wins, so an old record that arrives late never
+overwrites a newer one. A batch rewrites only the partitions of its keys, and readers do a plain
+scan. Changing a stream's `layout` rewrites its table once.
 """
 
 from __future__ import annotations
@@ -11,9 +12,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from starmart.functions.dates import CALENDAR_YEARS, Years, utc_now
+from starmart.functions.dates import utc_now
 from starmart.operators.constraints import accepted
-from starmart.operators.merge import last_per_key
+from starmart.operators.merge import last_per_key, union_all
 from starmart.plans.dimensions import with_audit_times
 from starmart.plans.opinion_fact import check_opinions
 from starmart.plans.quarantine import add_to_quarantine, verdicts
@@ -21,6 +22,7 @@ from starmart.session import run_together
 from starmart.sources.base import ARRIVAL, CUSTOMERS, LINES
 from starmart.sources.csv_files import parse_cells
 from starmart.sources.rest import parse_responses
+from starmart.storage.layout import BY_ORDER, Layout
 from starmart.storage.warehouse import Transaction, Warehouse
 from starmart.streaming.sink import UNTIL_CAUGHT_UP, Trigger, cached, write_to_warehouse
 from starmart.tables import DIM_CUSTOMER, STAGED_LINES, Table
@@ -37,9 +39,16 @@ CURRENT_OPINIONS = Table(
     ("fuente_id", "id_externo", "own_no"),
 )
 
+BY_CUSTOMER = Layout("id", width=1 << 18)
+# The channels' own ids have no order. Raise the count as the table grows.
+BY_OPINION = Layout(f"xxhash64({', '.join(CURRENT_OPINIONS.key)})", count=32)
+
 
 def stage_lines_as_they_arrive(
-    warehouse: Warehouse, cells: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP
+    warehouse: Warehouse,
+    cells: DataFrame,
+    trigger: Trigger = UNTIL_CAUGHT_UP,
+    layout: Layout = BY_ORDER,
 ) -> StreamingQuery:
     """Keep the staged order lines current from a stream of raw CSV records."""
     return _keep_newest(
@@ -49,12 +58,16 @@ def stage_lines_as_they_arrive(
         check=lambda _, batch: parse_cells(LINES, batch),
         shape=lambda lines: lines.selectExpr("*", "'csv' AS fuente", f"{ARRIVAL} AS line_no"),
         version="line_no",
+        layout=layout,
         trigger=trigger,
     )
 
 
 def refresh_customers(
-    warehouse: Warehouse, responses: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP
+    warehouse: Warehouse,
+    responses: DataFrame,
+    trigger: Trigger = UNTIL_CAUGHT_UP,
+    layout: Layout = BY_CUSTOMER,
 ) -> StreamingQuery:
     """Keep the customer dimension current from a stream of REST responses."""
 
@@ -69,6 +82,7 @@ def refresh_customers(
         check=lambda _, batch: parse_responses(CUSTOMERS, batch),
         shape=shape,
         version="response_id",
+        layout=layout,
         trigger=trigger,
     )
 
@@ -77,16 +91,17 @@ def ingest_opinions(
     warehouse: Warehouse,
     feed: DataFrame,
     trigger: Trigger = UNTIL_CAUGHT_UP,
-    years: Years = CALENDAR_YEARS,
+    layout: Layout = BY_OPINION,
 ) -> StreamingQuery:
     """Keep each opinion's newest valid version, checked against the dimensions of the moment."""
     return _keep_newest(
         warehouse,
         feed,
         CURRENT_OPINIONS,
-        check=lambda star, batch: check_opinions(batch, star, years),
+        check=lambda star, batch: check_opinions(batch, star),
         shape=lambda rows: rows.selectExpr("*", "if(id_externo IS NULL, opinion_no, NULL) own_no"),
         version="opinion_no",
+        layout=layout,
         trigger=trigger,
     )
 
@@ -98,17 +113,23 @@ def _keep_newest(
     check: Callable[[Transaction, DataFrame], DataFrame],
     shape: Callable[[DataFrame], DataFrame],
     version: str,
+    layout: Layout,
     trigger: Trigger,
 ) -> StreamingQuery:
     """`check` gives a batch's rows their `reason`; `shape` turns the valid ones into table rows."""
 
+    def merge(transaction: Transaction, rows: DataFrame) -> None:
+        touched = layout.touched_by(rows)
+        versions = union_all([transaction.read(table, touched), rows])
+        transaction.replace_partitions(table, touched, last_per_key(versions, table.key, [version]))
+
     def apply_batch(transaction: Transaction, batch: DataFrame) -> None:
         with cached(check(transaction, batch)) as checked:
             offenders = verdicts(checked, table.name)
             run_together(
                 warehouse.spark,
                 [
-                    lambda: transaction.merge(table, shape(accepted(checked)), version),
+                    lambda: merge(transaction, shape(accepted(checked))),
                     lambda: add_to_quarantine(transaction, offenders, "stream", utc_now()),
                 ],
             )

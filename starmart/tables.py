@@ -6,7 +6,8 @@ Business tables keep their Spanish names, because reports and users' SQL depend
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass, replace
+from collections.abc import Mapping
+from dataclasses import dataclass, field, replace
 
 
 def column_types(ddl: str) -> dict[str, str]:
@@ -16,11 +17,18 @@ def column_types(ddl: str) -> dict[str, str]:
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name, its columns as Spark DDL, and the columns that identify a row."""
+    """A table's name, its columns as Spark DDL, and the columns that identify a row.
+
+    Besides the key, `required` columns hold no null and `unique` ones no value twice. `references`
+    maps a column to the table whose `id` it holds.
+    """
 
     name: str
     ddl: str
     key: tuple[str, ...] = ()
+    required: tuple[str, ...] = field(default=(), compare=False)
+    unique: tuple[str, ...] = field(default=(), compare=False)
+    references: Mapping[str, str] = field(default_factory=dict, compare=False)
 
     @property
     def types(self) -> dict[str, str]:
@@ -67,11 +75,13 @@ DB_ORDERS = Table(
     "pedidos",
     "order_id bigint, customer_id bigint, order_date string, status string",
     ("order_id",),
+    required=("customer_id", "order_date"),
 )
 DB_LINES = Table(
     "detalle_pedidos",
     "order_id bigint, product_id bigint, quantity bigint, total_price decimal(18,4)",
     ("order_id", "product_id"),
+    required=("quantity", "total_price"),
 )
 API_RESPONSES = Table(
     "api_responses",
@@ -90,28 +100,45 @@ STAGED_ORDERS = Table("staging_pedidos", f"{_ORDER}, fuente string", ("id_pedido
 STAGED_LINES = Table("staging_detalles", f"{_LINE}, fuente string", ("id_pedido", "id_producto"))
 
 # The star.
-DIM_PRODUCT = Table("dim_producto", f"{_PRODUCT}, {_CREATED}, {_UPDATED}", ("id",))
+DIM_PRODUCT = Table(
+    "dim_producto", f"{_PRODUCT}, {_CREATED}, {_UPDATED}", ("id",), required=("nombre",)
+)
 DIM_CUSTOMER = Table("dim_cliente", f"{_CUSTOMER}, {_CREATED}, {_UPDATED}", ("id",))
 DIM_DATE = Table(
     "dim_fecha",
     "id int, fecha date, anio int, mes int, trimestre int, semana int, dia_semana int, "
     "nombre_mes string, nombre_dia string",
     ("id",),
+    required=("fecha", "anio", "mes", "trimestre", "semana"),
+    unique=("fecha",),
 )
 DIM_CHANNEL = Table(
-    "dim_fuente", f"id bigint, nombre string, descripcion string, {_CREATED}", ("id",)
+    "dim_fuente",
+    f"id bigint, nombre string, descripcion string, {_CREATED}",
+    ("id",),
+    required=("nombre",),
+    unique=("nombre",),
 )
+_SALE_REFERENCES = {
+    "producto_id": DIM_PRODUCT.name,
+    "cliente_id": DIM_CUSTOMER.name,
+    "fecha_id": DIM_DATE.name,
+}
 SALES_FACT = Table(
     "hechos_ventas",
     "id bigint, id_pedido bigint, producto_id bigint, cliente_id bigint, fecha_id int, "
     f"cantidad bigint, monto_total decimal(18,4), {_CREATED}",
     ("id",),
+    required=("id_pedido", "producto_id", "cliente_id", "fecha_id", "cantidad", "monto_total"),
+    references=_SALE_REFERENCES,
 )
 OPINION_FACT = Table(
     "hechos_opiniones",
     "id bigint, producto_id bigint, cliente_id bigint, fecha_id int, fuente_id bigint, "
     f"calificacion int, sentimiento string, comentario string, id_externo string, {_CREATED}",
     ("id",),
+    required=("producto_id", "fecha_id", "fuente_id"),
+    references={**_SALE_REFERENCES, "fuente_id": DIM_CHANNEL.name},
 )
 
 # What the runs leave for the people who operate them.
@@ -125,6 +152,8 @@ EXTRACTION_AUDIT = Table(
 )
 
 STAGING = (STAGED_PRODUCTS, STAGED_CUSTOMERS, STAGED_ORDERS, STAGED_LINES)
-SALES_STAR = (DIM_PRODUCT, DIM_CUSTOMER, DIM_DATE, SALES_FACT)
-OPINION_STAR = (DIM_PRODUCT, DIM_CUSTOMER, DIM_DATE, DIM_CHANNEL, OPINION_FACT)
+SALES_DIMENSIONS = (DIM_PRODUCT, DIM_CUSTOMER, DIM_DATE)
+DIMENSIONS = (*SALES_DIMENSIONS, DIM_CHANNEL)
+SALES_STAR = (*SALES_DIMENSIONS, SALES_FACT)
+OPINION_STAR = (*DIMENSIONS, OPINION_FACT)
 FACTS = (SALES_FACT, OPINION_FACT)

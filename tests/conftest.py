@@ -1,8 +1,10 @@
 import os
+import uuid
 
 import pytest
 
 from starmart.session import build_session
+from starmart.sources.database import open_database
 from starmart.storage.warehouse import Warehouse
 from tests.awkward_shop import write_awkward_shop
 
@@ -48,6 +50,16 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "the warehouse"))
 
 
+@pytest.fixture(params=["file", "parquet", "jdbc"])
+def database(request, spark, tmp_path):
+    if request.param != "jdbc":
+        return open_database(str(tmp_path / ("shop.db" if request.param == "file" else "shop")))
+    # Derby comes with Spark and runs inside its process.
+    system = spark.sparkContext._jvm.java.lang.System
+    system.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
+    return open_database(f"jdbc:derby:memory:shop{uuid.uuid4().hex};create=true")
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""

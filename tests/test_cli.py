@@ -64,6 +64,27 @@ def test_a_merge_collapses_the_lines_that_a_direct_load_kept(starmart, exports,
     assert "hechos_ventas: 1" in starmart("merge-orders", *target, exports)[1]
 
 
+def test_a_wrong_header_is_refused_by_the_gate_and_by_the_direct_load(
+    starmart, exports, warehouse, tmp_path
+):
+    target = ("--warehouse", warehouse.location)
+    assert starmart("preflight", *target, exports, "--csv-file", "pedidos", "absent.csv")[0] == 0
+    (tmp_path / "orders.csv").write_text("OrderID,Customer\n10,1\n")
+    code, shown = starmart("preflight", *target, exports)
+    assert code == 1 and "|pedidos|refused|3|" in shown.replace(" ", "")
+    assert starmart("load-direct", *target, exports, "--quarantine")[0] == 1
+    assert warehouse.snapshot().tables == []
+
+
+def test_a_line_is_held_replayed_and_exported(starmart, exports, warehouse, tmp_path):
+    target = ("--warehouse", warehouse.location)
+    starmart("load-direct", *target, exports, "--quarantine", "--years", 2023, 2023)
+    assert "2024-01" in starmart("preview-refresh", *target, exports)[1]
+    assert starmart("replay", *target) == (0, "released: 2\nleft: 0\n")
+    assert starmart("compact", *target, "dim_fecha") == (0, "dim_fecha: 2557\n")
+    assert "1254.5000" in starmart("export-star", *target, tmp_path / "reporting")[1]
+
+
 def test_opinions_are_appended_to_an_adopted_star(starmart, warehouse, awkward_shop):
     target = ("--warehouse", warehouse.location)
     assert "hechos_ventas: 400" in starmart("adopt", *target, awkward_shop)[1]

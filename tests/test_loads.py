@@ -13,14 +13,19 @@ from starmart.operators.constraints import DuplicateKeyError
 from starmart.plans import queries
 from starmart.plans.dimensions import fill_calendar, seed_channels
 from starmart.plans.etl import RunFailed, reload_facts, run_etl
+from starmart.plans.export import export_star
 from starmart.plans.extraction import extract
 from starmart.plans.opinion_fact import append_opinions
 from starmart.plans.opinion_sample import SAMPLE_COMMENTS, OpinionSample, append_sample
 from starmart.plans.options import LoadAborted
-from starmart.plans.sales_fact import merge_orders
+from starmart.plans.refresh_preview import preview_refresh
+from starmart.plans.replay import replay_quarantine
+from starmart.plans.sales_fact import merge_orders, merge_sources
 from starmart.plans.staging import merge_delivery, stage_sources
 from starmart.plans.star import load_direct
+from starmart.reports.load_reports import FACT_REPORTS
 from starmart.sources.base import LINES, ORDERS, FrameSource
+from starmart.storage.warehouse import Warehouse
 from starmart.tables import (
     DIM_CHANNEL,
     DIM_CUSTOMER,
@@ -116,6 +121,19 @@ def test_failing_and_unreadable_sources_are_skipped_and_the_others_load(spark, w
     assert "disk on fire" in problems["crashing"] and "nombre" in problems["incomplete"]
 
 
+def test_a_quarantine_that_cannot_be_written_fails_the_run(spark, standing):
+    class FullDisk(Warehouse):
+        def publish(self, transaction):
+            if transaction.paths(QUARANTINE):
+                raise OSError("disk full")
+            super().publish(transaction)
+
+    sources = [shop(spark), shop(spark, "db", detalles=[(10, 1, None, TEN)])]
+    with pytest.raises(OSError, match="disk full"):
+        run_etl(FullDisk(spark, standing.location), sources, LENIENT)
+    assert rows(standing.read(SALES_FACT)) == [OLD_SALE]
+
+
 def test_a_task_that_dies_halfway_and_is_retried_changes_no_row_and_no_count(spark, warehouse):
     def die_once(batches):
         yield from batches
@@ -139,11 +157,27 @@ def test_a_run_without_records_keeps_the_old_fact_unless_told_otherwise(spark, s
     assert standing.read(SALES_FACT).isEmpty()
 
 
-def test_a_repeated_dimension_key_fails_even_a_lenient_load(spark, standing):
-    store(standing, DIM_CUSTOMER, [(7,), (7,)])
-    with pytest.raises(DuplicateKeyError):
-        load_direct(standing, shop(spark), LENIENT)
-    assert rows(standing.read(SALES_FACT)) == [OLD_SALE]
+def test_a_repeated_dimension_key_fails_every_load_before_it_writes(spark, standing, tmp_path):
+    store(standing, DIM_CUSTOMER, [(1,), (1,)])
+    flawed, files = shop(spark, detalles=[(10, 1, None, TEN)]), set(tmp_path.rglob("*.json"))
+    for load in (
+        lambda: load_direct(standing, flawed, LENIENT),
+        lambda: run_etl(standing, [flawed], LENIENT),
+        lambda: reload_facts(standing, [flawed], LENIENT),
+        lambda: merge_sources(standing, [flawed], LENIENT),
+        lambda: replay_quarantine(standing, LENIENT),
+        lambda: append_opinions(standing, frame(spark, OPINION_FEED, [(1,)]), LENIENT),
+    ):
+        with pytest.raises(DuplicateKeyError, match="dim_cliente.id"):
+            load()
+    assert set(tmp_path.rglob("*.json")) == files
+
+
+def test_repeated_days_and_channel_names_fail_an_opinion_load(spark, warehouse):
+    store(warehouse, DIM_CHANNEL, [(1, "Web"), (2, "Web"), (3, "web")])
+    store(warehouse, DIM_DATE, [(1, LONG_AGO.date()), (2, LONG_AGO.date())])
+    with pytest.raises(DuplicateKeyError, match="in dim_fecha.fecha, dim_fuente.nombre$"):
+        append_opinions(warehouse, frame(spark, OPINION_FEED, []), LENIENT)
 
 
 def test_the_direct_load_keeps_repeated_lines_in_their_order(spark, warehouse):
@@ -184,6 +218,71 @@ def test_merging_orders_twice_adds_no_rows_and_spares_orders_without_valid_lines
         assert sales == [(50, 9, 2), (new_id, 10, 1)]
 
 
+def test_a_merge_touches_one_partition_and_leaves_staging_for_a_restart(spark, standing):
+    def orders(*ids, units):
+        heads = [(key, 1, "2024-01-05", "") for key in ids]
+        return shop(spark, pedidos=heads, detalles=[(key, 1, units, TEN) for key in ids])
+
+    run_etl(standing, [orders(10, 50_000_000, units=1)], STRICT)
+    before = set(standing.snapshot().paths(SALES_FACT))
+    merge_sources(standing, [orders(50_000_000, units=2)], STRICT)
+    assert len(before) == 2 and len(before & set(standing.snapshot().paths(SALES_FACT))) == 1
+    assert rows(standing.read(SALES_FACT), "id", "cantidad") == [(1, 1), (3, 2)]
+    run_etl(standing, [], STRICT, skip_extract=True)
+    assert column(standing.read(SALES_FACT), "id_pedido") == [10, 50_000_000]
+
+
+def test_held_lines_are_released_once_and_reach_the_joined_report(spark, standing):
+    heads = [(10, 1, "2024-01-05", ""), (11, 1, "2027-03-01", "")]
+    lines = [(10, 1, 1, TEN), (11, 1, 2, Decimal("99999999999999.9999")), (11, 7, 3, TEN)]
+    for _ in range(2):
+        load_direct(standing, shop(spark, pedidos=heads, detalles=lines), LENIENT)
+    assert replay_quarantine(standing, replace(LENIENT, years=Years(2027, 2027))) == (1, 1)
+    assert replay_quarantine(standing, LENIENT) == (0, 1)
+    assert column(standing.read(QUARANTINE), "reason") == ["producto_id: foreign_key"]
+    report = FACT_REPORTS["hechos_ventas_join"](standing.snapshot())
+    assert rows(report, "year(fecha)", "monto_total") == [(2024, TEN), (2027, lines[1][3])]
+
+
+def test_a_released_line_replaces_the_version_of_its_order_that_a_merge_kept(spark, standing):
+    restated = shop(spark, pedidos=[(9, 1, "2024-01-05", "")], detalles=[(9, 7, 4, TEN)])
+    merge_sources(standing, [restated], LENIENT)
+    assert rows(standing.read(SALES_FACT)) == [OLD_SALE]
+    store(standing, DIM_PRODUCT, [(7, "Nuevo")])
+    assert replay_quarantine(standing, LENIENT) == (1, 0)
+    assert rows(standing.read(SALES_FACT), "id", "id_pedido", "producto_id") == [(51, 9, 7)]
+
+
+def test_a_refresh_preview_explains_each_month_and_changes_nothing(spark, standing):
+    old = [OLD_SALE, (51, 10, 1, 1, 20200131, 1, Decimal(7), None), (52, 8, 1, 1, 0, 1, -TEN, None)]
+    store(standing, SALES_FACT, old)
+    heads = [(key, 1, "2024-01-05", "") for key in (10, 11)]
+    fresh = shop(spark, pedidos=heads, detalles=[(10, 1, 1, TEN), (11, 1, 1, Decimal(3))])
+    assert rows(preview_refresh(standing.snapshot(), [fresh], STRICT)) == [
+        (None, -10, 0, 1, -10, 0, 0, 0),
+        ("2020-01", 17, 0, 1, 10, 0, 0, -7),
+        ("2024-01", 0, 13, 0, 0, 1, 3, 10),
+    ]
+    assert rows(standing.read(SALES_FACT)) == old
+
+
+def test_the_star_is_exported_with_its_constraints_and_can_be_exported_again(standing, database):
+    store(standing, DIM_DATE, [(20200101, LONG_AGO.date(), 2020, 1, 1, 1, 3, "Enero")])
+    store(standing, DIM_CHANNEL, [(1, "Web"), (2, "Web")])
+    opinions = [(key, 1, None, 20200101, key, 5, "positivo", "é" * 5_000) for key in (1, 2)]
+    store(standing, OPINION_FACT, opinions)
+    export_star(standing, database)
+    assert rows(export_star(standing, database)) == [
+        ("dim_cliente", 1, 0, 1, None, None, None, None),
+        ("dim_fecha", 1, 0, 20200101, None, None, None, 5),
+        ("dim_fuente", 1, 1, 1, None, None, None, 3),
+        ("dim_producto", 2, 0, 2, None, None, None, 10),
+        ("hechos_opiniones", 1, 1, 1, 5, 5, 5, 5_000),
+        ("hechos_ventas", 1, 0, 50, 10, 10, 10, None),
+    ]
+    assert column(standing.read(QUARANTINE), "reason") == ["fuente_id: foreign_key", "nombre: unique"]
+
+
 def test_the_calendar_gains_only_absent_days(warehouse):
     store(warehouse, DIM_DATE, [(20240105, None, 1999)])
     with warehouse.transaction() as transaction:

@@ -11,12 +11,13 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from starmart.operators import constraints
-from starmart.operators.baskets import Baskets
+from starmart.operators.baskets import Baskets, sum_over_baskets
 from starmart.operators.components import connected_components
 from starmart.operators.joins import as_of_join, splittable_join
 from starmart.operators.merge import priority_union
 from starmart.operators.ordering import number_rows, running_sum, top_k
 from starmart.operators.runs import value_runs
+from starmart.plans.dimensions import calendar
 from starmart.session import small_frame
 from tests.support import rows
 
@@ -119,8 +120,8 @@ def test_components_follow_long_chains_and_wide_stars(spark):
     assert rows(found) == sorted((n, min(group)) for group in groups for n in sorted(group)[1:])
 
 
-@pytest.mark.parametrize("narrow_limit", [0, 6, 1000])
-def test_basket_counts_do_not_depend_on_which_baskets_are_wide(spark, narrow_limit):
+@pytest.mark.parametrize("pairs_per_tile", [30, 10**6])
+def test_basket_counts_do_not_depend_on_the_size_of_the_tiles(spark, pairs_per_tile):
     chance = random.Random(4)
     orders = [chance.choices(range(30), k=chance.choice([1, 2, 3, 5, 12])) for _ in range(40)]
     orders += [list(range(20, 60)), [99] * 10]
@@ -131,14 +132,27 @@ def test_basket_counts_do_not_depend_on_which_baskets_are_wide(spark, narrow_lim
 
     lines = [(number, item) for number, order in enumerate(orders) for item in order]
     table = small_frame(spark, lines, "basket bigint, item bigint")
-    baskets = Baskets.from_lines(table, narrow_limit)
-    assert baskets.count() == len(orders)
+    baskets = Baskets.from_lines(table, pairs_per_tile)
+    assert baskets.n_baskets == len(orders)
     assert rows(baskets.top_partners(3)) == sorted(p for top in partners.values() for p in top[:3])
     assert rows(baskets.partner_counts()) == sorted((i, len(p)) for i, p in partners.items())
     values = spark.range(100).selectExpr("id AS item", "id + 1 AS value")
-    assert rows(baskets.sum_over_partners(values).where("total > 0")) == sorted(
-        (item, sum((other + 1) * n for _, other, n, _ in links)) for item, links in partners.items()
-    )
+    assert rows(sum_over_baskets(baskets.members, values)) == [
+        (item, sum(other + 1 for order in orders if item in order for other in set(order)))
+        for item in sorted({item for _, item in lines})
+    ]
+
+
+def test_overlapping_wide_baskets_shuffle_far_fewer_rows_than_they_have_pairs(spark):
+    chance = random.Random(0)
+    orders = [set(chance.sample(range(5_000), 2_000)) for _ in range(20)]
+    lines = [(number, item) for number, order in enumerate(orders) for item in order]
+    baskets = Baskets.from_lines(small_frame(spark, lines, "basket bigint, item bigint"))
+    shuffled = baskets.tile_rows().selectExpr("count(*)", "sum(size(items) + size(others))").first()
+    assert shuffled[0] < 1_000 and shuffled[1] < 20 * 2_000**2 / 100
+    counts = dict(rows(baskets.partner_counts()))
+    for item in list(orders[0])[:50]:
+        assert counts[item] == len(set().union(*(o for o in orders if item in o))) - 1
 
 
 def test_validation_names_every_broken_rule_and_lets_null_pass_the_others(spark):
@@ -150,7 +164,7 @@ def test_validation_names_every_broken_rule_and_lets_null_pass_the_others(spark)
     rules = [
         constraints.not_null("product"),
         constraints.foreign_key("product", spark.range(3)),
-        constraints.calendar_key("day"),
+        constraints.foreign_key("day", calendar(spark)),
         constraints.domain("rating", "BETWEEN 1 AND 5"),
     ]
     assert rows(constraints.validate(opinions, rules), "n", "reason") == [

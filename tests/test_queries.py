@@ -26,6 +26,11 @@ EXACT_QUERIES = [
     (loads.quarantine_summary, load_sql.QUARANTINE_BY_REASON),
     (sources.extract_rest_products, source_sql.API_PRODUCT_RECORDS),
     (sources.extract_rest_customers, source_sql.API_CUSTOMER_RECORDS),
+    (sources.extract_database, source_sql.DATABASE_RECORDS),
+    (loads.relational_export, load_sql.DATABASE_AFTER_EXPORT),
+    (loads.warehouse_export, load_sql.EXPORTED_STAR_TOTALS),
+    (loads.quarantine_replay, load_sql.SALES_AFTER_REPLAY),
+    (loads.refresh_impact, load_sql.REVENUE_AROUND_A_REFRESH),
     (loads.extraction_counts, load_sql.RECORDS_PER_SOURCE),
     (loads.stage_products, load_sql.STAGED_PRODUCTS),
     (loads.stage_customers, load_sql.STAGED_CUSTOMERS),

@@ -1,8 +1,12 @@
 """Real files, databases and addresses. The records, good and corrupt, are made up for the tests."""
 
+import csv
+import io
 import json
+import random
 import sqlite3
-import uuid
+import urllib.error
+import urllib.request
 from contextlib import closing
 from decimal import Decimal
 
@@ -23,10 +27,11 @@ from starmart.sources.base import (
     as_records,
 )
 from starmart.sources.csv_files import CsvSource
+from starmart.sources.csv_records import MalformedCsvError, read_records
 from starmart.sources.database import DatabaseSource, open_database
-from starmart.sources.rest import RestSource, describe_responses, fetch, parse_responses
+from starmart.sources.rest import RestSource, describe_responses, fetch, parse_responses, requester
 from starmart.sources.sqlite import SqliteDatabase
-from starmart.tables import API_RESPONSES, DB_ORDERS
+from starmart.tables import API_RESPONSES, DB_LINES, DB_ORDERS
 from tests.support import LENIENT, column, frame, rows, source
 
 ORDER_HEADER = "OrderID,CustomerID,OrderDate,Status\n"
@@ -58,10 +63,41 @@ def test_csv_positions_follow_file_order_however_files_are_split(spark, configur
     for name, ids in {"a.csv": range(1, 21), "b.csv": range(21, 201)}.items():
         lines = "".join(f"{key},1,2024-01-05,ok\n" for key in ids)
         (tmp_path / "orders.csv" / name).write_text(ORDER_HEADER + lines)
-    records = CsvSource(str(tmp_path), multi_line=False).records(spark, ORDERS)
+    records = CsvSource(str(tmp_path)).records(spark, ORDERS)
     assert rows(records, "arrival", "id_pedido") == [(n, n) for n in range(1, 201)]
 
 
+@pytest.mark.parametrize("ends", [["\n"] * 5, ["\r\n"] * 5, ["\r\n", "\r\n", "\n", "\r", ""]])
+@pytest.mark.parametrize("status", ["plain", "a\r\nb\nc\r"])
+def test_line_endings_end_records_and_stay_inside_quotes(spark, tmp_path, ends, status):
+    lines = [ORDER_HEADER.strip(), f'1,1,x,"{status}"', "2,1,x,B", '3,1,x,5" disk', "4,1,x,"]
+    (tmp_path / "orders.csv").write_bytes("".join(map(str.__add__, lines, ends)).encode())
+    records = CsvSource(str(tmp_path)).records(spark, ORDERS)
+    assert rows(records, "arrival", "id_pedido", "estado") == [
+        (1, 1, status),
+        (2, 2, "B"),
+        (3, 3, '5" disk'),
+        (4, 4, ""),
+    ]
+
+
+def test_one_file_is_read_by_many_tasks_as_pythons_reader_reads_it(spark, configure, tmp_path):
+    configure({"spark.sql.files.maxPartitionBytes": "150", "spark.sql.files.openCostInBytes": "1"})
+    soup = random.Random(1).choices(["a", "é ", ",", ',"', '"', '""', "\n", "\r\n", "\r"], k=2_500)
+    content = 'h\n"' + "long\n" * 100 + '"\n' + "".join(soup) + 'x"x\n'
+    (tmp_path / "soup.csv").write_bytes(content.encode())
+    assert spark.read.text(str(tmp_path), lineSep="\n").rdd.getNumPartitions() > 20
+    header, records = read_records(spark, str(tmp_path / "soup.csv"))
+    expected = [cells for cells in csv.reader(io.StringIO(content, newline="")) if cells]
+    assert [(0, header), *rows(records, "record_no", "cells")] == list(enumerate(expected))
+
+
+def test_a_quote_that_never_closes_fails_instead_of_swallowing_records(spark, tmp_path):
+    (tmp_path / "orders.csv").write_text(ORDER_HEADER + '1,1,x,"open\n2,1,x,ok\n')
+    with pytest.raises(MalformedCsvError, match="inside a quoted cell"):
+        CsvSource(str(tmp_path)).records(spark, ORDERS)
+
+
 def test_missing_files_and_wrong_headers_give_empty_typed_entities(spark, tmp_path):
     (tmp_path / "products.csv").write_text("ProductID,ProductName,Category,Price\n1,a,b,1\n")
     (tmp_path / "orders.csv").write_text(ORDER_HEADER.lower() + "1,1,2024-01-05,ok\n")
@@ -97,6 +133,37 @@ def test_a_present_spanish_key_wins_even_with_null_and_its_last_value_counts(spa
     assert column(rejected(records), "arrival.posicion") == [5, 6]
 
 
+def test_numbers_in_text_fields_stay_as_they_were_sent(spark):
+    body = r"""[{"id": 1, "nombre": 1e400, "categoria": 12345678.50},
+                {"id": 2, "nombre": {"precio":1234567890123456}, "categoria": [-0,2.50E+3,"1.0"]},
+                {"id": 3, "nombre": "\"1.50\\", "categoria": -0.0, "precio": 1234567890123.45675}]"""
+    assert rows(api_records(spark, PRODUCTS, body), "id", "nombre", "categoria", "precio") == [
+        (1, "1e400", "12345678.50", None),
+        (2, '{"precio":1234567890123456}', '[-0,2.50E+3,"1.0"]', None),
+        (3, '"1.50\\', "-0.0", Decimal("1234567890123.4568")),
+    ]
+    customers = api_records(spark, CUSTOMERS, '[{"id": 1, "telefono": 34600123456.0}]')
+    assert column(customers, "telefono") == ["34600123456.0"]
+    for broken in ('[{"id": 1, 1.5: 2}]', '[{"id": 1, "a": 01.5}]', '[{"id": 1, "a": 1.}]'):
+        assert api_records(spark, PRODUCTS, broken).isEmpty()
+
+
+@pytest.mark.parametrize(
+    "failure, expected",
+    [
+        (urllib.error.HTTPError("", 503, "Busy", None, None), (503, None, "HTTP Error 503: Busy")),
+        (TimeoutError("timed out"), (None, None, "TimeoutError: timed out")),
+    ],
+)
+def test_a_failing_status_or_a_timeout_gives_an_error_and_no_body(monkeypatch, failure, expected):
+    def fail(url, timeout):
+        assert (url, timeout) == ("https://shop.test/productos", 2.5)
+        raise failure
+
+    monkeypatch.setattr(urllib.request, "urlopen", fail)
+    assert requester(2.5)("https://shop.test/productos") == expected
+
+
 def test_api_customer_names_are_joined_without_trimming(spark):
     body = """[{"id": 1, "FirstName": null, "LastName": "Sol", "email": "a", "Email": "b"},
                {"id": 2, "nombre_completo": null, "FirstName": "Ana", "EMAIL": "c"}]"""
@@ -153,24 +220,15 @@ def test_sqlite_needs_a_mounted_path(spark):
         SqliteDatabase("hdfs://cluster/shop.db").read(spark, DB_ORDERS)
 
 
-@pytest.fixture(params=["file", "shards", "jdbc"])
-def database(request, spark, tmp_path):
-    if request.param != "jdbc":
-        return open_database(str(tmp_path / ("shop.db" if request.param == "file" else "shop")))
-    # Derby comes with Spark and runs inside its process.
-    system = spark.sparkContext._jvm.java.lang.System
-    system.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
-    return open_database(f"jdbc:derby:memory:shop{uuid.uuid4().hex};create=true")
-
-
 def test_exporting_replaces_rows_by_key_and_can_be_repeated(spark, database):
     assert database.read(spark, DB_ORDERS) is None
-    largest = Decimal("99999999999999.9999")
+    is_sqlite = isinstance(database, SqliteDatabase)
+    largest, long_status = Decimal(f"{'9' * (11 if is_sqlite else 14)}.9999"), "é" * 40_000
     database.upsert({DB_ORDERS: frame(spark, DB_ORDERS, [(1, 1, "a", "old"), (-(2**62), 2, "")])})
     exports = source(
         spark,
         "csv",
-        pedidos=[(1, 5, "b", "first"), (1, 6, "007", None), (2**62, 7, "é", "")],
+        pedidos=[(1, 5, "b", "first"), (1, 6, "007", None), (2**62, 7, "é", long_status)],
         detalles=[(1, 1, 2, Decimal(1)), (1, 1, 5, largest), (9, 9, -1, Decimal("0.0001"))],
     )
     for _ in range(2):
@@ -178,12 +236,47 @@ def test_exporting_replaces_rows_by_key_and_can_be_repeated(spark, database):
     assert rows(database.read(spark, DB_ORDERS)) == [
         (-(2**62), 2, "", None),
         (1, 6, "007", None),
-        (2**62, 7, "é", ""),
+        (2**62, 7, "é", long_status),
     ]
     lines = DatabaseSource(database).records(spark, LINES)
     assert rows(lines, *LINES.fields) == [(1, 1, 5, largest), (9, 9, -1, Decimal("0.0001"))]
 
 
+def test_an_export_that_fails_on_its_second_table_leaves_both_as_they_were(spark, database):
+    def export(status, quantity):
+        orders = frame(spark, DB_ORDERS, [(1, 1, "", status)])
+        lines = frame(spark, DB_LINES, [(1, 1, quantity, Decimal(1))])
+        database.upsert({DB_ORDERS: orders, DB_LINES: lines})
+
+    export("old", 1)
+    with pytest.raises(Exception, match="(?i)null"):
+        export("new", None)
+    assert column(database.read(spark, DB_ORDERS), "status") == ["old"]
+    assert column(database.read(spark, DB_LINES), "quantity") == [1]
+
+
+def test_sqlite_compares_amounts_as_numbers_and_refuses_to_round_one(spark, tmp_path):
+    database = SqliteDatabase(str(tmp_path / "shop.db"))
+    amounts = [(1, 1, 1, Decimal("9.5")), (1, 2, 1, Decimal("10.25"))]
+    database.upsert({DB_LINES: frame(spark, DB_LINES, amounts)})
+    too_exact = [(1, 3, 1, Decimal("99999999999999.9999"))]
+    with pytest.raises(Exception, match="would round"):
+        database.upsert({DB_LINES: frame(spark, DB_LINES, too_exact)})
+    with closing(sqlite3.connect(database.location)) as connection:
+        assert connection.execute("SELECT max(TotalPrice) FROM detalle_pedidos").fetchone() == (10.25,)
+
+
+def test_a_parquet_table_that_lost_a_file_is_not_read_in_part(spark, tmp_path):
+    database = open_database(str(tmp_path))
+    orders = frame(spark, DB_ORDERS, [(key, 1, "") for key in range(9)])
+    database.upsert({DB_ORDERS: orders.repartition(3)})
+    next(tmp_path.rglob("part-*.parquet")).unlink()
+    with pytest.raises(OSError, match="no longer has"):
+        database.read(spark, DB_ORDERS)
+    orders.write.parquet(str(tmp_path / f"{DB_LINES.name}.parquet"))
+    assert database.read(spark, DB_LINES) is None
+
+
 def test_own_sources_get_defaults_and_type_checks(spark):
     orders = [("1", 2, "x"), ("a", 2, "x")]
     given = small_frame(spark, orders, "id_pedido string, c int, fecha string")

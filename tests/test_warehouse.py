@@ -5,14 +5,24 @@ from types import SimpleNamespace
 
 import pytest
 
-from starmart.storage.scratch import materialize, scratch_path
+from starmart.operators.merge import upsert
+from starmart.session import run_together
+from starmart.storage.layout import Layout
+from starmart.storage.scratch import materialize, release, scratch_path, temporary_copies
 from starmart.storage.warehouse import ConcurrentChangeError, Warehouse
 from starmart.tables import Table
 from tests.support import column, frame, rows, store
 
 PRICES = Table("prices", "id bigint, price int", ("id",))
 STOCK = Table("stock", "id bigint, units int", ("id",))
-VERSIONED_PRICES = PRICES.with_columns("version bigint")
+BY_TENS = Layout("id", width=10, count=8)
+
+
+def change_prices(transaction, changes):
+    batch = frame(transaction.spark, PRICES, changes)
+    touched = BY_TENS.touched_by(batch)
+    merged = upsert(transaction.read(PRICES, touched), batch, PRICES.key)
+    return transaction.replace_partitions(PRICES, touched, merged)
 
 
 def test_a_missing_table_reads_as_empty_and_creating_twice_keeps_rows(warehouse):
@@ -49,15 +59,13 @@ def test_a_failed_transaction_changes_nothing_and_removes_only_its_own_files(
     assert set(tmp_path.rglob("*.parquet")) == files
 
 
-def test_reading_appending_and_compacting_do_not_conflict_with_other_jobs(spark, warehouse):
+def test_reading_and_appending_do_not_conflict_with_other_jobs(spark, warehouse):
     store(warehouse, STOCK, [(0, 4)])
     with warehouse.transaction() as slow:
         slow.read(PRICES)
         slow.append(STOCK, frame(spark, STOCK, [(1, 5)]))
-        slow.compact(STOCK, max_parts=1)
         with warehouse.transaction() as quick:
             quick.append(STOCK, frame(spark, STOCK, [(2, 6)]))
-            quick.compact(STOCK, max_parts=1)
             quick.replace(PRICES, frame(spark, PRICES, [(1, 10)]))
     assert column(warehouse.read(STOCK), "id") == [0, 1, 2]
 
@@ -72,30 +80,27 @@ def test_a_job_cannot_overwrite_a_change_that_it_has_not_seen(warehouse):
     assert not warehouse.snapshot().has(STOCK)
 
 
-def test_merges_keep_the_highest_version_through_compaction(spark, warehouse):
-    store(warehouse, PRICES, [(key, 0) for key in range(50)])
-    base_files = set(warehouse.read(PRICES).inputFiles())
-    for version in (5, 9, 2, 7, 1):
-        with warehouse.transaction() as transaction:
-            changes = [(1, version, version), (1, -1, 0), (100 + version, 0, version)]
-            transaction.merge(VERSIONED_PRICES, frame(spark, VERSIONED_PRICES, changes), "version")
-            transaction.compact(VERSIONED_PRICES, max_parts=2)
-    prices = warehouse.read(PRICES)
-    assert prices.count() == 55
-    assert rows(prices.where("price != 0")) == [(1, 9)]
-    assert base_files < set(prices.inputFiles())
-    assert len({Path(file).parent for file in prices.inputFiles()}) == 2
-
-
-def test_deleting_rewrites_only_the_files_with_matches(spark, warehouse):
-    store(warehouse, PRICES, [(1, 10), (2, 20)])
-    untouched = set(warehouse.read(PRICES).inputFiles())
+def test_a_table_is_laid_out_once_and_then_only_touched_partitions_are_rewritten(warehouse):
+    store(warehouse, PRICES, [(key, 0) for key in (*range(40), -(2**63))])
     with warehouse.transaction() as transaction:
-        transaction.append(PRICES, frame(spark, PRICES, [(3, 30), (3, 31), (4, 40)]).coalesce(1))
-        transaction.delete(PRICES, spark.range(3, 4))
-        transaction.delete(PRICES, spark.range(8, 9))
-    assert column(warehouse.read(PRICES), "id") == [1, 2, 4]
-    assert untouched < set(warehouse.read(PRICES).inputFiles())
+        assert change_prices(transaction, [(1, 1)]) == 41
+    before = set(warehouse.snapshot().paths(PRICES))
+    with warehouse.transaction() as transaction:
+        assert change_prices(transaction, [(25, 2), (55, 3)]) == 11
+    assert len(before - set(warehouse.snapshot().paths(PRICES))) == 1
+    assert rows(warehouse.read(PRICES).where("price != 0")) == [(1, 1), (25, 2), (55, 3)]
+    assert (warehouse.snapshot().count(PRICES), warehouse.snapshot().highest_id(PRICES)) == (42, 55)
+
+
+def test_jobs_conflict_only_over_the_same_partition(warehouse):
+    with warehouse.transaction() as slow, warehouse.transaction() as quick:
+        change_prices(slow, [(1, 1)])
+        change_prices(quick, [(11, 2)])
+    with pytest.raises(ConcurrentChangeError):
+        with warehouse.transaction() as slow, warehouse.transaction() as quick:
+            change_prices(slow, [(2, 3)])
+            change_prices(quick, [(3, 4)])
+    assert rows(warehouse.read(PRICES)) == [(1, 1), (3, 4), (11, 2)]
 
 
 def test_the_highest_id_need_not_be_in_the_newest_part(spark, warehouse):
@@ -111,10 +116,10 @@ def test_attached_data_is_never_changed(spark, warehouse, tmp_path):
     frame(spark, PRICES, [(1, 10), (2, 20)]).write.parquet(outside)
     with warehouse.transaction() as transaction:
         transaction.attach(PRICES, outside)
-        transaction.delete(PRICES, spark.range(2))
-        assert rows(transaction.read(PRICES)) == [(2, 20)]
+        change_prices(transaction, [(1, 11)])
+        assert rows(transaction.read(PRICES)) == [(1, 11), (2, 20)]
         transaction.truncate(PRICES)
-    assert spark.read.parquet(outside).count() == 2
+    assert rows(spark.read.parquet(outside)) == [(1, 10), (2, 20)]
 
 
 def test_scratch_data_lies_in_the_configured_shared_folder(spark):
@@ -122,6 +127,17 @@ def test_scratch_data_lies_in_the_configured_shared_folder(spark):
     assert all(shared in file for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_scratch_copies_go_when_they_are_released_or_their_job_ends(spark):
+    def exists(copy):
+        return Path(copy.inputFiles()[0].removeprefix("file://")).exists()
+
+    kept, released = materialize(spark.range(3)), materialize(spark.range(3))
+    release(released)
+    with temporary_copies():
+        [temporary] = run_together(spark, [lambda: materialize(kept)])
+    assert [exists(copy) for copy in (kept, released, temporary)] == [True, False, False]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
