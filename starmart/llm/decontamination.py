@@ -1,14 +1,14 @@
 """Finding benchmark items inside documents, with built-in Spark functions only.
 
-Every item gets a window size a little below its length; from 42 words on, any of its 31-word windows
-finds it. Documents are fingerprinted by SimHash in each size in use, at a stride so short that one
-window falls inside any quotation, and items at every offset. A verbatim quotation thus always yields
-an equal fingerprint, and a lightly edited one usually a near one.
+Every item gets a window size a little below its length; from 42 words on, any of its 31-word
+windows finds it. Documents are fingerprinted by SimHash in each size in use, at a stride so short
+that one window falls inside any quotation, and items at every offset. A verbatim quotation thus
+always yields an equal fingerprint, and a lightly edited one usually a near one.
 
 Fingerprints within a Hamming radius r differ by at most r // 4 bits in one of their four blocks
-(Norouzi et al., "Fast Search in Hamming Space with Multi-Index Hashing", CVPR 2012). The index lists
-all such variants of the items' blocks, so one equi-join finds every fingerprint within the radius.
-The passage around each hit is then compared with the whole item, shingle by shingle.
+(Norouzi et al., "Fast Search in Hamming Space with Multi-Index Hashing", CVPR 2012). The index
+lists all such variants of the items' blocks, so one equi-join finds every fingerprint within the
+radius. The passage around each hit is then compared with the whole item, shingle by shingle.
 
 Words are runs of letters and digits in lower case; a Chinese or Japanese character is a word. In
 every function here:
@@ -34,8 +34,7 @@ from starmart.storage.scratch import materialize, release
 
 _WORD = r"[\p{L}\p{M}\p{N}&&[^\x{3040}-\x{9FFF}]]+|[\x{3040}-\x{9FFF}&&\p{L}]"
 _N_BLOCKS, _BLOCK_BITS = 4, 16
-# The stride for each window size. Sizes are odd, so that no bit of a SimHash is ever tied. The
-# code for longer windows would be too large for the JVM to compile.
+# The stride for each window size. The code for longer windows would be too large for the JVM's JIT.
 _STRIDES = {1: 1, 3: 1, 5: 2, 9: 4, 15: 6, 21: 8, 31: 10}
 _VERDICT = "text_key binary, matches array<struct<similarity:double,item_id:bigint,first_word:int>>"
 
@@ -173,21 +172,26 @@ def _hashed(texts: DataFrame) -> DataFrame:
 
 
 def _fingerprints(texts: DataFrame, longest: int) -> DataFrame:
-    """Cut `hashes` into windows, each with its `position` and its SimHash `fingerprint`."""
-    starts = "if(size(hashes) >= window_size, sequence(0, size(hashes) - window_size, stride), NULL)"
+    """Cut `hashes` into windows, each with its `position` and its SimHash `fingerprint`.
+
+    A word counts once in a window. Otherwise a few repeated function words would decide most bits.
+    """
+    last = "size(hashes) - window_size"
+    starts = f"if({last} >= 0, sequence(0, {last}, stride), NULL)"
     windows = (
         texts.selectExpr("*", f"explode({starts}) AS position")
-        .withColumn("hashes", F.expr("slice(hashes, position + 1, window_size)"))
+        .withColumn("hashes", F.expr("array_distinct(slice(hashes, position + 1, window_size))"))
         .drop("stride")
     )
     return simhash(windows, longest)
 
 
 def simhash(windows: DataFrame, longest: int) -> DataFrame:
-    """Replace `hashes`, an odd number of at most `longest`, by their bitwise majority `fingerprint`.
+    """Replace at most `longest` `hashes` by their bitwise majority, the `fingerprint`; a tie is 0.
 
     A tree of full adders counts all 64 bit positions at once, in generated code. The inputs are
-    padded to one less than a power of two with pairs that cancel, so its last carry is the majority.
+    padded to one less than a power of two with pairs that cancel, so its last carry is the
+    majority.
     """
     carried = windows.drop("hashes").columns
     n_inputs = (1 << longest.bit_length()) - 1

@@ -20,7 +20,7 @@ ITEMS = "item_id bigint, text string"
 @pytest.mark.parametrize("longest", [1, 9, 63])
 def test_fingerprint_is_the_majority_of_each_bit(spark, longest):
     chance = random.Random(0)
-    given = [[chance.getrandbits(64) - 2**63 for _ in range(n)] for n in range(1, longest + 1, 2)]
+    given = [[chance.getrandbits(64) - 2**63 for _ in range(n)] for n in range(1, longest + 1)]
     windows = small_frame(spark, list(enumerate(given)), "n int, hashes array<bigint>")
     for hashes, (_, fingerprint) in zip(given, rows(simhash(windows, longest)), strict=True):
         for bit in range(64):
@@ -50,7 +50,8 @@ def test_blocks_find_every_fingerprint_within_the_radius(spark, radius):
 
 
 def test_items_of_every_length_are_found_at_every_alignment(spark):
-    items = {n: prose(f"item{n}", n, "pqrstuvwxy") for n in (1, 2, 5, 8, 13, 14, 22, 30, 42, 60, 300)}
+    lengths = (1, 2, 5, 8, 13, 14, 22, 30, 42, 60, 300)
+    items = {n: prose(f"item{n}", n, "pqrstuvwxy") for n in lengths}
     given = [
         (1000 * n + shift, text(prose(shift, shift), item, prose(n, shift % 3)))
         for n, item in items.items()
@@ -94,7 +95,8 @@ def test_edits_fragments_and_odd_rows(spark, like_a_cluster):
 def test_shared_instructions_do_not_make_a_quotation(spark):
     instruction = prose(0, 50)
     items = documents(spark, [(n, text(instruction, prose(n, 8))) for n in range(1, 17)], ITEMS)
-    docs = documents(spark, [(1, text(instruction, prose(99, 8))), (2, text(instruction, prose(5, 8)))])
+    given = [(1, text(instruction, prose(99, 8))), (2, text(instruction, prose(5, 8)))]
+    docs = documents(spark, given)
     assert rows(find_contamination(docs, items), "doc_id", "matches.item_id") == [(1, []), (2, [5])]
 
 
@@ -112,6 +114,7 @@ def test_query_flags_every_verbatim_quotation_and_no_unrelated_text(spark, large
     items = normalized("benchmark").values()
     docs = {doc_id: text(words) for doc_id, words in normalized("documents").items()}
     verbatim = {n for n, doc in docs.items() if any(text(item) in doc for item in items)}
-    partly = {n for n, d in docs.items() if any(text(i[:7]) in d or text(i[-7:]) in d for i in items)}
+    ends = [text(end) for item in items for end in (item[:7], item[-7:])]
+    partly = {n for n, doc in docs.items() if any(end in doc for end in ends)}
     result = queries.benchmark_decontamination(spark, larger_shop)
     assert set() < verbatim <= set(column(result.where("contaminated"), "doc_id")) <= partly
