@@ -5,17 +5,22 @@ A row per window would shuffle many times the corpus. Instead, a task cuts its t
 a parcel. It then sends one packed row to each hash bucket. A bucket answers only where the
 corpus-wide total differs, and the answers meet the parcel's *ledger*, which says whose they are.
 The texts themselves are never shuffled.
+
+With very many buckets, a parcel's rows would be nearly empty. Hashes then travel through *relays*,
+each of which collects a slice of many parcels and sends it on as a parcel of its own.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
-from functools import partial
+from dataclasses import dataclass
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -24,8 +29,9 @@ from starmart.llm.batches import offsets_of, slices, to_batches
 from starmart.llm.frames import arrow_schema
 
 TEXT_BYTES_PER_BUCKET = 8 << 20
+MAX_FAN_OUT = 8192
 
-_ANSWER = "parcel bigint, numbers binary, ledger binary"
+_ANSWER = "hop int, parcel bigint, numbers binary, ledger binary"
 _QUESTION = f"{_ANSWER}, bucket bigint, fingerprints binary"
 
 
@@ -48,6 +54,7 @@ def tally(
     combine: np.ufunc,
     settle: Callable[[pa.Table, np.ndarray, np.ndarray], pa.Table],
     ddl: str,
+    max_fan_out: int = MAX_FAN_OUT,
 ) -> DataFrame:
     """Combine the values of equal hashes over all rows, and hand the totals back to each row.
 
@@ -57,61 +64,98 @@ def tally(
     n_bytes = rows.selectExpr("sum(octet_length(text))").first()[0] or 0
     n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n_buckets = max(2 * n_partitions, n_bytes // TEXT_BYTES_PER_BUCKET)
+    n_hops = math.ceil(math.log(n_buckets, max_fan_out))
     questions, answers, results = map(arrow_schema, (_QUESTION, _ANSWER, ddl))
+    route = _Route(combine, math.ceil(n_buckets ** (1 / n_hops)), n_hops, questions, answers)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parcels = (batch[part] for batch in batches for part in slices(batch["text"]))
         for parcel, batch in enumerate(parcels, TaskContext.get().partitionId() << 32):
-            sent = _questions(parcel, batch.drop_columns("text"), mark(batch), combine, n_buckets)
+            lane = xxhash.xxh32_intdigest(parcel.to_bytes(8))
+            sent = route.send(0, parcel, lane, batch.drop_columns("text"), mark(batch))
             yield from to_batches(sent, questions)
 
-    answer = partial(_answers, combine=combine, schema=answers)
     # The sort makes a retried task cut exactly the parcels that its first attempt cut.
-    return (
-        rows.sortWithinPartitions(*rows.drop("text").columns)
-        .mapInArrow(ask, _QUESTION)
-        .groupBy("bucket")
-        .applyInArrow(lambda bucket: answer(bucket), _ANSWER)
-        .groupBy("parcel")
-        .applyInArrow(lambda parcel: settle(*_totals(parcel)).cast(results), ddl)
-    )
-
-
-def _questions(
-    parcel: int, identities: pa.RecordBatch, marks: Marks, combine: np.ufunc, n_buckets: int
-) -> Iterator[tuple]:
-    """A parcel's ledger, then the first occurrences of its hashes, bucket by bucket."""
-    group, firsts, totals = _combine_equal(marks.hashes, marks.values, combine)
-    back_to_first = np.arange(len(group)) - firsts[group]
-    ledger = identities.append_column("n_marks", pa.array(np.diff(marks.offsets)))
-    yield parcel, _pack(back_to_first, totals[group]), _serialize(ledger), ~parcel, None
-
-    halves = marks.hashes.take(firsts, axis=0).view(np.uint32)
-    buckets = (halves[:, 0] % n_buckets).astype(np.min_scalar_type(n_buckets))
-    order = np.argsort(buckets, kind="stable")
-    for chosen in np.split(order, np.flatnonzero(np.diff(buckets[order])) + 1):
-        if len(chosen):
-            numbers = _pack(np.diff(firsts[chosen], prepend=0), totals[chosen])
-            yield parcel, numbers, None, int(buckets[chosen[0]]), halves[chosen, 1:].tobytes()
-
-
-def _answers(bucket: pa.Table, combine: np.ufunc, schema: pa.Schema) -> pa.Table:
-    """Correct each parcel's totals. A ledger has a bucket of its own and only passes through."""
-    if bucket["ledger"][0].is_valid:
-        return bucket.select(schema.names).cast(schema)
-    asked = [_unpack(numbers) for numbers in bucket["numbers"].to_pylist()]
-    values = np.concatenate([sent for _, sent in asked])
-    fingerprints = np.frombuffer(b"".join(bucket["fingerprints"].to_pylist()), np.uint32)
-    group, _, totals = _combine_equal(fingerprints.reshape(len(values), -1), values, combine)
-    bounds = pairwise(offsets_of([len(sent) for _, sent in asked]))
-    replies = []
-    for parcel, (gaps, sent), (start, stop) in zip(bucket["parcel"].to_pylist(), asked, bounds):
-        total = totals[group[start:stop]]
-        changed = total != sent
-        if changed.any():
-            numbers = _pack(np.diff(np.cumsum(gaps)[changed], prepend=0), total[changed])
-            replies.append({"parcel": parcel, "numbers": numbers})
-    return pa.Table.from_pylist(replies, schema)
+    messages = rows.sortWithinPartitions(*rows.drop("text").columns).mapInArrow(ask, _QUESTION)
+    for _ in range(1, n_hops):
+        messages = messages.groupBy("bucket").applyInArrow(lambda t: route.relay(t), _QUESTION)
+    messages = messages.groupBy("bucket").applyInArrow(lambda t: route.answer(t), _ANSWER)
+    for hop in reversed(range(1, n_hops)):
+        messages = messages.groupBy("hop", "parcel").applyInArrow(route.relay_back(hop), _ANSWER)
+    parcels = messages.groupBy("parcel")
+    return parcels.applyInArrow(lambda parcel: settle(*_totals(parcel)).cast(results), ddl)
+
+
+@dataclass(frozen=True)
+class _Route:
+    """The way to `fan_out ** n_hops` buckets, on which every parcel is split `fan_out` ways."""
+
+    combine: np.ufunc
+    fan_out: int
+    n_hops: int
+    questions: pa.Schema
+    answers: pa.Schema
+
+    def send(
+        self, hop: int, parcel: int, lane: int, identities: pa.RecordBatch | pa.Table, marks: Marks
+    ) -> Iterator[tuple]:
+        """A parcel's ledger, then the first occurrences of its hashes, bucket by bucket.
+
+        Before the last hop, several relays share each bucket, and `lane` picks one of them.
+        """
+        group, firsts, totals = _combine_equal(marks.hashes, marks.values, self.combine)
+        back_to_first = np.arange(len(group)) - firsts[group]
+        ledger = identities.append_column("n_marks", pa.array(np.diff(marks.offsets)))
+        yield hop, parcel, _pack(back_to_first, totals[group]), _serialize(ledger), ~parcel, None
+
+        n_buckets, n_lanes = self.fan_out ** (hop + 1), self.fan_out ** (self.n_hops - hop - 1)
+        halves = marks.hashes.take(firsts, axis=0).view(np.uint32)
+        buckets = (halves[:, 0] % n_buckets).astype(np.min_scalar_type(n_buckets))
+        fingerprints = halves if n_lanes > 1 else halves[:, 1:]
+        order = np.argsort(buckets, kind="stable")
+        for chosen in np.split(order, np.flatnonzero(np.diff(buckets[order])) + 1):
+            if len(chosen):
+                numbers = _pack(np.diff(firsts[chosen], prepend=0), totals[chosen])
+                receiver = lane % n_lanes * n_buckets + int(buckets[chosen[0]])
+                yield hop, parcel, numbers, None, receiver, fingerprints[chosen].tobytes()
+
+    def relay(self, asked: pa.Table) -> pa.Table:
+        """Send questions on as one parcel. A ledger has a bucket of its own and passes through."""
+        if asked["ledger"][0].is_valid:
+            return asked
+        hop, parcel = asked["hop"][0].as_py() + 1, asked["bucket"][0].as_py()
+        askers = asked.select(["hop", "parcel", "numbers"])
+        sent = self.send(hop, parcel, parcel // self.fan_out**hop, askers, _marks_of(asked))
+        return pa.Table.from_batches(to_batches(sent, self.questions))
+
+    def answer(self, asked: pa.Table) -> pa.Table:
+        if asked["ledger"][0].is_valid:
+            return asked.select(self.answers.names)
+        marks = _marks_of(asked)
+        group, _, totals = _combine_equal(marks.hashes, marks.values, self.combine)
+        return self._corrections(asked, marks.offsets, totals[group])
+
+    def relay_back(self, hop: int) -> Callable[[pa.Table], pa.Table]:
+        """Lets the relays of one hop answer their askers, whose own ledgers pass through."""
+        return lambda t: self._corrections(*_totals(t)) if t["hop"][0].as_py() == hop else t
+
+    def _corrections(self, askers: pa.Table, offsets: np.ndarray, totals: np.ndarray) -> pa.Table:
+        replies = []
+        rows = askers.select(["hop", "parcel", "numbers"]).to_pylist()
+        for asker, (start, stop) in zip(rows, pairwise(offsets)):
+            (gaps, sent), total = _unpack(asker["numbers"]), totals[start:stop]
+            changed = total != sent
+            if changed.any():
+                numbers = _pack(np.diff(np.cumsum(gaps)[changed], prepend=0), total[changed])
+                replies.append(asker | {"numbers": numbers})
+        return pa.Table.from_pylist(replies, self.answers)
+
+
+def _marks_of(asked: pa.Table) -> Marks:
+    values = [_unpack(numbers)[1] for numbers in asked["numbers"].to_pylist()]
+    offsets = offsets_of(list(map(len, values)))
+    fingerprints = np.frombuffer(b"".join(asked["fingerprints"].to_pylist()), np.uint32)
+    return Marks(offsets, fingerprints.reshape(offsets[-1], -1), np.concatenate(values))
 
 
 def _totals(parcel: pa.Table) -> tuple[pa.Table, np.ndarray, np.ndarray]:
@@ -151,8 +195,8 @@ def _unpack(packed: bytes) -> np.ndarray:
     return np.stack(planes, axis=1).view(np.int64).reshape(2, -1)
 
 
-def _serialize(batch: pa.RecordBatch) -> bytes:
+def _serialize(batch: pa.RecordBatch | pa.Table) -> bytes:
     sink = pa.BufferOutputStream()
     with pa.ipc.new_stream(sink, batch.schema) as stream:
-        stream.write_batch(batch)
+        stream.write(batch)
     return sink.getvalue().to_pybytes()
