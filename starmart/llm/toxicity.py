@@ -89,7 +89,7 @@ def train_toxicity_model(
 
 
 def _learn_lexicon(examples: DataFrame, max_terms: int) -> Lexicon:
-    """Terms found mostly in toxic texts. Version k leaves fold k out, and the last leaves none out."""
+    """Terms found mostly in toxic texts. Version k leaves fold k out; the last has all folds."""
     rate = examples.selectExpr("(count_if(toxic = 1) + 1) / (count(*) + 2)").first()[0]
     columns = [f"{kind}{fold}" for fold in range(_N_FOLDS) for kind in ("clean", "toxic")]
 
@@ -97,12 +97,15 @@ def _learn_lexicon(examples: DataFrame, max_terms: int) -> Lexicon:
         for batch in (whole[part] for whole in partition for part in batches.slices(whole["text"])):
             words = batches.split_words(batch["text"])
             cells = 2 * batch["fold"].to_numpy() + batch["toxic"].to_numpy()
-            for terms in map(pa.Array.dictionary_encode, terms_of(words.vocabulary)):
-                term_of_word = terms.indices.to_numpy().astype(np.int64)[words.codes]
-                held = np.sort(term_of_word * len(batch) + batches.owners(words.offsets))
-                term, row = np.divmod(held[np.diff(held, prepend=-1) > 0], len(batch))
+            plain, stems = map(pa.Array.dictionary_encode, terms_of(words.vocabulary))
+            # A text counts once for each of its distinct words, so often for a stem of several.
+            rows = batches.owners(words.offsets)
+            uses = rows * len(plain.dictionary) + plain.indices.to_numpy()[words.codes]
+            firsts = np.unique(uses, return_index=True)[1]
+            for terms in (plain, stems):
                 counts = np.zeros((len(columns), len(terms.dictionary)), np.int32)
-                np.add.at(counts, (cells[row], term), 1)
+                used = terms.indices.to_numpy()[words.codes[firsts]]
+                np.add.at(counts, (cells[rows[firsts]], used), 1)
                 yield pa.record_batch([terms.dictionary, *counts], names=["term", *columns])
 
     def evidence(left_out: int) -> str:
@@ -118,7 +121,8 @@ def _learn_lexicon(examples: DataFrame, max_terms: int) -> Lexicon:
         examples.mapInArrow(count_texts, f"term string, {' int, '.join(columns)} int")
         .groupBy("term")
         .agg(*(F.sum(column).alias(column) for column in columns))
-        .selectExpr("*", f"{' + '.join(columns[::2])} AS clean", f"{' + '.join(columns[1::2])} AS toxic")
+        .withColumn("clean", F.expr(" + ".join(columns[::2])))
+        .withColumn("toxic", F.expr(" + ".join(columns[1::2])))
         .where("toxic > 1")
         .selectExpr("term", f"array({', '.join(map(evidence, range(_N_FOLDS + 1)))}) AS evidence")
         .where(F.array_max("evidence") >= _LEAST_EVIDENCE)
@@ -138,7 +142,8 @@ def _feature_table(
 
     @F.arrow_udf("array<double>")
     def features(texts: pa.Array, folds: pa.Array) -> pa.Array:
-        parts = [extract_features(texts[p], lexicon, folds[p].to_numpy()) for p in batches.slices(texts)]
+        versions = folds.to_numpy()
+        parts = [extract_features(texts[p], lexicon, versions[p]) for p in batches.slices(texts)]
         return pa.array(list(np.concatenate(parts)))
 
     described = examples.select(features.asNondeterministic()("text", "fold"), "toxic", "fold")

@@ -58,11 +58,13 @@ class Lexicon(NamedTuple):
 
 
 def terms_of(spellings: pa.Array) -> tuple[pa.Array, pa.Array]:
-    """Each spelling as a plain word, without case, outer marks or disguise, and that word's stem."""
+    """Each spelling as a plain word, without case, outer marks or disguise, and its stem."""
     plain = pc.utf8_lower(pc.utf8_trim(spellings, _OUTER_MARKS))
     for sign, letter in {**_LOOKALIKES, ".": "", "-": "", "_": ""}.items():
         plain = pc.replace_substring(plain, sign, letter)
-    return plain, pc.binary_replace_slice(pc.utf8_slice_codeunits(plain, 0, _STEM_LETTERS), 0, 0, "^")
+    stems = pc.utf8_slice_codeunits(plain, 0, _STEM_LETTERS)
+    # The caret keeps a stem apart from a word with the same letters.
+    return plain, pc.binary_replace_slice(stems, 0, 0, "^")
 
 
 def extract_features(texts: pa.Array, lexicon: Lexicon, versions: np.ndarray) -> np.ndarray:
