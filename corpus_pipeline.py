@@ -12,10 +12,8 @@ from pyspark.sql import functions as F
 from starmart.llm.decontamination import drop_contaminated
 from starmart.llm.jaccard import drop_near_duplicates
 from starmart.llm.language import keep_identified, train_language_model
-from starmart.llm.queries import default_piece_model, tokenize
+from starmart.llm.queries import default_piece_model, read_table, tokenize
 from starmart.llm.substrings import remove_repeats
-from starmart.llm.tables import BENCHMARK, DOCUMENTS
-from starmart.storage.folder import read_table
 from starmart.storage.scratch import materialize, release
 
 
@@ -44,17 +42,14 @@ def substring_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     if "n_chars" in docs.columns:
         n_chars = F.length("text").cast(docs.schema["n_chars"].dataType)
         shortened = shortened.withField("n_chars", n_chars)
-    return (
-        remove_repeats(docs)
-        .where("n_removed = 0 OR n_removed < n_words")
-        .withColumn("document", F.when(F.expr("n_removed > 0"), shortened).otherwise(F.col("document")))
-        .select("document.*")
-    )
+    document = F.when(F.col("n_removed") > 0, shortened).otherwise(F.col("document"))
+    remaining = remove_repeats(docs).where("n_removed = 0 OR n_removed < n_words")
+    return remaining.withColumn("document", document).select("document.*")
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the rows that quote an item of the folder's benchmark; null and empty texts stay."""
-    return drop_contaminated(docs, read_table(spark, sf_dir, BENCHMARK))
+    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def sentencepiece(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -73,7 +68,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, each to the stored result of the one before."""
-    docs, spent = read_table(spark, sf_dir, DOCUMENTS), []
+    docs, spent = read_table(spark, sf_dir, "documents"), []
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
         release(*spent)
