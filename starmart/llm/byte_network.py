@@ -75,7 +75,7 @@ def cut_windows(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
 def train_network(
     data: np.ndarray, offsets: np.ndarray, classes: np.ndarray, filters_per_width: int, steps: int
 ) -> ByteNetwork:
-    """Fit by Adam on windows cut at random from the texts; the same input gives the same network."""
+    """Fit by Adam on windows cut at random from the texts; equal inputs give equal networks."""
     random = np.random.default_rng(0)
     widths = np.repeat(WIDTHS, filters_per_width)
     in_filter = np.arange(max(WIDTHS) * _EMBEDDING_SIZE)[:, None] < widths * _EMBEDDING_SIZE

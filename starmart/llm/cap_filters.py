@@ -2,8 +2,9 @@
 
 A filter is a direction, and a unit vector passes it if their inner product exceeds a threshold. The
 directions of a code are all concatenations of one short codeword from each of a few blocks, so the
-passed ones among hundreds of millions can be listed without trying each. See Becker, Ducas, Gama and
-Laarhoven, "New directions in nearest neighbor searching with applications to lattice sieving" (2016).
+passed ones among hundreds of millions can be listed without trying each. See Becker, Ducas, Gama
+and Laarhoven, "New directions in nearest neighbor searching with applications to lattice sieving"
+(2016).
 """
 
 from __future__ import annotations

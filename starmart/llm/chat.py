@@ -1,7 +1,7 @@
 """Chat transcripts for training, rebuilt from a log of streamed, edited and regenerated messages.
 
-An event has `conv_id`, `turn`, `message_id`, `seq`, `kind`, `role` and `text`. Messages stand in the
-order of `turn`, then `message_id`, and a message's events apply in the order of `seq`:
+An event has `conv_id`, `turn`, `message_id`, `seq`, `kind`, `role` and `text`. Messages stand in
+the order of `turn`, then `message_id`, and a message's events apply in the order of `seq`:
 
 - `start` and `regenerate` begin the text anew, and `delta` appends to it.
 - `edit` replaces the text and ends the stream, so that late deltas are ignored.
@@ -41,13 +41,13 @@ def format_chats(events: DataFrame, block_turns: int = 256, part_chars: int = 1
 
     Returns `conv_id`, `block`, `part`, the rendered `text` and `loss_spans`, the ranges of code
     points that the assistant wrote. An ordinary conversation is one row. A huge one is spread over
-    tasks in blocks of `block_turns` turns, and over rows of about `part_chars` characters; it is the
-    concatenation of its rows by block and part. No message is ever split or shortened.
+    tasks in blocks of `block_turns` turns, and over rows of about `part_chars` characters; it is
+    the concatenation of its rows by block and part. No message is ever split or shortened.
 
-    Of a message's events with equal `seq`, the first by kind, role and text counts. Events of a null
-    or unknown kind are ignored. A null text is empty, and so is a role that no event gives. Null
-    ids, turns and sequence numbers are values that sort last. Other columns are never read, and a
-    conversation with no message left has no row.
+    Of a message's events with equal `seq`, the first by kind, role and text counts. Events of a
+    null or unknown kind are ignored. A null text is empty, and so is a role that no event gives.
+    Null ids, turns and sequence numbers are values that sort last. Other columns are never read,
+    and a conversation with no message left has no row.
     """
 
     def render(key: tuple, rows: Iterator[tuple]) -> Iterator[tuple]:
@@ -92,7 +92,7 @@ def transcript_digests(formatted: DataFrame) -> DataFrame:
 
 
 def escape(text: str) -> str:
-    """Disarm control strings with a backslash between `<` and `|`, or one more if there are some."""
+    """Disarm control strings by adding one backslash between `<` and `|`."""
     return re.sub(r"<(?=\\*+\|)", r"<\\", text)
 
 

@@ -1,4 +1,4 @@
-"""Near-duplicate embeddings: vectors that pass a common spherical-cap filter are compared exactly."""
+"""Near-duplicate embeddings: vectors that share a spherical-cap filter are compared exactly."""
 
 from __future__ import annotations
 
@@ -32,8 +32,8 @@ def near_duplicate_vectors(
 ) -> DataFrame:
     """Link rows (vec_id, embedding, label) of equal label and dimension by their cosine.
 
-    Returns for each row `vec_id`, `n_links` (other rows linked directly), `component_id` (the lowest
-    id that links reach) and `kept`, which says that this id is its own.
+    Returns for each row `vec_id`, `n_links` (other rows linked directly), `component_id` (the
+    lowest id that links reach) and `kept`, which says that this id is its own.
 
     No pair below `threshold` links, computed in double precision. A pair at 0.98 is found with a
     probability above 0.99, and closer ones more surely; a lower threshold needs more `n_codes`.
@@ -41,8 +41,8 @@ def near_duplicate_vectors(
     `page_size`, and only their counts and a spanning set of links leave the task.
 
     A row links with nothing if its id, label or vector is null, or if the vector is empty, zero or
-    has a null or non-finite part. Repeated rows are copies of each other, and rows with one id share
-    a component. Other columns are never read, and no rows give no rows.
+    has a null or non-finite part. Repeated rows are copies of each other, and rows with one id
+    share a component. Other columns are never read, and no rows give no rows.
     """
     hashes = "xxhash64(label, embedding), xxhash64(embedding, label, size(embedding))"
     key = f"if({_IS_USABLE}, unhex(format_string('%016x%016x', {hashes})), NULL) AS vector_key"

@@ -15,13 +15,16 @@ CELLS = frozenset(("td", "th"))
 ROW_GROUPS = frozenset(("thead", "tbody", "tfoot"))
 BLOCKS = HEADINGS.union(
     LISTS,
-    """address article aside blockquote center dd details dialog div dl dt fieldset figcaption figure
-    footer form header hgroup hr legend li main nav p pre section summary table""".split(),
+    """address article aside blockquote center dd details dialog div dl dt fieldset figcaption
+    figure footer form header hgroup hr legend li main nav p pre section summary table""".split(),
 )
 _TABLE_PARTS = CELLS | ROW_GROUPS | {"tr", "caption"}
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _RAW_TEXT = frozenset("iframe noembed noframes noscript script style textarea title".split())
-_NEVER_SHOWN = _RAW_TEXT.union("audio canvas datalist desc rp template video".split()) - {"textarea"}
+_NEVER_SHOWN = (_RAW_TEXT - {"textarea"}).union(
+    ("audio", "canvas", "datalist", "desc", "rp", "template", "video")
+)
+_INVISIBLE = ("hidden", "collapse")
 _SCOPES = ("table", "td", "th", "caption", "template")
 
 # For a start tag: the open elements that it ends, and those that shield them from it.
@@ -95,7 +98,7 @@ class _TreeBuilder:
         parent = self.open[-1]
         if parent.tag == "style" and parent.attributes.get("media") != "print":
             self._read_rules(text)
-        elif text and parent.shows("") and parent.style.get("visibility") not in ("hidden", "collapse"):
+        elif text and parent.shows("") and parent.style.get("visibility") not in _INVISIBLE:
             self._attach(unescape(_LONG_REFERENCE.sub(r"\1", text) if "&#" in text else text))
 
     def start(self, tag: str, source: str = "") -> None:

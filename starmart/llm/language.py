@@ -25,7 +25,7 @@ _WINDOWS_AT_ONCE = 64
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The learned languages in ascending order, and their network; both are empty without labels."""
+    """The learned languages in ascending order, and their network; neither without labels."""
 
     languages: tuple[str, ...] = ()
     network: ByteNetwork | None = None
@@ -111,7 +111,9 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.
     """Keep, unchanged, the rows whose text is in a learned language with at least `min_score`.
 
     Each row is judged on its `text` alone, so repeated rows, null ids and other columns pass
-    through, and no rows give no rows.
+    through, and no rows give no rows. A model that learned nothing keeps every text with a letter.
     """
+    if not model.languages:
+        return docs.where(F.col("text").rlike(_LETTER))
     guess = model.predict("text")
     return docs.where((guess["lang_pred"] != UNDETERMINED) & (guess["score"] >= min_score))

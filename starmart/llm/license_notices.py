@@ -29,7 +29,12 @@ _NAMES = {
     "Unlicense": ("the Unlicense",),
 }
 _COMMONS_FAMILIES = ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
-_COMMONS_TERMS = {"BY": "Attribution", "SA": "ShareAlike", "ND": "NoDerivatives", "NC": "NonCommercial"}
+_COMMONS_TERMS = {
+    "BY": "Attribution",
+    "SA": "ShareAlike",
+    "ND": "NoDerivatives",
+    "NC": "NonCommercial",
+}
 
 # How the licences' own texts and the reservations of rights begin.
 _OPENINGS = (

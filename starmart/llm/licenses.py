@@ -84,10 +84,10 @@ def scan_licenses(
 ) -> DataFrame:
     """For each row `doc_id`, its likeliest confirmed `license` or `unknown`, and all `notices`.
 
-    A notice is a `paragraph` (from 0) whose `family` has `min_probability`, and that holds the share
-    `min_match` of the n-grams of one of that family's templates. They come likeliest first, and of
-    equals the last family name. Texts are scanned whole; a null or empty one has no notice. Rows
-    with one `doc_id`, null included, share their notices. Other columns are never read.
+    A notice is a `paragraph` (from 0) whose `family` has `min_probability`, and that holds the
+    share `min_match` of the n-grams of one of that family's templates. They come likeliest first,
+    and of equals the last family name. Texts are scanned whole; a null or empty one has no notice.
+    Rows with one `doc_id`, null included, share their notices. Other columns are never read.
     """
     notices = (
         classify_paragraphs(docs, model)
@@ -100,7 +100,7 @@ def scan_licenses(
     return (
         splittable_join(ids, notices, ["document"], "left")
         .withColumn("notices", F.expr("sort_array(coalesce(notices, array()), false)"))
-        .selectExpr("doc_id", f"coalesce(get(notices, 0).family, '{UNKNOWN}') AS license", "notices")
+        .selectExpr("doc_id", f"nvl(get(notices, 0).family, '{UNKNOWN}') AS license", "notices")
     )
 
 
@@ -124,11 +124,13 @@ def classify_paragraphs(docs: DataFrame, model: LicenseModel) -> DataFrame:
     grams = F.when(F.size(known) >= _FEWEST_CONTENT_WORDS, F.expr(_GRAMS))
     # Repeated rows repeat every n-gram alike, so the mean times the distinct count is the sum.
     means = F.array(*(F.avg(F.col("weights")[k]) for k in range(len(model.families))))
-    logits = F.zip_with("means", F.lit(model.bias.tolist()), lambda m, b: m * F.size("features") + b)
+    bias = F.lit(model.bias.tolist())
+    logits = F.zip_with("means", bias, lambda mean, prior: mean * F.size("features") + prior)
+    paragraphs = F.posexplode(F.split("text", _PARAGRAPH_END)).alias("paragraph", "line")
     best = F.array_position("logits", F.col("top")).cast("int")
     share = "wording -> size(array_intersect(wording, features)) / size(wording)"
     return (
-        docs.select("doc_id", F.posexplode(F.split("text", _PARAGRAPH_END)).alias("paragraph", "line"))
+        docs.select("doc_id", paragraphs)
         .select("doc_id", "paragraph", F.xxhash64("line").alias("version"), _words("line"))
         .select("doc_id", "paragraph", "version", F.explode(grams).alias("gram"))
         .join(F.broadcast(weights), "gram")

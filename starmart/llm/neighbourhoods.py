@@ -33,7 +33,7 @@ def gather(entries: DataFrame) -> DataFrame:
 
 
 def settle(members: DataFrame, components: DataFrame, page_weight: int) -> DataFrame:
-    """Move each component that fills a page to a neighbourhood whose pages never visit each other."""
+    """Give each component that fills a page a neighbourhood whose pages never visit each other."""
     labelled = splittable_join(members, components, ["node"], "left")
     crowds = (
         labelled.where("component IS NOT NULL")
@@ -58,7 +58,7 @@ def paginate(members: DataFrame, page_weight: int) -> DataFrame:
 
 
 def home_visits(placed: DataFrame, pages: str) -> DataFrame:
-    """Visits (node, hood, page, is_guest) to these `pages`, an SQL array, of one's neighbourhood."""
+    """Visits (node, hood, page, is_guest) to these `pages`, a SQL array, of one's neighbourhood."""
     exploded = placed.selectExpr("node", "hood", "page AS home", f"explode({pages}) AS page")
     return exploded.selectExpr("node", "hood", "page", "page != home AS is_guest")
 

@@ -78,14 +78,15 @@ class Lattice:
         return ids.view(np.int32), id_bytes[np.searchsorted(cuts, offsets)] // 4
 
     def transfer(self, chunk: Chunk) -> Transfer:
-        """The chunk's transfer matrix, less the score between its outer cuts, which all paths add."""
+        """The chunk's transfer matrix, less the score that all paths add between its outer cuts."""
         cuts = self._outer_cuts(chunk)
         matrix = {}
         for entry in self._entry_states(chunk):
             start, last = _enter(chunk, entry)
             reached = 0.0
             if cuts:
-                reached, _ = self._forward(chunk.text, start, last, cuts[0]).get(cuts[0], (-inf, ""))
+                head = self._forward(chunk.text, start, last, cuts[0])
+                reached, _ = head.get(cuts[0], (-inf, ""))
                 start, last = cuts[1], ""
             for place, (score, piece) in self._forward(chunk.text, start, last, chunk.end).items():
                 if place >= chunk.end and reached > -inf:

@@ -1,4 +1,4 @@
-"""Each corpus operator applied to a whole table of a data folder, as functions of (spark, folder)."""
+"""The corpus operators on a data folder. Each query takes a session and the folder."""
 
 from __future__ import annotations
 
@@ -14,10 +14,13 @@ from starmart.llm.jaccard import jaccard_components
 from starmart.llm.language import train_language_model
 from starmart.llm.licenses import notice_examples, scan_licenses, train_license_model
 from starmart.llm.substrings import remove_repeats
-from starmart.llm.tables import BENCHMARK, DOCUMENTS, EMBEDDINGS, LABELS, PAGES
 from starmart.llm.tokenization import PieceModel, encode
 from starmart.llm.toxicity import train_toxicity_model
-from starmart.storage.folder import read_table, read_tables
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of the folder, with whatever columns it has."""
+    return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
 def default_piece_model() -> PieceModel:
@@ -27,7 +30,7 @@ def default_piece_model() -> PieceModel:
 
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's language, from a network that never saw the quarter that is held out."""
-    docs = read_table(spark, data_dir, DOCUMENTS).withColumn("held_out", _in_fold(2, of=4))
+    docs = read_table(spark, data_dir, "documents").withColumn("held_out", _in_fold(2, of=4))
     model = train_language_model(docs.where("NOT held_out"))
     guessed = docs.withColumn("guess", model.predict("text"))
     return guessed.select("doc_id", "held_out", "guess.lang_pred", "guess.score")
@@ -35,8 +38,8 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document, and which benchmark items it quotes."""
-    found = find_contamination(*read_tables(spark, data_dir, DOCUMENTS, BENCHMARK))
-    return found.selectExpr(
+    docs, items = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return find_contamination(docs, items).selectExpr(
         "doc_id",
         "contaminated",
         "similarity",
@@ -48,7 +51,7 @@ def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's likeliest licence family, its evidence, and all the families it names."""
     model = train_license_model(notice_examples(spark))
-    return scan_licenses(read_table(spark, data_dir, DOCUMENTS), model).selectExpr(
+    return scan_licenses(read_table(spark, data_dir, "documents"), model).selectExpr(
         "doc_id",
         "license",
         "get(notices, 0).probability AS probability",
@@ -59,16 +62,17 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without the 50-word passages that an earlier one has."""
-    rewritten = remove_repeats(read_table(spark, data_dir, DOCUMENTS), window=50)
+    rewritten = remove_repeats(read_table(spark, data_dir, "documents"), window=50)
     # Single spaces stay as they are, which spares the search most of its replacements.
     spacing = r" [\x20\x09-\x0D]+|[\x09-\x0D][\x20\x09-\x0D]*"
     kept = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), spacing, " "))
-    return rewritten.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
+    digest = F.sha2(kept, 256).alias("kept_sha256")
+    return rewritten.select("doc_id", "n_words", "n_removed", digest)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity, from trees that never saw the labels of the held-out third."""
-    docs, labels = read_tables(spark, data_dir, DOCUMENTS, LABELS)
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
     held_out = _in_fold(1, of=3)
     model = train_toxicity_model(docs, labels.where(~held_out))
     scored = docs.select("doc_id", held_out.alias("held_out"), model.score("text").alias("score"))
@@ -77,7 +81,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentencepiece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's token ids, and whether decoding them gives back its exact text."""
-    return tokenize(read_table(spark, data_dir, DOCUMENTS), default_piece_model())
+    return tokenize(read_table(spark, data_dir, "documents"), default_piece_model())
 
 
 def tokenize(docs: DataFrame, model: PieceModel) -> DataFrame:
@@ -92,19 +96,19 @@ def tokenize(docs: DataFrame, model: PieceModel) -> DataFrame:
 
 def embedding_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vector's links and group, at a cosine of 0.98 within its label."""
-    return near_duplicate_vectors(read_table(spark, data_dir, EMBEDDINGS), threshold=0.98)
+    return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), threshold=0.98)
 
 
 def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's visible text."""
-    pages = read_table(spark, data_dir, PAGES)
+    pages = read_table(spark, data_dir, "pages")
     rendered = pages.select("page_id", "url", visible_text("html").alias("text"))
     return rendered.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of near duplicates, at 85% similarity of 4-word shingles."""
-    docs = read_table(spark, data_dir, DOCUMENTS)
+    docs = read_table(spark, data_dir, "documents")
     return jaccard_components(docs, shingle_words=4, threshold=0.85)
 
 

@@ -41,7 +41,7 @@ class PieceModel:
         spec = model.trainer_spec
         has_special = any(p.type in (p.USER_DEFINED, p.UNUSED) for p in model.pieces)
         if has_special or spec.model_type not in (spec.UNIGRAM, spec.BPE):
-            raise ValueError("Only unigram and BPE models without user-defined pieces are supported")
+            raise ValueError("The model must be unigram or BPE, without user-defined pieces")
         self.unknown_id, self.has_byte_fallback = spec.unk_id, spec.byte_fallback
         self.longest_piece = max(len(p.piece) for p in model.pieces)
         self._has_dummy_prefix = model.normalizer_spec.add_dummy_prefix
@@ -66,7 +66,8 @@ class PieceModel:
         data, offsets = batches.utf8_bytes(self._surfaces.take(ids))
         bounds = offsets[batches.offsets_of(id_lists.value_lengths().fill_null(0).to_numpy())]
         prefix = " " if self._has_dummy_prefix else ""
-        texts = [str(data[a:b], "utf-8", "replace").removeprefix(prefix) for a, b in pairwise(bounds)]
+        decoded = (str(data[start:stop], "utf-8", "replace") for start, stop in pairwise(bounds))
+        texts = [text.removeprefix(prefix) for text in decoded]
         return pa.array(texts, pa.string(), mask=id_lists.is_null().to_numpy(zero_copy_only=False))
 
     @cached_property
@@ -142,8 +143,10 @@ def _encode_in_chunks(texts: DataFrame, model: PieceModel, chunk_chars: int) ->
         for key, raw in rows:
             text = model.normalize(raw)
             for number, begin in enumerate(range(0, max(len(text), 1), chunk_chars)):
-                first, end = max(begin - model.longest_piece, 0), min(begin + chunk_chars, len(text))
-                yield key, number, text[first : end + model.longest_piece], begin - first, end - first
+                first = max(begin - model.longest_piece, 0)
+                end = min(begin + chunk_chars, len(text))
+                with_context = text[first : end + model.longest_piece]
+                yield key, number, with_context, begin - first, end - first
 
     def summarize(rows: Iterator[tuple]) -> Iterator[tuple]:
         for key, number, *chunk in rows:

@@ -9,7 +9,11 @@ from starmart.llm.chat import escape, format_chats, parse, transcript_digests, u
 from tests.llm.corpus import documents
 from tests.support import rows
 
-EVENTS = "conv_id bigint, turn bigint, message_id int, seq int, kind string, role string, text string"
+EVENTS = "conv_id bigint, turn int, message_id int, seq int, kind string, role string, text string"
+
+
+def digest(text):
+    return sha256(text.encode()).hexdigest()
 
 
 @settings(database=None)
@@ -65,5 +69,5 @@ def test_a_huge_conversation_is_split_without_changing_its_digests(spark, like_a
     whole = "".join(f"{role}\n{text}\n" for role, text in turns)
     learned = "".join(text for role, text in turns if role == "assistant")
     assert rows(transcript_digests(formatted).drop("formatted_chars")) == [
-        (7, 500, sha256(whole.encode()).hexdigest(), len(learned), sha256(learned.encode()).hexdigest())
+        (7, 500, digest(whole), len(learned), digest(learned))
     ]

@@ -43,7 +43,8 @@ def test_crowds_over_many_pages_match_brute_force(spark, like_a_cluster):
     near, far = turned(chance, spread[:30], 0.9801), turned(chance, spread[30:], 0.9799)
     units = np.concatenate([spread, crowd, crowd[:40], near, far])
     labels = (np.arange(len(units)) % 7 == 0).astype(int)
-    close = (units @ units.T >= 0.98) & (labels[:, None] == labels) & ~np.eye(len(units), dtype=bool)
+    close = (units @ units.T >= 0.98) & (labels[:, None] == labels)
+    np.fill_diagonal(close, False)
     lowest = lowest_reachable(range(len(units)), np.argwhere(close).tolist())
     given = list(zip(range(len(units)), units.tolist(), labels.tolist()))
     assert rows(near_duplicate_vectors(documents(spark, given, VECTORS), page_size=30)) == [

@@ -15,7 +15,7 @@ PAGES = {
     "blocks": ("<h1>A</h1>b<div>c <i>d</i>e\n f</div><p>g<br>h<p>i", "A\n\nb\nc de f\n\ng\nh\n\ni"),
     "implied head": ("<head><title>t</title><meta a=b><p>body", "body"),
     "raw text": ("<script>a='</p><b>'</SCRIPT >x<style>p{}</style><!-- <p>c -->y", "xy"),
-    "entities": ("a&nbsp;&lt;b&gt; &amp;amp; &#x1F600; 1 < 2 &#0065;", "a <b> &amp; \U0001f600 1 < 2 A"),
+    "entities": ("a&nbsp;&lt;b&gt; &amp;amp; &#xE9; 1 < 2 &#0065;", "a <b> &amp; é 1 < 2 A"),
     "quoted bracket": ("<a title='a > b' href=x>link</a>", "link"),
     "hidden": ("a<p hidden>b<p>c<span style='DISPLAY: none'>d<b>e</b></span>", "a\n\nc"),
     "visibility": ("<i style='visibility:hidden'>a<b style='visibility:visible'>b</b></i>", "b"),
@@ -53,13 +53,15 @@ def test_layout(name):
 
 
 @settings(database=None, max_examples=500, deadline=None)
-@given(st.lists(st.sampled_from([f"<{end}{tag}>" for tag in TAGS for end in ("", "/")]), max_size=40))
+@given(st.lists(st.sampled_from([f"<{e}{tag}>" for tag in TAGS for e in ("", "/")]), max_size=40))
 def test_no_tag_soup_loses_or_repeats_a_word(tags):
     found = re.findall(r"w(\d+)w", render("".join(f"{tag}w{n}w" for n, tag in enumerate(tags))))
     assert sorted(map(int, found)) == list(range(len(tags)))
 
 
-@pytest.mark.parametrize("piece", ["<div>x", "<table><td>x", "<td rowspan=9>x", "<ul><li>x", "<b>x</i>"])
+@pytest.mark.parametrize(
+    "piece", ["<div>x", "<table><td>x", "<td rowspan=9>x", "<ul><li>x", "<b>x</i>"]
+)
 def test_very_deep_and_wide_pages_keep_all_their_text(piece):
     assert render("<table>" + piece * 20_000 + "&#" + "9" * 9_000).count("x") == 20_000
 

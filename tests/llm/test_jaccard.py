@@ -59,7 +59,8 @@ def test_odd_rows_chains_and_the_exact_threshold(spark):
 def test_crowds_of_near_copies_over_many_pages(spark, like_a_cluster):
     chance = random.Random(0)
     base, footer = prose(0, 60), prose(1, 25)
-    texts = [text(edited(base, *chance.sample(range(60), chance.randint(0, 2)))) for _ in range(150)]
+    edits = [chance.sample(range(60), chance.randint(0, 2)) for _ in range(150)]
+    texts = [text(edited(base, *places)) for places in edits]
     texts += [text(base[chance.randint(0, 25) : chance.randint(35, 60)]) for _ in range(80)]
     texts += [text(prose(n, chance.randint(1, 8)), footer) for n in range(2, 70)]
     chance.shuffle(texts)

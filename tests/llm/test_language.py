@@ -9,7 +9,11 @@ from tests.support import column, rows
 
 LABELLED = "doc_id bigint, text string, lang string"
 # The syllables of three made-up languages.
-SYLLABLES = {"aa": ["ka", "lo", "mi", "ru"], "bb": ["sch", "ün", "ber", "tz"], "cc": ["да", "ну", "ко"]}
+SYLLABLES = {
+    "aa": ["ka", "lo", "mi", "ru"],
+    "bb": ["sch", "ün", "ber", "tz"],
+    "cc": ["да", "ну", "ко"],
+}
 
 
 def speech(lang, seed, n_words):
@@ -29,7 +33,8 @@ def model(training):
 
 
 def test_gradients_match_finite_differences():
-    data, offsets = np.frombuffer(b"the quick fox" + b"der flinke Fuchs", np.uint8), np.array([0, 13, 29])
+    data = np.frombuffer(b"the quick fox" + b"der flinke Fuchs", np.uint8)
+    offsets = np.array([0, 13, 29])
     classes = np.array([0, 1])
     start = train_network(data, offsets, classes, filters_per_width=2, steps=1)
     network = ByteNetwork(*(weights.astype(float) for weights in start))
@@ -77,6 +82,7 @@ def test_without_labels_nothing_is_identified(spark, training):
     untrained = train_language_model(training.limit(0))
     assert rows(documents(spark, [(1, "kalo")]).select(untrained.predict())) == [(("und", 0.0),)]
     assert keep_identified(training.limit(0), untrained).collect() == []
+    assert keep_identified(training, untrained).count() == training.count() - 3
 
 
 def test_held_out_accuracy(spark, larger_shop):

@@ -2,11 +2,12 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 import corpus_pipeline
-from starmart.llm.tables import DOCUMENTS
 from starmart.storage.scratch import materialize
 from tests.llm.corpus import documents, edited, prose, text
 from tests.support import column, rows
 
+DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
+
 
 def test_every_stage_takes_effect_and_keeps_clean_documents(spark, tmp_path):
     original, item = prose(0, 200), prose(1, 30)
@@ -24,7 +25,7 @@ def test_every_stage_takes_effect_and_keeps_clean_documents(spark, tmp_path):
         (10, "123 456"),
     ]
     given = [(doc_id, content, "aa" if doc_id else None, None, None) for doc_id, content in texts]
-    docs = documents(spark, given, DOCUMENTS.ddl)
+    docs = documents(spark, given, DOCUMENTS)
     columns, results = docs.columns, {}
     for name, stage in corpus_pipeline.STAGES:
         assert docs.columns == columns
