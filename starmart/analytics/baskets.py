@@ -43,7 +43,8 @@ def copurchase_rank(baskets: Baskets, iterations: int = 10, damping: float = 0.8
     """
     sizes = baskets.members.groupBy("basket").agg(F.expr("count(*) AS size")).where("size > 1")
     members = materialize(splittable_join(baskets.members, sizes, ["basket"]), "members")
-    weights = members.groupBy("item").agg(F.expr("sum(size - 1) weight"), F.expr("count(*) n_orders"))
+    totals = F.expr("sum(size - 1) AS weight"), F.expr("count(*) AS n_orders")
+    weights = members.groupBy("item").agg(*totals)
     weights = materialize(weights, "weights")
     even_share = 1 / max(weights.count(), 1)
     scores, spent = weights.withColumn("score", F.lit(even_share)), weights

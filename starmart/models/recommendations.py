@@ -1,8 +1,8 @@
 """Suggesting new products to each customer from what the buyers of their products also chose.
 
 Every product learns its most frequent companions, and passes a share of its vote to each. A
-candidate's votes from a customer's purchases are added to its share of all purchases, and divided by
-the root of that share, so that a niche product's companion can beat a best seller.
+candidate's votes from a customer's purchases are added to its share of all purchases, and divided
+by the root of that share, so that a niche product's companion can beat a best seller.
 """
 
 from __future__ import annotations
@@ -59,12 +59,14 @@ def learn_suggestions(warehouse: Warehouse, bought: DataFrame, n_companions: int
     hands. Products meet within their hand, and count the less the more hands there are, so the work
     grows only in step with the purchases.
     """
-    buyers = bought.groupBy("producto_id").agg(F.expr(f"try_divide(count(*), {bought.count()}) share"))
+    share = F.expr(f"try_divide(count(*), {bought.count()}) AS share")
+    buyers = bought.groupBy("producto_id").agg(share)
     ranking = number_rows(buyers, [F.desc("share"), "producto_id"], "place", after=-1)
     dealt = bought.groupBy("cliente_id").agg(F.expr(f"ceil(count(*) / {_HAND_SIZE}) AS n_hands"))
     hands = materialize(
         splittable_join(bought, dealt, ["cliente_id"])
-        .groupBy("cliente_id", "n_hands", F.expr("pmod(xxhash64(cliente_id, producto_id), n_hands)"))
+        .withColumn("hand", F.expr("pmod(xxhash64(cliente_id, producto_id), n_hands)"))
+        .groupBy("cliente_id", "n_hands", "hand")
         .agg(F.expr("collect_list(producto_id) AS products"))
         .selectExpr("products", "1 / n_hands AS weight"),
         "hands",

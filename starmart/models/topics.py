@@ -1,9 +1,10 @@
 """The recurring themes of complaints, and the product categories they come up in.
 
 One comment often complains about several things, so themes are learned from sentences. A sentence's
-*fault* is its most telling phrase among those that badly rated comments use far more than the others
-do. Its *subject* is the noun after its first definite article. Praise names the same subjects, so
-no comparison of frequencies could find them. Every phrase is counted, however rare or short.
+*fault* is its most telling phrase among those that badly rated comments use far more than the
+others do. Its *subject* is the noun after its first definite article. Praise names the same
+subjects, so no comparison of frequencies could find them. Every phrase is counted, however rare or
+short.
 """
 
 from __future__ import annotations
@@ -43,12 +44,14 @@ def complaint_themes(feed: DataFrame, products: DataFrame) -> DataFrame:
     raised = (
         materialize(_faults_and_subjects(complaints, complaint_phrases(comments)), "sentences")
         .selectExpr(
-            "*", "stack(2, 'fault', fault, subject, 'subject', subject, fault) AS (kind, theme, other)"
+            "*", "stack(2, 'fault', fault, subject, 'subject', subject, fault) (kind, theme, other)"
         )
         .where("theme IS NOT NULL")
     )
     examples = last_per_key(
-        raised.groupBy(*theme, "sentence").count(), theme, ["count", "-length(sentence)", "sentence"]
+        raised.groupBy(*theme, "sentence").count(),
+        key=theme,
+        order=["count", "-length(sentence)", "sentence"],
     )
     together = raised.where("other IS NOT NULL").groupBy(*theme, "other").count()
     related = (

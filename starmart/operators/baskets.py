@@ -28,7 +28,7 @@ Reduction = Callable[[np.ndarray, np.ndarray, np.ndarray], dict[str, np.ndarray]
 
 @dataclass(frozen=True)
 class Baskets:
-    """The stored distinct `members` (basket, item), and how many baskets and item blocks there are."""
+    """The stored distinct `members` (basket, item), with the numbers of baskets and item blocks."""
 
     members: DataFrame
     n_baskets: int
@@ -36,7 +36,7 @@ class Baskets:
 
     @classmethod
     def from_lines(cls, lines: DataFrame, pairs_per_tile: int = PAIRS_PER_TILE) -> Baskets:
-        """From rows (basket, item), which may repeat. The tile size changes the cost, not results."""
+        """From rows (basket, item), which may repeat. The tile size changes only the cost."""
         members = materialize(lines.distinct(), "members")
         sizes = members.groupBy("basket").agg(F.expr("count(*) AS size"))
         n_baskets, n_pairs = sizes.selectExpr("count(*)", "coalesce(sum(pow(size, 2)), 0)").first()
@@ -96,7 +96,7 @@ class Baskets:
 
 
 def sum_over_baskets(members: DataFrame, values: DataFrame) -> DataFrame:
-    """For rows (item, value): each item's `total` of all values in its baskets, its own included."""
+    """For rows (item, value): each item's `total` of all values in its baskets, its own too."""
     sums = (
         splittable_join(members, values, ["item"])
         .groupBy("basket")

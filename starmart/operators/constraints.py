@@ -78,7 +78,7 @@ def violations(rows: DataFrame, rules: Sequence[Rule], *keep: str) -> DataFrame:
 
 
 def repeated_values(columns: Mapping[str, DataFrame]) -> DataFrame:
-    """For named one-column tables that repeat a value: `subject`, how many values, and their rows."""
+    """For each named one-column table with repeats: `subject`, how many values, and their rows."""
     values = union_all(
         rows.toDF("value").selectExpr(f"'{subject}' AS subject", "string(value) AS value")
         for subject, rows in columns.items()

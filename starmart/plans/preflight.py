@@ -41,7 +41,9 @@ def preflight(warehouse: Warehouse, exports: CsvSource) -> DataFrame:
     return small_frame(star.spark, findings, ddl)
 
 
-def require_unique_keys(warehouse: Warehouse, tables: Sequence[Table], options: LoadOptions) -> None:
+def require_unique_keys(
+    warehouse: Warehouse, tables: Sequence[Table], options: LoadOptions
+) -> None:
     """Raise `DuplicateKeyError`, in any mode, if one of these tables repeats a unique key.
 
     A repeated id would multiply fact rows in every join. Files are checked only once.

@@ -222,7 +222,12 @@ def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     replay_quarantine(warehouse, replace(TRIAL, years=Years(2019, 2030)))
     tables = map(warehouse.snapshot().read, (SALES_FACT, DIM_PRODUCT, DIM_CUSTOMER, DIM_DATE))
     return with_names(*tables).selectExpr(
-        "id", *SALES_FACT.required, "producto", "cliente", "fecha", f"id > {last_loaded_id} released"
+        "id",
+        *SALES_FACT.required,
+        "producto",
+        "cliente",
+        "fecha",
+        f"id > {last_loaded_id} AS released",
     )
 
 

@@ -86,9 +86,10 @@ UPSERTED_CUSTOMERS = _upserted("dim_cliente", STAGED_CUSTOMERS)
 
 _ALL_SOURCES = matched_lines(STAGED_ORDERS, STAGED_LINES, UPSERTED_PRODUCTS, UPSERTED_CUSTOMERS)
 SALES_FROM_ALL_SOURCES = sales_fact(_ALL_SOURCES)
-SALES_FROM_DATABASE = sales_fact(
-    matched_lines(DB_ORDER_RECORDS, DB_LINE_RECORDS, "FROM dim_producto", "FROM dim_cliente")
+_DATABASE_LINES = matched_lines(
+    DB_ORDER_RECORDS, DB_LINE_RECORDS, "FROM dim_producto", "FROM dim_cliente"
 )
+SALES_FROM_DATABASE = sales_fact(_DATABASE_LINES)
 
 MERGED_SALES = f"""
 WITH fresh AS ({SALES_FROM_DATABASE})
@@ -245,7 +246,7 @@ SALES_AFTER_REPLAY = f"""
 WITH products AS ({UPSERTED_PRODUCTS}), customers AS ({UPSERTED_CUSTOMERS}),
 days AS (SELECT strftime(day, '%Y%m%d')::INTEGER AS fecha_id, day::DATE AS day
          FROM range(DATE '2019-01-01', DATE '2031-01-01', INTERVAL 1 DAY) AS span(day)),
-lines AS ({matched_lines(DB_ORDER_RECORDS, DB_LINE_RECORDS, "FROM dim_producto", "FROM dim_cliente")})
+lines AS ({_DATABASE_LINES})
 SELECT row_number() OVER (ORDER BY released, id_pedido, producto_id) AS id, id_pedido, producto_id,
        cliente_id, fecha_id, cantidad, monto_total, p.nombre AS producto,
        c.nombre_completo AS cliente, day AS fecha, released
@@ -292,7 +293,9 @@ EXPORTED_STAR_TOTALS = " UNION ALL ".join(
         _exported("dim_producto", "FROM dim_producto", "true", "precio", "nombre"),
         _exported("dim_cliente", "FROM dim_cliente", "true", "NULL::INT", "nombre_completo"),
         _exported("dim_fecha", CALENDAR, "true", "NULL::INT", "nombre_mes"),
-        _exported("dim_fuente", "FROM dim_fuente", f"id IN {_FIRST_CHANNELS}", "NULL::INT", "nombre"),
+        _exported(
+            "dim_fuente", "FROM dim_fuente", f"id IN {_FIRST_CHANNELS}", "NULL::INT", "nombre"
+        ),
         _exported("hechos_ventas", "FROM hechos_ventas", _KNOWN_SALE, "monto_total", "NULL::TEXT"),
         _exported(
             "hechos_opiniones",

@@ -34,7 +34,8 @@ def dashboard(star: Snapshot) -> DataFrame:
 
     def product_panels() -> DataFrame:
         per_product = materialize(reports.product_totals(sales, products), "products")
-        categories = _series("categoria", reports.category_revenue(per_product), "categoria", "total")
+        revenue = reports.category_revenue(per_product)
+        categories = _series("categoria", revenue, "categoria", "total")
         return categories.union(
             _series("producto", reports.top_product_names(per_product), "nombre", "cant")
         )

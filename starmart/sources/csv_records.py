@@ -104,7 +104,8 @@ def _report_splits(lines: DataFrame) -> DataFrame:
             F.expr(rf"NOT any(opens OR value IN ('', '\r') OR {has_inner_return}) AS is_plain"),
             F.expr(f"sort_array(collect_list({turn})) AS turns"),
         )
-        .selectExpr("* EXCEPT (turns)", f"{follow('NULL')} after_closed", f"{follow(-1)} after_open")
+        .withColumns({"after_closed": F.expr(follow("NULL")), "after_open": F.expr(follow(-1))})
+        .drop("turns")
     )
 
 
@@ -128,8 +129,8 @@ def _settle(spark: SparkSession, splits: list[Row]) -> DataFrame:
 def _assemble(lines: DataFrame) -> DataFrame:
     """The records as (line, piece, value). Each window sees the lines of one split.
 
-    A line keeps the quoting state, flips it, or sets it whatever it was. So the state is that of the
-    last line which set it, flipped as often as lines have flipped it since.
+    A line keeps the quoting state, flips it, or sets it whatever it was. So the state is that of
+    the last line which set it, flipped as often as lines have flipped it since.
     """
     split = f"PARTITION BY {', '.join(_SPLIT)} ORDER BY slot"
     so_far = f"OVER ({split} ROWS UNBOUNDED PRECEDING)"
@@ -146,7 +147,10 @@ def _assemble(lines: DataFrame) -> DataFrame:
     joined = (
         placed.where("was_open OR is_open")
         .groupBy("file_path", "line")
-        .agg(F.expr(rf"array_join({in_order}, '\n') AS value"), F.expr("any(has_header) has_header"))
+        .agg(
+            F.expr(rf"array_join({in_order}, '\n') AS value"),
+            F.expr("any(has_header) AS has_header"),
+        )
     )
     pieces = F.posexplode(F.regexp_extract_all("value", F.lit(_RECORD), 0)).alias("place", "value")
     return (
@@ -160,7 +164,8 @@ def _assemble(lines: DataFrame) -> DataFrame:
 def _cells(record: str) -> Column:
     raw = f"regexp_extract_all(concat({record}, ','), r'({_CELL}),', 1)"
     closing = f"length(regexp_extract(cell, r'{_OPEN_QUOTE}', 0))"
-    unquoted = f"""replace(substr(cell, 2, {closing} - 1), '""', '"') || substr(cell, {closing} + 2)"""
+    inside = f"""replace(substr(cell, 2, {closing} - 1), '""', '"')"""
+    unquoted = f"concat({inside}, substr(cell, {closing} + 2))"
     return F.expr(
         f"""if(contains({record}, '"'),
                transform({raw}, cell -> if(startswith(cell, '"'), {unquoted}, cell)),

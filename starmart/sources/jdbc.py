@@ -88,7 +88,7 @@ class JdbcDatabase:
             return look_up(sql.types.DataType.fromDDL(kind), dialect).databaseTypeDefinition()
 
         types = {column: sql_type(kind) for column, kind in table.types.items()}
-        types |= {column: _UNIQUE_TEXT for column in table.unique if table.types[column] == "string"}
+        types |= {name: _UNIQUE_TEXT for name in table.unique if table.types[name] == "string"}
         return f"CREATE TABLE {table_definition(table, types)}"
 
     @contextmanager

@@ -41,7 +41,8 @@ class ParquetDatabase:
         def write(transaction: Transaction, table: Table) -> None:
             rows = batches[table].selectExpr(*(_checked(table, c) for c in table.columns))
             current = self._current(transaction, table) if keep_others else None
-            transaction.replace(table, rows if current is None else upsert(current, rows, table.key))
+            content = rows if current is None else upsert(current, rows, table.key)
+            transaction.replace(table, content)
 
         spark = next(iter(batches.values())).sparkSession
         with Warehouse(spark, self.location).transaction() as transaction:

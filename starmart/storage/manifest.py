@@ -31,7 +31,7 @@ class Stored:
         return [path for path, n in self.parts.items() if n is None or n in only.numbers]
 
     def plus(self, added: Stored) -> Stored:
-        """The entry with more parts. If they bring a new layout, the old parts lose their numbers."""
+        """The entry with more parts. If these bring a new layout, old parts lose their numbers."""
         if not self.parts:
             return added
         if not added.parts:

@@ -41,8 +41,8 @@ def track_daily_kpis(
     """Keep lines, distinct orders, units, revenue and average ticket current for each order day.
 
     There are too many orders to give each an entry in streaming state. A day's orders have nearby
-    ids, so they are remembered as bits of `COUNTED_ORDERS`, of which a batch touches only its months.
-    Lines on days that the stored calendar lacks are ignored.
+    ids, so they are remembered as bits of `COUNTED_ORDERS`, of which a batch touches only its
+    months. Lines on days that the stored calendar lacks are ignored.
     """
     block, sums = ["fecha_id", "block"], ("n_lines", "n_orders", "units", "revenue")
 

@@ -28,13 +28,18 @@ LINES = [
 
 @pytest.fixture
 def sales(spark):
-    return frame(spark, SALES_FACT, [(n, *line[:5], Decimal(line[5])) for n, line in enumerate(LINES)])
+    numbered = [(number, *line[:5], Decimal(line[5])) for number, line in enumerate(LINES)]
+    return frame(spark, SALES_FACT, numbered)
 
 
 @pytest.fixture
 def catalogue(spark):
-    goods = [(1, "Mesa", "Hogar", 10, 18), (2, "Vaso", "Hogar", 5, -4), (3, "Red", "hogar ", 35, None)]
-    goods.append((4, "Vela", None, 1, 7))
+    goods = [
+        (1, "Mesa", "Hogar", 10, 18),
+        (2, "Vaso", "Hogar", 5, -4),
+        (3, "Red", "hogar ", 35, None),
+        (4, "Vela", None, 1, 7),
+    ]
     return frame(spark, DIM_PRODUCT, [(*good[:3], Decimal(good[3]), good[4]) for good in goods])
 
 

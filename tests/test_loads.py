@@ -280,7 +280,8 @@ def test_the_star_is_exported_with_its_constraints_and_can_be_exported_again(sta
         ("hechos_opiniones", 1, 1, 1, 5, 5, 5, 5_000),
         ("hechos_ventas", 1, 0, 50, 10, 10, 10, None),
     ]
-    assert column(standing.read(QUARANTINE), "reason") == ["fuente_id: foreign_key", "nombre: unique"]
+    reasons = column(standing.read(QUARANTINE), "reason")
+    assert reasons == ["fuente_id: foreign_key", "nombre: unique"]
 
 
 def test_the_calendar_gains_only_absent_days(warehouse):

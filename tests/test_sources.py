@@ -136,7 +136,7 @@ def test_a_present_spanish_key_wins_even_with_null_and_its_last_value_counts(spa
 def test_numbers_in_text_fields_stay_as_they_were_sent(spark):
     body = r"""[{"id": 1, "nombre": 1e400, "categoria": 12345678.50},
                 {"id": 2, "nombre": {"precio":1234567890123456}, "categoria": [-0,2.50E+3,"1.0"]},
-                {"id": 3, "nombre": "\"1.50\\", "categoria": -0.0, "precio": 1234567890123.45675}]"""
+                {"id": 3, "nombre": "\"1.50\\", "categoria": -0.0, "Price": 1234567890123.45675}]"""
     assert rows(api_records(spark, PRODUCTS, body), "id", "nombre", "categoria", "precio") == [
         (1, "1e400", "12345678.50", None),
         (2, '{"precio":1234567890123456}', '[-0,2.50E+3,"1.0"]', None),
@@ -263,7 +263,8 @@ def test_sqlite_compares_amounts_as_numbers_and_refuses_to_round_one(spark, tmp_
     with pytest.raises(Exception, match="would round"):
         database.upsert({DB_LINES: frame(spark, DB_LINES, too_exact)})
     with closing(sqlite3.connect(database.location)) as connection:
-        assert connection.execute("SELECT max(TotalPrice) FROM detalle_pedidos").fetchone() == (10.25,)
+        [highest] = connection.execute("SELECT max(TotalPrice) FROM detalle_pedidos").fetchone()
+    assert highest == 10.25
 
 
 def test_a_parquet_table_that_lost_a_file_is_not_read_in_part(spark, tmp_path):
