@@ -21,9 +21,10 @@ from starmart.storage.scratch import materialize
 
 _LONGEST_PHRASE = 3
 _MIN_COMPLAINTS = 3
-_MIN_LIFT = 2
+_MIN_LIFT = 5
 _RELATED_SHOWN = 5
-_SUBJECT = r"(?:^| )(?:el|la|los|las) ([^ ]+)"
+# A noun that ends its clause, as in "la verdad, ...", is not what the sentence is about.
+_SUBJECT = r"(?iU)\b(?:el|la|los|las)\s+(\w+)\s"
 
 
 def complaint_themes(feed: DataFrame, products: DataFrame) -> DataFrame:
@@ -77,7 +78,7 @@ def complaint_themes(feed: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def complaint_phrases(comments: DataFrame) -> DataFrame:
-    """Each `phrase` that a complaint is at least twice as likely to use as another comment.
+    """Each `phrase` that a complaint is many times likelier to use than another comment is.
 
     Its `evidence` grows with the complaints that use it, with that lift, and with its length.
     """
@@ -109,8 +110,8 @@ def _faults_and_subjects(complaints: DataFrame, telling: DataFrame) -> DataFrame
         .groupBy(*sentence)
         .agg(F.expr("max(struct(evidence, phrase)).phrase AS fault"))
     )
-    subject = f"nullif(regexp_extract(concat_ws(' ', words), '{_SUBJECT}'), '') AS subject"
-    return said.join(faults, sentence).selectExpr(
+    subject = F.get(words(f"regexp_extract(sentence, r'{_SUBJECT}')"), 0).alias("subject")
+    return said.join(faults, sentence).select(
         "opinion_no", "categoria", "sentence", "fault", subject
     )
 

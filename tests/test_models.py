@@ -202,7 +202,8 @@ def test_complaints_fall_into_their_subjects_and_faults_per_category(spark):
 
 def test_a_rare_theme_is_found_among_thousands_of_commoner_ones(spark):
     common = [(1, 1, f"fallo{number}", 2025) for number in range(2_100)] * 4
-    feed = feed_of(spark, *common, *[(1, 1, "La tapa chirría", 2025)] * 3, (1, 5, "La tapa", 2025))
+    rare = 1, 1, "La verdad, la tapa chirría", 2025
+    feed = feed_of(spark, *common, *[rare] * 3, (1, 5, "La verdad, la tapa", 2025))
     themes = complaint_themes(feed, frame(spark, DIM_PRODUCT, [(1, "Vaso")]))
     assert rows(themes.where("n_comments = 3"), "kind", "theme") == [
         ("fault", "la tapa chirria"),
