@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import cache, partial
 from itertools import batched, groupby
@@ -17,6 +18,7 @@ from starmart.llm.cap_filters import CapFilters, unit
 from starmart.llm.frames import map_groups
 from starmart.operators.components import connected_components
 from starmart.operators.joins import splittable_join
+from starmart.operators.merge import union_all
 from starmart.storage.scratch import materialize, release
 
 _VECTORS_AT_ONCE = 1024
@@ -37,8 +39,9 @@ def near_duplicate_vectors(
 
     No pair below `threshold` links, computed in double precision. A pair at 0.98 is found with a
     probability above 0.99, and closer ones more surely; a lower threshold needs more `n_codes`.
-    Exact copies are counted instead of compared. Other vectors are compared in blocks of about
-    `page_size`, and only their counts and a spanning set of links leave the task.
+    Exact copies, and large crowds so tight that all their members must link, are counted instead of
+    compared. Other vectors are compared in blocks of about `page_size`, and only their counts and a
+    spanning set of links leave the task.
 
     A row links with nothing if its id, label or vector is null, or if the vector is empty, zero or
     has a null or non-finite part. Repeated rows are copies of each other, and rows with one id
@@ -53,9 +56,7 @@ def near_duplicate_vectors(
         .agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
     )
     distinct = materialize(distinct, "vectors")
-    members = materialize(neighbourhoods.gather(_filters(distinct, n_codes)), "neighbourhoods")
-    placed = materialize(neighbourhoods.paginate(members, page_size), "pages")
-    linked = materialize(_compare(distinct, neighbourhoods.visits(placed), threshold), "links")
+    linked = _links(distinct, threshold, n_codes, page_size)
 
     counts = (
         distinct.selectExpr("vector_key", "node", "copies - 1 AS n_linked")
@@ -68,7 +69,7 @@ def near_duplicate_vectors(
     copies = counted.where("vec_id != node").selectExpr("node", "vec_id AS other")
     edges = linked.selectExpr("node", "explode(others) AS other").unionByName(copies)
     components = connected_components(edges).withColumnRenamed("node", "vec_id")
-    release(distinct, members, placed, linked)
+    release(distinct, linked)
     return splittable_join(counted, components, ["vec_id"], "left").selectExpr(
         "vec_id",
         "coalesce(n_links, 0) AS n_links",
@@ -77,6 +78,23 @@ def near_duplicate_vectors(
     )
 
 
+def _links(distinct: DataFrame, threshold: float, n_codes: int, page_size: int) -> DataFrame:
+    """Stored rows whose `n_linked` add up to each vector's links, and whose `others` connect it."""
+    members = materialize(neighbourhoods.gather(_filters(distinct, n_codes)), "neighbourhoods")
+    placed = materialize(neighbourhoods.paginate(members, page_size), "pages")
+    spent, found = [members, placed], []
+    crowded = neighbourhoods.crowds(placed)
+    if not crowded.isEmpty():
+        settled = neighbourhoods.settle(members, _cliques(distinct, crowded, threshold), page_size)
+        placed = materialize(neighbourhoods.paginate(settled, page_size), "pages")
+        found.append(_count_within(distinct, placed.where("hood.settled")))
+        spent.append(placed)
+    found.append(_compare(distinct, neighbourhoods.visits(placed), threshold))
+    linked = materialize(union_all(found), "links")
+    release(*spent)
+    return linked
+
+
 def _filters(distinct: DataFrame, n_codes: int) -> DataFrame:
     """One entry for each filter that a vector passes; its `key` also holds label and dimension."""
 
@@ -99,6 +117,50 @@ def _filters(distinct: DataFrame, n_codes: int) -> DataFrame:
     )
 
 
+def _cliques(distinct: DataFrame, crowded: DataFrame, threshold: float) -> DataFrame:
+    """Each crowd's nodes within half the linking angle of its mean direction, as one `component`.
+
+    By the triangle inequality, any two of them link.
+    """
+
+    def dot(left: str, right: str) -> str:
+        return f"aggregate(zip_with({left}, {right}, (a, b) -> double(a) * b), 0D, (s, x) -> s + x)"
+
+    units = (
+        splittable_join(crowded.select("node", "hood"), distinct, ["node"])
+        .withColumn("crowd", F.expr("struct(hood, label, size(embedding))"))
+        .withColumn("norm", F.expr(f"greatest(sqrt({dot('embedding', 'embedding')}), 1e-100)"))
+        .selectExpr("node", "crowd", "norm", "transform(embedding, x -> x / norm) AS unit")
+    )
+    units = materialize(units, "crowds")
+    centres = (
+        units.selectExpr("crowd", "posexplode(unit) AS (place, x)")
+        .groupBy("crowd", "place")
+        .agg(F.avg("x").alias("x"))
+        .groupBy("crowd")
+        .agg(F.expr("sort_array(collect_list(struct(place, x))).x AS centre"))
+    )
+    half_cosine = math.sqrt((1 + threshold) / 2) + 1e-9
+    is_near = f"{dot('unit', 'centre')} > {half_cosine}D * sqrt({dot('centre', 'centre')})"
+    inside = (
+        splittable_join(units, centres, ["crowd"])
+        .groupBy("node")
+        .agg(F.min("crowd").alias("crowd"), F.expr(f"count(*) = 1 AND any({is_near}) AS is_inside"))
+    )
+    inside = materialize(inside.where("is_inside"), "cliques")
+    release(units)
+    lowest = inside.groupBy("crowd").agg(F.min("node").alias("component"))
+    return splittable_join(inside, lowest, ["crowd"]).select("node", "component")
+
+
+def _count_within(distinct: DataFrame, cliques: DataFrame) -> DataFrame:
+    vectors = splittable_join(cliques.select("node", "hood"), distinct, ["node"])
+    totals = vectors.groupBy("hood").agg(F.sum("copies").alias("total"))
+    return splittable_join(vectors, totals, ["hood"]).selectExpr(
+        "node", "vector_key", "total - copies AS n_linked", "array(hood.leader) AS others"
+    )
+
+
 def _compare(distinct: DataFrame, visits: DataFrame, threshold: float) -> DataFrame:
     page = ["hood", "page", "label", "dimension"]
     delivered = (
@@ -110,16 +172,19 @@ def _compare(distinct: DataFrame, visits: DataFrame, threshold: float) -> DataFr
     return map_groups(delivered, page, ["is_guest", "node"], compare, _LINKED)
 
 
-def _compare_page(threshold: float, _: tuple, rows: Iterator[tuple]) -> Iterator[tuple]:
+def _compare_page(threshold: float, page: tuple, rows: Iterator[tuple]) -> Iterator[tuple]:
     """Each linked vector with the number of rows it links to here, and enough of their nodes."""
     groups = groupby(rows, itemgetter(0))
     are_guests, residents = next(groups)
     if are_guests:
         return
     nodes, keys, copies, units = _columns(residents)
-    close = np.triu(units @ units.T >= threshold, 1)
-    close = close | close.T
-    n_linked, roots = close @ copies, nodes[_lowest_reachable(close)]
+    if (hood := page[0])["settled"]:
+        n_linked, roots = np.zeros_like(copies), np.full_like(nodes, hood["leader"])
+    else:
+        close = np.triu(units @ units.T >= threshold, 1)
+        close = close | close.T
+        n_linked, roots = close @ copies, nodes[_lowest_reachable(close)]
     for _, guests in groups:
         for some in batched(guests, _VECTORS_AT_ONCE):
             guest_nodes, guest_keys, guest_copies, guest_units = _columns(some)

@@ -43,8 +43,6 @@ from starmart.storage.scratch import materialize, release
 
 PAGE_SHINGLES = 1 << 19
 
-# Up to this many pages, a neighbourhood is compared page against page straight away.
-_FEW_PAGES = 3
 _PROFILE = "doc_id bigint, text_key binary, n_shingles bigint, is_shared binary, in_prefix binary"
 _SET = "node bigint, n_shingles bigint, shared binary, prefix array<bigint>"
 
@@ -179,7 +177,7 @@ def _links(sets: DataFrame, threshold: Fraction, page_shingles: int) -> DataFram
     members = materialize(neighbourhoods.gather(entries), "neighbourhoods")
     placed = materialize(neighbourhoods.paginate(members, page_shingles), "pages")
     spent, found = [members, placed], []
-    crowded = placed.where(F.col("n_pages") > _FEW_PAGES)
+    crowded = neighbourhoods.crowds(placed)
     if not crowded.isEmpty():
         # A crowd is mostly one group of near copies. Its sets first try their own page and one
         # more, and those that this connects need not meet again.

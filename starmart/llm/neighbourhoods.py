@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from starmart.operators.joins import splittable_join
 
+_FEW_PAGES = 3
+
 
 def gather(entries: DataFrame) -> DataFrame:
     """From (node, weight, key), each node that shares a key: `weight`, shared `keys` and `hood`."""
@@ -35,14 +37,14 @@ def gather(entries: DataFrame) -> DataFrame:
 def settle(members: DataFrame, components: DataFrame, page_weight: int) -> DataFrame:
     """Give each component that fills a page a neighbourhood whose pages never visit each other."""
     labelled = splittable_join(members, components, ["node"], "left")
-    crowds = (
+    heavy = (
         labelled.where("component IS NOT NULL")
         .groupBy("component")
         .agg(F.sum("weight").alias("total"))
         .where(F.col("total") > page_weight)
     )
     hood = "if(total IS NULL, hood, struct(component AS leader, true AS settled)) AS hood"
-    moved = splittable_join(labelled, crowds, ["component"], "left")
+    moved = splittable_join(labelled, heavy, ["component"], "left")
     return moved.selectExpr("node", "weight", "keys", hood)
 
 
@@ -57,6 +59,11 @@ def paginate(members: DataFrame, page_weight: int) -> DataFrame:
     )
 
 
+def crowds(placed: DataFrame) -> DataFrame:
+    """The members of neighbourhoods with too many pages to compare each with each straight away."""
+    return placed.where(F.col("n_pages") > _FEW_PAGES)
+
+
 def home_visits(placed: DataFrame, pages: str) -> DataFrame:
     """Visits (node, hood, page, is_guest) to these `pages`, a SQL array, of one's neighbourhood."""
     exploded = placed.selectExpr("node", "hood", "page AS home", f"explode({pages}) AS page")

@@ -41,7 +41,8 @@ def test_crowds_over_many_pages_match_brute_force(spark, like_a_cluster):
     spread = unit(chance.normal(size=(60, 16)))
     crowd = turned(chance, np.repeat(spread[:1], 200, axis=0), 0.985)
     near, far = turned(chance, spread[:30], 0.9801), turned(chance, spread[30:], 0.9799)
-    units = np.concatenate([spread, crowd, crowd[:40], near, far])
+    tight = turned(chance, np.repeat(spread[1:2], 200, axis=0), chance.uniform(0.99, 1, (200, 1)))
+    units = np.concatenate([spread, crowd, crowd[:40], tight, tight[:40], near, far])
     labels = (np.arange(len(units)) % 7 == 0).astype(int)
     close = (units @ units.T >= 0.98) & (labels[:, None] == labels)
     np.fill_diagonal(close, False)
