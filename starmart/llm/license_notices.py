@@ -56,7 +56,7 @@ _OPENINGS = (
 _LOOKALIKES = (
     *(f"{lead_in} a separate commercial license" for lead_in in _LEAD_INS),
     *(f"{lead_in} state law" for lead_in in _LEAD_INS),
-    "The driver had a license and was released under supervision",
+    "The pilot had a license and was released under supervision",
     "The general public is free to work here without charge",
     "They studied at MIT and later worked on the Apache server, version 2.0",
     "All seats are reserved, and the rights of any person are subject to the terms",
