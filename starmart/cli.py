@@ -254,13 +254,12 @@ def _tables(spark: SparkSession, args: Namespace) -> None:
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite a table that many appends have left in small folders as one."""
+    """Rewrite a table that many appends have left in small folders."""
     with Warehouse(spark, args.warehouse).transaction() as transaction:
         tables = {table.name: table for table in transaction.tables}
         if args.table not in tables:
             raise SystemExit(f"The warehouse has no table {args.table}")
-        table = tables[args.table]
-        _print_counts({table.name: transaction.replace(table, transaction.read(table))})
+        _print_counts({args.table: transaction.compact(tables[args.table])})
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:

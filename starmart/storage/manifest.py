@@ -6,7 +6,7 @@ import json
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass, field
 
-from starmart.storage.layout import Partitions
+from starmart.storage.layout import Layout, Partitions
 from starmart.tables import Table
 
 
@@ -20,13 +20,13 @@ class Stored:
 
     table: Table
     parts: Mapping[str, int | None] = field(default_factory=dict)
-    layout: str | None = None
+    layout: Layout | None = None
     n_rows: int | None = 0
     highest_id: int | None = None
 
     def paths(self, only: Partitions | None = None) -> list[str]:
         """All parts, or those that may hold rows of these partitions."""
-        if only is None or only.layout.sql != self.layout:
+        if only is None or only.layout != self.layout:
             return list(self.parts)
         return [path for path, n in self.parts.items() if n is None or n in only.numbers]
 
@@ -65,5 +65,6 @@ class Manifest:
         tables = {}
         for name, entry in content["tables"].items():
             table = entry.pop("table")
+            entry["layout"] = entry["layout"] and Layout(**entry["layout"])
             tables[name] = Stored(Table(name, table["ddl"], tuple(table["key"])), **entry)
         return cls(content["version"], tables, content["batches"])

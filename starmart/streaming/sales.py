@@ -14,6 +14,8 @@ from starmart.functions.dates import utc_now
 from starmart.operators.constraints import accepted
 from starmart.operators.merge import absent_from, union_all
 from starmart.plans.dimensions import with_audit_times
+from starmart.plans.options import LoadOptions
+from starmart.plans.preflight import require_unique_keys
 from starmart.plans.quarantine import add_to_quarantine, verdicts
 from starmart.plans.sales_fact import match_lines
 from starmart.session import run_together
@@ -22,7 +24,7 @@ from starmart.sources.database import staging_names
 from starmart.storage.layout import BY_ORDER, Layout
 from starmart.storage.warehouse import Transaction, Warehouse
 from starmart.streaming.sink import UNTIL_CAUGHT_UP, Trigger, cached, write_to_warehouse
-from starmart.tables import SALES_FACT, Table
+from starmart.tables import SALES_DIMENSIONS, SALES_FACT, Table
 
 # The sales fact without its surrogate id: order and product identify a row.
 LIVE_SALES = Table(
@@ -50,6 +52,7 @@ def match_sales(
     """
 
     def apply_batch(transaction: Transaction, batch: DataFrame) -> None:
+        require_unique_keys(warehouse, SALES_DIMENSIONS, LoadOptions())
         new_orders = batch.where("is_order").select(*RECEIVED_ORDERS.columns)
         new_lines = batch.where("NOT is_order").select(*WAITING_LINES.columns)
         touched = layout.touched_by(batch)

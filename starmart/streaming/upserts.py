@@ -17,6 +17,8 @@ from starmart.operators.constraints import accepted
 from starmart.operators.merge import last_per_key, union_all
 from starmart.plans.dimensions import with_audit_times
 from starmart.plans.opinion_fact import check_opinions
+from starmart.plans.options import LoadOptions
+from starmart.plans.preflight import require_unique_keys
 from starmart.plans.quarantine import add_to_quarantine, verdicts
 from starmart.session import run_together
 from starmart.sources.base import ARRIVAL, CUSTOMERS, LINES
@@ -25,7 +27,7 @@ from starmart.sources.rest import parse_responses
 from starmart.storage.layout import BY_ORDER, Layout
 from starmart.storage.warehouse import Transaction, Warehouse
 from starmart.streaming.sink import UNTIL_CAUGHT_UP, Trigger, cached, write_to_warehouse
-from starmart.tables import DIM_CUSTOMER, STAGED_LINES, Table
+from starmart.tables import DIM_CUSTOMER, DIMENSIONS, STAGED_LINES, Table
 
 # The usual tables, with the version of each row that a stream wrote.
 VERSIONED_LINES = STAGED_LINES.with_columns("line_no bigint")
@@ -94,11 +96,16 @@ def ingest_opinions(
     layout: Layout = BY_OPINION,
 ) -> StreamingQuery:
     """Keep each opinion's newest valid version, checked against the dimensions of the moment."""
+
+    def check(star: Transaction, batch: DataFrame) -> DataFrame:
+        require_unique_keys(warehouse, DIMENSIONS, LoadOptions(allow_repeated_channels=True))
+        return check_opinions(batch, star)
+
     return _keep_newest(
         warehouse,
         feed,
         CURRENT_OPINIONS,
-        check=lambda star, batch: check_opinions(batch, star),
+        check=check,
         shape=lambda rows: rows.selectExpr("*", "if(id_externo IS NULL, opinion_no, NULL) own_no"),
         version="opinion_no",
         layout=layout,
