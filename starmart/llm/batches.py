@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import platform
 from collections.abc import Iterable, Iterator
 from itertools import batched, pairwise
 from typing import NamedTuple
@@ -11,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 # Odd multipliers of the SplitMix64 generator.
 _SPREAD, _SCRAMBLE = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
@@ -33,6 +35,26 @@ def slices(values: pa.Array, limit: int = SLICE_BYTES) -> list[slice]:
     return [slice(start, stop) for start, stop in pairwise([0, *cuts.tolist(), len(values)])]
 
 
+def text_slices(
+    partition: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """A partition's rows in `slices` of their `text`."""
+    for batch in partition:
+        release_memory()
+        yield from (batch[part] for part in slices(batch["text"], limit))
+    release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system.
+
+    Workers are reused, and the allocators of Arrow and of NumPy would each keep their own peak.
+    """
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     """Where each of some consecutive runs starts, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])

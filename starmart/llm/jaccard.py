@@ -155,7 +155,7 @@ def _sets(texts: DataFrame, firsts: DataFrame, shingle_words: int) -> DataFrame:
         return shingles[np.flatnonzero(np.unpackbits(np.frombuffer(mask, np.uint8)))]
 
     def rows(partition: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for batch in (whole[part] for whole in partition for part in batches.slices(whole["text"])):
+        for batch in batches.text_slices(partition):
             profiles = batches.iter_rows([batch.drop_columns("text")])
             for shingles, profile in zip(_shingle_sets(batch["text"], shingle_words), profiles):
                 doc_id, is_shared, in_prefix = profile

@@ -25,7 +25,7 @@ import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from starmart.llm.batches import offsets_of, slices, to_batches
+from starmart.llm.batches import offsets_of, release_memory, text_slices, to_batches
 from starmart.llm.frames import arrow_schema
 
 TEXT_BYTES_PER_BUCKET = 8 << 20
@@ -69,8 +69,7 @@ def tally(
     route = _Route(combine, math.ceil(n_buckets ** (1 / n_hops)), n_hops, questions, answers)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parcels = (batch[part] for batch in batches for part in slices(batch["text"]))
-        for parcel, batch in enumerate(parcels, TaskContext.get().partitionId() << 32):
+        for parcel, batch in enumerate(text_slices(batches), TaskContext.get().partitionId() << 32):
             lane = xxhash.xxh32_intdigest(parcel.to_bytes(8))
             sent = route.send(0, parcel, lane, batch.drop_columns("text"), mark(batch))
             yield from to_batches(sent, questions)
@@ -152,6 +151,7 @@ class _Route:
 
 
 def _marks_of(asked: pa.Table) -> Marks:
+    release_memory()
     values = [_unpack(numbers)[1] for numbers in asked["numbers"].to_pylist()]
     offsets = offsets_of(list(map(len, values)))
     fingerprints = np.frombuffer(b"".join(asked["fingerprints"].to_pylist()), np.uint32)

@@ -99,12 +99,11 @@ def encode(docs: DataFrame, model: PieceModel, chunk_chars: int = 1 << 15) -> Da
         raise ValueError("A chunk must be at least as long as the longest piece")
 
     def encode_whole(partition: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in partition:
-            for part in batches.slices(whole["text"], _BYTES_AT_ONCE):
-                doc_ids, texts = whole[part].columns
-                ids = model.encode(texts)
-                is_same = pc.equal(model.decode(ids), texts).fill_null(True)
-                yield pa.record_batch({"doc_id": doc_ids, "token_ids": ids, "round_trip": is_same})
+        for batch in batches.text_slices(partition, _BYTES_AT_ONCE):
+            doc_ids, texts = batch.columns
+            ids = model.encode(texts)
+            is_same = pc.equal(model.decode(ids), texts).fill_null(True)
+            yield pa.record_batch({"doc_id": doc_ids, "token_ids": ids, "round_trip": is_same})
 
     is_giant = F.coalesce(F.octet_length("text") > chunk_chars, F.lit(False))
     columns = F.col("doc_id").cast("bigint"), F.make_valid_utf8("text").alias("text")

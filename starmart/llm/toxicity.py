@@ -94,7 +94,7 @@ def _learn_lexicon(examples: DataFrame, max_terms: int) -> Lexicon:
     columns = [f"{kind}{fold}" for fold in range(_N_FOLDS) for kind in ("clean", "toxic")]
 
     def count_texts(partition: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (whole[part] for whole in partition for part in batches.slices(whole["text"])):
+        for batch in batches.text_slices(partition):
             words = batches.split_words(batch["text"])
             cells = 2 * batch["fold"].to_numpy() + batch["toxic"].to_numpy()
             plain, stems = map(pa.Array.dictionary_encode, terms_of(words.vocabulary))
