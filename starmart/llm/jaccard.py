@@ -155,17 +155,20 @@ def _sets(texts: DataFrame, firsts: DataFrame, shingle_words: int) -> DataFrame:
         return shingles[np.flatnonzero(np.unpackbits(np.frombuffer(mask, np.uint8)))]
 
     def rows(partition: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        seen = set()
         for batch in batches.text_slices(partition):
             profiles = batches.iter_rows([batch.drop_columns("text")])
             for shingles, profile in zip(_shingle_sets(batch["text"], shingle_words), profiles):
-                doc_id, is_shared, in_prefix = profile
-                shared = chosen(shingles, is_shared).tobytes()
-                yield doc_id, len(shingles), shared, chosen(shingles, in_prefix)
+                doc_id, key, is_shared, in_prefix = profile
+                if (doc_id, key) not in seen:
+                    seen.add((doc_id, key))
+                    shared = chosen(shingles, is_shared).tobytes()
+                    yield doc_id, len(shingles), shared, chosen(shingles, in_prefix)
 
     wanted = broadcast_if_small(firsts, "2 * length(is_shared)")
     return (
         attach(texts, wanted, ["doc_id", "text_key"], "inner")
-        .select("doc_id", "is_shared", "in_prefix", "document.text")
+        .select("doc_id", "text_key", "is_shared", "in_prefix", "document.text")
         .mapInArrow(lambda partition: batches.to_batches(rows(partition), schema), _SET)
     )
 
@@ -203,13 +206,19 @@ def _search(sets: DataFrame, visits: DataFrame, threshold: Fraction) -> DataFram
 
 def _search_page(threshold: Fraction, _: tuple, rows: Iterator[tuple]) -> Iterator[tuple]:
     """Index a page's residents, then stream them and its guests through the tree."""
-    for are_guests, group in groupby((row for row, _ in groupby(rows)), itemgetter(0)):
-        sets = ((node, size, np.frombuffer(shared, np.int64)) for _, node, size, shared in group)
-        if are_guests:
-            for node, size, shingles in sets:
-                yield from ((node, other) for other in page.link(size, shingles))
-        else:
-            page = _Page(list(sets), threshold)
+
+    def decoded(group: Iterator[tuple]) -> Iterator[tuple[int, int, np.ndarray]]:
+        for (_, node, size, shared), _ in groupby(group):
+            yield node, size, np.frombuffer(shared, np.int64)
+
+    groups = groupby(rows, itemgetter(0))
+    are_guests, residents = next(groups)
+    if are_guests:
+        return
+    page = _Page(list(decoded(residents)), threshold)
+    for _, guests in groups:
+        for node, size, shingles in decoded(guests):
+            yield from ((node, other) for other in page.link(size, shingles))
     yield from page.spanning_links()
 
 

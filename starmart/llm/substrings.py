@@ -33,7 +33,7 @@ _DOCUMENT = ["doc_id", "text_key"]
 _PASSAGE = [*_DOCUMENT, "first_word"]
 _SPANS = "spans array<struct<start: bigint, stop: bigint>>"
 _REPEATS = f"doc_id bigint, text_key binary, first_word bigint, {_SPANS}"
-_REWRITTEN = "text string, n_words bigint, n_removed bigint"
+_REWRITTEN = "text binary, n_words bigint, n_removed bigint"
 
 
 def remove_repeats(docs: DataFrame, window: int = 50, shortest: int = 10) -> DataFrame:
@@ -67,7 +67,8 @@ def remove_repeats(docs: DataFrame, window: int = 50, shortest: int = 10) -> Dat
 
     # Marked as nondeterministic, a function is not run a second time for a later filter.
     rewritten = rewrite.asNondeterministic()("document.text", "spans")
-    return marked.withColumn("new", rewritten).select("doc_id", "new.*", "spans", "document")
+    result = marked.withColumn("new", rewritten).select("doc_id", "new.*", "spans", "document")
+    return result.withColumn("text", F.col("text").cast("string"))
 
 
 def longest_repeats(docs: DataFrame, shortest: int = 16) -> DataFrame:

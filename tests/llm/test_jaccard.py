@@ -67,6 +67,12 @@ def test_crowds_of_near_copies_over_many_pages(spark, like_a_cluster):
     assert_matches_brute_force(spark, list(enumerate(texts)), 3, 0.88, page_shingles=3_000)
 
 
+def test_texts_larger_than_a_page_still_meet(spark):
+    base = prose(0, 2_000)
+    given = [(n, text(edited(base, n))) for n in range(3)]
+    assert set(assert_matches_brute_force(spark, given, 5, 0.8, page_shingles=300).values()) == {0}
+
+
 def test_first_of_each_group_stays_with_all_its_columns(spark):
     base = prose(0, 100)
     given = [(3, text(base)), (4, None), (None, "a"), *[(2, text(edited(base, 50)))] * 2]
