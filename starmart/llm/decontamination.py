@@ -27,7 +27,7 @@ from itertools import chain, combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.frames import attach, broadcast_if_small, text_key
+from starmart.llm.frames import attach, broadcast_if_small, is_small, text_key
 from starmart.operators.joins import splittable_join
 from starmart.session import empty_frame
 from starmart.storage.scratch import materialize, release
@@ -79,26 +79,29 @@ def drop_contaminated(
 def hamming_join(windows: DataFrame, indexed: DataFrame, radius: int) -> DataFrame:
     """Pair rows of equal `window_size` whose `fingerprint`s differ in at most `radius` bits.
 
-    A pair comes once for each block that finds it. `indexed` is read twice, so it should be stored.
+    A pair comes once for each block that finds it. `indexed` is read again, so it should be stored.
     """
     flips = [
         sum(1 << bit for bit in bits)
         for n_bits in range(radius // _N_BLOCKS + 1)
         for bits in combinations(range(_BLOCK_BITS), n_bits)
     ]
-    index = (
-        _with_block_keys(indexed)
-        .withColumn("flip", F.explode(F.lit(flips)))
-        .withColumn("block_key", F.expr("block_key ^ flip"))
-        .withColumnRenamed("fingerprint", "indexed_fingerprint")
-        .drop("window_size", "flip")
-    )
-    return (
-        _with_block_keys(windows)
-        .join(broadcast_if_small(index), "block_key")
-        .where(f"bit_count(fingerprint ^ indexed_fingerprint) <= {radius}")
-        .drop("block_key")
-    )
+
+    def with_variants(keyed: DataFrame) -> DataFrame:
+        flipped = keyed.withColumn("flip", F.explode(F.lit(flips)))
+        return flipped.withColumn("block_key", F.expr("block_key ^ flip")).drop("flip")
+
+    probes, index = _with_block_keys(windows), _with_block_keys(indexed)
+    index = index.withColumnRenamed("fingerprint", "indexed_fingerprint").drop("window_size")
+    # Either side can list the variants. Probing with them is slower, but keeps the index small.
+    if is_small(with_variants(index)):
+        index = F.broadcast(with_variants(index))
+    elif is_small(index):
+        probes, index = with_variants(probes), F.broadcast(index)
+    else:
+        index = with_variants(index)
+    is_near = f"bit_count(fingerprint ^ indexed_fingerprint) <= {radius}"
+    return probes.join(index, "block_key").where(is_near).drop("block_key")
 
 
 def _with_block_keys(windows: DataFrame) -> DataFrame:

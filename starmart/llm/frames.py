@@ -36,16 +36,22 @@ def bounded_sample(rows: DataFrame, max_rows: int, *key: str) -> DataFrame:
     return rows.where(draw(*key) < share).orderBy(draw(*key), *key).limit(max_rows)
 
 
-def broadcast_if_small(stored: DataFrame, variable_bytes: str = "0") -> DataFrame:
-    """Measure a stored table, and mark it for broadcast only if it is within `BROADCAST_BYTES`.
+def is_small(stored: DataFrame, variable_bytes: str = "0") -> bool:
+    """Measure whether a stored table may be broadcast.
 
-    `variable_bytes` is SQL for the size of a row's arrays and strings. A larger table is joined
-    by a shuffle, and so is every table in a session that has broadcasts switched off.
+    `variable_bytes` is SQL for the size of a row's arrays and strings. The limit is the larger of
+    `BROADCAST_BYTES` and the session's own, unless the session has broadcasts switched off.
     """
-    if stored.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold") == "-1":
-        return stored
+    configured = stored.sparkSession._jconf.autoBroadcastJoinThreshold()
+    if configured < 0:
+        return False
     n_bytes = stored.selectExpr(f"sum({_ROW_BYTES}L + {variable_bytes})").first()[0] or 0
-    return F.broadcast(stored) if n_bytes <= BROADCAST_BYTES else stored
+    return n_bytes <= max(BROADCAST_BYTES, configured)
+
+
+def broadcast_if_small(stored: DataFrame, variable_bytes: str = "0") -> DataFrame:
+    """Mark a stored table for broadcast if it `is_small`; otherwise it is joined by a shuffle."""
+    return F.broadcast(stored) if is_small(stored, variable_bytes) else stored
 
 
 def attach(

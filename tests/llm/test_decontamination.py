@@ -3,7 +3,7 @@ import re
 
 import pytest
 
-from starmart.llm import queries
+from starmart.llm import frames, queries
 from starmart.llm.decontamination import (
     drop_contaminated,
     find_contamination,
@@ -27,8 +27,10 @@ def test_fingerprint_is_the_majority_of_each_bit(spark, longest):
             assert fingerprint >> bit & 1 == (2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
 
 
-@pytest.mark.parametrize("radius", [3, 7, 9])
-def test_blocks_find_every_fingerprint_within_the_radius(spark, radius):
+@pytest.mark.parametrize("radius, limit", [(3, 10**6), (7, 10**6), (7, 5_000), (9, 0)])
+def test_blocks_find_every_fingerprint_in_the_radius(spark, configure, monkeypatch, radius, limit):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "0"})
+    monkeypatch.setattr(frames, "BROADCAST_BYTES", limit)
     chance = random.Random(radius)
     centres = [chance.getrandbits(64) for _ in range(5)]
     near = [
@@ -38,7 +40,7 @@ def test_blocks_find_every_fingerprint_within_the_radius(spark, radius):
 
     def signed(values, name):
         numbered = [(n, 1, value - 2**63) for n, value in enumerate(values)]
-        return small_frame(spark, numbered, f"{name} int, shape int, fingerprint bigint")
+        return small_frame(spark, numbered, f"{name} int, window_size int, fingerprint bigint")
 
     found = hamming_join(signed(near, "window"), signed(centres, "item"), radius)
     assert set(rows(found, "window", "item")) == {
