@@ -78,10 +78,14 @@ def stored_calendar(star: Snapshot) -> DataFrame:
     return star.read(DIM_DATE) if star.paths(DIM_DATE) else calendar(star.spark)
 
 
+def missing_days(star: Snapshot, years: Years) -> DataFrame:
+    """The days of these years that the stored calendar lacks."""
+    return absent_from(calendar(star.spark, years), star.read(DIM_DATE), ["id"])
+
+
 def fill_calendar(transaction: Transaction, years: Years = CALENDAR_YEARS) -> int:
     """Add the days that the calendar lacks and count them; existing rows stay as they are."""
-    days = calendar(transaction.spark, years)
-    return transaction.append(DIM_DATE, absent_from(days, transaction.read(DIM_DATE), ["id"]))
+    return transaction.append(DIM_DATE, missing_days(transaction, years))
 
 
 def seed_channels(transaction: Transaction, run_at: datetime) -> list[str]:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starmart.functions.text import SENTIMENTS, sentiment
 from starmart.operators.constraints import Rule, accepted, domain, foreign_key, not_null, validate
 from starmart.operators.ordering import number_rows
-from starmart.plans.dimensions import fill_calendar, stored_calendar, with_audit_times
+from starmart.plans.dimensions import fill_calendar, missing_days, stored_calendar, with_audit_times
 from starmart.plans.options import LoadOptions, abort_if_strict
 from starmart.plans.preflight import require_unique_keys
 from starmart.plans.quarantine import set_aside, verdicts
@@ -20,6 +20,7 @@ from starmart.storage.warehouse import Snapshot, Transaction, Warehouse
 from starmart.tables import (
     DIM_CHANNEL,
     DIM_CUSTOMER,
+    DIM_DATE,
     DIM_PRODUCT,
     DIMENSIONS,
     OPINION_FACT,
@@ -29,8 +30,11 @@ from starmart.tables import (
 log = logging.getLogger(__name__)
 
 
-def opinion_rules(star: Snapshot) -> list[Rule]:
-    """What the fact demands of a received opinion. It may be anonymous and it may be unrated."""
+def opinion_rules(star: Snapshot, days: DataFrame | None = None) -> list[Rule]:
+    """What the fact demands of a received opinion. It may be anonymous and it may be unrated.
+
+    `days` takes the place of the stored calendar.
+    """
     return [
         not_null("producto_id"),
         not_null("fecha_id"),
@@ -38,16 +42,16 @@ def opinion_rules(star: Snapshot) -> list[Rule]:
         foreign_key("fuente_id", star.read(DIM_CHANNEL)),
         foreign_key("producto_id", star.read(DIM_PRODUCT)),
         foreign_key("cliente_id", star.read(DIM_CUSTOMER)),
-        foreign_key("fecha_id", stored_calendar(star)),
+        foreign_key("fecha_id", stored_calendar(star) if days is None else days),
         domain("calificacion", "BETWEEN 1 AND 5"),
     ]
 
 
-def check_opinions(feed: DataFrame, star: Snapshot) -> DataFrame:
+def check_opinions(feed: DataFrame, star: Snapshot, days: DataFrame | None = None) -> DataFrame:
     """Add `reason`, and the rating's `sentimiento` unless the feed brings its own."""
     if "sentimiento" not in feed.columns:
         feed = feed.withColumn("sentimiento", sentiment("calificacion"))
-    return validate(feed, [*opinion_rules(star), domain("sentimiento", f"IN {SENTIMENTS}")])
+    return validate(feed, [*opinion_rules(star, days), domain("sentimiento", f"IN {SENTIMENTS}")])
 
 
 def open_opinion_star(transaction: Transaction, options: LoadOptions) -> None:
@@ -69,12 +73,18 @@ def append_opinions(warehouse: Warehouse, feed: DataFrame, options: LoadOptions)
     Ids continue after the fact's highest, without gaps, in the order of `opinion_no`.
     """
     with warehouse.transaction() as transaction:
-        open_opinion_star(transaction, options)
+        days = transaction.read(DIM_DATE).union(missing_days(transaction, options.years))
         # Redelivered rows are equal, so their place in the scan lets many of them span ranges.
         copies = feed.selectExpr("*", "monotonically_increasing_id() AS copy_no")
-        checked = check_opinions(copies, transaction)
+        checked = check_opinions(copies, transaction, days)
         order = [F.expr("reason IS NOT NULL"), "opinion_no", "copy_no"]
-        numbered = number_rows(checked, order, "id", transaction.highest_id(OPINION_FACT))
+        _, numbered = run_together(
+            warehouse.spark,
+            [
+                lambda: open_opinion_star(transaction, options),
+                lambda: number_rows(checked, order, "id", transaction.highest_id(OPINION_FACT)),
+            ],
+        )
         valid = with_audit_times(accepted(numbered), options.run_at)
         offenders = verdicts(numbered.drop("id", "copy_no"), OPINION_FACT.name)
         n_appended, n_offenders = run_together(

@@ -41,7 +41,6 @@ def load_star(
     A dimension that the batch lacks is left alone, and so is the fact unless the batch has both
     orders and lines. Raises `LoadAborted` if the load is strict and any row offends.
     """
-    require_unique_keys(transaction.warehouse, SALES_DIMENSIONS, options)
     transaction.create(*SALES_STAR)
     n_offenders = _load_dimensions(transaction, batch, options)
     if ORDERS in batch and LINES in batch:
@@ -87,10 +86,13 @@ def _load_dimensions(
     transaction: Transaction, batch: Mapping[Entity, DataFrame], options: LoadOptions
 ) -> int:
     """Write the three dimensions side by side; returns the products quarantined."""
-    steps = [partial(fill_calendar, transaction, options.years)]
+
+    def products() -> int:
+        # Only this step publishes anything before the load ends, so the keys are checked here.
+        require_unique_keys(transaction.warehouse, SALES_DIMENSIONS, options)
+        return upsert_products(transaction, batch[PRODUCTS], options) if PRODUCTS in batch else 0
+
+    steps = [products, partial(fill_calendar, transaction, options.years)]
     if CUSTOMERS in batch:
         steps.append(partial(upsert_customers, transaction, batch[CUSTOMERS], options))
-    if PRODUCTS in batch:
-        steps.append(partial(upsert_products, transaction, batch[PRODUCTS], options))
-    results = run_together(transaction.spark, steps)
-    return results[-1] if PRODUCTS in batch else 0
+    return run_together(transaction.spark, steps)[0]
