@@ -18,6 +18,7 @@ from starmart.operators.joins import splittable_join
 
 BROADCAST_BYTES = 32 << 20
 _ROW_BYTES = 96
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def text_key(text: str | Column = "text") -> Column:
@@ -71,6 +72,16 @@ def literal_frame(spark: SparkSession, rows: Sequence[Mapping[str, Any]], ddl: s
     return spark.range(0, 1, 1, 1).select(F.inline(parsed))
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Send texts to Python 4 MB at a time, unless the session has chosen a size itself.
+
+    Spark's default of 64 MB is held several times over outside the heap, where nothing accounts for
+    it. The setting stays, because results are computed only after an operator has returned.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 4 << 20)
+
+
 def arrow_schema(ddl: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(ddl))
 
@@ -79,6 +90,7 @@ def map_rows(
     rows: DataFrame, step: Callable[[Iterator[tuple]], Iterable[tuple]], ddl: str
 ) -> DataFrame:
     """Stream each partition's rows, in order, through a generator of tuples."""
+    limit_arrow_batches(rows.sparkSession)
     schema = arrow_schema(ddl)
     return rows.mapInArrow(lambda batches: to_batches(step(iter_rows(batches)), schema), ddl)
 

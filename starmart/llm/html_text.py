@@ -8,9 +8,10 @@ from collections.abc import Iterator
 from itertools import count
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.llm.frames import limit_arrow_batches
 from starmart.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, ROW_GROUPS, Element, visible_tree
 
 _SET_APART = HEADINGS | LISTS | {"blockquote", "dl", "figure", "hr", "p", "pre", "table"}
@@ -37,6 +38,7 @@ def visible_text(html: str | Column = "html") -> Column:
     def render_pages(pages: pa.Array) -> pa.Array:
         return pa.array([render(p.as_py()) if p.is_valid else None for p in pages], pa.string())
 
+    limit_arrow_batches(SparkSession.active())
     return render_pages(F.make_valid_utf8(html))
 
 

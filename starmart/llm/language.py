@@ -7,12 +7,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm import batches
 from starmart.llm.byte_network import STRIDE, ByteNetwork, cut_windows, train_network
-from starmart.llm.frames import broadcast_if_small, draw
+from starmart.llm.frames import broadcast_if_small, draw, limit_arrow_batches
 from starmart.operators.joins import splittable_join
 from starmart.storage.scratch import materialize, release
 
@@ -42,6 +42,7 @@ class LanguageModel:
         def identify(texts: pa.Array) -> pa.Array:
             return pa.concat_arrays([self._identify(texts[part]) for part in batches.slices(texts)])
 
+        limit_arrow_batches(SparkSession.active())
         return identify(F.make_valid_utf8(text))
 
     def _identify(self, texts: pa.Array) -> pa.Array:

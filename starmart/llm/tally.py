@@ -26,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from starmart.llm.batches import offsets_of, release_memory, text_slices, to_batches
-from starmart.llm.frames import arrow_schema
+from starmart.llm.frames import arrow_schema, limit_arrow_batches
 
 TEXT_BYTES_PER_BUCKET = 8 << 20
 MAX_FAN_OUT = 8192
@@ -61,6 +61,7 @@ def tally(
     `rows` has `text` and columns that identify it. `settle(identities, offsets, totals)` gets
     those columns for one parcel with a total for each mark, and returns rows shaped like `ddl`.
     """
+    limit_arrow_batches(rows.sparkSession)
     n_bytes = rows.selectExpr("sum(octet_length(text))").first()[0] or 0
     n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n_buckets = max(2 * n_partitions, n_bytes // TEXT_BYTES_PER_BUCKET)

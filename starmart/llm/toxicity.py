@@ -12,12 +12,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm import batches
 from starmart.llm.boosting import Forest, fit_forest, fit_isotonic
-from starmart.llm.frames import bounded_sample
+from starmart.llm.frames import bounded_sample, limit_arrow_batches
 from starmart.llm.toxicity_features import FEATURES, Lexicon, extract_features, terms_of
 from starmart.storage.scratch import materialize, release
 
@@ -41,6 +41,7 @@ class ToxicityModel:
         def toxicity(texts: pa.Array) -> pa.Array:
             return pa.array(np.concatenate([self._score(texts[p]) for p in batches.slices(texts)]))
 
+        limit_arrow_batches(SparkSession.active())
         return toxicity(F.make_valid_utf8(text))
 
     def _score(self, texts: pa.Array) -> np.ndarray:
