@@ -66,7 +66,6 @@ class CsvSource(Source):
     position_header: str | None = None
     strict_columns: bool = False
     tag: str = "csv"
-    rereadable = True
 
     def read(self, spark: SparkSession, entity: Entity) -> DataFrame | None:
         cells = self.cells(spark, entity)
