@@ -27,7 +27,8 @@ from itertools import chain, combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.frames import attach, broadcast_if_small, is_small, text_key
+from starmart.llm.findings import attach
+from starmart.llm.frames import broadcast_if_small, is_small, text_key
 from starmart.operators.joins import splittable_join
 from starmart.session import empty_frame
 from starmart.storage.scratch import materialize, release
@@ -37,6 +38,7 @@ _N_BLOCKS, _BLOCK_BITS = 4, 16
 # The stride for each window size. The code for longer windows would be too large for the JVM's JIT.
 _STRIDES = {1: 1, 3: 1, 5: 2, 9: 4, 15: 6, 21: 8, 31: 10}
 _VERDICT = "text_key binary, matches array<struct<similarity:double,item_id:bigint,first_word:int>>"
+_VERDICT_BYTES = "40 * size(matches)"
 
 
 @dataclass(frozen=True)
@@ -60,7 +62,8 @@ def find_contamination(
     Returns for each row `doc_id`, `contaminated`, the highest `similarity` of its matches (0 if it
     has none) and `matches`: for each quoted item the best passage, the earliest among equals.
     """
-    return attach(docs, _verdicts(docs, items, matching), ["text_key"]).selectExpr(
+    verdicts = _verdicts(docs, items, matching)
+    return attach(docs, verdicts, ["text_key"], "left", _VERDICT_BYTES).selectExpr(
         "doc_id",
         "matches IS NOT NULL AS contaminated",
         "coalesce(matches[0].similarity, 0) AS similarity",
@@ -72,8 +75,8 @@ def drop_contaminated(
     docs: DataFrame, items: DataFrame, matching: Matching = Matching()
 ) -> DataFrame:
     """Keep, unchanged, the rows that quote no item."""
-    verdicts = _verdicts(docs, items, matching)
-    return attach(docs, verdicts, ["text_key"], "left_anti").select("document.*")
+    quoting = _verdicts(docs, items, matching).select("text_key")
+    return attach(docs, quoting, ["text_key"], "left_anti").select("document.*")
 
 
 def hamming_join(windows: DataFrame, indexed: DataFrame, radius: int) -> DataFrame:
@@ -114,7 +117,7 @@ def _with_block_keys(windows: DataFrame) -> DataFrame:
 
 
 def _verdicts(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
-    """The verified matches of each contaminated text, stored and ready to be joined."""
+    """The stored, verified matches of each contaminated text."""
     items = materialize(_items(benchmark, matching.shingle_words), "items")
     sizes = sorted(size for (size,) in items.select("window_size").distinct().collect())
     if not sizes:
@@ -134,7 +137,7 @@ def _verdicts(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> Data
     candidates = materialize(candidates, "candidates")
     verdicts = materialize(_verify(docs, candidates, items, matching), "verdicts")
     release(items, item_windows, candidates)
-    return broadcast_if_small(verdicts, "40 * size(matches)")
+    return verdicts
 
 
 def _words(text: str) -> Column:
@@ -220,7 +223,7 @@ def _verify(
     shingles = items.select("item", "item_id", "shingles")
     shingles = broadcast_if_small(shingles, "2 * octet_length(to_json(shingles))")
     suspects = (
-        attach(docs, broadcast_if_small(candidates, "40 * size(candidates)"), ["text_key"], "inner")
+        attach(docs, candidates, ["text_key"], "inner", "40 * size(candidates)")
         .select("text_key", "candidates", "document.text")
         .dropDuplicates(["text_key"])
         .select("text_key", "candidates", _words("text"))

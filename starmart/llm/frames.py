@@ -14,7 +14,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from starmart.llm.batches import iter_rows, to_batches
-from starmart.operators.joins import splittable_join
 
 BROADCAST_BYTES = 32 << 20
 _ROW_BYTES = 96
@@ -37,17 +36,21 @@ def bounded_sample(rows: DataFrame, max_rows: int, *key: str) -> DataFrame:
     return rows.where(draw(*key) < share).orderBy(draw(*key), *key).limit(max_rows)
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The larger of `BROADCAST_BYTES` and the session's own limit; -1 if broadcasts are off."""
+    configured = spark._jconf.autoBroadcastJoinThreshold()
+    return max(BROADCAST_BYTES, configured) if configured >= 0 else -1
+
+
 def is_small(stored: DataFrame, variable_bytes: str = "0") -> bool:
-    """Measure whether a stored table may be broadcast.
+    """Measure whether a stored table is within the `broadcast_limit`.
 
-    `variable_bytes` is SQL for the size of a row's arrays and strings. The limit is the larger of
-    `BROADCAST_BYTES` and the session's own, unless the session has broadcasts switched off.
+    `variable_bytes` is SQL for the size of a row's arrays and strings.
     """
-    configured = stored.sparkSession._jconf.autoBroadcastJoinThreshold()
-    if configured < 0:
+    limit = broadcast_limit(stored.sparkSession)
+    if limit < 0:
         return False
-    n_bytes = stored.selectExpr(f"sum({_ROW_BYTES}L + {variable_bytes})").first()[0] or 0
-    return n_bytes <= max(BROADCAST_BYTES, configured)
+    return (stored.selectExpr(f"sum({_ROW_BYTES}L + {variable_bytes})").first()[0] or 0) <= limit
 
 
 def broadcast_if_small(stored: DataFrame, variable_bytes: str = "0") -> DataFrame:
@@ -55,17 +58,6 @@ def broadcast_if_small(stored: DataFrame, variable_bytes: str = "0") -> DataFram
     return F.broadcast(stored) if is_small(stored, variable_bytes) else stored
 
 
-def attach(
-    docs: DataFrame, findings: DataFrame, key: Sequence[str], how: str = "left"
-) -> DataFrame:
-    """Join findings to documents on `doc_id`, `text_key` or both.
-
-    The input row travels in the struct `document`, so none of its columns can clash with a finding.
-    """
-    wrapped = docs.select(F.struct("*").alias("document"), "doc_id", text_key())
-    return splittable_join(wrapped, findings, key, how)
-
-
 def literal_frame(spark: SparkSession, rows: Sequence[Mapping[str, Any]], ddl: str) -> DataFrame:
     """Model parameters as a DataFrame made of one SQL literal, which needs no Python worker."""
     parsed = F.from_json(F.lit(json.dumps(rows)), f"array<struct<{ddl}>>")

@@ -34,7 +34,8 @@ from pyspark.sql import functions as F
 
 from starmart.llm import batches, neighbourhoods
 from starmart.llm.count_tree import N_GROUPS, CountTree, count_vector, reaches
-from starmart.llm.frames import arrow_schema, attach, broadcast_if_small, map_groups, text_key
+from starmart.llm.findings import attach
+from starmart.llm.frames import arrow_schema, map_groups, text_key
 from starmart.llm.tally import Marks, tally
 from starmart.operators.components import connected_components
 from starmart.operators.joins import splittable_join
@@ -96,11 +97,11 @@ def drop_near_duplicates(
         .agg(F.expr("any(component_id < doc_id) AS goes"), F.expr("count(doc_id) > 1 AS repeats"))
     )
     fates = materialize(fates.where("goes OR repeats"), "duplicates")
-    kept = attach(docs, broadcast_if_small(fates), ["doc_id"], "left_anti").select("document.*")
+    kept = attach(docs, fates, ["doc_id"], "left_anti").select("document.*")
     repeated = fates.where("NOT goes")
     if repeated.isEmpty():
         return kept
-    rivals = attach(docs, broadcast_if_small(repeated), ["doc_id"], "inner")
+    rivals = attach(docs, repeated, ["doc_id"], "inner")
     chosen = last_per_key(rivals, ["doc_id"], ["xxhash64(to_json(document))"])
     return kept.union(chosen.select("document.*"))
 
@@ -165,9 +166,8 @@ def _sets(texts: DataFrame, firsts: DataFrame, shingle_words: int) -> DataFrame:
                     shared = chosen(shingles, is_shared).tobytes()
                     yield doc_id, len(shingles), shared, chosen(shingles, in_prefix)
 
-    wanted = broadcast_if_small(firsts, "2 * length(is_shared)")
     return (
-        attach(texts, wanted, ["doc_id", "text_key"], "inner")
+        attach(texts, firsts, ["doc_id", "text_key"], "inner", "2 * length(is_shared)")
         .select("doc_id", "text_key", "is_shared", "in_prefix", "document.text")
         .mapInArrow(lambda partition: batches.to_batches(rows(partition), schema), _SET)
     )

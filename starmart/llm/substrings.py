@@ -23,15 +23,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm import batches
-from starmart.llm.frames import arrow_schema, attach, broadcast_if_small, text_key
+from starmart.llm.findings import attach, join_findings
+from starmart.llm.frames import arrow_schema, text_key
 from starmart.llm.tally import Marks, tally
-from starmart.operators.joins import splittable_join
 from starmart.operators.merge import union_all
 from starmart.storage.scratch import materialize, release
 
 _DOCUMENT = ["doc_id", "text_key"]
 _PASSAGE = [*_DOCUMENT, "first_word"]
 _SPANS = "spans array<struct<start: bigint, stop: bigint>>"
+_SPAN_BYTES = "32 * size(spans)"
 _REPEATS = f"doc_id bigint, text_key binary, first_word bigint, {_SPANS}"
 _REWRITTEN = "text binary, n_words bigint, n_removed bigint"
 
@@ -56,7 +57,7 @@ def remove_repeats(docs: DataFrame, window: int = 50, shortest: int = 10) -> Dat
     removals = materialize(_seen_earlier(passages, window), "removals")
     release(*spent)
 
-    marked = attach(docs, broadcast_if_small(removals, "32 * size(spans)"), _DOCUMENT)
+    marked = attach(docs, removals, _DOCUMENT, "left", _SPAN_BYTES)
     marked = marked.withColumn("spans", F.coalesce("spans", F.array()))
     kind = pa.struct(arrow_schema(_REWRITTEN))
 
@@ -135,7 +136,7 @@ def _seen_earlier(passages: DataFrame, window: int) -> DataFrame:
 def _cut_out(passages: DataFrame, repeats: DataFrame) -> DataFrame:
     """The surviving stretches as passages of their own."""
     return (
-        splittable_join(passages, broadcast_if_small(repeats, "32 * size(spans)"), _PASSAGE)
+        join_findings(passages, repeats, _PASSAGE, "inner", _SPAN_BYTES)
         .withColumn("words", F.array_remove(F.split("text", r"[\x20\x09-\x0D]+"), ""))
         .select(*_PASSAGE, "words", F.inline("spans"))
         .selectExpr(
