@@ -13,25 +13,28 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterable, Iterator
-from itertools import groupby
+from itertools import chain, groupby, islice
 from operator import itemgetter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.frames import map_groups
+from starmart.llm.frames import map_groups, map_rows
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 TRAINED_ROLE = "assistant"
 
 _KINDS = ("start", "delta", "edit", "regenerate", "delete")
+# The kind of a note to block 0 that its conversation has other blocks too.
+_CONTINUED = "continued"
 _TURN = re.compile(f"{re.escape(TURN_START)}(.*?)\n(.*?){re.escape(TURN_END)}\n", re.DOTALL)
 _PART = (
     "conv_id bigint, block bigint, part int, text string, "
     "loss_spans array<struct<start: bigint, stop: bigint>>"
 )
+_FORMATTED = f"{_PART}, is_whole boolean"
 _DIGESTS = (
-    "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, "
+    "n_turns bigint, turns_sha256 binary, loss_chars bigint, loss_sha256 binary, "
     "formatted_chars bigint"
 )
 
@@ -40,9 +43,10 @@ def format_chats(events: DataFrame, block_turns: int = 256, part_chars: int = 1
     """Fold the events into final messages and render them.
 
     Returns `conv_id`, `block`, `part`, the rendered `text` and `loss_spans`, the ranges of code
-    points that the assistant wrote. An ordinary conversation is one row. A huge one is spread over
-    tasks in blocks of `block_turns` turns, and over rows of about `part_chars` characters; it is
-    the concatenation of its rows by block and part. No message is ever split or shortened.
+    points that the assistant wrote. An ordinary conversation is one row, marked `is_whole`. A huge
+    one is spread over tasks in blocks of `block_turns` turns, and over rows of about `part_chars`
+    characters; it is the concatenation of its rows by block and part. No message is ever split or
+    shortened.
 
     Of a message's events with equal `seq`, the first by kind, role and text counts. Events of a
     null or unknown kind are ignored. A null text is empty, and so is a role that no event gives.
@@ -51,9 +55,15 @@ def format_chats(events: DataFrame, block_turns: int = 256, part_chars: int = 1
     """
 
     def render(key: tuple, rows: Iterator[tuple]) -> Iterator[tuple]:
-        folded = (_fold(row[2:] for row in group) for _, group in groupby(rows, itemgetter(0, 1)))
-        for number, part in enumerate(_render(filter(None, folded), part_chars)):
-            yield *key, number, *part
+        first = next(rows)
+        is_continued = first[3] == _CONTINUED
+        messages = groupby(rows if is_continued else chain([first], rows), itemgetter(0, 1))
+        folded = (_fold(row[2:] for row in group) for _, group in messages)
+        parts = _render(filter(None, folded), part_chars)
+        opening = list(islice(parts, 2))
+        is_whole = key[1] == 0 and len(opening) == 1 and not is_continued
+        for number, part in enumerate(chain(opening, parts)):
+            yield *key, number, *part, is_whole
 
     order = ["turn", "message_id", "seq", "kind", "role", "text"]
     log = events.where(F.col("kind").isin(*_KINDS)).select(
@@ -63,32 +73,41 @@ def format_chats(events: DataFrame, block_turns: int = 256, part_chars: int = 1
         F.make_valid_utf8("role").alias("role"),
         F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text"),
     )
-    return map_groups(log, ["conv_id", "block"], list(map(F.asc_nulls_last, order)), render, _PART)
+    notes = (
+        log.where("block IS DISTINCT FROM 0")
+        .selectExpr("conv_id", "0L AS block", f"'{_CONTINUED}' AS kind")
+        .distinct()
+    )
+    noted = log.unionByName(notes, allowMissingColumns=True)
+    notes_first = [F.col("kind") != _CONTINUED, *map(F.asc_nulls_last, order)]
+    return map_groups(noted, ["conv_id", "block"], notes_first, render, _FORMATTED)
 
 
 def transcript_digests(formatted: DataFrame) -> DataFrame:
     """Read rendered conversations back, and digest their turns and the text under the loss mask.
 
     The digests let anyone check against the source that formatting lost nothing. `turns_sha256`
-    covers role, newline, text and newline of each turn. The parts of a conversation are streamed.
+    covers role, newline, text and newline of each turn. A whole conversation is digested where it
+    lies. Only the parts of the others are shuffled, and they are streamed through the digest.
     """
 
-    def digest(key: tuple, parts: Iterator[tuple]) -> Iterator[tuple]:
-        turns, loss = hashlib.sha256(), hashlib.sha256()
-        n_turns = loss_chars = n_chars = 0
-        for _, _, text, spans in parts:
-            n_chars += len(text)
-            for role, content in parse(text):
-                n_turns += 1
-                turns.update(f"{role}\n{content}\n".encode())
-            for span in spans:
-                learned = unescape(text[span["start"] : span["stop"]])
-                loss_chars += len(learned)
-                loss.update(learned.encode())
-        yield *key, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), n_chars
+    def digest_whole(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for *place, text, spans, is_whole in rows:
+            if is_whole:
+                yield *place, None, None, _digest([(text, spans)])
+            else:
+                yield *place, text, spans, None
+
+    def digest_rest(key: tuple, parts: Iterator[tuple]) -> Iterator[tuple]:
+        first = next(parts)
+        ready, rendered = first[4], (part[2:4] for part in chain([first], parts))
+        yield *key, *(ready.values() if ready else _digest(rendered))
 
-    parts = formatted.select("conv_id", "block", "part", "text", "loss_spans")
-    return map_groups(parts, ["conv_id"], [F.asc_nulls_last("block"), "part"], digest, _DIGESTS)
+    parts = formatted.select("conv_id", "block", "part", "text", "loss_spans", "is_whole")
+    parts = map_rows(parts, digest_whole, f"{_PART}, ready struct<{_DIGESTS}>")
+    order = [F.asc_nulls_last("block"), "part"]
+    digests = map_groups(parts, ["conv_id"], order, digest_rest, f"conv_id bigint, {_DIGESTS}")
+    return digests.withColumns({n: F.lower(F.hex(n)) for n in ("turns_sha256", "loss_sha256")})
 
 
 def escape(text: str) -> str:
@@ -106,6 +125,21 @@ def parse(rendered: str) -> Iterator[tuple[str, str]]:
         yield unescape(turn[1]).replace("%0A", "\n").replace("%25", "%"), unescape(turn[2])
 
 
+def _digest(parts: Iterable[tuple[str, list]]) -> tuple[int, bytes, int, bytes, int]:
+    turns, loss = hashlib.sha256(), hashlib.sha256()
+    n_turns = loss_chars = n_chars = 0
+    for text, spans in parts:
+        n_chars += len(text)
+        for role, content in parse(text):
+            n_turns += 1
+            turns.update(f"{role}\n{content}\n".encode())
+        for span in spans:
+            learned = unescape(text[span["start"] : span["stop"]])
+            loss_chars += len(learned)
+            loss.update(learned.encode())
+    return n_turns, turns.digest(), loss_chars, loss.digest(), n_chars
+
+
 def _fold(events: Iterable[tuple]) -> tuple[str, str] | None:
     """The final role and text of one message, or None if it ends up deleted."""
     role, pieces, is_open = "", [], True

@@ -71,3 +71,13 @@ def test_a_huge_conversation_is_split_without_changing_its_digests(spark, like_a
     assert rows(transcript_digests(formatted).drop("formatted_chars")) == [
         (7, 500, digest(whole), len(learned), digest(learned))
     ]
+
+
+def test_only_a_conversation_in_one_row_is_whole(spark):
+    turns = {1: [0, 1], 2: [0, 9], 3: [9, 20], 4: [0, None], 5: [0, 1, 2, 3], None: [-9, 0]}
+    log = [(conv, n, 0, 0, "start", "user", "hi") for conv, some in turns.items() for n in some]
+    formatted = format_chats(documents(spark, log, EVENTS), block_turns=8, part_chars=70)
+    assert rows(formatted.where("is_whole"), "conv_id") == [(1,)]
+    assert dict(rows(transcript_digests(formatted), "conv_id", "turns_sha256")) == {
+        conv: digest("user\nhi\n" * len(some)) for conv, some in turns.items()
+    }
