@@ -36,12 +36,12 @@ def slices(values: pa.Array, limit: int = SLICE_BYTES) -> list[slice]:
 
 
 def text_slices(
-    partition: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES
+    partition: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES, column: str = "text"
 ) -> Iterator[pa.RecordBatch]:
-    """A partition's rows in `slices` of their `text`."""
+    """A partition's rows in `slices` of their texts, or of another `column`."""
     for batch in partition:
         release_memory()
-        yield from (batch[part] for part in slices(batch["text"], limit))
+        yield from (batch[part] for part in slices(batch[column], limit))
     release_memory()
 
 

@@ -9,6 +9,8 @@ and Laarhoven, "New directions in nearest neighbor searching with applications t
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 
 _N_BLOCKS, _N_CODEWORDS = 4, 128
@@ -54,6 +56,12 @@ class CapFilters:
         return blocks @ self._codewords[code].transpose(0, 2, 1)
 
 
+@lru_cache(maxsize=4)
+def filters_for(dimension: int, n_codes: int) -> CapFilters:
+    """The filters of a dimension, which a worker builds once for all its batches."""
+    return CapFilters(dimension, n_codes)
+
+
 def list_decode(scores: np.ndarray, threshold: float | np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Every (row, direction) whose scores[block, row, codeword] add up to the threshold.
 

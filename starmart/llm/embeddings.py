@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import cache, partial
+from functools import partial
 from itertools import batched, groupby
 from operator import itemgetter
 
@@ -13,9 +13,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm import neighbourhoods
-from starmart.llm.cap_filters import CapFilters, unit
+from starmart.llm import batches, neighbourhoods
+from starmart.llm.cap_filters import filters_for, unit
 from starmart.llm.frames import map_groups
+from starmart.llm.tally import Marks, tally
 from starmart.operators.components import connected_components
 from starmart.operators.joins import splittable_join
 from starmart.operators.merge import union_all
@@ -80,9 +81,12 @@ def near_duplicate_vectors(
 
 def _links(distinct: DataFrame, threshold: float, n_codes: int, page_size: int) -> DataFrame:
     """Stored rows whose `n_linked` add up to each vector's links, and whose `others` connect it."""
-    members = materialize(neighbourhoods.gather(_filters(distinct, n_codes)), "neighbourhoods")
+    followers = materialize(_join_on_filters(distinct, n_codes), "filters")
+    leaders = followers.selectExpr("key AS node", "key").distinct()
+    entries = followers.union(leaders).withColumn("weight", F.lit(1))
+    members = materialize(neighbourhoods.gather(entries), "neighbourhoods")
     placed = materialize(neighbourhoods.paginate(members, page_size), "pages")
-    spent, found = [members, placed], []
+    spent, found = [followers, members, placed], []
     crowded = neighbourhoods.crowds(placed)
     if not crowded.isEmpty():
         settled = neighbourhoods.settle(members, _cliques(distinct, crowded, threshold), page_size)
@@ -95,28 +99,46 @@ def _links(distinct: DataFrame, threshold: float, n_codes: int, page_size: int)
     return linked
 
 
-def _filters(distinct: DataFrame, n_codes: int) -> DataFrame:
-    """One entry for each filter that a vector passes; its `key` also holds label and dimension."""
-
-    def decode(partition: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filters_for = cache(partial(CapFilters, n_codes=n_codes))
-        for batch in partition:
-            dimensions = batch["embedding"].value_lengths().to_numpy()
-            for dimension in np.unique(dimensions).tolist():
-                for chosen in batched(np.flatnonzero(dimensions == dimension), _VECTORS_AT_ONCE):
-                    some = batch.take(np.array(chosen))
-                    units = unit(some["embedding"].flatten().to_numpy().reshape(-1, dimension))
-                    rows, filters = filters_for(dimension).passed(units)
-                    passing = some.drop_columns("embedding").take(rows)
-                    yield passing.append_column("cap", pa.array(filters))
-
-    return (
-        distinct.selectExpr("node", "xxhash64(label, size(embedding)) AS space", "embedding")
-        .mapInArrow(decode, "node bigint, space bigint, cap bigint")
-        .selectExpr("node", "1 AS weight", "xxhash64(space, cap) AS key")
+def _join_on_filters(distinct: DataFrame, n_codes: int) -> DataFrame:
+    """Each `node` with the lowest node of every filter that it passes, as `key`, unless it is that.
+
+    Nearly all filters hold a single vector, so they travel packed and never become rows.
+    """
+
+    def settle(identities: pa.Table, offsets: np.ndarray, lowest: np.ndarray) -> pa.Table:
+        nodes = np.repeat(identities["node"].to_numpy(), np.diff(offsets))
+        followers = pa.table({"node": nodes, "key": lowest}).filter(lowest < nodes)
+        return followers.group_by(["node", "key"], use_threads=False).aggregate([])
+
+    space = "xxhash64(label, size(embedding)) AS space"
+    return tally(
+        distinct.selectExpr("node", "vector_key", space, "embedding"),
+        partial(_passed_filters, n_codes),
+        np.minimum,
+        settle,
+        "node bigint, key bigint",
+        content="embedding",
+        marks_per_row=str(3 * n_codes),
     )
 
 
+def _passed_filters(n_codes: int, batch: pa.RecordBatch) -> Marks:
+    """A mark for each filter that a vector passes; its hash also holds label and dimension."""
+    dimensions, rows, caps = batch["embedding"].value_lengths().to_numpy(), [], []
+    for dimension in np.unique(dimensions).tolist():
+        for some in batched(np.flatnonzero(dimensions == dimension), _VECTORS_AT_ONCE):
+            chosen = np.array(some)
+            vectors = batch["embedding"].take(chosen).flatten().to_numpy().reshape(-1, dimension)
+            passing, filters = filters_for(dimension, n_codes).passed(unit(vectors))
+            rows.append(chosen[passing])
+            caps.append(filters)
+    order = np.argsort(np.concatenate(rows), kind="stable")
+    rows, caps = np.concatenate(rows)[order], np.concatenate(caps)[order]
+    in_space = np.stack([batch["space"].to_numpy()[rows], caps]).view(np.uint64)
+    offsets = batches.offsets_of(np.bincount(rows, minlength=len(batch)))
+    return Marks(offsets, batches.window_hashes(in_space, 2).T, batch["node"].to_numpy()[rows])
+
+
 def _cliques(distinct: DataFrame, crowded: DataFrame, threshold: float) -> DataFrame:
     """Each crowd's nodes within half the linking angle of its mean direction, as one `component`.
 

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from starmart.llm.batches import offsets_of, release_memory, text_slices, to_batches
 from starmart.llm.frames import arrow_schema, limit_arrow_batches
 
-TEXT_BYTES_PER_BUCKET = 8 << 20
+MARKS_PER_BUCKET = 1 << 20
 MAX_FAN_OUT = 8192
 
 _ANSWER = "hop int, parcel bigint, numbers binary, ledger binary"
@@ -55,28 +55,32 @@ def tally(
     settle: Callable[[pa.Table, np.ndarray, np.ndarray], pa.Table],
     ddl: str,
     max_fan_out: int = MAX_FAN_OUT,
+    content: str = "text",
+    marks_per_row: str = "octet_length(text) / 8",
 ) -> DataFrame:
     """Combine the values of equal hashes over all rows, and hand the totals back to each row.
 
-    `rows` has `text` and columns that identify it. `settle(identities, offsets, totals)` gets
-    those columns for one parcel with a total for each mark, and returns rows shaped like `ddl`.
+    `rows` has a `content` column of texts or arrays, and columns that identify it.
+    `settle(identities, offsets, totals)` gets those for one parcel with a total for each mark, and
+    returns rows shaped like `ddl`. `marks_per_row` is a rough estimate in SQL, to size the buckets.
     """
     limit_arrow_batches(rows.sparkSession)
-    n_bytes = rows.selectExpr("sum(octet_length(text))").first()[0] or 0
+    n_marks = int(rows.selectExpr(f"sum({marks_per_row})").first()[0] or 0)
     n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_buckets = max(2 * n_partitions, n_bytes // TEXT_BYTES_PER_BUCKET)
+    n_buckets = max(2 * n_partitions, n_marks // MARKS_PER_BUCKET)
     n_hops = math.ceil(math.log(n_buckets, max_fan_out))
     questions, answers, results = map(arrow_schema, (_QUESTION, _ANSWER, ddl))
     route = _Route(combine, math.ceil(n_buckets ** (1 / n_hops)), n_hops, questions, answers)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for parcel, batch in enumerate(text_slices(batches), TaskContext.get().partitionId() << 32):
+        first_parcel = TaskContext.get().partitionId() << 32
+        for parcel, batch in enumerate(text_slices(batches, column=content), first_parcel):
             lane = xxhash.xxh32_intdigest(parcel.to_bytes(8))
-            sent = route.send(0, parcel, lane, batch.drop_columns("text"), mark(batch))
+            sent = route.send(0, parcel, lane, batch.drop_columns(content), mark(batch))
             yield from to_batches(sent, questions)
 
     # The sort makes a retried task cut exactly the parcels that its first attempt cut.
-    messages = rows.sortWithinPartitions(*rows.drop("text").columns).mapInArrow(ask, _QUESTION)
+    messages = rows.sortWithinPartitions(*rows.drop(content).columns).mapInArrow(ask, _QUESTION)
     for _ in range(1, n_hops):
         messages = messages.groupBy("bucket").applyInArrow(lambda t: route.relay(t), _QUESTION)
     messages = messages.groupBy("bucket").applyInArrow(lambda t: route.answer(t), _ANSWER)
