@@ -1,14 +1,14 @@
 """Finding benchmark items inside documents, with built-in Spark functions only.
 
-Every item gets a window size a little below its length; from 42 words on, any of its 31-word
-windows finds it. Documents are fingerprinted by SimHash in each size in use, at a stride so short
-that one window falls inside any quotation, and items at every offset. A verbatim quotation thus
-always yields an equal fingerprint, and a lightly edited one usually a near one.
+Documents are fingerprinted by SimHash at every word, in windows as long as a shingle. An item is
+indexed by its heaviest shingles, so many that the others together stay below the threshold. Any
+passage that reaches the threshold thus yields an equal fingerprint, wherever it stands and however
+it was edited.
 
 Fingerprints within a Hamming radius r differ by at most r // 4 bits in one of their four blocks
 (Norouzi et al., "Fast Search in Hamming Space with Multi-Index Hashing", CVPR 2012). The index
 lists all such variants of the items' blocks, so one equi-join finds every fingerprint within the
-radius. The passage around each hit is then compared with the whole item, shingle by shingle.
+radius. Every passage around each hit is then compared with the whole item, shingle by shingle.
 
 Words are runs of letters and digits in lower case; a Chinese or Japanese character is a word. In
 every function here:
@@ -35,8 +35,10 @@ from starmart.storage.scratch import materialize, release
 
 _WORD = r"[\p{L}\p{M}\p{N}&&[^\x{3040}-\x{9FFF}]]+|[\x{3040}-\x{9FFF}&&\p{L}]"
 _N_BLOCKS, _BLOCK_BITS = 4, 16
-# The stride for each window size. The code for longer windows would be too large for the JVM's JIT.
-_STRIDES = {1: 1, 3: 1, 5: 2, 9: 4, 15: 6, 21: 8, 31: 10}
+# The words of a passage: those of its item, and some slack for inserted ones.
+_SPAN = "int(n_words + 2 * (n_words div 8))"
+# Rounding may index a shingle too many, but never one too few.
+_ROUNDING_MARGIN = 1e-9
 _VERDICT = "text_key binary, matches array<struct<similarity:double,item_id:bigint,first_word:int>>"
 _VERDICT_BYTES = "40 * size(matches)"
 
@@ -45,8 +47,10 @@ _VERDICT_BYTES = "40 * size(matches)"
 class Matching:
     """When a passage counts as a quotation of an item.
 
-    Its similarity is the share of the item's shingle weight that it holds, and must reach
-    `threshold`. A shingle weighs less the more items have it, so shared instructions count little.
+    A passage is any run of words that starts with a shingle of the item and is up to a quarter
+    longer than the item. Its similarity is the share of the item's shingle weight that it holds,
+    and must reach `threshold`. A shingle weighs less the more items have it, so shared instructions
+    count little. A wider `radius` has more passages compared, but gives the same matches.
     """
 
     shingle_words: int = 5
@@ -122,13 +126,12 @@ def _verdicts(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> Data
     sizes = sorted(size for (size,) in items.select("window_size").distinct().collect())
     if not sizes:
         return empty_frame(docs.sparkSession, _VERDICT)
-    every_offset = items.selectExpr("item", "n_words", "words", "window_size", "1 AS stride")
-    item_windows = _fingerprints(_hashed(every_offset), sizes[-1])
-    item_windows = materialize(item_windows.withColumnRenamed("position", "offset"), "item-windows")
-    shapes = ", ".join(f"struct({n} AS window_size, {_STRIDES[n]} AS stride)" for n in sizes)
+    indexed = _indexed_shingles(items, matching.threshold)
+    item_windows = _fingerprints(_hashed(indexed), sizes[-1]).drop("position")
+    item_windows = materialize(item_windows, "item-windows")
     hashed = _hashed(docs.select(text_key(), _words("text")))
-    windows = _fingerprints(hashed.selectExpr("*", f"inline(array({shapes}))"), sizes[-1])
-    candidate = F.expr("struct(item, n_words, position - offset AS first_word)")
+    windows = _fingerprints(hashed.withColumn("window_size", F.explode(F.lit(sizes))), sizes[-1])
+    candidate = F.expr(f"struct(item, n_words, int(position div {_SPAN}) AS section)")
     candidates = (
         hamming_join(windows, item_windows, matching.radius)
         .groupBy("text_key")
@@ -146,31 +149,44 @@ def _words(text: str) -> Column:
 
 def _shingles(words: str, width: str) -> str:
     starts = f"sequence(1, greatest(size({words}) - {width} + 1, 1))"
-    return f"array_distinct(transform({starts}, i -> concat_ws(' ', slice({words}, i, {width}))))"
+    return f"transform({starts}, i -> concat_ws(' ', slice({words}, i, {width})))"
 
 
 def _items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
-    """The distinct items with their words, weighted shingles and window sizes."""
+    """The distinct items with their weighted shingles and window sizes."""
     items = (
         benchmark.select(F.col("item_id").cast("bigint"), _words("text"))
         .where("size(words) > 0")
         .distinct()
         .withColumn("item", F.xxhash64("item_id", "words"))
         .withColumn("n_words", F.size("words"))
-        .withColumn("width", F.least("n_words", F.lit(shingle_words)))
+        .withColumn("window_size", F.least("n_words", F.lit(shingle_words)))
     )
-    shingles = items.selectExpr("item", f"explode({_shingles('words', 'width')}) AS shingle")
+    distinct = f"array_distinct({_shingles('words', 'window_size')})"
+    shingles = items.selectExpr("item", f"explode({distinct}) AS shingle")
     weights = shingles.groupBy("shingle").agg(F.expr("1 / sqrt(count(*)) AS weight"))
     weighted = (
         splittable_join(shingles, weights, ["shingle"])
         .groupBy("item")
         .agg(F.expr("sort_array(collect_list(struct(shingle, weight))) AS shingles"))
     )
-    # A quotation's outer words may be glued to their neighbours, so a window must fit between them.
-    room = "greatest(n_words - 2, least(n_words, 3))"
-    fitting = (f"if({room} >= {n + stride - 1}, {n}, NULL)" for n, stride in _STRIDES.items())
-    largest = F.expr(f"greatest({', '.join(fitting)})")
-    return items.join(weighted, "item").withColumn("window_size", largest)
+    return items.drop("words").join(weighted, "item")
+
+
+def _indexed_shingles(items: DataFrame, threshold: float) -> DataFrame:
+    """The `words` of enough shingles of each item that every quotation holds one of them.
+
+    Among equal weights the longest come first, as they are the least likely to occur by chance.
+    """
+    order = "ORDER BY weight DESC, length(shingle) DESC, shingle"
+    earlier = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    before = f"coalesce(sum(weight) OVER (PARTITION BY item {order} {earlier}), 0)"
+    return (
+        items.select("item", "n_words", "window_size", F.inline("shingles"))
+        .withColumn("share_left", F.expr(f"1 - {before} / sum(weight) OVER (PARTITION BY item)"))
+        .where(F.col("share_left") >= threshold - _ROUNDING_MARGIN)
+        .selectExpr("item", "n_words", "window_size", "split(shingle, ' ') AS words")
+    )
 
 
 def _hashed(texts: DataFrame) -> DataFrame:
@@ -183,12 +199,9 @@ def _fingerprints(texts: DataFrame, longest: int) -> DataFrame:
     A word counts once in a window. Otherwise a few repeated function words would decide most bits.
     """
     last = "size(hashes) - window_size"
-    starts = f"if({last} >= 0, sequence(0, {last}, stride), NULL)"
-    windows = (
-        texts.selectExpr("*", f"explode({starts}) AS position")
-        .withColumn("hashes", F.expr("array_distinct(slice(hashes, position + 1, window_size))"))
-        .drop("stride")
-    )
+    starts = f"if({last} >= 0, sequence(0, {last}), NULL)"
+    held = F.expr("array_distinct(slice(hashes, position + 1, window_size))")
+    windows = texts.selectExpr("*", f"explode({starts}) AS position").withColumn("hashes", held)
     return simhash(windows, longest)
 
 
@@ -219,9 +232,16 @@ def simhash(windows: DataFrame, longest: int) -> DataFrame:
 def _verify(
     docs: DataFrame, candidates: DataFrame, items: DataFrame, matching: Matching
 ) -> DataFrame:
-    """Compare each candidate passage, with some slack for inserted words, with its whole item."""
-    shingles = items.select("item", "item_id", "shingles")
-    shingles = broadcast_if_small(shingles, "2 * octet_length(to_json(shingles))")
+    """Compare every passage that overlaps a candidate section with its whole item.
+
+    A section is as long as a passage, so these all lie within it and its two neighbours.
+    """
+    total = "aggregate(shingles, 0D, (so_far, s) -> so_far + s.weight) AS total"
+    shingles = items.selectExpr(
+        "item", "item_id", total, "shingles.weight AS weights", "shingles.shingle AS shingles"
+    )
+    n_bytes = "2 * octet_length(to_json(arrays_zip(shingles, weights)))"
+    shingles = broadcast_if_small(shingles, n_bytes)
     suspects = (
         attach(docs, candidates, ["text_key"], "inner", "40 * size(candidates)")
         .select("text_key", "candidates", "document.text")
@@ -229,21 +249,28 @@ def _verify(
         .select("text_key", "candidates", _words("text"))
         .select("text_key", "words", F.inline("candidates"))
     )
-    start, stop = "greatest(first_word - n_words div 8, 0)", "first_word + n_words + n_words div 8"
-    passages = (
+    region = f"slice(words, start + 1, (section + 2) * {_SPAN} - start)"
+    regions = (
         suspects.withColumn("width", F.least("n_words", F.lit(matching.shingle_words)))
-        .withColumn("passage", F.expr(f"slice(words, {start} + 1, {stop} - {start})"))
-        .selectExpr("text_key", "item", "first_word", f"{_shingles('passage', 'width')} AS held")
+        .withColumn("start", F.expr(f"greatest(section - 1, 0) * {_SPAN}"))
+        .withColumn("region", F.expr(region))
+        .withColumn("held", F.expr(_shingles("region", "width")))
+        .selectExpr("text_key", "item", "start", "held", f"{_SPAN} - width + 1 AS reach")
     )
-    found = "filter(shingles, s -> array_contains(held, s.shingle))"
-    weight_of = "aggregate({}, 0D, (total, s) -> total + s.weight)".format
-    match = "struct(best.similarity, item_id, greatest(-best.earliness, 0) AS first_word)"
+    # For each shingle of the region, its number in the item, or 0 if the item lacks it.
+    numbers = "transform(held, s -> int(array_position(shingles, s)))"
+    found = "sort_array(array_distinct(array_remove(slice(numbers, i + 1, reach), 0)))"
+    weight = f"aggregate({found}, 0D, (so_far, n) -> so_far + weights[n - 1])"
+    passage = f"struct({weight} / total AS similarity, -(start + i) AS earliness)"
+    best = f"array_max(transform(numbers, (number, i) -> if(number > 0, {passage}, NULL)))"
+    match = "struct(best.similarity, item_id, -best.earliness AS first_word)"
     return (
-        splittable_join(passages, shingles, ["item"])
-        .withColumn("similarity", F.expr(f"{weight_of(found)} / {weight_of('shingles')}"))
-        .where(F.col("similarity") >= matching.threshold)
+        splittable_join(regions, shingles, ["item"])
+        .withColumn("numbers", F.expr(numbers))
+        .withColumn("best", F.expr(best))
         .groupBy("text_key", "item_id")
-        .agg(F.expr("max(struct(similarity, -first_word AS earliness)) AS best"))
+        .agg(F.expr("max(best) AS best"))
+        .where(F.col("best.similarity") >= matching.threshold)
         .groupBy("text_key")
         .agg(F.expr(f"sort_array(collect_list({match}), false) AS matches"))
     )

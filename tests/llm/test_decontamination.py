@@ -1,17 +1,19 @@
 import random
 import re
+from collections import Counter
 
 import pytest
 
 from starmart.llm import frames, queries
 from starmart.llm.decontamination import (
+    Matching,
     drop_contaminated,
     find_contamination,
     hamming_join,
     simhash,
 )
 from starmart.session import small_frame
-from tests.llm.corpus import documents, prose, text
+from tests.llm.corpus import documents, edited, prose, text
 from tests.support import column, duckdb_result, rows
 
 ITEMS = "item_id bigint, text string"
@@ -66,6 +68,73 @@ def test_items_of_every_length_are_found_at_every_alignment(spark):
         assert (row.doc_id // 1000, 1.0) in [(m.item_id, m.similarity) for m in row.matches]
 
 
+def best_passages(docs, items, matching):
+    """(doc_id, item_id, similarity, first_word) of each quotation, from all passages."""
+
+    def shingles(words, item):
+        width = min(len(item), matching.shingle_words)
+        return [tuple(words[n : n + width]) for n in range(len(words) - width + 1)]
+
+    holders = Counter(shingle for item in items.values() for shingle in set(shingles(item, item)))
+    for item_id, item in items.items():
+        weights = {shingle: holders[shingle] ** -0.5 for shingle in shingles(item, item)}
+        span, total = len(item) + 2 * (len(item) // 8), sum(weights.values())
+        for doc_id, words in enumerate(docs):
+            scored = [(0, 0)]
+            for start, shingle in enumerate(shingles(words, item)):
+                if shingle in weights:
+                    held = weights.keys() & shingles(words[start : start + span], item)
+                    scored.append((round(sum(map(weights.get, held)) / total, 9), -start))
+            similarity, earliness = max(scored)
+            if similarity >= matching.threshold:
+                yield doc_id, item_id, similarity, -earliness
+
+
+def found_passages(spark, docs, items, matching):
+    given = documents(spark, [(n, text(words)) for n, words in enumerate(docs)])
+    benchmark = documents(spark, [(n, text(item)) for n, item in items.items()], ITEMS)
+    return {
+        (row.doc_id, match.item_id, round(match.similarity, 9), match.first_word)
+        for row in find_contamination(given, benchmark, matching).collect()
+        for match in row.matches
+    }
+
+
+def test_middle_edits_are_found_at_every_alignment(spark):
+    items = {n: prose(f"item{n}", n, "pqrstuvwxy") for n in (24, 29, 30, 34, 39, 42, 45, 59)}
+    # The quotations and the damage done to them are made up for the test.
+    docs = [
+        prose(shift, shift) + item[: n // 2] + prose(n, added) + item[n // 2 + dropped :]
+        for n, item in items.items()
+        for size in (1, 2, 3)
+        for added, dropped in ((size, size), (size, 0), (0, size))
+        for shift in range(10)
+    ]
+    expected = set(best_passages(docs, items, Matching()))
+    assert len(docs) / 2 < len(expected) < len(docs)
+    assert found_passages(spark, docs, items, Matching()) == expected
+
+
+@pytest.mark.parametrize("matching", [Matching(), Matching(3, 0.5, 0), Matching(8, 1.0)])
+def test_matches_are_those_of_comparing_every_passage(spark, matching):
+    chance, instruction = random.Random(0), prose("instruction", 30)
+    items = {n: prose(f"item{n}", n) for n in (1, 4, 9, 17, 33, 60, 120)}
+    items |= {200 + n: instruction + prose(n, 6 + n) for n in range(6)}
+    items[300] = prose("refrain", 7) * 4
+    # Made-up quotations, in which words are replaced, added, dropped and said twice.
+    docs = []
+    for number, item in enumerate([*items.values()] * 30):
+        words = list(item)
+        for _ in range(chance.randrange(5)):
+            place = chance.randint(0, len(words))
+            added = chance.choice([prose(place, chance.randrange(8)), words[:place][-4:]])
+            words[place : place + chance.randrange(3)] = added
+        docs.append(prose(number, chance.randrange(150)) + words + prose(0, number % 7))
+    expected = set(best_passages(docs, items, matching))
+    assert {item_id for _, item_id, _, _ in expected} == items.keys()
+    assert found_passages(spark, docs, items, matching) == expected
+
+
 def test_edits_fragments_and_odd_rows(spark, like_a_cluster):
     item, filler = prose(0, 56), prose(1, 40)
     benchmark = [(7, text(item)), (7, text(item)), (8, None), (9, "?!"), (None, text(prose(2, 20)))]
