@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.models.metrics import report_metrics
+from starmart.operators.baskets import Baskets
 from starmart.operators.joins import splittable_join
 from starmart.operators.merge import union_all
 from starmart.operators.ordering import number_rows, top_k_per_group
@@ -26,7 +27,8 @@ SUGGESTION_MODEL = Table(
     ("producto_id",),
 )
 
-_HAND_SIZE = 32
+# The pairs of a customer with up to this many products count in full.
+_FULL_WEIGHT_PRODUCTS = 32
 # Votes are shrunk as if each product had been seen with this many further products.
 _PRIOR_PAIRS = 30
 
@@ -55,33 +57,25 @@ def purchases(sales: DataFrame) -> DataFrame:
 def learn_suggestions(warehouse: Warehouse, bought: DataFrame, n_companions: int = 20) -> None:
     """Learn from every purchase, and store a row for every product.
 
-    A customer with very many products, such as the walk-in account, has them dealt into several
-    hands. Products meet within their hand, and count the less the more hands there are, so the work
-    grows only in step with the purchases.
+    Every two products of a customer count as a pair. Its weight falls with the square of the number
+    of their products, so that a heavy buyer, such as the walk-in account, cannot outvote the rest.
     """
     share = F.expr(f"try_divide(count(*), {bought.count()}) AS share")
     buyers = bought.groupBy("producto_id").agg(share)
     ranking = number_rows(buyers, [F.desc("share"), "producto_id"], "place", after=-1)
-    dealt = bought.groupBy("cliente_id").agg(F.expr(f"ceil(count(*) / {_HAND_SIZE}) AS n_hands"))
-    hands = materialize(
-        splittable_join(bought, dealt, ["cliente_id"])
-        .withColumn("hand", F.expr("pmod(xxhash64(cliente_id, producto_id), n_hands)"))
-        .groupBy("cliente_id", "n_hands", "hand")
-        .agg(F.expr("collect_list(producto_id) AS products"))
-        .selectExpr("products", "1 / n_hands AS weight"),
-        "hands",
+    weight = f"1 / pow(ceil(n_owned / {_FULL_WEIGHT_PRODUCTS}), 2) AS weight"
+    baskets = Baskets.from_lines(bought.selectExpr("cliente_id AS basket", "producto_id AS item"))
+    sizes = baskets.members.groupBy("basket").agg(F.expr("count(*) AS n_owned"))
+    customers = materialize(sizes.selectExpr("*", weight), "customers")
+    totals = (
+        splittable_join(baskets.members, customers, ["basket"])
+        .groupBy(F.col("item").alias("producto_id"))
+        .agg(F.expr("sum(weight * (n_owned - 1)) AS total"))
     )
-    held = hands.selectExpr("*", "explode(products) AS producto_id")
-    pairs = (
-        held.selectExpr("producto_id", "weight", "explode(products) AS other")
-        .where("other != producto_id")
-        .groupBy("producto_id", "other")
-        .agg(F.expr("round(sum(weight), 6) AS weight"))
-    )
-    totals = held.groupBy("producto_id").agg(F.expr("sum(weight * (size(products) - 1)) AS total"))
-    vote = f"struct(other, weight / (total + {_PRIOR_PAIRS}) AS vote)"
+    vote = f"struct(other, n_together / (total + {_PRIOR_PAIRS}) AS vote)"
     companions = (
-        top_k_per_group(pairs, ["producto_id"], [F.desc("weight"), "other"], n_companions)
+        baskets.top_partners(n_companions, customers.select("basket", "weight"))
+        .withColumnRenamed("item", "producto_id")
         .join(totals, "producto_id")
         .groupBy("producto_id")
         .agg(F.expr(f"collect_list({vote}) AS companions"))

@@ -44,15 +44,19 @@ class Baskets:
         n_tiles = max(n_pairs / pairs_per_tile, n_partitions)
         return cls(members, n_baskets, math.ceil(math.sqrt(n_tiles)))
 
-    def top_partners(self, k: int) -> DataFrame:
-        """(item, other, n_together, posicion): the `k` sharing most baskets with each item."""
+    def top_partners(self, k: int, weights: DataFrame | None = None) -> DataFrame:
+        """(item, other, n_together, posicion): the `k` sharing most baskets with each item.
+
+        Given `weights`, one row (basket, weight) for each basket, `n_together` is a sum of these.
+        """
 
         def best(item: np.ndarray, other: np.ndarray, n: np.ndarray) -> dict[str, np.ndarray]:
             place = np.arange(len(item)) - np.searchsorted(item, item)
             kept = np.lexsort((-n, item))[place < k]
             return {"item": item[kept], "other": other[kept], "n_together": n[kept]}
 
-        offers = self._reduce_tiles(best, "item bigint, other bigint, n_together bigint")
+        kind = "bigint" if weights is None else "double"
+        offers = self._reduce_tiles(best, f"item bigint, other bigint, n_together {kind}", weights)
         return top_k_per_group(offers, ["item"], [F.desc("n_together"), "other"], k)
 
     def partner_counts(self) -> DataFrame:
@@ -64,19 +68,26 @@ class Baskets:
         counts = self._reduce_tiles(count, "item bigint, n bigint")
         return counts.groupBy("item").agg(F.expr("sum(n) AS n_partners"))
 
-    def tile_rows(self) -> DataFrame:
+    def tile_rows(self, weights: DataFrame | None = None) -> DataFrame:
         """All that is shuffled to the tiles. Equal rows go once, so a hot pair overloads none."""
         segments = self.members.groupBy(
             "basket", F.expr(f"pmod(xxhash64(item), {self.n_blocks}) AS block")
         ).agg(F.expr("sort_array(collect_list(item)) AS items"))
+        others, copies = segments.toDF("basket", "other_block", "others"), "count(*)"
+        if weights is not None:
+            segments, copies = splittable_join(segments, weights, ["basket"]), "sum(weight)"
         return (
-            splittable_join(segments, segments.toDF("basket", "other_block", "others"), ["basket"])
+            splittable_join(segments, others, ["basket"])
             .where("block != other_block OR size(items) > 1")
             .groupBy("block", "other_block", "items", "others")
-            .agg(F.expr("count(*) AS copies"))
+            .agg(F.expr(f"{copies} AS copies"))
         )
 
-    def _reduce_tiles(self, reduce: Reduction, ddl: str) -> DataFrame:
+    def _reduce_tiles(
+        self, reduce: Reduction, ddl: str, weights: DataFrame | None = None
+    ) -> DataFrame:
+        is_weighted = weights is not None
+
         def count_pairs(tile: pa.Table) -> pa.Table:
             left, right = tile["items"].combine_chunks(), tile["others"].combine_chunks()
             items, item_codes = np.unique(left.flatten(), return_inverse=True)
@@ -88,11 +99,18 @@ class Baskets:
             codes = item_codes[entries] * len(others) + met.flatten().to_numpy()
             pairs, pair_of = np.unique(codes, return_inverse=True)
             counts = np.bincount(pair_of, tile["copies"].take(rows).to_numpy()[entries])
+            if is_weighted:
+                # Sums keep 40 leading bits, so that the order of adding them does not break a tie.
+                fraction, exponent = np.frexp(counts)
+                counts = np.ldexp(np.rint(np.ldexp(fraction, 40)), exponent - 40)
+            else:
+                counts = counts.astype(np.int64)
             item, other = items[pairs // len(others)], others[pairs % len(others)]
             differ = item != other
-            return pa.table(reduce(item[differ], other[differ], counts[differ].astype(np.int64)))
+            return pa.table(reduce(item[differ], other[differ], counts[differ]))
 
-        return self.tile_rows().groupBy("block", "other_block").applyInArrow(count_pairs, ddl)
+        tiles = self.tile_rows(weights).groupBy("block", "other_block")
+        return tiles.applyInArrow(count_pairs, ddl)
 
 
 def sum_over_baskets(members: DataFrame, values: DataFrame) -> DataFrame:

@@ -3,9 +3,13 @@
 The comments that these tests write are made up.
 """
 
+import math
+import random
 from collections import Counter, defaultdict
 from datetime import datetime
 from decimal import Decimal
+from fractions import Fraction
+from itertools import permutations
 
 import numpy as np
 import pytest
@@ -141,6 +145,27 @@ def test_a_buyer_of_niche_products_is_offered_their_niche_companion(spark, wareh
     assert dict(rows(best, "cliente_id", "producto_id"))[103] == 9002
 
 
+def test_companions_come_from_every_pair_of_every_customer(spark, warehouse, like_a_cluster):
+    chance = random.Random(0)
+    sizes = [1, 2, 5, 32, 33, 40, 64, 64, *[70] * 12, 300]
+    owned = [chance.sample(range(max(size, 90)), size) for size in sizes]
+    together = defaultdict(Counter)
+    for products in owned:
+        weight = Fraction(1, math.ceil(len(products) / 32) ** 2)
+        for product, other in permutations(products, 2):
+            together[product][other] += weight
+    lines = [(buyer, product) for buyer, products in enumerate(owned) for product in products]
+    bought = small_frame(spark, lines, "cliente_id bigint, producto_id bigint")
+    recommendations.learn_suggestions(warehouse, bought)
+    model = warehouse.read(recommendations.SUGGESTION_MODEL).collect()
+    assert len(model) == 300
+    for row in model:
+        weights = together[row.producto_id]
+        best = sorted(weights, key=lambda other: (-weights[other], other))[:20]
+        total = weights.total() + 30
+        assert dict(row.companions) == pytest.approx({p: float(weights[p] / total) for p in best})
+
+
 def test_lists_are_whole_even_for_customers_who_own_nearly_all(spark, warehouse, awkward_shop):
     earlier, _ = bought_by_period(awkward_shop)
     sales = read_table(spark, awkward_shop, SALES_FACT).where("fecha_id < 20260101")
