@@ -34,16 +34,17 @@ def _run_folder(spark: SparkSession) -> OwnFolder:
         return _folders[shared]
 
 
-def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
+def materialize(rows: DataFrame, label: str = "rows", compact: bool = False) -> DataFrame:
     """Compute `rows` once into scratch Parquet and return the stored copy.
 
     This cuts the lineage, and lets Spark measure the rows before it decides to broadcast them.
-    Leaving out dictionaries keeps that measure close to their size in memory.
+    Leaving out dictionaries keeps that measure close to their size in memory. A `compact` copy has
+    them, for large rows that will never be broadcast.
     """
     spark = rows.sparkSession
     folder = _run_folder(spark).subfolder(label)
     _scope.get([]).append(folder)
-    folder_writer(rows).option("parquet.enable.dictionary", "false").parquet(folder.path)
+    folder_writer(rows).option("parquet.enable.dictionary", compact).parquet(folder.path)
     copy = spark.read.schema(rows.schema).parquet(folder.path)
     with _lock:
         _copies[copy] = folder
