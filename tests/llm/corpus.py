@@ -12,7 +12,7 @@ from starmart.session import small_frame
 # Names that the operators use for their own columns.
 CLASHING = """
     document text_key _key spans words count score guess component_id n_words new matches features
-    paragraph vector label place toxic
+    paragraph vector label place toxic fault size block position conversation given rank a_ids rare
 """.split()
 
 
@@ -26,6 +26,18 @@ def text(*parts):
     return " ".join(word for part in parts for word in part)
 
 
+def awkward_texts(seed, n_texts):
+    """A null, an empty text, and made-up mixtures of what tokenizers treat specially."""
+    fragments = [
+        *"the THE Straße café cafe\u0301 İi ΟΔΟΣ мир 世界 हिन्दी 🌿 2048 x1 's 'll ... -- _".split(),
+        *["<|endoftext|>", "<s>", "<0x41>", "\0", "\u00a0", "\u2003", "\u3000", "\x85", "a" * 60],
+        *[" ", " ", " ", " ", "  ", "\n", "\n", "\r\n", "\t", ",", ".", "!", '"', "ab" * 9],
+    ]
+    chance = random.Random(seed)
+    mixtures = ("".join(chance.choices(fragments, k=chance.randint(1, 25))) for _ in range(n_texts))
+    return [None, "", *mixtures]
+
+
 def edited(words, *places):
     """The words with those at these places replaced by ones that occur nowhere else."""
     return [f"edit{places}x{n}".replace(" ", "") if n in places else w for n, w in enumerate(words)]
