@@ -7,15 +7,19 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.llm.alignment import TokenizerPair, align_tokens, count_links, score_alignments
+from starmart.llm.bpe import BpeTokenizer
 from starmart.llm.decontamination import find_contamination
 from starmart.llm.embeddings import near_duplicate_vectors
 from starmart.llm.html_text import visible_text
 from starmart.llm.jaccard import jaccard_components
 from starmart.llm.language import train_language_model
 from starmart.llm.licenses import notice_examples, scan_licenses, train_license_model
+from starmart.llm.packing import cut_pieces, pack
 from starmart.llm.substrings import remove_repeats
 from starmart.llm.tokenization import PieceModel, encode
 from starmart.llm.toxicity import train_toxicity_model
+from starmart.storage.scratch import materialize
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -23,9 +27,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def tokenizer_file(name: str) -> str:
+    """A file in the folder that the environment variable TOKENIZER_DIR names."""
+    path = os.path.join(os.environ.get("TOKENIZER_DIR", ""), name)
+    if "TOKENIZER_DIR" not in os.environ or not os.path.isfile(path):
+        raise FileNotFoundError(f"Set TOKENIZER_DIR to the folder that holds {name}")
+    return path
+
+
 def default_piece_model() -> PieceModel:
-    """The 32,000-piece model in the folder that the environment variable TOKENIZER_DIR names."""
-    return PieceModel(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    """The SentencePiece model of 32,000 pieces."""
+    return PieceModel(tokenizer_file("piece_bpe_32k.model"))
 
 
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,6 +124,22 @@ def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard_components(docs, shingle_words=4, threshold=0.85)
 
 
+def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every piece of every document lies in sequences of 2,048 tokens, and its checksum."""
+    tokenizer = BpeTokenizer(tokenizer_file("word_bpe_49k.json"))
+    pieces = cut_pieces(read_table(spark, data_dir, "documents"), tokenizer, capacity=2048)
+    summed = pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")
+    return pack(summed, capacity=2048)
+
+
+def cross_tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every document's byte-level and SentencePiece tokens align, and how usual that is."""
+    files = map(tokenizer_file, ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    aligned = align_tokens(read_table(spark, data_dir, "documents"), TokenizerPair(*files))
+    aligned = materialize(aligned, "aligned", compact=True)
+    return score_alignments(aligned, materialize(count_links(aligned), "links"))
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Whether the checksum of `doc_id` falls in this fold; null for a row without an id."""
     return F.crc32(F.col("doc_id").cast("string")) % of == fold
