@@ -65,11 +65,12 @@ def load_direct(warehouse: Warehouse, source: Source, options: LoadOptions) -> i
     """`load_star` straight from one source, usually the CSV exports, without staging.
 
     Unlike staging, this keeps every line of an order that names a product more than once. A file
-    that is there but lacks a column aborts the load in any mode, before anything is written.
+    that is there but lacks a column aborts the load in any mode, before anything is scanned.
     """
-    require_unique_keys(warehouse, SALES_DIMENSIONS, options)
     try:
-        delivery = extract(warehouse, source.with_strict_columns(), replace(options, strict=False))
+        source.require_columns(warehouse.spark)
+        require_unique_keys(warehouse, SALES_DIMENSIONS, options)
+        delivery = extract(warehouse, source, replace(options, strict=False))
     except MissingFieldError as error:
         raise LoadAborted(str(error)) from error
     n_unreadable = sum(delivery.n_rejected.values())

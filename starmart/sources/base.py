@@ -107,9 +107,8 @@ class Source(ABC):
     def read(self, spark: SparkSession, entity: Entity) -> DataFrame | None:
         """The entity's records (see `as_records`), or None if the source does not have it."""
 
-    def with_strict_columns(self) -> Source:
-        """This source, raising `MissingFieldError` where it would pass over a malformed entity."""
-        return self
+    def require_columns(self, spark: SparkSession) -> None:
+        """Raise `MissingFieldError` where `read` would pass over a malformed entity."""
 
     def records(self, spark: SparkSession, entity: Entity) -> DataFrame:
         """Like `read`, but an absent entity is empty and typed."""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from starmart.functions.numbers import parse_integer, parse_money
 from starmart.functions.text import full_name
 from starmart.sources.base import (
     CUSTOMERS,
+    ENTITIES,
     EXTERNAL_NAMES,
     LINES,
     ORDERS,
@@ -58,59 +59,52 @@ class CsvSource(Source):
             folder of part files with equal headers; the parts arrive in the order of their names.
         position_header: A column that numbers the records, if the exports have one. Otherwise
             records are numbered as they stand in the files.
-        strict_columns: Whether a header that lacks a name is an error instead.
     """
 
     folder: str
     files: Mapping[str, str] = field(default_factory=dict)
     position_header: str | None = None
-    strict_columns: bool = False
     tag: str = "csv"
 
     def read(self, spark: SparkSession, entity: Entity) -> DataFrame | None:
         cells = self.cells(spark, entity)
         return None if cells is None else parse_cells(entity, cells)
 
-    def with_strict_columns(self) -> CsvSource:
-        return replace(self, strict_columns=True)
+    def require_columns(self, spark: SparkSession) -> None:
+        for entity in ENTITIES:
+            if lacking := self.lacking_columns(spark, entity):
+                raise MissingFieldError(f"{self._path(entity)} lacks {', '.join(lacking)}")
 
     def lacking_columns(self, spark: SparkSession, entity: Entity) -> list[str] | None:
         """The names that an export's header lacks, or None if there is no such export."""
-        path = self._existing_path(spark, entity)
-        return self._lacking(entity, path, read_header(spark, path)) if path else None
+        path = self._path(entity)
+        if not FileSystem(spark, path).count_data_files(path):
+            log.warning("%s is missing", path)
+            return None
+        header = read_header(spark, path)
+        lacking = [title for title in self._titles(entity).values() if title not in header]
+        if lacking:
+            log.warning("%s has no column %s", path, ", ".join(lacking))
+        return lacking
 
     def cells(self, spark: SparkSession, entity: Entity) -> DataFrame | None:
         """An export's cells as text, with each record's position in `line_no`."""
-        if not (path := self._existing_path(spark, entity)):
-            return None
-        header, records = read_records(spark, path, numbered=not self.position_header)
-        if lacking := self._lacking(entity, path, header):
-            if self.strict_columns:
-                raise MissingFieldError(f"{path} lacks {', '.join(lacking)}")
+        if self.lacking_columns(spark, entity) != []:
             return None
+        header, records = read_records(spark, self._path(entity), numbered=not self.position_header)
         place_of = {title: place for place, title in enumerate(header)}
         bound = [f"get(cells, {place_of[t]}) AS {name}" for name, t in self._titles(entity).items()]
         if self.position_header:
             return records.selectExpr(*bound).withColumn("line_no", parse_integer("line_no"))
         return records.selectExpr("record_no AS line_no", *bound)
 
-    def _existing_path(self, spark: SparkSession, entity: Entity) -> str | None:
-        path = f"{self.folder}/{self.files.get(entity.name, FILE_NAMES[entity.name])}"
-        if FileSystem(spark, path).count_data_files(path):
-            return path
-        log.warning("%s is missing", path)
-        return None
+    def _path(self, entity: Entity) -> str:
+        return f"{self.folder}/{self.files.get(entity.name, FILE_NAMES[entity.name])}"
 
     def _titles(self, entity: Entity) -> dict[str, str]:
         titles = {name: EXTERNAL_NAMES[name] for name in CELL_TABLES[entity].columns[1:]}
         return titles | {"line_no": self.position_header} if self.position_header else titles
 
-    def _lacking(self, entity: Entity, path: str, header: list[str]) -> list[str]:
-        lacking = [title for title in self._titles(entity).values() if title not in header]
-        if lacking:
-            log.warning("%s has no column %s", path, ", ".join(lacking))
-        return lacking
-
 
 def parse_cells(entity: Entity, cells: DataFrame) -> DataFrame:
     """Records from raw cells, batch or streaming. Missing text is ''; every number must parse."""

@@ -1,39 +1,65 @@
-"""Splitting CSV files into records and cells exactly, with many tasks to a file.
+"""Splitting CSV files into records and cells exactly, with many tasks to a file and no shuffle.
 
 Spark's own reader either cannot keep a quoted line break or gives a whole file to one task, and it
 rewrites line endings. Here files are read as lines, in splits. Each split reports whether it ends
 inside quotes, for both ways in which it might begin, and one pass over those reports settles how
-each does begin. Records may end in LF, CRLF or CR, also mixed, and quoted text keeps every byte.
+each does begin. Every split then takes its own path:
+
+- In a *plain* split every line is one record, and is taken as it is read.
+- Any other split is cut into records by the task that reads it.
+- Only the fragments of records that cross from one split into the next are brought together.
+
+Records may end in LF, CRLF or CR, also mixed, and quoted text keeps every byte.
 """
 
 from __future__ import annotations
 
 import csv
 import io
+import re
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import groupby, pairwise
+from operator import itemgetter
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.operators.ordering import number_rows
-from starmart.session import small_frame
-from starmart.storage.scratch import materialize, release
+from starmart.operators.merge import union_all
+from starmart.session import empty_frame, small_frame
+from starmart.storage.files import FileSystem
+from starmart.storage.scratch import materialize
 
 # A quote has its meaning only at the start of a cell.
 _OPEN_QUOTE = r'"(?:[^"]++|"")*+'
-_CELL = rf'(?:{_OPEN_QUOTE}"|(?!"))[^,\r]*+'
-_ENDS_IN_QUOTES = rf"\A(?:{_CELL}[,\r])*+{_OPEN_QUOTE}\z"
-_RECORD = rf"(?=[^\r]){_CELL}(?:,{_CELL})*+"
-_SPLIT = ["file_path", "file_block_start"]
+_CELL = rf'(?:{_OPEN_QUOTE}"?)?+[^,\r\n]*+'
+_ENDS_IN_QUOTES = rf"\A(?:{_CELL}[,\r\n])*+{_OPEN_QUOTE}\z"
+_RECORD = re.compile(rf"(?=[^\r\n]){_CELL}(?:,{_CELL})*+".encode())
+
+_OPENING_BYTES = 1 << 14
+_SPLIT_COUNT_SETTING = "spark.sql.files.minPartitionNum"
 
 
 class MalformedCsvError(ValueError):
     """An export ends inside quotes, or its parts have different headers."""
 
 
+class _Split(NamedTuple):
+    """The lines of one file that one task reads. They have consecutive slots in the scan."""
+
+    split: int
+    first_slot: int
+    n_lines: int
+    has_header: bool
+    begins_open: bool
+    is_plain: bool
+
+
 def read_header(spark: SparkSession, path: str) -> list[str]:
-    """The titles in an export's first line; none if it has no line."""
-    first = _lines(spark, path).first()
-    return _titles(first.value) if first else []
+    """The titles in an export's first line, none if it has no line. This runs no Spark job."""
+    return _titles(_opening(spark, path).decode(errors="replace"))
 
 
 def read_records(
@@ -44,123 +70,195 @@ def read_records(
     If `numbered`, `record_no` counts the records from 1, in the order of the parts' names. Empty
     lines are no records.
     """
-    ends_in_quotes = f"""{{}} RLIKE r'{_ENDS_IN_QUOTES}'""".format
-    lines = _lines(spark, path).selectExpr(
-        "value",
-        *(f"_metadata.{name}" for name in _SPLIT),
-        "monotonically_increasing_id() AS slot",
-        f"""contains(value, '"') AND {ends_in_quotes("value")} AS opens""",
-        f"""NOT contains(value, '"') OR {ends_in_quotes("concat(chr(34), value)")} AS stays_open""",
-    )
-    lines = materialize(lines, "lines")
-    splits = sorted(_report_splits(lines).collect())
-    headers = {tuple(_titles(split.first_line)) for split in splits if split.file_block_start == 0}
-    if len(headers) > 1:
-        raise MalformedCsvError(f"The parts of {path} have different headers")
+    opening = _opening(spark, path)
+    line_end = _line_end(opening)
+    lines = _lines(spark, path, line_end)
+    splits = _survey(lines, path)
+    parts, n_records = [], {}
 
-    records = lines.join(_settle(spark, splits), _SPLIT)
-    if all(split.is_plain for split in splits):
-        records = records.where("slot != header_slot").selectExpr(
-            r"trim(TRAILING '\r' FROM value) AS value", "slot + shift AS record_no"
-        )
-    else:
-        records = _assemble(records)
-        order = ["line", "piece"]
-        records = number_rows(records, order, "record_no") if numbered else materialize(records)
-        release(lines)
+    if not all(split.is_plain for split in splits):
+        pieces = _cut(_placed(lines, splits).where("NOT is_plain"), line_end)
+        has_fragments = any(split.begins_open for split in splits)
+        if has_fragments or numbered and not all(split.is_plain for split in splits[:-1]):
+            pieces = materialize(pieces, "records")
+            n_records = dict(pieces.groupBy("split").agg(F.max("place")).collect())
+        pieces = pieces.join(_as_table(spark, splits, n_records), "split")
+        parts.append(_with_numbers(pieces.where("NOT is_fragment")))
+        if has_fragments:
+            parts.append(_mend(_with_numbers(pieces.where("is_fragment"))))
+    if any(split.is_plain for split in splits):
+        parts.append(_with_numbers(_placed(lines, splits, n_records).where("is_plain")))
+
+    records = union_all(parts) if parts else empty_frame(spark, "record_no bigint, text string")
     # Behind a generator, the cells are split once however often later steps refer to them.
-    cells = F.explode(F.array(_cells("value"))).alias("cells")
-    return list(headers.pop() if headers else ()), records.select(cells, *["record_no"] * numbered)
+    cells = F.explode(F.array(_cells("text"))).alias("cells")
+    header = _titles(opening.decode(errors="replace"))
+    return header, records.select(cells, *["record_no"] * numbered)
+
 
+def _opening(spark: SparkSession, path: str) -> bytes:
+    """The start of an export's first part, with at least its whole first line."""
+    files, n_bytes = FileSystem(spark, path), _OPENING_BYTES
+    while True:
+        opening = files.read_start(path, n_bytes)
+        if len(opening) < n_bytes or re.search(b"[\r\n]", opening):
+            return opening
+        n_bytes *= 4
 
-def _lines(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.text(path, lineSep="\n")
 
+def _line_end(opening: bytes) -> str:
+    """Where to split lines. Either gives the same records, but only the usual one even splits."""
+    between_records = _RECORD.sub(b" ", opening)
+    return "\r" if between_records.count(b"\r ") > between_records.count(b"\n") else "\n"
 
-def _titles(line: str) -> list[str]:
-    titles = next(csv.reader(io.StringIO(line.removeprefix("\ufeff") + "\n", newline="")))
+
+def _titles(text: str) -> list[str]:
+    line = re.match("[^\r\n]*", text.removeprefix("\ufeff"))[0]
+    titles = next(csv.reader(io.StringIO(f"{line}\n", newline="")))
     if titles and titles[-1].endswith("\n"):
         raise MalformedCsvError("A header must end on its first line")
     return titles
 
 
+def _lines(spark: SparkSession, path: str, line_end: str) -> DataFrame:
+    # By default splits follow the number of live cores, and a lost executor would move them.
+    if spark.conf.get(_SPLIT_COUNT_SETTING, None) is None:
+        spark.conf.set(_SPLIT_COUNT_SETTING, spark.sparkContext.defaultParallelism)
+    extent = "_metadata.file_path, _metadata.file_block_start, _metadata.file_block_length"
+    return spark.read.text(path, lineSep=line_end).selectExpr(
+        "value",
+        r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS text",
+        "_metadata.file_path",
+        "_metadata.file_block_start",
+        f"xxhash64({extent}) AS split",
+        "monotonically_increasing_id() AS slot",
+    )
+
+
+def _survey(lines: DataFrame, path: str) -> list[_Split]:
+    """The splits in file order. There is one for each task of the scan, or for each small file."""
+    reports = sorted(_report_splits(lines).collect())
+    if len({tuple(_titles(r.first_line)) for r in reports if r.file_block_start == 0}) > 1:
+        raise MalformedCsvError(f"The parts of {path} have different headers")
+    splits = []
+    for file_path, of_file in groupby(reports, itemgetter("file_path")):
+        is_open = False
+        for report in of_file:
+            extent = report.split, report.first_slot, report.n_lines
+            is_plain = report.is_plain and not is_open
+            splits.append(_Split(*extent, report.file_block_start == 0, is_open, is_plain))
+            is_open = (is_open if report.set_to is None else report.set_to) != report.flips
+        if is_open:
+            raise MalformedCsvError(f"{file_path} ends inside a quoted cell")
+    return splits
+
+
 def _report_splits(lines: DataFrame) -> DataFrame:
-    """One row per split. `after_closed` and `after_open` say how it ends if it begins that way.
+    """One row per split, which `is_plain` if it begins outside quotes.
 
-    They are null outside quotes, and otherwise the slot at which the open record began, or -1 if
-    that was before the split. In a plain split every line is exactly one record.
+    A line keeps the quoting state, flips it, or sets it whatever it was. So a split ends as it
+    began or was last `set_to`, unless the lines after that flip the state an odd number of times.
     """
-    turn = "if(opens OR NOT stays_open, struct(slot, opens, stays_open), NULL)"
-    follow = """aggregate(turns, bigint({}), (since, line) -> CASE
-                    WHEN since IS NULL THEN if(line.opens, line.slot, NULL)
-                    WHEN line.stays_open THEN since END)""".format
-    has_inner_return = r"instr(value, '\r') BETWEEN 1 AND length(value) - 1"
+    ends_in_quotes = f"""{{}} RLIKE r'{_ENDS_IN_QUOTES}'""".format
+    opens = f"""contains(value, '"') AND {ends_in_quotes("value")}"""
+    stays_open = f"""NOT contains(value, '"') OR {ends_in_quotes("concat(chr(34), value)")}"""
+    is_irregular = r"opens OR text = '' OR contains(text, '\r') OR contains(text, '\n')"
     return (
-        lines.groupBy(*_SPLIT)
+        lines.selectExpr("*", f"inline(array(({opens}, {stays_open}))) AS (opens, stays_open)")
+        .groupBy("split")
         .agg(
+            F.expr("first(file_path) AS file_path"),
+            F.expr("first(file_block_start) AS file_block_start"),
             F.expr("min(slot) AS first_slot"),
             F.expr("count(*) AS n_lines"),
             F.expr("min_by(if(file_block_start = 0, value, NULL), slot) AS first_line"),
-            F.expr(rf"NOT any(opens OR value IN ('', '\r') OR {has_inner_return}) AS is_plain"),
-            F.expr(f"sort_array(collect_list({turn})) AS turns"),
+            F.expr(f"NOT any({is_irregular}) AS is_plain"),
+            F.expr("max(if(opens = stays_open, struct(slot, opens), NULL)) AS last_set"),
+            F.expr("collect_list(if(opens AND NOT stays_open, slot, NULL)) AS flipping"),
+        )
+        .selectExpr(
+            *"file_path file_block_start split first_slot n_lines first_line is_plain".split(),
+            "last_set.opens AS set_to",
+            "size(filter(flipping, slot -> slot > nvl(last_set.slot, -1))) % 2 = 1 AS flips",
         )
-        .withColumns({"after_closed": F.expr(follow("NULL")), "after_open": F.expr(follow(-1))})
-        .drop("turns")
     )
 
 
-def _settle(spark: SparkSession, splits: list[Row]) -> DataFrame:
-    """For each split, the `shift` from slots to line numbers and the record open at its start."""
-    settled, n_lines, open_since = [], 0, None
-    for split, following in zip(splits, [*splits[1:], None]):
-        has_header = split.file_block_start == 0
-        shift = n_lines + 1 - split.first_slot - has_header
-        settled.append((*split[:2], shift, split.first_slot if has_header else -1, open_since))
-        n_lines += split.n_lines - has_header
-        ending = split.after_closed if open_since is None else split.after_open
-        if ending != -1:
-            open_since = None if ending is None else ending + shift
-        if open_since is not None and (following is None or following.file_path != split.file_path):
-            raise MalformedCsvError(f"{split.file_path} ends inside a quoted cell")
-    numbers = "file_block_start bigint, shift bigint, header_slot bigint, open_since bigint"
-    return small_frame(spark, settled, f"file_path string, {numbers}")
-
-
-def _assemble(lines: DataFrame) -> DataFrame:
-    """The records as (line, piece, value). Each window sees the lines of one split.
-
-    A line keeps the quoting state, flips it, or sets it whatever it was. So the state is that of
-    the last line which set it, flipped as often as lines have flipped it since.
-    """
-    split = f"PARTITION BY {', '.join(_SPLIT)} ORDER BY slot"
-    so_far = f"OVER ({split} ROWS UNBOUNDED PRECEDING)"
-    last_set = f"last(if(opens = stays_open, int(opens) - flips, NULL), true) {so_far}"
-    last_opened = f"last(if(is_open AND NOT was_open, slot + shift, NULL), true) {so_far}"
-    placed = (
-        lines.selectExpr("*", f"count_if(opens AND NOT stays_open) {so_far} AS flips")
-        .selectExpr("*", f"pmod(nvl({last_set}, nvl2(open_since, 1, 0)) + flips, 2) = 1 AS is_open")
-        .selectExpr("*", f"nvl(lag(is_open) OVER ({split}), open_since IS NOT NULL) AS was_open")
-        .selectExpr("*", f"if(was_open, nvl({last_opened}, open_since), slot + shift) AS line")
-        .withColumn("has_header", F.expr("slot = header_slot"))
+def _as_table(
+    spark: SparkSession, splits: Sequence[_Split], n_records: Mapping[int, int]
+) -> DataFrame:
+    """The splits for a broadcast, with the `shift` from a record's place in one to its number."""
+    rows, n_before = [], 0
+    for order, split in enumerate(splits):
+        n_before -= split.has_header
+        rows.append((*split, order, n_before))
+        n_before += split.n_lines if split.is_plain else n_records.get(split.split, 0)
+    ddl = (
+        "split bigint, first_slot bigint, n_lines bigint, has_header boolean, "
+        "begins_open boolean, is_plain boolean, split_no int, shift bigint"
     )
-    in_order = "sort_array(collect_list(struct(slot + shift, value))).value"
-    joined = (
-        placed.where("was_open OR is_open")
-        .groupBy("file_path", "line")
-        .agg(
-            F.expr(rf"array_join({in_order}, '\n') AS value"),
-            F.expr("any(has_header) AS has_header"),
-        )
-    )
-    pieces = F.posexplode(F.regexp_extract_all("value", F.lit(_RECORD), 0)).alias("place", "value")
+    return F.broadcast(small_frame(spark, rows, ddl))
+
+
+def _placed(
+    lines: DataFrame, splits: Sequence[_Split], n_records: Mapping[int, int] | None = None
+) -> DataFrame:
+    """The lines with their split's description, and with their `place` in it, from 1."""
+    changed = "raise_error('A CSV file or its splits changed while it was read')"
     return (
-        joined.unionByName(placed.where("NOT was_open AND NOT is_open").select(*joined.columns))
-        .select("file_path", "line", "has_header", pieces)
-        .where("place > 0 OR NOT has_header")
-        .selectExpr("line", "struct(file_path, place) AS piece", "value")
+        lines.join(_as_table(lines.sparkSession, splits, n_records or {}), "split", "left")
+        .withColumn("place", F.expr("slot - first_slot + 1"))
+        .withColumn("is_plain", F.expr(f"if(place BETWEEN 1 AND n_lines, is_plain, {changed})"))
     )
 
 
+def _cut(lines: DataFrame, line_end: str) -> DataFrame:
+    """The records of some splits, by their `place`. What a split continues has the place 0."""
+
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, bool, bytes]]:
+        for batch in batches:
+            split, begins_open, values = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
+            changes = np.flatnonzero(split[1:] != split[:-1]) + 1
+            for start, stop in pairwise([0, *changes, len(batch)]):
+                block = line_end.encode().join([*values[start:stop], b""])
+                yield split[start], begins_open[start], block
+
+    def pieces(split: int, place: int, texts: list[bytes], is_unfinished: bool) -> pa.RecordBatch:
+        places = place + np.arange(len(texts))
+        columns = [np.full(len(texts), split), places, (places == 0) | is_unfinished, texts]
+        return pa.record_batch(columns, names=["split", "place", "is_fragment", "text"])
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (split, begins_open), of_split in groupby(blocks(batches), itemgetter(0, 1)):
+            place, begun = (0, [b""]) if begins_open else (1, [])
+            for _, _, block in of_split:
+                first, *others = _RECORD.findall(b'"' + block if begun else block) or [b""]
+                if first:
+                    begun.append(first[1:] if begun else first)
+                # Only a record that is still inside quotes takes in the block's last line end.
+                if begun and not first.endswith(block[-1:]):
+                    records = [b"".join(begun), *others]
+                    begun = [records.pop()] if records[-1].endswith(block[-1:]) else []
+                    yield pieces(split, place, records, is_unfinished=False)
+                    place += len(records)
+            if begun:
+                yield pieces(split, place, [b"".join(begun)], is_unfinished=True)
+
+    ddl = "split bigint, place bigint, is_fragment boolean, text binary"
+    return lines.selectExpr("split", "begins_open", "binary(value)").mapInArrow(cut, ddl)
+
+
+def _with_numbers(placed: DataFrame) -> DataFrame:
+    records = placed.where("place > 1 OR NOT has_header")
+    return records.selectExpr("place + shift AS record_no", "split_no", "string(text) AS text")
+
+
+def _mend(fragments: DataFrame) -> DataFrame:
+    """A continuation has the number of the last record begun, and so meets that record's start."""
+    in_order = "sort_array(collect_list(struct(split_no, text))).text"
+    return fragments.groupBy("record_no").agg(F.expr(f"array_join({in_order}, '') AS text"))
+
+
 def _cells(record: str) -> Column:
     raw = f"regexp_extract_all(concat({record}, ','), r'({_CELL}),', 1)"
     closing = f"length(regexp_extract(cell, r'{_OPEN_QUOTE}', 0))"

@@ -1,6 +1,8 @@
 """Building small tables, and comparing results with DuckDB's."""
 
 import math
+import uuid
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
@@ -77,6 +79,19 @@ def final_plan(result):
     return plan.partition("== Initial Plan ==")[0]
 
 
+@contextmanager
+def no_spark_jobs(spark):
+    """Fail if the block starts any Spark job."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    assert not context.statusTracker().getJobIdsForGroup(group)
+
+
 def _nulls_first(row):
     return [(value is not None, 0 if value is None else value) for value in row]
 
