@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.joins import look_up
+from starmart.operators.joins import KeySet, mark_found
 from starmart.operators.merge import union_all
 
 REASON = "reason"
@@ -42,6 +42,21 @@ def foreign_key(column: str, target: DataFrame) -> Rule:
     return Rule(column, "foreign_key", f"{column} IS NOT NULL AND _found_{column} IS NULL", target)
 
 
+def narrowed(rule: Rule, rows: DataFrame) -> Rule:
+    """The same rule for these rows, with a foreign key reduced to the values that dangle.
+
+    Only the distinct values meet the target. The few that it lacks come back to the rows, which
+    therefore stay where they are however large the target is.
+    """
+    if rule.target is None:
+        return rule
+    values = rows.selectExpr(f"{rule.column} AS id").distinct()
+    # An outer join, because Spark would move an anti-join below the `distinct`.
+    marked = mark_found(values, "id", rule.target)
+    dangling = KeySet.of(marked.where("_found_id IS NULL").select("id"))
+    return Rule(rule.column, rule.kind, dangling.contains(rule.column), dangling.stored)
+
+
 def validate(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Keep every row and name the rules it breaks in `reason`, which is null for a valid row.
 
@@ -96,6 +111,5 @@ def repeated_values(columns: Mapping[str, DataFrame]) -> DataFrame:
 def _with_targets(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     for rule in rules:
         if rule.target is not None:
-            found = f"true AS _found_{rule.column}"
-            rows = look_up(rows, rule.column, rule.target, found, how="left")
+            rows = mark_found(rows, rule.column, rule.target)
     return rows

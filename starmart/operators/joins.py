@@ -1,16 +1,67 @@
 """Joins that stay balanced when one key holds much of a table.
 
-Dimensions grow with the business, so nothing here has a broadcast hint. Spark broadcasts a side
-only after measuring it as small; otherwise it shuffles both and splits the hot keys.
+Dimensions grow with the business, so none of them gets a broadcast hint. A side is broadcast only
+after it was measured as small; otherwise Spark shuffles both and splits the hot keys.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starmart.operators.merge import last_per_key, union_all
+from starmart.storage.scratch import materialize
+
+MAX_LISTED_KEYS = 4_096
+MAX_BROADCAST_KEYS = 1 << 21
+
+
+@dataclass(frozen=True)
+class KeySet:
+    """Some values of a key, measured, so that many rows can be tested for them without moving.
+
+    A few are `listed` as SQL literals, which also reach the Parquet scan. More are `stored` as the
+    column `id` and joined: by a broadcast up to `MAX_BROADCAST_KEYS` numbers, else by a shuffle.
+    """
+
+    listed: tuple[str, ...] = ()
+    stored: DataFrame | None = None
+
+    @classmethod
+    def of(cls, keys: DataFrame) -> KeySet:
+        """The distinct values of a single column, without null."""
+        [(_, kind)], distinct = keys.dtypes, keys.toDF("id").dropna().distinct()
+        is_number = kind in ("int", "bigint")
+        literal = "id" if is_number else f"""concat("string(X'", hex(string(id)), "')::{kind}")"""
+        first = distinct.selectExpr(literal).take(MAX_LISTED_KEYS + 1)
+        if len(first) <= MAX_LISTED_KEYS:
+            return cls(tuple(str(value) for (value,) in sorted(first)))
+        stored = materialize(distinct, "keys")
+        is_small = is_number and stored.count() <= MAX_BROADCAST_KEYS
+        return cls(stored=F.broadcast(stored) if is_small else stored)
+
+    def __bool__(self) -> bool:
+        return bool(self.listed) or self.stored is not None
+
+    def contains(self, column: str) -> str:
+        """SQL that is true where the column holds one of the keys, for rows from `attach`."""
+        if self.stored is not None:
+            return f"_found_{column} IS NOT NULL"
+        return f"{column} IN ({', '.join(self.listed)})" if self.listed else "false"
+
+    def attach(self, rows: DataFrame, column: str) -> DataFrame:
+        return rows if self.stored is None else mark_found(rows, column, self.stored)
+
+    def select_from(self, rows: DataFrame, column: str) -> DataFrame:
+        return self.attach(rows, column).where(self.contains(column)).select(*rows.columns)
+
+
+def mark_found(rows: DataFrame, key: str, target: DataFrame) -> DataFrame:
+    """Add `_found_<key>`, which is null unless the key is one of the target's unique ids."""
+    return look_up(rows, key, target, f"true AS _found_{key}", how="left")
 
 
 def look_up(

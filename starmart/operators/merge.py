@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -24,16 +24,23 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> D
     return rows.selectExpr("*", f"{place} AS _place").where("_place = 1").drop("_place")
 
 
-def priority_union(deliveries: Sequence[DataFrame], key: Sequence[str], arrival: str) -> DataFrame:
+def priority_union(
+    deliveries: Sequence[DataFrame],
+    key: Sequence[str],
+    arrival: str,
+    deal: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """Merge deliveries in one shuffle: a later delivery wins, and within one the last arrival.
 
-    Each delivery may have its own type of `arrival` column, since two are never compared.
+    Each delivery may have its own type of `arrival` column, since two are never compared. `deal`
+    may make that shuffle itself, by a part of the key.
     """
     arrivals = [f"_arrival_{rank}" for rank in range(len(deliveries))]
     ranked = union_all(
         rows.selectExpr(f"* EXCEPT ({arrival})", f"{rank} AS _rank", f"{arrival} AS {name}")
         for rank, (rows, name) in enumerate(zip(deliveries, arrivals))
     )
+    ranked = deal(ranked) if deal else ranked
     return last_per_key(ranked, key, ["_rank", *arrivals]).drop("_rank", *arrivals)
 
 

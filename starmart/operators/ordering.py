@@ -1,26 +1,70 @@
 """Positions and running sums over a whole table, without sorting it in one task.
 
 Rows are sorted into ranges and stored, which fixes the ranges even if executors are lost. One
-total per range then tells every range where it starts.
+total per range then tells every range where it starts. `KeyRanges` fixes the ranges by their
+boundaries instead, for rows that are too many to store twice.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from decimal import Decimal, localcontext
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Observation, Row, Window
 from pyspark.sql import functions as F
 
+from starmart.functions.numbers import range_number
+from starmart.session import task_count
 from starmart.storage.scratch import materialize
 
 RANGE = "_range"
 _SLOT = "_slot"
 _SUM_TYPE = "decimal(36,4)"
+_SAMPLES_PER_RANGE = 50
 
 Order = Sequence[str | Column]
 
 
+@dataclass(frozen=True)
+class KeyRanges:
+    """`count` ranges of a key. `sql` finds a row's range from its values alone.
+
+    The boundaries are literals, so every pass and every retried task puts a row in the same range.
+    One pass can therefore count the ranges and another number the rows, with no copy in between.
+    """
+
+    key: tuple[str, ...]
+    count: int = 1
+    sql: str = "0"
+
+    @classmethod
+    def cut(cls, rows: DataFrame, key: Sequence[str], rows_per_task: int) -> KeyRanges:
+        """Evenly filled ranges, by a sample. A hot first column is split by those after it."""
+        n_rows = rows.count()
+        count = task_count(rows.sparkSession, n_rows, rows_per_task)
+        if count == 1:
+            return cls(tuple(key))
+        keys = rows.select(F.struct(*key).alias("key"))
+        sample = keys.sample(min(1.0, _SAMPLES_PER_RANGE * count / n_rows), seed=0)
+        picks = f"transform(sequence(1L, {count - 1}), n -> keys[int(n * size(keys) / {count})])"
+        in_order = sample.agg(F.sort_array(F.collect_list("key")).alias("keys"))
+        [encoded] = in_order.selectExpr(f"hex(to_json({picks}))").first()
+        starts = f"from_json(string(X'{encoded}'), 'array<{keys.dtypes[0][1]}>')"
+        return cls(tuple(key), count, range_number(f"struct({', '.join(key)})", starts, count - 1))
+
+    def number(self, rows: DataFrame, sizes: Mapping[int, int], name: str, after: int) -> DataFrame:
+        """Number the rows by the key from `after + 1`, given how many of them each range has."""
+        offsets = accumulate((sizes.get(n, 0) for n in range(self.count - 1)), initial=after)
+        within = f"row_number() OVER (PARTITION BY {RANGE} ORDER BY {', '.join(self.key)})"
+        position = f"{_by_range(dict(enumerate(offsets)), 'bigint')} + {within}"
+        # Behind a generator, even the number of an only range is a column to partition by.
+        placed = rows.selectExpr("*", f"explode(array({self.sql})) AS {RANGE}")
+        dealt = placed.repartitionById(self.count, RANGE)
+        return dealt.selectExpr(f"{position} AS {name}", f"* EXCEPT ({RANGE})")
+
+
 def top_k(rows: DataFrame, order: Order, k: int, name: str = "posicion") -> DataFrame:
     """The first `k` rows in `order`, led by their position. Only those `k` rows meet in a task."""
     best = rows.orderBy(*order).limit(k).coalesce(1).sortWithinPartitions(*order)

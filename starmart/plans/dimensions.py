@@ -1,8 +1,12 @@
-"""Maintaining the four dimensions. None of them ever loses a row."""
+"""Maintaining the four dimensions. None of them ever loses a row or gains a repeated key.
+
+Every writer raises `DuplicateKeyError` if its dimension repeats a key, whatever it has to write.
+"""
 
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,11 +19,13 @@ from starmart.functions.dates import (
     month_name,
     utc_literal,
 )
-from starmart.operators.constraints import accepted, not_null, validate
+from starmart.operators.constraints import DuplicateKeyError, accepted, not_null, validate
 from starmart.operators.merge import absent_from, upsert
 from starmart.plans.options import LoadOptions
 from starmart.plans.quarantine import set_aside, verdicts
+from starmart.plans.unique_keys import keeping_keys_unique, require_unique_keys
 from starmart.session import run_together, small_frame
+from starmart.storage.layout import BY_ID, Layout, Partitions
 from starmart.storage.warehouse import Snapshot, Transaction
 from starmart.tables import DIM_CHANNEL, DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, Table
 
@@ -34,6 +40,7 @@ STANDARD_CHANNELS = {
 
 def upsert_products(transaction: Transaction, products: DataFrame, options: LoadOptions) -> int:
     """Overwrite or add products by id. Nameless ones are quarantined; returns how many."""
+    require_unique_keys(transaction, [DIM_PRODUCT])
     checked = validate(products, [not_null("nombre")])
     offenders = verdicts(checked, DIM_PRODUCT.name)
     n_offenders, _ = run_together(
@@ -79,16 +86,21 @@ def stored_calendar(star: Snapshot) -> DataFrame:
 
 
 def missing_days(star: Snapshot, years: Years) -> DataFrame:
-    """The days of these years that the stored calendar lacks."""
-    return absent_from(calendar(star.spark, years), star.read(DIM_DATE), ["id"])
+    """The days of these years that the stored calendar has neither by id nor by date."""
+    stored = star.read(DIM_DATE)
+    unused = absent_from(calendar(star.spark, years), stored, ["fecha"])
+    return absent_from(unused, stored, ["id"])
 
 
 def fill_calendar(transaction: Transaction, years: Years = CALENDAR_YEARS) -> int:
     """Add the days that the calendar lacks and count them; existing rows stay as they are."""
-    return transaction.append(DIM_DATE, missing_days(transaction, years))
+    with keeping_keys_unique(transaction, DIM_DATE):
+        return transaction.append(DIM_DATE, missing_days(transaction, years), exclusive=True)
 
 
-def seed_channels(transaction: Transaction, run_at: datetime) -> list[str]:
+def seed_channels(
+    transaction: Transaction, run_at: datetime, allow_repeated_channels: bool = False
+) -> list[str]:
     """Add the standard channels whose exact name is missing, and return those names."""
     is_standard = F.col("nombre").isin(*STANDARD_CHANNELS)
     highest_id, present = (
@@ -97,15 +109,36 @@ def seed_channels(transaction: Transaction, run_at: datetime) -> list[str]:
         .first()
     )
     missing = [name for name in STANDARD_CHANNELS if name not in present]
-    if missing:
-        numbered = enumerate(missing, start=highest_id + 1)
-        rows = [(number, name, STANDARD_CHANNELS[name]) for number, name in numbered]
-        added = small_frame(transaction.spark, rows, "id bigint, nombre string, descripcion string")
-        transaction.append(DIM_CHANNEL, with_audit_times(added, run_at))
+    numbered = enumerate(missing, start=highest_id + 1)
+    rows = [(number, name, STANDARD_CHANNELS[name]) for number, name in numbered]
+    added = small_frame(transaction.spark, rows, "id bigint, nombre string, descripcion string")
+    with keeping_keys_unique(transaction, DIM_CHANNEL, allow_repeated_channels):
+        if missing:
+            transaction.append(DIM_CHANNEL, with_audit_times(added, run_at), exclusive=True)
     return missing
 
 
 def _upsert(transaction: Transaction, table: Table, batch: DataFrame, run_at: datetime) -> None:
-    table = transaction.as_stored(table)
-    merged = upsert(transaction.read(table), with_audit_times(batch, run_at), table.key)
-    transaction.replace(table, merged)
+    """Rewrite only the partitions of the batch's ids, in whatever layout a stream has chosen."""
+    stored, layout = transaction.as_stored(table), transaction.layout(table)
+
+    def write(touched: Partitions) -> None:
+        merged = upsert(transaction.read(stored, touched), with_audit_times(batch, run_at), ["id"])
+        transaction.replace_partitions(stored, touched, merged)
+
+    with keeping_keys_unique(transaction, table):
+        if layout:
+            write(_checked_partitions(table, batch, layout))
+        else:
+            # All of a table without a layout is rewritten, so the write need not wait.
+            check = partial(_checked_partitions, table, batch, BY_ID)
+            run_together(transaction.spark, [check, partial(write, Partitions(BY_ID, frozenset()))])
+
+
+def _checked_partitions(table: Table, batch: DataFrame, layout: Layout) -> Partitions:
+    """The partitions that a batch touches. Raises `DuplicateKeyError` if it repeats an id."""
+    copies = batch.groupBy("id").agg(F.expr("count(*) AS n"), F.expr(f"min({layout.sql}) AS part"))
+    most = dict(copies.groupBy("part").max("n").collect())
+    if any(n > 1 for n in most.values()):
+        raise DuplicateKeyError(f"The rows to write repeat values of {table.name}.id")
+    return Partitions(layout, frozenset(most))

@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.plans.extraction import Delivery
 from starmart.plans.opinion_sample import OpinionSample, append_sample
 from starmart.plans.options import LoadAborted, LoadOptions
-from starmart.plans.preflight import require_unique_keys
 from starmart.plans.staging import stage_sources
 from starmart.plans.star import load_staged
+from starmart.plans.summary import star_change
+from starmart.plans.unique_keys import require_unique_keys
 from starmart.session import small_frame
 from starmart.sources.base import Source
 from starmart.storage.warehouse import Transaction, Warehouse
@@ -80,11 +81,11 @@ def run_etl(
     Staging is published on its own, so after a stop or an abort `skip_extract` loads from it again
     without touching any source. Raises `RunFailed` if the load aborts.
     """
-    require_unique_keys(warehouse, SALES_DIMENSIONS, options)
+    require_unique_keys(warehouse, SALES_DIMENSIONS)
     deliveries = [] if skip_extract else stage_sources(warehouse, sources, options)
     tables = (DIM_PRODUCT, DIM_CUSTOMER, SALES_FACT)
     try:
-        with warehouse.transaction() as transaction:
+        with star_change(warehouse) as transaction:
             n_offenders = _load(transaction, options)
     except LoadAborted as abort:
         counts = warehouse.snapshot().row_counts(*tables)
@@ -106,9 +107,9 @@ def reload_facts(
     Clearing and loading are published together, so the old facts stay readable until the new ones
     are valid, and for good if this raises `LoadAborted`.
     """
-    require_unique_keys(warehouse, DIMENSIONS, options)
+    require_unique_keys(warehouse, DIMENSIONS, options.allow_repeated_channels)
     deliveries = [] if skip_extract else stage_sources(warehouse, sources, options)
-    with warehouse.transaction() as transaction:
+    with star_change(warehouse) as transaction:
         removed = clear_facts(transaction)
         n_offenders = _load(transaction, options)
         append_sample(transaction, sample, options)

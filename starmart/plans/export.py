@@ -11,8 +11,8 @@ from starmart.operators.constraints import Rule, accepted, foreign_key, not_null
 from starmart.operators.joins import splittable_join
 from starmart.operators.merge import last_per_key, union_all
 from starmart.plans.options import LoadOptions
-from starmart.plans.preflight import require_unique_keys
 from starmart.plans.quarantine import NOT_EXPORTED, entries, renew, verdicts
+from starmart.plans.unique_keys import require_unique_keys
 from starmart.sources.base import ARRIVAL, Source
 from starmart.sources.database import DATABASE_TABLES, Database, database_names
 from starmart.storage.warehouse import Warehouse
@@ -42,8 +42,8 @@ def export_star(warehouse: Warehouse, target: Database) -> DataFrame:
     mandatory value, refers to a row that is not exported, or is a channel whose name also has a
     lower id. The totals describe the target as it is read back.
     """
-    options, tables = LoadOptions(allow_repeated_channels=True), (*DIMENSIONS, *FACTS)
-    require_unique_keys(warehouse, tables, options)
+    options, tables = LoadOptions(), (*DIMENSIONS, *FACTS)
+    require_unique_keys(warehouse, tables, allow_repeated_channels=True)
     exported, findings = {}, []
     with warehouse.transaction() as transaction:
         for table in tables:

@@ -12,8 +12,9 @@ from starmart.operators.constraints import Rule, accepted, domain, foreign_key,
 from starmart.operators.ordering import number_rows
 from starmart.plans.dimensions import fill_calendar, missing_days, stored_calendar, with_audit_times
 from starmart.plans.options import LoadOptions, abort_if_strict
-from starmart.plans.preflight import require_unique_keys
 from starmart.plans.quarantine import set_aside, verdicts
+from starmart.plans.summary import star_change
+from starmart.plans.unique_keys import require_unique_keys
 from starmart.session import run_together
 from starmart.storage.scratch import temporary_copies
 from starmart.storage.warehouse import Snapshot, Transaction, Warehouse
@@ -57,13 +58,8 @@ def check_opinions(feed: DataFrame, star: Snapshot, days: DataFrame | None = Non
 def open_opinion_star(transaction: Transaction, options: LoadOptions) -> None:
     """Create missing tables and calendar days, and fail if a dimension repeats a key."""
     transaction.create(*OPINION_STAR)
-    run_together(
-        transaction.spark,
-        [
-            lambda: require_unique_keys(transaction.warehouse, DIMENSIONS, options),
-            lambda: fill_calendar(transaction, options.years),
-        ],
-    )
+    require_unique_keys(transaction, DIMENSIONS, options.allow_repeated_channels)
+    fill_calendar(transaction, options.years)
 
 
 @temporary_copies()
@@ -72,7 +68,7 @@ def append_opinions(warehouse: Warehouse, feed: DataFrame, options: LoadOptions)
 
     Ids continue after the fact's highest, without gaps, in the order of `opinion_no`.
     """
-    with warehouse.transaction() as transaction:
+    with star_change(warehouse) as transaction:
         days = transaction.read(DIM_DATE).union(missing_days(transaction, options.years))
         # Redelivered rows are equal, so their place in the scan lets many of them span ranges.
         copies = feed.selectExpr("*", "monotonically_increasing_id() AS copy_no")

@@ -77,7 +77,7 @@ def append_sample(transaction: Transaction, sample: OpinionSample, options: Load
     keys = valid_keys(transaction, sample.years)
     if keys["producto_id"].isEmpty() or keys["fecha_id"].isEmpty():
         return 0
-    seed_channels(transaction, options.run_at)
+    seed_channels(transaction, options.run_at, options.allow_repeated_channels)
     opinions = draw_opinions(valid_keys(transaction, sample.years), sample)
     numbered = opinions.selectExpr(f"number + {transaction.highest_id(OPINION_FACT)} AS id", "*")
     n_appended = transaction.append(OPINION_FACT, with_audit_times(numbered, options.run_at))

@@ -20,6 +20,7 @@ class LoadOptions:
         years: The years that the stored calendar must have. Facts on days it lacks are violations.
         allow_empty: Whether a run may empty the sales fact because no source had any record.
         allow_repeated_channels: Whether opinions may be loaded although two channels share a name.
+        rows_per_task: The fewest lines that get a staging bucket, or a range of ids, of their own.
     """
 
     strict: bool = True
@@ -27,6 +28,7 @@ class LoadOptions:
     years: Years = CALENDAR_YEARS
     allow_empty: bool = False
     allow_repeated_channels: bool = False
+    rows_per_task: int = 1 << 17
 
 
 class LoadAborted(RuntimeError):

@@ -2,20 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from starmart.operators.constraints import DuplicateKeyError, repeated_values
-from starmart.plans.options import LoadOptions
+from starmart.plans.unique_keys import key_faults, key_name, unique_keys
 from starmart.session import run_together, small_frame
 from starmart.sources.base import ENTITIES, Entity
 from starmart.sources.csv_files import CsvSource
-from starmart.storage.warehouse import Snapshot, Warehouse
-from starmart.tables import DIM_CHANNEL, DIMENSIONS, SALES_FACT, Table
-
-Key = tuple[Table, str]
+from starmart.storage.warehouse import Warehouse
+from starmart.tables import DIMENSIONS, SALES_FACT
 
 
 def preflight(warehouse: Warehouse, exports: CsvSource) -> DataFrame:
@@ -34,43 +30,8 @@ def preflight(warehouse: Warehouse, exports: CsvSource) -> DataFrame:
 
     checks = [partial(check_file, entity) for entity in ENTITIES]
     *findings, faults = run_together(star.spark, [*checks, partial(key_faults, star, keys)])
-    for subject in map(_subject, keys):
+    for subject in map(key_name, keys):
         outcome = "refused" if subject in faults else "passed"
         findings.append((subject, outcome, *faults.get(subject, (0, 0))))
     ddl = "subject string, outcome string, n_faults bigint, n_rows bigint"
     return small_frame(star.spark, findings, ddl)
-
-
-def require_unique_keys(
-    warehouse: Warehouse, tables: Sequence[Table], options: LoadOptions
-) -> None:
-    """Raise `DuplicateKeyError`, in any mode, if one of these tables repeats a unique key.
-
-    A repeated id would multiply fact rows in every join. Files are checked only once.
-    """
-    star = warehouse.snapshot()
-    excused = [(DIM_CHANNEL, "nombre")] if options.allow_repeated_channels else []
-    versions = {
-        (column, *star.paths(table)): (table, column)
-        for table, column in unique_keys(tables)
-        if star.paths(table) and (table, column) not in excused
-    }
-    unchecked = [key for version, key in versions.items() if version not in warehouse.known_unique]
-    if unchecked and (faults := key_faults(star, unchecked)):
-        raise DuplicateKeyError(f"Values are repeated in {', '.join(sorted(faults))}")
-    warehouse.known_unique.update(versions)
-
-
-def unique_keys(tables: Sequence[Table]) -> list[Key]:
-    return [(table, column) for table in tables for column in (*table.key, *table.unique)]
-
-
-def key_faults(star: Snapshot, keys: Sequence[Key]) -> dict[str, tuple[int, int]]:
-    """For each 'table.column' with repeats, the number of repeated values and of their rows."""
-    columns = {_subject((table, name)): star.read(table).select(name) for table, name in keys}
-    return {row.subject: (row.n_faults, row.n_rows) for row in repeated_values(columns).collect()}
-
-
-def _subject(key: Key) -> str:
-    table, column = key
-    return f"{table.name}.{column}"

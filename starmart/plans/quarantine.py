@@ -24,11 +24,11 @@ HELD_LINES = Partitions(_BY_LIFETIME, frozenset([1]))
 NOT_EXPORTED = Partitions(_BY_LIFETIME, frozenset([2]))
 
 
-def verdicts(rows: DataFrame, entity: str) -> DataFrame:
-    """Checked rows of any shape as (entity, reason, record), so that they can be united."""
+def verdicts(rows: DataFrame, entity: str, *keep: str) -> DataFrame:
+    """Checked rows of any shape as (entity, reason, record), and what else is to `keep`."""
     columns = [column for column in rows.columns if column != REASON]
     record = "record" if "record" in columns else json_of(f"struct({', '.join(columns)})")
-    return rows.selectExpr(f"'{entity}' AS entity", REASON, f"{record} AS record")
+    return rows.selectExpr(f"'{entity}' AS entity", REASON, f"{record} AS record", *keep)
 
 
 def entries(checked: DataFrame, step: str, run_at: datetime) -> DataFrame:

@@ -9,14 +9,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.constraints import accepted, rejected, validate
-from starmart.operators.joins import splittable_join
+from starmart.operators.merge import absent_from
 from starmart.operators.ordering import number_rows
 from starmart.plans.dimensions import fill_calendar, with_audit_times
 from starmart.plans.options import LoadOptions
-from starmart.plans.preflight import require_unique_keys
 from starmart.plans.quarantine import HELD_LINES, renew
-from starmart.plans.sales_fact import held_lines, line_rules, order_rules
-from starmart.storage.layout import BY_ORDER
+from starmart.plans.sales_fact import SUPERSEDED_ORDERS, held_lines, line_rules, order_rules
+from starmart.plans.summary import star_change
+from starmart.plans.unique_keys import require_unique_keys
+from starmart.storage.layout import SALES_LAYOUT
 from starmart.storage.scratch import temporary_copies
 from starmart.storage.warehouse import Transaction, Warehouse
 from starmart.tables import QUARANTINE, SALES_DIMENSIONS, SALES_FACT
@@ -36,8 +37,8 @@ def replay_quarantine(warehouse: Warehouse, options: LoadOptions) -> ReplayRepor
     Those that pass are appended to the fact and leave the quarantine in the same step. The others
     stay, with their present reason. No source is read, and a second replay changes nothing.
     """
-    require_unique_keys(warehouse, SALES_DIMENSIONS, options)
-    with warehouse.transaction() as transaction:
+    require_unique_keys(warehouse, SALES_DIMENSIONS)
+    with star_change(warehouse) as transaction:
         fill_calendar(transaction, options.years)
         rules = [*order_rules(transaction), *line_rules(transaction)]
         checked = validate(held_lines(transaction).drop("reason"), rules)
@@ -46,7 +47,7 @@ def replay_quarantine(warehouse: Warehouse, options: LoadOptions) -> ReplayRepor
         released, left = accepted(numbered), rejected(numbered).select(*QUARANTINE.columns)
         _drop_restated_rows(transaction, released)
         sales = with_audit_times(released, options.run_at)
-        report = ReplayReport(transaction.append(SALES_FACT, sales, BY_ORDER), left.count())
+        report = ReplayReport(transaction.append(SALES_FACT, sales, SALES_LAYOUT), left.count())
         renew(transaction, HELD_LINES, left)
     log.info("Released %d lines and left %d in the quarantine", *report)
     return report
@@ -54,14 +55,12 @@ def replay_quarantine(warehouse: Warehouse, options: LoadOptions) -> ReplayRepor
 
 def _drop_restated_rows(transaction: Transaction, released: DataFrame) -> None:
     """A merge keeps an order's old rows while all its new lines are held. Now they must go."""
-    held_since = released.groupBy("id_pedido").agg(F.min("run_at").alias("held_since"))
-    is_older = "held_since IS NOT NULL AND (creado_en IS NULL OR creado_en < held_since)"
-
-    def marked(sales: DataFrame) -> DataFrame:
-        return splittable_join(sales, held_since, ["id_pedido"], "left")
-
-    nearby = transaction.read(SALES_FACT, BY_ORDER.touched_by(released))
-    touched = BY_ORDER.touched_by(marked(nearby).where(is_older))
+    if transaction.is_empty(SUPERSEDED_ORDERS):
+        return
+    superseded = transaction.read(SUPERSEDED_ORDERS)
+    restated = superseded.join(released, "id_pedido", "left_semi")
+    touched = SALES_LAYOUT.touched_by(restated)
     if touched.numbers:
-        current = marked(transaction.read(SALES_FACT, touched)).where(f"NOT ({is_older})")
-        transaction.replace_partitions(SALES_FACT, touched, current)
+        others = absent_from(transaction.read(SALES_FACT, touched), restated, ["id_pedido"])
+        transaction.replace_partitions(SALES_FACT, touched, others)
+        transaction.replace(SUPERSEDED_ORDERS, absent_from(superseded, released, ["id_pedido"]))

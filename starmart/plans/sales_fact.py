@@ -3,24 +3,28 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import key_from_text
-from starmart.operators.constraints import Rule, accepted, foreign_key, not_null, validate
-from starmart.operators.merge import absent_from
-from starmart.operators.ordering import number_rows
+from starmart.operators.constraints import Rule, accepted, foreign_key, narrowed, not_null, validate
+from starmart.operators.merge import absent_from, union_all
+from starmart.operators.ordering import KeyRanges
 from starmart.plans.dimensions import fill_calendar, stored_calendar, with_audit_times
 from starmart.plans.extraction import extract_all
 from starmart.plans.options import LoadOptions, abort_if_strict
-from starmart.plans.preflight import require_unique_keys
 from starmart.plans.quarantine import HELD_LINES, IS_HELD_LINE, entries, renew, set_aside, verdicts
 from starmart.plans.staging import consolidate
+from starmart.plans.summary import star_change
+from starmart.plans.unique_keys import require_unique_keys
 from starmart.session import run_together
 from starmart.sources.base import ARRIVAL, LINES, ORDERS, Source
-from starmart.storage.layout import BY_ORDER, Layout
-from starmart.storage.scratch import temporary_copies
+from starmart.storage.clustering import Clustering
+from starmart.storage.layout import SALES_LAYOUT, Layout
+from starmart.storage.scratch import materialize, temporary_copies
 from starmart.storage.warehouse import Snapshot, Transaction, Warehouse
 from starmart.tables import (
     DIM_CUSTOMER,
@@ -29,8 +33,20 @@ from starmart.tables import (
     SALES_DIMENSIONS,
     SALES_FACT,
     SALES_STAR,
+    Table,
 )
 
+# Orders whose old rows a merge has kept only because all their new lines are held.
+SUPERSEDED_ORDERS = Table("pedidos_sustituidos", "id_pedido bigint", ("id_pedido",))
+
+
+class _Prepared(NamedTuple):
+    """The valid lines as fact rows, and the others as entries for the quarantine."""
+
+    sales: DataFrame
+    held: DataFrame
+    n_held: int
+
 
 def order_rules(star: Snapshot) -> list[Rule]:
     """What the fact demands of a line's order."""
@@ -57,15 +73,16 @@ def match_lines(orders: DataFrame, lines: DataFrame, star: Snapshot) -> DataFram
 
     The result has the fact's columns and a `reason` where a line may not be loaded. Lines without
     an order and orders without lines vanish. The order's status does not matter, and amounts are
-    copied, never recomputed.
+    copied, never recomputed. Only distinct keys meet the dimensions, so checking moves no line.
     """
-    dated = orders.select(
-        "id_pedido",
-        F.expr("id_cliente AS cliente_id"),
-        key_from_text("fecha").alias("fecha_id"),
-    )
-    sold = lines.withColumnRenamed("id_producto", "producto_id")
-    return validate(sold.join(validate(dated, order_rules(star)), "id_pedido"), line_rules(star))
+    dated, sold = _dated(orders), _sold(lines)
+
+    def check(rows: DataFrame, rules: Sequence[Rule]) -> list[Rule]:
+        return run_together(star.spark, [partial(narrowed, rule, rows) for rule in rules])
+
+    checks = [partial(check, dated, order_rules(star)), partial(check, sold, line_rules(star))]
+    for_orders, for_lines = run_together(star.spark, checks)
+    return validate(sold.join(validate(dated, for_orders), "id_pedido"), for_lines)
 
 
 def refresh_sales(
@@ -75,25 +92,42 @@ def refresh_sales(
     options: LoadOptions,
     n_earlier_offenders: int = 0,
 ) -> int:
-    """Replace the fact, and the quarantine's held lines, of which it returns the number."""
-    sales, held = _prepare(transaction, orders, lines, options, 0, n_earlier_offenders)
+    """Replace the fact, and the quarantine's held lines, of which it returns the number.
+
+    The rows go from the stored orders and lines straight into the fact, which is written once.
+    """
+    keys = union_all([_dated(orders), _sold(lines).select("producto_id")])
+    steps = [
+        partial(_prepare, transaction, orders, lines, options, 0, n_earlier_offenders),
+        partial(Clustering.fit, SALES_LAYOUT, keys),
+    ]
+    (sales, held, n_held), clustering = run_together(transaction.spark, steps)
     steps = [
-        held.count,
-        lambda: renew(transaction, HELD_LINES, held),
-        lambda: transaction.replace(SALES_FACT, sales, BY_ORDER),
+        partial(renew, transaction, HELD_LINES, held),
+        partial(transaction.replace, SALES_FACT, sales, SALES_LAYOUT, clustering),
     ]
-    return run_together(transaction.spark, steps)[0]
+    run_together(transaction.spark, steps)
+    if transaction.has(SUPERSEDED_ORDERS):
+        transaction.truncate(SUPERSEDED_ORDERS)
+    return n_held
+
+
+def cluster_sales(warehouse: Warehouse) -> int:
+    """Store an adopted fact as every load stores it, ready for lookups, and count its rows."""
+    with star_change(warehouse) as transaction:
+        return transaction.compact(SALES_FACT, SALES_LAYOUT)
 
 
 @temporary_copies()
 def merge_sources(warehouse: Warehouse, sources: Sequence[Source], options: LoadOptions) -> None:
     """`merge_orders` with what the sources deliver. Staging keeps the last full extraction."""
-    require_unique_keys(warehouse, SALES_DIMENSIONS, options)
+    require_unique_keys(warehouse, SALES_DIMENSIONS)
     deliveries = extract_all(warehouse, sources, options, [ORDERS, LINES])
     suppliers = {e: [d for d in deliveries if d.has_records(e)] for e in (ORDERS, LINES)}
     if all(suppliers.values()):
-        orders, lines = (consolidate(e, found).drop("fuente") for e, found in suppliers.items())
-        merge_orders(warehouse, orders, lines, options)
+        merged = (consolidate(e, found).drop("fuente") for e, found in suppliers.items())
+        stored = run_together(warehouse.spark, [partial(materialize, rows) for rows in merged])
+        merge_orders(warehouse, *stored, options)
 
 
 @temporary_copies()
@@ -102,31 +136,30 @@ def merge_orders(
     orders: DataFrame,
     lines: DataFrame,
     options: LoadOptions,
-    layout: Layout = BY_ORDER,
+    layout: Layout = SALES_LAYOUT,
 ) -> int:
     """Replace the fact's rows of every order that has a valid new line; leave the rest alone.
 
     Only those orders' partitions are read and written. Returns the id that the new rows follow.
     """
-    require_unique_keys(warehouse, SALES_DIMENSIONS, options)
-    with warehouse.transaction() as transaction:
+    require_unique_keys(warehouse, SALES_DIMENSIONS)
+    with star_change(warehouse) as transaction:
         transaction.create(*SALES_STAR)
         fill_calendar(transaction, options.years)
         highest_id = transaction.highest_id(SALES_FACT)
-        sales, held = _prepare(transaction, orders, lines, options, highest_id)
-        touched = layout.touched_by(sales)
-        others = absent_from(transaction.read(SALES_FACT, touched), sales, ["id_pedido"])
-        merged = others.unionByName(sales.select(*SALES_FACT.columns))
-        delivered = sales.select("id_pedido").union(with_line_values(held).select("id_pedido"))
-        still_held = absent_from(held_lines(transaction), delivered, ["id_pedido"])
+        sales, held, _ = _prepare(transaction, orders, lines, options, highest_id)
+        sales = materialize(sales.select(*SALES_FACT.columns), "sales")
+        placed, waiting = sales.select("id_pedido"), with_line_values(held).select("id_pedido")
+        still_held = absent_from(held_lines(transaction), placed.union(waiting), ["id_pedido"])
         held = still_held.select(*QUARANTINE.columns).unionByName(held)
-        run_together(
-            warehouse.spark,
-            [
-                lambda: transaction.replace_partitions(SALES_FACT, touched, merged),
-                lambda: renew(transaction, HELD_LINES, held),
-            ],
-        )
+        restated = transaction.read(SUPERSEDED_ORDERS).union(waiting)
+        superseded = absent_from(restated, placed, ["id_pedido"]).distinct()
+        steps = [
+            partial(_replace_orders, transaction, sales, layout),
+            partial(renew, transaction, HELD_LINES, held),
+            partial(transaction.replace, SUPERSEDED_ORDERS, superseded),
+        ]
+        run_together(warehouse.spark, steps)
     return highest_id
 
 
@@ -142,6 +175,23 @@ def with_line_values(held: DataFrame) -> DataFrame:
     return held.select("*", F.inline(F.array(F.from_json("record", ddl))))
 
 
+def _dated(orders: DataFrame) -> DataFrame:
+    day = key_from_text("fecha").alias("fecha_id")
+    return orders.select("id_pedido", F.expr("id_cliente AS cliente_id"), day)
+
+
+def _sold(lines: DataFrame) -> DataFrame:
+    return lines.withColumnRenamed("id_producto", "producto_id")
+
+
+def _replace_orders(transaction: Transaction, sales: DataFrame, layout: Layout) -> None:
+    touched = layout.touched_by(sales)
+    nearby = transaction.read(SALES_FACT, touched)
+    clustering = Clustering.fit(layout, nearby.union(sales)) if layout.clustered_by else None
+    merged = absent_from(nearby, sales, ["id_pedido"]).unionByName(sales)
+    transaction.replace_partitions(SALES_FACT, touched, merged, clustering)
+
+
 def _prepare(
     transaction: Transaction,
     orders: DataFrame,
@@ -149,21 +199,32 @@ def _prepare(
     options: LoadOptions,
     after_id: int,
     n_earlier_offenders: int = 0,
-) -> tuple[DataFrame, DataFrame]:
-    """The valid lines as fact rows, and the others as entries for the quarantine.
+) -> _Prepared:
+    """Ids follow `after_id` without gaps, by order, product and, for repeated lines, arrival.
 
-    Ids follow `after_id` without gaps, by order, product and, for repeated lines, arrival. A strict
-    load looks for offenders first, so that it aborts without having sorted anything.
+    One pass gathers the offenders and counts the valid lines of each range of ids. A strict load
+    aborts right there, without having sorted anything.
     """
-    checked = match_lines(orders, lines, transaction)
-    if options.strict:
-        offenders = verdicts(checked, SALES_FACT.name)
-        n_offenders = set_aside(transaction.warehouse, offenders, "aborted load", options.run_at)
-        abort_if_strict(n_earlier_offenders + n_offenders, options)
-    # Offenders sort last, so one stored pass serves the ids and the quarantine.
-    order = [F.expr("reason IS NOT NULL"), "id_pedido", "producto_id"]
-    if ARRIVAL in lines.columns:
-        order.append(ARRIVAL)
-    numbered = number_rows(checked, order, "id", after_id)
-    held = entries(verdicts(numbered.drop("id"), SALES_FACT.name), "load", options.run_at)
-    return with_audit_times(accepted(numbered), options.run_at), held
+    key = ["id_pedido", "producto_id", *[ARRIVAL] * (ARRIVAL in lines.columns)]
+    steps = [
+        partial(match_lines, orders, lines, transaction),
+        partial(KeyRanges.cut, _sold(lines), key, options.rows_per_task),
+    ]
+    checked, ranges = run_together(transaction.spark, steps)
+    seen = Observation()
+    census = (
+        verdicts(checked, SALES_FACT.name, f"{ranges.sql} AS range_no")
+        .groupBy("range_no", "entity", "reason", F.expr("nvl2(reason, record, NULL) AS record"))
+        .count()
+        .observe(seen, F.expr("coalesce(sum(nvl2(reason, count, 0)), 0) AS n_held"))
+    )
+    census, n_held = materialize(census, "census"), seen.get["n_held"]
+    copies = "explode(array_repeat(record, int(nvl2(reason, count, 0)))) AS record"
+    offenders = census.selectExpr("entity", "reason", copies)
+    if options.strict and n_held:
+        set_aside(transaction.warehouse, offenders, "aborted load", options.run_at)
+    abort_if_strict(n_earlier_offenders + n_held, options)
+    sizes = dict(accepted(census).select("range_no", "count").collect()) if ranges.count > 1 else {}
+    numbered = ranges.number(accepted(checked), sizes, "id", after_id)
+    held = entries(offenders, "load", options.run_at)
+    return _Prepared(with_audit_times(numbered, options.run_at), held, n_held)

@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import utc_literal
-from starmart.operators.merge import priority_union
+from starmart.operators.merge import priority_union, union_all
 from starmart.plans.extraction import Delivery, extract_all
 from starmart.plans.options import LoadOptions
-from starmart.session import run_together, small_frame
-from starmart.sources.base import ARRIVAL, ENTITIES, Entity, Source
+from starmart.session import run_together, small_frame, task_count
+from starmart.sources.base import ARRIVAL, ENTITIES, LINES, ORDERS, Entity, Source
+from starmart.storage.buckets import Buckets
 from starmart.storage.scratch import shared_folder
 from starmart.storage.warehouse import Snapshot, Transaction, Warehouse
 from starmart.tables import EXTRACTION_AUDIT
@@ -22,6 +23,7 @@ _COUNTS = (
     "fuente string, entidad string, n_extracted bigint, n_rejected bigint, n_staged bigint, "
     "problem string"
 )
+_SAMPLES_PER_BUCKET = 200
 
 
 def stage_sources(
@@ -32,14 +34,16 @@ def stage_sources(
 ) -> list[Delivery]:
     """Empty staging and fill it from the sources, of which later ones beat earlier ones.
 
-    The counts per source and entity are added to the extraction audit.
+    The counts per source and entity are added to the extraction audit. Orders and lines are stored
+    in the same buckets by the shuffle that merges them, so the load joins them where they lie.
     """
     # Without a shared folder the run must fail, so find out before emptying anything.
     shared_folder(warehouse.spark)
     reset_staging(warehouse, entities)
     deliveries = extract_all(warehouse, sources, options, entities)
+    buckets = dict.fromkeys((ORDERS, LINES), _order_buckets(deliveries, options))
     with warehouse.transaction() as transaction:
-        writes = [partial(_stage, transaction, entity, deliveries) for entity in entities]
+        writes = [partial(_stage, transaction, e, deliveries, buckets.get(e)) for e in entities]
         n_staged = dict(zip(entities, run_together(warehouse.spark, writes)))
         counts = [
             (
@@ -86,10 +90,12 @@ def merge_delivery(warehouse: Warehouse, delivery: Delivery, replace_source: boo
         run_together(warehouse.spark, [partial(merge, transaction, entity) for entity in entities])
 
 
-def consolidate(entity: Entity, deliveries: Sequence[Delivery]) -> DataFrame:
+def consolidate(
+    entity: Entity, deliveries: Sequence[Delivery], buckets: Buckets | None = None
+) -> DataFrame:
     """The winning record of every key, tagged with its source."""
     tagged = [_tagged(delivery, entity) for delivery in deliveries]
-    return priority_union(tagged, entity.key, ARRIVAL)
+    return priority_union(tagged, entity.key, ARRIVAL, buckets and buckets.deal)
 
 
 def read_staged(snapshot: Snapshot, entity: Entity) -> DataFrame:
@@ -101,8 +107,30 @@ def _tagged(delivery: Delivery, entity: Entity) -> DataFrame:
     return delivery.records[entity].withColumn("fuente", F.lit(delivery.tag))
 
 
+def _order_buckets(deliveries: Sequence[Delivery], options: LoadOptions) -> Buckets | None:
+    """None if the lines are few, or if one order would fill a bucket by itself.
+
+    Spark can split a hot key in a shuffle but not in a bucket, so such lines are better shuffled.
+    """
+    found = [(d, e) for d in deliveries for e in (ORDERS, LINES) if d.has_records(e)]
+    n_lines = sum(delivery.n_extracted.get(LINES, 0) for delivery in deliveries)
+    if not n_lines:
+        return None
+    ids = union_all(delivery.records[entity].select("id_pedido") for delivery, entity in found)
+    count = task_count(ids.sparkSession, n_lines, options.rows_per_task)
+    if count == 1:
+        return None
+    share = min(1.0, _SAMPLES_PER_BUCKET * count / n_lines)
+    sizes = ids.sample(share, seed=0).groupBy("id_pedido").count()
+    is_even = sizes.where(F.col("count") > share * n_lines / count).isEmpty()
+    return Buckets("id_pedido", count) if is_even else None
+
+
 def _stage(
-    transaction: Transaction, entity: Entity, deliveries: Sequence[Delivery]
+    transaction: Transaction,
+    entity: Entity,
+    deliveries: Sequence[Delivery],
+    buckets: Buckets | None,
 ) -> dict[str, int]:
     """Write one staging table and count its rows per source."""
     deliveries = [delivery for delivery in deliveries if delivery.has_records(entity)]
@@ -110,5 +138,9 @@ def _stage(
         return {}
     tally = Observation()
     counters = [F.count_if(F.col("fuente") == d.tag).alias(d.tag) for d in deliveries]
-    transaction.replace(entity.staging, consolidate(entity, deliveries).observe(tally, *counters))
+    winners = consolidate(entity, deliveries, buckets).observe(tally, *counters)
+    if buckets:
+        transaction.replace_in_buckets(entity.staging, winners, buckets)
+    else:
+        transaction.replace(entity.staging, winners)
     return dict(tally.get)

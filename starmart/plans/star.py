@@ -12,9 +12,10 @@ from starmart.operators.merge import last_per_key
 from starmart.plans.dimensions import fill_calendar, upsert_customers, upsert_products
 from starmart.plans.extraction import extract
 from starmart.plans.options import LoadAborted, LoadOptions, abort_if_strict
-from starmart.plans.preflight import require_unique_keys
 from starmart.plans.sales_fact import refresh_sales
 from starmart.plans.staging import read_staged
+from starmart.plans.summary import star_change
+from starmart.plans.unique_keys import require_unique_keys
 from starmart.session import run_together
 from starmart.sources.base import (
     ARRIVAL,
@@ -27,7 +28,7 @@ from starmart.sources.base import (
     MissingFieldError,
     Source,
 )
-from starmart.storage.scratch import temporary_copies
+from starmart.storage.scratch import materialize, temporary_copies
 from starmart.storage.warehouse import Transaction, Warehouse
 from starmart.tables import SALES_DIMENSIONS, SALES_STAR, STAGING
 
@@ -39,7 +40,8 @@ def load_star(
     """Upsert the batch's dimensions and replace the fact; returns the rows quarantined.
 
     A dimension that the batch lacks is left alone, and so is the fact unless the batch has both
-    orders and lines. Raises `LoadAborted` if the load is strict and any row offends.
+    orders and lines. Those are read more than once, so they should be stored. Raises `LoadAborted`
+    if the load is strict and any row offends.
     """
     transaction.create(*SALES_STAR)
     n_offenders = _load_dimensions(transaction, batch, options)
@@ -69,7 +71,7 @@ def load_direct(warehouse: Warehouse, source: Source, options: LoadOptions) -> i
     """
     try:
         source.require_columns(warehouse.spark)
-        require_unique_keys(warehouse, SALES_DIMENSIONS, options)
+        require_unique_keys(warehouse, SALES_DIMENSIONS)
         delivery = extract(warehouse, source, replace(options, strict=False))
     except MissingFieldError as error:
         raise LoadAborted(str(error)) from error
@@ -79,7 +81,9 @@ def load_direct(warehouse: Warehouse, source: Source, options: LoadOptions) -> i
         entity: rows if entity is LINES else last_per_key(rows, entity.key, [ARRIVAL]).drop(ARRIVAL)
         for entity, rows in delivery.records.items()
     }
-    with warehouse.transaction() as transaction:
+    if ORDERS in batch and LINES in batch:
+        batch[ORDERS] = materialize(batch[ORDERS], ORDERS.name)
+    with star_change(warehouse) as transaction:
         return n_unreadable + load_star(transaction, batch, options)
 
 
@@ -87,10 +91,9 @@ def _load_dimensions(
     transaction: Transaction, batch: Mapping[Entity, DataFrame], options: LoadOptions
 ) -> int:
     """Write the three dimensions side by side; returns the products quarantined."""
+    require_unique_keys(transaction, SALES_DIMENSIONS)
 
     def products() -> int:
-        # Only this step publishes anything before the load ends, so the keys are checked here.
-        require_unique_keys(transaction.warehouse, SALES_DIMENSIONS, options)
         return upsert_products(transaction, batch[PRODUCTS], options) if PRODUCTS in batch else 0
 
     steps = [products, partial(fill_calendar, transaction, options.years)]

@@ -12,11 +12,12 @@ from starmart.tables import DIM_DATE
 def run_sql(star: Snapshot, query: str, limit: int | None = 14) -> DataFrame:
     """The first `limit` rows, or all for None, of a query that names warehouse tables.
 
-    The calendar is there even if no load has stored it yet. The names are bound for this query
-    alone, and only a query parses in its place, so neither session nor warehouse can change.
+    The calendar is there even if no load has stored it yet, and a summary that is out of step is
+    not. The names are bound for this query alone, and only a query parses in its place, so neither
+    session nor warehouse can change.
     """
     tables = {DIM_DATE.name: calendar(star.spark)}
-    tables.update({table.name: star.read(table) for table in star.tables})
+    tables.update({t.name: star.read(t) for t in star.tables if not star.is_stale(t)})
     bindings = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in tables)
     body = query.strip().rstrip(";").replace("{", "{{").replace("}", "}}")
     answer = star.spark.sql(f"WITH {bindings} (\n{body}\n)", **tables)

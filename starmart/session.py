@@ -49,6 +49,11 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
     return [future.result() for future in futures]
 
 
+def task_count(spark: SparkSession, n_rows: int, rows_per_task: int) -> int:
+    """How many tasks so many rows are worth, from one to the session's shuffle partitions."""
+    return max(1, min(n_rows // rows_per_task, int(spark.conf.get("spark.sql.shuffle.partitions"))))
+
+
 def empty_frame(spark: SparkSession, ddl: str) -> DataFrame:
     """A DataFrame with these columns and no rows."""
     nulls = ", ".join(f"NULL::{kind} AS {name}" for name, kind in column_types(ddl).items())

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
@@ -12,11 +12,15 @@ class Layout:
     """Ranges of `width` values of `key`, a whole-number SQL expression, dealt over `count` folders.
 
     Neighbouring ids share a partition, and however the ids are spread there are at most `count`.
+    Inside a partition, rows lie close to those with similar `clustered_by` values, and each row
+    group has Bloom filters for the columns that it is `filtered_by`. All are whole numbers.
     """
 
     key: str
     width: int = 1
     count: int = 4096
+    clustered_by: tuple[str, ...] = ()
+    filtered_by: tuple[str, ...] = ()
 
     @property
     def sql(self) -> str:
@@ -37,3 +41,11 @@ class Partitions:
 
 # Order ids grow with time, so recent orders lie in one or two partitions.
 BY_ORDER = Layout("id_pedido", width=1 << 20)
+BY_ID = Layout("id", width=1 << 18)
+
+# An order's lines share their day and customer, so they stay together without an axis of their own.
+SALES_LAYOUT = replace(
+    BY_ORDER,
+    clustered_by=("fecha_id", "producto_id", "cliente_id"),
+    filtered_by=("id_pedido", "producto_id", "cliente_id"),
+)

@@ -6,6 +6,7 @@ import json
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass, field
 
+from starmart.storage.buckets import Buckets
 from starmart.storage.layout import Layout, Partitions
 from starmart.tables import Table
 
@@ -15,7 +16,9 @@ class Stored:
     """A table's entry in a manifest.
 
     `parts` maps each Parquet path to its partition under `layout`, or to None if it may hold rows
-    of any. `n_rows` and `highest_id` are None where only reading the table would tell.
+    of any. `n_rows` and `highest_id` are None where only reading the table would tell. The
+    `unique` columns are known to repeat no value in exactly these parts, and a single part may lie
+    in `buckets`.
     """
 
     table: Table
@@ -23,6 +26,8 @@ class Stored:
     layout: Layout | None = None
     n_rows: int | None = 0
     highest_id: int | None = None
+    unique: tuple[str, ...] = ()
+    buckets: Buckets | None = None
 
     def paths(self, only: Partitions | None = None) -> list[str]:
         """All parts, or those that may hold rows of these partitions."""
@@ -50,21 +55,29 @@ class Stored:
 
 @dataclass
 class Manifest:
-    """One state of the warehouse: its tables, and the last batch each stream has applied."""
+    """One state of the warehouse: its tables, and the last batch each stream has applied.
+
+    `bases` holds, for each derived table, the parts of the tables that it was made from.
+    """
 
     version: int = 0
     tables: dict[str, Stored] = field(default_factory=dict)
     batches: dict[str, int] = field(default_factory=dict)
+    bases: dict[str, dict[str, tuple[str, ...]]] = field(default_factory=dict)
 
     def to_json(self) -> str:
         return json.dumps(asdict(self), indent=1)
 
     @classmethod
     def from_json(cls, text: str) -> Manifest:
-        content = json.loads(text)
-        tables = {}
+        content = json.loads(text, object_hook=_with_tuples)
         for name, entry in content["tables"].items():
             table = entry.pop("table")
             entry["layout"] = entry["layout"] and Layout(**entry["layout"])
-            tables[name] = Stored(Table(name, table["ddl"], tuple(table["key"])), **entry)
-        return cls(content["version"], tables, content["batches"])
+            entry["buckets"] = entry.get("buckets") and Buckets(**entry["buckets"])
+            content["tables"][name] = Stored(Table(name, table["ddl"], table["key"]), **entry)
+        return cls(**content)
+
+
+def _with_tuples(members: dict) -> dict:
+    return {name: tuple(v) if isinstance(v, list) else v for name, v in members.items()}

@@ -14,10 +14,9 @@ from starmart.functions.dates import utc_now
 from starmart.operators.constraints import accepted
 from starmart.operators.merge import absent_from, union_all
 from starmart.plans.dimensions import with_audit_times
-from starmart.plans.options import LoadOptions
-from starmart.plans.preflight import require_unique_keys
 from starmart.plans.quarantine import add_to_quarantine, verdicts
 from starmart.plans.sales_fact import match_lines
+from starmart.plans.unique_keys import require_unique_keys
 from starmart.session import run_together
 from starmart.sources.base import LINES, ORDERS
 from starmart.sources.database import staging_names
@@ -52,7 +51,7 @@ def match_sales(
     """
 
     def apply_batch(transaction: Transaction, batch: DataFrame) -> None:
-        require_unique_keys(warehouse, SALES_DIMENSIONS, LoadOptions())
+        require_unique_keys(transaction, SALES_DIMENSIONS)
         new_orders = batch.where("is_order").select(*RECEIVED_ORDERS.columns)
         new_lines = batch.where("NOT is_order").select(*WAITING_LINES.columns)
         touched = layout.touched_by(batch)

@@ -10,6 +10,8 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from starmart.plans.summary import star_change
+from starmart.storage.scratch import temporary_copies
 from starmart.storage.warehouse import Transaction, Warehouse
 from starmart.tables import Table
 
@@ -51,8 +53,9 @@ def write_to_warehouse(
     warehouse. A batch that is replayed after a stop is therefore recognised and not applied again.
     """
 
+    @temporary_copies()
     def apply_once(batch: DataFrame, batch_id: int) -> None:
-        with warehouse.transaction() as transaction:
+        with star_change(warehouse) as transaction:
             if batch_id <= transaction.last_batch(target.name):
                 # Stateful operators rebuild their state only if the batch is computed.
                 batch.write.format("noop").mode("append").save()

@@ -8,23 +8,26 @@ scan. Changing a stream's `layout` rewrites its table once.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starmart.functions.dates import utc_now
 from starmart.operators.constraints import accepted
-from starmart.operators.merge import last_per_key, union_all
+from starmart.operators.joins import splittable_join
+from starmart.operators.merge import absent_from, last_per_key, union_all
 from starmart.plans.dimensions import with_audit_times
 from starmart.plans.opinion_fact import check_opinions
-from starmart.plans.options import LoadOptions
-from starmart.plans.preflight import require_unique_keys
 from starmart.plans.quarantine import add_to_quarantine, verdicts
+from starmart.plans.unique_keys import keeping_keys_unique, require_unique_keys
 from starmart.session import run_together
 from starmart.sources.base import ARRIVAL, CUSTOMERS, LINES
 from starmart.sources.csv_files import parse_cells
 from starmart.sources.rest import parse_responses
-from starmart.storage.layout import BY_ORDER, Layout
+from starmart.storage.layout import BY_ID, BY_ORDER, Layout
+from starmart.storage.scratch import materialize
 from starmart.storage.warehouse import Transaction, Warehouse
 from starmart.streaming.sink import UNTIL_CAUGHT_UP, Trigger, cached, write_to_warehouse
 from starmart.tables import DIM_CUSTOMER, DIMENSIONS, STAGED_LINES, Table
@@ -40,10 +43,12 @@ CURRENT_OPINIONS = Table(
     "fuente_id bigint, calificacion int, sentimiento string, comentario string, own_no bigint",
     ("fuente_id", "id_externo", "own_no"),
 )
+# Every version that was ever current. It only grows, and tells where an edited opinion lies.
+OPINION_VERSIONS = Table(
+    "opiniones_versiones", "fuente_id bigint, id_externo string, own_no bigint, opinion_no bigint"
+)
 
-BY_CUSTOMER = Layout("id", width=1 << 18)
-# The channels' own ids have no order. Raise the count as the table grows.
-BY_OPINION = Layout(f"xxhash64({', '.join(CURRENT_OPINIONS.key)})", count=32)
+BY_ARRIVAL = Layout("opinion_no", width=1 << 16)
 
 
 def stage_lines_as_they_arrive(
@@ -53,82 +58,98 @@ def stage_lines_as_they_arrive(
     layout: Layout = BY_ORDER,
 ) -> StreamingQuery:
     """Keep the staged order lines current from a stream of raw CSV records."""
-    return _keep_newest(
-        warehouse,
-        cells,
-        VERSIONED_LINES,
-        check=lambda _, batch: parse_cells(LINES, batch),
-        shape=lambda lines: lines.selectExpr("*", "'csv' AS fuente", f"{ARRIVAL} AS line_no"),
-        version="line_no",
-        layout=layout,
-        trigger=trigger,
-    )
+
+    def merge(transaction: Transaction, lines: DataFrame) -> None:
+        rows = lines.selectExpr("*", "'csv' AS fuente", f"{ARRIVAL} AS line_no")
+        _keep_newest(transaction, VERSIONED_LINES, rows, "line_no", layout)
+
+    def check(_: Transaction, batch: DataFrame) -> DataFrame:
+        return parse_cells(LINES, batch)
+
+    return _check_and_merge(warehouse, cells, VERSIONED_LINES, check, merge, trigger)
 
 
 def refresh_customers(
     warehouse: Warehouse,
     responses: DataFrame,
     trigger: Trigger = UNTIL_CAUGHT_UP,
-    layout: Layout = BY_CUSTOMER,
+    layout: Layout = BY_ID,
 ) -> StreamingQuery:
-    """Keep the customer dimension current from a stream of REST responses."""
+    """Keep the customer dimension current from a stream of REST responses.
 
-    def shape(records: DataFrame) -> DataFrame:
+    A dimension that repeats an id is refused, at the start and at every batch.
+    """
+
+    def merge(transaction: Transaction, records: DataFrame) -> None:
         newest = last_per_key(records, CUSTOMERS.key, [ARRIVAL])
-        return with_audit_times(newest.selectExpr("*", f"{ARRIVAL}.response_id"), utc_now())
+        rows = with_audit_times(newest.selectExpr("*", f"{ARRIVAL}.response_id"), utc_now())
+        with keeping_keys_unique(transaction, DIM_CUSTOMER):
+            _keep_newest(transaction, VERSIONED_CUSTOMERS, rows, "response_id", layout)
+
+    def check(_: Transaction, batch: DataFrame) -> DataFrame:
+        return parse_responses(CUSTOMERS, batch)
 
-    return _keep_newest(
-        warehouse,
-        responses,
-        VERSIONED_CUSTOMERS,
-        check=lambda _, batch: parse_responses(CUSTOMERS, batch),
-        shape=shape,
-        version="response_id",
-        layout=layout,
-        trigger=trigger,
-    )
+    require_unique_keys(warehouse, [DIM_CUSTOMER])
+    return _check_and_merge(warehouse, responses, VERSIONED_CUSTOMERS, check, merge, trigger)
 
 
 def ingest_opinions(
     warehouse: Warehouse,
     feed: DataFrame,
     trigger: Trigger = UNTIL_CAUGHT_UP,
-    layout: Layout = BY_OPINION,
+    layout: Layout = BY_ARRIVAL,
+    allow_repeated_channels: bool = False,
 ) -> StreamingQuery:
-    """Keep each opinion's newest valid version, checked against the dimensions of the moment."""
+    """Keep each opinion's newest valid version, checked against the dimensions of the moment.
+
+    New opinions are appended. Only the partitions that hold an edited one are rewritten.
+    """
 
     def check(star: Transaction, batch: DataFrame) -> DataFrame:
-        require_unique_keys(warehouse, DIMENSIONS, LoadOptions(allow_repeated_channels=True))
+        require_unique_keys(star, DIMENSIONS, allow_repeated_channels)
         return check_opinions(batch, star)
 
-    return _keep_newest(
-        warehouse,
-        feed,
-        CURRENT_OPINIONS,
-        check=check,
-        shape=lambda rows: rows.selectExpr("*", "if(id_externo IS NULL, opinion_no, NULL) own_no"),
-        version="opinion_no",
-        layout=layout,
-        trigger=trigger,
-    )
+    merge = partial(_add_versions, layout=layout)
+    return _check_and_merge(warehouse, feed, CURRENT_OPINIONS, check, merge, trigger)
 
 
 def _keep_newest(
+    transaction: Transaction, table: Table, rows: DataFrame, version: str, layout: Layout
+) -> None:
+    touched = layout.touched_by(rows)
+    versions = union_all([transaction.read(table, touched), rows])
+    transaction.replace_partitions(table, touched, last_per_key(versions, table.key, [version]))
+
+
+def _add_versions(transaction: Transaction, opinions: DataFrame, layout: Layout) -> None:
+    if transaction.paths(CURRENT_OPINIONS) and not transaction.has(OPINION_VERSIONS):
+        transaction.append(OPINION_VERSIONS, transaction.read(CURRENT_OPINIONS))
+    key = CURRENT_OPINIONS.key
+    keyed = opinions.selectExpr("*", "if(id_externo IS NULL, opinion_no, NULL) AS own_no")
+    known = splittable_join(transaction.read(OPINION_VERSIONS), keyed.select(*key), key, "semi")
+    current = known.groupBy(*key).agg(F.max("opinion_no").alias("current_no"))
+    compared = splittable_join(last_per_key(keyed, key, ["opinion_no"]), current, key, "left")
+    newer = materialize(compared.where("current_no IS NULL OR opinion_no > current_no"), "opinions")
+    outdated = newer.selectExpr("current_no AS opinion_no").dropna()
+    touched = layout.touched_by(outdated)
+    others = absent_from(transaction.read(CURRENT_OPINIONS, touched), outdated, ["opinion_no"])
+    rows = union_all([others, newer])
+    steps = [
+        partial(transaction.replace_partitions, CURRENT_OPINIONS, touched, rows),
+        partial(transaction.append, OPINION_VERSIONS, newer),
+    ]
+    run_together(transaction.spark, steps)
+
+
+def _check_and_merge(
     warehouse: Warehouse,
     stream: DataFrame,
     table: Table,
     check: Callable[[Transaction, DataFrame], DataFrame],
-    shape: Callable[[DataFrame], DataFrame],
-    version: str,
-    layout: Layout,
+    merge: Callable[[Transaction, DataFrame], None],
     trigger: Trigger,
 ) -> StreamingQuery:
-    """`check` gives a batch's rows their `reason`; `shape` turns the valid ones into table rows."""
-
-    def merge(transaction: Transaction, rows: DataFrame) -> None:
-        touched = layout.touched_by(rows)
-        versions = union_all([transaction.read(table, touched), rows])
-        transaction.replace_partitions(table, touched, last_per_key(versions, table.key, [version]))
+    """`check` gives a batch's rows their `reason`; `merge` puts the valid ones into the table."""
 
     def apply_batch(transaction: Transaction, batch: DataFrame) -> None:
         with cached(check(transaction, batch)) as checked:
@@ -136,7 +157,7 @@ def _keep_newest(
             run_together(
                 warehouse.spark,
                 [
-                    lambda: merge(transaction, shape(accepted(checked))),
+                    lambda: merge(transaction, accepted(checked)),
                     lambda: add_to_quarantine(transaction, offenders, "stream", utc_now()),
                 ],
             )

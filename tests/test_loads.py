@@ -253,6 +253,17 @@ def test_a_released_line_replaces_the_version_of_its_order_that_a_merge_kept(spa
     assert rows(standing.read(SALES_FACT), "id", "id_pedido", "producto_id") == [(51, 9, 7)]
 
 
+def test_a_replay_tells_versions_apart_without_the_clock(spark, standing):
+    head = frame(spark, ORDERS.staging, [(10, 1, "2024-01-05")])
+    for products in ([1], [7, 8]):
+        lines = frame(spark, LINES.staging, [(10, product, 1, TEN) for product in products])
+        merge_orders(standing, head, lines, LENIENT)
+    for known in ([7], [7, 8]):
+        store(standing, DIM_PRODUCT, [(product, "Nuevo") for product in known])
+        assert replay_quarantine(standing, LENIENT).released == 1
+        assert column(standing.read(SALES_FACT).where("id_pedido = 10"), "producto_id") == known
+
+
 def test_a_refresh_preview_explains_each_month_and_changes_nothing(spark, standing):
     old = [OLD_SALE, (51, 10, 1, 1, 20200131, 1, Decimal(7), None), (52, 8, 1, 1, 0, 1, -TEN, None)]
     store(standing, SALES_FACT, old)
