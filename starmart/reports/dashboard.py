@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starmart.functions.labels import money_label, whole_label
 from starmart.operators.merge import union_all
@@ -30,25 +31,50 @@ def publish_dashboard(warehouse: Warehouse) -> DataFrame:
 
 def dashboard(star: Snapshot) -> DataFrame:
     """One row per card or bar: its panel, place, label, value, and the value as displayed."""
-    sales, products, customers = map(star.read, (SALES_FACT, DIM_PRODUCT, DIM_CUSTOMER))
-
-    def product_panels() -> DataFrame:
-        per_product = materialize(reports.product_totals(sales, products), "products")
-        revenue = reports.category_revenue(per_product)
-        categories = _series("categoria", revenue, "categoria", "total")
-        return categories.union(
-            _series("producto", reports.top_product_names(per_product), "nombre", "cant")
-        )
+    per = _totals(star.read(SALES_FACT))
+    per_product = reports.product_totals(per["producto_id"], star.read(DIM_PRODUCT))
+    countries = reports.top_countries(per["cliente_id"], star.read(DIM_CUSTOMER))
+    kpis = per["order_block"].agg(
+        F.expr("coalesce(sum(bit_count(orders)), 0) AS total_pedidos"),
+        F.expr("sum(cantidad) AS total_cantidad"),
+        F.expr("sum(monto_total) AS total_monto"),
+    )
+
+    def categories() -> DataFrame:
+        return _series("categoria", reports.category_revenue(per_product), "categoria", "total")
 
     def other_panels() -> DataFrame:
         panels = [
-            _cards(reports.exact_kpis(sales)),
-            _series("mes", reports.monthly_units(sales), "etiqueta", "cant"),
-            _series("pais", reports.top_countries(sales, customers), "pais", "cant"),
+            _cards(reports.with_kpi_ratios(kpis)),
+            _series("mes", reports.monthly_units(per["fecha_id"]), "etiqueta", "cant"),
+            _series("pais", countries, "pais", "cant"),
+            _series("producto", reports.top_product_names(per_product), "nombre", "cant"),
         ]
         return materialize(union_all(panels), "panels")
 
-    return union_all(run_together(star.spark, [other_panels, product_panels]))
+    return union_all(run_together(star.spark, [other_panels, categories]))
+
+
+def _totals(sales: DataFrame) -> dict[str, DataFrame]:
+    """The fact summed per day, product, customer and block of 64 orders, all in its only scan.
+
+    The sums keep the fact's column names, so the reports take them in its place. Bit n of `orders`
+    stands for the order id 64 * order_block + n.
+    """
+    keys = ("order_block", "fecha_id", "producto_id", "cliente_id")
+    grain = " ".join(f"WHEN grouping({key}) = 0 THEN {place}" for place, key in enumerate(keys))
+    totals = (
+        sales.withColumn("order_block", F.shiftright("id_pedido", 6))
+        .groupingSets([[key] for key in keys], *keys)
+        .agg(
+            F.expr(f"CASE {grain} END AS grain"),
+            F.expr("sum(cantidad) AS cantidad"),
+            F.expr("sum(monto_total) AS monto_total"),
+            F.expr("bit_or(shiftleft(1L, int(id_pedido & 63))) AS orders"),
+        )
+    )
+    stored = materialize(totals.sortWithinPartitions("grain"), "totals")
+    return {key: stored.where(F.col("grain") == place) for place, key in enumerate(keys)}
 
 
 def _cards(kpis: DataFrame) -> DataFrame:

@@ -61,6 +61,10 @@ def exact_kpis(sales: DataFrame) -> DataFrame:
         F.expr("sum(cantidad) AS total_cantidad"),
         F.expr("sum(monto_total) AS total_monto"),
     )
+    return with_kpi_ratios(totals)
+
+
+def with_kpi_ratios(totals: DataFrame) -> DataFrame:
     return totals.withColumns(
         {
             "monto_millones": rounded_ratio("total_monto", "1000000", 2),
