@@ -15,17 +15,20 @@ from starmart.plans import etl
 from starmart.plans.dimensions import fill_calendar, seed_channels
 from starmart.plans.export import export_orders, export_star
 from starmart.plans.extraction import profile_source
+from starmart.plans.key_repair import repair_unique_keys
 from starmart.plans.opinion_fact import append_opinions
 from starmart.plans.opinion_sample import OpinionSample
 from starmart.plans.options import LoadAborted, LoadOptions
 from starmart.plans.preflight import preflight
 from starmart.plans.refresh_preview import preview_refresh
 from starmart.plans.replay import replay_quarantine
-from starmart.plans.sales_fact import merge_sources
+from starmart.plans.sales_fact import cluster_sales, merge_sources
 from starmart.plans.star import load_direct
+from starmart.plans.summary import SALES_SUMMARY, refresh_summary, star_change
 from starmart.reports.ad_hoc import run_sql
 from starmart.reports.dashboard import publish_dashboard
 from starmart.reports.load_reports import DIMENSION_REPORTS, FACT_REPORTS, publish_reports
+from starmart.reports.lookup import find_sales
 from starmart.session import build_session
 from starmart.sources.base import Source
 from starmart.sources.csv_files import CsvSource
@@ -98,6 +101,7 @@ def build_parser() -> ArgumentParser:
     add(_merge_orders, *loading)
     add(_replay, _warehouse_option, _years_option)
     add(_seed_channels, _warehouse_option)
+    add(_repair_keys, _warehouse_option)
     opinions = add(_append_opinions, _warehouse_option, _load_options)
     opinions.add_argument("feed", help="Parquet file or folder of received opinions")
     add(_clear_facts, _warehouse_option)
@@ -106,6 +110,12 @@ def build_parser() -> ArgumentParser:
     add(_export, _csv_options).add_argument("target", help=_DATABASE_HELP)
     add(_export_star, _warehouse_option).add_argument("target", help=_DATABASE_HELP)
     add(_dashboard, _warehouse_option)
+    add(_summary, _warehouse_option, _output_option)
+    add(_cluster_sales, _warehouse_option)
+    lookup = add(_lookup, _warehouse_option, _output_option)
+    lookup.add_argument("--days", nargs=2, type=int, metavar=("FIRST", "LAST"), help="as YYYYMMDD")
+    for kind in ("products", "customers", "orders"):
+        lookup.add_argument(f"--{kind}", nargs="+", type=int, metavar="ID")
     reports = add(_reports, *loading, _restart_option, _sample_options)
     reports.add_argument("group", choices=["dimensions", "facts"])
     reports.add_argument("--load-first", action="store_true", help="run that load beforehand")
@@ -120,10 +130,9 @@ def build_parser() -> ArgumentParser:
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute'")
     stream.add_argument("--files-per-batch", type=int, default=1_000)
     add(_queries)
-    query = add(_query)
+    query = add(_query, _output_option)
     query.add_argument("name", choices=folder_queries(), metavar="NAME")
     query.add_argument("data_dir", help="folder of <table>.parquet")
-    query.add_argument("--output", help="write the whole result to this new Parquet folder")
     return parser
 
 
@@ -183,6 +192,12 @@ def _seed_channels(spark: SparkSession, args: Namespace) -> None:
     _show(warehouse.read(DIM_CHANNEL).orderBy("id"))
 
 
+def _repair_keys(spark: SparkSession, args: Namespace) -> None:
+    """Keep one dimension row per id, channel name and day, and quarantine the others."""
+    n_set_aside = repair_unique_keys(Warehouse(spark, args.warehouse), utc_now())
+    _print_counts({f"set aside from {name}": n_rows for name, n_rows in n_set_aside.items()})
+
+
 def _append_opinions(spark: SparkSession, args: Namespace) -> None:
     """Validate received opinions and append them to the opinion fact."""
     feed = spark.read.schema(OPINION_FEED.ddl).parquet(args.feed)
@@ -192,14 +207,14 @@ def _append_opinions(spark: SparkSession, args: Namespace) -> None:
 
 def _clear_facts(spark: SparkSession, args: Namespace) -> None:
     """Empty both facts."""
-    with Warehouse(spark, args.warehouse).transaction() as transaction:
+    with star_change(Warehouse(spark, args.warehouse)) as transaction:
         removed = etl.clear_facts(transaction)
     _print_counts({f"removed from {name}": n_rows for name, n_rows in removed.items()})
 
 
 def _adopt(spark: SparkSession, args: Namespace) -> None:
     """Take a data folder's star tables, where the warehouse has none yet, without copying them."""
-    with Warehouse(spark, args.warehouse).transaction() as transaction:
+    with star_change(Warehouse(spark, args.warehouse)) as transaction:
         offered = [t for t in (*OPINION_STAR, SALES_FACT) if has_table(spark, args.data_dir, t)]
         adopted = [table for table in offered if not transaction.has(table)]
         for table in adopted:
@@ -229,6 +244,22 @@ def _dashboard(spark: SparkSession, args: Namespace) -> None:
     _show(publish_dashboard(Warehouse(spark, args.warehouse)).orderBy("panel", "posicion"))
 
 
+def _summary(spark: SparkSession, args: Namespace) -> None:
+    """Show sales by month, category and country. Later loads keep this summary current."""
+    _deliver(refresh_summary(Warehouse(spark, args.warehouse)).orderBy(*SALES_SUMMARY.key), args)
+
+
+def _cluster_sales(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite an adopted sales fact so that lookups skip most of it, as they do after a load."""
+    _print_counts({SALES_FACT.name: cluster_sales(Warehouse(spark, args.warehouse))})
+
+
+def _lookup(spark: SparkSession, args: Namespace) -> None:
+    """Find the sales of given days, products, customers or orders; all conditions must hold."""
+    star = Warehouse(spark, args.warehouse).snapshot()
+    _deliver(find_sales(star, args.days, args.products, args.customers, args.orders), args)
+
+
 def _reports(spark: SparkSession, args: Namespace) -> None:
     """Store and show the reports that document a dimension load or a fact load."""
     load, reports = {
@@ -255,7 +286,7 @@ def _tables(spark: SparkSession, args: Namespace) -> None:
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite a table that many appends have left in small folders."""
-    with Warehouse(spark, args.warehouse).transaction() as transaction:
+    with star_change(Warehouse(spark, args.warehouse)) as transaction:
         tables = {table.name: table for table in transaction.tables}
         if args.table not in tables:
             raise SystemExit(f"The warehouse has no table {args.table}")
@@ -272,7 +303,7 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     trigger = {"processingTime": args.every} if args.every else UNTIL_CAUGHT_UP
     warehouse = Warehouse(spark, args.warehouse)
     if args.years:
-        with warehouse.transaction() as transaction:
+        with star_change(warehouse) as transaction:
             fill_calendar(transaction, _years(args))
     job(warehouse, *inputs, trigger=trigger).awaitTermination()
 
@@ -285,11 +316,11 @@ def _queries(spark: SparkSession, args: Namespace) -> None:
 
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query on a data folder, which stays unchanged."""
-    result = folder_queries()[args.name](spark, args.data_dir)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(truncate=60)
+    _deliver(folder_queries()[args.name](spark, args.data_dir), args)
+
+
+def _output_option(parser: ArgumentParser) -> None:
+    parser.add_argument("--output", help="write the whole result to this new Parquet folder")
 
 
 def _warehouse_option(parser: ArgumentParser) -> None:
@@ -369,6 +400,13 @@ def _sources(args: Namespace) -> list[Source]:
     return [sources[tag] for tag in ("csv", "db", "api") if tag in sources]
 
 
+def _deliver(result: DataFrame, args: Namespace) -> None:
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(truncate=60)
+
+
 def _show(result: DataFrame) -> None:
     result.show(_ROWS_SHOWN, truncate=60)
 

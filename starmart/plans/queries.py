@@ -12,8 +12,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.dates import Years, utc_literal
-from starmart.operators.merge import union_all
+from starmart.functions.dates import Years, key_from_text, utc_literal
+from starmart.operators.merge import absent_from, union_all
 from starmart.plans import dimensions, etl
 from starmart.plans.export import export_orders, export_star
 from starmart.plans.opinion_fact import append_opinions
@@ -21,9 +21,11 @@ from starmart.plans.opinion_sample import OpinionSample, append_sample
 from starmart.plans.options import LoadOptions
 from starmart.plans.refresh_preview import preview_refresh
 from starmart.plans.replay import replay_quarantine
-from starmart.plans.sales_fact import merge_orders
+from starmart.plans.sales_fact import cluster_sales, merge_orders
 from starmart.plans.staging import read_staged, stage_sources
 from starmart.plans.star import load_staged, load_star
+from starmart.plans.summary import SALES_SUMMARY, refresh_summary, star_change
+from starmart.reports.lookup import find_sales
 from starmart.reports.sales import with_names
 from starmart.session import small_frame
 from starmart.sources.base import CUSTOMERS, LINES, ORDERS, PRODUCTS, Entity
@@ -180,7 +182,7 @@ def dim_channel_seed(spark: SparkSession, data_dir: str) -> DataFrame:
     """All opinion channels once the missing standard ones have been `added`."""
     warehouse = sandbox(spark, data_dir, DIM_CHANNEL)
     with warehouse.transaction() as transaction:
-        added = dimensions.seed_channels(transaction, TRIAL.run_at)
+        added = dimensions.seed_channels(transaction, TRIAL.run_at, TRIAL.allow_repeated_channels)
     is_added = F.col("nombre").isin(added).alias("added")
     return warehouse.read(DIM_CHANNEL).select("id", "nombre", is_added)
 
@@ -208,6 +210,48 @@ def sales_fact_incremental_merge(spark: SparkSession, data_dir: str) -> DataFram
     return sales.selectExpr("* EXCEPT (creado_en)", f"id > {last_old_id} AS merged")
 
 
+def sales_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lookups in the merged fact: a month of days, and what goes with its twelve largest sales."""
+    warehouse = sandbox(spark, data_dir, *_STANDING_STAR)
+    cluster_sales(warehouse)
+    merge_orders(warehouse, *landed_orders_and_lines(spark, data_dir), TRIAL)
+    star = warehouse.snapshot()
+    largest = star.read(SALES_FACT).orderBy(F.desc("monto_total"), "id").take(12)
+    products = [sale.producto_id for sale in largest]
+    lookups = {
+        "dias": find_sales(star, days=(20260615, 20260715)),
+        "productos": find_sales(star, products=products),
+        "clientes": find_sales(star, customers=[sale.cliente_id for sale in largest]),
+        "pedidos": find_sales(star, orders=[sale.id_pedido for sale in largest]),
+        "productos_2025": find_sales(star, days=(20250101, 20251231), products=products),
+    }
+    return union_all(
+        found.selectExpr(f"'{name}' AS lookup", "id", *SALES_FACT.required)
+        for name, found in lookups.items()
+    )
+
+
+def sales_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored summary at the start, after new dimension values, and after two deliveries."""
+    warehouse = sandbox(spark, data_dir, *_STANDING_STAR)
+    summaries = {"start": refresh_summary(warehouse)}
+    late = [PRODUCTS, CUSTOMERS]
+    stage_sources(warehouse, landed_sources(data_dir), TRIAL, late)
+    with star_change(warehouse) as transaction:
+        load_star(transaction, {entity: read_staged(transaction, entity) for entity in late}, TRIAL)
+    summaries["dimensions"] = warehouse.read(SALES_SUMMARY)
+    tables = landed_orders_and_lines(spark, data_dir)
+    december = tables[0].where(key_from_text("fecha").between(20261201, 20261231))
+    deliveries = {
+        "backlog": [absent_from(rows, december, ["id_pedido"]) for rows in tables],
+        "recent": [december, tables[1].join(december, "id_pedido", "left_semi")],
+    }
+    for moment, (orders, lines) in deliveries.items():
+        merge_orders(warehouse, orders, lines, TRIAL)
+        summaries[moment] = warehouse.read(SALES_SUMMARY)
+    return union_all(rows.selectExpr(f"'{m}' AS moment", "*") for m, rows in summaries.items())
+
+
 def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The database's sales, with the lines `released` by newer dimensions and a wider calendar."""
     warehouse = sandbox(spark, data_dir, DIM_PRODUCT, DIM_CUSTOMER)

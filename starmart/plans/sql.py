@@ -98,6 +98,43 @@ UNION ALL
 SELECT * REPLACE (id + (SELECT coalesce(max(id), 0) FROM hechos_ventas) AS id), true FROM fresh
 """
 
+SALES_FOUND_BY_LOOKUPS = f"""
+WITH fact AS MATERIALIZED (SELECT * EXCLUDE (merged) FROM ({MERGED_SALES})),
+largest AS (FROM fact ORDER BY monto_total DESC, id LIMIT 12)
+SELECT 'dias' AS lookup, * FROM fact WHERE fecha_id BETWEEN 20260615 AND 20260715
+UNION ALL SELECT 'productos', * FROM fact SEMI JOIN largest USING (producto_id)
+UNION ALL SELECT 'clientes', * FROM fact SEMI JOIN largest USING (cliente_id)
+UNION ALL SELECT 'pedidos', * FROM fact SEMI JOIN largest USING (id_pedido)
+UNION ALL SELECT 'productos_2025', * FROM fact SEMI JOIN largest USING (producto_id)
+          WHERE fecha_id BETWEEN 20250101 AND 20251231
+"""
+
+
+def _summary(moment: str, sales: str, products: str, customers: str) -> str:
+    return f"""
+SELECT '{moment}' AS moment, strftime(fecha, '%Y-%m') AS periodo, categoria, pais,
+       count(*) AS n_lines, sum(cantidad)::BIGINT AS units, sum(monto_total) AS revenue
+FROM {sales} JOIN {products} p ON p.id = producto_id JOIN {customers} c ON c.id = cliente_id
+JOIN ({CALENDAR}) d ON d.id = fecha_id
+GROUP BY periodo, categoria, pais
+"""
+
+
+_LATE_LINES = matched_lines(DB_ORDER_RECORDS, DB_LINE_RECORDS, "FROM products", "FROM customers")
+
+SUMMARIES_MADE_AFRESH = f"""
+WITH products AS MATERIALIZED ({UPSERTED_PRODUCTS}),
+customers AS MATERIALIZED ({UPSERTED_CUSTOMERS}),
+delivered AS MATERIALIZED ({sales_fact(_LATE_LINES)}),
+backlog AS (FROM delivered WHERE fecha_id // 100 <> 202612),
+halfway AS (FROM backlog UNION ALL BY NAME FROM hechos_ventas ANTI JOIN backlog USING (id_pedido)),
+whole AS (FROM delivered UNION ALL BY NAME FROM hechos_ventas ANTI JOIN delivered USING (id_pedido))
+{_summary("start", "hechos_ventas", "dim_producto", "dim_cliente")}
+UNION ALL {_summary("dimensions", "hechos_ventas", "products", "customers")}
+UNION ALL {_summary("backlog", "halfway", "products", "customers")}
+UNION ALL {_summary("recent", "whole", "products", "customers")}
+"""
+
 _ALL_RECORDS = f"""
 SELECT 'csv' AS fuente, 'productos' AS entidad, readable FROM ({CSV_PRODUCT_RECORDS})
 UNION ALL SELECT 'csv', 'clientes', readable FROM ({CSV_CUSTOMER_RECORDS})

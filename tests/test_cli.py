@@ -95,6 +95,17 @@ def test_opinions_are_appended_to_an_adopted_star(starmart, warehouse, awkward_s
     assert (code, shown) == (0, f"appended: {warehouse.read(OPINION_FACT).count()}\n")
 
 
+def test_an_adopted_star_is_repaired_summarised_and_searched(starmart, warehouse, awkward_shop):
+    target = ("--warehouse", warehouse.location)
+    starmart("adopt", *target, awkward_shop)
+    assert "set aside from dim_cliente: 0" in starmart("repair-keys", *target)[1]
+    assert "2020-01" in starmart("summary", *target)[1]
+    assert starmart("cluster-sales", *target) == (0, "hechos_ventas: 400\n")
+    assert "2026-12" in starmart("sql", *target, "SELECT max(periodo) FROM resumen_ventas")[1]
+    found = starmart("lookup", *target, "--days", 20200229, 20200229, "--orders", 7, -1)[1]
+    assert "20200229" in found and "20200101" not in found
+
+
 def test_a_listed_query_writes_its_result(spark, starmart, awkward_shop, tmp_path):
     assert "sales_kpis: Orders, units" in starmart("queries")[1]
     assert starmart("query", "sales_kpis", awkward_shop, "--output", tmp_path / "kpis")[0] == 0

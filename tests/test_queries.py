@@ -31,6 +31,8 @@ EXACT_QUERIES = [
     (loads.warehouse_export, load_sql.EXPORTED_STAR_TOTALS),
     (loads.quarantine_replay, load_sql.SALES_AFTER_REPLAY),
     (loads.refresh_impact, load_sql.REVENUE_AROUND_A_REFRESH),
+    (loads.sales_lookup, load_sql.SALES_FOUND_BY_LOOKUPS),
+    (loads.sales_summary_refresh, load_sql.SUMMARIES_MADE_AFRESH),
     (loads.extraction_counts, load_sql.RECORDS_PER_SOURCE),
     (loads.stage_products, load_sql.STAGED_PRODUCTS),
     (loads.stage_customers, load_sql.STAGED_CUSTOMERS),
