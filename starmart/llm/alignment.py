@@ -1,15 +1,16 @@
 """Which tokens of two tokenizers cover the same bytes, as distilling across vocabularies needs.
 
 Wherever tokens of both end at one byte offset, both id lists are cut. The tokens between two cuts
-are a *group*, and every A token of a group is *linked* with every B token of it.
+are a *group*, written `a1,a2|b1`, and every A token of a group is *linked* with every B token.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from functools import cached_property
-from itertools import count, pairwise
+from itertools import chain, count, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -19,21 +20,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
-from starmart.llm.batches import Words, offsets_of, owners, ranges, slices, text_slices, utf8_bytes
+from starmart.llm.batches import Words, offsets_of, owners, ranges, slices, utf8_bytes
 from starmart.llm.bpe import ID_LISTS, PROBE, BpeTokenizer, cut_words, gathered, join_words, uncut
 from starmart.llm.frames import arrow_schema, limit_arrow_batches
 from starmart.operators.joins import splittable_join
 from starmart.storage.scratch import materialize
 
-_LISTS = ("a_ids", "b_ids", "a_sizes", "b_sizes")
-_ALIGNED = ", ".join(["doc_id bigint", *(f"{name} array<int>" for name in _LISTS)])
+_GROUPS = "doc_id bigint, groups array<struct<a_ids: array<int>, b_ids: array<int>>>"
 _SCORED = (
     "doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, n_best bigint, "
     "count_sum bigint, groups_sha256 string, rare array<struct<pair: bigint, times: bigint>>"
 )
-_SLICE_TOKENS = 1 << 18
+_PARCEL_GROUPS = 1 << 19
 # An id pair as one number.
 _PAIR = "shiftleft(bigint(a_id), 32) + b_id AS pair"
+_LOW_HALF = (1 << 32) - 1
 
 
 class TokenizerPair:
@@ -59,20 +60,24 @@ class TokenizerPair:
     def _b(self) -> SentencePieceProcessor:
         return SentencePieceProcessor(model_proto=self._b_model)
 
-    def align(self, texts: pa.Array) -> list[pa.ListArray]:
-        """The lists of `align_tokens`. No group spans two words, so each word is aligned once."""
-        spaced = pc.binary_join_element_wise(" ", texts, "")
-        spaced = pc.if_else(pc.equal(texts, ""), "", spaced)
+    def align(self, texts: pa.Array) -> tuple[pa.Array, pa.ListArray]:
+        """The distinct groups, and for each text the numbers of its own.
+
+        No group spans two words, so each distinct word is aligned once.
+        """
+        spaced = pc.binary_join_element_wise(pc.if_else(pc.equal(texts, ""), "", " "), texts, "")
         words = cut_words(spaced) if self.by_words else uncut(spaced)
-        parts = [self._align_words(words.vocabulary[s]) for s in slices(words.vocabulary, 1 << 18)]
-        lists = [pa.concat_arrays(column) for column in zip(*parts)]
-        is_garbled = pc.list_value_length(lists[0]).to_numpy() == 0
+        parts = slices(words.vocabulary, 1 << 18)
+        groups = pa.concat_arrays([self._align_words(words.vocabulary[part]) for part in parts])
+        is_garbled = pc.list_value_length(groups).to_numpy() == 0
         if is_garbled.any():
             words = _without_texts(words, _sums(is_garbled[words.codes], words.offsets) > 0)
-        return [join_words(words, column) for column in lists]
+        coded = groups.values.dictionary_encode()
+        numbers = pa.ListArray.from_arrays(groups.offsets, coded.indices)
+        return coded.dictionary, join_words(words, numbers)
 
-    def _align_words(self, words: pa.Array) -> list[pa.ListArray]:
-        """A word has no tokens if those of either side do not spell it."""
+    def _align_words(self, words: pa.Array) -> pa.ListArray:
+        """Each word's groups; none if the tokens of either side do not spell it."""
         a, b = self._a.encode_words(words), self._encode_b(words)
         is_spelled = pc.and_(_spells(a, self._a_bytes, words), _spells(b, self._b_bytes, words))
         a, b = (pc.if_else(is_spelled, ids, pa.scalar([], ID_LISTS)) for ids in (a, b))
@@ -81,102 +86,198 @@ class TokenizerPair:
         common_ends = sorted(a_index.keys() & b_index.keys())
         a_cuts = np.fromiter(map(a_index.get, common_ends), np.int32)
         b_cuts = np.fromiter(map(b_index.get, common_ends), np.int32)
-        offsets = np.searchsorted(a_cuts, a.offsets.to_numpy())
-        return [a, b, *(pa.ListArray.from_arrays(offsets, np.diff(c)) for c in (a_cuts, b_cuts))]
+        groups = _write_groups(a.values, np.diff(a_cuts), b.values, np.diff(b_cuts))
+        return pa.ListArray.from_arrays(np.searchsorted(a_cuts, a.offsets.to_numpy()), groups)
 
     def _encode_b(self, words: pa.Array) -> pa.ListArray:
-        return pa.array(self._b.encode(words.tolist(), num_threads=1), ID_LISTS)
+        lists = self._b.encode(words.tolist(), num_threads=1)
+        ids = np.fromiter(chain.from_iterable(lists), np.int32)
+        return pa.ListArray.from_arrays(offsets_of(list(map(len, lists))), ids)
 
 
-def align_tokens(docs: DataFrame, tokenizers: TokenizerPair) -> DataFrame:
-    """For each row `doc_id`, `a_ids` and `b_ids`, and how many of them each group takes in turn.
+def align_tokens(docs: DataFrame, tokenizers: TokenizerPair) -> Alignments:
+    """Align the two encodings of every row's `text`, and store the result.
 
-    The sizes are in `a_sizes` and `b_sizes`. All four lists are empty if the text is null or
-    empty, or if the tokens of either side do not join to a space and the text. Every row is a
-    document, also a repeated one or one without an id. Texts of any length are aligned whole.
-    Invalid UTF-8 cannot be spelled and so has no tokens. Other columns are never read.
+    A text has no groups if it is null or empty, or if the tokens of either side do not join to a
+    space and the text, as they cannot for invalid UTF-8. Every row is a document, also a repeated
+    one or one without a `doc_id`. Texts of any length are aligned whole, other columns are never
+    read, and no rows give no rows.
     """
-    schema = arrow_schema(_ALIGNED)
 
     def align(partition: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in gathered(partition):
-            columns = [batch["doc_id"], *tokenizers.align(batch["text"])]
-            aligned = pa.record_batch(columns, schema=schema)
-            yield from (aligned[part] for part in slices(aligned["a_ids"], _SLICE_TOKENS))
+            groups, numbers = tokenizers.align(batch["text"])
+            for part in slices(numbers, _PARCEL_GROUPS):
+                parcel = _wrap(batch["doc_id"][part], groups, numbers[part])
+                yield pa.record_batch({"parcel": [parcel]})
 
     limit_arrow_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("bigint"), F.try_validate_utf8("text").alias("text"))
-    return texts.mapInArrow(align, _ALIGNED)
+    return Alignments(materialize(texts.mapInArrow(align, "parcel binary"), "aligned"))
 
 
-def count_links(aligned: DataFrame) -> DataFrame:
-    """Every linked `a_id` and `b_id`, the `n_docs` that link them, and whether that `is_best`.
+@dataclass(frozen=True)
+class Alignments:
+    """The groups of all documents.
 
-    A pair is best if no other of its A id has a higher count, so ties are all best.
+    A row of `parcels` holds a few hundred documents and lists each of their distinct groups once.
+    That keeps the table about as large as the corpus, and each group is expanded into links once.
     """
 
-    def count_documents(partition: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(partition, _SLICE_TOKENS, "a_ids"):
-            links, _ = _links(batch)
-            held = np.sort(owners(links.offsets) << 32 | links.codes)
-            n_docs = np.bincount(held[np.diff(held, prepend=-1) > 0] & 0xFFFFFFFF)
-            yield pa.record_batch({"pair": links.vocabulary, "n_docs": n_docs})
-
-    limit_arrow_batches(aligned.sparkSession)
-    return (
-        aligned.select(*_LISTS)
-        .mapInArrow(count_documents, "pair bigint, n_docs bigint")
-        .groupBy("pair")
-        .agg(F.sum("n_docs").alias("n_docs"))
-        .selectExpr("int(shiftright(pair, 32)) AS a_id", "int(pair & 4294967295) AS b_id", "n_docs")
-        # One window holds at most a row for each id of B.
-        .selectExpr("*", "n_docs = max(n_docs) OVER (PARTITION BY a_id) AS is_best")
-    )
-
-
-def score_alignments(
-    aligned: DataFrame, counts: DataFrame, max_broadcast_pairs: int = 1 << 20
-) -> DataFrame:
-    """How typical each document's links are, by a stored table of `count_links`.
-
-    Returns `doc_id`, `n_a`, `n_b`, `n_groups`, `n_links`, `n_best` (links of a best pair),
-    `count_sum` (over links) and `groups_sha256`, the digest of the groups written as
-    `a1,a2|b1;a3|b2,b3`. A document without tokens has zeros and an empty digest, and a pair that
-    `counts` lacks counts 0.
-
-    The commonest pairs, at most `max_broadcast_pairs`, are looked up where the documents lie. Only
-    the links of the others are joined by a shuffle, which therefore never meets a hot pair.
-    """
-    spark, schema = aligned.sparkSession, arrow_schema(_SCORED)
-    fewest = _fewest_broadcast(counts, max_broadcast_pairs)
-    counts = counts.selectExpr(_PAIR, "n_docs", "tinyint(is_best) AS is_best")
-    common = counts.where(F.col("n_docs") >= fewest).toArrow().sort_by("pair")
-    shared = spark.sparkContext.broadcast([np.append(c.to_numpy(), 0) for c in common.columns])
-
-    def score(partition: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, n_docs, is_best = shared.value
-        for batch in text_slices(partition, _SLICE_TOKENS, "a_ids"):
-            links, times = _links(batch)
+    parcels: DataFrame
+
+    def groups(self) -> DataFrame:
+        """For each document `doc_id` and its `groups` in order, as their `a_ids` and `b_ids`."""
+
+        def spell_out(doc_ids: pa.Array, groups: Words) -> list:
+            distinct = pa.StructArray.from_arrays(_read_groups(groups), ["a_ids", "b_ids"])
+            return [doc_ids, pa.ListArray.from_arrays(groups.offsets, distinct.take(groups.codes))]
+
+        return self._map(spell_out, _GROUPS)
+
+    def count_links(self) -> DataFrame:
+        """Every linked `a_id` and `b_id`, the `n_docs` that link them, and whether that `is_best`.
+
+        A pair is best if no other of its A id has a higher count, so ties are all best.
+        """
+
+        def count_documents(_: pa.Array, groups: Words) -> list:
+            links, _ = _links(groups, *_read_groups(groups))
+            held, _, _ = _distinct_in_runs(links.codes, links.offsets)
+            return [links.vocabulary, np.bincount(held)]
+
+        return (
+            self._map(count_documents, "pair bigint, n_docs bigint")
+            .groupBy("pair")
+            .agg(F.sum("n_docs").alias("n_docs"))
+            .selectExpr("int(pair >> 32) AS a_id", f"int(pair & {_LOW_HALF}) AS b_id", "n_docs")
+            # One window holds at most a row for each id of B.
+            .selectExpr("*", "n_docs = max(n_docs) OVER (PARTITION BY a_id) AS is_best")
+        )
+
+    def score(self, counts: DataFrame, max_broadcast_pairs: int = 1 << 20) -> DataFrame:
+        """How typical each document's links are, by a stored table of `count_links`.
+
+        Returns `doc_id`, `n_a`, `n_b`, `n_groups`, `n_links`, `n_best` (links of a best pair),
+        `count_sum` (over links) and `groups_sha256`, the digest of the groups joined by `;`. A
+        document without groups has zeros and an empty digest. A pair that `counts` lacks counts 0.
+
+        The commonest pairs, at most `max_broadcast_pairs`, are looked up where the documents lie.
+        Only the links of the others are joined by a shuffle, which thus never meets a hot pair.
+        """
+        fewest = _fewest_broadcast(counts, max_broadcast_pairs)
+        counts = counts.selectExpr(_PAIR, "n_docs", "tinyint(is_best) AS is_best")
+        common = counts.where(F.col("n_docs") >= fewest).toArrow().sort_by("pair")
+        # The last place holds zeros, for the pairs that are not broadcast.
+        padded = [np.append(column.to_numpy(), 0) for column in common.columns]
+        shared = counts.sparkSession.sparkContext.broadcast(padded)
+
+        def score_parcel(doc_ids: pa.Array, groups: Words) -> list:
+            known, n_docs, is_best = shared.value
+            sides = _read_groups(groups)
+            links, times = _links(groups, *sides)
             pairs = links.vocabulary.to_numpy()
             place = np.searchsorted(known[:-1], pairs)
-            # The last place holds zeros, for the pairs that were not broadcast.
             place = np.where(known[place] == pairs, place, len(known) - 1)[links.codes]
             is_rare = place == len(known) - 1
-            rare = pa.StructArray.from_arrays(
-                [pairs[links.codes[is_rare]], times[is_rare]], ["pair", "times"]
-            )
-            columns = [
-                batch["doc_id"],
-                *(pc.list_value_length(batch[name]).cast(pa.int64()) for name in _LISTS[:3]),
+            rare = pa.record_batch({"pair": pairs[links.codes[is_rare]], "times": times[is_rare]})
+            first_rare = offsets_of(is_rare)[links.offsets]
+            return [
+                doc_ids,
+                *(_sums(np.diff(ids.offsets)[groups.codes], groups.offsets) for ids in sides),
+                np.diff(groups.offsets),
                 *(_sums(times * n, links.offsets) for n in (1, is_best[place], n_docs[place])),
-                _group_digests(batch),
-                pa.ListArray.from_arrays(offsets_of(is_rare)[links.offsets], rare),
+                _digests(groups),
+                pa.ListArray.from_arrays(first_rare, rare.to_struct_array()),
             ]
-            yield pa.record_batch(columns, schema=schema)
 
-    limit_arrow_batches(spark)
-    scored = aligned.select("doc_id", *_LISTS).mapInArrow(score, _SCORED)
-    return scored.drop("rare") if fewest == 1 else _add_rare_links(scored, counts)
+        scored = self._map(score_parcel, _SCORED)
+        return scored.drop("rare") if fewest == 1 else _add_rare_links(scored, counts)
+
+    def _map(self, step: Callable[[pa.Array, Words], list], ddl: str) -> DataFrame:
+        """The columns that `step` makes of each parcel's document ids and groups."""
+        schema = arrow_schema(ddl)
+
+        def each_parcel(partition: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for parcel in chain.from_iterable(batch["parcel"] for batch in partition):
+                yield pa.record_batch(step(*_unwrap(parcel.as_buffer())), schema=schema)
+
+        limit_arrow_batches(self.parcels.sparkSession)
+        return self.parcels.mapInArrow(each_parcel, ddl)
+
+
+def _wrap(doc_ids: pa.Array, groups: pa.Array, numbers: pa.ListArray) -> bytes:
+    """Some documents as compressed Arrow data, with only the groups that they use."""
+    used = numbers.flatten().dictionary_encode()
+    own = pa.DictionaryArray.from_arrays(used.indices, groups.take(used.dictionary))
+    lists = pa.ListArray.from_arrays(offsets_of(np.diff(numbers.offsets)), own)
+    parcel, sink = pa.record_batch({"doc_id": doc_ids, "groups": lists}), pa.BufferOutputStream()
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, parcel.schema, options=options) as stream:
+        stream.write(parcel)
+    return sink.getvalue().to_pybytes()
+
+
+def _unwrap(parcel: pa.Buffer) -> tuple[pa.Array, Words]:
+    stream = pa.ipc.open_stream(parcel, options=pa.ipc.IpcReadOptions(use_threads=False))
+    doc_ids, lists = stream.read_next_batch().columns
+    offsets = lists.offsets.to_numpy().astype(np.int64)
+    return doc_ids, Words(lists.values.dictionary, lists.values.indices.to_numpy(), offsets)
+
+
+def _write_groups(a: pa.Array, a_sizes: np.ndarray, b: pa.Array, b_sizes: np.ndarray) -> pa.Array:
+    """Slice both id lists into groups of these sizes, each written as `a1,a2|b1;`."""
+    runs = np.stack([a_sizes, b_sizes], axis=1).ravel()
+    is_b = np.repeat(np.arange(len(runs)) % 2 == 1, runs)
+    ids = np.empty(len(is_b), np.int32)
+    ids[~is_b], ids[is_b] = a, b
+    text, offsets = utf8_bytes(pc.binary_join_element_wise(pa.array(ids).cast("string"), ",", ""))
+    text, offsets = text.copy(), offsets[offsets_of(runs)]
+    text[offsets[1::2] - 1], text[offsets[2::2] - 1] = ord("|"), ord(";")
+    starts = pa.py_buffer(offsets[::2].astype(np.int32))
+    return pa.StringArray.from_buffers(len(a_sizes), starts, pa.py_buffer(text))
+
+
+def _read_groups(groups: Words) -> list[pa.ListArray]:
+    """The A ids and the B ids of each distinct group."""
+    sides = pc.split_pattern(pc.ascii_rtrim(groups.vocabulary, ";"), "|")
+    return [pc.split_pattern(pc.list_element(sides, n), ",").cast(ID_LISTS) for n in (0, 1)]
+
+
+def _digests(groups: Words) -> list[str]:
+    text, offsets = utf8_bytes(groups.vocabulary.take(groups.codes))
+    return [
+        hashlib.sha256(text[start : stop - 1]).hexdigest() if start < stop else ""
+        for start, stop in pairwise(offsets[groups.offsets])
+    ]
+
+
+def _links(groups: Words, a: pa.ListArray, b: pa.ListArray) -> tuple[Words, np.ndarray]:
+    """The id pairs that each document's groups link, and how many links each entry stands for.
+
+    Two tokenizers can stay out of step for the whole of a long run of one character. Counting equal
+    ids first keeps such a group from growing with the square of its length.
+    """
+    a_ids, a_times, a_offsets = _distinct_in_runs(a.values.to_numpy(), a.offsets.to_numpy())
+    b_ids, b_times, b_offsets = _distinct_in_runs(b.values.to_numpy(), b.offsets.to_numpy())
+    group = owners(a_offsets)
+    n_partners = np.diff(b_offsets)[group]
+    partner = ranges(b_offsets[group], n_partners)
+    pairs = pa.array(np.repeat(a_ids << 32, n_partners) | b_ids[partner]).dictionary_encode()
+    times = np.repeat(a_times, n_partners) * b_times[partner]
+    first_links = offsets_of(n_partners)[a_offsets]
+
+    held, n_held, doc_offsets = _distinct_in_runs(groups.codes, groups.offsets)
+    n_links = np.diff(first_links)[held]
+    entries = ranges(first_links[held], n_links)
+    codes, offsets = pairs.indices.to_numpy()[entries], offsets_of(n_links)[doc_offsets]
+    return Words(pairs.dictionary, codes, offsets), times[entries] * np.repeat(n_held, n_links)
+
+
+def _distinct_in_runs(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each run's distinct values, how often it has them, and the runs' offsets among them."""
+    keys, times = np.unique(owners(offsets) << 32 | values, return_counts=True)
+    return keys & _LOW_HALF, times, np.searchsorted(keys, np.arange(len(offsets)) << 32)
 
 
 def _fewest_broadcast(counts: DataFrame, max_pairs: int) -> int:
@@ -202,51 +303,6 @@ def _add_rare_links(scored: DataFrame, counts: DataFrame) -> DataFrame:
     return joined.selectExpr(*(f"{totals.get(c, c)} AS {c}" for c in scored.drop("rare").columns))
 
 
-def _links(batch: pa.RecordBatch) -> tuple[Words, np.ndarray]:
-    """The id pairs that each document's groups link, and how many links each entry stands for.
-
-    Two tokenizers can stay out of step for the whole of a long run of one character. Counting equal
-    ids first keeps such a group from growing with the square of its length.
-    """
-    a_ids, a_times, a_offsets = _distinct_in_groups(batch["a_ids"], batch["a_sizes"])
-    b_ids, b_times, b_offsets = _distinct_in_groups(batch["b_ids"], batch["b_sizes"])
-    group = owners(a_offsets)
-    n_partners = np.diff(b_offsets)[group]
-    partner = ranges(b_offsets[group], n_partners)
-    pairs = pa.array(np.repeat(a_ids << 32, n_partners) | b_ids[partner]).dictionary_encode()
-    offsets = offsets_of(n_partners)[a_offsets[_list_offsets(batch["a_sizes"])]]
-    times = np.repeat(a_times, n_partners) * b_times[partner]
-    return Words(pairs.dictionary, pairs.indices.to_numpy(), offsets), times
-
-
-def _distinct_in_groups(
-    ids: pa.ListArray, sizes: pa.ListArray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each group's distinct ids, how often it has them, and the groups' offsets among them."""
-    offsets = offsets_of(sizes.flatten().to_numpy())
-    keys = np.sort(owners(offsets) << 32 | ids.flatten().to_numpy())
-    is_first = np.diff(keys, prepend=-1) > 0
-    firsts = np.flatnonzero(is_first)
-    times = np.diff(firsts, append=len(keys))
-    return keys[firsts] & 0xFFFFFFFF, times, offsets_of(is_first)[offsets]
-
-
-def _group_digests(batch: pa.RecordBatch) -> list[str]:
-    a_ids, b_ids, *sizes = (batch[name].flatten().to_numpy() for name in _LISTS)
-    runs = np.stack(sizes, axis=1).ravel()
-    is_b = np.repeat(np.arange(len(runs)) % 2 == 1, runs)
-    ids = np.empty(len(is_b), np.int32)
-    ids[~is_b], ids[is_b] = a_ids, b_ids
-    decimals = pa.array(np.arange(ids.max(initial=0) + 1)).cast(pa.string())
-    notation, id_offsets = utf8_bytes(pc.binary_join_element_wise(decimals, ",", "").take(ids))
-    notation, run_offsets = notation.copy(), id_offsets[offsets_of(runs)]
-    notation[run_offsets[1::2] - 1], notation[run_offsets[2::2] - 1] = ord("|"), ord(";")
-    return [
-        hashlib.sha256(notation[start : stop - 1]).hexdigest() if start < stop else ""
-        for start, stop in pairwise(run_offsets[2 * _list_offsets(batch["a_sizes"])])
-    ]
-
-
 def _entry_bytes(tokenizer: BpeTokenizer) -> pa.Array:
     """The bytes of each id. Printable bytes stand for themselves, the others for U+0100 onwards."""
     hidden = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
@@ -279,9 +335,5 @@ def _without_texts(words: Words, is_dropped: np.ndarray) -> Words:
     return Words(words.vocabulary, codes, offsets_of(sizes))
 
 
-def _list_offsets(lists: pa.ListArray) -> np.ndarray:
-    return offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())
-
-
 def _sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.diff(offsets_of(values)[offsets])

@@ -20,7 +20,9 @@ from tokenizers import Tokenizer
 from starmart.llm.batches import Words, offsets_of, slices, text_slices, utf8_bytes
 
 ID_LISTS = pa.list_(pa.int32())
-_GATHERED_BYTES = 8 << 20
+_GATHERED_BYTES = 14 << 20
+# An odd multiplier from the golden ratio, for Fibonacci hashing.
+_SPREAD = 0x61C8864680B583EB
 
 # Latin, Greek and Cyrillic letters of one or two bytes. In lower case İ would be no single letter.
 _LETTERS = "".join(
@@ -38,7 +40,7 @@ PROBE = "Once, the café's\nİzmir.  Twice\n\nover 1,234.5 ... \t ΟΔΟΣ ми
 
 
 def gathered(partition: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A partition's rows in batches of about 8 MB of `text`, in which most words are repeats."""
+    """A partition's rows in batches of about 15 MB of `text`, where most words are repeats."""
     parts, n_bytes = [], 0
     for part in text_slices(partition):
         parts.append(part)
@@ -153,8 +155,14 @@ class _Merges:
 
     def __init__(self, ids: dict[str, int], merges: Sequence[str | list[str]]) -> None:
         pairs = [merge.split(" ") if isinstance(merge, str) else merge for merge in merges]
-        self._pairs = pa.array([ids[left] << 32 | ids[right] for left, right in pairs], pa.int64())
+        self._pairs = np.array([*(ids[left] << 32 | ids[right] for left, right in pairs), -1])
         self._results = np.array([ids.get(left + right, 0) for left, right in pairs], np.int32)
+        # A hash table of ranks. A pair lies in the first slot from its home on that was free.
+        self._n_homes = 8 * len(pairs) + 1
+        homes, counting = self._home(self._pairs[:-1]), np.arange(len(pairs))
+        order = np.argsort(homes)
+        self._slots = np.full(self._n_homes + len(pairs), len(pairs), np.int32)
+        self._slots[np.maximum.accumulate(homes[order] - counting) + counting] = order
 
     def apply(self, words: pa.ListArray) -> pa.ListArray:
         """Merge all words of one length in step. They then join those that are one id shorter."""
@@ -194,8 +202,19 @@ class _Merges:
         return ids.reshape(n_rows, length - 1), ranks.reshape(n_rows, length - 1)
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        found = pc.index_in(pa.array(left.astype(np.int64) << 32 | right), self._pairs)
-        return found.fill_null(len(self._results)).to_numpy()
+        """The place of each pair among the merges, or their number if it is not one of them."""
+        keys = left.astype(np.int64) << 32 | right
+        slots = self._home(keys)
+        ranks = self._slots[slots]
+        unsure, found = np.arange(len(keys)), self._pairs[ranks]
+        while (is_taken := (found != keys) & (found >= 0)).any():
+            unsure, keys, slots = unsure[is_taken], keys[is_taken], slots[is_taken] + 1
+            ranks[unsure] = self._slots[slots]
+            found = self._pairs[ranks[unsure]]
+        return ranks
+
+    def _home(self, keys: np.ndarray) -> np.ndarray:
+        return (keys * _SPREAD >> 32 & 0xFFFFFFFF) * self._n_homes >> 32
 
 
 def _spell_characters(unmerged: Tokenizer) -> pa.ListArray:

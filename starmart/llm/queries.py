@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm.alignment import TokenizerPair, align_tokens, count_links, score_alignments
+from starmart.llm.alignment import TokenizerPair, align_tokens
 from starmart.llm.bpe import BpeTokenizer
 from starmart.llm.decontamination import find_contamination
 from starmart.llm.embeddings import near_duplicate_vectors
@@ -21,6 +21,8 @@ from starmart.llm.tokenization import PieceModel, encode
 from starmart.llm.toxicity import train_toxicity_model
 from starmart.storage.scratch import materialize
 
+PIECE_MODEL = "piece_bpe_32k.model"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of the folder, with whatever columns it has."""
@@ -37,7 +39,7 @@ def tokenizer_file(name: str) -> str:
 
 def default_piece_model() -> PieceModel:
     """The SentencePiece model of 32,000 pieces."""
-    return PieceModel(tokenizer_file("piece_bpe_32k.model"))
+    return PieceModel(tokenizer_file(PIECE_MODEL))
 
 
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,10 +136,9 @@ def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """How every document's byte-level and SentencePiece tokens align, and how usual that is."""
-    files = map(tokenizer_file, ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    files = map(tokenizer_file, ("byte_bpe_50k.json", PIECE_MODEL))
     aligned = align_tokens(read_table(spark, data_dir, "documents"), TokenizerPair(*files))
-    aligned = materialize(aligned, "aligned", compact=True)
-    return score_alignments(aligned, materialize(count_links(aligned), "links"))
+    return aligned.score(materialize(aligned.count_links(), "links"))
 
 
 def _in_fold(fold: int, of: int) -> Column:

@@ -12,7 +12,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from starmart.llm.alignment import TokenizerPair, align_tokens, count_links, score_alignments
+from starmart.llm.alignment import TokenizerPair, align_tokens
 from starmart.llm.queries import cross_tokenizer_alignment, tokenizer_file
 from starmart.storage.scratch import materialize
 from tests.llm.corpus import awkward_texts, documents, prose, text
@@ -79,8 +79,8 @@ def scores_by_listing(docs):
 
 
 def scores(docs, tokenizers, **settings):
-    aligned = materialize(align_tokens(docs, tokenizers))
-    return rows(score_alignments(aligned, materialize(count_links(aligned)), **settings))
+    aligned = align_tokens(docs, tokenizers)
+    return rows(aligned.score(materialize(aligned.count_links()), **settings))
 
 
 @pytest.mark.parametrize("max_broadcast_pairs", [1 << 20, 50, 0])
@@ -98,17 +98,16 @@ def test_scores_equal_the_listing_however_few_pairs_are_broadcast(
     assert Counter(found) == Counter(scores_by_listing(given))
 
 
-def test_the_alignment_lists_the_ids_and_the_sizes_of_the_groups(spark, tokenizers):
-    content = "Unbelievable café, 2048 🌿"
-    a_side, b_side = zip(*groups_of(content))
-    expected = sum(a_side, []), sum(b_side, []), list(map(len, a_side)), list(map(len, b_side))
-    assert rows(align_tokens(documents(spark, [(1, content)]), tokenizers)) == [(1, *expected)]
+def test_the_alignment_lists_the_ids_of_each_group(spark, tokenizers):
+    given = [(1, "Unbelievable café, 2048 🌿"), (2, None)]
+    found = rows(align_tokens(documents(spark, given), tokenizers).groups())
+    assert found == [(doc_id, groups_of(content)) for doc_id, content in given]
 
 
 def test_tied_pairs_are_all_best(spark, tokenizers):
     [([a_id], b_ids)] = groups_of("2048")
     aligned = align_tokens(documents(spark, [(1, "2048 2048"), (2, "2048")]), tokenizers)
-    assert rows(count_links(aligned)) == sorted((a_id, b_id, 2, True) for b_id in b_ids)
+    assert rows(aligned.count_links()) == sorted((a_id, b_id, 2, True) for b_id in b_ids)
 
 
 def test_a_long_run_on_which_the_tokenizers_never_agree_is_not_expanded(spark, tokenizers):
