@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import re
+import textwrap
 import unicodedata
+from bisect import bisect_left
 from collections.abc import Iterator
 from itertools import count
 
@@ -19,10 +21,13 @@ _ON_OWN_LINE = BLOCKS | CELLS | {"caption", "option", "tr"}
 _BLOCK_DISPLAYS = ("block", "flex", "grid", "list-item")
 _INDENTS = {"blockquote": "  ", "dd": "  "}
 _CELL_SEPARATOR = " | "
-# A longer line sticks out of its column rather than pad all the others.
-_WIDEST_COLUMN = 60
-# The cells of a wider table follow each other without padding.
-_MOST_COLUMNS = 64
+# Margins and columns stop growing here, or a small page could ask for gigabytes of spaces.
+PAGE_WIDTH = 1_000
+# The HTML standard reads any larger `colspan` as this.
+_WIDEST_SPAN = 1_000
+
+# Work that yields the further work to be done before it goes on, in place of recursing into it.
+Steps = Iterator["Steps"]
 
 
 def visible_text(html: str | Column = "html") -> Column:
@@ -32,6 +37,9 @@ def visible_text(html: str | Column = "html") -> Column:
     items are marked and indented, and table cells line up in columns. Scripts, styles, comments,
     metadata and hidden elements are left out; navigation and footers are visible and stay. Broken
     markup of any length is repaired, never refused. Null gives null, and an empty page gives ''.
+
+    Elements may nest to any depth and tables have any number of columns. Only a margin or a column
+    stops growing at `PAGE_WIDTH` characters; longer lines of a cell are wrapped between words.
     """
 
     @F.arrow_udf("string")
@@ -44,7 +52,14 @@ def visible_text(html: str | Column = "html") -> Column:
 
 def render(html: str) -> str:
     """The visible text of one page."""
-    return "\n".join(_Layout.lines_of(visible_tree(html)))
+    layout = _Layout()
+    stack = [layout.children(visible_tree(html))]
+    while stack:
+        if inner := next(stack[-1], None):
+            stack.append(inner)
+        else:
+            stack.pop()
+    return layout.text
 
 
 class _Layout:
@@ -56,38 +71,33 @@ class _Layout:
         self._indent = self._marked_indent = ""
         self._numbers: list[Iterator[int] | None] = []
 
-    @classmethod
-    def lines_of(cls, element: Element) -> list[str]:
-        layout = cls()
-        layout._children(element)
-        return "".join(layout._parts).split("\n")
+    @property
+    def text(self) -> str:
+        return "".join(self._parts)
 
-    def _children(self, element: Element) -> None:
+    def children(self, element: Element) -> Steps:
         keeps_spacing = element.style.get("white-space", "").startswith("pre")
         for child in element.children:
             if isinstance(child, Element):
-                self._element(child)
+                yield self._element(child)
             elif keeps_spacing:
                 self._verbatim(child.removeprefix("\n") if child is element.children[0] else child)
             else:
                 self._flowing(child)
 
-    def _element(self, element: Element) -> None:
+    def _element(self, element: Element) -> Steps:
         tag, display, outer = element.tag, element.style.get("display", ""), self._indent
         gap = int(tag in _ON_OWN_LINE or display in _BLOCK_DISPLAYS)
         gap += tag in _SET_APART and not (tag in LISTS and self._numbers)
         if display.startswith("inline") and tag != "table":
             tag, gap = "span", 0
         self._breaks = max(self._breaks, gap) + (tag == "br")
-        self._indent += _INDENTS.get(tag, "")
+        self._indent = outer[:PAGE_WIDTH] + _INDENTS.get(tag, "")
         if tag in LISTS:
             self._numbers.append(count(_number(element, "start", 1)) if tag == "ol" else None)
         elif tag == "li":
             self._mark_item(element)
-        if tag == "table":
-            self._table(element)
-        else:
-            self._children(element)
+        yield self._table(element) if tag == "table" else self.children(element)
         if tag in LISTS:
             self._numbers.pop()
         elif tag == "li":
@@ -102,12 +112,18 @@ class _Layout:
         self._marked_indent = (self._marked_indent or self._indent) + marker
         self._indent += " " * len(marker)
 
-    def _table(self, table: Element) -> None:
+    def _table(self, table: Element) -> Steps:
         """Captions and anything else that is in no cell come first, as in a browser."""
-        strays = Element("div", style=table.style)
-        rows = [row for row in _rows(table, strays.children) if row]
-        self._children(strays)
-        for line in _aligned(rows):
+        strays, rows = Element("div", style=table.style), []
+        yield _find_rows(table, rows, strays.children)
+        yield self.children(strays)
+        if list(map(len, rows)) == [1]:
+            # A lone cell only frames its content, and nothing has to line up with it.
+            yield self._element(rows[0][0])
+            return
+        filled = [[(cell, _Layout()) for cell in row] for row in rows]
+        yield from (layout.children(cell) for row in filled for cell, layout in row)
+        for line in _aligned(filled):
             self._breaks = max(self._breaks, 1)
             self._write(line)
 
@@ -134,44 +150,46 @@ class _Layout:
         self._breaks, self._space, self._marked_indent = 0, False, ""
 
 
-def _rows(part: Element, strays: list[Element | str]) -> Iterator[list[Element]]:
-    """The cells of each row. What stands between rows or cells is added to `strays`."""
+def _find_rows(part: Element, rows: list[list[Element]], strays: list[Element | str]) -> Steps:
+    """Add the cells of each row to `rows`, and what stands between rows or cells to `strays`."""
     cells = []
     for child in part.children:
         tag = child.tag if isinstance(child, Element) else None
         if tag in ROW_GROUPS or tag in ("tr", "form"):
-            yield from _rows(child, strays)
+            yield _find_rows(child, rows, strays)
         else:
             (cells if tag in CELLS else strays).append(child)
-    yield cells
+    if cells:
+        rows.append(cells)
 
 
-def _aligned(rows: list[list[Element]]) -> Iterator[str]:
+def _aligned(rows: list[list[tuple[Element, _Layout]]]) -> Iterator[str]:
     """The lines of a table. A cell that spans several places stands in the first of them."""
-    grid, free_from, widths = [], {}, {}
+    grid, spanned, widths = [], {}, {}
     for number, cells in enumerate(rows):
         column, placed = 0, {}
-        for cell in cells:
-            while free_from.get(column, 0) > number:
-                column += 1
-            placed[column] = lines = _Layout.lines_of(cell)
-            fitting = [width for width in map(_width, lines) if width <= _WIDEST_COLUMN]
-            widths[column] = max([widths.get(column, 0), *fitting])
-            span = max(min(_number(cell, "colspan", 1), _MOST_COLUMNS - column), 1)
-            covered = range(column, min(column + span, _MOST_COLUMNS))
-            free_from.update(dict.fromkeys(covered, number + _number(cell, "rowspan", 1)))
-            column += span
+        for cell, layout in cells:
+            while column in spanned and spanned[column][0] > number:
+                column = spanned[column][1]
+            placed[column] = lines = _wrapped(layout.text)
+            widths[column] = min(max(widths.get(column, 0), *map(_width, lines)), PAGE_WIDTH)
+            following = column + min(max(_number(cell, "colspan", 1), 1), _WIDEST_SPAN)
+            spanned[column] = number + _number(cell, "rowspan", 1), following
+            column = following
         grid.append(placed)
+    columns = sorted(widths.items())
     for placed in grid:
-        if len(widths) > _MOST_COLUMNS:
-            yield _CELL_SEPARATOR.join(" ".join(lines) for lines in placed.values())
-            continue
-        columns = [(placed.get(column, ()), width) for column, width in sorted(widths.items())]
         for n in range(max(map(len, placed.values()))):
-            texts = [(lines[n] if n < len(lines) else "", width) for lines, width in columns]
-            while texts and not texts[-1][0]:
-                texts.pop()
-            yield _CELL_SEPARATOR.join(t + " " * (width - _width(t)) for t, width in texts).rstrip()
+            texts = {c: lines[n] for c, lines in placed.items() if n < len(lines) and lines[n]}
+            used = columns[: bisect_left(columns, (max(texts, default=-1) + 1,))]
+            cells = ((texts.get(column, ""), width) for column, width in used)
+            yield _CELL_SEPARATOR.join(t + " " * (width - _width(t)) for t, width in cells).rstrip()
+
+
+def _wrapped(text: str) -> list[str]:
+    wrap = textwrap.TextWrapper(PAGE_WIDTH, break_long_words=False, break_on_hyphens=False).wrap
+    lines = text.split("\n")
+    return [part for line in lines for part in len(line) > PAGE_WIDTH and wrap(line) or [line]]
 
 
 def _width(text: str) -> int:

@@ -8,6 +8,8 @@ from collections.abc import Iterable
 from dataclasses import dataclass, field
 from html import unescape
 
+from starmart.llm.html_style import Matches, StyleSheets
+
 # Element categories of the HTML standard.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 LISTS = frozenset(("ul", "ol", "menu"))
@@ -40,16 +42,12 @@ _IMPLIED_ENDS = {
     **dict.fromkeys(ROW_GROUPS, ((*ROW_GROUPS, "tr", "caption"), ("table", "template"))),
 }
 
-# Elements nested deeper than this still end lines and hide text, but add no level to the tree.
-MAX_DEPTH = 100
-
 _MARKUP = re.compile(
     r"""<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+)>?"""
     r"|<!--(?:-?>|.*?(?:--!?>|\Z))|<[!?/][^>]*+>?",
     re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-_DECLARATION = re.compile(r"(?<![\w-])(display|visibility|white-space)\s*+:\s*+([\w-]+)")
 _LONG_REFERENCE = re.compile(r"(?<=&#)0*+(\d{8})\d*|(?<=&#)0+(?=\d)")
 
 
@@ -60,17 +58,15 @@ class Element:
     tag: str
     attributes: dict[str, str] = field(default_factory=dict)
     style: dict[str, str] = field(default_factory=dict)
-    is_shown: bool = True
     children: list[Element | str] = field(default_factory=list)
 
     def shows(self, tag: str) -> bool:
         """Whether a child with this tag is displayed; closed details show only their summary."""
-        is_closed = self.tag == "details" and "open" not in self.attributes
-        return self.is_shown and (tag == "summary" or not is_closed)
+        return tag == "summary" or self.tag != "details" or "open" in self.attributes
 
 
 def visible_tree(html: str) -> Element:
-    """Parse any string, in time linear in its length. What a reader would not see is left out."""
+    """Parse any string, nested however deeply. What a reader would not see is left out."""
     builder, place = _TreeBuilder(), 0
     html = html.removeprefix("\ufeff").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
     while markup := _MARKUP.search(html, place):
@@ -85,21 +81,57 @@ def visible_tree(html: str) -> Element:
                 builder.text(html[place : closing.start()])
                 place = closing.start()
     builder.text(html[place:])
+    _apply_styles(builder.open[0], builder.sheets)
     return builder.open[0]
 
 
+def _apply_styles(root: Element, sheets: StyleSheets) -> None:
+    """Style the tree from the top, once all its sheets are known, and remove what is hidden."""
+    nothing: Matches = frozenset()
+    waiting = [(root, nothing, nothing)]
+    while waiting:
+        parent, of_parent, of_ancestors = waiting.pop()
+        near = {"": of_ancestors, ">": of_parent, "+": nothing, "~": nothing}
+        shows_text = parent.shows("") and parent.style.get("visibility") not in _INVISIBLE
+        children, parent.children = parent.children, []
+        for child in children:
+            if isinstance(child, str):
+                if shows_text:
+                    parent.children.append(child)
+                continue
+            matches = sheets.match(child.tag, child.attributes, near)
+            near["+"], near["~"] = matches, near["~"] | matches
+            declared = sheets.cascade(matches, child.attributes.get("style", ""))
+            child.style = _computed_style(child, parent, declared)
+            is_hidden = child.tag in _NEVER_SHOWN or child.style.get("display") == "none"
+            if parent.shows(child.tag) and not is_hidden:
+                parent.children.append(child)
+                waiting.append((child, matches, of_ancestors | matches))
+
+
+def _computed_style(element: Element, parent: Element, declared: dict[str, str]) -> dict[str, str]:
+    style = {name: value for name, value in parent.style.items() if name != "display"}
+    if element.tag in ("pre", "textarea"):
+        style["white-space"] = "pre"
+    is_closed_dialog = element.tag == "dialog" and "open" not in element.attributes
+    if "hidden" in element.attributes or is_closed_dialog:
+        style["display"] = "none"
+    return style | {n: value for n, value in declared.items() if value not in ("inherit", "unset")}
+
+
 class _TreeBuilder:
     def __init__(self) -> None:
         self.open = [Element("")]
+        self.sheets = StyleSheets()
         self._depths: dict[str, list[int]] = defaultdict(list)
-        self._rules: dict[str, dict[str, str]] = defaultdict(dict)
 
     def text(self, text: str) -> None:
         parent = self.open[-1]
-        if parent.tag == "style" and parent.attributes.get("media") != "print":
-            self._read_rules(text)
-        elif text and parent.shows("") and parent.style.get("visibility") not in _INVISIBLE:
-            self._attach(unescape(_LONG_REFERENCE.sub(r"\1", text) if "&#" in text else text))
+        if parent.tag == "style" and not self._depths["template"]:
+            self.sheets.read(text, parent.attributes.get("media", ""))
+        elif text and parent.tag not in _NEVER_SHOWN:
+            shortened = _LONG_REFERENCE.sub(r"\1", text) if "&#" in text else text
+            parent.children.append(unescape(shortened))
 
     def start(self, tag: str, source: str = "") -> None:
         if tag in ("html", "head") or tag in _TABLE_PARTS and not self._depths["table"]:
@@ -110,9 +142,9 @@ class _TreeBuilder:
             pass
         if tag in CELLS and self._innermost(("tr",)) < self._innermost(("table",)):
             self.start("tr")
-        element = self._element(tag, source)
-        if element.is_shown:
-            self._attach(element)
+        found = reversed(_ATTRIBUTE.findall(source))
+        element = Element(tag, {name.lower(): "".join(values) for name, *values in found})
+        self.open[-1].children.append(element)
         closes_itself = source.endswith("/") and (tag == "svg" or self._innermost(("svg", "math")))
         if tag not in _VOID and not closes_itself:
             self._depths[tag].append(len(self.open))
@@ -130,39 +162,6 @@ class _TreeBuilder:
         elif not self._close(HEADINGS if tag in HEADINGS else (tag,), _SCOPES) and tag == "p":
             self.start("hr")
 
-    def _element(self, tag: str, source: str) -> Element:
-        parent = self.open[-1]
-        found = reversed(_ATTRIBUTE.findall(source))
-        attributes = {name.lower(): "".join(values) for name, *values in found}
-        style = {name: value for name, value in parent.style.items() if name != "display"}
-        if tag in ("pre", "textarea"):
-            style["white-space"] = "pre"
-        if "hidden" in attributes or tag == "dialog" and "open" not in attributes:
-            style["display"] = "none"
-        if self._rules:
-            classes = (f".{name}" for name in attributes.get("class", "").split())
-            for selector in (tag, *classes, f"#{attributes.get('id')}"):
-                style.update(self._rules.get(selector, ()))
-        if "style" in attributes:
-            style.update(_DECLARATION.findall(attributes["style"].lower()))
-        is_shown = parent.shows(tag) and tag not in _NEVER_SHOWN and style.get("display") != "none"
-        return Element(tag, attributes, style, is_shown)
-
-    def _read_rules(self, sheet: str) -> None:
-        """Keep a style sheet's unconditional rules. Only a lone tag, class or id ever matches."""
-        depth, selectors = 0, ""
-        sheet = re.sub(r"/\*.*?(?:\*/|\Z)", "", sheet, flags=re.DOTALL)
-        for text, brace in re.findall(r"([^{}]*+)([{}]?)", sheet):
-            if depth == 0:
-                selectors = text.rpartition(";")[2]
-            elif depth == 1 and brace == "}" and (rule := dict(_DECLARATION.findall(text.lower()))):
-                for selector in selectors.split(","):
-                    self._rules[selector.strip()].update(rule)
-            depth = max(depth + (1 if brace == "{" else -1), 0)
-
-    def _attach(self, child: Element | str) -> None:
-        self.open[min(len(self.open) - 1, MAX_DEPTH)].children.append(child)
-
     def _innermost(self, tags: Iterable[str]) -> int:
         return max([depths[-1] for tag in tags if (depths := self._depths[tag])], default=0)
 
@@ -172,8 +171,5 @@ class _TreeBuilder:
         if not depth or depth < len(self.open) - 1 and depth < self._innermost(shields):
             return False
         while len(self.open) > depth:
-            ended = self.open.pop()
-            self._depths[ended.tag].pop()
-        if depth > MAX_DEPTH and ended.is_shown:
-            self._attach(ended)
+            self._depths[self.open.pop().tag].pop()
         return True

@@ -1,5 +1,6 @@
 """The pages here, broken ones included, are made up for the tests."""
 
+import random
 import re
 
 import pytest
@@ -24,6 +25,22 @@ PAGES = {
         "<i class='w x'>a</i><i id=y>b</i><b>c</b>",
         "c",
     ),
+    "order of rules": (
+        "<style>.hide{display:none}.show{display:block}</style><p class='show hide'>a",
+        "a",
+    ),
+    "late sheet": ("<div class=ad>a</div><p class=ad>b<style>DIV.ad{display:none}</style>", "b"),
+    "importance": (
+        "<style>p{display:none ! important}#a{display:block}</style>"
+        "<p id=a style='display:block'>a</p>b",
+        "b",
+    ),
+    "conditions": (
+        "<style>@media print,screen{[data-x='a b']{display:none}}u:hover{display:none}"
+        "@media screen and (max-width:9px){b{display:none}}</style>"
+        "<style media=print>s{display:none}</style><i data-x='a b'>a</i><b>b</b><u>c</u><s>d</s>",
+        "bcd",
+    ),
     "details": ("<details><summary>a</summary>b</details><details open>c</details>", "a\nc"),
     "template": ("<template><table><td>a</template>b<dialog>c</dialog>", "b"),
     "lists": (
@@ -66,6 +83,62 @@ def test_very_deep_and_wide_pages_keep_all_their_text(piece):
     assert render("<table>" + piece * 20_000 + "&#" + "9" * 9_000).count("x") == 20_000
 
 
+@pytest.mark.parametrize("tag", ["<font>", "<div>"])
+def test_lists_and_tables_look_the_same_under_any_number_of_open_tags(tag):
+    page = PAGES["lists"][0] + PAGES["table"][0]
+    assert render(tag * 5_000 + page) == render(page)
+
+
+def test_many_columns_and_long_cells_line_up():
+    table = [["x" * 200, *"a" * 99], ["word " * 500, *["bb"] * 99], list("c" * 100)]
+    lines = render("<table>" + "".join("<tr><td>" + "<td>".join(row) for row in table)).split("\n")
+    bars = [[bar.start() for bar in re.finditer(r"\|", line)] for line in lines if "|" in line]
+    assert bars == [bars[0]] * 3 and len(bars[0]) == 99
+    assert " ".join(lines).split().count("word") == 500
+
+
+@pytest.mark.parametrize("seed", range(60))
+def test_the_cascade_equals_trying_every_rule_on_every_element(seed):
+    chance, visible = random.Random(seed), []
+    compounds = ["i", "b", "*", ".x", ".y", "#z", "i.x", ".x.y"]
+    rules = [
+        (
+            list(zip(chance.choices(" >+~", k=3), chance.sample(compounds, chance.randint(1, 3)))),
+            chance.choice(["none", "inline", "inline"]),
+            chance.choice(["", "", "!important"]),
+        )
+        for _ in range(6)
+    ]
+
+    def matches(steps, element):
+        *earlier, (combinator, compound) = steps
+        traits, ancestors, siblings = element
+        near = {" ": ancestors, ">": ancestors[-1:], "~": siblings, "+": siblings[-1:]}[combinator]
+        is_alike = set(re.findall(r"[.#]?\w", compound)) <= traits
+        return is_alike and (not earlier or any(matches(earlier, other) for other in near))
+
+    def rank(order):
+        steps, _, important = rules[order]
+        selector = "".join(compound for _, compound in steps)
+        return important, *(len(re.findall(kind, selector)) for kind in ("#", r"\.", "[ib]")), order
+
+    def children(name, ancestors, is_shown):
+        html, siblings = "", []
+        for place in range(3 if len(ancestors) < 3 else 0):
+            tag, key, classes = chance.choice("ib"), chance.choice("zww"), chance.sample("xyuv", 2)
+            element = {tag, f"#{key}", *(f".{c}" for c in classes)}, ancestors, list(siblings)
+            fitting = [n for n, (steps, _, _) in enumerate(rules) if matches(steps, element)]
+            shows = is_shown and not (fitting and rules[max(fitting, key=rank)][1] == "none")
+            visible.extend([f"{name}{place}"] * shows)
+            inner = children(f"{name}{place}", [*ancestors, element], shows)
+            html += f"<{tag} id={key} class='{' '.join(classes)}'> {name}{place} {inner}</{tag}>"
+            siblings.append(element)
+        return html
+
+    sheet = "".join(f"{''.join(map(''.join, s))[1:]}{{display:{v}{i}}}" for s, v, i in rules)
+    assert render(f"{children('w', [], True)}<style>{sheet}</style>").split() == visible
+
+
 def test_odd_rows(spark):
     given = [(1, None), (2, ""), (None, "<p>a"), (3, "b"), (3, "b")]
     pages = documents(spark, given, "page_id bigint, html string")
