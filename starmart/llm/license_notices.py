@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections.abc import Iterator
+from itertools import chain
 
 UNKNOWN = "unknown"
 
@@ -22,6 +23,7 @@ _NAMES = {
     "BSD": ("the BSD License", "the BSD 3-Clause License"),
     "Apache": ("the Apache License, Version 2.0", "the Apache 2.0 License"),
     "MPL": ("the Mozilla Public License, v. 2.0", "the MPL 2.0"),
+    "EPL": ("the Eclipse Public License, v. 2.0", "the EPL 2.0"),
     "GPL": ("the GNU General Public License", "the GNU GPL", "GPLv3", "GPLv2"),
     "LGPL": ("the GNU Lesser General Public License", "the GNU LGPL"),
     "AGPL": ("the GNU Affero General Public License", "the GNU AGPL"),
@@ -41,8 +43,12 @@ _OPENINGS = (
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy"),
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose"),
     ("BSD", "Redistribution and use in source and binary forms, with or without modification"),
+    ("Apache", "Apache License Version 2.0, January 2004"),
     ("Apache", "you may not use this file except in compliance with the License"),
+    ("MPL", "Mozilla Public License Version 2.0"),
     ("MPL", "This Source Code Form is subject to the terms of the Mozilla Public License"),
+    ("GPL", "GNU General Public License Version 2, June 1991"),
+    ("GPL", "GNU General Public License Version 3, 29 June 2007"),
     ("GPL", "redistribute it and/or modify it under the terms of the GNU General Public License"),
     ("LGPL", "redistribute it and/or modify it under the terms of the GNU Lesser General Public"),
     ("AGPL", "redistribute it and/or modify it under the terms of the GNU Affero General Public"),
@@ -63,37 +69,68 @@ _LOOKALIKES = (
     "The GNU tools distribute a binary file from the source code",
     "A creative writing class meets in the commons, with attribution of zero marks",
     "Permission was granted to copy the publication",
+    *(f"Whoever works at {family} needs a driving license" for family in _NAMES),
 )
 
+# Made-up licences, which show that the words around a name say nothing about its family.
+_OTHER_NAMES = (
+    "the Heron License",
+    "the Walnut Public License, v. 2.0",
+    "the Quartz License, Version 2.0",
+    "the Harbour General License 4.0 International",
+)
+_DENIALS = ("This code is not", "It was never", "The files are no longer")
+
 
 def templates() -> Iterator[tuple[str, str]]:
     """Every standard wording as (family, text)."""
-    names = dict(_NAMES)
-    for code in _COMMONS_FAMILIES:
-        spelled = "-".join(_COMMONS_TERMS[term] for term in code.split("-"))
-        names[f"CC-{code}"] = (
-            f"CC {code} 4.0",
-            f"the Creative Commons {spelled} License",
-            f"a Creative Commons {spelled} 4.0 International License",
-        )
-    for family, spellings in names.items():
+    for family, spellings in _all_names().items():
         yield family, f"SPDX-License-Identifier: {family}"
-        yield from ((family, f"{lead_in} {name}") for name in spellings for lead_in in _LEAD_INS)
+        yield from ((family, text) for text in (f"License: {family}", f"is {family} licensed"))
+        yield from ((family, text) for name in spellings for text in _notices_of(name))
     yield from _OPENINGS
 
 
 def made_up_examples(variants: int = 8) -> Iterator[tuple[str, str]]:
-    """Labelled paragraphs: the wordings with words lost and clutter added, and lookalikes."""
+    """Labelled paragraphs: wordings with words lost and clutter added, lookalikes and denials."""
     chance = random.Random(0)
-    clutter = " ".join(_LOOKALIKES).split()
-    for family, text in (*templates(), *_OPENINGS * 2, *((UNKNOWN, t) for t in _LOOKALIKES * 3)):
+    clutter = list(dict.fromkeys(" ".join(_LOOKALIKES).split()))
+    names = list(chain(*_all_names().values()))
+    others = [text for name in _OTHER_NAMES for text in _notices_of(name)]
+    denied = [
+        f"{chance.choice(_DENIALS)} {lead_in} {name}{alternative}"
+        for name in names
+        for lead_in in _LEAD_INS[:4]
+        for alternative in ("", f" or {chance.choice(names)}")
+    ]
+    unknown = [(UNKNOWN, text) for text in (*_LOOKALIKES * 3, *others * 2, *denied)]
+    for family, text in (*templates(), *_OPENINGS * 2, *unknown):
         yield family, text
         for _ in range(variants):
             words = text.split()
-            if len(words) > 5 and chance.random() < 0.5:
+            if family != UNKNOWN and len(words) > 5 and chance.random() < 0.5:
                 del words[chance.randrange(len(words) // 2)]
             # Copyright lines reserve all rights even where a licence then grants some.
             if family not in (UNKNOWN, "proprietary") and chance.random() < 0.15:
                 words.append("All rights reserved")
             before, after = (chance.sample(clutter, chance.randrange(5)) for _ in range(2))
             yield family, " ".join([*before, *words, *after])
+
+
+def _all_names() -> dict[str, tuple[str, ...]]:
+    names = dict(_NAMES)
+    for code in _COMMONS_FAMILIES:
+        spelled = "-".join(_COMMONS_TERMS[term] for term in code.split("-"))
+        names[f"CC-{code}"] = (
+            f"CC {code} 4.0",
+            f"the Creative Commons {spelled} License",
+            f"a Creative Commons {spelled} 4.0 International License",
+        )
+    return names
+
+
+def _notices_of(name: str) -> list[str]:
+    """A name in sentences, after a label and, unless it is a single word, alone as a title."""
+    title = name.removeprefix("the ").removeprefix("a ")
+    sentences = [f"{lead_in} {name}" for lead_in in _LEAD_INS]
+    return [*sentences, f"License: {title}", *[title] * (" " in title)]

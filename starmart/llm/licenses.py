@@ -1,29 +1,37 @@
 """Licence scans: a paragraph classifier whose predictions a template must confirm.
 
-The classifier is a multinomial logistic regression over the word n-grams that a paragraph shares
-with the standard notices. It is fitted once on a bounded set of examples. Scanning uses built-in
-Spark functions only.
+The classifier is a multinomial logistic regression over a paragraph's word n-grams. It is fitted
+once on a bounded set of examples, which also supply its n-grams and any templates beyond the
+standard notices. Scanning uses built-in Spark functions only.
 """
 
 from __future__ import annotations
 
+import zlib
+from collections import Counter, defaultdict
+from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import product
+from itertools import compress, product
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.llm.batches import offsets_of
 from starmart.llm.frames import bounded_sample, literal_frame
 from starmart.llm.license_notices import UNKNOWN, made_up_examples, templates
 from starmart.operators.joins import splittable_join
 
 # A line ends a paragraph unless it breaks off in mid-sentence, as lines of wrapped text do.
 _PARAGRAPH_END = r"\n(?:\s*\n|(?<=[.!?]\s{1,3}))"
+# Each alternative of a dual licence is judged alone, unless a denial reaches over both.
+_ALTERNATIVE = r"(?i)\b(?:or|and)\s+(?=(?:under\s+)?the\s)"
+_DENIAL = r"(?i)\b(?:not|never|longer)\s+\w+\s+under\b"
 _FUNCTION_WORDS = frozenset(
     "a and any be for in into is it may no not of or the this to v with you".split()
 )
 _FEWEST_CONTENT_WORDS = 2
+_FEWEST_EXAMPLES = 3
 _GRAMS = """
     array_distinct(flatten(transform(words, (word, i) -> array(
         word, concat_ws(' ', slice(words, i + 1, 2)), concat_ws(' ', slice(words, i + 1, 3))
@@ -35,7 +43,7 @@ _GRAMS = """
 class LicenseModel:
     """Calibrated weights, a row per n-gram and a column per family; `unknown` is the first family.
 
-    `templates` has the n-gram numbers of each standard wording, by family.
+    `templates` has the n-gram numbers of each wording, by family.
     """
 
     families: list[str]
@@ -53,30 +61,18 @@ def notice_examples(spark: SparkSession) -> DataFrame:
 def train_license_model(examples: DataFrame, max_examples: int = 20_000) -> LicenseModel:
     """Fit on at most `max_examples` rows (family, text); rows with a null are left out.
 
-    A fifth of them is held out to calibrate the probabilities and the prior of `unknown`.
+    Every n-gram that three of them share is a feature. They may add families, and one that is
+    like no template of its family becomes one. The probabilities and the prior of `unknown` are
+    calibrated on a fifth of the wordings, by a trial fit that has not seen those.
     """
+
+    def with_grams(labelled: DataFrame) -> list[tuple[str, list[str]]]:
+        found = labelled.select("family", _words("text")).selectExpr("family", _GRAMS).collect()
+        return [(family, list(filter(_has_content, held))) for family, held in found]
+
+    sample = bounded_sample(examples["family", "text"].dropna(), max_examples, "text", "family")
     standard = _labelled_frame(examples.sparkSession, list(templates()))
-    standard = standard.select("family", _words("text")).selectExpr("family", _GRAMS).collect()
-    grams = sorted({gram for _, held in standard for gram in held if _has_content(gram)})
-    number = {gram: n for n, gram in enumerate(grams)}
-    sample = (
-        bounded_sample(examples.select("family", "text").dropna(), max_examples, "text", "family")
-        .select("family", _words("text"))
-        .select("family", F.filter(F.expr(_GRAMS), lambda gram: gram.isin(grams)))
-        .collect()
-    )
-    families = [UNKNOWN, *sorted({family for family, _ in sample} - {UNKNOWN})]
-    features = np.zeros((len(sample), len(grams) + 1), np.float32)
-    for row, (_, held) in enumerate(sample):
-        features[row, [*map(number.get, held), -1]] = 1
-    classes = np.array([families.index(family) for family, _ in sample], int)
-    held_out = np.arange(len(sample)) < len(sample) // 5
-    weights = _fit(features[~held_out], classes[~held_out], len(families))
-    weights = _calibrate(weights, features[held_out], classes[held_out])
-    numbered = {}
-    for family, held in standard:
-        numbered.setdefault(family, []).append([number[gram] for gram in held if gram in number])
-    return LicenseModel(families, grams, weights[:-1], weights[-1], numbered)
+    return _learn(with_grams(sample), with_grams(standard))
 
 
 def scan_licenses(
@@ -85,9 +81,10 @@ def scan_licenses(
     """For each row `doc_id`, its likeliest confirmed `license` or `unknown`, and all `notices`.
 
     A notice is a `paragraph` (from 0) whose `family` has `min_probability`, and that holds the
-    share `min_match` of the n-grams of one of that family's templates. They come likeliest first,
-    and of equals the last family name. Texts are scanned whole; a null or empty one has no notice.
-    Rows with one `doc_id`, null included, share their notices. Other columns are never read.
+    share `min_match` of the n-grams of one of that family's templates. A dual licence gives one
+    for each family. They come likeliest first, and of equals the last family name. Texts are
+    scanned whole; a null or empty one has no notice. Rows with one `doc_id`, null included, share
+    their notices. Other columns are never read.
     """
     notices = (
         classify_paragraphs(docs, model)
@@ -107,10 +104,10 @@ def scan_licenses(
 def classify_paragraphs(docs: DataFrame, model: LicenseModel) -> DataFrame:
     """The `family`, `probability` and `template_match` of the paragraphs that could be notices.
 
-    A paragraph with fewer than two of the model's content words is `unknown` and is not listed.
+    A paragraph with fewer than two of the templates' content words is `unknown` and is not listed.
     """
     spark = docs.sparkSession
-    # Both tables are bounded by the fixed list of standard wordings.
+    # Both tables are bounded by the sample that the model was fitted on.
     weights = [
         {"gram": gram, "feature": n, "weights": row}
         for n, (gram, row) in enumerate(zip(model.grams, model.weights.round(3).tolist()))
@@ -119,9 +116,11 @@ def classify_paragraphs(docs: DataFrame, model: LicenseModel) -> DataFrame:
     wordings = [{"family": family, "wordings": held} for family, held in model.templates.items()]
     wordings = literal_frame(spark, wordings, "family string, wordings array<array<int>>")
 
-    content_words = [gram for gram in model.grams if " " not in gram]
+    in_templates = {n for held in model.templates.values() for wording in held for n in wording}
+    content_words = [model.grams[n] for n in sorted(in_templates) if " " not in model.grams[n]]
     known = F.array_distinct(F.filter("words", lambda word: word.isin(content_words)))
-    grams = F.when(F.size(known) >= _FEWEST_CONTENT_WORDS, F.expr(_GRAMS))
+    clauses = F.split("line", _ALTERNATIVE, F.when(F.col("line").rlike(_DENIAL), 1).otherwise(-1))
+    clause = F.explode(F.when(F.size(known) >= _FEWEST_CONTENT_WORDS, clauses)).alias("clause")
     # Repeated rows repeat every n-gram alike, so the mean times the distinct count is the sum.
     means = F.array(*(F.avg(F.col("weights")[k]) for k in range(len(model.families))))
     bias = F.lit(model.bias.tolist())
@@ -131,8 +130,10 @@ def classify_paragraphs(docs: DataFrame, model: LicenseModel) -> DataFrame:
     share = "wording -> size(array_intersect(wording, features)) / size(wording)"
     return (
         docs.select("doc_id", paragraphs)
-        .select("doc_id", "paragraph", F.xxhash64("line").alias("version"), _words("line"))
-        .select("doc_id", "paragraph", "version", F.explode(grams).alias("gram"))
+        .select("*", _words("line"))
+        .select("doc_id", "paragraph", clause)
+        .select("doc_id", "paragraph", F.xxhash64("clause").alias("version"), _words("clause"))
+        .selectExpr("doc_id", "paragraph", "version", f"explode({_GRAMS}) AS gram")
         .join(F.broadcast(weights), "gram")
         .groupBy("doc_id", "paragraph", "version")
         .agg(F.collect_set("feature").alias("features"), means.alias("means"))
@@ -168,24 +169,71 @@ def _log_softmax(logits: np.ndarray) -> np.ndarray:
     return logits - np.logaddexp.reduce(logits, axis=1, keepdims=True)
 
 
-def _fit(features: np.ndarray, classes: np.ndarray, n_classes: int) -> np.ndarray:
+def _learn(
+    sample: Sequence[tuple[str, list[str]]], standard: Sequence[tuple[str, list[str]]]
+) -> LicenseModel:
+    support = Counter((family, gram) for family, held in sample for gram in held)
+    attested = {entry for entry, n in support.items() if n >= _FEWEST_EXAMPLES}
+    grams = sorted({gram for _, gram in attested}.union(*(held for _, held in standard)))
+    number = {gram: n for n, gram in enumerate(grams)}
+    families = [UNKNOWN, *sorted({family for family, _ in sample} - {UNKNOWN})]
+    # The last feature is the bias, which every example has.
+    features = [[*(number[g] for g in held if g in number), len(grams)] for _, held in sample]
+    classes = np.array([families.index(family) for family, _ in sample], int)
+
+    wordings = defaultdict(list)
+    for family, held in standard:
+        wordings[family].append(set(held))
+    held_out = np.zeros(len(sample), bool)
+    for row, (family, held) in enumerate(sample):
+        typical = {gram for gram in held if (family, gram) in attested}
+        wording = _closest_wording(typical, wordings[family])
+        held_out[row] = zlib.crc32(" ".join(sorted(wording)).encode()) % 5 == 0
+    wordings.pop(UNKNOWN, None)
+
+    shape = len(grams) + 1, len(families)
+    trial = _fit(list(compress(features, ~held_out)), classes[~held_out], shape)
+    unseen = _logits(trial, list(compress(features, held_out)))
+    weights = _calibrate(_fit(features, classes, shape), unseen, classes[held_out])
+    numbered = {name: [sorted(map(number.get, w)) for w in held] for name, held in wordings.items()}
+    return LicenseModel(families, grams, weights[:-1], weights[-1], numbered)
+
+
+def _closest_wording(grams: set[str], wordings: list[set[str]]) -> set[str]:
+    """The wording that an example is a variant of. If there is none, it is added as one."""
+    contained = [wording for wording in wordings if 5 * len(wording & grams) >= 3 * len(wording)]
+    if not contained and len(grams) > _FEWEST_CONTENT_WORDS:
+        wordings.append(grams)
+    return min(contained, key=lambda wording: len(wording ^ grams), default=grams)
+
+
+def _logits(weights: np.ndarray, features: Sequence[list[int]]) -> np.ndarray:
+    starts = offsets_of(list(map(len, features)))[:-1]
+    return np.add.reduceat(weights[np.concatenate(features)], starts) if features else weights[:0]
+
+
+def _fit(features: Sequence[list[int]], classes: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
     """Stochastic gradient descent with momentum; soft thresholding keeps the weights sparse."""
     random = np.random.default_rng(0)
-    weights = np.zeros((features.shape[1], n_classes), np.float32)
-    velocity = np.zeros_like(weights)
+    weights, velocity = np.zeros((2, *shape), np.float32)
     for _ in range(600 if len(classes) else 0):
         rows = random.integers(len(classes), size=128)
-        errors = np.exp(_log_softmax(features[rows] @ weights))
+        batch = [features[row] for row in rows]
+        errors = np.exp(_log_softmax(_logits(weights, batch)))
         errors[np.arange(len(rows)), classes[rows]] -= 1
-        velocity = 0.9 * velocity - features[rows].T @ errors / len(rows)
+        shares = np.repeat(errors / len(rows), list(map(len, batch)), axis=0)
+        velocity *= 0.9
+        np.subtract.at(velocity, np.concatenate(batch), shares)
         weights += velocity
         weights -= np.clip(weights, -2e-4, 2e-4)
     return weights.astype(float)
 
 
-def _calibrate(weights: np.ndarray, features: np.ndarray, classes: np.ndarray) -> np.ndarray:
+def _calibrate(weights: np.ndarray, logits: np.ndarray, classes: np.ndarray) -> np.ndarray:
     """Fold in the temperature and the offset for `unknown` with the least held-out log loss."""
-    logits, is_unknown = features @ weights, np.arange(weights.shape[1]) == 0
+    is_unknown = np.arange(weights.shape[1]) == 0
+    if not len(classes):
+        return weights
     # As in Platt scaling, softened targets stop a flawless held-out set from promising certainty.
     targets = 0.99 * np.eye(len(is_unknown))[classes] + 0.01 / len(is_unknown)
 

@@ -1,7 +1,16 @@
+import re
+
+import numpy as np
 import pytest
 
 from starmart.llm import queries
-from starmart.llm.licenses import notice_examples, scan_licenses, train_license_model
+from starmart.llm.licenses import (
+    classify_paragraphs,
+    notice_examples,
+    scan_licenses,
+    train_license_model,
+)
+from starmart.session import small_frame
 from tests.llm.corpus import documents, prose, text
 from tests.support import column, duckdb_result, final_plan, rows
 
@@ -20,6 +29,21 @@ WORDINGS = [
     ("unknown", "Licensed under the Imaginary Widget License."),
     ("unknown", "Apache helicopters were on show for the general public."),
 ]
+SHORT_FORMS = {
+    "MIT License": ["MIT"],
+    "License: MIT": ["MIT"],
+    "This project is MIT licensed.": ["MIT"],
+    "Apache License\nVersion 2.0, January 2004": ["Apache"],
+    "GNU GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007": ["GPL"],
+    "License: GPLv3": ["GPL"],
+    "BSD 3-Clause License": ["BSD"],
+    "Mozilla Public License Version 2.0": ["MPL"],
+    "Distributed under the terms of the Eclipse Public License v. 2.0.": ["EPL"],
+    "Distributed under the terms of the Zope Public License v. 2.0.": [],
+    "This code is not licensed under the MIT License.": [],
+    "It is not released under the MIT License or the BSD License.": [],
+    "Licensed under the MIT License or the Apache License, Version 2.0.": ["Apache", "MIT"],
+}
 
 
 @pytest.fixture(scope="module")
@@ -35,6 +59,33 @@ def test_unseen_wordings_and_lookalikes(spark, model):
     assert set(column(scan_licenses(docs, model, min_match=1.01), "license")) == {"unknown"}
 
 
+def test_titles_labels_denials_and_dual_licences(spark, model):
+    result = scan_licenses(documents(spark, list(enumerate(SHORT_FORMS))), model)
+    found = [families for _, families in rows(result, "doc_id", "sort_array(notices.family)")]
+    assert dict(zip(SHORT_FORMS, found)) == SHORT_FORMS
+
+
+def test_the_scan_equals_scoring_each_paragraph_in_a_loop(spark, model):
+    docs = documents(spark, [(n, notice) for n, (_, notice) in enumerate(WORDINGS)])
+    found = rows(classify_paragraphs(docs, model))
+    assert len(found) == len(WORDINGS)
+    for (_, notice), (_, _, family, probability, match) in zip(WORDINGS, found):
+        words = re.findall(r"[^\W_]+", notice.lower().replace("licenc", "licens"))
+        held = {n for n, gram in enumerate(model.grams) if f" {gram} " in f" {' '.join(words)} "}
+        odds = np.exp(model.bias + model.weights[sorted(held)].sum(axis=0))
+        shares = [len(held.intersection(w)) / len(w) for w in model.templates.get(family, [])]
+        assert (family, match) == (model.families[odds.argmax()], max(shares, default=0))
+        assert probability == pytest.approx(odds.max() / odds.sum(), abs=0.01)
+
+
+def test_labelled_examples_add_a_family(spark):
+    taught = [("Otter", f"Part {n} is covered by the Otter Community Terms.") for n in range(40)]
+    added = small_frame(spark, taught, "family string, text string")
+    model = train_license_model(notice_examples(spark).union(added))
+    docs = documents(spark, [(1, "All of it is covered by the Otter Community Terms, too.")])
+    assert column(scan_licenses(docs, model), "license") == ["Otter"]
+
+
 def test_odd_rows(spark, model, like_a_cluster):
     notice = "Released under the MIT License."
     given = [
