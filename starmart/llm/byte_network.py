@@ -11,10 +11,10 @@ WINDOW = 96
 WIDTHS = (2, 3, 5)
 # Neighbouring windows overlap by just enough for the widest filter to see every position.
 STRIDE = WINDOW - max(WIDTHS) + 1
+BATCH_SIZE = 96
 
 _PADDING = 256
 _EMBEDDING_SIZE = 8
-_BATCH_SIZE = 96
 _LEARNING_RATE = 0.02
 
 
@@ -92,11 +92,11 @@ def train_network(
     network.embedding[np.setdiff1d(np.arange(_PADDING), np.flatnonzero(np.bincount(data)))] = 0
     moments = [(np.zeros_like(weights), np.zeros_like(weights)) for weights in network]
     for step in range(1, steps + 1):
-        texts = random.integers(len(classes), size=_BATCH_SIZE)
+        texts = random.integers(len(classes), size=BATCH_SIZE)
         first, end = offsets[texts], offsets[texts + 1]
         starts = random.integers(first, np.maximum(first, end - WINDOW), endpoint=True)
         # Some windows are cut short, as those of short texts and of last lines are.
-        end = np.minimum(end, starts + random.integers(8, 3 * WINDOW, size=_BATCH_SIZE))
+        end = np.minimum(end, starts + random.integers(8, 3 * WINDOW, size=BATCH_SIZE))
         gradients = network.gradients(cut_windows(data, starts, end), classes[texts])
         gradients.filters[~in_filter] = 0
         rate = _LEARNING_RATE * min(1, 2 * (1 - step / (steps + 1)))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,21 +13,36 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm import batches
-from starmart.llm.byte_network import STRIDE, ByteNetwork, cut_windows, train_network
+from starmart.llm.byte_network import (
+    BATCH_SIZE,
+    STRIDE,
+    WINDOW,
+    ByteNetwork,
+    cut_windows,
+    train_network,
+)
 from starmart.llm.frames import broadcast_if_small, draw, limit_arrow_batches
 from starmart.operators.joins import splittable_join
 from starmart.storage.scratch import materialize, release
 
 UNDETERMINED = "und"
-EXCERPT_CHARS = 600
 
 _LETTER = r"\p{L}"
 _WINDOWS_AT_ONCE = 64
+# The share of genuine windows that may look foreign; a text goes only if most of its windows do.
+_FALSE_ALARMS = 0.005
+# Every text counts as having this many more familiar bytes, since a word or two prove nothing.
+_BYTES_OF_DOUBT = 6
+# The code points of a-z, of the alphabets beyond Latin, and of the East Asian scripts.
+_SCRIPTS = ((0x61, 0x7B), (0x370, 0x800), (0x900, 0x1800), (0x3040, 0xD7A4))
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The learned languages in ascending order, and their network; neither without labels."""
+    """The learned languages in ascending order, and their network; neither without labels.
+
+    The network may have one more class, for text that is in none of the languages.
+    """
 
     languages: tuple[str, ...] = ()
     network: ByteNetwork | None = None
@@ -35,7 +52,8 @@ class LanguageModel:
 
         The whole text, however long, is cut into windows. `score` is the language's probability,
         averaged over them by their lengths; of equal languages the first wins. A null text, a text
-        without a letter, and any text if nothing was learned, is `und` with score 0.
+        without a letter, one that is more likely foreign than not, and any text if nothing was
+        learned, is `und` with score 0.
         """
 
         @F.arrow_udf("lang_pred string, score double")
@@ -50,9 +68,12 @@ class LanguageModel:
         has_letter = pc.match_substring_regex(texts, _LETTER).fill_null(False)
         rows = np.flatnonzero(has_letter.to_numpy(zero_copy_only=False))
         if self.languages and len(rows):
-            shares = self._shares(texts.take(rows))
+            shares = self._shares(texts.take(rows))[:, : len(self.languages)]
+            n_bytes = pc.binary_length(texts).fill_null(0).to_numpy()[rows]
+            is_known = 2 * (1 - shares.sum(axis=1)) * n_bytes < n_bytes + _BYTES_OF_DOUBT
+            rows, shares = rows[is_known], shares[is_known]
             names[rows] = np.array(self.languages, object)[shares.argmax(axis=1)]
-            scores[rows] = shares.max(axis=1)
+            scores[rows] = shares.max(axis=1) / shares.sum(axis=1)
         columns = [pa.array(names, pa.string()), pa.array(scores)]
         return pa.StructArray.from_arrays(columns, ["lang_pred", "score"])
 
@@ -62,7 +83,7 @@ class LanguageModel:
         rows = batches.owners(first_windows)
         starts = offsets[rows] + (np.arange(len(rows)) - first_windows[rows]) * STRIDE
         ends = offsets[rows + 1]
-        votes = np.empty((len(rows), len(self.languages)))
+        votes = np.empty((len(rows), len(self.network.output_bias)))
         for first in range(0, len(rows), _WINDOWS_AT_ONCE):
             some = slice(first, first + _WINDOWS_AT_ONCE)
             votes[some] = self.network.probabilities(cut_windows(data, starts[some], ends[some]))
@@ -72,49 +93,103 @@ class LanguageModel:
 
 
 def train_language_model(
-    labelled: DataFrame, max_examples: int = 20_000, filters_per_width: int = 16, steps: int = 600
+    labelled: DataFrame,
+    max_examples: int = 20_000,
+    filters_per_width: int = 16,
+    steps: int = 600,
+    reject_foreign: bool = False,
 ) -> LanguageModel:
     """Learn from the columns `text` and `lang`; no other column is read.
 
-    The network is fitted on at most `max_examples` excerpts of `EXCERPT_CHARS` characters, drawn
-    repeatably from all over the texts and shared evenly between the languages. Copies count once.
-    Rows without a language or without a letter are left out. Dozens of languages need more filters
-    and steps than the defaults.
+    The network is fitted on at most `max_examples` texts, drawn repeatably and shared evenly
+    between the languages. The windows that its steps consume come from anywhere in those texts.
+    Copies count once. Rows without a language or without a letter are left out. Dozens of languages
+    need more filters and steps than the defaults.
+
+    With `reject_foreign` it also learns to tell the languages from other scripts and from random
+    letters. A close relative of a learned language may still pass for it.
     """
     labelled = labelled.select("text", "lang").where("lang IS NOT NULL")
     sizes = materialize(labelled.groupBy("lang").count(), "languages")
     quota = max_examples / max(sizes.count(), 1)
-    slack = F.greatest(F.length("text") - EXCERPT_CHARS, F.lit(0))
-    start = (draw("lang", "text") * (slack + 1)).cast("int") + 1
-    excerpt = F.make_valid_utf8(F.substring("text", start, EXCERPT_CHARS))
+    n_texts = sizes.agg(F.sum(F.least("count", F.lit(quota)))).first()[0] or 1
+    draws = F.sequence(F.lit(1), F.lit(math.ceil(steps * BATCH_SIZE / n_texts)))
+    stretch = F.lit(rf"(?s){_LETTER}.{{0,{2 * WINDOW}}}")
+
+    def pick(number: Column) -> Column:
+        return F.col("stretches")[(draw("place", number) * F.size("stretches")).cast("int")]
+
     examples = (
         splittable_join(labelled, broadcast_if_small(sizes), ["lang"])
         .withColumn("place", draw("text") * F.col("count"))
         .where(F.col("place") < quota)
-        .select("place", "lang", excerpt.alias("excerpt"))
-        .where(F.col("excerpt").rlike(_LETTER))
+        .withColumn("stretches", F.regexp_extract_all(F.make_valid_utf8("text"), stretch, 0))
+        .where(F.col("text").rlike(_LETTER))
+        .select("place", "lang", F.transform(draws, pick).alias("drawn"))
         .distinct()
-        .orderBy("place", "lang", "excerpt")
+        .orderBy("place", "lang", "drawn")
         .limit(max_examples)
         .collect()
     )
     release(sizes)
     if not examples:
         return LanguageModel()
-    _, labels, excerpts = zip(*examples)
-    languages, classes = np.unique(np.array(labels, object), return_inverse=True)
-    data, offsets = batches.utf8_bytes(pc.utf8_lower(pa.array(excerpts)))
-    network = train_network(data, offsets, classes, filters_per_width, steps)
-    return LanguageModel(tuple(languages), network)
+    labels, stretches = zip(*((row.lang, text) for row in examples for text in row.drawn))
+    return _fit(labels, stretches, filters_per_width, steps, reject_foreign)
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.3) -> DataFrame:
-    """Keep, unchanged, the rows whose text is in a learned language with at least `min_score`.
+    """Keep the rows whose text is in a learned language with at least `min_score`.
 
+    Where there is a column `lang` and it is null, it gets that language; nothing else changes.
     Each row is judged on its `text` alone, so repeated rows, null ids and other columns pass
     through, and no rows give no rows. A model that learned nothing keeps every text with a letter.
     """
     if not model.languages:
         return docs.where(F.col("text").rlike(_LETTER))
-    guess = model.predict("text")
-    return docs.where((guess["lang_pred"] != UNDETERMINED) & (guess["score"] >= min_score))
+    # Behind a generator, the filter and the label share one prediction.
+    judged = docs.select(F.struct("*").alias("document"), F.inline(F.array(model.predict("text"))))
+    kept = judged.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score))
+    if "lang" in docs.columns:
+        labelled = F.col("document").withField("lang", F.coalesce("document.lang", "lang_pred"))
+        kept = kept.withColumn("document", labelled)
+    return kept.select("document.*")
+
+
+def _fit(
+    labels: Sequence[str], texts: Sequence[str], n_filters: int, steps: int, reject_foreign: bool
+) -> LanguageModel:
+    languages, classes = np.unique(np.array(labels, object), return_inverse=True)
+    examples = genuine = pc.utf8_lower(pa.array(texts))
+    if reject_foreign:
+        foreign = _scrambled(genuine.tolist()[::3])
+        examples = pa.concat_arrays([genuine, pa.array(foreign)])
+        classes = np.append(classes, np.full(len(foreign), len(languages)))
+    data, offsets = batches.utf8_bytes(examples)
+    network = train_network(data, offsets, classes, n_filters, steps)
+    if reject_foreign:
+        _calibrate(network, data, offsets[: len(genuine) + 1])
+    return LanguageModel(tuple(languages), network)
+
+
+def _scrambled(texts: Sequence[str]) -> list[str]:
+    """Texts in no language: each keeps its spacing and gets random letters of a random script."""
+    random = np.random.default_rng(0)
+
+    def scramble(text: str) -> str:
+        letters = sorted(map(ord, filter(str.isalpha, set(text))))
+        first, last = _SCRIPTS[max(random.integers(-2, len(_SCRIPTS)), 0)]
+        start = random.integers(first, max(last - 64, first), endpoint=True)
+        alphabet = random.integers(start, min(start + 64, last), random.integers(1, 40))
+        return text.translate(dict(zip(letters, random.choice(alphabet, len(letters)).tolist())))
+
+    return list(map(scramble, texts))
+
+
+def _calibrate(network: ByteNetwork, data: np.ndarray, offsets: np.ndarray) -> None:
+    """Lower the foreign class's bias until it claims at most `_FALSE_ALARMS` of these texts."""
+    texts = np.random.default_rng(1).integers(len(offsets) - 1, size=(64, _WINDOWS_AT_ONCE))
+    windows = (cut_windows(data, offsets[some], offsets[some + 1]) for some in texts)
+    foreign = np.concatenate([network.probabilities(some)[:, -1] for some in windows])
+    bar = np.clip(np.quantile(foreign, 1 - _FALSE_ALARMS), 0.5, 0.999)
+    network.output_bias[-1] -= np.log(bar / (1 - bar))

@@ -2,8 +2,8 @@ import numpy as np
 import pytest
 
 from starmart.llm import queries
-from starmart.llm.byte_network import ByteNetwork, cut_windows, train_network
-from starmart.llm.language import keep_identified, train_language_model
+from starmart.llm.byte_network import WIDTHS, WINDOW, ByteNetwork, cut_windows, train_network
+from starmart.llm.language import LanguageModel, keep_identified, train_language_model
 from tests.llm.corpus import documents, prose, text
 from tests.support import column, rows
 
@@ -50,6 +50,32 @@ def test_gradients_match_finite_differences():
         weights -= nudge
 
 
+def test_the_network_equals_plain_loops(model):
+    network, content = model.network, list(speech("bb", 7, 4).encode())
+    symbols, width = content + [256] * (WINDOW - len(content)), max(WIDTHS)
+    pooled = [
+        max(network.embedding[symbols[n : n + width]].ravel() @ taps for n in range(WINDOW - 4))
+        for taps in network.filters.T
+    ]
+    logits = np.maximum(pooled + network.filter_bias, 0) @ network.output + network.output_bias
+    windows = cut_windows(np.array(content), np.array([0]), np.array([len(content)]))
+    expected = np.exp(logits - np.logaddexp.reduce(logits))
+    assert network.probabilities(windows)[0] == pytest.approx(expected, rel=1e-3, abs=1e-30)
+
+
+def test_of_equally_likely_languages_the_first_wins(spark, model):
+    indifferent = LanguageModel(model.languages, ByteNetwork(*map(np.zeros_like, model.network)))
+    guesses = documents(spark, [(1, "tz")]).select(indifferent.predict().alias("guess"))
+    assert rows(guesses, "guess.lang_pred", "round(guess.score, 2)") == [("aa", 0.33)]
+
+
+def test_letters_are_learned_from_wherever_they_stand(spark):
+    given = [(1, "0 " * 20_000 + speech(lang, 1, 20), lang) for lang in SYLLABLES]
+    model = train_language_model(documents(spark, given, LABELLED), steps=40)
+    docs = documents(spark, [(1, speech(lang, 2, 20), lang) for lang in SYLLABLES], LABELLED)
+    assert rows(docs.select("lang", model.predict()["lang_pred"])) == [(n, n) for n in SYLLABLES]
+
+
 def test_whole_texts_and_odd_rows(spark, model):
     given = [
         (1, speech("aa", 100, 8).upper()),
