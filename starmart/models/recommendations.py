@@ -1,17 +1,18 @@
-"""Suggesting new products to each customer from what the buyers of their products also chose.
+"""Suggesting new products to each customer from what customers of the same taste buy.
 
-Every product learns its most frequent companions, and passes a share of its vote to each. A
-candidate's votes from a customer's purchases are added to its share of all purchases, and divided
-by the root of that share, so that a niche product's companion can beat a best seller.
+A taste is a distribution over all products. Customers and tastes are fitted to each other in turns,
+as in a mixture of multinomials. Every step is a join and a sum over the purchases, so a customer
+costs one row for each product that they own, and no pair of products is ever formed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from starmart.models.metrics import report_metrics
-from starmart.operators.baskets import Baskets
 from starmart.operators.joins import splittable_join
 from starmart.operators.merge import union_all
 from starmart.operators.ordering import number_rows, top_k_per_group
@@ -19,18 +20,20 @@ from starmart.storage.scratch import materialize, temporary_copies
 from starmart.storage.warehouse import Warehouse
 from starmart.tables import Table
 
-# Every product with its `place` by buyers, from 0, its `share` of all purchases and its companions.
+# For each taste every product, with its `share` of the taste's purchases and its `place`, from 0.
 SUGGESTION_MODEL = Table(
     "suggestion_model",
-    "place bigint, producto_id bigint, share double, "
-    "companions array<struct<other:bigint,vote:double>>",
-    ("producto_id",),
+    "taste int, place bigint, producto_id bigint, share double",
+    ("taste", "producto_id"),
 )
+CUSTOMER_TASTES = Table("customer_tastes", "cliente_id bigint, taste int", ("cliente_id",))
+# The taste of all customers together, which ranks the products by their buyers.
+EVERYBODY = -1
 
-# The pairs of a customer with up to this many products count in full.
-_FULL_WEIGHT_PRODUCTS = 32
-# Votes are shrunk as if each product had been seen with this many further products.
-_PRIOR_PAIRS = 30
+# How much of a product's general popularity each taste is credited with, besides its own buyers.
+SMOOTHING = 0.5
+# A customer leans e ** SHARPNESS times more to a taste that fits better by a standard deviation.
+SHARPNESS = 2
 
 
 def recommend_and_test(
@@ -41,7 +44,7 @@ def recommend_and_test(
     The model metrics get how many customers later bought a suggestion, and how many a best seller.
     """
     earlier = materialize(purchases(sales.where(f"fecha_id < {test_from}")), "purchases")
-    learn_suggestions(warehouse, earlier, n_companions=2 * k)
+    learn_suggestions(warehouse, earlier)
     suggestions = materialize(suggest(warehouse, earlier, k), "suggestions")
     hits = count_hits(suggestions, purchases(sales.where(f"fecha_id >= {test_from}")))
     report_metrics(warehouse, "suggestions", {f"{method}_hits": n for method, n in hits.items()})
@@ -54,57 +57,68 @@ def purchases(sales: DataFrame) -> DataFrame:
 
 
 @temporary_copies()
-def learn_suggestions(warehouse: Warehouse, bought: DataFrame, n_companions: int = 20) -> None:
-    """Learn from every purchase, and store a row for every product.
-
-    Every two products of a customer count as a pair. Its weight falls with the square of the number
-    of their products, so that a heavy buyer, such as the walk-in account, cannot outvote the rest.
-    """
-    share = F.expr(f"try_divide(count(*), {bought.count()}) AS share")
-    buyers = bought.groupBy("producto_id").agg(share)
-    ranking = number_rows(buyers, [F.desc("share"), "producto_id"], "place", after=-1)
-    weight = f"1 / pow(ceil(n_owned / {_FULL_WEIGHT_PRODUCTS}), 2) AS weight"
-    baskets = Baskets.from_lines(bought.selectExpr("cliente_id AS basket", "producto_id AS item"))
-    sizes = baskets.members.groupBy("basket").agg(F.expr("count(*) AS n_owned"))
-    customers = materialize(sizes.selectExpr("*", weight), "customers")
-    totals = (
-        splittable_join(baskets.members, customers, ["basket"])
-        .groupBy(F.col("item").alias("producto_id"))
-        .agg(F.expr("sum(weight * (n_owned - 1)) AS total"))
-    )
-    vote = f"struct(other, n_together / (total + {_PRIOR_PAIRS}) AS vote)"
-    companions = (
-        baskets.top_partners(n_companions, customers.select("basket", "weight"))
-        .withColumnRenamed("item", "producto_id")
-        .join(totals, "producto_id")
-        .groupBy("producto_id")
-        .agg(F.expr(f"collect_list({vote}) AS companions"))
-    )
+def learn_suggestions(
+    warehouse: Warehouse, bought: DataFrame, n_tastes: int = 16, n_passes: int = 5
+) -> None:
+    """Learn from every purchase, and store each customer's taste and each taste's whole ranking."""
+    tastes = range(n_tastes)
+    at_random = (f"double(xxhash64(cliente_id, {taste})) AS fit{taste}" for taste in tastes)
+    fits = bought.select("cliente_id").distinct().selectExpr("cliente_id", *at_random)
+    for _ in range(n_passes):
+        leanings = materialize(_leanings(fits, tastes), "leanings")
+        weighted = splittable_join(bought, leanings, ["cliente_id"])
+        buyers, totals = _count_buyers(weighted, tastes)
+        # A purchase is judged without its own weight, or customers would only confirm themselves.
+        shares = [_share(f"buyers{t} - leaning{t}", "n + 1", totals, t) for t in tastes]
+        fits = (
+            splittable_join(weighted, buyers, ["producto_id"])
+            .groupBy("cliente_id")
+            .agg(*(F.expr(f"sum(ln({share})) AS fit{t}") for t, share in enumerate(shares)))
+        )
+
+    rankings = [f"{EVERYBODY}, n / {totals['n']}D"]
+    rankings += [f"{t}, {_share(f'buyers{t}', 'n', totals, t)}" for t in tastes]
+    stacked = f"stack({len(rankings)}, {', '.join(rankings)}) AS (taste, share)"
+    order = ["taste", F.desc("share"), "producto_id"]
+    ranked = number_rows(buyers.selectExpr("producto_id", stacked), order, "place", after=-1)
+    model = ranked.withColumn("place", F.col("place") % max(buyers.count(), 1))
+    best = ", ".join(f"struct(fit{taste} AS fit, {taste} AS taste)" for taste in tastes)
     with warehouse.transaction() as transaction:
-        transaction.replace(SUGGESTION_MODEL, ranking.join(companions, "producto_id", "left"))
+        transaction.replace(SUGGESTION_MODEL, model)
+        chosen = fits.selectExpr("cliente_id", f"array_max(array({best})).taste AS taste")
+        transaction.replace(CUSTOMER_TASTES, chosen)
 
 
 def suggest(warehouse: Warehouse, bought: DataFrame, k: int = 10) -> DataFrame:
-    """Each customer's `k` best new products by `method`: the 'model', and 'popularity' alone."""
-    model = warehouse.read(SUGGESTION_MODEL)
-    popular = materialize(_most_popular_new(bought, model, k), "best-sellers")
-    votes = (
-        splittable_join(bought, model.select("producto_id", "companions"), ["producto_id"])
-        .selectExpr("cliente_id", "inline(companions) AS (producto_id, vote)")
+    """Each customer's `k` best new products by `method`: the 'model', and 'popularity' alone.
+
+    Such a product lies within `k` places of the top of a ranking or of a product that they own, and
+    no further down than `k` plus the number that they own. So no customer is crossed with the
+    catalogue, and yet no product is left out. A customer that the model lacks gets best sellers.
+    """
+    star, asker = warehouse.snapshot(), ["method", "cliente_id", "taste"]
+    ranking = star.read(SUGGESTION_MODEL)
+    methods = f"stack(2, 'model', nvl(taste, {EVERYBODY}), 'popularity', {EVERYBODY})"
+    askers = (
+        bought.groupBy("cliente_id")
+        .agg(F.expr("count(*) AS n_owned"))
+        .join(star.read(CUSTOMER_TASTES), "cliente_id", "left")
+        .selectExpr("cliente_id", "n_owned", f"{methods} AS (method, taste)")
     )
-    candidates = (
-        union_all([votes, popular, bought.withColumn("is_owned", F.lit(True))])
-        .groupBy("cliente_id", "producto_id")
-        .agg(F.expr("coalesce(sum(vote), 0) AS votes"), F.expr("any(is_owned) AS is_owned"))
-        .where("is_owned IS NULL")
+    owned = (
+        splittable_join(bought, askers, ["cliente_id"])
+        .transform(splittable_join, ranking, ["taste", "producto_id"])
+        .where(f"place < n_owned + {k}")
     )
-    scored = splittable_join(candidates, model.select("producto_id", "share"), ["producto_id"])
-    scored = scored.withColumn("score", F.expr("round((votes + share) / sqrt(share), 9)"))
-    best = top_k_per_group(scored, ["cliente_id"], [F.desc("score"), "producto_id"], k)
-    return union_all(
-        picks.selectExpr(f"'{method}' AS method", "cliente_id", "posicion", "producto_id", "score")
-        for method, picks in (("model", best), ("popularity", popular))
+    free = (
+        union_all([owned, askers.selectExpr("*", "-1L AS place")])
+        .selectExpr(*asker, f"posexplode(sequence(place, place + {k})) AS (distance, place)")
+        .groupBy(*asker, "place")
+        .agg(F.expr("min(distance) AS distance"))
+        .where("distance > 0")
     )
+    best = splittable_join(top_k_per_group(free, asker, ["place"], k), ranking, ["taste", "place"])
+    return best.selectExpr("method", "cliente_id", "posicion", "producto_id", "share AS score")
 
 
 def count_hits(suggestions: DataFrame, bought_later: DataFrame) -> dict[str, int]:
@@ -117,24 +131,36 @@ def count_hits(suggestions: DataFrame, bought_later: DataFrame) -> dict[str, int
     return {"model": 0, "popularity": 0, **dict(hits.collect())}
 
 
-def _most_popular_new(bought: DataFrame, model: DataFrame, k: int) -> DataFrame:
-    """Each customer's `k` most popular products among those that they do not own.
+def _leanings(fits: DataFrame, tastes: Sequence[int]) -> DataFrame:
+    """How far each customer leans to each taste; together that is 1.
 
-    Such a product lies within `k` places of the top or of a product that they own, and no further
-    down than `k` plus the number that they own. No customer is crossed with the catalogue.
+    Fits are taken relative to their spread. Otherwise a heavy buyer would settle on a taste for
+    good before the tastes mean anything.
     """
-    ranking = model.selectExpr("place", "producto_id", "share AS score")
-    customers = bought.groupBy("cliente_id").agg(F.expr("count(*) AS n_owned"))
-    owned = (
-        splittable_join(bought, ranking, ["producto_id"])
-        .transform(splittable_join, customers, ["cliente_id"])
-        .where(f"place < n_owned + {k}")
-    )
-    free = (
-        union_all([owned, customers.selectExpr("*", "-1L AS place")])
-        .selectExpr("cliente_id", f"posexplode(sequence(place, place + {k})) AS (distance, place)")
-        .groupBy("cliente_id", "place")
-        .agg(F.expr("min(distance) AS distance"))
-        .where("distance > 0")
+
+    def total(term: str) -> str:
+        return " + ".join(term.format(taste) for taste in tastes)
+
+    spread = f"sqrt(({total('pow(fit{} - mean, 2)')}) / {len(tastes)}) + 1e-9"
+    return (
+        fits.selectExpr("*", f"({total('fit{}')}) / {len(tastes)} AS mean")
+        .selectExpr("*", f"{spread} AS spread")
+        .selectExpr("*", *(f"exp({SHARPNESS} * (fit{t} - mean) / spread) odds{t}" for t in tastes))
+        .selectExpr("*", f"{total('odds{}')} AS all_odds")
+        .selectExpr("cliente_id", *(f"odds{t} / all_odds AS leaning{t}" for t in tastes))
     )
-    return splittable_join(top_k_per_group(free, ["cliente_id"], ["place"], k), ranking, ["place"])
+
+
+def _count_buyers(weighted: DataFrame, tastes: Sequence[int]) -> tuple[DataFrame, dict[str, float]]:
+    """Each product's `n` buyers, how many of them each taste has, and those columns' totals."""
+    sums = (F.expr(f"sum(leaning{taste}) AS buyers{taste}") for taste in tastes)
+    buyers = weighted.groupBy("producto_id").agg(F.expr("count(*) AS n"), *sums)
+    seen = Observation()
+    totals = (F.expr(f"double(nvl(sum({name}), 1)) AS {name}") for name in buyers.columns[1:])
+    return materialize(buyers.observe(seen, *totals), "buyers"), seen.get
+
+
+def _share(own: str, overall: str, totals: dict[str, float], taste: int) -> str:
+    """SQL for a product's share in a taste, from its buyers of that taste and overall."""
+    blend = f"({own}) / {totals[f'buyers{taste}']}D + {SMOOTHING}D * ({overall}) / {totals['n']}D"
+    return f"({blend}) / {1 + SMOOTHING}D"

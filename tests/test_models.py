@@ -3,13 +3,10 @@
 The comments that these tests write are made up.
 """
 
-import math
 import random
 from collections import Counter, defaultdict
 from datetime import datetime
 from decimal import Decimal
-from fractions import Fraction
-from itertools import permutations
 
 import numpy as np
 import pytest
@@ -23,6 +20,7 @@ from starmart.models.segments import assign_segments, learn_segments
 from starmart.models.topics import complaint_themes
 from starmart.session import small_frame
 from starmart.storage.folder import read_table
+from starmart.storage.scratch import materialize
 from starmart.tables import DIM_PRODUCT, OPINION_FEED, SALES_FACT
 from tests.support import assert_matches_sql, column, duckdb_result, frame, rows, store
 
@@ -140,37 +138,41 @@ def test_a_buyer_of_niche_products_is_offered_their_niche_companion(spark, wareh
     niche = [(101, 9001), (101, 9002), (102, 9001), (102, 9002), (103, 9001)]
     bought = small_frame(spark, mainstream + niche, "cliente_id bigint, producto_id bigint")
     recommendations.learn_suggestions(warehouse, bought)
-    assert warehouse.read(recommendations.SUGGESTION_MODEL).dropna().count() == 602
+    rankings = warehouse.read(recommendations.SUGGESTION_MODEL).dropna().groupBy("taste").count()
+    assert column(rankings, "count") == [602] * 17
     best = recommendations.suggest(warehouse, bought).where("method = 'model' AND posicion = 1")
     assert dict(rows(best, "cliente_id", "producto_id"))[103] == 9002
 
 
-def test_companions_come_from_every_pair_of_every_customer(spark, warehouse, like_a_cluster):
-    chance = random.Random(0)
-    sizes = [1, 2, 5, 32, 33, 40, 64, 64, *[70] * 12, 300]
+def test_tastes_come_from_every_purchase_of_every_customer(spark, warehouse, like_a_cluster):
+    chance, n_products = random.Random(0), 50_000
+    sizes = [1, 2, 5, 32, 33, 40, 64, 64, *[70] * 12, 300, n_products]
     owned = [chance.sample(range(max(size, 90)), size) for size in sizes]
-    together = defaultdict(Counter)
-    for products in owned:
-        weight = Fraction(1, math.ceil(len(products) / 32) ** 2)
-        for product, other in permutations(products, 2):
-            together[product][other] += weight
     lines = [(buyer, product) for buyer, products in enumerate(owned) for product in products]
     bought = small_frame(spark, lines, "cliente_id bigint, producto_id bigint")
-    recommendations.learn_suggestions(warehouse, bought)
-    model = warehouse.read(recommendations.SUGGESTION_MODEL).collect()
-    assert len(model) == 300
-    for row in model:
-        weights = together[row.producto_id]
-        best = sorted(weights, key=lambda other: (-weights[other], other))[:20]
-        total = weights.total() + 30
-        assert dict(row.companions) == pytest.approx({p: float(weights[p] / total) for p in best})
+    recommendations.learn_suggestions(warehouse, materialize(bought), n_tastes=3, n_passes=2)
+
+    buyer, product = np.array(lines).T
+    fits = np.array(rows(spark.range(len(sizes)), "id", *map("xxhash64(id, {})".format, range(3))))
+    fits, overall = fits[:, 1:].astype(float), np.bincount(product)[:, None]
+    for _ in range(2):
+        odds = np.exp(2 * (fits - fits.mean(1, keepdims=True)) / fits.std(1, keepdims=True))
+        leanings = (odds / odds.sum(1, keepdims=True))[buyer]
+        buyers = np.stack([np.bincount(product, taste) for taste in leanings.T], axis=1)
+        shares = (buyers[product] - leanings) / buyers.sum(0)
+        shares += (overall[product] + 1) / len(lines) / 2
+        fits = np.stack([np.bincount(buyer, taste) for taste in np.log(shares).T], axis=1)
+    assert rows(warehouse.read(recommendations.CUSTOMER_TASTES)) == list(enumerate(fits.argmax(1)))
+    model = warehouse.read(recommendations.SUGGESTION_MODEL).where("taste >= 0").toArrow()
+    stored = model.sort_by([("producto_id", "ascending"), ("taste", "ascending")])["share"]
+    assert np.allclose(stored, (buyers / buyers.sum(0) + overall / len(lines) / 2).ravel() / 1.5)
 
 
 def test_lists_are_whole_even_for_customers_who_own_nearly_all(spark, warehouse, awkward_shop):
     earlier, _ = bought_by_period(awkward_shop)
     sales = read_table(spark, awkward_shop, SALES_FACT).where("fecha_id < 20260101")
     bought = recommendations.purchases(sales)
-    recommendations.learn_suggestions(warehouse, bought, n_companions=2)
+    recommendations.learn_suggestions(warehouse, bought, n_tastes=2, n_passes=2)
     both = recommendations.suggest(warehouse, bought)
     suggestion_lists(both.where("method = 'model'"), earlier)
     popular = suggestion_lists(both.where("method = 'popularity'"), earlier)
