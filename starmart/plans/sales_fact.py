@@ -15,7 +15,7 @@ from starmart.operators.merge import absent_from, union_all
 from starmart.operators.ordering import KeyRanges
 from starmart.plans.dimensions import fill_calendar, stored_calendar, with_audit_times
 from starmart.plans.extraction import extract_all
-from starmart.plans.options import LoadOptions, abort_if_strict
+from starmart.plans.options import LoadAborted, LoadOptions, abort_if_strict
 from starmart.plans.quarantine import HELD_LINES, IS_HELD_LINE, entries, renew, set_aside, verdicts
 from starmart.plans.staging import consolidate
 from starmart.plans.summary import star_change
@@ -45,6 +45,7 @@ class _Prepared(NamedTuple):
 
     sales: DataFrame
     held: DataFrame
+    n_sales: int
     n_held: int
 
 
@@ -101,12 +102,14 @@ def refresh_sales(
         partial(_prepare, transaction, orders, lines, options, 0, n_earlier_offenders),
         partial(Clustering.fit, SALES_LAYOUT, keys),
     ]
-    (sales, held, n_held), clustering = run_together(transaction.spark, steps)
+    (sales, held, n_sales, n_held), clustering = run_together(transaction.spark, steps)
     steps = [
         partial(renew, transaction, HELD_LINES, held),
         partial(transaction.replace, SALES_FACT, sales, SALES_LAYOUT, clustering),
     ]
-    run_together(transaction.spark, steps)
+    _, n_written = run_together(transaction.spark, steps)
+    if not n_sales == n_written == transaction.highest_id(SALES_FACT):
+        raise LoadAborted("The orders or lines changed between counting and numbering them")
     if transaction.has(SUPERSEDED_ORDERS):
         transaction.truncate(SUPERSEDED_ORDERS)
     return n_held
@@ -147,7 +150,7 @@ def merge_orders(
         transaction.create(*SALES_STAR)
         fill_calendar(transaction, options.years)
         highest_id = transaction.highest_id(SALES_FACT)
-        sales, held, _ = _prepare(transaction, orders, lines, options, highest_id)
+        sales, held, *_ = _prepare(transaction, orders, lines, options, highest_id)
         sales = materialize(sales.select(*SALES_FACT.columns), "sales")
         placed, waiting = sales.select("id_pedido"), with_line_values(held).select("id_pedido")
         still_held = absent_from(held_lines(transaction), placed.union(waiting), ["id_pedido"])
@@ -216,7 +219,11 @@ def _prepare(
         verdicts(checked, SALES_FACT.name, f"{ranges.sql} AS range_no")
         .groupBy("range_no", "entity", "reason", F.expr("nvl2(reason, record, NULL) AS record"))
         .count()
-        .observe(seen, F.expr("coalesce(sum(nvl2(reason, count, 0)), 0) AS n_held"))
+        .observe(
+            seen,
+            F.expr("coalesce(sum(nvl2(reason, 0, count)), 0) AS n_sales"),
+            F.expr("coalesce(sum(nvl2(reason, count, 0)), 0) AS n_held"),
+        )
     )
     census, n_held = materialize(census, "census"), seen.get["n_held"]
     copies = "explode(array_repeat(record, int(nvl2(reason, count, 0)))) AS record"
@@ -227,4 +234,4 @@ def _prepare(
     sizes = dict(accepted(census).select("range_no", "count").collect()) if ranges.count > 1 else {}
     numbered = ranges.number(accepted(checked), sizes, "id", after_id)
     held = entries(offenders, "load", options.run_at)
-    return _Prepared(with_audit_times(numbered, options.run_at), held, n_held)
+    return _Prepared(with_audit_times(numbered, options.run_at), held, seen.get["n_sales"], n_held)

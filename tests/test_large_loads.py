@@ -9,6 +9,7 @@ from starmart.operators import joins
 from starmart.operators.constraints import foreign_key, narrowed, not_null, validate
 from starmart.operators.ordering import KeyRanges
 from starmart.plans.etl import run_etl
+from starmart.plans.options import LoadAborted
 from starmart.plans.sales_fact import match_lines
 from starmart.plans.staging import read_staged, stage_sources
 from starmart.session import small_frame
@@ -72,6 +73,20 @@ def test_an_order_with_a_third_of_the_lines_is_not_left_to_one_bucket(spark, war
     assert [line.id for line in in_order] == list(range(1, len(in_order) + 1))
 
 
+def test_lines_that_change_during_a_load_abort_it_instead_of_leaving_gaps(
+    spark, warehouse, monkeypatch
+):
+    number = KeyRanges.number
+
+    def number_fewer(ranges, lines, *arguments):
+        return number(ranges, lines.where("producto_id != 1"), *arguments)
+
+    monkeypatch.setattr(KeyRanges, "number", number_fewer)
+    with pytest.raises(LoadAborted, match="changed between"):
+        run_etl(warehouse, [shop(spark)], SMALL_TASKS)
+    assert not warehouse.snapshot().has(SALES_FACT)
+
+
 def test_key_ranges_split_a_hot_value_and_number_any_ordered_type(spark):
     keys = [(None if n == 1 else 5 if n % 2 else n * 10**15, f"'é\\{n}") for n in range(-400, 400)]
     table = small_frame(spark, keys, "a bigint, b string").selectExpr("a", "struct(b) AS b")
