@@ -24,8 +24,7 @@ from starmart.sources.base import (
     json_of,
     parsed_records,
 )
-from starmart.sources.csv_records import read_header, read_records
-from starmart.storage.files import FileSystem
+from starmart.sources.csv_records import CsvExport, open_export, read_records
 from starmart.tables import CUSTOMER_CELLS, LINE_CELLS, ORDER_CELLS, PRODUCT_CELLS
 
 log = logging.getLogger(__name__)
@@ -77,22 +76,16 @@ class CsvSource(Source):
 
     def lacking_columns(self, spark: SparkSession, entity: Entity) -> list[str] | None:
         """The names that an export's header lacks, or None if there is no such export."""
-        path = self._path(entity)
-        if not FileSystem(spark, path).count_data_files(path):
-            log.warning("%s is missing", path)
-            return None
-        header = read_header(spark, path)
-        lacking = [title for title in self._titles(entity).values() if title not in header]
-        if lacking:
-            log.warning("%s has no column %s", path, ", ".join(lacking))
-        return lacking
+        export = self._open(spark, entity)
+        return export and self._lacking(entity, export)
 
     def cells(self, spark: SparkSession, entity: Entity) -> DataFrame | None:
         """An export's cells as text, with each record's position in `line_no`."""
-        if self.lacking_columns(spark, entity) != []:
+        export = self._open(spark, entity)
+        if export is None or self._lacking(entity, export):
             return None
-        header, records = read_records(spark, self._path(entity), numbered=not self.position_header)
-        place_of = {title: place for place, title in enumerate(header)}
+        records = read_records(spark, export, numbered=not self.position_header)
+        place_of = {title: place for place, title in enumerate(export.header)}
         bound = [f"get(cells, {place_of[t]}) AS {name}" for name, t in self._titles(entity).items()]
         if self.position_header:
             return records.selectExpr(*bound).withColumn("line_no", parse_integer("line_no"))
@@ -101,6 +94,18 @@ class CsvSource(Source):
     def _path(self, entity: Entity) -> str:
         return f"{self.folder}/{self.files.get(entity.name, FILE_NAMES[entity.name])}"
 
+    def _open(self, spark: SparkSession, entity: Entity) -> CsvExport | None:
+        export = open_export(spark, self._path(entity))
+        if export is None:
+            log.warning("%s is missing", self._path(entity))
+        return export
+
+    def _lacking(self, entity: Entity, export: CsvExport) -> list[str]:
+        lacking = [title for title in self._titles(entity).values() if title not in export.header]
+        if lacking:
+            log.warning("%s has no column %s", export.path, ", ".join(lacking))
+        return lacking
+
     def _titles(self, entity: Entity) -> dict[str, str]:
         titles = {name: EXTERNAL_NAMES[name] for name in CELL_TABLES[entity].columns[1:]}
         return titles | {"line_no": self.position_header} if self.position_header else titles

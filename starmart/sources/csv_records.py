@@ -57,21 +57,30 @@ class _Split(NamedTuple):
     is_plain: bool
 
 
-def read_header(spark: SparkSession, path: str) -> list[str]:
-    """The titles in an export's first line, none if it has no line. This runs no Spark job."""
-    return _titles(_opening(spark, path).decode(errors="replace"))
+class CsvExport(NamedTuple):
+    """A file or a folder of parts, with the titles in its first line and its usual line end."""
 
+    path: str
+    header: list[str]
+    line_end: str
 
-def read_records(
-    spark: SparkSession, path: str, numbered: bool = True
-) -> tuple[list[str], DataFrame]:
-    """The header of a file or folder of parts, and each record's `cells`.
 
-    If `numbered`, `record_no` counts the records from 1, in the order of the parts' names. Empty
-    lines are no records.
+def open_export(spark: SparkSession, path: str) -> CsvExport | None:
+    """Look at the start of an export's first part, without a Spark job; None if there is none."""
+    files, n_bytes = FileSystem(spark, path), _OPENING_BYTES
+    while (opening := files.read_start(path, n_bytes)) is not None:
+        if len(opening) < n_bytes or re.search(b"[\r\n]", opening):
+            return CsvExport(path, _titles(opening.decode(errors="replace")), _line_end(opening))
+        n_bytes *= 4
+    return None
+
+
+def read_records(spark: SparkSession, export: CsvExport, numbered: bool = True) -> DataFrame:
+    """The `cells` of each record after the header. Empty lines are no records.
+
+    If `numbered`, `record_no` counts the records from 1, in the order of the parts' names.
     """
-    opening = _opening(spark, path)
-    line_end = _line_end(opening)
+    path, _, line_end = export
     lines = _lines(spark, path, line_end)
     splits = _survey(lines, path)
     parts, n_records = [], {}
@@ -92,18 +101,7 @@ def read_records(
     records = union_all(parts) if parts else empty_frame(spark, "record_no bigint, text string")
     # Behind a generator, the cells are split once however often later steps refer to them.
     cells = F.explode(F.array(_cells("text"))).alias("cells")
-    header = _titles(opening.decode(errors="replace"))
-    return header, records.select(cells, *["record_no"] * numbered)
-
-
-def _opening(spark: SparkSession, path: str) -> bytes:
-    """The start of an export's first part, with at least its whole first line."""
-    files, n_bytes = FileSystem(spark, path), _OPENING_BYTES
-    while True:
-        opening = files.read_start(path, n_bytes)
-        if len(opening) < n_bytes or re.search(b"[\r\n]", opening):
-            return opening
-        n_bytes *= 4
+    return records.select(cells, *["record_no"] * numbered)
 
 
 def _line_end(opening: bytes) -> str:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
@@ -22,23 +21,25 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
-    def count_data_files(self, path: str) -> int:
-        """1 for a file, 0 for a missing path, and for a folder its entries that are not hidden."""
-        return len(self._data_files(path))
+    def read_start(self, path: str, n_bytes: int) -> bytes | None:
+        """The first bytes, uncompressed, of a file or of a folder's first file that has any.
 
-    def read_start(self, path: str, n_bytes: int) -> bytes:
-        """The first bytes, uncompressed, of a file or of a folder's first file that has any."""
+        None if the path is missing, or is a folder with only hidden entries.
+        """
+        location, start = self._path(path), None
+        pattern = location if self._fs.isFile(location) else self._path(f"{path}/[^._]*")
         factory = getattr(self._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
         codecs = factory(self._fs.getConf())
-        for file in self._data_files(path):
-            codec, stream = codecs.getCodec(file.getPath()), self._fs.open(file.getPath())
+        for entry in self._fs.globStatus(pattern) or ():
+            file = entry.getPath()
+            codec, stream = codecs.getCodec(file), self._fs.open(file)
             try:
                 start = (codec.createInputStream(stream) if codec else stream).readNBytes(n_bytes)
             finally:
                 stream.close()
             if start:
-                return bytes(start)
-        return b""
+                break
+        return start
 
     def names_in(self, folder: str) -> list[str]:
         return [entry.getPath().getName() for entry in self._fs.listStatus(self._path(folder))]
@@ -67,11 +68,6 @@ class FileSystem:
     def new_folder(self, parent: str, label: str) -> OwnFolder:
         return OwnFolder(self, parent, label)
 
-    def _data_files(self, path: str) -> Sequence:
-        if self._fs.isFile(self._path(path)):
-            return [self._fs.getFileStatus(self._path(path))]
-        return self._fs.globStatus(self._path(f"{path}/[^._]*")) or ()
-
 
 class OwnFolder:
     """A folder under a fresh random name: the only kind of folder this library ever removes."""

@@ -13,7 +13,7 @@ from starmart.plans.options import LoadAborted
 from starmart.plans.star import load_direct
 from starmart.sources.base import ORDERS
 from starmart.sources.csv_files import CsvSource
-from starmart.sources.csv_records import read_header, read_records
+from starmart.sources.csv_records import open_export, read_records
 from tests.support import LENIENT, final_plan, no_spark_jobs, rows
 
 PLAIN = [f'{n},"a, ""b""",{n * n}' for n in range(400)]
@@ -33,7 +33,7 @@ def read(spark, tmp_path):
         for number, content in enumerate(contents):
             (tmp_path / f"part-{number}.csv").write_bytes(content.encode())
             expected += list(filter(None, csv.reader(io.StringIO(content, newline=""))))[1:]
-        _, records = read_records(spark, str(tmp_path))
+        records = read_records(spark, open_export(spark, str(tmp_path)))
         assert rows(records, "record_no", "cells") == list(enumerate(expected, 1))
         return records
 
@@ -80,8 +80,9 @@ def test_parts_of_any_quoting_read_as_pythons_reader_reads_them(read, configure,
 def test_compressed_parts_and_very_long_headers_are_read(spark, tmp_path):
     titles = [f"column {n}" for n in range(5_000)]
     (tmp_path / "wide.csv.gz").write_bytes(gzip.compress(f'{",".join(titles)}\n"1\n",2\n'.encode()))
-    assert read_header(spark, str(tmp_path)) == titles
-    assert rows(read_records(spark, str(tmp_path))[1]) == [(["1\n", "2"], 1)]
+    export = open_export(spark, str(tmp_path))
+    assert export.header == titles
+    assert rows(read_records(spark, export)) == [(["1\n", "2"], 1)]
 
 
 def test_splits_that_move_between_the_passes_fail_instead_of_losing_records(read, configure):

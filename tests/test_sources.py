@@ -27,7 +27,7 @@ from starmart.sources.base import (
     as_records,
 )
 from starmart.sources.csv_files import CsvSource
-from starmart.sources.csv_records import MalformedCsvError, read_records
+from starmart.sources.csv_records import MalformedCsvError, open_export, read_records
 from starmart.sources.database import DatabaseSource, open_database
 from starmart.sources.rest import RestSource, describe_responses, fetch, parse_responses, requester
 from starmart.sources.sqlite import SqliteDatabase
@@ -87,7 +87,8 @@ def test_one_file_is_read_by_many_tasks_as_pythons_reader_reads_it(spark, config
     content = 'h\n"' + "long\n" * 100 + '"\n' + "".join(soup) + 'x"x\n'
     (tmp_path / "soup.csv").write_bytes(content.encode())
     assert spark.read.text(str(tmp_path), lineSep="\n").rdd.getNumPartitions() > 20
-    header, records = read_records(spark, str(tmp_path / "soup.csv"))
+    export = open_export(spark, str(tmp_path / "soup.csv"))
+    header, records = export.header, read_records(spark, export)
     expected = [cells for cells in csv.reader(io.StringIO(content, newline="")) if cells]
     assert [(0, header), *rows(records, "record_no", "cells")] == list(enumerate(expected))
 
