@@ -42,10 +42,3 @@ def rounded_ratio(dividend: str, divisor: str, places: int) -> Column:
 def share(part: str, whole: str) -> Column:
     """An unrounded quotient as a double; null for a zero divisor."""
     return F.expr(f"try_divide(({part})::double, ({whole})::double)")
-
-
-def range_number(value: str, starts: str, n_starts: int) -> str:
-    """SQL that finds, by binary search, how many of the sorted array `starts` a value reaches."""
-    steps = ", ".join(str(1 << bit) for bit in reversed(range(n_starts.bit_length())))
-    reaches = f"get({starts}, _passed + _step - 1) <= {value}"
-    return f"aggregate(array({steps}), 0, (_passed, _step) -> _passed + if({reaches}, _step, 0))"

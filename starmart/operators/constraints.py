@@ -45,8 +45,8 @@ def foreign_key(column: str, target: DataFrame) -> Rule:
 def narrowed(rule: Rule, rows: DataFrame) -> Rule:
     """The same rule for these rows, with a foreign key reduced to the values that dangle.
 
-    Only the distinct values meet the target. The few that it lacks come back to the rows, which
-    therefore stay where they are however large the target is.
+    Only the distinct values meet the target, which may even repeat ids. The few that it lacks come
+    back to the rows, which therefore stay where they are however large the target is.
     """
     if rule.target is None:
         return rule

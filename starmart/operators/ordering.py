@@ -15,12 +15,13 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Observation, Row, Window
 from pyspark.sql import functions as F
 
-from starmart.functions.numbers import range_number
 from starmart.session import task_count
 from starmart.storage.scratch import materialize
 
 RANGE = "_range"
 _SLOT = "_slot"
+# A slot is the number of its partition, followed by this many bits that count the rows in it.
+_SLOT_BITS = 33
 _SUM_TYPE = "decimal(36,4)"
 _SAMPLES_PER_RANGE = 50
 
@@ -52,17 +53,19 @@ class KeyRanges:
         in_order = sample.agg(F.sort_array(F.collect_list("key")).alias("keys"))
         [encoded] = in_order.selectExpr(f"hex(to_json({picks}))").first()
         starts = f"from_json(string(X'{encoded}'), 'array<{keys.dtypes[0][1]}>')"
-        return cls(tuple(key), count, range_number(f"struct({', '.join(key)})", starts, count - 1))
+        return cls(tuple(key), count, _starts_reached(key, starts, count - 1))
 
     def number(self, rows: DataFrame, sizes: Mapping[int, int], name: str, after: int) -> DataFrame:
         """Number the rows by the key from `after + 1`, given how many of them each range has."""
-        offsets = accumulate((sizes.get(n, 0) for n in range(self.count - 1)), initial=after)
-        within = f"row_number() OVER (PARTITION BY {RANGE} ORDER BY {', '.join(self.key)})"
-        position = f"{_by_range(dict(enumerate(offsets)), 'bigint')} + {within}"
-        # Behind a generator, even the number of an only range is a column to partition by.
-        placed = rows.selectExpr("*", f"explode(array({self.sql})) AS {RANGE}")
-        dealt = placed.repartitionById(self.count, RANGE)
-        return dealt.selectExpr(f"{position} AS {name}", f"* EXCEPT ({RANGE})")
+        firsts = accumulate((sizes.get(n, 0) for n in range(self.count - 1)), initial=after + 1)
+        shifts = {number: first - (number << _SLOT_BITS) for number, first in enumerate(firsts)}
+        position = f"monotonically_increasing_id() + {_by_range(shifts, 'bigint')}"
+        return (
+            rows.selectExpr("*", f"{self.sql} AS {RANGE}")
+            .repartitionById(self.count, RANGE)
+            .sortWithinPartitions(*self.key)
+            .selectExpr(f"{position} AS {name}", f"* EXCEPT ({RANGE})")
+        )
 
 
 def top_k(rows: DataFrame, order: Order, k: int, name: str = "posicion") -> DataFrame:
@@ -112,6 +115,13 @@ def running_sum(rows: DataFrame, order: Order, measure: str) -> DataFrame:
     )
 
 
+def _starts_reached(key: Sequence[str], starts: str, n_starts: int) -> str:
+    """SQL that finds, by binary search, how many of the sorted array `starts` a key reaches."""
+    steps = ", ".join(str(1 << bit) for bit in reversed(range(n_starts.bit_length())))
+    reaches = f"get({starts}, _passed + _step - 1) <= struct({', '.join(key)})"
+    return f"aggregate(array({steps}), 0, (_passed, _step) -> _passed + if({reaches}, _step, 0))"
+
+
 def _placed(rows: DataFrame, order: Order) -> DataFrame:
     return rows.orderBy(*order).selectExpr(
         "*", f"spark_partition_id() AS {RANGE}", f"monotonically_increasing_id() AS {_SLOT}"

@@ -14,7 +14,13 @@ from starmart.operators.ordering import number_rows
 from starmart.plans.dimensions import fill_calendar, with_audit_times
 from starmart.plans.options import LoadOptions
 from starmart.plans.quarantine import HELD_LINES, renew
-from starmart.plans.sales_fact import SUPERSEDED_ORDERS, held_lines, line_rules, order_rules
+from starmart.plans.sales_fact import (
+    SUPERSEDED_ORDERS,
+    held_lines,
+    known_ids,
+    line_rules,
+    order_rules,
+)
 from starmart.plans.summary import star_change
 from starmart.plans.unique_keys import require_unique_keys
 from starmart.storage.layout import SALES_LAYOUT
@@ -40,7 +46,8 @@ def replay_quarantine(warehouse: Warehouse, options: LoadOptions) -> ReplayRepor
     require_unique_keys(warehouse, SALES_DIMENSIONS)
     with star_change(warehouse) as transaction:
         fill_calendar(transaction, options.years)
-        rules = [*order_rules(transaction), *line_rules(transaction)]
+        known = known_ids(transaction)
+        rules = [*order_rules(known), *line_rules(known)]
         checked = validate(held_lines(transaction).drop("reason"), rules)
         order = [F.expr("reason IS NOT NULL"), "id_pedido", "producto_id", "record"]
         numbered = number_rows(checked, order, "id", transaction.highest_id(SALES_FACT))

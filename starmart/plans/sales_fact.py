@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import partial
+import json
+from collections.abc import Mapping, Sequence
+from functools import cache, partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation
@@ -39,50 +40,60 @@ from starmart.tables import (
 # Orders whose old rows a merge has kept only because all their new lines are held.
 SUPERSEDED_ORDERS = Table("pedidos_sustituidos", "id_pedido bigint", ("id_pedido",))
 
+# For each foreign key of the fact, a table with the `id` values that it may hold.
+KnownIds = Mapping[str, DataFrame]
 
-class _Prepared(NamedTuple):
-    """The valid lines as fact rows, and the others as entries for the quarantine."""
 
-    sales: DataFrame
-    held: DataFrame
-    n_sales: int
-    n_held: int
+class _Census(NamedTuple):
+    """What one pass over the checked lines finds: the offenders, and each range's others."""
 
+    offenders: DataFrame
+    n_offenders: int
+    sizes: dict[int, int]
 
-def order_rules(star: Snapshot) -> list[Rule]:
+
+def known_ids(star: Snapshot) -> KnownIds:
+    return {
+        "producto_id": star.read(DIM_PRODUCT).select("id"),
+        "cliente_id": star.read(DIM_CUSTOMER).select("id"),
+        "fecha_id": stored_calendar(star).select("id"),
+    }
+
+
+def order_rules(known: KnownIds) -> list[Rule]:
     """What the fact demands of a line's order."""
     return [
         not_null("cliente_id"),
-        foreign_key("cliente_id", star.read(DIM_CUSTOMER)),
+        foreign_key("cliente_id", known["cliente_id"]),
         not_null("fecha_id"),
-        foreign_key("fecha_id", stored_calendar(star)),
+        foreign_key("fecha_id", known["fecha_id"]),
     ]
 
 
-def line_rules(star: Snapshot) -> list[Rule]:
+def line_rules(known: KnownIds) -> list[Rule]:
     """What the fact demands of the line itself."""
     return [
         not_null("producto_id"),
-        foreign_key("producto_id", star.read(DIM_PRODUCT)),
+        foreign_key("producto_id", known["producto_id"]),
         not_null("cantidad"),
         not_null("monto_total"),
     ]
 
 
-def match_lines(orders: DataFrame, lines: DataFrame, star: Snapshot) -> DataFrame:
-    """Join lines to their orders and check them against the star's dimensions.
+def match_lines(orders: DataFrame, lines: DataFrame, known: KnownIds) -> DataFrame:
+    """Join lines to their orders and check them against the dimensions' ids.
 
     The result has the fact's columns and a `reason` where a line may not be loaded. Lines without
     an order and orders without lines vanish. The order's status does not matter, and amounts are
     copied, never recomputed. Only distinct keys meet the dimensions, so checking moves no line.
     """
-    dated, sold = _dated(orders), _sold(lines)
+    spark, dated, sold = lines.sparkSession, _dated(orders), _sold(lines)
 
     def check(rows: DataFrame, rules: Sequence[Rule]) -> list[Rule]:
-        return run_together(star.spark, [partial(narrowed, rule, rows) for rule in rules])
+        return run_together(spark, [partial(narrowed, rule, rows) for rule in rules])
 
-    checks = [partial(check, dated, order_rules(star)), partial(check, sold, line_rules(star))]
-    for_orders, for_lines = run_together(star.spark, checks)
+    checks = [partial(check, dated, order_rules(known)), partial(check, sold, line_rules(known))]
+    for_orders, for_lines = run_together(spark, checks)
     return validate(sold.join(validate(dated, for_orders), "id_pedido"), for_lines)
 
 
@@ -90,29 +101,38 @@ def refresh_sales(
     transaction: Transaction,
     orders: DataFrame,
     lines: DataFrame,
+    known: KnownIds,
     options: LoadOptions,
-    n_earlier_offenders: int = 0,
 ) -> int:
-    """Replace the fact, and the quarantine's held lines, of which it returns the number.
+    """Replace the fact and the quarantine's held lines, and return the number of offending lines.
 
-    The rows go from the stored orders and lines straight into the fact, which is written once.
+    The rows go from the stored orders and lines straight into the fact, which is written once. If a
+    strict load has offenders they are only set aside, and the caller has to abort.
     """
     keys = union_all([_dated(orders), _sold(lines).select("producto_id")])
     steps = [
-        partial(_prepare, transaction, orders, lines, options, 0, n_earlier_offenders),
+        partial(match_lines, orders, lines, known),
+        partial(_id_ranges, lines, options),
         partial(Clustering.fit, SALES_LAYOUT, keys),
     ]
-    (sales, held, n_sales, n_held), clustering = run_together(transaction.spark, steps)
-    steps = [
-        partial(renew, transaction, HELD_LINES, held),
-        partial(transaction.replace, SALES_FACT, sales, SALES_LAYOUT, clustering),
-    ]
-    _, n_written = run_together(transaction.spark, steps)
-    if not n_sales == n_written == transaction.highest_id(SALES_FACT):
+    checked, ranges, clustering = run_together(transaction.spark, steps)
+    census = cache(partial(_take_census, checked, ranges))
+    if options.strict and census().n_offenders:
+        return set_aside(transaction.warehouse, census().offenders, "aborted load", options.run_at)
+    # An only range starts at 1 whatever its size, so writing it need not wait for the census.
+    sales = ranges.number(accepted(checked), census().sizes if ranges.count > 1 else {}, "id", 0)
+    stamped = with_audit_times(sales, options.run_at)
+
+    def hold() -> None:
+        renew(transaction, HELD_LINES, entries(census().offenders, "load", options.run_at))
+
+    write = partial(transaction.replace, SALES_FACT, stamped, SALES_LAYOUT, clustering)
+    n_written, _ = run_together(transaction.spark, [write, hold])
+    if not sum(census().sizes.values()) == n_written == transaction.highest_id(SALES_FACT):
         raise LoadAborted("The orders or lines changed between counting and numbering them")
     if transaction.has(SUPERSEDED_ORDERS):
         transaction.truncate(SUPERSEDED_ORDERS)
-    return n_held
+    return census().n_offenders
 
 
 def cluster_sales(warehouse: Warehouse) -> int:
@@ -150,8 +170,7 @@ def merge_orders(
         transaction.create(*SALES_STAR)
         fill_calendar(transaction, options.years)
         highest_id = transaction.highest_id(SALES_FACT)
-        sales, held, *_ = _prepare(transaction, orders, lines, options, highest_id)
-        sales = materialize(sales.select(*SALES_FACT.columns), "sales")
+        sales, held = _check_delivery(transaction, orders, lines, options, highest_id)
         placed, waiting = sales.select("id_pedido"), with_line_values(held).select("id_pedido")
         still_held = absent_from(held_lines(transaction), placed.union(waiting), ["id_pedido"])
         held = still_held.select(*QUARANTINE.columns).unionByName(held)
@@ -195,43 +214,39 @@ def _replace_orders(transaction: Transaction, sales: DataFrame, layout: Layout)
     transaction.replace_partitions(SALES_FACT, touched, merged, clustering)
 
 
-def _prepare(
-    transaction: Transaction,
-    orders: DataFrame,
-    lines: DataFrame,
-    options: LoadOptions,
-    after_id: int,
-    n_earlier_offenders: int = 0,
-) -> _Prepared:
-    """Ids follow `after_id` without gaps, by order, product and, for repeated lines, arrival.
+def _check_delivery(
+    star: Transaction, orders: DataFrame, lines: DataFrame, options: LoadOptions, after_id: int
+) -> tuple[DataFrame, DataFrame]:
+    """The valid lines as stored fact rows, and the others as entries for the quarantine."""
+    match = partial(match_lines, orders, lines, known_ids(star))
+    checked, ranges = run_together(star.spark, [match, partial(_id_ranges, lines, options)])
+    census = _take_census(checked, ranges)
+    if options.strict and census.n_offenders:
+        set_aside(star.warehouse, census.offenders, "aborted load", options.run_at)
+    abort_if_strict(census.n_offenders, options)
+    sales = ranges.number(accepted(checked), census.sizes, "id", after_id)
+    stamped = with_audit_times(sales, options.run_at).select(*SALES_FACT.columns)
+    return materialize(stamped, "sales"), entries(census.offenders, "load", options.run_at)
 
-    One pass gathers the offenders and counts the valid lines of each range of ids. A strict load
-    aborts right there, without having sorted anything.
-    """
+
+def _id_ranges(lines: DataFrame, options: LoadOptions) -> KeyRanges:
+    """Ids follow order, product and, for repeated lines, arrival."""
     key = ["id_pedido", "producto_id", *[ARRIVAL] * (ARRIVAL in lines.columns)]
-    steps = [
-        partial(match_lines, orders, lines, transaction),
-        partial(KeyRanges.cut, _sold(lines), key, options.rows_per_task),
-    ]
-    checked, ranges = run_together(transaction.spark, steps)
+    return KeyRanges.cut(_sold(lines), key, options.rows_per_task)
+
+
+def _take_census(checked: DataFrame, ranges: KeyRanges) -> _Census:
     seen = Observation()
-    census = (
+    counted = (
         verdicts(checked, SALES_FACT.name, f"{ranges.sql} AS range_no")
         .groupBy("range_no", "entity", "reason", F.expr("nvl2(reason, record, NULL) AS record"))
         .count()
         .observe(
             seen,
-            F.expr("coalesce(sum(nvl2(reason, 0, count)), 0) AS n_sales"),
-            F.expr("coalesce(sum(nvl2(reason, count, 0)), 0) AS n_held"),
+            F.expr("coalesce(sum(nvl2(reason, count, 0)), 0) AS n_offenders"),
+            F.expr("to_json(collect_list(nvl2(reason, NULL, array(range_no, count)))) AS sizes"),
         )
     )
-    census, n_held = materialize(census, "census"), seen.get["n_held"]
     copies = "explode(array_repeat(record, int(nvl2(reason, count, 0)))) AS record"
-    offenders = census.selectExpr("entity", "reason", copies)
-    if options.strict and n_held:
-        set_aside(transaction.warehouse, offenders, "aborted load", options.run_at)
-    abort_if_strict(n_earlier_offenders + n_held, options)
-    sizes = dict(accepted(census).select("range_no", "count").collect()) if ranges.count > 1 else {}
-    numbered = ranges.number(accepted(checked), sizes, "id", after_id)
-    held = entries(offenders, "load", options.run_at)
-    return _Prepared(with_audit_times(numbered, options.run_at), held, seen.get["n_sales"], n_held)
+    offenders = materialize(counted, "census").selectExpr("entity", "reason", copies)
+    return _Census(offenders, seen.get["n_offenders"], dict(json.loads(seen.get["sizes"])))

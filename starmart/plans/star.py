@@ -9,10 +9,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from starmart.operators.merge import last_per_key
-from starmart.plans.dimensions import fill_calendar, upsert_customers, upsert_products
+from starmart.plans.dimensions import fill_calendar, missing_days, upsert_customers, upsert_products
 from starmart.plans.extraction import extract
 from starmart.plans.options import LoadAborted, LoadOptions, abort_if_strict
-from starmart.plans.sales_fact import refresh_sales
+from starmart.plans.sales_fact import KnownIds, known_ids, refresh_sales
 from starmart.plans.staging import read_staged
 from starmart.plans.summary import star_change
 from starmart.plans.unique_keys import require_unique_keys
@@ -29,24 +29,40 @@ from starmart.sources.base import (
     Source,
 )
 from starmart.storage.scratch import materialize, temporary_copies
-from starmart.storage.warehouse import Transaction, Warehouse
-from starmart.tables import SALES_DIMENSIONS, SALES_STAR, STAGING
+from starmart.storage.warehouse import Snapshot, Transaction, Warehouse
+from starmart.tables import DIM_DATE, DIM_PRODUCT, SALES_DIMENSIONS, SALES_STAR, STAGING
 
 
 @temporary_copies()
 def load_star(
-    transaction: Transaction, batch: Mapping[Entity, DataFrame], options: LoadOptions
+    transaction: Transaction,
+    batch: Mapping[Entity, DataFrame],
+    options: LoadOptions,
+    store_orders: bool = False,
 ) -> int:
-    """Upsert the batch's dimensions and replace the fact; returns the rows quarantined.
+    """Upsert the batch's dimensions and replace the fact, side by side; count the rows quarantined.
 
     A dimension that the batch lacks is left alone, and so is the fact unless the batch has both
-    orders and lines. Those are read more than once, so they should be stored. Raises `LoadAborted`
-    if the load is strict and any row offends.
+    orders and lines. Those are read more than once, so `store_orders` that are costly to compute.
+    Raises `LoadAborted` if the load is strict and any row offends.
     """
     transaction.create(*SALES_STAR)
-    n_offenders = _load_dimensions(transaction, batch, options)
-    if ORDERS in batch and LINES in batch:
-        n_offenders += refresh_sales(transaction, batch[ORDERS], batch[LINES], options, n_offenders)
+    require_unique_keys(transaction, SALES_DIMENSIONS)
+    known = _ids_after_loading(transaction, batch, options)
+
+    def sales() -> int:
+        if ORDERS not in batch or LINES not in batch:
+            return 0
+        orders = materialize(batch[ORDERS], ORDERS.name) if store_orders else batch[ORDERS]
+        return refresh_sales(transaction, orders, batch[LINES], known, options)
+
+    def products() -> int:
+        return upsert_products(transaction, batch[PRODUCTS], options) if PRODUCTS in batch else 0
+
+    steps = [sales, products, partial(fill_calendar, transaction, options.years)]
+    if CUSTOMERS in batch:
+        steps.append(partial(upsert_customers, transaction, batch[CUSTOMERS], options))
+    n_offenders = sum(run_together(transaction.spark, steps)[:2])
     abort_if_strict(n_offenders, options)
     return n_offenders
 
@@ -81,22 +97,19 @@ def load_direct(warehouse: Warehouse, source: Source, options: LoadOptions) -> i
         entity: rows if entity is LINES else last_per_key(rows, entity.key, [ARRIVAL]).drop(ARRIVAL)
         for entity, rows in delivery.records.items()
     }
-    if ORDERS in batch and LINES in batch:
-        batch[ORDERS] = materialize(batch[ORDERS], ORDERS.name)
     with star_change(warehouse) as transaction:
-        return n_unreadable + load_star(transaction, batch, options)
-
-
-def _load_dimensions(
-    transaction: Transaction, batch: Mapping[Entity, DataFrame], options: LoadOptions
-) -> int:
-    """Write the three dimensions side by side; returns the products quarantined."""
-    require_unique_keys(transaction, SALES_DIMENSIONS)
-
-    def products() -> int:
-        return upsert_products(transaction, batch[PRODUCTS], options) if PRODUCTS in batch else 0
-
-    steps = [products, partial(fill_calendar, transaction, options.years)]
+        return n_unreadable + load_star(transaction, batch, options, store_orders=True)
+
+
+def _ids_after_loading(
+    star: Snapshot, batch: Mapping[Entity, DataFrame], options: LoadOptions
+) -> KnownIds:
+    """The ids that the dimensions will hold, so that the fact need not wait for them."""
+    known = dict(known_ids(star))
+    known["fecha_id"] = star.read(DIM_DATE).union(missing_days(star, options.years)).select("id")
+    if PRODUCTS in batch:
+        named = batch[PRODUCTS].dropna(subset=DIM_PRODUCT.required)
+        known["producto_id"] = known["producto_id"].union(named.select("id"))
     if CUSTOMERS in batch:
-        steps.append(partial(upsert_customers, transaction, batch[CUSTOMERS], options))
-    return run_together(transaction.spark, steps)[0]
+        known["cliente_id"] = known["cliente_id"].union(batch[CUSTOMERS].select("id"))
+    return known

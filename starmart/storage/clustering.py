@@ -7,11 +7,11 @@ nothing but the files' own statistics and Bloom filters is kept.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from starmart.functions.numbers import range_number
 from starmart.storage.layout import Layout
 
 _BITS = 5
@@ -22,9 +22,9 @@ _FEWEST_PAGE_ROWS = 512
 
 @dataclass(frozen=True)
 class Clustering:
-    """SQL for a row's place on the `curve`, and the Parquet `options` that let readers use it."""
+    """Where each column's slices start, and the Parquet `options` that let readers skip rows."""
 
-    curve: str
+    starts: dict[str, list[int]]
     options: dict[str, int | bool]
 
     @classmethod
@@ -37,21 +37,31 @@ class Clustering:
         sample = like.sample(min(1.0, _SAMPLE_ROWS / max(n_rows, 1)), seed=0)
         shares = ", ".join(str(n / n_slices) for n in range(1, n_slices))
         quantiles = (f"percentile_approx({c}, array({shares}), 500)" for c in layout.clustered_by)
-        terms = ["0"]
-        for axis, cuts in enumerate(sample.selectExpr(*quantiles).first()):
-            if cuts:
-                starts = f"array({', '.join(f'{cut}L' for cut in cuts)})"
-                number = range_number(f"bigint({layout.clustered_by[axis]})", starts, len(cuts))
-                places = (_spread(n, axis, len(layout.clustered_by)) for n in range(n_slices))
-                terms.append(f"array({', '.join(map(str, places))})[{number}]")
-        return cls(" + ".join(terms), _parquet_options(layout, n_rows))
+        found = zip(layout.clustered_by, sample.selectExpr(*quantiles).first())
+        return cls({c: starts for c, starts in found if starts}, _parquet_options(layout, n_rows))
 
     def arrange(self, rows: DataFrame, partition: str) -> DataFrame:
         """Sort each task's rows by their partition and then along the curve, without a shuffle."""
-        placed = rows.selectExpr("*", f"{self.curve} AS _curve")
+        columns, slices = rows.columns, dict.fromkeys(self.starts, "0")
+        # A binary search with one projection for each step stays in generated code.
+        for step in (1 << bit for bit in reversed(range(_BITS))):
+            halved = (
+                f"{at} + if({_array(self.starts[c])}[{at} + {step - 1}] <= {c}, {step}, 0) AS _{c}"
+                for c, at in slices.items()
+            )
+            rows, slices = rows.selectExpr(*columns, *halved), {c: f"_{c}" for c in slices}
+        places = (
+            f"{_array(_spread(n, axis, len(slices)) for n in range(1 << _BITS))}[{number}]"
+            for axis, number in enumerate(slices.values())
+        )
+        placed = rows.selectExpr(*columns, f"{' + '.join(places) or 0} AS _curve")
         return placed.sortWithinPartitions(partition, "_curve").drop("_curve")
 
 
+def _array(numbers: Iterable[int]) -> str:
+    return f"CAST(split('{','.join(map(str, numbers))}', ',') AS array<bigint>)"
+
+
 def _spread(number: int, axis: int, n_axes: int) -> int:
     """A slice's bits, dealt out between those of the other axes. The first leads by one bit."""
     lead = n_axes if axis == 0 else 0

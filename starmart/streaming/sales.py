@@ -15,7 +15,7 @@ from starmart.operators.constraints import accepted
 from starmart.operators.merge import absent_from, union_all
 from starmart.plans.dimensions import with_audit_times
 from starmart.plans.quarantine import add_to_quarantine, verdicts
-from starmart.plans.sales_fact import match_lines
+from starmart.plans.sales_fact import known_ids, match_lines
 from starmart.plans.unique_keys import require_unique_keys
 from starmart.session import run_together
 from starmart.sources.base import LINES, ORDERS
@@ -59,7 +59,7 @@ def match_sales(
         open_lines = transaction.read(WAITING_LINES, touched).unionByName(new_lines)
         unmatched = absent_from(open_lines, known, ["id_pedido"])
         now = utc_now()
-        with cached(match_lines(known, open_lines, transaction)) as matched:
+        with cached(match_lines(known, open_lines, known_ids(transaction))) as matched:
             valid = with_audit_times(accepted(matched), now)
             offenders = verdicts(matched, LIVE_SALES.name)
             run_together(

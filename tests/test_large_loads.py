@@ -10,7 +10,7 @@ from starmart.operators.constraints import foreign_key, narrowed, not_null, vali
 from starmart.operators.ordering import KeyRanges
 from starmart.plans.etl import run_etl
 from starmart.plans.options import LoadAborted
-from starmart.plans.sales_fact import match_lines
+from starmart.plans.sales_fact import known_ids, match_lines
 from starmart.plans.staging import read_staged, stage_sources
 from starmart.session import small_frame
 from starmart.sources.base import LINES, ORDERS, FrameSource
@@ -60,7 +60,8 @@ def test_a_refresh_numbers_many_ranges_without_copying_or_moving_lines_to_check_
     assert copied == [n_held + 4]
 
     star = Warehouse(spark, warehouse.location).snapshot()
-    plan = final_plan(match_lines(read_staged(star, ORDERS), read_staged(star, LINES), star))
+    orders, lines = read_staged(star, ORDERS), read_staged(star, LINES)
+    plan = final_plan(match_lines(orders, lines, known_ids(star)))
     assert "SortMergeJoin" in plan and "Exchange" not in plan
     assert spark.catalog.listTables() == []
 
