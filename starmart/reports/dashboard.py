@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.labels import money_label, whole_label
+from starmart.operators.joins import look_up
 from starmart.operators.merge import union_all
 from starmart.reports import sales as reports
 from starmart.session import run_together
@@ -19,6 +20,8 @@ DASHBOARD = Table(
     ("panel", "posicion"),
 )
 
+_GRAINS = ("producto_id", "cliente_id", "fecha_id", "order_block")
+
 
 @temporary_copies()
 def publish_dashboard(warehouse: Warehouse) -> DataFrame:
@@ -31,13 +34,19 @@ def publish_dashboard(warehouse: Warehouse) -> DataFrame:
 
 def dashboard(star: Snapshot) -> DataFrame:
     """One row per card or bar: its panel, place, label, value, and the value as displayed."""
-    per = _totals(star.read(SALES_FACT))
-    per_product = reports.product_totals(per["producto_id"], star.read(DIM_PRODUCT))
-    countries = reports.top_countries(per["cliente_id"], star.read(DIM_CUSTOMER))
-    kpis = per["order_block"].agg(
-        F.expr("coalesce(sum(bit_count(orders)), 0) AS total_pedidos"),
-        F.expr("sum(cantidad) AS total_cantidad"),
-        F.expr("sum(monto_total) AS total_monto"),
+    totals = _totals(star.read(SALES_FACT))
+
+    def per(key: str) -> DataFrame:
+        return totals.where(f"grain = {_GRAINS.index(key)}").withColumnRenamed("key", key)
+
+    labels = star.read(DIM_PRODUCT), "nombre", "categoria"
+    per_product = look_up(per("producto_id"), "producto_id", *labels)
+    countries = reports.rank_countries(per("cliente_id"), star.read(DIM_CUSTOMER))
+    days = per("fecha_id").selectExpr("fecha_id", "units AS cantidad", "revenue AS monto_total")
+    kpis = totals.selectExpr(
+        "coalesce(sum(bit_count(orders)), 0) AS total_pedidos",
+        "sum(units) FILTER (WHERE grain = 0) AS total_cantidad",
+        "sum(revenue) AS total_monto",
     )
 
     def categories() -> DataFrame:
@@ -46,7 +55,7 @@ def dashboard(star: Snapshot) -> DataFrame:
     def other_panels() -> DataFrame:
         panels = [
             _cards(reports.with_kpi_ratios(kpis)),
-            _series("mes", reports.monthly_units(per["fecha_id"]), "etiqueta", "cant"),
+            _series("mes", reports.monthly_units(days), "etiqueta", "cant"),
             _series("pais", countries, "pais", "cant"),
             _series("producto", reports.top_product_names(per_product), "nombre", "cant"),
         ]
@@ -55,26 +64,19 @@ def dashboard(star: Snapshot) -> DataFrame:
     return union_all(run_together(star.spark, [other_panels, categories]))
 
 
-def _totals(sales: DataFrame) -> dict[str, DataFrame]:
-    """The fact summed per day, product, customer and block of 64 orders, all in its only scan.
+def _totals(sales: DataFrame) -> DataFrame:
+    """The fact summed by each `key` of the `_GRAINS`, all in its only scan, and stored.
 
-    The sums keep the fact's column names, so the reports take them in its place. Bit n of `orders`
-    stands for the order id 64 * order_block + n.
+    A grain has just the sums that its panels need. Bit n of `orders` stands for the order id
+    64 * key + n.
     """
-    keys = ("order_block", "fecha_id", "producto_id", "cliente_id")
-    grain = " ".join(f"WHEN grouping({key}) = 0 THEN {place}" for place, key in enumerate(keys))
-    totals = (
-        sales.withColumn("order_block", F.shiftright("id_pedido", 6))
-        .groupingSets([[key] for key in keys], *keys)
-        .agg(
-            F.expr(f"CASE {grain} END AS grain"),
-            F.expr("sum(cantidad) AS cantidad"),
-            F.expr("sum(monto_total) AS monto_total"),
-            F.expr("bit_or(shiftleft(1L, int(id_pedido & 63))) AS orders"),
-        )
-    )
-    stored = materialize(totals.sortWithinPartitions("grain"), "totals")
-    return {key: stored.where(F.col("grain") == place) for place, key in enumerate(keys)}
+    spread = """stack(4, 0, producto_id, cantidad, monto_total, NULL,
+                         1, cliente_id, cantidad, NULL, NULL,
+                         2, bigint(fecha_id), cantidad, NULL, NULL,
+                         3, id_pedido >> 6, NULL, NULL, shiftleft(1L, int(id_pedido & 63)))"""
+    sums = "sum(units) AS units", "sum(revenue) AS revenue", "bit_or(orders) AS orders"
+    lines = sales.selectExpr(f"{spread} AS (grain, key, units, revenue, orders)")
+    return materialize(lines.groupBy("grain", "key").agg(*map(F.expr, sums)), "totals")
 
 
 def _cards(kpis: DataFrame) -> DataFrame:

@@ -86,7 +86,12 @@ def monthly_units(sales: DataFrame, years: Years = TREND_YEARS, months: int = 18
 
 def top_countries(sales: DataFrame, customers: DataFrame, k: int = 10) -> DataFrame:
     """The `k` customer countries that bought the most units."""
-    buyers = look_up(totals_by(sales, "cliente_id"), "cliente_id", customers, "pais")
+    return rank_countries(totals_by(sales, "cliente_id"), customers, k)
+
+
+def rank_countries(per_customer: DataFrame, customers: DataFrame, k: int = 10) -> DataFrame:
+    """`top_countries`, from each customer's `units`."""
+    buyers = look_up(per_customer, "cliente_id", customers, "pais")
     units = buyers.groupBy("pais").agg(F.expr("sum(units) AS cant"))
     return top_k(units, [F.desc("cant"), "pais"], k)
 
