@@ -55,16 +55,15 @@ def train_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
     max_examples: int = 20_000,
-    max_terms: int = 50_000,
     n_trees: int = 40,
     depth: int = 3,
 ) -> ToxicityModel:
     """Learn from documents (doc_id, text) and their labels (doc_id, toxic); nothing else is read.
 
     At most `max_examples` labelled documents are drawn, repeatably, and only their features are
-    collected. The lexicon keeps the `max_terms` best attested terms. Copies of a text count once,
-    toxic wins where labels disagree, and null ids and labels are left out. Without examples every
-    text scores 0.5.
+    collected. The lexicon keeps every term that they attest. Copies of a text count once, toxic
+    wins where labels disagree, and null ids and labels are left out. Without examples every text
+    scores 0.5.
     """
     verdicts = labels.select("doc_id", "toxic").dropna().groupBy("doc_id").max("toxic")
     chosen = bounded_sample(verdicts.toDF("doc_id", "toxic"), max_examples, "doc_id")
@@ -76,7 +75,7 @@ def train_toxicity_model(
         .withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(_N_FOLDS)))
     )
     examples = materialize(examples, "toxicity-examples")
-    lexicon = _learn_lexicon(examples, max_terms)
+    lexicon = _learn_lexicon(examples)
     table, toxic, folds = _feature_table(examples, lexicon, max_examples)
     release(examples)
 
@@ -89,7 +88,7 @@ def train_toxicity_model(
     return ToxicityModel(whole, fit_forest(table, toxic, n_trees, depth), knots)
 
 
-def _learn_lexicon(examples: DataFrame, max_terms: int) -> Lexicon:
+def _learn_lexicon(examples: DataFrame) -> Lexicon:
     """Terms found mostly in toxic texts. Version k leaves fold k out; the last has all folds."""
     rate = examples.selectExpr("(count_if(toxic = 1) + 1) / (count(*) + 2)").first()[0]
     columns = [f"{kind}{fold}" for fold in range(_N_FOLDS) for kind in ("clean", "toxic")]
@@ -127,8 +126,6 @@ def _learn_lexicon(examples: DataFrame, max_terms: int) -> Lexicon:
         .where("toxic > 1")
         .selectExpr("term", f"array({', '.join(map(evidence, range(_N_FOLDS + 1)))}) AS evidence")
         .where(F.array_max("evidence") >= _LEAST_EVIDENCE)
-        .orderBy(F.array_max("evidence").desc(), "term")
-        .limit(max_terms)
         .collect()
     )
     ratios = np.array([row.evidence for row in found]).reshape(-1, _N_FOLDS + 1)
