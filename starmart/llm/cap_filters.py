@@ -9,14 +9,13 @@ and Laarhoven, "New directions in nearest neighbor searching with applications t
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 import numpy as np
 
 _N_BLOCKS, _N_CODEWORDS = 4, 128
 _SHORTEST_BLOCK = 8
 _PASSES_PER_CODE = 2
 _N_PROBES = 256
+_MOST_KEPT = 4
 
 
 class CapFilters:
@@ -56,10 +55,17 @@ class CapFilters:
         return blocks @ self._codewords[code].transpose(0, 2, 1)
 
 
-@lru_cache(maxsize=4)
+# A plain dict travels with a task, whereas a cached function would have to be imported there.
+_built: dict[tuple[int, int], CapFilters] = {}
+
+
 def filters_for(dimension: int, n_codes: int) -> CapFilters:
-    """The filters of a dimension, which a worker builds once for all its batches."""
-    return CapFilters(dimension, n_codes)
+    """The filters of a dimension, which a task builds once for all its batches."""
+    if (dimension, n_codes) not in _built:
+        if len(_built) == _MOST_KEPT:
+            _built.clear()
+        _built[dimension, n_codes] = CapFilters(dimension, n_codes)
+    return _built[dimension, n_codes]
 
 
 def list_decode(scores: np.ndarray, threshold: float | np.ndarray) -> tuple[np.ndarray, np.ndarray]:

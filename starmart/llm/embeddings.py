@@ -93,9 +93,10 @@ def _links(distinct: DataFrame, threshold: float, n_codes: int, page_size: int)
         placed = materialize(neighbourhoods.paginate(settled, page_size), "pages")
         found.append(_count_within(distinct, placed.where("hood.settled")))
         spent.append(placed)
-    found.append(_compare(distinct, neighbourhoods.visits(placed), threshold))
+    visits = materialize(neighbourhoods.visits(placed), "visits")
+    found.append(_compare(distinct, neighbourhoods.in_shifts(visits, 2 * page_size), threshold))
     linked = materialize(union_all(found), "links")
-    release(*spent)
+    release(*spent, visits)
     return linked
 
 
@@ -184,7 +185,7 @@ def _count_within(distinct: DataFrame, cliques: DataFrame) -> DataFrame:
 
 
 def _compare(distinct: DataFrame, visits: DataFrame, threshold: float) -> DataFrame:
-    page = ["hood", "page", "label", "dimension"]
+    page = ["hood", "shift", "page", "label", "dimension"]
     delivered = (
         splittable_join(visits, distinct, ["node"])
         .withColumn("dimension", F.size("embedding"))
@@ -201,12 +202,14 @@ def _compare_page(threshold: float, page: tuple, rows: Iterator[tuple]) -> Itera
     if are_guests:
         return
     nodes, keys, copies, units = _columns(residents)
-    if (hood := page[0])["settled"]:
+    hood, shift, *_ = page
+    if hood["settled"]:
         n_linked, roots = np.zeros_like(copies), np.full_like(nodes, hood["leader"])
     else:
         close = np.triu(units @ units.T >= threshold, 1)
         close = close | close.T
-        n_linked, roots = close @ copies, nodes[_lowest_reachable(close)]
+        # The residents meet again in every shift, but count each other only in the first.
+        n_linked, roots = close @ copies * (shift == 0), nodes[_lowest_reachable(close)]
     for _, guests in groups:
         for some in batched(guests, _VECTORS_AT_ONCE):
             guest_nodes, guest_keys, guest_copies, guest_units = _columns(some)

@@ -82,3 +82,12 @@ def visits(placed: DataFrame) -> DataFrame:
         .selectExpr("node", "hood", "explode(sequence(0, n_pages - 1)) AS page", "true AS is_guest")
     )
     return home_visits(placed, "sequence(if(hood.settled, page, 0), page)").unionByName(away)
+
+
+def in_shifts(visits: DataFrame, n_guests: int) -> DataFrame:
+    """Add the `shift`. A page takes about `n_guests` in one, and its residents attend them all."""
+    page = ["hood", "page"]
+    loads = visits.groupBy(*page).agg(F.expr(f"count_if(is_guest) div {n_guests} + 1 AS n_shifts"))
+    shifts = "if(is_guest, array(pmod(xxhash64(~node), n_shifts)), sequence(0, n_shifts - 1))"
+    loaded = splittable_join(visits, loads, page)
+    return loaded.selectExpr(*visits.columns, f"explode({shifts}) AS shift")

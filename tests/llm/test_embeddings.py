@@ -3,7 +3,7 @@ from itertools import product
 import numpy as np
 import pytest
 
-from starmart.llm import queries, sql
+from starmart.llm import neighbourhoods, queries, sql
 from starmart.llm.cap_filters import CapFilters, list_decode, unit
 from starmart.llm.embeddings import near_duplicate_vectors
 from tests.llm.corpus import documents, lowest_reachable
@@ -53,6 +53,15 @@ def test_crowds_over_many_pages_match_brute_force(spark, like_a_cluster):
     ]
 
 
+def test_a_page_with_many_guests_is_split_and_each_guest_still_meets_every_resident(spark):
+    visits = spark.range(5_000).selectExpr("id AS node", "1 hood", "0 page", "id >= 7 is_guest")
+    shifts = neighbourhoods.in_shifts(visits, n_guests=100)
+    sizes = rows(shifts.groupBy("is_guest", "shift").count())
+    guests = [n for is_guest, _, n in sizes if is_guest]
+    assert sum(guests) == 4_993 and max(guests) < 150
+    assert [n for is_guest, _, n in sizes if not is_guest] == [7] * len(guests)
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
     given = [(10 + n, vector, 0) for n, vector in enumerate(unusable * 2)]
