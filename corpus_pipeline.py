@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 from starmart.llm.decontamination import drop_contaminated
 from starmart.llm.jaccard import drop_near_duplicates
 from starmart.llm.language import keep_identified, train_language_model
-from starmart.llm.queries import default_piece_model, read_table, tokenize
+from starmart.llm.queries import (
+    PIECE_MODEL,
+    default_piece_model,
+    read_table,
+    tokenize,
+    tokenizer_file,
+)
 from starmart.llm.substrings import remove_repeats
 from starmart.storage.scratch import materialize, release
 
@@ -20,9 +26,12 @@ from starmart.storage.scratch import materialize, release
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages of the labelled rows, and drop the texts that are in none of them.
 
-    Null texts and texts without a letter go. A row without `lang` is judged like any other.
+    Null texts, texts without a letter, other scripts and random letters go. A row without `lang`
+    is judged like any other and gets its language. Without any label, or without that column,
+    every text with a letter stays.
     """
-    return keep_identified(docs, train_language_model(docs))
+    labelled = docs if "lang" in docs.columns else docs.selectExpr("text", "string(NULL) AS lang")
+    return keep_identified(docs, train_language_model(labelled, reject_foreign=True))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,6 +77,8 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, each to the stored result of the one before."""
+    # Only the last stage needs the tokenizer, but a run should not come that far without one.
+    tokenizer_file(PIECE_MODEL)
     docs, spent = read_table(spark, sf_dir, "documents"), []
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)

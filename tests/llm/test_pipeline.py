@@ -1,7 +1,9 @@
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
+from starmart.session import small_frame
 from starmart.storage.scratch import materialize
 from tests.llm.corpus import documents, edited, prose, text
 from tests.support import column, rows
@@ -47,3 +49,33 @@ def test_empty_tables_give_no_tokens(spark, tmp_path, sample_shop):
     for name in ("documents.parquet", "benchmark.parquet"):
         pq.write_table(pq.read_table(f"{sample_shop}/{name}").slice(0, 0), tmp_path / name)
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_the_first_stage_drops_foreign_text_and_junk_and_labels_the_rest(spark, larger_shop):
+    # Made-up texts in none of the corpus's languages.
+    foreign = [
+        "今天天气很好，我们一起去公园散步，然后回家吃晚饭。" * 5,
+        "Сегодня хорошая погода, и мы вместе идём гулять в парк. " * 5,
+        "الطقس جميل اليوم وسنذهب معا إلى الحديقة",
+        "xqzj kkkk",
+        "asdf qwer zxcv jkl hjkl wxyz qqq vbnm " * 5,
+    ]
+    corpus = spark.read.parquet(f"{larger_shop}/documents.parquet")
+    sample = corpus.orderBy("doc_id").first()
+    added = [(-1, sample.text, None, None, None), *((-2, t, None, None, None) for t in foreign)]
+    docs = corpus.unionByName(small_frame(spark, added, DOCUMENTS))
+    kept = rows(corpus_pipeline.language_id(spark, docs, larger_shop), "doc_id", "lang")
+    assert kept == [(-1, sample.lang), *rows(corpus, "doc_id", "lang")]
+
+
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+def test_each_stage_alone_takes_null_and_empty_texts_without_labels(spark, sample_shop, name):
+    docs = documents(spark, [(1, None), (2, ""), (3, " \n"), (4, text(prose(4, 60)))])
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, sample_shop)
+    assert column(result, "doc_id") == ([4] if name == "language_id" else [1, 2, 3, 4])
+
+
+def test_a_missing_tokenizer_stops_the_run_before_it_reads_anything(spark, monkeypatch):
+    monkeypatch.delenv("TOKENIZER_DIR")
+    with pytest.raises(FileNotFoundError, match="Set TOKENIZER_DIR"):
+        corpus_pipeline.run(spark, "no such folder")
