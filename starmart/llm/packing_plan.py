@@ -16,6 +16,7 @@ from typing import NamedTuple
 import numpy as np
 
 _TOLERANCE = 1e-9
+_STEPS_PER_SIZE = 200
 
 # The lengths of a group that are not placed yet, longest first, as [length, number of pieces].
 Stock = deque[list[int]]
@@ -100,7 +101,8 @@ def configurations(
     inverse = np.diag(1 / (capacity // sizes))
     # Equal demands make many steps tie, so they are nudged apart to keep the search from cycling.
     uses = inverse @ (demands / demands.max() + 1e-7 * np.sqrt(np.arange(len(sizes))))
-    while True:
+    # The optimum takes far fewer steps. Should rounding hide it, the last mix is still valid.
+    for _ in range(_STEPS_PER_SIZE * len(sizes)):
         prices = inverse.sum(axis=0)
         entering = _dearest_filling(sizes, prices, capacity)
         if prices @ entering <= 1 + 1e-6:
