@@ -82,7 +82,7 @@ def read_records(spark: SparkSession, export: CsvExport, numbered: bool = True)
     """
     path, _, line_end = export
     lines = _lines(spark, path, line_end)
-    splits = _survey(lines, path)
+    splits = _settle_splits(lines, path)
     parts, n_records = [], {}
 
     if not all(split.is_plain for split in splits):
@@ -133,7 +133,7 @@ def _lines(spark: SparkSession, path: str, line_end: str) -> DataFrame:
     )
 
 
-def _survey(lines: DataFrame, path: str) -> list[_Split]:
+def _settle_splits(lines: DataFrame, path: str) -> list[_Split]:
     """The splits in file order. There is one for each task of the scan, or for each small file."""
     reports = sorted(_report_splits(lines).collect())
     if len({tuple(_titles(r.first_line)) for r in reports if r.file_block_start == 0}) > 1:

@@ -27,19 +27,17 @@ class FileSystem:
         None if the path is missing, or is a folder with only hidden entries.
         """
         location, start = self._path(path), None
-        pattern = location if self._fs.isFile(location) else self._path(f"{path}/[^._]*")
+        if not self._fs.isFile(location):
+            for entry in self._fs.globStatus(self._path(f"{path}/[^._]*")) or ():
+                if start := self.read_start(entry.getPath().toString(), n_bytes):
+                    break
+            return start
         factory = getattr(self._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
-        codecs = factory(self._fs.getConf())
-        for entry in self._fs.globStatus(pattern) or ():
-            file = entry.getPath()
-            codec, stream = codecs.getCodec(file), self._fs.open(file)
-            try:
-                start = (codec.createInputStream(stream) if codec else stream).readNBytes(n_bytes)
-            finally:
-                stream.close()
-            if start:
-                break
-        return start
+        codec, stream = factory(self._fs.getConf()).getCodec(location), self._fs.open(location)
+        try:
+            return (codec.createInputStream(stream) if codec else stream).readNBytes(n_bytes)
+        finally:
+            stream.close()
 
     def names_in(self, folder: str) -> list[str]:
         return [entry.getPath().getName() for entry in self._fs.listStatus(self._path(folder))]

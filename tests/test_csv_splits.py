@@ -77,9 +77,11 @@ def test_parts_of_any_quoting_read_as_pythons_reader_reads_them(read, configure,
     read("", *(f'h{ends[0]}{soup}x"x' for soup in soups), "h\n" + "\n" * 2_000, "h\nlast")
 
 
-def test_compressed_parts_and_very_long_headers_are_read(spark, tmp_path):
+def test_compressed_parts_in_subfolders_and_very_long_headers_are_read(spark, tmp_path):
     titles = [f"column {n}" for n in range(5_000)]
-    (tmp_path / "wide.csv.gz").write_bytes(gzip.compress(f'{",".join(titles)}\n"1\n",2\n'.encode()))
+    part = tmp_path / "day=1" / "wide part.csv.gz"
+    part.parent.mkdir()
+    part.write_bytes(gzip.compress(f'{",".join(titles)}\n"1\n",2\n'.encode()))
     export = open_export(spark, str(tmp_path))
     assert export.header == titles
     assert rows(read_records(spark, export)) == [(["1\n", "2"], 1)]
