@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -162,9 +163,12 @@ def _fit(
     languages, classes = np.unique(np.array(labels, object), return_inverse=True)
     examples = genuine = pc.utf8_lower(pa.array(texts))
     if reject_foreign:
-        foreign = _scrambled(genuine.tolist()[::3])
-        examples = pa.concat_arrays([genuine, pa.array(foreign)])
-        classes = np.append(classes, np.full(len(foreign), len(languages)))
+        some = genuine[::3].tolist()
+        foreign = _scrambled(some)
+        # A name, a key or a typing error must not make the text around it foreign.
+        blemished = map(_with_piece_of, some, foreign, count())
+        examples = pa.concat_arrays([genuine, pa.array([*blemished, *foreign])])
+        classes = np.concatenate([classes, classes[::3], np.full(len(foreign), len(languages))])
     data, offsets = batches.utf8_bytes(examples)
     network = train_network(data, offsets, classes, n_filters, steps)
     if reject_foreign:
@@ -186,6 +190,12 @@ def _scrambled(texts: Sequence[str]) -> list[str]:
     return list(map(scramble, texts))
 
 
+def _with_piece_of(text: str, foreign: str, number: int) -> str:
+    """The text with 20 of every 64 characters taken from its scrambled version."""
+    pairs = enumerate(zip(text, foreign), number % 32)
+    return "".join(pair[place % 64 >= 44] for place, pair in pairs)
+
+
 def _calibrate(network: ByteNetwork, data: np.ndarray, offsets: np.ndarray) -> None:
     """Lower the foreign class's bias until it claims at most `_FALSE_ALARMS` of these texts."""
     texts = np.random.default_rng(1).integers(len(offsets) - 1, size=(64, _WINDOWS_AT_ONCE))

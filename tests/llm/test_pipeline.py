@@ -62,7 +62,8 @@ def test_the_first_stage_drops_foreign_text_and_junk_and_labels_the_rest(spark,
     ]
     corpus = spark.read.parquet(f"{larger_shop}/documents.parquet")
     sample = corpus.orderBy("doc_id").first()
-    added = [(-1, sample.text, None, None, None), *((-2, t, None, None, None) for t in foreign)]
+    blemished = f"{sample.text[:30]} qzkxv7jwkq2xjzvkq {sample.text[30:60]}"
+    added = [(-1, blemished, None, None, None), *((-2, t, None, None, None) for t in foreign)]
     docs = corpus.unionByName(small_frame(spark, added, DOCUMENTS))
     kept = rows(corpus_pipeline.language_id(spark, docs, larger_shop), "doc_id", "lang")
     assert kept == [(-1, sample.lang), *rows(corpus, "doc_id", "lang")]
