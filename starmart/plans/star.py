@@ -12,7 +12,7 @@ from starmart.operators.merge import last_per_key
 from starmart.plans.dimensions import fill_calendar, missing_days, upsert_customers, upsert_products
 from starmart.plans.extraction import extract
 from starmart.plans.options import LoadAborted, LoadOptions, abort_if_strict
-from starmart.plans.sales_fact import KnownIds, known_ids, refresh_sales
+from starmart.plans.sales_fact import KnownIds, refresh_sales
 from starmart.plans.staging import read_staged
 from starmart.plans.summary import star_change
 from starmart.plans.unique_keys import require_unique_keys
@@ -30,7 +30,14 @@ from starmart.sources.base import (
 )
 from starmart.storage.scratch import materialize, temporary_copies
 from starmart.storage.warehouse import Snapshot, Transaction, Warehouse
-from starmart.tables import DIM_DATE, DIM_PRODUCT, SALES_DIMENSIONS, SALES_STAR, STAGING
+from starmart.tables import (
+    DIM_CUSTOMER,
+    DIM_DATE,
+    DIM_PRODUCT,
+    SALES_DIMENSIONS,
+    SALES_STAR,
+    STAGING,
+)
 
 
 @temporary_copies()
@@ -48,12 +55,15 @@ def load_star(
     """
     transaction.create(*SALES_STAR)
     require_unique_keys(transaction, SALES_DIMENSIONS)
-    known = _ids_after_loading(transaction, batch, options)
+    ids = partial(_ids_after_loading, transaction.snapshot(), batch, options)
+
+    def readable_orders() -> DataFrame:
+        return materialize(batch[ORDERS], ORDERS.name) if store_orders else batch[ORDERS]
 
     def sales() -> int:
         if ORDERS not in batch or LINES not in batch:
             return 0
-        orders = materialize(batch[ORDERS], ORDERS.name) if store_orders else batch[ORDERS]
+        orders, known = run_together(transaction.spark, [readable_orders, ids])
         return refresh_sales(transaction, orders, batch[LINES], known, options)
 
     def products() -> int:
@@ -105,8 +115,11 @@ def _ids_after_loading(
     star: Snapshot, batch: Mapping[Entity, DataFrame], options: LoadOptions
 ) -> KnownIds:
     """The ids that the dimensions will hold, so that the fact need not wait for them."""
-    known = dict(known_ids(star))
-    known["fecha_id"] = star.read(DIM_DATE).union(missing_days(star, options.years)).select("id")
+    known = {
+        "producto_id": star.read(DIM_PRODUCT).select("id"),
+        "cliente_id": star.read(DIM_CUSTOMER).select("id"),
+        "fecha_id": star.read(DIM_DATE).union(missing_days(star, options.years)).select("id"),
+    }
     if PRODUCTS in batch:
         named = batch[PRODUCTS].dropna(subset=DIM_PRODUCT.required)
         known["producto_id"] = known["producto_id"].union(named.select("id"))

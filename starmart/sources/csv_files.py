@@ -5,12 +5,14 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.numbers import parse_integer, parse_money
 from starmart.functions.text import full_name
+from starmart.session import run_together
 from starmart.sources.base import (
     CUSTOMERS,
     ENTITIES,
@@ -70,8 +72,9 @@ class CsvSource(Source):
         return None if cells is None else parse_cells(entity, cells)
 
     def require_columns(self, spark: SparkSession) -> None:
-        for entity in ENTITIES:
-            if lacking := self.lacking_columns(spark, entity):
+        checks = [partial(self.lacking_columns, spark, entity) for entity in ENTITIES]
+        for entity, lacking in zip(ENTITIES, run_together(spark, checks)):
+            if lacking:
                 raise MissingFieldError(f"{self._path(entity)} lacks {', '.join(lacking)}")
 
     def lacking_columns(self, spark: SparkSession, entity: Entity) -> list[str] | None:
