@@ -4,7 +4,8 @@
    shingles, their *prefix*. A text whose prefix nobody else has needs no further work, and equal
    texts go on as one.
 2. Sets with a prefix shingle in common gather in *neighbourhoods*, cut into pages of bounded size.
-   Each page is one R-tree (`count_tree`), and a set visits every page that may hold a partner.
+   Each page is one R-tree (`count_tree`), and a set visits every page that may hold a partner. A
+   page with many such guests takes them in shifts, each in a task of its own.
 3. The tree bounds the overlaps, and the surviving pairs are verified on their shingles. A pair that
    other links already connect is skipped, so a group of copies is never expanded into pairs.
 
@@ -44,6 +45,8 @@ from starmart.storage.scratch import materialize, release
 
 PAGE_SHINGLES = 1 << 19
 
+# Every shift indexes its page anew, which this many pages of guests make worthwhile.
+_GUEST_PAGES = 4
 _PROFILE = "doc_id bigint, text_key binary, n_shingles bigint, is_shared binary, in_prefix binary"
 _SET = "node bigint, n_shingles bigint, shared binary, prefix array<bigint>"
 
@@ -185,23 +188,26 @@ def _links(sets: DataFrame, threshold: Fraction, page_shingles: int) -> DataFram
         # A crowd is mostly one group of near copies. Its sets first try their own page and one
         # more, and those that this connects need not meet again.
         nearby = neighbourhoods.home_visits(crowded, "array_distinct(array(page, page div 2))")
+        nearby = nearby.withColumn("shift", F.lit(0))
         components = connected_components(_search(sets, nearby, threshold))
         settled = neighbourhoods.settle(members, components, page_shingles)
         placed = materialize(neighbourhoods.paginate(settled, page_shingles), "pages")
         found.append(components.withColumnRenamed("component", "other"))
         spent.append(placed)
-    found.append(_search(sets, neighbourhoods.visits(placed), threshold))
+    visits = materialize(neighbourhoods.visits(placed), "visits")
+    shifts = neighbourhoods.in_shifts(visits, _GUEST_PAGES * page_shingles)
+    found.append(_search(sets, shifts, threshold))
     links = materialize(union_all(found), "links")
-    release(*spent)
+    release(*spent, visits)
     return links
 
 
 def _search(sets: DataFrame, visits: DataFrame, threshold: Fraction) -> DataFrame:
+    shift = ["hood", "page", "shift"]
     delivered = splittable_join(visits, sets.drop("prefix"), ["node"])
-    delivered = delivered.select("hood", "page", "is_guest", "node", "n_shingles", "shared")
+    delivered = delivered.select(*shift, "is_guest", "node", "n_shingles", "shared")
     search = partial(_search_page, threshold)
-    order = ["is_guest", "node"]
-    return map_groups(delivered, ["hood", "page"], order, search, "node bigint, other bigint")
+    return map_groups(delivered, shift, ["is_guest", "node"], search, "node bigint, other bigint")
 
 
 def _search_page(threshold: Fraction, _: tuple, rows: Iterator[tuple]) -> Iterator[tuple]:

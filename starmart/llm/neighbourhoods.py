@@ -55,7 +55,8 @@ def paginate(members: DataFrame, page_weight: int) -> DataFrame:
         splittable_join(members, hoods, ["hood"])
         .withColumn("n_pages", F.ceil(F.col("total") / page_weight))
         .withColumn("page", F.pmod(F.xxhash64("node"), F.col("n_pages")))
-        .selectExpr("node", "keys", "hood", "n_pages", "page", "struct(total, hood) AS rank")
+        .withColumn("rank", F.struct("total", "hood"))
+        .select("node", "weight", "keys", "hood", "n_pages", "page", "rank")
     )
 
 
@@ -65,29 +66,32 @@ def crowds(placed: DataFrame) -> DataFrame:
 
 
 def home_visits(placed: DataFrame, pages: str) -> DataFrame:
-    """Visits (node, hood, page, is_guest) to these `pages`, a SQL array, of one's neighbourhood."""
-    exploded = placed.selectExpr("node", "hood", "page AS home", f"explode({pages}) AS page")
-    return exploded.selectExpr("node", "hood", "page", "page != home AS is_guest")
+    """Visits (node, weight, hood, page, is_guest) to these `pages` at home, a SQL array."""
+    visitor = ["node", "weight", "hood"]
+    exploded = placed.selectExpr(*visitor, "page AS home", f"explode({pages}) AS page")
+    return exploded.selectExpr(*visitor, "page", "page != home AS is_guest")
 
 
 def visits(placed: DataFrame) -> DataFrame:
     """All visits: to the earlier pages at home, and to heavier neighbourhoods that share a key."""
-    entries = placed.selectExpr("node", "rank", "n_pages", "explode(keys) AS key")
+    entries = placed.selectExpr("node", "weight", "rank", "n_pages", "explode(keys) AS key")
     hosts = entries.selectExpr("key", "rank AS host", "n_pages").distinct()
+    every_page = "explode(sequence(0, n_pages - 1)) AS page"
     away = (
         splittable_join(entries.drop("n_pages"), hosts, ["key"])
         .where("rank < host")
-        .select("node", "host.hood", "n_pages")
+        .select("node", "weight", "host.hood", "n_pages")
         .distinct()
-        .selectExpr("node", "hood", "explode(sequence(0, n_pages - 1)) AS page", "true AS is_guest")
+        .selectExpr("node", "weight", "hood", every_page, "true AS is_guest")
     )
     return home_visits(placed, "sequence(if(hood.settled, page, 0), page)").unionByName(away)
 
 
-def in_shifts(visits: DataFrame, n_guests: int) -> DataFrame:
-    """Add the `shift`. A page takes about `n_guests` in one, and its residents attend them all."""
+def in_shifts(visits: DataFrame, guest_weight: int) -> DataFrame:
+    """Add the `shift`. A page takes about `guest_weight` in one, and its residents attend all."""
     page = ["hood", "page"]
-    loads = visits.groupBy(*page).agg(F.expr(f"count_if(is_guest) div {n_guests} + 1 AS n_shifts"))
+    needed = f"sum(if(is_guest, weight, 0)) div {guest_weight} + 1"
+    n_shifts = F.expr(f"least({needed}, greatest(count_if(is_guest), 1)) AS n_shifts")
     shifts = "if(is_guest, array(pmod(xxhash64(~node), n_shifts)), sequence(0, n_shifts - 1))"
-    loaded = splittable_join(visits, loads, page)
+    loaded = splittable_join(visits, visits.groupBy(*page).agg(n_shifts), page)
     return loaded.selectExpr(*visits.columns, f"explode({shifts}) AS shift")

@@ -55,7 +55,7 @@ def test_crowds_over_many_pages_match_brute_force(spark, like_a_cluster):
 
 def test_a_page_with_many_guests_is_split_and_each_guest_still_meets_every_resident(spark):
     visits = spark.range(5_000).selectExpr("id AS node", "1 hood", "0 page", "id >= 7 is_guest")
-    shifts = neighbourhoods.in_shifts(visits, n_guests=100)
+    shifts = neighbourhoods.in_shifts(visits.selectExpr("*", "1 AS weight"), guest_weight=100)
     sizes = rows(shifts.groupBy("is_guest", "shift").count())
     guests = [n for is_guest, _, n in sizes if is_guest]
     assert sum(guests) == 4_993 and max(guests) < 150

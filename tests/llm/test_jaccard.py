@@ -4,7 +4,7 @@ from fractions import Fraction
 
 import numpy as np
 
-from starmart.llm import queries, sql
+from starmart.llm import jaccard, neighbourhoods, queries, sql
 from starmart.llm.count_tree import CountTree, count_vector, reaches
 from starmart.llm.jaccard import drop_near_duplicates, jaccard_components
 from tests.llm.corpus import documents, edited, jaccard_groups, prose, text
@@ -67,6 +67,34 @@ def test_crowds_of_near_copies_over_many_pages(spark, like_a_cluster):
     assert_matches_brute_force(spark, list(enumerate(texts)), 3, 0.88, page_shingles=3_000)
 
 
+def test_a_page_takes_its_many_guests_in_shifts_and_no_link_is_lost(spark, monkeypatch):
+    loads, map_groups = Counter(), jaccard.map_groups
+
+    def measured(delivered, *arguments):
+        loads.clear()
+        loads.update(rows(delivered, "hood", "page", "shift"))
+        return map_groups(delivered, *arguments)
+
+    monkeypatch.setattr(jaccard, "map_groups", measured)
+    # Made-up filled forms: all share much of the form, but only twins are alike enough to link.
+    form = prose("form", 60)
+    texts = [text(form, prose(n // 2, 9), prose(f"twin{n}", 1)) for n in range(300)]
+    component = assert_matches_brute_force(
+        spark, list(enumerate(texts)), 5, 0.8, page_shingles=2_000
+    )
+    assert len(set(component.values())) == 150
+    first_page = sum(n_sets for (_, page, _), n_sets in loads.items() if page == 0)
+    assert first_page >= len(texts) and max(loads.values()) < 60
+
+
+def test_heavy_guests_make_no_more_shifts_than_they_are(spark):
+    visits = spark.range(4).selectExpr(
+        "id AS node", "1000000 AS weight", "1 AS hood", "0 AS page", "id > 0 AS is_guest"
+    )
+    residents = neighbourhoods.in_shifts(visits, guest_weight=10).where("NOT is_guest")
+    assert rows(residents, "shift") == [(0,), (1,), (2,)]
+
+
 def test_texts_larger_than_a_page_still_meet(spark):
     base = prose(0, 2_000)
     given = [(n, text(edited(base, n))) for n in range(3)]
