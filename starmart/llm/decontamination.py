@@ -1,14 +1,10 @@
 """Finding benchmark items inside documents, with built-in Spark functions only.
 
-Documents are fingerprinted by SimHash at every word, in windows as long as a shingle. An item is
-indexed by its heaviest shingles, so many that the others together stay below the threshold. Any
-passage that reaches the threshold thus yields an equal fingerprint, wherever it stands and however
-it was edited.
-
-Fingerprints within a Hamming radius r differ by at most r // 4 bits in one of their four blocks
-(Norouzi et al., "Fast Search in Hamming Space with Multi-Index Hashing", CVPR 2012). The index
-lists all such variants of the items' blocks, so one equi-join finds every fingerprint within the
-radius. Every passage around each hit is then compared with the whole item, shingle by shingle.
+This is a weighted prefix filter. An item is indexed by its heaviest shingles, so many that the
+others together stay below the threshold. Any passage that reaches the threshold thus holds one of
+them, wherever it stands and however it was edited, which no radius around a SimHash of the whole
+item can promise. Documents are hashed at every word, one equi-join finds the indexed shingles, and
+every passage around each hit is then compared with the whole item, shingle by shingle.
 
 Words are runs of letters and digits in lower case; a Chinese or Japanese character is a word. In
 every function here:
@@ -22,19 +18,18 @@ every function here:
 from __future__ import annotations
 
 from dataclasses import dataclass
-from itertools import chain, combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.findings import attach
-from starmart.llm.frames import broadcast_if_small, is_small, text_key
+from starmart.llm.frames import broadcast_if_small, text_key
 from starmart.operators.joins import splittable_join
 from starmart.session import empty_frame
 from starmart.storage.scratch import materialize, release
 
 _WORD = r"[\p{L}\p{M}\p{N}&&[^\x{3040}-\x{9FFF}]]+|[\x{3040}-\x{9FFF}&&\p{L}]"
-_N_BLOCKS, _BLOCK_BITS = 4, 16
+_WORD_HASHES = "transform(words, word -> xxhash64(word))"
 # The words of a passage: those of its item, and some slack for inserted ones.
 _SPAN = "int(n_words + 2 * (n_words div 8))"
 # Rounding may index a shingle too many, but never one too few.
@@ -50,12 +45,11 @@ class Matching:
     A passage is any run of words that starts with a shingle of the item and is up to a quarter
     longer than the item. Its similarity is the share of the item's shingle weight that it holds,
     and must reach `threshold`. A shingle weighs less the more items have it, so shared instructions
-    count little. A wider `radius` has more passages compared, but gives the same matches.
+    count little.
     """
 
     shingle_words: int = 5
     threshold: float = 0.8
-    radius: int = 7
 
 
 def find_contamination(
@@ -83,63 +77,23 @@ def drop_contaminated(
     return attach(docs, quoting, ["text_key"], "left_anti").select("document.*")
 
 
-def hamming_join(windows: DataFrame, indexed: DataFrame, radius: int) -> DataFrame:
-    """Pair rows of equal `window_size` whose `fingerprint`s differ in at most `radius` bits.
-
-    A pair comes once for each block that finds it. `indexed` is read again, so it should be stored.
-    """
-    flips = [
-        sum(1 << bit for bit in bits)
-        for n_bits in range(radius // _N_BLOCKS + 1)
-        for bits in combinations(range(_BLOCK_BITS), n_bits)
-    ]
-
-    def with_variants(keyed: DataFrame) -> DataFrame:
-        flipped = keyed.withColumn("flip", F.explode(F.lit(flips)))
-        return flipped.withColumn("block_key", F.expr("block_key ^ flip")).drop("flip")
-
-    probes, index = _with_block_keys(windows), _with_block_keys(indexed)
-    index = index.withColumnRenamed("fingerprint", "indexed_fingerprint").drop("window_size")
-    # Either side can list the variants. Probing with them is slower, but keeps the index small.
-    if is_small(with_variants(index)):
-        index = F.broadcast(with_variants(index))
-    elif is_small(index):
-        probes, index = with_variants(probes), F.broadcast(index)
-    else:
-        index = with_variants(index)
-    is_near = f"bit_count(fingerprint ^ indexed_fingerprint) <= {radius}"
-    return probes.join(index, "block_key").where(is_near).drop("block_key")
-
-
-def _with_block_keys(windows: DataFrame) -> DataFrame:
-    keys = ", ".join(
-        f"shiftleft(shiftleft(window_size, 2) | {block}L, {_BLOCK_BITS})"
-        f" | (shiftright(fingerprint, {block * _BLOCK_BITS}) & {(1 << _BLOCK_BITS) - 1})"
-        for block in range(_N_BLOCKS)
-    )
-    return windows.selectExpr("*", f"explode(array({keys})) AS block_key")
-
-
 def _verdicts(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
     """The stored, verified matches of each contaminated text."""
     items = materialize(_items(benchmark, matching.shingle_words), "items")
     sizes = sorted(size for (size,) in items.select("window_size").distinct().collect())
     if not sizes:
         return empty_frame(docs.sparkSession, _VERDICT)
-    indexed = _indexed_shingles(items, matching.threshold)
-    item_windows = _fingerprints(_hashed(indexed), sizes[-1]).drop("position")
-    item_windows = materialize(item_windows, "item-windows")
-    hashed = _hashed(docs.select(text_key(), _words("text")))
-    windows = _fingerprints(hashed.withColumn("window_size", F.explode(F.lit(sizes))), sizes[-1])
+    index = materialize(_index(items, matching.threshold), "item-index")
     candidate = F.expr(f"struct(item, n_words, int(position div {_SPAN}) AS section)")
     candidates = (
-        hamming_join(windows, item_windows, matching.radius)
+        _windows(docs, sizes)
+        .join(broadcast_if_small(index), "fingerprint")
         .groupBy("text_key")
         .agg(F.collect_set(candidate).alias("candidates"))
     )
     candidates = materialize(candidates, "candidates")
     verdicts = materialize(_verify(docs, candidates, items, matching), "verdicts")
-    release(items, item_windows, candidates)
+    release(items, index, candidates)
     return verdicts
 
 
@@ -173,8 +127,8 @@ def _items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
     return items.drop("words").join(weighted, "item")
 
 
-def _indexed_shingles(items: DataFrame, threshold: float) -> DataFrame:
-    """The `words` of enough shingles of each item that every quotation holds one of them.
+def _index(items: DataFrame, threshold: float) -> DataFrame:
+    """The `fingerprint` of enough shingles of each item that every quotation holds one of them.
 
     Among equal weights the longest come first, as they are the least likely to occur by chance.
     """
@@ -182,51 +136,25 @@ def _indexed_shingles(items: DataFrame, threshold: float) -> DataFrame:
     earlier = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     before = f"coalesce(sum(weight) OVER (PARTITION BY item {order} {earlier}), 0)"
     return (
-        items.select("item", "n_words", "window_size", F.inline("shingles"))
+        items.select("item", "n_words", F.inline("shingles"))
         .withColumn("share_left", F.expr(f"1 - {before} / sum(weight) OVER (PARTITION BY item)"))
         .where(F.col("share_left") >= threshold - _ROUNDING_MARGIN)
-        .selectExpr("item", "n_words", "window_size", "split(shingle, ' ') AS words")
+        .withColumn("words", F.split("shingle", " "))
+        .selectExpr("item", "n_words", f"xxhash64({_WORD_HASHES}) AS fingerprint")
     )
 
 
-def _hashed(texts: DataFrame) -> DataFrame:
-    return texts.withColumn("hashes", F.expr("transform(words, w -> xxhash64(w))")).drop("words")
-
-
-def _fingerprints(texts: DataFrame, longest: int) -> DataFrame:
-    """Cut `hashes` into windows, each with its `position` and its SimHash `fingerprint`.
-
-    A word counts once in a window. Otherwise a few repeated function words would decide most bits.
-    """
-    last = "size(hashes) - window_size"
-    starts = f"if({last} >= 0, sequence(0, {last}), NULL)"
-    held = F.expr("array_distinct(slice(hashes, position + 1, window_size))")
-    windows = texts.selectExpr("*", f"explode({starts}) AS position").withColumn("hashes", held)
-    return simhash(windows, longest)
-
-
-def simhash(windows: DataFrame, longest: int) -> DataFrame:
-    """Replace at most `longest` `hashes` by their bitwise majority, the `fingerprint`; a tie is 0.
-
-    A tree of full adders counts all 64 bit positions at once, in generated code. The inputs are
-    padded to one less than a power of two with pairs that cancel, so its last carry is the
-    majority.
-    """
-    carried = windows.drop("hashes").columns
-    n_inputs = (1 << longest.bit_length()) - 1
-    # Entry k holds the numbers whose bits each count 2 ** k.
-    by_weight = [[f"coalesce(get(hashes, {n}), {-(n % 2)}L)" for n in range(n_inputs)]]
-    by_weight += [[] for _ in range(longest.bit_length() - 1)]
-    while not by_weight[-1]:
-        names = [[f"bits{k}_{n}" for n in range(len(terms))] for k, terms in enumerate(by_weight)]
-        named = map("{} AS {}".format, chain(*by_weight), chain(*names))
-        windows = windows.selectExpr(*carried, *named)
-        by_weight = [waiting[len(waiting) // 3 * 3 :] for waiting in names]
-        for k, waiting in enumerate(names):
-            for a, b, c in zip(waiting[::3], waiting[1::3], waiting[2::3]):
-                by_weight[k].append(f"{a} ^ {b} ^ {c}")
-                by_weight[k + 1].append(f"({a} & {b}) | ({c} & ({a} | {b}))")
-    return windows.selectExpr(*carried, f"{by_weight[-1][0]} AS fingerprint")
+def _windows(docs: DataFrame, sizes: list[int]) -> DataFrame:
+    """The `position` and `fingerprint` of every run of words that has one of these sizes."""
+    last = "size(hashes) - width"
+    fingerprint = "xxhash64(slice(hashes, position + 1, width)) AS fingerprint"
+    return (
+        docs.select(text_key(), _words("text"))
+        .selectExpr("text_key", f"{_WORD_HASHES} AS hashes")
+        .withColumn("width", F.explode(F.lit(sizes)))
+        .selectExpr("*", f"explode(if({last} >= 0, sequence(0, {last}), NULL)) AS position")
+        .selectExpr("text_key", "position", fingerprint)
+    )
 
 
 def _verify(

@@ -4,55 +4,14 @@ from collections import Counter
 
 import pytest
 
-from starmart.llm import frames, queries
-from starmart.llm.decontamination import (
-    Matching,
-    drop_contaminated,
-    find_contamination,
-    hamming_join,
-    simhash,
-)
-from starmart.session import small_frame
-from tests.llm.corpus import documents, edited, prose, text
+from starmart.llm import queries
+from starmart.llm.decontamination import Matching, drop_contaminated, find_contamination
+from tests.llm.corpus import documents, prose, text
 from tests.support import column, duckdb_result, rows
 
 ITEMS = "item_id bigint, text string"
 
 
-@pytest.mark.parametrize("longest", [1, 9, 63])
-def test_fingerprint_is_the_majority_of_each_bit(spark, longest):
-    chance = random.Random(0)
-    given = [[chance.getrandbits(64) - 2**63 for _ in range(n)] for n in range(1, longest + 1)]
-    windows = small_frame(spark, list(enumerate(given)), "n int, hashes array<bigint>")
-    for hashes, (_, fingerprint) in zip(given, rows(simhash(windows, longest)), strict=True):
-        for bit in range(64):
-            assert fingerprint >> bit & 1 == (2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
-
-
-@pytest.mark.parametrize("radius, limit", [(3, 10**6), (7, 10**6), (7, 5_000), (9, 0)])
-def test_blocks_find_every_fingerprint_in_the_radius(spark, configure, monkeypatch, radius, limit):
-    configure({"spark.sql.autoBroadcastJoinThreshold": "0"})
-    monkeypatch.setattr(frames, "BROADCAST_BYTES", limit)
-    chance = random.Random(radius)
-    centres = [chance.getrandbits(64) for _ in range(5)]
-    near = [
-        chance.choice(centres) ^ sum(1 << bit for bit in chance.sample(range(64), n % 13))
-        for n in range(400)
-    ]
-
-    def signed(values, name):
-        numbered = [(n, 1, value - 2**63) for n, value in enumerate(values)]
-        return small_frame(spark, numbered, f"{name} int, window_size int, fingerprint bigint")
-
-    found = hamming_join(signed(near, "window"), signed(centres, "item"), radius)
-    assert set(rows(found, "window", "item")) == {
-        (window, item)
-        for window, a in enumerate(near)
-        for item, b in enumerate(centres)
-        if (a ^ b).bit_count() <= radius
-    }
-
-
 def test_items_of_every_length_are_found_at_every_alignment(spark):
     lengths = (1, 2, 5, 8, 13, 14, 22, 30, 42, 60, 300)
     items = {n: prose(f"item{n}", n, "pqrstuvwxy") for n in lengths}
@@ -115,7 +74,7 @@ def test_middle_edits_are_found_at_every_alignment(spark):
     assert found_passages(spark, docs, items, Matching()) == expected
 
 
-@pytest.mark.parametrize("matching", [Matching(), Matching(3, 0.5, 0), Matching(8, 1.0)])
+@pytest.mark.parametrize("matching", [Matching(), Matching(3, 0.5), Matching(8, 1.0)])
 def test_matches_are_those_of_comparing_every_passage(spark, matching):
     chance, instruction = random.Random(0), prose("instruction", 30)
     items = {n: prose(f"item{n}", n) for n in (1, 4, 9, 17, 33, 60, 120)}
