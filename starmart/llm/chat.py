@@ -19,7 +19,11 @@ from operator import itemgetter
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.llm.findings import join_findings
 from starmart.llm.frames import map_groups, map_rows
+from starmart.operators.joins import splittable_join
+from starmart.operators.ordering import number_rows
+from starmart.storage.scratch import materialize
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 TRAINED_ROLE = "assistant"
@@ -27,6 +31,8 @@ TRAINED_ROLE = "assistant"
 _KINDS = ("start", "delta", "edit", "regenerate", "delete")
 # The kind of a note to block 0 that its conversation has other blocks too.
 _CONTINUED = "continued"
+# A block is overfull if it has more than this many events for each of its turns.
+_EVENTS_PER_TURN = 64
 _TURN = re.compile(f"{re.escape(TURN_START)}(.*?)\n(.*?){re.escape(TURN_END)}\n", re.DOTALL)
 _PART = (
     "conv_id bigint, block bigint, part int, text string, "
@@ -45,7 +51,8 @@ def format_chats(events: DataFrame, block_turns: int = 256, part_chars: int = 1
     Returns `conv_id`, `block`, `part`, the rendered `text` and `loss_spans`, the ranges of code
     points that the assistant wrote. An ordinary conversation is one row, marked `is_whole`. A huge
     one is spread over tasks in blocks of `block_turns` turns, and over rows of about `part_chars`
-    characters; it is the concatenation of its rows by block and part. No message is ever split or
+    characters; it is the concatenation of its rows by block and part. Where very many messages
+    share their turns, a block has `block_turns` messages instead. No message is ever split or
     shortened.
 
     Of a message's events with equal `seq`, the first by kind, role and text counts. Events of a
@@ -68,11 +75,11 @@ def format_chats(events: DataFrame, block_turns: int = 256, part_chars: int = 1
     order = ["turn", "message_id", "seq", "kind", "role", "text"]
     log = events.where(F.col("kind").isin(*_KINDS)).select(
         F.col("conv_id").cast("bigint"),
-        F.expr(f"turn div {block_turns} AS block"),
         *order[:4],
         F.make_valid_utf8("role").alias("role"),
         F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text"),
     )
+    log = _in_blocks(log, block_turns)
     notes = (
         log.where("block IS DISTINCT FROM 0")
         .selectExpr("conv_id", "0L AS block", f"'{_CONTINUED}' AS kind")
@@ -125,6 +132,23 @@ def parse(rendered: str) -> Iterator[tuple[str, str]]:
         yield unescape(turn[1]).replace("%0A", "\n").replace("%25", "%"), unescape(turn[2])
 
 
+def _in_blocks(log: DataFrame, block_turns: int) -> DataFrame:
+    """Add the `block`: by turn, or by the messages' order in a conversation that overfills one."""
+    blocked = log.selectExpr("*", f"turn div {block_turns} AS block", "struct(conv_id) AS chat")
+    sizes = blocked.groupBy("chat", "block").count()
+    overfull = sizes.where(F.col("count") > _EVENTS_PER_TURN * block_turns)
+    crowded = materialize(overfull.select("chat").distinct(), "crowded-chats")
+    if crowded.isEmpty():
+        return blocked.drop("chat")
+    message = ["conv_id", "turn", "message_id"]
+    events = join_findings(blocked, crowded, ["chat"], "inner")
+    in_order = [F.asc_nulls_last(column) for column in message]
+    places = number_rows(events.select(*message).distinct(), in_order, "place")
+    spread = splittable_join(events, places, message)
+    ordinary = join_findings(blocked, crowded, ["chat"], "left_anti").select(*log.columns, "block")
+    return ordinary.union(spread.selectExpr(*log.columns, f"place div {block_turns}"))
+
+
 def _digest(parts: Iterable[tuple[str, list]]) -> tuple[int, bytes, int, bytes, int]:
     turns, loss = hashlib.sha256(), hashlib.sha256()
     n_turns = loss_chars = n_chars = 0

@@ -73,6 +73,21 @@ def test_a_huge_conversation_is_split_without_changing_its_digests(spark, like_a
     ]
 
 
+def test_messages_of_one_turn_are_spread_over_blocks_in_their_order(spark, like_a_cluster):
+    turns = [("assistant" if n % 2 else "user", f"text {n}") for n in range(600)]
+    log = [(9, 0, 0, 0, "start", "user", "hi")]
+    for conv_id, turn in ((7, 3), (8, None), (None, 0)):
+        log += [(conv_id, turn, n, 0, "start", role, "text") for n, (role, _) in enumerate(turns)]
+        log += [(conv_id, turn, n, 1, "delta", None, f" {n}") for n in range(600)]
+        log.append((conv_id, -1, 999, 0, "start", "system", "first"))
+    formatted = format_chats(documents(spark, log, EVENTS), block_turns=8)
+    assert max(len(list(parse(row.text))) for row in formatted.collect()) == 8
+    whole = digest("system\nfirst\n" + "".join(f"{role}\n{text}\n" for role, text in turns))
+    assert rows(transcript_digests(formatted), "conv_id", "turns_sha256") == [
+        (None, whole), (7, whole), (8, whole), (9, digest("user\nhi\n")),
+    ]
+
+
 def test_only_a_conversation_in_one_row_is_whole(spark):
     turns = {1: [0, 1], 2: [0, 9], 3: [9, 20], 4: [0, None], 5: [0, 1, 2, 3], None: [-9, 0]}
     log = [(conv, n, 0, 0, "start", "user", "hi") for conv, some in turns.items() for n in some]
