@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.catalog import STREAMS, folder_queries
 from starmart.functions.dates import CALENDAR_YEARS, Years, utc_now
+from starmart.functions.text import SENTIMENTS
 from starmart.operators.constraints import DuplicateKeyError
 from starmart.plans import etl
 from starmart.plans.dimensions import fill_calendar, seed_channels
 from starmart.plans.export import export_orders, export_star
 from starmart.plans.extraction import profile_source
 from starmart.plans.key_repair import repair_unique_keys
-from starmart.plans.opinion_fact import append_opinions
+from starmart.plans.opinion_fact import append_opinions, cluster_opinions
 from starmart.plans.opinion_sample import OpinionSample
 from starmart.plans.options import LoadAborted, LoadOptions
 from starmart.plans.preflight import preflight
@@ -28,7 +29,7 @@ from starmart.plans.summary import SALES_SUMMARY, refresh_summary, star_change
 from starmart.reports.ad_hoc import run_sql
 from starmart.reports.dashboard import publish_dashboard
 from starmart.reports.load_reports import DIMENSION_REPORTS, FACT_REPORTS, publish_reports
-from starmart.reports.lookup import find_sales
+from starmart.reports.lookup import find_opinions, find_sales
 from starmart.session import build_session
 from starmart.sources.base import Source
 from starmart.sources.csv_files import CsvSource
@@ -39,7 +40,14 @@ from starmart.storage.folder import has_table, table_path
 from starmart.storage.scratch import clear_scratch
 from starmart.storage.warehouse import Warehouse
 from starmart.streaming.sink import UNTIL_CAUGHT_UP, arriving_files
-from starmart.tables import DIM_CHANNEL, OPINION_FEED, OPINION_STAR, SALES_FACT, SALES_STAR
+from starmart.tables import (
+    DIM_CHANNEL,
+    OPINION_FACT,
+    OPINION_FEED,
+    OPINION_STAR,
+    SALES_FACT,
+    SALES_STAR,
+)
 
 log = logging.getLogger(__name__)
 
@@ -112,10 +120,12 @@ def build_parser() -> ArgumentParser:
     add(_dashboard, _warehouse_option)
     add(_summary, _warehouse_option, _output_option)
     add(_cluster_sales, _warehouse_option)
-    lookup = add(_lookup, _warehouse_option, _output_option)
-    lookup.add_argument("--days", nargs=2, type=int, metavar=("FIRST", "LAST"), help="as YYYYMMDD")
-    for kind in ("products", "customers", "orders"):
-        lookup.add_argument(f"--{kind}", nargs="+", type=int, metavar="ID")
+    add(_cluster_opinions, _warehouse_option)
+    _lookup_options(add(_lookup, _warehouse_option, _output_option), "orders")
+    lookup = add(_lookup_opinions, _warehouse_option, _output_option)
+    _lookup_options(lookup, "channels")
+    lookup.add_argument("--ratings", nargs="+", type=int, choices=range(1, 6))
+    lookup.add_argument("--sentiments", nargs="+", choices=SENTIMENTS)
     reports = add(_reports, *loading, _restart_option, _sample_options)
     reports.add_argument("group", choices=["dimensions", "facts"])
     reports.add_argument("--load-first", action="store_true", help="run that load beforehand")
@@ -260,6 +270,18 @@ def _lookup(spark: SparkSession, args: Namespace) -> None:
     _deliver(find_sales(star, args.days, args.products, args.customers, args.orders), args)
 
 
+def _cluster_opinions(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite the opinion fact so that lookups also skip what was adopted or came in small lots."""
+    _print_counts({OPINION_FACT.name: cluster_opinions(Warehouse(spark, args.warehouse))})
+
+
+def _lookup_opinions(spark: SparkSession, args: Namespace) -> None:
+    """Find opinions by day, product, customer, channel, rating or sentiment; all must hold."""
+    star = Warehouse(spark, args.warehouse).snapshot()
+    ids = args.products, args.customers, args.channels
+    _deliver(find_opinions(star, args.days, *ids, args.ratings, args.sentiments), args)
+
+
 def _reports(spark: SparkSession, args: Namespace) -> None:
     """Store and show the reports that document a dimension load or a fact load."""
     load, reports = {
@@ -323,6 +345,12 @@ def _output_option(parser: ArgumentParser) -> None:
     parser.add_argument("--output", help="write the whole result to this new Parquet folder")
 
 
+def _lookup_options(parser: ArgumentParser, own_ids: str) -> None:
+    parser.add_argument("--days", nargs=2, type=int, metavar=("FIRST", "LAST"), help="as YYYYMMDD")
+    for kind in ("products", "customers", own_ids):
+        parser.add_argument(f"--{kind}", nargs="+", type=int, metavar="ID")
+
+
 def _warehouse_option(parser: ArgumentParser) -> None:
     parser.add_argument("--warehouse", required=True, help="folder of staging and star")
 

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import KeySet, mark_found
 from starmart.operators.merge import union_all
+from starmart.session import run_together
 
 REASON = "reason"
 
@@ -57,6 +59,11 @@ def narrowed(rule: Rule, rows: DataFrame) -> Rule:
     return Rule(rule.column, rule.kind, dangling.contains(rule.column), dangling.stored)
 
 
+def all_narrowed(rules: Sequence[Rule], rows: DataFrame) -> list[Rule]:
+    """Each rule `narrowed` to these stored rows, side by side."""
+    return run_together(rows.sparkSession, [partial(narrowed, rule, rows) for rule in rules])
+
+
 def validate(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Keep every row and name the rules it breaks in `reason`, which is null for a valid row.
 

@@ -3,12 +3,21 @@
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.text import SENTIMENTS, sentiment
-from starmart.operators.constraints import Rule, accepted, domain, foreign_key, not_null, validate
+from starmart.operators.constraints import (
+    Rule,
+    accepted,
+    all_narrowed,
+    domain,
+    foreign_key,
+    not_null,
+    validate,
+)
 from starmart.operators.ordering import number_rows
 from starmart.plans.dimensions import fill_calendar, missing_days, stored_calendar, with_audit_times
 from starmart.plans.options import LoadOptions, abort_if_strict
@@ -16,6 +25,8 @@ from starmart.plans.quarantine import set_aside, verdicts
 from starmart.plans.summary import star_change
 from starmart.plans.unique_keys import require_unique_keys
 from starmart.session import run_together
+from starmart.storage.clustering import FEWEST_GROUP_ROWS
+from starmart.storage.layout import OPINION_LAYOUT
 from starmart.storage.scratch import temporary_copies
 from starmart.storage.warehouse import Snapshot, Transaction, Warehouse
 from starmart.tables import (
@@ -48,11 +59,33 @@ def opinion_rules(star: Snapshot, days: DataFrame | None = None) -> list[Rule]:
     ]
 
 
-def check_opinions(feed: DataFrame, star: Snapshot, days: DataFrame | None = None) -> DataFrame:
-    """Add `reason`, and the rating's `sentimiento` unless the feed brings its own."""
+def check_opinions(
+    feed: DataFrame, star: Snapshot, days: DataFrame | None = None, in_place: bool = False
+) -> DataFrame:
+    """Add `reason`, and the rating's `sentimiento` unless the feed brings its own.
+
+    A stored feed can be checked `in_place`. Its distinct keys then meet the dimensions at once, and
+    no comment is shuffled however large those are.
+    """
     if "sentimiento" not in feed.columns:
         feed = feed.withColumn("sentimiento", sentiment("calificacion"))
-    return validate(feed, [*opinion_rules(star, days), domain("sentimiento", f"IN {SENTIMENTS}")])
+    rules = [*opinion_rules(star, days), domain("sentimiento", f"IN {SENTIMENTS}")]
+    return validate(feed, all_narrowed(rules, feed) if in_place else rules)
+
+
+def store_opinions(transaction: Transaction, opinions: DataFrame, most_rows: int) -> int:
+    """Append up to `most_rows` finished fact rows, laid out for lookups, and count them.
+
+    A delivery that would not fill a row group is not cut into still smaller files.
+    """
+    layout = OPINION_LAYOUT if most_rows >= FEWEST_GROUP_ROWS else None
+    return transaction.append(OPINION_FACT, opinions, layout)
+
+
+def cluster_opinions(warehouse: Warehouse) -> int:
+    """Lay out the whole fact for lookups, small and adopted parts included, and count its rows."""
+    with star_change(warehouse) as transaction:
+        return transaction.compact(OPINION_FACT, OPINION_LAYOUT)
 
 
 def open_opinion_star(transaction: Transaction, options: LoadOptions) -> None:
@@ -72,21 +105,21 @@ def append_opinions(warehouse: Warehouse, feed: DataFrame, options: LoadOptions)
         days = transaction.read(DIM_DATE).union(missing_days(transaction, options.years))
         # Redelivered rows are equal, so their place in the scan lets many of them span ranges.
         copies = feed.selectExpr("*", "monotonically_increasing_id() AS copy_no")
-        checked = check_opinions(copies, transaction, days)
-        order = [F.expr("reason IS NOT NULL"), "opinion_no", "copy_no"]
-        _, numbered = run_together(
-            warehouse.spark,
-            [
-                lambda: open_opinion_star(transaction, options),
-                lambda: number_rows(checked, order, "id", transaction.highest_id(OPINION_FACT)),
-            ],
-        )
+        star = transaction.snapshot()
+
+        def number() -> DataFrame:
+            checked = check_opinions(copies, star, days, in_place=True)
+            order = [F.expr("reason IS NOT NULL"), "opinion_no", "copy_no"]
+            return number_rows(checked, order, "id", star.highest_id(OPINION_FACT))
+
+        steps = [partial(open_opinion_star, transaction, options), number, feed.count]
+        _, numbered, n_received = run_together(warehouse.spark, steps)
         valid = with_audit_times(accepted(numbered), options.run_at)
         offenders = verdicts(numbered.drop("id", "copy_no"), OPINION_FACT.name)
         n_appended, n_offenders = run_together(
             warehouse.spark,
             [
-                lambda: transaction.append(OPINION_FACT, valid),
+                lambda: store_opinions(transaction, valid, n_received),
                 lambda: set_aside(warehouse, offenders, "load", options.run_at),
             ],
         )

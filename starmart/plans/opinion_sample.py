@@ -14,7 +14,7 @@ from starmart.functions.dates import Years
 from starmart.functions.text import SENTIMENTS, external_id, sentiment
 from starmart.operators.ordering import number_rows
 from starmart.plans.dimensions import seed_channels, with_audit_times
-from starmart.plans.opinion_fact import open_opinion_star
+from starmart.plans.opinion_fact import open_opinion_star, store_opinions
 from starmart.plans.options import LoadOptions
 from starmart.session import run_together
 from starmart.storage.scratch import temporary_copies
@@ -80,7 +80,8 @@ def append_sample(transaction: Transaction, sample: OpinionSample, options: Load
     seed_channels(transaction, options.run_at, options.allow_repeated_channels)
     opinions = draw_opinions(valid_keys(transaction, sample.years), sample)
     numbered = opinions.selectExpr(f"number + {transaction.highest_id(OPINION_FACT)} AS id", "*")
-    n_appended = transaction.append(OPINION_FACT, with_audit_times(numbered, options.run_at))
+    stamped = with_audit_times(numbered, options.run_at)
+    n_appended = store_opinions(transaction, stamped, sample.size)
     log.info("Appended %d sample opinions", n_appended)
     return n_appended
 

@@ -16,7 +16,7 @@ from starmart.functions.dates import Years, key_from_text, utc_literal
 from starmart.operators.merge import absent_from, union_all
 from starmart.plans import dimensions, etl
 from starmart.plans.export import export_orders, export_star
-from starmart.plans.opinion_fact import append_opinions
+from starmart.plans.opinion_fact import append_opinions, cluster_opinions
 from starmart.plans.opinion_sample import OpinionSample, append_sample
 from starmart.plans.options import LoadOptions
 from starmart.plans.refresh_preview import preview_refresh
@@ -25,7 +25,7 @@ from starmart.plans.sales_fact import cluster_sales, merge_orders
 from starmart.plans.staging import read_staged, stage_sources
 from starmart.plans.star import load_staged, load_star
 from starmart.plans.summary import SALES_SUMMARY, refresh_summary, star_change
-from starmart.reports.lookup import find_sales
+from starmart.reports.lookup import find_opinions, find_sales
 from starmart.reports.sales import with_names
 from starmart.session import small_frame
 from starmart.sources.base import CUSTOMERS, LINES, ORDERS, PRODUCTS, Entity
@@ -231,6 +231,30 @@ def sales_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def opinion_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lookups in the opinion fact: days, ratings, and what goes with its last twelve complaints."""
+    warehouse = sandbox(spark, data_dir, *_OPINION_DIMENSIONS)
+    backlog, current = _opinion_deliveries(spark, data_dir)
+    append_opinions(warehouse, backlog, TRIAL)
+    cluster_opinions(warehouse)
+    append_opinions(warehouse, current, TRIAL)
+    star, negative = warehouse.snapshot(), ["negativo"]
+    complaints = find_opinions(star, sentiments=negative).orderBy(F.desc("id")).take(12)
+    authors = [opinion.cliente_id for opinion in complaints if opinion.cliente_id is not None]
+    last_channel = [opinion.fuente_id for opinion in complaints[:1]]
+    lookups = {
+        "dias": find_opinions(star, days=(20251215, 20260115)),
+        "productos": find_opinions(star, products=[opinion.producto_id for opinion in complaints]),
+        "clientes": find_opinions(star, customers=authors),
+        "quejas_del_canal": find_opinions(star, channels=last_channel, sentiments=negative),
+        "extremos_2025": find_opinions(star, days=(20250101, 20251231), ratings=[1, 5]),
+    }
+    return union_all(
+        found.selectExpr(f"'{name}' AS lookup", "* EXCEPT (creado_en)")
+        for name, found in lookups.items()
+    )
+
+
 def sales_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored summary at the start, after new dimension values, and after two deliveries."""
     warehouse = sandbox(spark, data_dir, *_STANDING_STAR)
@@ -302,10 +326,14 @@ def warehouse_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_opinion_feed(warehouse: Warehouse, data_dir: str) -> None:
     """Append the folder's opinions in two loads, the backlog first."""
-    feed = read_table(warehouse.spark, data_dir, OPINION_FEED)
+    for delivery in _opinion_deliveries(warehouse.spark, data_dir):
+        append_opinions(warehouse, delivery, TRIAL)
+
+
+def _opinion_deliveries(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    feed = read_table(spark, data_dir, OPINION_FEED)
     is_backlog = F.col("recibido_en") < utc_literal(BACKLOG_END)
-    append_opinions(warehouse, feed.where(is_backlog), TRIAL)
-    append_opinions(warehouse, feed.where(~is_backlog), TRIAL)
+    return feed.where(is_backlog), feed.where(~is_backlog)
 
 
 def _staged(warehouse: Warehouse, data_dir: str, entity: Entity) -> Warehouse:

@@ -11,7 +11,14 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import key_from_text
-from starmart.operators.constraints import Rule, accepted, foreign_key, narrowed, not_null, validate
+from starmart.operators.constraints import (
+    Rule,
+    accepted,
+    all_narrowed,
+    foreign_key,
+    not_null,
+    validate,
+)
 from starmart.operators.merge import absent_from, union_all
 from starmart.operators.ordering import KeyRanges
 from starmart.plans.dimensions import fill_calendar, stored_calendar, with_audit_times
@@ -87,13 +94,12 @@ def match_lines(orders: DataFrame, lines: DataFrame, known: KnownIds) -> DataFra
     an order and orders without lines vanish. The order's status does not matter, and amounts are
     copied, never recomputed. Only distinct keys meet the dimensions, so checking moves no line.
     """
-    spark, dated, sold = lines.sparkSession, _dated(orders), _sold(lines)
-
-    def check(rows: DataFrame, rules: Sequence[Rule]) -> list[Rule]:
-        return run_together(spark, [partial(narrowed, rule, rows) for rule in rules])
-
-    checks = [partial(check, dated, order_rules(known)), partial(check, sold, line_rules(known))]
-    for_orders, for_lines = run_together(spark, checks)
+    dated, sold = _dated(orders), _sold(lines)
+    checks = [
+        partial(all_narrowed, order_rules(known), dated),
+        partial(all_narrowed, line_rules(known), sold),
+    ]
+    for_orders, for_lines = run_together(lines.sparkSession, checks)
     return validate(sold.join(validate(dated, for_orders), "id_pedido"), for_lines)
 
 

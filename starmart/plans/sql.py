@@ -245,6 +245,19 @@ SELECT row_number() OVER (ORDER BY recibido_en >= TIMESTAMP '2026-01-01', opinio
 FROM ({ACCEPTED_OPINIONS})
 """
 
+OPINIONS_FOUND_BY_LOOKUPS = f"""
+WITH fact AS MATERIALIZED ({APPENDED_OPINIONS}),
+complaints AS (FROM fact WHERE sentimiento = 'negativo' ORDER BY id DESC LIMIT 12)
+SELECT 'dias' AS lookup, * FROM fact WHERE fecha_id BETWEEN 20251215 AND 20260115
+UNION ALL SELECT 'productos', * FROM fact SEMI JOIN complaints USING (producto_id)
+UNION ALL SELECT 'clientes', * FROM fact SEMI JOIN complaints USING (cliente_id)
+UNION ALL SELECT 'quejas_del_canal', * FROM fact
+          WHERE sentimiento = 'negativo'
+            AND fuente_id = (SELECT max_by(fuente_id, id) FROM complaints)
+UNION ALL SELECT 'extremos_2025', * FROM fact
+          WHERE fecha_id BETWEEN 20250101 AND 20251231 AND calificacion IN (1, 5)
+"""
+
 TABLES_AFTER_RELOAD = f"""
 WITH stocked AS (SELECT EXISTS ({UPSERTED_PRODUCTS}))
 SELECT 'hechos_ventas' AS tabla, (SELECT count(*) FROM hechos_ventas) AS filas_eliminadas,

@@ -1,21 +1,24 @@
-"""Finding the sales of given days, products, customers or orders without reading all the others.
+"""Finding some sales or opinions without reading all the others.
 
-Every load and merge stores the fact in `SALES_LAYOUT`. Orders then choose the folders to open, and
-Parquet's statistics and Bloom filters the row groups and pages inside them.
+Loads store the facts in `SALES_LAYOUT` and `OPINION_LAYOUT`. Orders, or channels and sentiments,
+then choose the folders to open, and Parquet's statistics and Bloom filters the row groups and pages
+inside them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.functions.text import SENTIMENTS
 from starmart.operators.joins import KeySet
 from starmart.session import small_frame
-from starmart.storage.layout import SALES_LAYOUT
+from starmart.storage.layout import OPINION_LAYOUT, SALES_LAYOUT
 from starmart.storage.warehouse import Snapshot
-from starmart.tables import SALES_FACT
+from starmart.tables import OPINION_FACT, SALES_FACT
 
 
 def find_sales(
@@ -30,13 +33,50 @@ def find_sales(
     `days` are the first and the last date key. An id that is sought twice finds its rows once, and
     an empty list finds none.
     """
-    given = {"producto_id": products, "cliente_id": customers, "id_pedido": orders}
-    sought = {name: sorted(set(map(int, ids))) for name, ids in given.items() if ids is not None}
+    sought = _sought(producto_id=products, cliente_id=customers, id_pedido=orders)
     folders = None
     if "id_pedido" in sought:
         ids = small_frame(star.spark, list(zip(sought["id_pedido"])), "id_pedido bigint")
         folders = SALES_LAYOUT.touched_by(ids)
-    sales = star.read(SALES_FACT, folders)
+    return _matching(star.read(SALES_FACT, folders), sought, days)
+
+
+def find_opinions(
+    star: Snapshot,
+    days: tuple[int, int] | None = None,
+    products: Iterable[int] | None = None,
+    customers: Iterable[int] | None = None,
+    channels: Iterable[int] | None = None,
+    ratings: Iterable[int] | None = None,
+    sentiments: Iterable[str] | None = None,
+) -> DataFrame:
+    """The opinions that meet all the given conditions, which work as in `find_sales`.
+
+    No customer finds an anonymous opinion, and no rating an unrated one. A sentiment that the fact
+    cannot hold raises `ValueError`.
+    """
+    sought = _sought(
+        producto_id=products, cliente_id=customers, fuente_id=channels, calificacion=ratings
+    )
+    moods = [*SENTIMENTS, None] if sentiments is None else sorted(set(sentiments))
+    if unknown := set(moods) - {*SENTIMENTS, None}:
+        raise ValueError(f"Not one of {', '.join(SENTIMENTS)}: {', '.join(sorted(unknown))}")
+    folders = None
+    if channels is not None or sentiments is not None:
+        pairs = list(product(sought.get("fuente_id", range(OPINION_LAYOUT.count)), moods))
+        keys = small_frame(star.spark, pairs, "fuente_id bigint, sentimiento string")
+        folders = OPINION_LAYOUT.touched_by(keys)
+    opinions = _matching(star.read(OPINION_FACT, folders), sought, days)
+    return opinions if sentiments is None else opinions.where(F.col("sentimiento").isin(moods))
+
+
+def _sought(**given: Iterable[int] | None) -> dict[str, list[int]]:
+    return {name: sorted(set(map(int, ids))) for name, ids in given.items() if ids is not None}
+
+
+def _matching(
+    fact: DataFrame, sought: Mapping[str, list[int]], days: tuple[int, int] | None
+) -> DataFrame:
     for column, ids in sought.items():
-        sales = KeySet(tuple(map(str, ids))).select_from(sales, column)
-    return sales if days is None else sales.where(F.col("fecha_id").between(*days))
+        fact = KeySet(tuple(map(str, ids))).select_from(fact, column)
+    return fact if days is None else fact.where(F.col("fecha_id").between(*days))

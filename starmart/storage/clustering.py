@@ -16,7 +16,7 @@ from starmart.storage.layout import Layout
 
 _BITS = 5
 _SAMPLE_ROWS = 10_000
-_FEWEST_GROUP_ROWS, _MOST_GROUP_ROWS = 1 << 14, 1 << 18
+FEWEST_GROUP_ROWS, _MOST_GROUP_ROWS = 1 << 14, 1 << 18
 _FEWEST_PAGE_ROWS = 512
 
 
@@ -69,7 +69,7 @@ def _spread(number: int, axis: int, n_axes: int) -> int:
 
 
 def _parquet_options(layout: Layout, n_rows: int) -> dict[str, int | bool]:
-    group_rows = min(max(n_rows // 64, _FEWEST_GROUP_ROWS), _MOST_GROUP_ROWS)
+    group_rows = min(max(n_rows // 64, FEWEST_GROUP_ROWS), _MOST_GROUP_ROWS)
     options = {
         "parquet.block.row.count.limit": group_rows,
         "parquet.page.row.count.limit": max(group_rows // 128, _FEWEST_PAGE_ROWS),

@@ -6,6 +6,8 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
+from starmart.functions.text import SENTIMENTS
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -49,3 +51,12 @@ SALES_LAYOUT = replace(
     clustered_by=("fecha_id", "producto_id", "cliente_id"),
     filtered_by=("id_pedido", "producto_id", "cliente_id"),
 )
+
+# Channels and sentiments are too few for an axis, so they choose the folder. Ratings follow the
+# sentiment, which lets the files' statistics tell them apart.
+OPINION_LAYOUT = Layout(
+    f"4 * pmod(fuente_id, 8) + coalesce(array_position(array{SENTIMENTS}, sentimiento), 0)",
+    count=32,
+    clustered_by=("fecha_id", "producto_id", "cliente_id"),
+    filtered_by=("producto_id", "cliente_id"),
+)

@@ -93,6 +93,9 @@ def test_opinions_are_appended_to_an_adopted_star(starmart, warehouse, awkward_s
     assert starmart(*append)[0] == 1
     code, shown = starmart(*append, "--quarantine")
     assert (code, shown) == (0, f"appended: {warehouse.read(OPINION_FACT).count()}\n")
+    assert starmart("cluster-opinions", *target)[1] == shown.replace("appended", OPINION_FACT.name)
+    found = starmart("lookup-opinions", *target, "--sentiments", "negativo", "--ratings", 1, 5)[1]
+    assert "negativo" in found and "positivo" not in found
 
 
 def test_an_adopted_star_is_repaired_summarised_and_searched(starmart, warehouse, awkward_shop):

@@ -32,6 +32,7 @@ EXACT_QUERIES = [
     (loads.quarantine_replay, load_sql.SALES_AFTER_REPLAY),
     (loads.refresh_impact, load_sql.REVENUE_AROUND_A_REFRESH),
     (loads.sales_lookup, load_sql.SALES_FOUND_BY_LOOKUPS),
+    (loads.opinion_lookup, load_sql.OPINIONS_FOUND_BY_LOOKUPS),
     (loads.sales_summary_refresh, load_sql.SUMMARIES_MADE_AFRESH),
     (loads.extraction_counts, load_sql.RECORDS_PER_SOURCE),
     (loads.stage_products, load_sql.STAGED_PRODUCTS),
