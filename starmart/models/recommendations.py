@@ -1,21 +1,19 @@
 """Suggesting new products to each customer from what customers of the same taste buy.
 
-A taste is a distribution over all products. Customers and tastes are fitted to each other in turns,
-as in a mixture of multinomials. Every step is a join and a sum over the purchases, so a customer
-costs one row for each product that they own, and no pair of products is ever formed.
+A taste is a distribution over all products. A customer costs one narrow row for each product that
+they own, and no pair of products is ever formed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.models.metrics import report_metrics
+from starmart.models.tastes import fit_tastes
 from starmart.operators.joins import splittable_join
 from starmart.operators.merge import union_all
-from starmart.operators.ordering import number_rows, top_k_per_group
+from starmart.operators.ordering import number_rows
 from starmart.storage.scratch import materialize, temporary_copies
 from starmart.storage.warehouse import Warehouse
 from starmart.tables import Table
@@ -29,11 +27,8 @@ SUGGESTION_MODEL = Table(
 CUSTOMER_TASTES = Table("customer_tastes", "cliente_id bigint, taste int", ("cliente_id",))
 # The taste of all customers together, which ranks the products by their buyers.
 EVERYBODY = -1
-
-# How much of a product's general popularity each taste is credited with, besides its own buyers.
-SMOOTHING = 0.5
-# A customer leans e ** SHARPNESS times more to a taste that fits better by a standard deviation.
-SHARPNESS = 2
+# A ranking is read in pages of as many places as a bigint has bits.
+_PAGE = 64
 
 
 def recommend_and_test(
@@ -61,63 +56,43 @@ def learn_suggestions(
     warehouse: Warehouse, bought: DataFrame, n_tastes: int = 16, n_passes: int = 5
 ) -> None:
     """Learn from every purchase, and store each customer's taste and each taste's whole ranking."""
-    tastes = range(n_tastes)
-    at_random = (f"double(xxhash64(cliente_id, {taste})) AS fit{taste}" for taste in tastes)
-    fits = bought.select("cliente_id").distinct().selectExpr("cliente_id", *at_random)
-    for _ in range(n_passes):
-        leanings = materialize(_leanings(fits, tastes), "leanings")
-        weighted = splittable_join(bought, leanings, ["cliente_id"])
-        buyers, totals = _count_buyers(weighted, tastes)
-        # A purchase is judged without its own weight, or customers would only confirm themselves.
-        shares = [_share(f"buyers{t} - leaning{t}", "n + 1", totals, t) for t in tastes]
-        fits = (
-            splittable_join(weighted, buyers, ["producto_id"])
-            .groupBy("cliente_id")
-            .agg(*(F.expr(f"sum(ln({share})) AS fit{t}") for t, share in enumerate(shares)))
-        )
-
-    rankings = [f"{EVERYBODY}, n / {totals['n']}D"]
-    rankings += [f"{t}, {_share(f'buyers{t}', 'n', totals, t)}" for t in tastes]
-    stacked = f"stack({len(rankings)}, {', '.join(rankings)}) AS (taste, share)"
-    order = ["taste", F.desc("share"), "producto_id"]
-    ranked = number_rows(buyers.selectExpr("producto_id", stacked), order, "place", after=-1)
-    model = ranked.withColumn("place", F.col("place") % max(buyers.count(), 1))
-    best = ", ".join(f"struct(fit{taste} AS fit, {taste} AS taste)" for taste in tastes)
+    chosen, products = fit_tastes(bought, n_tastes, n_passes)
+    listed = products.selectExpr("producto_id", "posexplode(shares) AS (entry, share)")
+    shares = listed.selectExpr("producto_id", f"{EVERYBODY} + entry AS taste", "share")
+    ranked = number_rows(shares, ["taste", F.desc("share"), "producto_id"], "place", after=-1)
+    model = ranked.withColumn("place", F.col("place") % max(products.count(), 1))
     with warehouse.transaction() as transaction:
         transaction.replace(SUGGESTION_MODEL, model)
-        chosen = fits.selectExpr("cliente_id", f"array_max(array({best})).taste AS taste")
         transaction.replace(CUSTOMER_TASTES, chosen)
 
 
 def suggest(warehouse: Warehouse, bought: DataFrame, k: int = 10) -> DataFrame:
     """Each customer's `k` best new products by `method`: the 'model', and 'popularity' alone.
 
-    Such a product lies within `k` places of the top of a ranking or of a product that they own, and
-    no further down than `k` plus the number that they own. So no customer is crossed with the
-    catalogue, and yet no product is left out. A customer that the model lacks gets best sellers.
+    Such a product lies no further down a ranking than `k` plus the number that they own. So no
+    customer is crossed with the catalogue, and yet no product is left out. A customer that the
+    model lacks gets best sellers.
     """
-    star, asker = warehouse.snapshot(), ["method", "cliente_id", "taste"]
+    star = warehouse.snapshot()
     ranking = star.read(SUGGESTION_MODEL)
-    methods = f"stack(2, 'model', nvl(taste, {EVERYBODY}), 'popularity', {EVERYBODY})"
-    askers = (
+    customers = (
         bought.groupBy("cliente_id")
-        .agg(F.expr("count(*) AS n_owned"))
+        .agg(F.expr(f"count(*) + {k} AS depth"))
         .join(star.read(CUSTOMER_TASTES), "cliente_id", "left")
-        .selectExpr("cliente_id", "n_owned", f"{methods} AS (method, taste)")
-    )
-    owned = (
-        splittable_join(bought, askers, ["cliente_id"])
-        .transform(splittable_join, ranking, ["taste", "producto_id"])
-        .where(f"place < n_owned + {k}")
+        .fillna(EVERYBODY, "taste")
     )
-    free = (
-        union_all([owned, askers.selectExpr("*", "-1L AS place")])
-        .selectExpr(*asker, f"posexplode(sequence(place, place + {k})) AS (distance, place)")
-        .groupBy(*asker, "place")
-        .agg(F.expr("min(distance) AS distance"))
-        .where("distance > 0")
+    pages = _open_pages(materialize(customers, "customers"), bought, ranking, k)
+    pages = materialize(pages, "pages")
+    bits = f"sequence(0, least(bit_count(owned) + {k}, {_PAGE}) - 1)"
+    free_bits = f"slice(filter({bits}, bit -> getbit(owned, bit) = 0), 1, {k} - n_before)"
+    free = pages.selectExpr("*", f"posexplode({free_bits}) AS (nth, bit)").withColumns(
+        {"posicion": F.expr("n_before + nth + 1"), "place": F.expr(f"page * {_PAGE} + bit")}
     )
-    best = splittable_join(top_k_per_group(free, asker, ["place"], k), ranking, ["taste", "place"])
+    # Customers share few pages, and a stored copy lets Spark see when it can broadcast them.
+    paged = ranking.selectExpr("*", f"place div {_PAGE} AS page")
+    opened = materialize(pages.select("taste", "page").distinct(), "opened")
+    shown = materialize(paged.join(opened, ["taste", "page"], "left_semi").drop("page"), "shown")
+    best = splittable_join(free, shown, ["taste", "place"])
     return best.selectExpr("method", "cliente_id", "posicion", "producto_id", "share AS score")
 
 
@@ -131,36 +106,37 @@ def count_hits(suggestions: DataFrame, bought_later: DataFrame) -> dict[str, int
     return {"model": 0, "popularity": 0, **dict(hits.collect())}
 
 
-def _leanings(fits: DataFrame, tastes: Sequence[int]) -> DataFrame:
-    """How far each customer leans to each taste; together that is 1.
+def _open_pages(customers: DataFrame, bought: DataFrame, ranking: DataFrame, k: int) -> DataFrame:
+    """Per method and customer, the pages of the ranking that hold their first `k` new products.
 
-    Fits are taken relative to their spread. Otherwise a heavy buyer would settle on a taste for
-    good before the tastes mean anything.
+    `owned` has a bit set for each product that they own; `n_before` new ones are on earlier pages.
     """
-
-    def total(term: str) -> str:
-        return " + ".join(term.format(taste) for taste in tastes)
-
-    spread = f"sqrt(({total('pow(fit{} - mean, 2)')}) / {len(tastes)}) + 1e-9"
+    asker = ["method", "cliente_id", "taste"]
+    methods = f"stack(2, 'model', taste, 'popularity', {EVERYBODY}) AS (method, taste)"
+    askers = customers.selectExpr("cliente_id", "depth", methods)
+    deepest = F.broadcast(askers.groupBy("taste").agg(F.expr("max(depth) AS depth")))
+    places = (
+        ranking.join(deepest, "taste")
+        .where("place < depth")
+        .groupBy(F.expr("producto_id AS ranked"))
+        .agg(F.expr("map_from_entries(collect_list(struct(taste, place))) AS places"))
+    )
+    bit = f"shiftleft(1L, int(place % {_PAGE}))"
+    owned = (
+        splittable_join(bought, customers, ["cliente_id"])
+        .join(places, F.expr("producto_id <=> ranked"))
+        .selectExpr("cliente_id", "depth", "places", methods)
+        .selectExpr("*", "try_element_at(places, taste) AS place")
+        .where("place < depth")
+        .selectExpr(*asker, f"place div {_PAGE} AS page", f"{bit} AS owned")
+    )
+    every_page = f"explode(sequence(0L, depth div {_PAGE})) AS page"
+    so_far = f"sum(bit_count(~owned)) OVER (PARTITION BY {', '.join(asker)} ORDER BY page)"
     return (
-        fits.selectExpr("*", f"({total('fit{}')}) / {len(tastes)} AS mean")
-        .selectExpr("*", f"{spread} AS spread")
-        .selectExpr("*", *(f"exp({SHARPNESS} * (fit{t} - mean) / spread) odds{t}" for t in tastes))
-        .selectExpr("*", f"{total('odds{}')} AS all_odds")
-        .selectExpr("cliente_id", *(f"odds{t} / all_odds AS leaning{t}" for t in tastes))
+        union_all([owned, askers.selectExpr(*asker, every_page, "0L AS owned")])
+        .groupBy(*asker, "page")
+        .agg(F.expr("bit_or(owned) AS owned"))
+        .where("~owned != 0")
+        .selectExpr("*", f"int({so_far}) - bit_count(~owned) AS n_before")
+        .where(f"n_before < {k}")
     )
-
-
-def _count_buyers(weighted: DataFrame, tastes: Sequence[int]) -> tuple[DataFrame, dict[str, float]]:
-    """Each product's `n` buyers, how many of them each taste has, and those columns' totals."""
-    sums = (F.expr(f"sum(leaning{taste}) AS buyers{taste}") for taste in tastes)
-    buyers = weighted.groupBy("producto_id").agg(F.expr("count(*) AS n"), *sums)
-    seen = Observation()
-    totals = (F.expr(f"double(nvl(sum({name}), 1)) AS {name}") for name in buyers.columns[1:])
-    return materialize(buyers.observe(seen, *totals), "buyers"), seen.get
-
-
-def _share(own: str, overall: str, totals: dict[str, float], taste: int) -> str:
-    """SQL for a product's share in a taste, from its buyers of that taste and overall."""
-    blend = f"({own}) / {totals[f'buyers{taste}']}D + {SMOOTHING}D * ({overall}) / {totals['n']}D"
-    return f"({blend}) / {1 + SMOOTHING}D"

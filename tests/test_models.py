@@ -5,15 +5,17 @@ The comments that these tests write are made up.
 
 import random
 from collections import Counter, defaultdict
+from contextlib import suppress
 from datetime import datetime
 from decimal import Decimal
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 
 from starmart.analytics.sql import BUYING_PROFILES
-from starmart.models import queries, recommendations, sentiment
+from starmart.models import queries, recommendations, sentiment, tastes
 from starmart.models.forecast import forecast_demand
 from starmart.models.metrics import MODEL_METRICS
 from starmart.models.segments import assign_segments, learn_segments
@@ -179,6 +181,69 @@ def test_lists_are_whole_even_for_customers_who_own_nearly_all(spark, warehouse,
     assert popular == most_popular_new_products(earlier)
 
 
+def shuffle_files(spark):
+    """The size of each shuffle file that the session has on disk."""
+    disks = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+    files = (file for folder in disks.localDirsString() for file in Path(folder).rglob("*.data"))
+    sizes = {}
+    for file in files:
+        with suppress(FileNotFoundError):
+            sizes[file] = file.stat().st_size
+    return sizes
+
+
+def test_purchases_are_not_shuffled_with_a_number_per_taste(
+    spark, warehouse, configure, like_a_cluster
+):
+    configure({"spark.sql.shuffle.partitions": "32"})
+    n_purchases, n_tastes, n_passes = 100_000, 16, 3
+    pair = "pmod(xxhash64(id), 5000) AS cliente_id", "pmod(xxhash64(id, 1), 5000) AS producto_id"
+    bought = materialize(spark.range(n_purchases).selectExpr(*pair))
+    before = shuffle_files(spark)
+    recommendations.learn_suggestions(warehouse, bought, n_tastes, n_passes)
+    shuffled = sum(size for file, size in shuffle_files(spark).items() if file not in before)
+    assert shuffled < n_purchases * n_passes * n_tastes * 8
+
+
+def test_tastes_do_not_depend_on_how_the_purchases_are_dealt(spark, monkeypatch):
+    chance = random.Random(0)
+    lines = [(chance.randrange(60), chance.randrange(40)) for _ in range(400)]
+    lines += [(None, 1), (None, 99), (1, None), (2, None), (99, None)]
+    bought = small_frame(spark, lines, "cliente_id bigint, producto_id bigint")
+    chosen, products = map(rows, tastes.fit_tastes(bought, 3, 3))
+    assert [customer for customer, _ in chosen] == list(range(60))
+    assert [product for product, _ in products] == [None, *range(40)]
+
+    for name, size in {"BLOCK_BYTES": 500, "SHELF_PURCHASES": 50, "PARCEL_CUSTOMERS": 2}.items():
+        monkeypatch.setattr(tastes, name, size)
+    chosen_again, products_again = map(rows, tastes.fit_tastes(bought, 3, 3))
+    assert chosen_again == chosen
+    assert products_again == [(product, pytest.approx(shares)) for product, shares in products]
+
+
+@pytest.mark.parametrize("k", [10, 70])
+def test_suggestions_are_the_first_products_of_a_ranking_that_are_not_owned(spark, warehouse, k):
+    rankings = {recommendations.EVERYBODY: range(200), 0: range(199, -1, -1)}
+    model = [(t, *entry, 0.5) for t, ranked in rankings.items() for entry in enumerate(ranked)]
+    owned = [*map(range, (1, 60, 63, 64, 128, 195, 200)), range(1, 200, 2), range(70, 200), [5]]
+    store(warehouse, recommendations.SUGGESTION_MODEL, model)
+    store(warehouse, recommendations.CUSTOMER_TASTES, [(buyer, 0) for buyer in range(9)])
+    lines = [(buyer, product) for buyer, products in enumerate(owned) for product in products]
+    bought = small_frame(spark, lines, "cliente_id bigint, producto_id bigint")
+    expected = []
+    for method in ("model", "popularity"):
+        for buyer, products in enumerate(owned):
+            taste = 0 if method == "model" and buyer < 9 else recommendations.EVERYBODY
+            new = [product for product in rankings[taste] if product not in products]
+            expected += [(method, buyer, *entry, 0.5) for entry in enumerate(new[:k], 1)]
+    assert rows(recommendations.suggest(warehouse, bought, k)) == expected
+
+
+def test_nothing_is_suggested_without_earlier_purchases(spark, warehouse):
+    sales = frame(spark, SALES_FACT, [(1, 1, 1, 1, 20260105, 1)])
+    assert recommendations.recommend_and_test(warehouse, sales, 20260101).isEmpty()
+
+
 def test_the_forecast_beats_a_flat_twelfth_of_last_year(spark, larger_shop):
     sql = """SELECT categoria, sum(cantidad) / 12 FROM hechos_ventas
              JOIN dim_producto p ON p.id = producto_id
