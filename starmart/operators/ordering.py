@@ -23,7 +23,7 @@ _SLOT = "_slot"
 # A slot is the number of its partition, followed by this many bits that count the rows in it.
 _SLOT_BITS = 33
 _SUM_TYPE = "decimal(36,4)"
-_SAMPLES_PER_RANGE = 50
+SAMPLES_PER_RANGE = 50
 
 Order = Sequence[str | Column]
 
@@ -41,16 +41,23 @@ class KeyRanges:
     sql: str = "0"
 
     @classmethod
-    def cut(cls, rows: DataFrame, key: Sequence[str], rows_per_task: int) -> KeyRanges:
-        """Evenly filled ranges, by a sample. A hot first column is split by those after it."""
-        n_rows = rows.count()
+    def cut(
+        cls, rows: DataFrame, key: Sequence[str], rows_per_task: int, sample_of: int | None = None
+    ) -> KeyRanges:
+        """Evenly filled ranges, by a sample. A hot first column is split by those after it.
+
+        Rows that already are a `sample_of` so many rows are neither counted nor sampled again.
+        """
+        n_rows = rows.count() if sample_of is None else sample_of
         count = task_count(rows.sparkSession, n_rows, rows_per_task)
         if count == 1:
             return cls(tuple(key))
         keys = rows.select(F.struct(*key).alias("key"))
-        sample = keys.sample(min(1.0, _SAMPLES_PER_RANGE * count / n_rows), seed=0)
-        picks = f"transform(sequence(1L, {count - 1}), n -> keys[int(n * size(keys) / {count})])"
-        in_order = sample.agg(F.sort_array(F.collect_list("key")).alias("keys"))
+        if sample_of is None:
+            keys = keys.sample(min(1.0, SAMPLES_PER_RANGE * count / n_rows), seed=0)
+        pick = f"get(keys, int(n * size(keys) / {count}))"
+        picks = f"transform(sequence(1L, {count - 1}), n -> {pick})"
+        in_order = keys.agg(F.sort_array(F.collect_list("key")).alias("keys"))
         [encoded] = in_order.selectExpr(f"hex(to_json({picks}))").first()
         starts = f"from_json(string(X'{encoded}'), 'array<{keys.dtypes[0][1]}>')"
         return cls(tuple(key), count, _starts_reached(key, starts, count - 1))

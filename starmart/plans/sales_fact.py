@@ -20,7 +20,8 @@ from starmart.operators.constraints import (
     validate,
 )
 from starmart.operators.merge import absent_from, union_all
-from starmart.operators.ordering import KeyRanges
+from starmart.operators.ordering import SAMPLES_PER_RANGE, KeyRanges
+from starmart.operators.outline import Outline
 from starmart.plans.dimensions import fill_calendar, stored_calendar, with_audit_times
 from starmart.plans.extraction import extract_all
 from starmart.plans.options import LoadAborted, LoadOptions, abort_if_strict
@@ -28,9 +29,9 @@ from starmart.plans.quarantine import HELD_LINES, IS_HELD_LINE, entries, renew,
 from starmart.plans.staging import consolidate
 from starmart.plans.summary import star_change
 from starmart.plans.unique_keys import require_unique_keys
-from starmart.session import run_together
-from starmart.sources.base import ARRIVAL, LINES, ORDERS, Source
-from starmart.storage.clustering import Clustering
+from starmart.session import run_together, task_count
+from starmart.sources.base import ARRIVAL, LINES, ORDERS, Entity, Source
+from starmart.storage.clustering import SAMPLE_ROWS, Clustering
 from starmart.storage.layout import SALES_LAYOUT, Layout
 from starmart.storage.scratch import materialize, temporary_copies
 from starmart.storage.warehouse import Snapshot, Transaction, Warehouse
@@ -87,17 +88,24 @@ def line_rules(known: KnownIds) -> list[Rule]:
     ]
 
 
-def match_lines(orders: DataFrame, lines: DataFrame, known: KnownIds) -> DataFrame:
+def match_lines(
+    orders: DataFrame,
+    lines: DataFrame,
+    known: KnownIds,
+    outlines: Sequence[Outline] | None = None,
+) -> DataFrame:
     """Join lines to their orders and check them against the dimensions' ids.
 
     The result has the fact's columns and a `reason` where a line may not be loaded. Lines without
     an order and orders without lines vanish. The order's status does not matter, and amounts are
     copied, never recomputed. Only distinct keys meet the dimensions, so checking moves no line.
+    With `outlines` of the orders and the lines, those keys are taken from there.
     """
     dated, sold = _dated(orders), _sold(lines)
+    order_keys, line_keys = [outline.values for outline in outlines] if outlines else (dated, sold)
     checks = [
-        partial(all_narrowed, order_rules(known), dated),
-        partial(all_narrowed, line_rules(known), sold),
+        partial(all_narrowed, order_rules(known), order_keys),
+        partial(all_narrowed, line_rules(known), line_keys),
     ]
     for_orders, for_lines = run_together(lines.sparkSession, checks)
     return validate(sold.join(validate(dated, for_orders), "id_pedido"), for_lines)
@@ -109,17 +117,20 @@ def refresh_sales(
     lines: DataFrame,
     known: KnownIds,
     options: LoadOptions,
+    n_rows: Mapping[Entity, int] | None = None,
 ) -> int:
     """Replace the fact and the quarantine's held lines, and return the number of offending lines.
 
     The rows go from the stored orders and lines straight into the fact, which is written once. If a
-    strict load has offenders they are only set aside, and the caller has to abort.
+    strict load has offenders they are only set aside, and the caller has to abort. Orders and lines
+    are scanned for their outlines, the census and the write; without `n_rows`, also to count them.
     """
-    keys = union_all([_dated(orders), _sold(lines).select("producto_id")])
+    of_orders, of_lines = _outlines(orders, lines, options, n_rows)
+    keys = union_all([of_orders.sample, of_lines.sample.select("producto_id")])
     steps = [
-        partial(match_lines, orders, lines, known),
-        partial(_id_ranges, lines, options),
-        partial(Clustering.fit, SALES_LAYOUT, keys),
+        partial(match_lines, orders, lines, known, (of_orders, of_lines)),
+        partial(_id_ranges, of_lines.sample, options, of_lines.n_rows),
+        partial(Clustering.fit, SALES_LAYOUT, keys, of_orders.n_rows + of_lines.n_rows),
     ]
     checked, ranges, clustering = run_together(transaction.spark, steps)
     census = cache(partial(_take_census, checked, ranges))
@@ -235,10 +246,31 @@ def _check_delivery(
     return materialize(stamped, "sales"), entries(census.offenders, "load", options.run_at)
 
 
-def _id_ranges(lines: DataFrame, options: LoadOptions) -> KeyRanges:
+def _outlines(
+    orders: DataFrame, lines: DataFrame, options: LoadOptions, n_rows: Mapping[Entity, int] | None
+) -> list[Outline]:
+    """Of the orders and of the lines, with samples that suffice for id ranges and clustering."""
+    spark = lines.sparkSession
+    if n_rows:
+        n_orders, n_lines = n_rows[ORDERS], n_rows[LINES]
+    else:
+        n_orders, n_lines = run_together(spark, [orders.count, lines.count])
+    size = max(SAMPLE_ROWS, SAMPLES_PER_RANGE * task_count(spark, n_lines, options.rows_per_task))
+    line_keys = _sold(lines).select(_id_key(lines))
+    steps = [
+        partial(Outline.of, _dated(orders), ["cliente_id", "fecha_id"], n_orders, SAMPLE_ROWS),
+        partial(Outline.of, line_keys, ["producto_id"], n_lines, size),
+    ]
+    return run_together(spark, steps)
+
+
+def _id_key(lines: DataFrame) -> list[str]:
     """Ids follow order, product and, for repeated lines, arrival."""
-    key = ["id_pedido", "producto_id", *[ARRIVAL] * (ARRIVAL in lines.columns)]
-    return KeyRanges.cut(_sold(lines), key, options.rows_per_task)
+    return ["id_pedido", "producto_id", *[ARRIVAL] * (ARRIVAL in lines.columns)]
+
+
+def _id_ranges(lines: DataFrame, options: LoadOptions, sample_of: int | None = None) -> KeyRanges:
+    return KeyRanges.cut(_sold(lines), _id_key(lines), options.rows_per_task, sample_of)
 
 
 def _take_census(checked: DataFrame, ranges: KeyRanges) -> _Census:

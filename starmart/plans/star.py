@@ -46,12 +46,14 @@ def load_star(
     batch: Mapping[Entity, DataFrame],
     options: LoadOptions,
     store_orders: bool = False,
+    n_rows: Mapping[Entity, int] | None = None,
 ) -> int:
     """Upsert the batch's dimensions and replace the fact, side by side; count the rows quarantined.
 
     A dimension that the batch lacks is left alone, and so is the fact unless the batch has both
-    orders and lines. Those are read more than once, so `store_orders` that are costly to compute.
-    Raises `LoadAborted` if the load is strict and any row offends.
+    orders and lines. Those are read more than once, so `store_orders` that are costly to compute,
+    and give the `n_rows` of both if they are known. Raises `LoadAborted` if the load is strict and
+    any row offends.
     """
     transaction.create(*SALES_STAR)
     require_unique_keys(transaction, SALES_DIMENSIONS)
@@ -64,7 +66,7 @@ def load_star(
         if ORDERS not in batch or LINES not in batch:
             return 0
         orders, known = run_together(transaction.spark, [readable_orders, ids])
-        return refresh_sales(transaction, orders, batch[LINES], known, options)
+        return refresh_sales(transaction, orders, batch[LINES], known, options, n_rows)
 
     def products() -> int:
         return upsert_products(transaction, batch[PRODUCTS], options) if PRODUCTS in batch else 0
@@ -85,7 +87,8 @@ def load_staged(transaction: Transaction, options: LoadOptions) -> int:
         for entity in ENTITIES
         if entity in (ORDERS, LINES) or not transaction.is_empty(entity.staging)
     }
-    return load_star(transaction, batch, options)
+    n_rows = {entity: transaction.count(entity.staging) for entity in (ORDERS, LINES)}
+    return load_star(transaction, batch, options, n_rows=n_rows)
 
 
 @temporary_copies()

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from starmart.storage.layout import Layout
 
 _BITS = 5
-_SAMPLE_ROWS = 10_000
+SAMPLE_ROWS = 10_000
 FEWEST_GROUP_ROWS, _MOST_GROUP_ROWS = 1 << 14, 1 << 18
 _FEWEST_PAGE_ROWS = 512
 
@@ -28,13 +28,16 @@ class Clustering:
     options: dict[str, int | bool]
 
     @classmethod
-    def fit(cls, layout: Layout, like: DataFrame) -> Clustering:
+    def fit(cls, layout: Layout, like: DataFrame, sample_of: int | None = None) -> Clustering:
         """Cut each column into equally filled slices, by a sample of rows `like` those to write.
 
-        Slices follow ranks, so neither outlying ids nor a best seller can crowd the curve.
+        Slices follow ranks, so neither outlying ids nor a best seller can crowd the curve. Rows
+        that already are a `sample_of` so many rows are neither counted nor sampled again.
         """
-        n_rows, n_slices = like.count(), 1 << _BITS
-        sample = like.sample(min(1.0, _SAMPLE_ROWS / max(n_rows, 1)), seed=0)
+        sample, n_rows, n_slices = like, sample_of, 1 << _BITS
+        if sample_of is None:
+            n_rows = like.count()
+            sample = like.sample(min(1.0, SAMPLE_ROWS / max(n_rows, 1)), seed=0)
         shares = ", ".join(str(n / n_slices) for n in range(1, n_slices))
         quantiles = (f"percentile_approx({c}, array({shares}), 500)" for c in layout.clustered_by)
         found = zip(layout.clustered_by, sample.selectExpr(*quantiles).first())

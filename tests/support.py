@@ -79,6 +79,21 @@ def final_plan(result):
     return plan.partition("== Initial Plan ==")[0]
 
 
+def task_total(spark, action, metric):
+    """The sum of a stage metric, such as 'inputRecords', over the jobs that an action starts."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    return sum(getattr(store.lastStageAttempt(stage), metric)() for stage in stages)
+
+
 @contextmanager
 def no_spark_jobs(spark):
     """Fail if the block starts any Spark job."""
