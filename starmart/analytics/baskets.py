Shuffle each order once and each pair one way in products_bought_together

Symptom: Counting which products share an order shuffled eleven times the size of the sales fact.
Evidence: On the tenfold fact 219 MB were written and 247 MB read. Lines were shuffled four times to group and self-join each order (85 MB), and every pair went to the tiles in both directions as rows of lists (119 MB).
Fix: Each order is grouped once into its set of products. Narrow orders add up their pairs as plain columns, only wide ones are joined in segments, and each tile is filled one way and mirrored. No broadcast is added.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 658 -> 408 s, shuffle 2.56 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.42 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 805 -> 302 MB; at 6 GB of input CPU 2662 -> 1381 s, shuffle 17.01 -> 5.73 GB, spill 0.00 -> 0.00 GB, read 2.77 -> 2.49 GB, longest task 15 -> 19 s, peak JVM execution memory of a task 906 -> 738 MB; with hot keys, at 1 GB of input CPU 571 -> 385 s, shuffle 2.23 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.39 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 671 -> 302 MB.

@@ -20,7 +20,8 @@ def order_baskets(sales: DataFrame) -> Baskets:
 
 def bought_together(baskets: Baskets, k: int = 5) -> DataFrame:
     """Each product's `k` most frequent companions, with confidence and lift."""
-    popularity = baskets.members.groupBy("item").agg(F.expr("count(*) AS n_item"))
+    items = baskets.contents.selectExpr("explode(items) AS item")
+    popularity = materialize(items.groupBy("item").agg(F.expr("count(*) AS n_item")), "popularity")
     return (
         baskets.top_partners(k)
         .join(popularity, "item")
@@ -72,7 +73,9 @@ def frequent_sets(
     An order has no more frequent products than the mean order size over `min_share`.
     """
     baskets = order_baskets(sales)
-    is_frequent = f"n_orders >= {max(min_orders, math.ceil(min_share * baskets.n_baskets))}"
+    # Counted from the members, so that no task has to hold all the products of an order.
+    n_baskets = baskets.members.select("basket").distinct().count()
+    is_frequent = f"n_orders >= {max(min_orders, math.ceil(min_share * n_baskets))}"
     # Each row says that `copies` orders hold the products `chosen` and the later product `item`.
     held = baskets.members.selectExpr("*", "array()::array<bigint> AS chosen", "1L AS copies")
     found, spent = [], baskets.members
@@ -107,6 +110,6 @@ def frequent_sets(
             "array_join(array_append(chosen, item), ',') AS productos",
             "size(chosen) + 1 AS n_products",
             "n_orders",
-            f"try_divide(n_orders, {baskets.n_baskets}) AS support",
+            f"try_divide(n_orders, {n_baskets}) AS support",
         )
     )

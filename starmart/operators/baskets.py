@@ -1,8 +1,10 @@
 """Exact counts of what shares a basket with what, for baskets of any size.
 
-Items are hashed into blocks, which cuts the matrix of pair counts into tiles. A basket sends each
-tile one row, with its items of the tile's two blocks. The tile counts its pairs in memory and keeps
-only what is asked for, so a wide basket's pairs are never shuffled or stored.
+Items are hashed into blocks, which cuts the matrix of pair counts into tiles. It is symmetric, so
+only the tiles on and above its diagonal are filled. A wide basket sends each of them one row, with
+its items of the tile's two blocks. The tile counts its pairs in memory and keeps only what is asked
+for, so a wide basket's pairs are never shuffled or stored. Narrow baskets would send about a row
+for each pair anyway, so their pairs are added up first and each different one is sent once.
 """
 
 from __future__ import annotations
@@ -10,10 +12,11 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import splittable_join
@@ -28,21 +31,41 @@ Reduction = Callable[[np.ndarray, np.ndarray, np.ndarray], dict[str, np.ndarray]
 
 @dataclass(frozen=True)
 class Baskets:
-    """The stored distinct `members` (basket, item), with the numbers of baskets and item blocks."""
+    """Rows (basket, item). Each form of them is stored when it is first asked for."""
 
-    members: DataFrame
-    n_baskets: int
-    n_blocks: int
+    lines: DataFrame
+    pairs_per_tile: int
 
     @classmethod
     def from_lines(cls, lines: DataFrame, pairs_per_tile: int = PAIRS_PER_TILE) -> Baskets:
         """From rows (basket, item), which may repeat. The tile size changes only the cost."""
-        members = materialize(lines.distinct(), "members")
-        sizes = members.groupBy("basket").agg(F.expr("count(*) AS size"))
-        n_baskets, n_pairs = sizes.selectExpr("count(*)", "coalesce(sum(pow(size, 2)), 0)").first()
-        n_partitions = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        n_tiles = max(n_pairs / pairs_per_tile, n_partitions)
-        return cls(members, n_baskets, math.ceil(math.sqrt(n_tiles)))
+        return cls(lines, pairs_per_tile)
+
+    @cached_property
+    def members(self) -> DataFrame:
+        """The distinct rows (basket, item)."""
+        return materialize(self.lines.distinct(), "members")
+
+    @cached_property
+    def contents(self) -> DataFrame:
+        """One row for each basket, with its distinct `items` other than null."""
+        items = F.expr("collect_set(item) AS items")
+        return materialize(self.lines.groupBy("basket").agg(items), "contents")
+
+    @property
+    def n_baskets(self) -> int:
+        return self._totals.n_baskets
+
+    @property
+    def n_blocks(self) -> int:
+        n_partitions = int(self.lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        n_tiles = max(self._totals.n_pairs / self.pairs_per_tile, n_partitions)
+        return math.ceil(math.sqrt(2 * n_tiles))
+
+    @cached_property
+    def _totals(self) -> Row:
+        n_pairs = "coalesce(sum(pow(size(items), 2)), 0) AS n_pairs"
+        return self.contents.selectExpr("count(*) AS n_baskets", n_pairs).first()
 
     def top_partners(self, k: int) -> DataFrame:
         """(item, other, n_together, posicion): the `k` sharing most baskets with each item."""
@@ -65,15 +88,46 @@ class Baskets:
         return counts.groupBy("item").agg(F.expr("sum(n) AS n_partners"))
 
     def tile_rows(self) -> DataFrame:
-        """All that is shuffled to the tiles. Equal rows go once, so a hot pair overloads none."""
-        segments = self.members.groupBy(
-            "basket", F.expr(f"pmod(xxhash64(item), {self.n_blocks}) AS block")
-        ).agg(F.expr("sort_array(collect_list(item)) AS items"))
+        """All that is shuffled to the tiles.
+
+        A hot pair overloads none: it comes once from all narrow baskets, and a wide basket sends a
+        row to most tiles whatever it holds.
+        """
+        baskets = self.contents.where("basket IS NOT NULL")
+        is_wide = F.size("items") > 2 * self.n_blocks
+        narrow, wide = baskets.where(~is_wide), baskets.where(is_wide)
+        return self._pair_rows(narrow).unionByName(self._segment_rows(wide))
+
+    def _block(self, item: str) -> str:
+        return f"pmod(xxhash64({item}), {self.n_blocks})"
+
+    def _pair_rows(self, baskets: DataFrame) -> DataFrame:
+        block, other_block = self._block("item"), self._block("other")
         return (
-            splittable_join(segments, segments.toDF("basket", "other_block", "others"), ["basket"])
-            .where("block != other_block OR size(items) > 1")
-            .groupBy("block", "other_block", "items", "others")
+            baskets.selectExpr("items", "explode(items) AS item")
+            .selectExpr("item", "explode(items) AS other")
+            .where(f"{block} < {other_block} OR {block} = {other_block} AND item < other")
+            .groupBy("item", "other")
             .agg(F.expr("count(*) AS copies"))
+            .selectExpr(
+                f"{block} AS block",
+                f"{other_block} AS other_block",
+                "array(item) AS items",
+                "array(other) AS others",
+                "copies",
+            )
+        )
+
+    def _segment_rows(self, baskets: DataFrame) -> DataFrame:
+        segments = (
+            baskets.selectExpr("basket", "explode(items) AS item")
+            .groupBy("basket", F.expr(f"{self._block('item')} AS block"))
+            .agg(F.expr("sort_array(collect_list(item)) AS items"))
+        )
+        return (
+            splittable_join(segments, segments.toDF("basket", "other_block", "others"), ["basket"])
+            .where("block < other_block OR block = other_block AND size(items) > 1")
+            .selectExpr("block", "other_block", "items", "others", "1L AS copies")
         )
 
     def _reduce_tiles(self, reduce: Reduction, ddl: str) -> DataFrame:
@@ -89,8 +143,12 @@ class Baskets:
             pairs, pair_of = np.unique(codes, return_inverse=True)
             counts = np.bincount(pair_of, tile["copies"].take(rows).to_numpy()[entries])
             item, other = items[pairs // len(others)], others[pairs % len(others)]
-            differ = item != other
-            return pa.table(reduce(item[differ], other[differ], counts[differ].astype(np.int64)))
+            # On the diagonal an item of a wide basket also meets itself and the lower ones.
+            once = (item < other) | (tile["block"][0] != tile["other_block"][0])
+            item, other, n = item[once], other[once], counts[once].astype(np.int64)
+            mirrored = np.argsort(other, kind="stable")
+            sides = (item, other, n), (other[mirrored], item[mirrored], n[mirrored])
+            return pa.concat_tables(pa.table(reduce(*side)) for side in sides)
 
         return self.tile_rows().groupBy("block", "other_block").applyInArrow(count_pairs, ddl)
 
