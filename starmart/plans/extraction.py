@@ -7,6 +7,7 @@ import time
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -49,6 +50,14 @@ class Delivery:
         return self.n_extracted.get(entity, 0) > 0
 
 
+class _Reading(NamedTuple):
+    """An entity's `records`, those `to_screen` for unusable ones, and the `tally` of both kinds."""
+
+    records: DataFrame
+    to_screen: DataFrame
+    tally: Observation
+
+
 def extract(
     warehouse: Warehouse,
     source: Source,
@@ -57,15 +66,15 @@ def extract(
 ) -> Delivery:
     """Read one source, quarantine its unusable records and count the rest."""
     spark = warehouse.spark
-    frames = run_together(spark, [partial(_read, spark, source, entity) for entity in entities])
-    records = {entity: rows for entity, rows in zip(entities, frames) if rows is not None}
-    if not records:
+    found = run_together(spark, [partial(_read, spark, source, entity) for entity in entities])
+    readings = {entity: reading for entity, reading in zip(entities, found) if reading is not None}
+    if not readings:
         return Delivery(source.tag)
-    n_extracted, n_rejected = _screen(warehouse, source.tag, records, options)
+    n_extracted, n_rejected = _screen(warehouse, source.tag, readings, options)
     n_bad = sum(n_rejected.values())
     if n_bad and options.strict and not source.tolerates_bad_records:
         return Delivery(source.tag, n_rejected=n_rejected, problem=f"{n_bad} unreadable records")
-    usable = {entity: accepted(rows).drop("record") for entity, rows in records.items()}
+    usable = {entity: accepted(read.records).drop("record") for entity, read in readings.items()}
     return Delivery(source.tag, usable, n_extracted, n_rejected)
 
 
@@ -137,9 +146,19 @@ def profile_source(spark: SparkSession, source: Source) -> DataFrame:
     return union_all(run_together(spark, [partial(profile, entity) for entity in ENTITIES]))
 
 
-def _read(spark: SparkSession, source: Source, entity: Entity) -> DataFrame | None:
+def _read(spark: SparkSession, source: Source, entity: Entity) -> _Reading | None:
+    """The first pass over the records counts them: the copy if there is one, else the screening."""
     records = source.read(spark, entity)
-    return records if records is None or source.rereadable else materialize(records, entity.name)
+    if records is None:
+        return None
+    tally = Observation()
+    counted = records.observe(
+        tally, F.expr("count_if(reason IS NULL) AS good"), F.expr("count(reason) AS bad")
+    )
+    if source.rereadable:
+        return _Reading(records, counted, tally)
+    copy = materialize(counted, entity.name)
+    return _Reading(copy, copy if tally.get["bad"] else copy.limit(0), tally)
 
 
 def _is_readable(spark: SparkSession, source: Source, entities: Sequence[Entity]) -> bool:
@@ -154,19 +173,12 @@ def _is_readable(spark: SparkSession, source: Source, entities: Sequence[Entity]
 
 
 def _screen(
-    warehouse: Warehouse, tag: str, records: Mapping[Entity, DataFrame], options: LoadOptions
+    warehouse: Warehouse, tag: str, readings: Mapping[Entity, _Reading], options: LoadOptions
 ) -> tuple[dict[Entity, int], dict[Entity, int]]:
-    """One pass over all entities that writes the unusable records and counts both kinds."""
-    tally = Observation()
-    counters = [
-        F.expr(f"count_if(entity = '{entity.name}' AND reason IS {test}) AS {kind}_{entity.name}")
-        for entity in records
-        for kind, test in (("good", "NULL"), ("bad", "NOT NULL"))
-    ]
-    checked = union_all(verdicts(rows, entity.name) for entity, rows in records.items())
-    set_aside(warehouse, checked.observe(tally, *counters), f"extract {tag}", options.run_at)
-    counts = tally.get
+    """Write the unusable records of all entities in one pass; the counts of usable and unusable."""
+    checked = union_all(verdicts(read.to_screen, entity.name) for entity, read in readings.items())
+    set_aside(warehouse, checked, f"extract {tag}", options.run_at)
     return (
-        {entity: counts[f"good_{entity.name}"] for entity in records},
-        {entity: counts[f"bad_{entity.name}"] for entity in records},
+        {entity: read.tally.get["good"] for entity, read in readings.items()},
+        {entity: read.tally.get["bad"] for entity, read in readings.items()},
     )
